@@ -1,0 +1,112 @@
+"""Jobs that listen to the result channels without reordering them."""
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from layerwatch.functions.lines import CENTROID, CHANNELS, SATURATION
+from layerwatch.functions.numbers import floor_div, is_finite
+from layerwatch.functions.strict_json import parse_json
+from layerwatch.operators.arrow import thin_repeats
+from layerwatch.operators.channels import RESULT, heard_on, line_verdict, valid_results
+from layerwatch.settings import DEFECT_QUERY
+from layerwatch.sources.feed import table_feed
+from layerwatch.sources.tables import CENTROIDS
+from layerwatch.streaming.job import StreamJob
+from layerwatch.streaming.state import fold_by_key, tuples
+
+MATCHES = "matches"
+
+_FORWARDED = "forwarded"
+_BLOCK_BATCHES = 1024
+
+
+def forward_payloads(job: StreamJob, messages: DataFrame) -> None:
+    """Turn each centroid line into the evaluation server's JSON payload.
+
+    Payloads go to ``shelf=outbox`` with the ``address`` ``query/run/batch``. Lines that lack a required field go to
+    ``shelf=rejected`` with their verdict.
+    """
+    line = F.col("line")
+    parsed = (
+        heard_on(messages, CENTROID)
+        .select("line_id", "bench_id", "line", line_verdict(CENTROID).alias("verdict"), *CENTROID.parse(line))
+        .withColumnRenamed("seq_id", "batch_id")
+        .withColumns({"query_no": F.lit(DEFECT_QUERY), "centroids": parse_json(F.col("centroids"), CENTROIDS)})
+    )
+    complete = F.forall("centroids", lambda c: is_finite(c["x"]) & is_finite(c["y"]) & c["count"].isNotNull())
+    verdict = F.when(F.col("verdict") != "ok", F.col("verdict")).when(complete, "ok").otherwise("bad_centroids")
+
+    accepted = F.col("verdict") == "ok"
+    body = F.struct("batch_id", F.col("query_no").alias("query"), "print_id", "tile_id", "saturated", "centroids")
+    outcome = {
+        "shelf": F.when(accepted, "outbox").otherwise("rejected"),
+        "address": F.when(accepted, F.format_string("%d/%s/%d", "query_no", F.url_encode("bench_id"), "batch_id")),
+        "payload": F.when(accepted, F.to_json(body)),
+        "line": F.when(~accepted, line),
+    }
+    job.write_table(_FORWARDED, parsed.withColumn("verdict", verdict).withColumns(outcome), ["shelf"])
+
+
+def outbox(job: StreamJob) -> DataFrame:
+    """The payloads made so far."""
+    fields = ["query_no", "batch_id", "print_id", "tile_id", "saturated", "centroids"]
+    payloads = job.read(_FORWARDED).where(F.col("shelf") == "outbox")
+    return payloads.select("line_id", "bench_id", *fields, "payload", "address")
+
+
+def rejected_lines(job: StreamJob) -> DataFrame:
+    """The lines that could not be forwarded, verbatim."""
+    return job.read(_FORWARDED).where(F.col("shelf") == "rejected").select("line_id", "bench_id", "verdict", "line")
+
+
+def forward_result_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the channel log through :func:`forward_payloads`."""
+    feed, job = table_feed(spark, data_dir, "channel_messages", "line_id"), StreamJob.in_scratch(spark, "forward")
+    forward_payloads(job, feed.stream())
+    job.replay(feed)
+    return outbox(job).drop("address")
+
+
+def match_answers(job: StreamJob, messages: DataFrame) -> None:
+    """Append a batch to ``matches`` once all three channels have answered it, with the lags behind the saturation line.
+
+    Two stream joins would have to keep every line for ever, as lines may be any time apart. This keeps a line only
+    until its batch is matched, and afterwards only the batch's number.
+    """
+    on_saturation = F.when(F.col("channel") == SATURATION.name, F.col("line")).alias("line")
+    heard = valid_results(messages).select(*RESULT, "line_id", F.unix_micros("received_at").alias("at"), on_saturation)
+    matches = fold_by_key(
+        thin_repeats(heard, RESULT, "line_id").withColumn("block", floor_div(F.col("seq_id"), _BLOCK_BATCHES)),
+        ["bench_id", "block"],
+        _match,
+        state="matched array<bigint>, waiting array<struct<seq_id:bigint,channel:string,at:bigint,line:string>>",
+        output="line string, rank_lag_us bigint, centroid_lag_us bigint",
+    )
+    fields = SATURATION.parse(F.col("line"))
+    job.write_table(MATCHES, matches.select("bench_id", *fields, "rank_lag_us", "centroid_lag_us").drop("tile_id"))
+
+
+def stream_channel_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the channel log through :func:`match_answers`."""
+    feed, job = table_feed(spark, data_dir, "channel_messages", "line_id"), StreamJob.in_scratch(spark, "match")
+    match_answers(job, feed.stream())
+    job.replay(feed)
+    return job.read(MATCHES)
+
+
+def _match(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
+    matched, waiting = state or ([], [])
+    arrivals = (entry for _, *entry in sorted(tuples(rows, "line_id", "seq_id", "channel", "at", "line")))
+    done, heard = set(matched), {}
+    for number, channel, at, line in (*waiting, *arrivals):
+        if number not in done:
+            heard.setdefault(number, {}).setdefault(channel, (at, line))
+
+    complete = [number for number, answers in heard.items() if len(answers) == len(CHANNELS)]
+    emitted = []
+    for answers in map(heard.pop, complete):
+        (counted_at, line), (ranked_at, _), (clustered_at, _) = (answers[channel.name] for channel in CHANNELS)
+        emitted.append((line, ranked_at - counted_at, clustered_at - counted_at))
+    waiting = [(number, channel, *first) for number, answers in heard.items() for channel, first in answers.items()]
+    return ([*matched, *complete], waiting), emitted

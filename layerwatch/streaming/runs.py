@@ -1,0 +1,93 @@
+"""A measured run: feed the tiles, detect the defects, store the answers and report how long that took."""
+
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from layerwatch.functions.numbers import micros_between
+from layerwatch.operators.answers import closing_figures
+from layerwatch.operators.clustering import with_centroids
+from layerwatch.settings import Detection
+from layerwatch.sinks.keyed_table import KeyedTable
+from layerwatch.sinks.snapshots import publish
+from layerwatch.sources.feed import Feed
+from layerwatch.sources.storage import scratch_folder
+from layerwatch.streaming.detection import analyse_messages, stored_feed
+from layerwatch.streaming.job import StreamJob
+
+_ANSWERS = "answers"
+_FILE_TIME = "_metadata.file_modification_time"
+_HISTORY_SCHEMA = (
+    "run_id string, run_name string, created_at timestamp, started_at timestamp, ended_at timestamp, "
+    "prints bigint, batches bigint, missing bigint, latency_max double"
+)
+
+
+def measured_runs(spark: SparkSession, workspace: str) -> KeyedTable:
+    """The history of the runs that have ended in a workspace."""
+    return KeyedTable(spark, f"{workspace}/history", _HISTORY_SCHEMA, ["run_id"], ["ended_at"])
+
+
+class Run:
+    """One pass of a feed through the detector. Creating the run gives it an id and a folder in the workspace.
+
+    A batch counts as fed when its file reaches the feed's inbox and as answered when the file with its answer has
+    been written, so a latency covers waiting, detection and storage.
+    """
+
+    def __init__(self, spark: SparkSession, workspace: str, name: str = "") -> None:
+        self.run_id = uuid.uuid4().hex
+        self._name = name
+        self._folder = f"{workspace}/runs/{self.run_id}"
+        self._history = measured_runs(spark, workspace)
+        self._job = StreamJob(spark, self._folder, f"{self._folder}/checkpoint")
+        self._times = {"created_at": datetime.now(timezone.utc)}
+
+    def start(self, feed: Feed, settings: Detection = Detection(), interval_s: float = 0) -> None:
+        """Feed the messages, ``interval_s`` apart per burst, and return once every one has been dealt with."""
+        self._times["started_at"] = datetime.now(timezone.utc)
+        messages = feed.stream().select("message_id", "payload", F.unix_micros(_FILE_TIME).alias("fed_us"))
+        analysed = analyse_messages(messages, settings).select("print_id", "batch_id", "fed_us", "top", "points")
+        self._job.write_table(_ANSWERS, with_centroids(analysed, settings))
+        self._job.replay_paced(feed, interval_s)
+
+    def end(self) -> DataFrame:
+        """Publish the closing figures of each print, add the run to the history and return the figures."""
+        self._times["ended_at"] = datetime.now(timezone.utc)
+        report = publish(closing_figures(self._answer_times(), ["print_id"]), f"{self._folder}/report")
+        described = {"run_id": self.run_id, "run_name": self._name, **self._times}
+        entry = report.agg(
+            *(F.lit(value).alias(name) for name, value in described.items()),
+            F.count("*").alias("prints"),
+            F.sum("batches").alias("batches"),
+            F.sum("missing").alias("missing"),
+            F.max("latency_max").alias("latency_max"),
+        )
+        self._history.merge(entry)
+        return report
+
+    def _answer_times(self) -> DataFrame:
+        """Each message feeds its own batch and may answer another one, the top of the window that it closes."""
+        events = F.expr(
+            f"""array(struct(batch_id, timestamp_micros(fed_us) AS fed_at, NULL AS stored_at),
+                      struct(top.seq_id AS batch_id, NULL AS fed_at, {_FILE_TIME} AS stored_at))"""
+        )
+        # The store's clock may be coarser than the feeder's, or lag behind it.
+        answered_at = F.when(F.count("stored_at") > 0, F.greatest(F.min("stored_at"), F.min("fed_at")))
+        return (
+            self._job.read(_ANSWERS)
+            .select("print_id", F.inline(events))
+            .where(F.col("batch_id").isNotNull())
+            .groupBy("print_id", "batch_id")
+            .agg(F.min("fed_at").alias("sent_at"), answered_at.alias("answered_at"))
+            .withColumn("latency_us", micros_between("sent_at", "answered_at"))
+        )
+
+
+def end_to_end_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a measured run of the stored feed."""
+    run = Run(spark, scratch_folder(spark, "runs"))
+    run.start(stored_feed(spark, data_dir))
+    return run.end()
