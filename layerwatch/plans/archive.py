@@ -110,11 +110,14 @@ def assemble_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     def index(cell: Column) -> Column:
         return (cell["x"] - F.col("x0")) * F.col("width") + cell["y"] - F.col("y0")
 
+    def holes(length: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("int"), length)
+
     def up_to_next(cell: Column, place: Column) -> Column:
-        holes = F.coalesce(index(F.get("cells", place + 1)), size) - index(cell) - 1
-        return F.concat(F.array(cell["temp"]), F.array_repeat(F.lit(None).cast("int"), holes))
+        following = F.coalesce(index(F.get("cells", place + 1)), size)
+        return F.concat(F.array(cell["temp"]), holes(following - index(cell) - 1))
 
-    raster = F.flatten(F.transform("cells", up_to_next))
+    raster = F.concat(holes(index(F.col("cells")[0])), F.flatten(F.transform("cells", up_to_next)))
     return regions.withColumns({"absent": size - F.array_size("cells"), "raster": raster}).drop("cells")
 
 
@@ -138,6 +141,11 @@ class TileStore:
         self.current.merge(intact(load).withColumn("raster_sum", raster_sum))
         self.damaged.merge(load.where(~(rasters.has_ids() & rasters.is_readable())))
 
+    def compact(self) -> None:
+        """Fold the loads merged so far together, which makes reading cheaper."""
+        self.current.compact()
+        self.damaged.compact()
+
 
 def tile_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive, load by load, into a :class:`TileStore` and list its current images."""
