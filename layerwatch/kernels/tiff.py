@@ -27,9 +27,9 @@ def read_tiff(data: bytes) -> np.ndarray | None:
 
 
 def write_tiff(image: np.ndarray) -> bytes:
-    """Encode an image little-endian, in one strip that follows the header."""
+    """Encode an image little-endian, in one strip that follows the header. Values beyond 16 bits are clipped."""
     height, width = image.shape
-    pixels = image.astype("<u2", copy=False).tobytes()
+    pixels = image.clip(0, 2**16 - 1).astype("<u2", copy=False).tobytes()
     entries = [
         (_WIDTH, _LONG, width),
         (_HEIGHT, _LONG, height),

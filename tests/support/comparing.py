@@ -59,3 +59,8 @@ def is_close(got, wanted):
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+def pick(row, *names):
+    """Some fields of a dict; absent ones are None."""
+    return {name: row.get(name) for name in names}

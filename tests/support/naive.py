@@ -1,5 +1,6 @@
 """The definitions of the results in slow, plain Python."""
 
+import math
 from collections import defaultdict
 from fractions import Fraction
 from functools import cache
@@ -87,6 +88,11 @@ def padded_deviations(stack):
     return deviations
 
 
+def is_sound(points):
+    """Whether a point list exists and has nothing but complete points with finite deviations."""
+    return points is not None and all(p and None not in p.values() and math.isfinite(p["deviation"]) for p in points)
+
+
 def neighbourhoods(points, radius):
     """For each point, the places of the points within the radius."""
     return [[k for k, (u, v) in enumerate(points) if (x - u) ** 2 + (y - v) ** 2 <= radius**2] for x, y in points]
