@@ -72,6 +72,14 @@ STREAM_JOBS = {
     "throughput": (monitors.track_throughput, "posts"),
     "deadlines": (monitors.track_deadlines, "dispatches", "posts"),
 }
+# Streaming commands that append changes, and the function that folds those into the current table.
+CURRENT_TABLES = {
+    "completion": layers.completion_table,
+    "repair": repair.window_table,
+    "progress": monitors.progress_table,
+    "throughput": monitors.throughput_table,
+    "deadlines": monitors.overdue_table,
+}
 STORES = {"merge-tiles": (archive.TileStore, "tiles"), "merge-posts": (results.ResultStore, "posts")}
 
 
@@ -170,6 +178,8 @@ def _run_stream(spark: SparkSession, args: Namespace) -> None:
     else:
         job.start(args.interval)
         spark.streams.awaitAnyTermination()
+    if args.command in CURRENT_TABLES:
+        publish(CURRENT_TABLES[args.command](job), f"{args.output}/current")
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:

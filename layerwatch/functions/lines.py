@@ -9,7 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from layerwatch.functions.numbers import is_finite
+from layerwatch.functions.strict_json import parse_json
 from layerwatch.settings import RANKED_POINTS, TILES_PER_LAYER, WINDOW_LAYERS
+from layerwatch.sources.tables import CENTROIDS
 
 WARM_UP_BATCHES = (WINDOW_LAYERS - 1) * TILES_PER_LAYER
 """Batches at the start of a print that top no window and so have no ranking and no centroids."""
@@ -91,6 +94,17 @@ def centroid_line(centroids: Column) -> Column:
     return _line(F.col("saturated"), F.to_json(centroids))
 
 
+def parse_centroids(text: Column) -> Column:
+    """The centroids in a line's JSON field; null if it is no JSON array, and with nulls for what an entry lacks."""
+    return parse_json(text, CENTROIDS)
+
+
+def are_complete(centroids: Column) -> Column:
+    """Whether a centroid list exists and every entry has finite coordinates and a count; never null."""
+    complete = F.forall(centroids, lambda c: is_finite(c["x"]) & is_finite(c["y"]) & c["count"].isNotNull())
+    return F.coalesce(complete, F.lit(False))
+
+
 def _points_text(ranked: Column, template: str) -> Column:
     return F.array_join(F.transform(ranked, lambda p: F.format_string(template, p["x"], p["y"], p["deviation"])), ",")
 

@@ -1,7 +1,5 @@
 """Expressions on archive rows, whose image is the row-major array ``raster`` of ``height`` x ``width`` values."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,14 +29,19 @@ def is_readable() -> Column:
     return F.coalesce(has_size() & (F.array_size("raster") == area()) & without_nulls, F.lit(False))
 
 
-def count_pixels(condition: Callable[[Column], Column]) -> Column:
-    """The number of raster values that meet a condition."""
-    return F.array_size(F.filter("raster", condition))
+def values_above(values: Column, limit: int) -> Column:
+    """The values above a limit. Most images have none, which a quick look at the maximum shows."""
+    return F.when(F.array_max(values) > limit, F.filter(values, lambda value: value > limit)).otherwise(F.array())
+
+
+def values_below(values: Column, limit: int) -> Column:
+    """The values below a limit."""
+    return F.when(F.array_min(values) < limit, F.filter(values, lambda value: value < limit)).otherwise(F.array())
 
 
 def count_saturated(settings: Detection) -> Column:
     """The number of raster values above the saturation limit."""
-    return count_pixels(lambda value: value > settings.saturation_limit)
+    return F.array_size(values_above(F.col("raster"), settings.saturation_limit))
 
 
 def is_melt(value: Column, settings: Detection) -> Column:
@@ -58,5 +61,7 @@ def coordinates(index: Column) -> list[Column]:
 
 def saturated_points(settings: Detection) -> Column:
     """The coordinates of the saturated pixels, in row-major order."""
-    marked = F.transform("raster", lambda value, index: F.when(value > settings.saturation_limit, index))
-    return F.transform(F.array_compact(marked), lambda index: F.struct(*coordinates(index)))
+    limit = settings.saturation_limit
+    marked = F.transform("raster", lambda value, index: F.when(value > limit, index).otherwise(-1))
+    points = F.transform(F.array_remove(marked, -1), lambda index: F.struct(*coordinates(index)))
+    return F.when(F.array_max("raster") > limit, points).otherwise(F.array())

@@ -123,26 +123,35 @@ def squared_core_radii(group: np.ndarray, x: np.ndarray, y: np.ndarray, min_poin
     rows, row = np.unique((group.astype(np.int64) << 33) + x + 2**31, return_inverse=True)
     keys = np.sort((row << 32) + y + 2**31)
     row, column = keys >> 32, keys & 0xFFFFFFFF
-    nearest = np.full((len(keys), min_points), np.inf)
+    nearest = np.full((min_points, len(keys)), np.inf)
+
+    def walk(asking: np.ndarray, rise: np.ndarray, found: np.ndarray, step: int, side: int) -> None:
+        """Move along a row for as long as its points are nearer than the farthest one known."""
+        while len(asking):
+            other = found.clip(0, len(keys) - 1)
+            squared = rise + np.square(column[other] - column[asking], dtype=float)
+            nearer = (other == found) & (row[other] == row[asking] + step) & (squared < nearest[-1][asking])
+            asking, rise, found, squared = asking[nearer], rise[nearer], found[nearer] + side, squared[nearer]
+            for known in nearest:
+                displaced = known[asking]
+                known[asking], squared = np.minimum(displaced, squared), np.maximum(displaced, squared)
 
     def visit(asking: np.ndarray, step: int) -> np.ndarray:
         asking = asking[(row[asking] + step >= 0) & (row[asking] + step < len(rows))]
         here, there = rows[row[asking]], rows[row[asking] + step]
         rise = np.square(there - here, dtype=float)
-        useful = (here >> 33 == there >> 33) & (rise < nearest[asking, -1])
+        useful = (here >> 33 == there >> 33) & (rise < nearest[-1][asking])
         asking, rise = asking[useful], rise[useful]
-        around = np.searchsorted(keys, keys[asking] + (step << 32))[:, None] + np.arange(-min_points, min_points)
-        found = around.clip(0, len(keys) - 1)
-        squared = rise[:, None] + np.square(column[found] - column[asking, None], dtype=float)
-        squared[(found != around) | (row[found] != row[asking, None] + step)] = np.inf
-        nearest[asking] = np.sort(np.hstack([nearest[asking], squared]))[:, :min_points]
+        level = np.searchsorted(keys, keys[asking] + (step << 32))
+        walk(asking, rise, level, step, 1)
+        walk(asking, rise, level - 1, step, -1)
         return asking
 
     upwards = downwards = visit(np.arange(len(keys)), 0)
     step = 1
     while len(upwards) or len(downwards):
         upwards, downwards, step = visit(upwards, -step), visit(downwards, step), step + 1
-    return nearest[:, -1]
+    return nearest[-1]
 
 
 def _close_gaps(values: np.ndarray, widest: int) -> np.ndarray:

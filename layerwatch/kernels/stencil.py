@@ -1,10 +1,15 @@
-"""Near and outer neighbourhood means of every top pixel of a stack of layers, bottom first.
+"""Near and outer neighbourhood means of every top pixel of a stack of layers.
+
+A stack's first axis is the layer, bottom first, and its last two are row and column. An axis in between lets many
+small windows share one call.
 
 A neighbourhood is a pile of diamonds, and a diamond is a few horizontal runs of pixels. The stack is padded and
 flattened, so that every run sum, and then every diamond, is a sum of shifted views of one contiguous array.
 All sums are integers and there is a single division at the end, so ties and thresholds are decided exactly.
 """
 
+import math
+
 import numpy as np
 
 from layerwatch.kernels.pixels import is_melt
@@ -32,11 +37,12 @@ def masked_deviations(stack: np.ndarray, settings: Detection, inside: np.ndarray
     sums = _ring_sums(stack * is_melt(stack, settings), PATCH)
     if inside is not None:
         return _difference_of_means(sums, _ring_sums(np.broadcast_to(inside, stack.shape), PATCH))
-    if stack.shape not in _cell_counts:
+    shape = (len(stack), *stack.shape[-2:])
+    if shape not in _cell_counts:
         if len(_cell_counts) == _CACHED_SHAPES:
             _cell_counts.clear()
-        _cell_counts[stack.shape] = _ring_sums(np.ones(stack.shape, bool), PATCH)
-    return _difference_of_means(sums, _cell_counts[stack.shape])
+        _cell_counts[shape] = _ring_sums(np.ones(shape, bool), PATCH)
+    return _difference_of_means(sums, _cell_counts[shape])
 
 
 def padded_deviations(stack: np.ndarray, settings: Detection) -> np.ndarray:
@@ -62,11 +68,11 @@ def _runs(layers: int, distance: int, margin: int) -> list[tuple[int, int, int]]
 
 def _ring_sums(stack: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray]:
     """Sum the near and the outer cells within ``margin`` rows and columns of each top pixel."""
-    layers, height, width = stack.shape
-    pitch = width + margin
-    padded = np.zeros((layers, height + 2 * margin + 2, pitch), np.int32 if stack.itemsize <= 2 else np.int64)
-    padded[:, margin + 1 : margin + 1 + height, :width] = stack[::-1]
-    flat = padded.ravel()
+    layers, *windows, height, width = stack.shape
+    plane = (*windows, height + margin, width + margin)
+    size, guard = math.prod(plane), margin * plane[-1]
+    flat = np.zeros(layers * size + 2 * guard, np.int32 if stack.itemsize <= 2 else np.int64)
+    flat[guard:-guard].reshape(layers, *plane)[..., :height, :width] = stack[::-1]
 
     run_sums = [flat]
     for half in range(1, margin + 1):
@@ -76,11 +82,11 @@ def _ring_sums(stack: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray]:
         run_sums.append(longer)
 
     def sum_within(distance: int) -> np.ndarray:
-        total = np.zeros(height * pitch, flat.dtype)
+        total = np.zeros(size, flat.dtype)
         for depth, dx, half in _runs(layers, distance, margin):
-            start = (depth * padded.shape[1] + margin + 1 + dx) * pitch
-            total += run_sums[half][start : start + height * pitch]
-        return total.reshape(height, pitch)[:, :width]
+            start = guard + depth * size + dx * plane[-1]
+            total += run_sums[half][start : start + size]
+        return total.reshape(plane)[..., :height, :width].copy()
 
     near = sum_within(NEAR)
     return near, sum_within(OUTER) - near

@@ -25,11 +25,13 @@ def fit_carryover(
     plus ``penalty`` times the squared weights. Each window is reduced to ten exact sums, so one aggregation and a
     closed formula fit all prints at once.
     """
-    upper_triangle = np.triu_indices(len(_LAYERS))
 
-    def moments(stack: np.ndarray) -> list[int]:
-        samples = stack[:, is_melt(stack, settings).all(axis=0)].astype(np.int64)
-        return [samples.shape[1], *samples.sum(axis=1).tolist(), *(samples @ samples.T)[upper_triangle].tolist()]
+    def moments(stack: np.ndarray) -> np.ndarray:
+        pixels = stack.reshape(*stack.shape[:2], -1)
+        is_sample = is_melt(pixels, settings).all(axis=0)
+        samples = (pixels * is_sample).astype(np.int64)
+        products = (np.einsum("wp,wp->w", a, b) for a, b in combinations_with_replacement(samples, 2))
+        return np.column_stack([is_sample.sum(axis=1), *samples.sum(axis=2), *products])
 
     names = ["samples", *_LAYERS, *map("_".join, _PRODUCTS)]
     sums = (

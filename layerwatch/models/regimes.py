@@ -47,9 +47,11 @@ def with_regimes(frames: DataFrame, regimes: int = 4, restarts: int = 6) -> Data
 
     with ThreadPoolExecutor(restarts) as pool:
         model = min(pool.map(fit, range(restarts)), key=lambda fitted: fitted.summary.trainingCost)
-    levels = [centre[FEATURES.index("level")] for centre in model.clusterCenters()]
-    numbers = F.lit(np.argsort(np.argsort(levels)).tolist())
-    return model.transform(vectors).select(*frames.columns, numbers[F.col("prediction")].alias("regime"))
+    assigned = model.transform(vectors)
+    groups = assigned.groupBy("prediction").agg(F.avg("level").alias("level")).collect()
+    by_level = [group.prediction for group in sorted(groups, key=lambda group: group.level)]
+    regime = F.array_position(F.lit(by_level), F.col("prediction")).cast("int") - 1
+    return assigned.select(*frames.columns, regime.alias("regime"))
 
 
 def thermal_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

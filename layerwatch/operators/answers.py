@@ -45,14 +45,15 @@ def answer_times(questions: DataFrame, posts: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_at"),
         F.sequence(F.min("salt"), F.max("salt")).alias("salts"),
     )
-    matched = questions.dropDuplicates(key).join(spans, key, "left")
-    straddles = F.expr("coalesce(first_at < sent_at AND sent_at <= last_at, false)")
+    straddles = F.expr("first_at < sent_at AND sent_at <= last_at")
+    asked = questions.where(" AND ".join(f"{name} IS NOT NULL" for name in key)).dropDuplicates(key)
+    matched = asked.join(spans, key, "left").withColumn("salts", F.when(straddles, F.col("salts")))
 
     first_in_time = F.when(F.col("first_at") >= F.col("sent_at"), F.col("first_at"))
-    plain = matched.where(~straddles).select(*questions.columns, first_in_time.alias("answered_at"))
+    plain = matched.where(F.col("salts").isNull()).select(*questions.columns, first_in_time.alias("answered_at"))
     searched = (
-        matched.where(straddles)
-        .select(*questions.columns, F.explode("salts").alias("salt"))
+        matched.select(*questions.columns, F.explode("salts").alias("salt"))
+        .hint("shuffle_hash")
         .join(times, [*key, "salt"])
         .where(F.col("received_at") >= F.col("sent_at"))
         .groupBy(*questions.columns)

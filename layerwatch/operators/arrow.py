@@ -1,36 +1,53 @@
 """Glue for the steps that run on Arrow batches inside tasks. None of them shuffles, and all work on streams."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def append_columns(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str, drop: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``columns``, given as DDL, and leave out those in ``drop``.
+class Step(NamedTuple):
+    """A computation that adds ``columns``, given as DDL, and uses up the columns in ``drop``.
 
     ``compute`` gets a non-empty batch of rows and returns one array or list of the same length per new column.
     """
-    added = StructType.fromDDL(columns)
-    types = [to_arrow_type(field.dataType) for field in added]
-    kept = [name for name in rows.columns if name not in drop]
-    schema = StructType([rows.schema[name] for name in kept] + added.fields).toNullable()
+
+    compute: Callable[[pa.RecordBatch], Sequence]
+    columns: str
+    drop: Sequence[str] = ()
+
+
+def apply_steps(rows: DataFrame, *steps: Step) -> DataFrame:
+    """Apply steps one after the other in a single trip to Python."""
+    fields, plan = rows.schema.fields, []
+    for compute, columns, drop in steps:
+        kept, added = [field for field in fields if field.name not in drop], StructType.fromDDL(columns)
+        plan.append((compute, [field.name for field in kept], to_arrow_schema(added)))
+        fields = kept + added.fields
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            arrays = [
-                values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-                for values, kind in zip(compute(batch), types, strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays(batch.select(kept).columns + arrays, schema.names)
+            for compute, kept, added in plan:
+                arrays = [
+                    values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+                    for values, kind in zip(compute(batch), added.types, strict=True)
+                ]
+                batch = pa.record_batch(batch.select(kept).columns + arrays, kept + added.names)
+            yield batch
 
-    return rows.mapInArrow(extend, schema)
+    return rows.mapInArrow(extend, StructType(fields).toNullable())
+
+
+def append_columns(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str, drop: Sequence[str] = ()
+) -> DataFrame:
+    """Apply a single :class:`Step`."""
+    return apply_steps(rows, Step(compute, columns, drop))
 
 
 def records(batch: pa.RecordBatch | pa.Table, *columns: str) -> Iterator[tuple]:

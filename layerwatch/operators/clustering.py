@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerwatch.kernels.density import NOISE, Lattice, disc, squared_core_radii
-from layerwatch.operators.arrow import append_columns, nest, structs
+from layerwatch.operators.arrow import Step, append_columns, apply_steps, nest, structs
 from layerwatch.settings import Detection
 from layerwatch.sources.tables import CENTROIDS
 
@@ -43,6 +43,11 @@ class _Lists:
 
 def with_centroids(lists: DataFrame, settings: Detection = Detection()) -> DataFrame:
     """Replace ``points`` by ``centroids``: mean ``x``, mean ``y`` and ``count`` of each cluster, in their order."""
+    return apply_steps(lists, centroid_step(settings)._replace(drop=["points"]))
+
+
+def centroid_step(settings: Detection) -> Step:
+    """The step that adds ``centroids``."""
 
     def summarise(batch: pa.RecordBatch) -> Sequence:
         flat = _Lists(batch)
@@ -52,7 +57,7 @@ def with_centroids(lists: DataFrame, settings: Detection = Detection()) -> DataF
         x, y = (np.bincount(cluster, axis[member]) / size for axis in (flat.x, flat.y))
         return [nest(flat.count(founders), structs(x=x, y=y, count=size), like=flat.column)]
 
-    return append_columns(lists, summarise, f"centroids {CENTROIDS}", drop=["points"])
+    return Step(summarise, f"centroids {CENTROIDS}")
 
 
 def labelled_points(lists: DataFrame, settings: Detection = Detection(), slack: float = 0.0) -> DataFrame:

@@ -39,7 +39,7 @@ def lowest_nodes(edges: DataFrame, extent: int, slab_layers: int = SLAB_LAYERS)
 
     Args:
         edges: ``print_id``, ``node`` and ``other``, a node of the same layer or of the layer below.
-        extent: Estimate of the greatest magnitude of a layer; it affects only how the work is split.
+        extent: Estimate of the range that the layers cover; it affects only how the work is split.
         slab_layers: Thickness of the first slabs, and the factor by which it grows.
     """
 

@@ -1,6 +1,10 @@
-"""Temperature deviations of windows. These steps need no shuffle and work on tables and streams alike."""
+"""Temperature deviations of windows. These steps need no shuffle and work on tables and streams alike.
+
+Each of them uses up the column ``images``, and its results are null where that is null.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -8,55 +12,80 @@ from pyspark.sql import DataFrame
 
 from layerwatch.kernels.pixels import unpack_stack
 from layerwatch.kernels.stencil import masked_deviations
-from layerwatch.operators.arrow import append_columns, nest, records, structs
-from layerwatch.settings import Detection
+from layerwatch.operators.arrow import Step, append_columns, apply_steps, nest, records, structs
+from layerwatch.operators.clustering import centroid_step
+from layerwatch.settings import WINDOW_LAYERS, Detection
 
 Rule = Callable[[np.ndarray, Detection], np.ndarray]
 """Turns a stack of layers into the deviation of each top pixel."""
 
+_STACK_PIXELS = 2**15
+"""Top pixels to stack at once: enough to outweigh the cost of a call, few enough to stay in the processor's cache."""
 
-def with_outliers(
-    windows: DataFrame, settings: Detection = Detection(), rule: Rule = masked_deviations, by_column: bool = False
-) -> DataFrame:
-    """Replace ``images`` by ``points``, the top pixels that deviate by more than the threshold.
 
-    Points are listed row by row, or column by column if asked. The list is null where ``images`` is.
-    """
+def with_outliers(windows: DataFrame, settings: Detection = Detection(), rule: Rule = masked_deviations) -> DataFrame:
+    """Add ``points``, the top pixels that deviate by more than the threshold, in row-major order."""
+    return apply_steps(windows, _outlier_step(settings, rule, by_column=False))
 
-    def find(batch: pa.RecordBatch) -> Sequence:
-        found = []
-        for stack in _stacks(batch):
-            deviations = np.empty((0, 0)) if stack is None else rule(stack, settings)
-            flagged = deviations > settings.threshold
-            x, y = np.nonzero(flagged.T)[::-1] if by_column else np.nonzero(flagged)
-            found.append((x, y, deviations[x, y]))
-        x, y, deviation = map(np.concatenate, zip(*found))
-        lengths = [len(rows) for rows, _, _ in found]
-        return [nest(lengths, structs(x=x, y=y, deviation=deviation), like=batch.column("images"))]
 
-    return append_columns(windows, find, "points array<struct<x:int,y:int,deviation:double>>", drop=["images"])
+def with_defects(
+    windows: DataFrame, settings: Detection = Detection(), rule: Rule = masked_deviations, by_column: bool = False
+) -> DataFrame:
+    """Add ``points`` and the ``centroids`` of their clusters, scanning row by row or column by column."""
+    return apply_steps(windows, _outlier_step(settings, rule, by_column), centroid_step(settings))
 
 
 def with_deviation_map(windows: DataFrame, settings: Detection = Detection()) -> DataFrame:
-    """Replace ``images`` by ``deviations``, row-major like the top raster; null for pixels without outer cells."""
+    """Add ``deviations``, row-major like the top raster, with null for pixels that have no outer cells."""
 
-    def compute(batch: pa.RecordBatch) -> Sequence:
-        maps = [np.empty(0) if s is None else masked_deviations(s, settings).ravel() for s in _stacks(batch)]
-        values = pa.array(np.concatenate(maps), from_pandas=True)
-        return [nest([len(entries) for entries in maps], values, like=batch.column("images"))]
+    def flat_maps(stack: np.ndarray) -> np.ndarray:
+        return masked_deviations(stack, settings).reshape(stack.shape[1], -1)
+
+    return measure_windows(windows, flat_maps, "deviations array<double>")
 
-    return append_columns(windows, compute, "deviations array<double>", drop=["images"])
 
+def measure_windows(windows: DataFrame, measure: Callable[[np.ndarray], np.ndarray], column: str) -> DataFrame:
+    """Add an array column, given as DDL, with the figures that ``measure`` finds.
 
-def measure_windows(windows: DataFrame, measure: Callable[[np.ndarray], object], column: str) -> DataFrame:
-    """Replace ``images`` by one column, given as DDL, that ``measure`` computes from the stack of layers."""
+    ``measure`` turns a layers x windows x height x width stack into one row of figures per window. NaN becomes null.
+    """
 
     def compute(batch: pa.RecordBatch) -> Sequence:
-        return [[None if stack is None else measure(stack) for stack in _stacks(batch)]]
+        figures = [row for stack in _stacks(batch) for row in measure(stack)]
+        values = pa.array(np.concatenate(figures) if figures else [], from_pandas=True)
+        return [_per_window(batch, list(map(len, figures)), values)]
 
     return append_columns(windows, compute, column, drop=["images"])
 
 
-def _stacks(batch: pa.RecordBatch) -> Iterator[np.ndarray | None]:
-    for images, height, width in records(batch, "images", "height", "width"):
-        yield None if images is None else unpack_stack(images, height, width)
+def _outlier_step(settings: Detection, rule: Rule, by_column: bool) -> Step:
+    def find(batch: pa.RecordBatch) -> Sequence:
+        found = [(np.empty(0, int),) * 4]
+        for stack in _stacks(batch):
+            deviations = rule(stack, settings)
+            window, x, y = np.unravel_index(np.flatnonzero(deviations > settings.threshold), deviations.shape)
+            if by_column:
+                order = np.lexsort((x, y, window))
+                x, y = x[order], y[order]
+            found.append((np.bincount(window, minlength=len(deviations)), x, y, deviations[window, x, y]))
+        lengths, x, y, deviation = map(np.concatenate, zip(*found))
+        return [_per_window(batch, lengths, structs(x=x, y=y, deviation=deviation))]
+
+    return Step(find, "points array<struct<x:int,y:int,deviation:double>>", drop=["images"])
+
+
+def _stacks(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The batch's windows in their order, neighbouring ones of one size stacked together."""
+    windows = (row for row in records(batch, "images", "height", "width") if row[0] is not None)
+    for (height, width), same_size in groupby(windows, key=lambda row: row[1:]):
+        while some := list(islice(same_size, 1 + _STACK_PIXELS // (height * width))):
+            images = [row[0][layer] for layer in range(WINDOW_LAYERS) for row in some]
+            yield unpack_stack(images, height, width).reshape(WINDOW_LAYERS, len(some), height, width)
+
+
+def _per_window(batch: pa.RecordBatch, lengths: Sequence[int], values: pa.Array) -> pa.ListArray:
+    """Cut values into one list for each row that has images."""
+    images = batch.column("images")
+    per_row = np.zeros(len(batch), int)
+    per_row[images.is_valid().to_numpy(zero_copy_only=False)] = lengths
+    return nest(per_row, values, like=images)

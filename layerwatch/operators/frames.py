@@ -43,6 +43,12 @@ def frames(tiles: DataFrame, **measures: Column) -> DataFrame:
     return first_arrivals(intact(tiles).withColumns(measures))
 
 
+def with_arrival_details(tiles: DataFrame, details: DataFrame) -> DataFrame:
+    """Each arrival that has a row in ``details``, once, with that row's columns. One shuffle of the images does both."""
+    # Images are far larger in memory than on disk, so the planner must not be left to broadcast them.
+    return tiles.dropDuplicates(["arrival_id"]).join(details.hint("shuffle_hash"), "arrival_id")
+
+
 def measured_frames(tiles: DataFrame, measure: Callable[[np.ndarray], object], column: str) -> DataFrame:
     """The frames' ids and one column, given as DDL, that ``measure`` computes from the raster before the shuffle."""
     rows = intact(tiles).select(*FRAME, "arrival_id", "raster")

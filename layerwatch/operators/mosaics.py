@@ -12,6 +12,7 @@ from layerwatch.kernels.pixels import unpack_pixels, unpack_stack
 from layerwatch.kernels.stencil import PATCH, masked_deviations
 from layerwatch.operators.arrow import append_columns, nest, records, structs
 from layerwatch.operators.frames import first_arrivals, packed_tiles
+from layerwatch.operators.partitioning import broadcast_if_small
 from layerwatch.settings import Detection
 
 
@@ -20,8 +21,8 @@ def plate_images(tiles: DataFrame, layout: DataFrame) -> DataFrame:
 
     Each place is as large as the layer's largest frame; pixels that no frame covers are null.
     """
-    placed = first_arrivals(packed_tiles(tiles).join(layout, "tile_id").repartition("print_id", "layer"))
-    plates = placed.groupBy("print_id", "layer").agg(
+    placed = packed_tiles(tiles).join(broadcast_if_small(layout), "tile_id").repartition("print_id", "layer")
+    plates = first_arrivals(placed).groupBy("print_id", "layer").agg(
         F.count("*").cast("int").alias("tiles"),
         F.min("grid_row").alias("first_row"),
         F.min("grid_col").alias("first_col"),
@@ -42,7 +43,7 @@ def outliers_across_seams(windows: DataFrame, layout: DataFrame, settings: Detec
 
     Only windows of the same print, layers and size extend one another. A tile without a place stands alone.
     """
-    placed = windows.join(layout, "tile_id", "left")
+    placed = windows.join(broadcast_if_small(layout), "tile_id", "left").repartition("print_id", "layer")
     alone = F.when(F.col("grid_row").isNull(), F.col("tile_id")).alias("alone")
     place = (F.coalesce(axis, F.lit(0)).alias(axis) for axis in ("grid_row", "grid_col"))
     mosaics = placed.groupBy("print_id", "layer", "layers", "height", "width", alone).agg(

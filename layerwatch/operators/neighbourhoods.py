@@ -34,8 +34,9 @@ def neighbour_means(readings: DataFrame, settings: Detection = Detection()) -> D
         chosen = (F.when((depth + d).between(nearest, farthest), F.col(f"at_{d}")) for d in range(2 * PATCH + 1))
         return F.sum(sum(ring.otherwise(0) for ring in chosen))
 
+    # The planner's size estimate ignores the copies, so without a hint it might broadcast the large side.
     totals = (
-        rings.join(_window_members(present), list(FRAME))
+        rings.join(_window_members(present).hint("shuffle_hash"), list(FRAME))
         .groupBy(*HISTORY, F.col("top").alias("layer"), "x", "y")
         .agg(between(0, 0).alias("own"), between(0, NEAR).alias("near"), between(NEAR + 1, OUTER).alias("outer"))
         .where("own > 0")

@@ -1,4 +1,4 @@
-"""Ways to divide a table: over the cluster's cores, or into successive loads."""
+"""Ways to distribute a table: over the cluster's cores, to every executor, or into successive loads."""
 
 from itertools import pairwise
 
@@ -12,6 +12,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = 4096) -> DataFrame:
+    """Mark a lookup table for broadcasting once it has been seen to be small; a larger one is joined as usual."""
+    return F.broadcast(lookup) if len(lookup.take(max_rows + 1)) <= max_rows else lookup
+
+
 def split_into_loads(rows: DataFrame, order: str, loads: int = 2) -> list[DataFrame]:
     """Cut a table into consecutive parts of similar size along a non-null column; together they hold every row."""
     shares = [load / loads for load in range(1, loads)]

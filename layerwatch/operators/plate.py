@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.operators.clustering import labelled_points
 from layerwatch.operators.components import SLAB_LAYERS, layer_of, lowest_nodes, node, number_of
+from layerwatch.operators.partitioning import broadcast_if_small
 from layerwatch.operators.sequences import extent_of
 from layerwatch.settings import TILE_SIDE, Detection
 from layerwatch.sources.storage import materialise
@@ -31,7 +32,8 @@ def reported_points(lists: DataFrame, *columns: str) -> DataFrame:
 
 def plate_sites(lists: DataFrame, layout: DataFrame) -> DataFrame:
     """The distinct sites of each print and layer, with plate coordinates ``x`` and ``y`` and their ``tile_id``."""
-    points = reported_points(lists.join(layout, "tile_id"), "grid_row", "grid_col").where(F.col("layer").isNotNull())
+    placed = lists.join(broadcast_if_small(layout), "tile_id")
+    points = reported_points(placed, "grid_row", "grid_col").where(F.col("layer").isNotNull())
     x, y = TILE_SIDE * F.col("grid_row") + F.col("x"), TILE_SIDE * F.col("grid_col") + F.col("y")
     return points.groupBy(*PLATE, x.alias("x"), y.alias("y")).agg(F.min("tile_id").alias("tile_id"))
 
@@ -39,13 +41,13 @@ def plate_sites(lists: DataFrame, layout: DataFrame) -> DataFrame:
 def layer_clusters(sites: DataFrame, settings: Detection = Detection()) -> DataFrame:
     """The density clusters of each print and layer: centroid, coordinate sums, ``points`` and ``tiles``."""
     members = labelled_points(_site_lists(sites, "tile_id"), settings).where(F.col("cluster_no").isNotNull())
-    return members.groupBy(*PLATE, "cluster_no").agg(
-        F.avg("x").alias("x"),
-        F.avg("y").alias("y"),
-        F.count("*").cast("int").alias("points"),
-        F.array_size(F.collect_set("tile_id")).alias("tiles"),
-        F.sum("x").alias("sum_x"),
-        F.sum("y").alias("sum_y"),
+    parts = members.groupBy(*PLATE, "cluster_no", "tile_id").agg(*_site_totals())
+    return parts.groupBy(*PLATE, "cluster_no").agg(
+        *_centre(),
+        F.sum("points").cast("int").alias("points"),
+        F.count("*").cast("int").alias("tiles"),
+        F.sum("sum_x").alias("sum_x"),
+        F.sum("sum_y").alias("sum_y"),
     )
 
 
@@ -64,12 +66,7 @@ def volumes(sites: DataFrame, settings: Detection = Detection(), slab_layers: in
         pieces.groupBy("print_id", own_layer.alias("own_layer"), "x", "y")
         .agg(F.max(piece).alias("node"), F.min(piece).alias("other"))
         .groupBy("print_id", F.col("own_layer").alias("layer"), "node", "other")
-        .agg(
-            F.min(F.struct("x", "y")).alias("first"),
-            F.count("*").alias("points"),
-            F.sum("x").alias("sum_x"),
-            F.sum("y").alias("sum_y"),
-        )
+        .agg(F.min(F.struct("x", "y")).alias("first"), *_site_totals())
     )
     return (
         ties.join(lowest_nodes(ties, extent_of(ties, "layer") + 1, slab_layers), ["print_id", "node"])
@@ -78,8 +75,7 @@ def volumes(sites: DataFrame, settings: Detection = Detection(), slab_layers: in
             F.expr("min(struct(layer AS first_layer, first.x AS first_x, first.y AS first_y))").alias("first"),
             F.max("layer").alias("last_layer"),
             F.sum("points").alias("points"),
-            (F.sum("sum_x") / F.sum("points")).alias("x"),
-            (F.sum("sum_y") / F.sum("points")).alias("y"),
+            *_centre(),
         )
         .where(F.col("points") >= settings.min_points)
         .select("print_id", "first.*", "last_layer", "points", "x", "y")
@@ -115,7 +111,18 @@ def tracks(sites: DataFrame, settings: Detection = Detection(), slab_layers: int
 
 
 def _site_lists(sites: DataFrame, extra: str) -> DataFrame:
-    return sites.groupBy(*PLATE).agg(F.sort_array(F.collect_list(F.struct("x", "y", extra))).alias("points"))
+    """Each plate's sites as one list in row-major order. Lists do not shrink by partial aggregation, so none is tried."""
+    points = F.sort_array(F.collect_list(F.struct("x", "y", extra)))
+    return sites.repartition(*PLATE).groupBy(*PLATE).agg(points.alias("points"))
+
+
+def _site_totals() -> list[Column]:
+    return [F.count("*").alias("points"), F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y")]
+
+
+def _centre() -> list[Column]:
+    """The mean coordinates over several rows of site totals."""
+    return [(F.sum(f"sum_{axis}") / F.sum("points")).alias(axis) for axis in "xy"]
 
 
 def _parents(clusters: DataFrame, radius: float) -> DataFrame:
@@ -137,7 +144,7 @@ def _parents(clusters: DataFrame, radius: float) -> DataFrame:
     dx, dy = ((F.col(total) * parent_size - F.col(f"parent.{total}") * size) for total in ("sum_x", "sum_y"))
     scale, limit = (size * parent_size).cast(_EXACT), Fraction(str(radius)) ** 2
     return (
-        celled.join(below, [*PLATE, "cell_x", "cell_y"])
+        celled.join(below.hint("merge"), [*PLATE, "cell_x", "cell_y"])
         .withColumn("squared", dx.cast(_EXACT) * dx + dy.cast(_EXACT) * dy)
         .where(F.col("squared") * limit.denominator <= scale * scale * limit.numerator)
         .groupBy(*PLATE, "cluster_no")

@@ -30,9 +30,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
 
 
 def extent_of(rows: DataFrame, value: Column | str) -> int:
-    """The greatest magnitude of an integer column; only that column is read."""
+    """How far the least and the greatest value of an integer column lie apart; only that column is read."""
     low, high = rows.agg(F.min(value), F.max(value)).first()
-    return max(abs(low or 0), abs(high or 0))
+    return (high or 0) - (low or 0)
 
 
 def with_predecessors(
@@ -52,7 +52,7 @@ def with_predecessors(
 
     Args:
         order: Integer column that orders each key's rows.
-        extent: Estimate of the greatest magnitude of ``order``. It decides how often the method is repeated, so a
+        extent: Estimate of the range that ``order`` covers. It decides how often the method is repeated, so a
             wrong estimate costs balance but never changes the result.
         span: Most rows that one task has to see together.
         prefer: If values of ``order`` repeat within a key, only the row with the lowest value here is kept.
@@ -118,7 +118,8 @@ def with_totals(
     earlier_rows = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     merge = {F.sum: lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), F.min: F.least, F.max: F.greatest}
     running = {name: merge[total](name, total(value).over(earlier_rows)) for name, (total, value) in before.items()}
-    return blocked.join(carried, [*keys, "_block"]).withColumns(running).drop("_block")
+    # The window needs the rows shuffled and sorted by block anyway, so a merge join comes almost free.
+    return blocked.join(carried.hint("merge"), [*keys, "_block"]).withColumns(running).drop("_block")
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -27,8 +27,8 @@ def series(column: str) -> Column:
 def members_by_layer(order: str, columns: Sequence[str]) -> Column:
     """A row and its two predecessors as structs, from the lowest layer up; of equal layers the later is on top."""
     fields = ["layer", order, *columns]
-    members = (F.struct(*(F.col(name + suffix).alias(name) for name in fields)) for suffix in _OLDEST_FIRST)
-    return F.sort_array(F.array(*members))
+    members = (", ".join(f"{name}{suffix} AS {name}" for name in fields) for suffix in _OLDEST_FIRST)
+    return F.sort_array(F.array(*(F.expr(f"struct({member})") for member in members)))
 
 
 def sizes_agree() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwatch.functions import rasters
-from layerwatch.operators.frames import FRAME, HISTORY, frames, intact, pixel_rows
+from layerwatch.operators.frames import FRAME, HISTORY, frames, intact, pixel_rows, with_arrival_details
 from layerwatch.operators.mosaics import plate_images
 from layerwatch.operators.partitioning import split_into_loads
 from layerwatch.operators.sequences import with_totals
@@ -47,7 +47,7 @@ def tile_verdicts(tiles: DataFrame) -> DataFrame:
 def write_validated_tiles(tiles: DataFrame, output: str) -> DataFrame:
     """Write every arrival once with its verdict: frames to ``shelf=clean``, the rest to ``shelf=quarantine``."""
     shelf = F.when(F.col("status") == "ok", "clean").otherwise("quarantine")
-    judged = tiles.dropDuplicates(["arrival_id"]).join(tile_verdicts(tiles), "arrival_id")
+    judged = with_arrival_details(tiles, tile_verdicts(tiles))
     return publish(judged.withColumn("shelf", shelf), output, ["shelf"])
 
 
@@ -59,15 +59,17 @@ def validate_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saturated_counts(spark: SparkSession, data_dir: str, settings: Detection = Detection()) -> DataFrame:
     """Saturated pixels under both limits in use, and powder pixels, of every arrival; null if it is unreadable."""
+    raster, hot = F.col("raster"), F.col("hot")
     counts = {
-        "saturated": rasters.count_saturated(settings),
-        f"saturated_{LOW_SATURATION_LIMIT}": rasters.count_pixels(lambda value: value > LOW_SATURATION_LIMIT),
-        "empty_pixels": rasters.count_pixels(lambda value: value < settings.empty_limit),
+        "saturated": rasters.values_above(hot, settings.saturation_limit),
+        f"saturated_{LOW_SATURATION_LIMIT}": rasters.values_above(hot, LOW_SATURATION_LIMIT),
+        "empty_pixels": rasters.values_below(raster, settings.empty_limit),
     }
+    lower_limit = min(settings.saturation_limit, LOW_SATURATION_LIMIT)
     return (
         read_table(spark, data_dir, "tile_batches")
-        .withColumn("readable", rasters.is_readable())
-        .withColumns({name: F.when(F.col("readable"), count) for name, count in counts.items()})
+        .withColumns({"readable": rasters.is_readable(), "hot": rasters.values_above(raster, lower_limit)})
+        .withColumns({name: F.when(F.col("readable"), F.array_size(values)) for name, values in counts.items()})
         .select("arrival_id", "print_id", "batch_id", "tile_id", "layer", "readable", *counts)
         .distinct()
     )
@@ -75,14 +77,12 @@ def saturated_counts(spark: SparkSession, data_dir: str, settings: Detection = D
 
 def mask_rasters(spark: SparkSession, data_dir: str, settings: Detection = Detection()) -> DataFrame:
     """Every frame with its powder and saturated pixels set to 0."""
-    return frames(read_table(spark, data_dir, "tile_batches")).select(
-        *FRAME,
-        "batch_id",
-        "height",
-        "width",
-        rasters.count_saturated(settings).alias("saturated_count"),
-        rasters.count_pixels(lambda value: rasters.is_melt(value, settings)).alias("kept_pixels"),
-        F.transform("raster", lambda value: rasters.masked(value, settings)).alias("raster"),
+    masked = F.transform("raster", lambda value: rasters.masked(value, settings))
+    return (
+        frames(read_table(spark, data_dir, "tile_batches"))
+        .withColumns({"saturated_count": rasters.count_saturated(settings), "raster": masked})
+        .withColumn("kept_pixels", F.array_size(F.array_remove("raster", 0)))
+        .select(*FRAME, "batch_id", "height", "width", "saturated_count", "kept_pixels", "raster")
     )
 
 
@@ -98,7 +98,7 @@ def assemble_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = read_table(spark, data_dir, "pixel_readings").where(F.col("temp").isNotNull())
     cells = readings.groupBy(*FRAME, "x", "y").agg(F.max("temp").alias("temp"))
-    regions = cells.groupBy(*FRAME).agg(
+    regions = cells.repartition(*FRAME).groupBy(*FRAME).agg(
         F.min("x").alias("x0"),
         F.min("y").alias("y0"),
         (F.max("x") - F.min("x") + 1).alias("height"),

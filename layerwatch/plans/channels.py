@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerwatch.functions.lines import CHANNELS, RANK, SATURATION
+from layerwatch.functions.lines import CENTROID, CHANNELS, RANK, SATURATION, are_complete, parse_centroids
 from layerwatch.operators.channels import RESULT, parsed_results, seq_id, valid_results, verdict
 from layerwatch.operators.sequences import with_totals
 from layerwatch.settings import RANKED_POINTS
@@ -35,7 +35,7 @@ def parse_saturation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_rank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per ranked point of every valid top-five line; padding and failure marks give none."""
     ranks = (
-        F.struct(F.lit(rank).alias("point_rank"), F.col(f"p_{rank}").alias("point"), F.col(f"dp_{rank}").alias("deviation"))
+        F.expr(f"struct({rank} AS point_rank, p_{rank} AS point, dp_{rank} AS deviation)")
         for rank in range(1, RANKED_POINTS + 1)
     )
     ids = ["bench_id", "seq_id", "print_id", "tile_id"]
@@ -48,6 +48,17 @@ def parse_rank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parse_centroid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per centroid of every line of the centroid channel that is valid down to its JSON."""
+    lines = parsed_results(read_table(spark, data_dir, "channel_messages"), CENTROID)
+    ids, centroids = lines.drop("centroids").columns, F.col("centroids")
+    return (
+        lines.withColumn("centroids", parse_centroids(centroids))
+        .select(*ids, F.posexplode(F.when(are_complete(centroids), centroids)).alias("centroid_no", "centroid"))
+        .select(*ids, "centroid_no", "centroid.*")
+    )
+
+
 def duplicate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results that were published more than once, and what keeping the first or the last would give."""
     variants = (

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.functions.points import strongest
 from layerwatch.kernels.stencil import padded_deviations
-from layerwatch.operators.clustering import with_centroids
-from layerwatch.operators.deviations import with_outliers
+from layerwatch.operators.deviations import with_defects, with_outliers
 from layerwatch.operators.frames import FRAME, HISTORY
 from layerwatch.operators.messages import decode_tiles, with_payload
 from layerwatch.operators.sequences import extent_of, with_predecessors
@@ -25,9 +24,9 @@ def write_defect_report(tiles: DataFrame, output: str, settings: Detection = Det
 
     Damaged and repeated rows are passed over. A rerun replaces the report.
     """
-    outliers = with_outliers(archive_windows(tiles, settings), settings)
-    ranked = outliers.withColumn("top_points", strongest(F.col("points"))).drop("height", "width")
-    return publish(with_centroids(ranked, settings), output)
+    found = with_defects(archive_windows(tiles, settings), settings)
+    top_points = strongest(F.col("points")).alias("top_points")
+    return publish(found.select(*FRAME, "batch_id", "layers", "saturated", top_points, "centroids"), output)
 
 
 def defect_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +49,8 @@ def write_baseline_answers(
 
     ids = ["message_id", "batch_id", *HISTORY, "saturated"]
     windows = stacked.select(*ids, "height", "width", F.when(sizes_agree(), series("pixels")).alias("images"))
-    outliers = with_outliers(windows, settings, padded_deviations, by_column=True)
-    answers = with_centroids(outliers.select(*ids, F.coalesce("points", F.array()).alias("points")), settings)
+    found = with_defects(windows, settings, padded_deviations, by_column=True)
+    answers = found.select(*ids, F.coalesce("centroids", F.array()).alias("centroids"))
     content = F.struct("batch_id", F.lit(DEFECT_QUERY).alias("query"), *HISTORY, "saturated", "centroids")
     return publish(with_payload(answers, content), output)
 
@@ -85,16 +84,15 @@ def layer_summary(spark: SparkSession, data_dir: str, settings: Detection = Dete
 
 def print_summary(spark: SparkSession, data_dir: str, settings: Detection = Detection()) -> DataFrame:
     """One quality row per print: its windows, outliers and defect clusters, and the layer where defects began."""
-    outliers = with_outliers(stacked_frames(read_table(spark, data_dir, "tile_batches"), settings), settings)
-    counted = outliers.select("print_id", "layer", F.array_size("points").alias("found"), "points")
+    stacked = stacked_frames(read_table(spark, data_dir, "tile_batches"), settings)
     clusters = F.array_size("centroids")
     return (
-        with_centroids(counted, settings)
+        with_defects(stacked, settings)
         .groupBy("print_id")
         .agg(
             F.count("*").alias("frames"),
-            F.count("found").alias("windows"),
-            F.coalesce(F.sum("found"), F.lit(0)).alias("outliers"),
+            F.count("points").alias("windows"),
+            F.coalesce(F.sum(F.array_size("points")), F.lit(0)).alias("outliers"),
             F.coalesce(F.sum(clusters), F.lit(0)).alias("clusters"),
             F.max(F.array_max("centroids.count")).alias("largest_cluster"),
             F.min(F.when(clusters > 0, F.col("layer"))).alias("first_defect_layer"),

@@ -16,14 +16,15 @@ SETUP_DEFAULTS = {"engine": "unknown", "parallelism": 0, "burst_size": Pacing.bu
 """The settings that describe how a run was set up, and what stands in for those that it left open."""
 
 
-def logged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dispatched batch with the time and the latency of its answer to the defect query."""
-    return defect_answers(read_table(spark, data_dir, "batch_dispatches"), read_table(spark, data_dir, "result_posts"))
+def logged_answers(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    """Every dispatched batch, with the given further columns, and when the defect query was answered for it."""
+    dispatches = read_table(spark, data_dir, "batch_dispatches").select("bench_id", "batch_id", *details, "sent_at")
+    return defect_answers(dispatches, read_table(spark, data_dir, "result_posts"))
 
 
 def batch_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latency of each answered batch, in microseconds and in the text form of reports."""
-    answered = logged_answers(spark, data_dir).where(F.col("answered_at").isNotNull())
+    answered = logged_answers(spark, data_dir, "tile_id", "layer").where(F.col("answered_at").isNotNull())
     text = duration_text(F.col("latency_us")).alias("latency_text")
     return answered.select("bench_id", "batch_id", "tile_id", "layer", "latency_us", text)
 
@@ -40,7 +41,8 @@ def missing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("place") <= PREDECESSORS)
         .select(*batch, F.lit("warm_up").alias("reason"))
     )
-    missing = logged_answers(spark, data_dir).where(F.col("answered_at").isNull()).drop("answered_at", "latency_us")
+    answers = logged_answers(spark, data_dir, "print_id", "tile_id", "layer")
+    missing = answers.where(F.col("answered_at").isNull()).drop("answered_at", "latency_us")
     return missing.join(warm_up, batch, "left").fillna({"reason": "lost"})
 
 
@@ -88,8 +90,7 @@ def pacing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency and throughput for each combination of engine, parallelism and pacing that was run."""
     setup = list(SETUP_DEFAULTS)
     runs = read_table(spark, data_dir, "bench_runs").select("bench_id", *setup)
-    times = logged_answers(spark, data_dir).select("bench_id", "sent_at", "answered_at", "latency_us")
-    answers = materialise(times.join(runs, "bench_id", "left").fillna(SETUP_DEFAULTS))
+    answers = materialise(logged_answers(spark, data_dir).join(runs, "bench_id", "left").fillna(SETUP_DEFAULTS))
     rates = (
         answers.groupBy(*setup, "bench_id")
         .agg(throughput(F.count("answered_at"), F.min("sent_at"), F.max("answered_at")).alias("rate"))

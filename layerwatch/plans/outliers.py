@@ -1,7 +1,8 @@
 """Deviating pixels of the archive, under each neighbourhood rule, and how the rules and limits compare."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -69,14 +70,18 @@ def threshold_sweep(
     """Outliers and flagged windows per print for every saturation limit with every threshold, in one pass."""
     variants = [replace(Detection(), saturation_limit=limit) for limit in limits]
 
-    def count_outliers(stack: np.ndarray) -> list[tuple[int, int, int]]:
-        maps = ((settings.saturation_limit, masked_deviations(stack, settings)) for settings in variants)
-        return [(limit, level, np.count_nonzero(found > level)) for limit, found in maps for level in thresholds]
+    def count_outliers(stack: np.ndarray) -> np.ndarray:
+        maps = (masked_deviations(stack, settings) for settings in variants)
+        return _count_flags(deviations > threshold for deviations in maps for threshold in thresholds)
 
+    trials = (
+        F.expr(f"struct({limit} AS saturation_limit, {threshold} AS threshold, counts[{place}] AS found)")
+        for place, (limit, threshold) in enumerate(product(limits, thresholds))
+    )
     windows = archive_windows(read_table(spark, data_dir, "tile_batches"))
     return (
-        measure_windows(windows, count_outliers, "trials array<struct<saturation_limit:int,threshold:int,found:int>>")
-        .select("print_id", F.inline("trials"))
+        measure_windows(windows, count_outliers, "counts array<int>")
+        .select("print_id", F.inline(F.array(*trials)))
         .groupBy("print_id", "saturation_limit", "threshold")
         .agg(
             F.count("*").alias("windows"),
@@ -90,10 +95,15 @@ def outlier_rule_agreement(spark: SparkSession, data_dir: str, settings: Detecti
     """Per print, the pixels flagged by both the masked and the baseline rule, and by only one of them."""
     outcomes = ("both_rules", "masked_only", "padded_only")
 
-    def compare(stack: np.ndarray) -> list[int]:
+    def compare(stack: np.ndarray) -> np.ndarray:
         masked, padded = (rule(stack, settings) > settings.threshold for rule in (masked_deviations, padded_deviations))
-        return [np.count_nonzero(flags) for flags in (masked & padded, masked & ~padded, padded & ~masked)]
+        return _count_flags([masked & padded, masked & ~padded, padded & ~masked])
 
     windows = archive_windows(read_table(spark, data_dir, "tile_batches"), settings)
     totals = (F.sum(F.col("counts")[place]).alias(name) for place, name in enumerate(outcomes))
     return measure_windows(windows, compare, "counts array<int>").groupBy("print_id").agg(*totals)
+
+
+def _count_flags(masks: Iterable[np.ndarray]) -> np.ndarray:
+    """One row per window and one column per mask, with the number of pixels that it flags."""
+    return np.array([list(map(np.count_nonzero, mask)) for mask in masks]).T

@@ -5,19 +5,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# None of these changes a result.
 RECOMMENDED = {
-    "spark.sql.session.timeZone": "UTC",
     # One row can hold a megabyte of pixels, so the reader's usual 4096 rows at a time would not fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Images compress well and are costly to decode, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # With small batches, Python works on one while the JVM prepares the next.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
 def build_session(name: str = "layerwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session, adding the recommended settings that the deployment has left unset."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    """Start or join a session. The master and the resources are left to the deployment."""
+    # Recording the Python call site of every column operation doubles the time it takes to build a plan.
+    builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return tuned(builder.config(map=dict(settings or {})).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session those of the recommended settings that its owner has left unset."""
     _set_missing(spark, RECOMMENDED)
     return spark
 

@@ -40,8 +40,8 @@ class Detection:
     min_points: int = 5
 
     def __post_init__(self) -> None:
-        if not 0 <= self.empty_limit <= self.saturation_limit:
-            raise ValueError("limits must satisfy 0 <= empty_limit <= saturation_limit")
+        if not 0 < self.empty_limit <= self.saturation_limit:
+            raise ValueError("limits must satisfy 0 < empty_limit <= saturation_limit")
         if self.radius < 1 or self.min_points < 1:
             raise ValueError("radius and min_points must be at least 1")
 

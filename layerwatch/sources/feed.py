@@ -5,15 +5,17 @@ import time
 from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from layerwatch.session import tuned
 from layerwatch.sources.storage import Location, scratch_folder
-from layerwatch.sources.tables import read_table, table_path
+from layerwatch.sources.tables import SCHEMAS, read_table, table_path
 
 _FILE_BYTES = 32 * 2**20
 _SMALLEST_FILE_BYTES = 256 * 2**10
+_LARGEST_FILE_BYTES = 256 * 2**20
 _MAX_KAFKA_PARTITIONS = 64
 
 
@@ -22,7 +24,7 @@ def folder_stream(
 ) -> DataFrame:
     """The Parquet files of a folder from the oldest on. By default a micro-batch takes one file per core."""
     limit = files_per_batch or spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(folder)
+    return tuned(spark).readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(folder)
 
 
 def topic_stream(spark: SparkSession, servers: str, topic: str, messages_per_batch: int = 100_000) -> DataFrame:
@@ -104,8 +106,38 @@ class Feed:
                 self._location.move(f"staged/{name}", f"inbox/{self._files_delivered:012d}.parquet", self._last_stamp_ms)
 
 
-def table_feed(spark: SparkSession, data_dir: str, name: str, order: str, *left_out: str) -> Feed:
-    """A feed that replays one table of a folder of tables in the order of a column."""
-    rows = read_table(spark, data_dir, name).drop(*left_out)
+def table_stream(spark: SparkSession, data_dir: str, name: str, order: str | None = None) -> DataFrame:
+    """A stored table as a stream whose micro-batches follow one another in ``order``, if that is given.
+
+    The table is read where it lies if it fits into one micro-batch, or if its files were appended in that order, as
+    those of a log or an archive are. Only otherwise is it first copied into order.
+    """
+    path = table_path(data_dir, name)
+    # A stream cannot be opened on a single file, but it can on a pattern that matches just that file.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    if Location(spark, path).size() <= _FILE_BYTES * spark.sparkContext.defaultParallelism:
+        return tuned(spark).readStream.schema(SCHEMAS[name]).parquet(pattern)
+    if order is None or is_appended_in_order(read_table(spark, data_dir, name), order):
+        return folder_stream(spark, pattern, SCHEMAS[name])
+    feed = table_feed(spark, data_dir, name, order)
+    feed.deliver(feed.pending)
+    return feed.stream()
+
+
+def table_feed(spark: SparkSession, data_dir: str, name: str, order: str) -> Feed:
+    """A feed that replays one table of a folder of tables in the order of a column, in at least two bursts."""
     size = Location(spark, table_path(data_dir, name)).size()
-    return Feed.in_order(rows, order, scratch_folder(spark, f"feed-{name}"), size)
+    return Feed.in_order(read_table(spark, data_dir, name), order, scratch_folder(spark, f"feed-{name}"), size)
+
+
+def is_appended_in_order(table: DataFrame, order: str) -> bool:
+    """Whether each file of a table is of moderate size, and both younger and later in ``order`` than the one before.
+
+    Only the ordering column is read, and only one row per file is compared.
+    """
+    files = table.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").agg(
+        F.min(order).alias("first"), F.max(order).alias("last")
+    )
+    by_age, age = Window.orderBy("file_modification_time"), F.col("file_modification_time")
+    overlaps = (age == F.lag(age).over(by_age)) | (F.col("first") <= F.lag("last").over(by_age))
+    return files.withColumn("unfit", overlaps | (F.col("file_size") > _LARGEST_FILE_BYTES)).where("unfit").isEmpty()

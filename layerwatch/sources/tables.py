@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from layerwatch.session import tuned
+
 CENTROIDS = "array<struct<x:double,y:double,count:int>>"
 
 SCHEMAS = {
@@ -51,4 +53,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files at any location with the declared schema of the named table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return tuned(spark).read.schema(SCHEMAS[name]).parquet(path)

@@ -18,8 +18,8 @@ from layerwatch.functions.lines import CENTROID, RANK, SATURATION, Channel
 from layerwatch.functions.numbers import floor_div
 from layerwatch.operators.arrow import earliest_rows
 from layerwatch.operators.channels import heard_on, line_verdict, seq_id
-from layerwatch.sources.feed import table_feed
-from layerwatch.streaming.job import StreamJob
+from layerwatch.sources.feed import table_feed, table_stream
+from layerwatch.streaming.job import StreamJob, drained
 from layerwatch.streaming.state import fold_by_key, tuples
 
 BLOCK_RESULTS = 1024
@@ -43,8 +43,11 @@ def collect_results(job: StreamJob, messages: DataFrame, channel: Channel, span:
         .withColumns({"block": floor_div(place, span), "slot": F.pmod(place, F.lit(span))})
     )
     in_sequence = F.col("block") >= 0
-    openings = _block_openings(lines.where(in_sequence), span).withColumns({"kind": F.lit(_OPENING), "slot": F.lit(_NO_SLOT)})
-    job.write_table(_JOURNAL, lines.unionByName(openings, allowMissingColumns=True))
+    marks = {"kind": F.lit(_OPENING), "slot": F.lit(_NO_SLOT)}
+    openings = _block_openings(lines.where(in_sequence), span).withColumns(marks)
+    # All that a micro-batch says about a block goes into one file, so that the next query cannot see just a part.
+    journal = lines.unionByName(openings, allowMissingColumns=True)
+    job.write_table(_JOURNAL, journal.repartition("bench_id", F.when(in_sequence, F.col("block")).otherwise(F.col("line_id"))))
     job.write_table(_RELEASED, _released_stretches(job.follow(_JOURNAL).where(in_sequence), channel, span))
     job.write_text(_CSV, _csv_files(job.follow(_RELEASED), channel), ["run", "from_seq_id"])
 
@@ -62,28 +65,24 @@ def skipped_counts(job: StreamJob) -> DataFrame:
 
 
 def collect_saturation_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the channel log through the collector of saturation counts, which keeps the first of repeated lines."""
-    return _replay(spark, data_dir, SATURATION)
+    """Stream the channel log through the collector of saturation counts, which keeps the first of repeated lines."""
+    messages = table_stream(spark, data_dir, "channel_messages", "line_id")
+    return released_results(drained(collect_results, messages, channel=SATURATION), SATURATION)
 
 
 def collect_rank_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the channel log through the collector of rankings, which keeps the last line before the release."""
-    return _replay(spark, data_dir, RANK)
+    """Stream the channel log through the collector of rankings, which keeps the last line before the release."""
+    messages = table_stream(spark, data_dir, "channel_messages", "line_id")
+    return released_results(drained(collect_results, messages, channel=RANK), RANK)
 
 
 def collect_centroid_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the channel log through the collector of centroids, stopping halfway and resuming."""
-    return _replay(spark, data_dir, CENTROID, interrupt=True)
-
-
-def _replay(spark: SparkSession, data_dir: str, channel: Channel, interrupt: bool = False) -> DataFrame:
-    feed = table_feed(spark, data_dir, "channel_messages", "line_id")
-    job = StreamJob.in_scratch(spark, f"collect-{channel.name}")
-    collect_results(job, feed.stream(), channel)
-    if interrupt:
-        job.replay(feed, leave=feed.pending // 2)
+    feed, job = table_feed(spark, data_dir, "channel_messages", "line_id"), StreamJob.in_scratch(spark, "collect")
+    collect_results(job, feed.stream(), CENTROID)
+    job.replay(feed, leave=feed.pending // 2)
     job.replay(feed)
-    return released_results(job, channel)
+    return released_results(job, CENTROID)
 
 
 def _block_openings(lines: DataFrame, span: int) -> DataFrame:

@@ -4,21 +4,19 @@ Each job keeps its typed results in the table ``results`` and appends its lines
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwatch.functions.lines import CENTROID, RANK, SATURATION, centroid_line, rank_line, saturation_line
 from layerwatch.functions.points import rank_columns, ranking
-from layerwatch.operators.clustering import with_centroids
-from layerwatch.operators.deviations import with_outliers
+from layerwatch.operators.deviations import with_defects, with_outliers
 from layerwatch.operators.frames import HISTORY
 from layerwatch.operators.messages import decode_tiles, is_well_formed
 from layerwatch.operators.windows import IMAGE, PREDECESSORS, members_by_layer, sizes_agree
 from layerwatch.settings import LOW_SATURATION_LIMIT, Detection
-from layerwatch.sources.feed import Feed, table_feed
-from layerwatch.streaming.job import MAX_FILE_BYTES, StreamJob
+from layerwatch.sources.feed import table_stream
+from layerwatch.streaming.job import MAX_FILE_BYTES, StreamJob, drained
 from layerwatch.streaming.state import stream_predecessors
 
 RESULTS = "results"
@@ -30,13 +28,13 @@ BLOCK_MESSAGES = 1024
 """Most messages of one window key that a task handles together."""
 
 
-def analyse_messages(
+def message_windows(
     messages: DataFrame, settings: Detection = Detection(), keys: Sequence[str] = HISTORY, span: int = BLOCK_MESSAGES
 ) -> DataFrame:
-    """One row per well-formed message: its ids and ``saturated`` count, and the outliers of the window it closes.
+    """One row per well-formed message: its ids and ``saturated`` count, and the window that it closes.
 
     A message and the previous two of its key form a window, stacked by layer. ``top`` describes the highest of
-    them and ``points`` lists the outliers; both are null unless all three images are readable and of one size.
+    them. It and ``images`` are null unless all three images are readable and of one size.
     """
     tiles = decode_tiles(messages.drop("sent_at"), "pixels", "saturated", settings=settings)
     tiles = tiles.where(is_well_formed()).drop("fault", "payload").fillna({"saturated": 0})
@@ -48,7 +46,8 @@ def analyse_messages(
         ["layer", *described, *IMAGE],
         PREDECESSORS,
         span,
-    ).withColumn("members", F.when(sizes_agree(), members_by_layer("message_id", [*described, "pixels"])))
+    ).withColumn("is_full", sizes_agree())
+    members = F.when(F.col("is_full"), members_by_layer("message_id", [*described, "pixels"]))
 
     highest = F.col("members")[PREDECESSORS]
     top = F.struct(
@@ -58,19 +57,19 @@ def analyse_messages(
         highest["saturated"].alias("saturated"),
         F.array_size(F.array_distinct("members.print_name")).alias("prints"),
     )
-    windows = stacked.select(
+    return stacked.withColumn("members", members).select(
         *(name for name in tiles.columns if name not in ("pixels", "saturated")),
         F.when(F.col("height") > 0, F.col("saturated")).alias("saturated"),
-        F.when(F.col("members").isNotNull(), top).alias("top"),
+        "is_full",
+        F.when(F.col("is_full"), top).alias("top"),
         F.col("members.pixels").alias("images"),
     )
-    return with_outliers(windows, settings)
 
 
-def window_outliers(messages: DataFrame, settings: Detection, keys: Sequence[str] = HISTORY) -> DataFrame:
-    """One row per window: the ``message_id`` that closed it, its top's fields and its outliers."""
-    analysed = analyse_messages(messages, settings, keys)
-    return analysed.where(F.col("top").isNotNull()).select("message_id", "top.*", "points")
+def full_windows(messages: DataFrame, settings: Detection, keys: Sequence[str] = HISTORY) -> DataFrame:
+    """The windows that can be analysed, with the ``message_id`` that closed them and the fields of their top."""
+    windows = message_windows(messages, settings, keys).where(F.col("is_full"))
+    return windows.select("message_id", "top.*", "height", "width", "images")
 
 
 def count_saturation(
@@ -86,7 +85,7 @@ def count_saturation(
 def rank_deviations(job: StreamJob, messages: DataFrame, settings: Detection = Detection()) -> None:
     """Report the five strongest deviations of each window."""
     ranked = F.col("ranked")
-    rows = window_outliers(messages, settings).withColumn("ranked", ranking(F.col("points")))
+    rows = with_outliers(full_windows(messages, settings), settings).withColumn("ranked", ranking(F.col("points")))
     line = rank_line(ranked).alias("line")
     job.write_table(RESULTS, rows.select("message_id", "seq_id", "print_id", "tile_id", *rank_columns(ranked), line))
     job.write_lines(RANK.name, job.follow(RESULTS))
@@ -100,45 +99,35 @@ def detect_defects(
     echo: bool = False,
 ) -> None:
     """Cluster each window's outliers and publish their centroids; ``echo`` also shows the lines on the console."""
-    rows = with_centroids(window_outliers(messages, settings, WINDOW_KEYS[window_key]), settings)
-    job.write_table(RESULTS, rows.withColumn("line", centroid_line(F.col("centroids"))))
+    rows = with_defects(full_windows(messages, settings, WINDOW_KEYS[window_key]), settings)
+    line = centroid_line(F.col("centroids"))
+    job.write_table(RESULTS, rows.drop("height", "width", "points").withColumn("line", line))
     job.write_lines(CENTROID.name, job.follow(RESULTS))
     if echo:
         job.echo("console", job.follow(RESULTS).select("line"))
 
 
-def stored_feed(spark: SparkSession, data_dir: str) -> Feed:
-    """The stored binary feed, ready to be replayed in arrival order."""
-    return table_feed(spark, data_dir, "raw_messages", "message_id")
-
-
 def saturation_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed through :func:`count_saturation`."""
-    feed, job = stored_feed(spark, data_dir), StreamJob.in_scratch(spark, "saturation")
-    count_saturation(job, feed.stream())
-    job.replay(feed)
-    return job.read(RESULTS)
+    """Stream the stored feed through :func:`count_saturation`."""
+    return drained(count_saturation, _stored_feed(spark, data_dir)).read(RESULTS)
 
 
 def rank_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed through :func:`rank_deviations`."""
-    feed, job = stored_feed(spark, data_dir), StreamJob.in_scratch(spark, "ranks")
-    rank_deviations(job, feed.stream())
-    job.replay(feed)
-    return job.read(RESULTS).drop("line")
+    """Stream the stored feed through :func:`rank_deviations`."""
+    return drained(rank_deviations, _stored_feed(spark, data_dir)).read(RESULTS).drop("line")
 
 
 def defect_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed through :func:`detect_defects`."""
-    feed, job = stored_feed(spark, data_dir), StreamJob.in_scratch(spark, "defects")
-    detect_defects(job, feed.stream())
-    job.replay(feed)
-    return job.read(RESULTS).drop("prints", "line")
+    """Stream the stored feed through :func:`detect_defects`."""
+    return drained(detect_defects, _stored_feed(spark, data_dir)).read(RESULTS).drop("prints", "line")
 
 
 def tile_keyed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed through :func:`detect_defects` with the low saturation limit and windows per tile position."""
-    feed, job = stored_feed(spark, data_dir), StreamJob.in_scratch(spark, "defects-by-position")
-    detect_defects(job, feed.stream(), replace(Detection(), saturation_limit=LOW_SATURATION_LIMIT), window_key="tile")
-    job.replay(feed)
+    """Like :func:`defect_stream_job`, with the low saturation limit and windows per tile position."""
+    settings = Detection(saturation_limit=LOW_SATURATION_LIMIT)
+    job = drained(detect_defects, _stored_feed(spark, data_dir), settings=settings, window_key="tile")
     return job.read(RESULTS).drop("line")
+
+
+def _stored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_stream(spark, data_dir, "raw_messages", "message_id")

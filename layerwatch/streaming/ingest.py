@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwatch.operators.messages import decode_tiles
-from layerwatch.streaming.detection import stored_feed
-from layerwatch.streaming.job import StreamJob
+from layerwatch.sources.feed import table_stream
+from layerwatch.streaming.job import StreamJob, drained
 
 _LANDED = "landed"
 
@@ -32,8 +32,5 @@ def quarantined_messages(job: StreamJob) -> DataFrame:
 
 
 def ingest_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed through :func:`ingest_tiles`."""
-    feed, job = stored_feed(spark, data_dir), StreamJob.in_scratch(spark, "ingest")
-    ingest_tiles(job, feed.stream())
-    job.replay(feed)
-    return landed_tiles(job)
+    """Stream the stored feed through :func:`ingest_tiles`."""
+    return landed_tiles(drained(ingest_tiles, table_stream(spark, data_dir, "raw_messages")))

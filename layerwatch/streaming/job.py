@@ -1,7 +1,7 @@
 """A streaming job: one or more queries that write to folders, later ones reading what earlier ones wrote."""
 
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
@@ -11,14 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from layerwatch.session import session_defaults
-from layerwatch.sources.feed import Feed
+from layerwatch.sources.feed import Feed, folder_stream
 from layerwatch.sources.storage import Location, scratch_folder
 
 CHECKPOINT_INTERVAL_S = 60
 MAX_FILE_BYTES = 512_000_000
 
-_BURSTS_PER_DRAIN = 8
-
 # On a mounted disk renames are atomic and files carry checksums already, while Spark's usual safeguards for remote
 # stores start several processes for every checkpoint file.
 _LOCAL_CHECKPOINTS = {
@@ -67,12 +65,14 @@ class StreamJob:
         self._add(name, rows.writeStream.format("console").options(truncate=False, numRows=1000))
 
     def follow(self, name: str) -> DataFrame:
-        """One of the job's unpartitioned tables as a stream. It sees the writer's micro-batches whole and in order."""
-        return self.spark.readStream.schema(self._schemas[name]).parquet(f"{self.output}/{name}")
+        """One of the job's unpartitioned tables as a stream of its committed files, oldest first."""
+        files = 2 * self.spark.sparkContext.defaultParallelism
+        return folder_stream(self.spark, f"{self.output}/{name}", self._schemas[name], files)
 
     def read(self, name: str) -> DataFrame:
-        """What has been committed to one of the job's tables so far."""
-        return self.spark.read.schema(self._schemas[name]).parquet(f"{self.output}/{name}")
+        """What has been committed to one of the job's tables so far, by this process or by another."""
+        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+        return reader.parquet(f"{self.output}/{name}")
 
     def start(self, interval_s: float = CHECKPOINT_INTERVAL_S) -> list[StreamingQuery]:
         """Run without end, processing and checkpointing what has arrived at every interval."""
@@ -89,19 +89,12 @@ class StreamJob:
                 finally:
                     query.stop()
 
-    def replay(self, *feeds: Feed, leave: int = 0) -> None:
-        """Run feeds up to their last ``leave`` bursts, a few at a time, so that later queries never fall far behind."""
-        while any(feed.pending > leave for feed in feeds):
-            for feed in feeds:
-                feed.deliver(min(_BURSTS_PER_DRAIN, feed.pending - leave))
-            self.drain()
-
-    def replay_paced(self, feed: Feed, interval_s: float) -> None:
-        """Run a feed to its end with a burst due every ``interval_s``; overdue bursts are delivered together."""
+    def replay(self, feed: Feed, interval_s: float = 0, leave: int = 0) -> None:
+        """Run a feed up to its last ``leave`` bursts, one due every ``interval_s``; overdue bursts go out together."""
         due = time.monotonic()
-        while feed.pending:
+        while feed.pending > leave:
             time.sleep(max(due - time.monotonic(), 0))
-            while feed.pending and due <= time.monotonic():
+            while feed.pending > leave and due <= time.monotonic():
                 feed.deliver()
                 due += interval_s
             self.drain()
@@ -122,6 +115,14 @@ class StreamJob:
         return session_defaults(self.spark, defaults)
 
 
+def drained(build: Callable[..., None], *streams: DataFrame, **options: object) -> StreamJob:
+    """Let ``build`` set up a job on some streams, with fresh locations, and run it until they have no more rows."""
+    job = StreamJob.in_scratch(streams[0].sparkSession, build.__name__)
+    build(job, *streams, **options)
+    job.drain()
+    return job
+
+
 def _with_roll(lines: DataFrame, max_bytes: int) -> DataFrame:
     """Number each task's lines so that those with the same ``roll`` fit into ``max_bytes``."""
 

@@ -1,7 +1,5 @@
 """Jobs on a stream of archive rows. Rasters are reduced to counts where they are read; only headers are shuffled."""
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +11,9 @@ from layerwatch.operators.frames import FRAME, HISTORY, intact
 from layerwatch.operators.sequences import NARROW_SPAN, first_per_key
 from layerwatch.operators.windows import PREDECESSORS, members_by_layer
 from layerwatch.settings import TILES_PER_LAYER, Detection
-from layerwatch.sources.feed import table_feed
+from layerwatch.sources.feed import table_stream
 from layerwatch.streaming.detection import WINDOW_KEYS
-from layerwatch.streaming.job import StreamJob
+from layerwatch.streaming.job import StreamJob, drained
 from layerwatch.streaming.state import fold_by_key, stream_predecessors, tuples
 
 WINDOWS = "windows"
@@ -54,8 +52,8 @@ def slide_windows(job: StreamJob, tiles: DataFrame, span: int = NARROW_SPAN) ->
 
 
 def stream_layer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive's headers through :func:`slide_windows`."""
-    return replay_archive(spark, data_dir, slide_windows, "raster").read(WINDOWS)
+    """Stream the archive through :func:`slide_windows`."""
+    return drained(slide_windows, _archive(spark, data_dir)).read(WINDOWS)
 
 
 def track_completion(job: StreamJob, tiles: DataFrame, settings: Detection = Detection()) -> None:
@@ -85,8 +83,8 @@ def completion_table(job: StreamJob) -> DataFrame:
 
 
 def stream_layer_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive through :func:`track_completion`."""
-    return completion_table(replay_archive(spark, data_dir, track_completion))
+    """Stream the archive through :func:`track_completion`."""
+    return completion_table(drained(track_completion, _archive(spark, data_dir)))
 
 
 def raise_alerts(job: StreamJob, tiles: DataFrame, settings: Detection = Detection()) -> None:
@@ -102,19 +100,12 @@ def raise_alerts(job: StreamJob, tiles: DataFrame, settings: Detection = Detecti
 
 
 def stream_saturation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive through :func:`raise_alerts`."""
-    return replay_archive(spark, data_dir, raise_alerts).read(ALERTS)
-
-
-def replay_archive(
-    spark: SparkSession, data_dir: str, build: Callable[[StreamJob, DataFrame], None], *left_out: str
-) -> StreamJob:
-    """Run the archive, in arrival order, through the job that ``build`` sets up."""
-    feed = table_feed(spark, data_dir, "tile_batches", "arrival_id", *left_out)
-    job = StreamJob.in_scratch(spark, build.__name__)
-    build(job, feed.stream())
-    job.replay(feed)
-    return job
+    """Stream the archive through :func:`raise_alerts`."""
+    return drained(raise_alerts, _archive(spark, data_dir)).read(ALERTS)
+
+
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_stream(spark, data_dir, "tile_batches", "arrival_id")
 
 
 def _frame_headers(tiles: DataFrame, settings: Detection) -> DataFrame:

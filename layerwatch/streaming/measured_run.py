@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from layerwatch.functions.numbers import micros_between
 from layerwatch.operators.answers import closing_figures
-from layerwatch.operators.clustering import with_centroids
+from layerwatch.operators.deviations import with_defects
 from layerwatch.settings import Detection
 from layerwatch.sinks.keyed_table import KeyedTable
 from layerwatch.sinks.snapshots import publish
-from layerwatch.sources.feed import Feed
+from layerwatch.sources.feed import Feed, table_feed
 from layerwatch.sources.storage import scratch_folder
-from layerwatch.streaming.detection import analyse_messages, stored_feed
+from layerwatch.streaming.detection import message_windows
 from layerwatch.streaming.job import StreamJob
 
 _ANSWERS = "answers"
@@ -49,9 +49,9 @@ class Run:
         """Feed the messages, ``interval_s`` apart per burst, and return once every one has been dealt with."""
         self._times["started_at"] = datetime.now(timezone.utc)
         messages = feed.stream().select("message_id", "payload", F.unix_micros(_FILE_TIME).alias("fed_us"))
-        analysed = analyse_messages(messages, settings).select("print_id", "batch_id", "fed_us", "top", "points")
-        self._job.write_table(_ANSWERS, with_centroids(analysed, settings))
-        self._job.replay_paced(feed, interval_s)
+        answers = with_defects(message_windows(messages, settings), settings)
+        self._job.write_table(_ANSWERS, answers.select("print_id", "batch_id", "fed_us", "top", "centroids"))
+        self._job.replay(feed, interval_s)
 
     def end(self) -> DataFrame:
         """Publish the closing figures of each print, add the run to the history and return the figures."""
@@ -89,5 +89,5 @@ class Run:
 def end_to_end_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a measured run of the stored feed."""
     run = Run(spark, scratch_folder(spark, "runs"))
-    run.start(stored_feed(spark, data_dir))
+    run.start(table_feed(spark, data_dir, "raw_messages", "message_id"))
     return run.end()

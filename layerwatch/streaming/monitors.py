@@ -6,6 +6,7 @@ by batch or by block of batches, never by run, and rows are combined inside each
 """
 
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -16,12 +17,14 @@ from layerwatch.functions.numbers import MICROS_PER_SECOND, floor_div, minute_st
 from layerwatch.operators.arrow import combine
 from layerwatch.operators.windows import PREDECESSORS
 from layerwatch.settings import DEFECT_QUERY
-from layerwatch.sources.feed import Feed, table_feed
-from layerwatch.streaming.job import StreamJob
+from layerwatch.sources.feed import table_stream
+from layerwatch.streaming.job import StreamJob, drained
 from layerwatch.streaming.state import fold_by_key, tuples
 
 _CHANGES = "changes"
 _BLOCK_BATCHES = 4096
+_BATCH = ("batch_id", "print_id", "tile_id", "layer")
+_ENTRY = "batch_id bigint, print_id string, tile_id bigint, layer int, due_us bigint"
 
 
 def track_progress(job: StreamJob, dispatches: DataFrame, posts: DataFrame) -> None:
@@ -57,11 +60,8 @@ def progress_table(job: StreamJob) -> DataFrame:
 
 
 def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both logs through :func:`track_progress`."""
-    feeds, job = _server_feeds(spark, data_dir), StreamJob.in_scratch(spark, "progress")
-    track_progress(job, *(feed.stream() for feed in feeds))
-    job.replay(*feeds)
-    return progress_table(job)
+    """Stream both logs through :func:`track_progress`."""
+    return progress_table(drained(track_progress, *_server_logs(spark, data_dir)))
 
 
 def track_throughput(job: StreamJob, posts: DataFrame) -> None:
@@ -96,55 +96,30 @@ def throughput_table(job: StreamJob) -> DataFrame:
 
 
 def stream_run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the posts through :func:`track_throughput`."""
-    feed, job = table_feed(spark, data_dir, "result_posts", "post_id"), StreamJob.in_scratch(spark, "throughput")
-    track_throughput(job, feed.stream())
-    job.replay(feed)
-    return throughput_table(job)
+    """Stream the posts through :func:`track_throughput`."""
+    return throughput_table(drained(track_throughput, table_stream(spark, data_dir, "result_posts")))
 
 
 def track_deadlines(job: StreamJob, dispatches: DataFrame, posts: DataFrame, allowed_s: int = 60) -> None:
     """Open an entry for every batch without a timely post, and close it if such a post turns up after all."""
     allowed_us = allowed_s * MICROS_PER_SECOND
-
-    def settle(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
-        settled, waiting, early = state or ([], [], [])
-        known, sent, answers = {*settled, *(entry[0] for entry in waiting)}, {}, set(map(tuple, early))
-        for batch, print_id, tile_id, layer, first, last in tuples(rows, *described, "first", "last"):
-            if print_id is None:
-                answers |= {(batch, first), (batch, last)}
-            elif batch not in known:
-                sent[batch] = (batch, print_id, tile_id, layer, first + allowed_us)
-
-        due = {entry[0]: entry[-1] for entry in (*waiting, *sent.values())}
-        timely = {batch for batch, at in answers if batch in due and 0 <= due[batch] - at <= allowed_us}
-        opened = [entry for batch, entry in sent.items() if batch not in timely]
-        changes = [(*entry, 1) for entry in opened] + [(*entry, -1) for entry in waiting if entry[0] in timely]
-        waiting = opened + [tuple(entry) for entry in waiting if entry[0] not in timely]
-        early = [(batch, at) for batch, at in answers if batch not in known and batch not in sent]
-        return ([*settled, *timely], waiting, early), changes
-
-    described = ["batch_id", "print_id", "tile_id", "layer"]
+    sent = dispatches.select("bench_id", *_BATCH, F.unix_micros("sent_at").alias("first"))
     posted = _defect_posts(posts).select("bench_id", "batch_id", F.unix_micros("received_at").alias("first")).dropna()
-    events = (
-        dispatches.select("bench_id", *described, F.unix_micros("sent_at").alias("first"))
-        .unionByName(posted, allowMissingColumns=True)
-        .fillna(0)
-        .withColumns({"last": F.col("first"), "period": floor_div(F.col("first"), allowed_us)})
+    events = sent.unionByName(posted, allowMissingColumns=True).fillna(0).withColumns(
+        {"is_post": F.isnull("print_id"), "last": F.col("first"), "period": floor_div(F.col("first"), allowed_us)}
     )
     # The allowed time covers the end of one period and the start of the next, so of all the posts that a batch gets
     # in a period only the first and the last can matter.
-    combined = combine(events, ["bench_id", *described, "period"], first="min", last="max")
-    entry = "batch_id bigint, print_id string, tile_id bigint, layer int, due_us bigint"
+    combined = combine(events, ["bench_id", *_BATCH, "is_post", "period"], first="min", last="max")
     changes = fold_by_key(
-        combined.withColumn("block", _block()),
+        combined.drop("period").withColumn("block", _block()),
         ["bench_id", "block"],
-        settle,
-        state=f"settled array<bigint>, waiting array<struct<{entry}>>, early array<struct<batch_id:bigint,at:bigint>>",
-        output=f"{entry}, change int",
+        partial(_settle, allowed_us),
+        state=f"settled array<bigint>, waiting array<struct<{_ENTRY}>>, early array<struct<batch_id:bigint,at:bigint>>",
+        output=f"{_ENTRY}, change int",
     )
     due_at = F.timestamp_micros("due_us").alias("due_at")
-    job.write_table(_CHANGES, changes.select("bench_id", *described, due_at, "change"))
+    job.write_table(_CHANGES, changes.select("bench_id", *_BATCH, due_at, "change"))
 
 
 def overdue_table(job: StreamJob, now: datetime | None = None) -> DataFrame:
@@ -155,16 +130,12 @@ def overdue_table(job: StreamJob, now: datetime | None = None) -> DataFrame:
 
 
 def stream_overdue_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both logs through :func:`track_deadlines`."""
-    feeds, job = _server_feeds(spark, data_dir), StreamJob.in_scratch(spark, "overdue")
-    track_deadlines(job, *(feed.stream() for feed in feeds))
-    job.replay(*feeds)
-    return overdue_table(job)
+    """Stream both logs through :func:`track_deadlines`."""
+    return overdue_table(drained(track_deadlines, *_server_logs(spark, data_dir)))
 
 
-def _server_feeds(spark: SparkSession, data_dir: str) -> tuple[Feed, Feed]:
-    dispatches = table_feed(spark, data_dir, "batch_dispatches", "sent_at")
-    return dispatches, table_feed(spark, data_dir, "result_posts", "post_id", "body")
+def _server_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [table_stream(spark, data_dir, name) for name in ("batch_dispatches", "result_posts")]
 
 
 def _defect_posts(posts: DataFrame) -> DataFrame:
@@ -185,3 +156,27 @@ def _count_batches(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[t
     posted[slots[rows["posts"].to_numpy() > 0]] = 1
     growth = (int(sent.sum()) - sent_before, int(rows["posts"].sum()), int((sent & posted).sum()) - answered_before)
     return (np.packbits(sent).tobytes(), np.packbits(posted).tobytes()), [growth]
+
+
+def _settle(allowed_us: int, _: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
+    """Match a block's posts to its dispatches, and report the entries that open (+1) or close (-1).
+
+    The state has the numbers of the batches answered in time, the entries of the other dispatched batches, and the
+    times of posts that are still ahead of their dispatch.
+    """
+    settled, waiting, early = state or ([], [], [])
+    settled, answers = set(settled), {(batch, at) for batch, at in early}
+    was_open = {entry[0]: tuple(entry) for entry in waiting}
+    entries = dict(was_open)
+    for is_post, first, last, batch, *details in tuples(rows, "is_post", "first", "last", *_BATCH):
+        if is_post:
+            answers |= {(batch, first), (batch, last)}
+        else:
+            entries[batch] = (batch, *details, first + allowed_us)
+
+    settled |= {batch for batch, at in answers if batch in entries and 0 <= entries[batch][-1] - at <= allowed_us}
+    is_open = {batch: entry for batch, entry in entries.items() if batch not in settled}
+    opened = [(*is_open[batch], 1) for batch in is_open.keys() - was_open.keys()]
+    closed = [(*was_open[batch], -1) for batch in was_open.keys() - is_open.keys()]
+    early = [(batch, at) for batch, at in answers if batch not in entries and batch not in settled]
+    return (list(settled), list(is_open.values()), early), opened + closed

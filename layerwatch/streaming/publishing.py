@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from layerwatch.functions.lines import CENTROID, RANK, SATURATION, Channel, centroid_line, rank_line, saturation_line
 from layerwatch.functions.points import ranking
 from layerwatch.operators.arrow import records
-from layerwatch.operators.clustering import with_centroids
+from layerwatch.operators.deviations import with_defects
 from layerwatch.settings import Detection
-from layerwatch.streaming.detection import analyse_messages, stored_feed
+from layerwatch.sources.feed import table_feed
+from layerwatch.streaming.detection import message_windows
 from layerwatch.streaming.job import StreamJob
 
 _CHANNELS = "channels"
@@ -37,16 +38,15 @@ def channel_lines(messages: DataFrame, settings: Detection = Detection()) -> Dat
         fields = F.lit(channel.name).alias("channel"), "message_id", "seq_id", "print_id", "tile_id", line.alias("line")
         return F.when(due, F.struct(*fields))
 
-    analysed = analyse_messages(messages, settings).withColumnRenamed("batch_id", "seq_id")
+    analysed = with_defects(message_windows(messages, settings), settings).withColumnRenamed("batch_id", "seq_id")
     own = entry(SATURATION, saturation_line(), F.col("saturated").isNotNull()).alias("own")
-    tops = analysed.select("message_id", own, "top.*", ranking(F.col("points")).alias("ranked"), "points")
-    closes_window = F.col("seq_id").isNotNull()
     entries = F.array(
         "own",
-        entry(RANK, rank_line(F.col("ranked")), closes_window),
-        entry(CENTROID, centroid_line(F.col("centroids")), closes_window),
+        entry(RANK, rank_line(ranking(F.col("points"))), F.col("is_full")),
+        entry(CENTROID, centroid_line(F.col("centroids")), F.col("is_full")),
     )
-    return with_centroids(tops, settings).select(F.inline(F.array_compact(entries)))
+    tops = analysed.select("message_id", own, "is_full", "top.*", "points", "centroids")
+    return tops.select(F.inline(F.array_compact(entries)))
 
 
 def send_lines(lines: DataFrame, connect: Callable[[], Publisher]) -> DataFrame:
@@ -92,7 +92,7 @@ def failed_lines(job: StreamJob) -> DataFrame:
 
 def resumable_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed through :func:`publish_answers`, stopping halfway and resuming from the checkpoint."""
-    feed, job = stored_feed(spark, data_dir), StreamJob.in_scratch(spark, "publish")
+    feed, job = table_feed(spark, data_dir, "raw_messages", "message_id"), StreamJob.in_scratch(spark, "publish")
     publish_answers(job, feed.stream())
     job.replay(feed, leave=feed.pending // 2)
     job.replay(feed)

@@ -24,8 +24,8 @@ from layerwatch.operators.frames import FRAME, HISTORY, packed_tiles
 from layerwatch.operators.sequences import first_per_key
 from layerwatch.operators.windows import PREDECESSORS
 from layerwatch.settings import Detection
-from layerwatch.streaming.job import StreamJob
-from layerwatch.streaming.layers import replay_archive
+from layerwatch.sources.feed import table_stream
+from layerwatch.streaming.job import StreamJob, drained
 from layerwatch.streaming.state import fold_by_key, tuples
 
 BLOCK_LAYERS = 64
@@ -87,8 +87,8 @@ def window_table(job: StreamJob) -> DataFrame:
 
 
 def stream_late_tile_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive through :func:`repair_windows`."""
-    return window_table(replay_archive(spark, data_dir, repair_windows))
+    """Stream the archive through :func:`repair_windows`."""
+    return window_table(drained(repair_windows, table_stream(spark, data_dir, "tile_batches", "arrival_id")))
 
 
 def _slot_in(state: tuple | None, arrivals: Iterable[Sequence]) -> tuple[int, list[_Frame], set[int]]:

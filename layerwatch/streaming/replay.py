@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwatch.functions.numbers import floor_div
+from layerwatch.operators.frames import with_arrival_details
 from layerwatch.operators.sequences import with_totals
 from layerwatch.settings import Pacing
 from layerwatch.sources.feed import Feed
@@ -26,7 +27,7 @@ def replay_schedule(tiles: DataFrame, pacing: Pacing) -> DataFrame:
         places = places.where(F.col("position") < pacing.limit)
     burst = floor_div(F.col("position"), pacing.burst_size)
     times = places.select("arrival_id", "position", burst.alias("burst"), (burst * pacing.interval_s).alias("due_s"))
-    return named.dropDuplicates(["arrival_id"]).join(times, "arrival_id")
+    return with_arrival_details(named, times)
 
 
 def replay_prints(job: StreamJob, tiles: DataFrame, feed_folder: str, pacing: Pacing, wait: bool = True) -> None:
@@ -38,7 +39,7 @@ def replay_prints(job: StreamJob, tiles: DataFrame, feed_folder: str, pacing: Pa
     timing = (F.col(name).cast("int").alias(name) for name in ("position", "burst", "due_s"))
     pixels = F.array_size("raster").alias("pixels")
     job.write_table(RECEIVED, feed.stream().select("arrival_id", "print_id", *timing, pixels))
-    job.replay_paced(feed, pacing.interval_s if wait else 0)
+    job.replay(feed, pacing.interval_s if wait else 0)
 
 
 def paced_replay_job(spark: SparkSession, data_dir: str, pacing: Pacing = Pacing(16, 15, limit=500)) -> DataFrame:

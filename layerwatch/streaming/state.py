@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -12,11 +13,14 @@ from pyspark.sql.types import StructField, StructType
 
 from layerwatch.functions.numbers import floor_div
 
-Step = Callable[[tuple, pd.DataFrame, tuple | None], tuple[tuple, list[tuple]]]
+Fold = Callable[[tuple, pd.DataFrame, tuple | None], tuple[tuple, list[tuple]]]
 """Takes a key, its rows of one micro-batch in no order, and its state if any; returns the new state and new rows."""
 
+_LANES = 16
+"""Groups that the keys of one block are hashed into, so that keys with few rows share a call to Python."""
 
-def fold_by_key(stream: DataFrame, keys: Sequence[str], step: Step, state: str, output: str) -> DataFrame:
+
+def fold_by_key(stream: DataFrame, keys: Sequence[str], step: Fold, state: str, output: str) -> DataFrame:
     """Run ``step`` for every key of every micro-batch; the result has the keys and the ``output`` columns.
 
     State never expires, because none of the feeds bounds how late a row may come. Integer columns of the stream
@@ -61,20 +65,24 @@ def stream_predecessors(
     schema = StructType(rows.schema.fields + lagged).toNullable()
     names = schema.names
 
-    def in_order(block: pa.Table) -> pa.Table:
-        _, places = np.unique(block.column(order).to_numpy(), return_index=True)
-        return block.drop_columns("_block").take(places)
+    def in_order(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the block's distinct rows by key and order, and which of them begin and end their key."""
+        ids = block.select([*keys, order])
+        places = pc.sort_indices(ids, [(name, "ascending") for name in ids.column_names]).to_numpy()
+        places = places[_differs(ids.take(places), 1)]
+        is_head = _differs(ids.drop_columns(order).take(places), count)
+        return places, is_head, np.roll(is_head, -count)
 
     def inner_rows(block: pa.Table) -> pa.Table:
-        block = in_order(block)
-        length = max(len(block) - count, 0)
-        earlier = [block.column(name)[count - back :][:length] for back in range(1, count + 1) for name in carried]
-        return pa.table([column[count:] for column in block.columns] + earlier, names)
+        places, is_head, _ = in_order(block)
+        inner = np.flatnonzero(~is_head)
+        earlier = [block.column(name).take(places[inner - back]) for back in range(1, count + 1) for name in carried]
+        return pa.table(block.select([*keys, *own]).take(places[inner]).columns + earlier, names)
 
     def end_rows(block: pa.Table) -> pa.Table:
-        block = in_order(block)
-        is_head = np.arange(len(block)) < count
-        return block.append_column("_head", [is_head]).filter(is_head | is_head[::-1])
+        places, is_head, is_tail = in_order(block)
+        is_end = is_head | is_tail
+        return block.select([*keys, *own]).take(places[is_end]).append_column("_head", [is_head[is_end]])
 
     def join_ends(_: tuple, ends: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
         latest = list(state[0]) if state else [(None,) * len(carried)] * count
@@ -86,7 +94,8 @@ def stream_predecessors(
                 latest = [tuple(values[own.index(name)] for name in carried), *latest[:-1]]
         return (latest,), emitted
 
-    blocks = rows.withColumn("_block", floor_div(F.col(order), span)).groupBy(*keys, "_block")
+    lane = F.pmod(F.xxhash64(*keys), F.lit(_LANES))
+    blocks = rows.withColumns({"_block": floor_div(F.col(order), span), "_lane": lane}).groupBy("_block", "_lane")
     heads = fold_by_key(
         blocks.applyInArrow(end_rows, rows.schema.toNullable().add("_head", "boolean")),
         keys,
@@ -95,3 +104,12 @@ def stream_predecessors(
         output=StructType(schema.fields[len(keys) :]).toDDL(),
     )
     return blocks.applyInArrow(inner_rows, schema).unionByName(heads)
+
+
+def _differs(rows: pa.Table, back: int) -> np.ndarray:
+    """Whether each row differs from the one ``back`` places before it; the first ones do."""
+    differs = np.arange(len(rows)) < back
+    if len(rows) > back:
+        for column in rows.columns:
+            differs[back:] |= pc.not_equal(column[back:], column[:-back]).to_numpy()
+    return differs

@@ -4,15 +4,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerwatch.functions.lines import CENTROID, CHANNELS, SATURATION
-from layerwatch.functions.numbers import floor_div, is_finite
-from layerwatch.functions.strict_json import parse_json
+from layerwatch.functions.lines import CENTROID, CHANNELS, SATURATION, are_complete, parse_centroids
+from layerwatch.functions.numbers import floor_div
 from layerwatch.operators.arrow import thin_repeats
 from layerwatch.operators.channels import RESULT, heard_on, line_verdict, valid_results
 from layerwatch.settings import DEFECT_QUERY
-from layerwatch.sources.feed import table_feed
-from layerwatch.sources.tables import CENTROIDS
-from layerwatch.streaming.job import StreamJob
+from layerwatch.sources.feed import table_stream
+from layerwatch.streaming.job import StreamJob, drained
 from layerwatch.streaming.state import fold_by_key, tuples
 
 MATCHES = "matches"
@@ -32,9 +30,9 @@ def forward_payloads(job: StreamJob, messages: DataFrame) -> None:
         heard_on(messages, CENTROID)
         .select("line_id", "bench_id", "line", line_verdict(CENTROID).alias("verdict"), *CENTROID.parse(line))
         .withColumnRenamed("seq_id", "batch_id")
-        .withColumns({"query_no": F.lit(DEFECT_QUERY), "centroids": parse_json(F.col("centroids"), CENTROIDS)})
+        .withColumns({"query_no": F.lit(DEFECT_QUERY), "centroids": parse_centroids(F.col("centroids"))})
     )
-    complete = F.forall("centroids", lambda c: is_finite(c["x"]) & is_finite(c["y"]) & c["count"].isNotNull())
+    complete = are_complete(F.col("centroids"))
     verdict = F.when(F.col("verdict") != "ok", F.col("verdict")).when(complete, "ok").otherwise("bad_centroids")
 
     accepted = F.col("verdict") == "ok"
@@ -61,11 +59,9 @@ def rejected_lines(job: StreamJob) -> DataFrame:
 
 
 def forward_result_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the channel log through :func:`forward_payloads`."""
-    feed, job = table_feed(spark, data_dir, "channel_messages", "line_id"), StreamJob.in_scratch(spark, "forward")
-    forward_payloads(job, feed.stream())
-    job.replay(feed)
-    return outbox(job).drop("address")
+    """Stream the channel log through :func:`forward_payloads`."""
+    messages = table_stream(spark, data_dir, "channel_messages", "line_id")
+    return outbox(drained(forward_payloads, messages)).drop("address")
 
 
 def match_answers(job: StreamJob, messages: DataFrame) -> None:
@@ -88,11 +84,8 @@ def match_answers(job: StreamJob, messages: DataFrame) -> None:
 
 
 def stream_channel_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the channel log through :func:`match_answers`."""
-    feed, job = table_feed(spark, data_dir, "channel_messages", "line_id"), StreamJob.in_scratch(spark, "match")
-    match_answers(job, feed.stream())
-    job.replay(feed)
-    return job.read(MATCHES)
+    """Stream the channel log through :func:`match_answers`."""
+    return drained(match_answers, table_stream(spark, data_dir, "channel_messages", "line_id")).read(MATCHES)
 
 
 def _match(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:

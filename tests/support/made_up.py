@@ -152,9 +152,12 @@ def _sometimes(rng, usual, *others, chance=0.12):
 
 
 def _numbered(rng, rows, name, step):
-    """Give rows rising ids with holes, in nearly their order: most are a little off and some very late."""
+    """Give rows rising ids with holes, in nearly their order: most are a little off and some very late.
+
+    The ids are too large for a double to tell apart, so any detour through floats shows.
+    """
     keyed = [(place + _sometimes(rng, 6, len(rows), chance=0.06) * rng.random(), row) for place, row in enumerate(rows)]
-    ids = accumulate((rng.randint(1, step) for _ in rows), initial=-5 * step)
+    ids = accumulate((rng.randint(1, step) for _ in rows), initial=2**60)
     return [{name: number, **row} for number, (_, row) in zip(ids, sorted(keyed, key=lambda pair: pair[0]))]
 
 

@@ -33,7 +33,7 @@ from layerwatch.streaming import (
     subscribers_sql,
 )
 from tests.support import made_up, naive
-from tests.support.comparing import assert_matches_sql, assert_same_rows, pick, rows_of, run_sql, stored_rows
+from tests.support.comparing import assert_matches_sql, assert_same_rows, pick, rows_of, stored_rows
 
 ARRIVAL_ORDER = {
     "raw_messages": "message_id",
@@ -83,10 +83,12 @@ def run_with_restart(new_feed, new_job, made_up_dir):
     def run(build, tables, bursts=5, data_dir=made_up_dir):
         feeds = [new_feed(table, bursts, data_dir) for table in tables]
         assert all(feed.pending == bursts for feed in feeds)
-        for leave in (bursts - 2, 0):
+        for share in (2, bursts - 2):
             job = new_job()
             build(job, *(feed.stream() for feed in feeds))
-            job.replay(*feeds, leave=leave)
+            for feed in feeds:
+                feed.deliver(share)
+            job.drain()
         return job
 
     return run

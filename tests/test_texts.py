@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from layerwatch.functions.durations import duration_nanos, duration_text
-from layerwatch.plans import clusters, rankings, runs
+from layerwatch.plans import channels, clusters, rankings, runs
 from layerwatch.sinks.snapshots import read_published
 from layerwatch.sources.tables import read_table
 from layerwatch.streaming import subscribers
@@ -81,8 +81,8 @@ def test_centroid_lines_read_back(spark, data_dir):
     assert_same_rows(found, expected, "list_id")
 
 
-def test_only_complete_centroid_lines_are_forwarded(spark, data_dir):
-    expected = []
+def complete_centroid_lines(data_dir):
+    """The ids and the parsed body of every centroid line that is valid down to its JSON."""
     for row in stored_rows(data_dir, "channel_messages"):
         fields = (row["line"] or "").split(",", 4)
         if (row["msg_type"], row["channel"], len(fields)) != ("message", "centroids", 5):
@@ -90,17 +90,32 @@ def test_only_complete_centroid_lines_are_forwarded(spark, data_dir):
         listed = strict_json(fields[4])
         if not isinstance(listed, list) or not all(isinstance(entry, dict) for entry in listed):
             continue
-        centroids = [{"x": number(c.get("x")), "y": number(c.get("y")), "count": whole(c.get("count"), 32)} for c in listed]
+        centroids = [
+            {"x": number(entry.get("x")), "y": number(entry.get("y")), "count": whole(entry.get("count"), 32)}
+            for entry in listed
+        ]
         numeric = all(re.fullmatch(" *[+-]?[0-9]{1,18} *", fields[place]) for place in (0, 2, 3))
         if numeric and all(None not in centroid.values() for centroid in centroids):
             body = {"batch_id": int(fields[0]), "print_id": fields[1], "tile_id": int(fields[2])}
-            body |= {"saturated": int(fields[3]), "centroids": centroids}
-            expected.append({**pick(row, "line_id", "bench_id"), "query_no": 0, **body, "payload": {**body, "query": 0}})
+            yield pick(row, "line_id", "bench_id"), {**body, "saturated": int(fields[3]), "centroids": centroids}
+
 
+def test_only_complete_centroid_lines_are_forwarded(spark, data_dir):
+    lines = complete_centroid_lines(data_dir)
+    expected = [{**ids, "query_no": 0, **body, "payload": {**body, "query": 0}} for ids, body in lines]
     found = rows_of(subscribers.forward_result_payloads(spark, data_dir))
     assert_same_rows([{**row, "payload": json.loads(row["payload"])} for row in found], expected, "line_id")
 
 
+def test_centroid_lines_give_one_row_per_centroid(spark, data_dir):
+    expected = [
+        {**ids, "seq_id": body["batch_id"], **pick(body, "print_id", "tile_id", "saturated"), "centroid_no": n, **entry}
+        for ids, body in complete_centroid_lines(data_dir)
+        for n, entry in enumerate(body["centroids"])
+    ]
+    assert_same_rows(rows_of(channels.parse_centroid_lines(spark, data_dir)), expected, "line_id", "centroid_no")
+
+
 def test_report_files_are_read_figure_by_figure(spark, data_dir):
     expected = []
     for file in stored_rows(data_dir, "report_files"):
