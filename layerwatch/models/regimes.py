@@ -1,5 +1,6 @@
 """Thermal regimes: tile images grouped by k-means, from loose powder to overheated melt."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -18,6 +19,7 @@ from layerwatch.sources.tables import read_table
 FEATURES = ("empty_share", "saturated_share", "level", "spread")
 
 _FULL_SCALE = 65535
+_FRAMES_PER_TASK = 200_000
 
 
 def thermal_features(tiles: DataFrame, settings: Detection = Detection()) -> DataFrame:
@@ -37,9 +39,10 @@ def with_regimes(frames: DataFrame, regimes: int = 4, restarts: int = 6) -> Data
     K-means can settle in a poor optimum, so several starts run side by side and the tightest result is kept.
     """
     frames = materialise(frames)
-    if frames.isEmpty():
+    tasks = math.ceil(frames.count() / _FRAMES_PER_TASK)
+    if not tasks:
         return frames.withColumn("regime", F.lit(0))
-    vectors = frames.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    vectors = frames.coalesce(tasks).withColumn("features", array_to_vector(F.array(*FEATURES)))
 
     @inheritable_thread_target(frames.sparkSession)
     def fit(seed: int) -> KMeansModel:

@@ -10,9 +10,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from layerwatch.functions.rasters import coordinates, has_ids, is_readable
+from layerwatch.functions.rasters import has_ids, is_readable
 from layerwatch.kernels.pixels import count_saturated, pack_pixels
 from layerwatch.operators.arrow import append_columns, earliest_rows
 from layerwatch.operators.sequences import first_per_key
@@ -73,12 +72,6 @@ def packed_tiles(tiles: DataFrame, settings: Detection = Detection()) -> DataFra
     return rows.mapInArrow(pack, schema)
 
 
-def pixel_rows(images: DataFrame, *columns: str) -> DataFrame:
-    """One row per pixel with the given columns, ``x``, ``y`` and ``temp``."""
-    exploded = images.select(*columns, "width", F.posexplode("raster").alias("index", "temp"))
-    return exploded.select(*columns, *coordinates(F.col("index")), "temp")
-
-
 def _rasters(batch: pa.RecordBatch) -> list[np.ndarray]:
     """Views of the batch's rasters; nothing is copied."""
     column = batch.column("raster")

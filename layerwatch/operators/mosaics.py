@@ -13,7 +13,7 @@ from layerwatch.kernels.stencil import PATCH, masked_deviations
 from layerwatch.operators.arrow import append_columns, nest, records, structs
 from layerwatch.operators.frames import first_arrivals, packed_tiles
 from layerwatch.operators.partitioning import broadcast_if_small
-from layerwatch.settings import Detection
+from layerwatch.settings import WINDOW_LAYERS, Detection
 
 
 def plate_images(tiles: DataFrame, layout: DataFrame) -> DataFrame:
@@ -71,20 +71,16 @@ def _paste(parts: list[dict], first_row: int, first_col: int, height: int, width
 
 def _mosaic_outliers(parts: list[dict], height: int, width: int, settings: Detection) -> pa.StructArray:
     stacks = {(part["grid_row"], part["grid_col"]): unpack_stack(part["images"], height, width) for part in parts}
-    kind = np.result_type(*stacks.values())
-    found = []
-    for part in parts:
-        inside = np.zeros((height + 2 * PATCH, width + 2 * PATCH), bool)
-        framed = np.zeros((len(part["images"]), *inside.shape), kind)
-        for down, right in product((-1, 0, 1), repeat=2):
-            if (stack := stacks.get((part["grid_row"] + down, part["grid_col"] + right))) is not None:
-                (rows, source_rows), (columns, source_columns) = _overlap(down, height), _overlap(right, width)
-                framed[:, rows, columns], inside[rows, columns] = stack[:, source_rows, source_columns], True
-        deviations = masked_deviations(framed, settings, inside)[PATCH:-PATCH, PATCH:-PATCH]
-        x, y = np.nonzero(deviations > settings.threshold)
-        found.append((np.full(len(x), part["tile_id"]), x, y, deviations[x, y]))
-    tile_id, x, y, deviation = map(np.concatenate, zip(*found))
-    return structs(tile_id=tile_id, x=x, y=y, deviation=deviation)
+    inside = np.zeros((len(parts), height + 2 * PATCH, width + 2 * PATCH), bool)
+    framed = np.zeros((WINDOW_LAYERS, *inside.shape), np.result_type(*stacks.values()))
+    for (tile, part), down, right in product(enumerate(parts), (-1, 0, 1), (-1, 0, 1)):
+        if (stack := stacks.get((part["grid_row"] + down, part["grid_col"] + right))) is not None:
+            (rows, source_rows), (columns, source_columns) = _overlap(down, height), _overlap(right, width)
+            framed[:, tile, rows, columns], inside[tile, rows, columns] = stack[:, source_rows, source_columns], True
+    deviations = masked_deviations(framed, settings, inside)[:, PATCH:-PATCH, PATCH:-PATCH]
+    tile, x, y = np.nonzero(deviations > settings.threshold)
+    tile_ids = np.array([part["tile_id"] for part in parts])
+    return structs(tile_id=tile_ids[tile], x=x, y=y, deviation=deviations[tile, x, y])
 
 
 def _overlap(step: int, size: int) -> tuple[slice, slice]:

@@ -1,13 +1,14 @@
 """The masked deviation rule for tables with one row per pixel, written with joins and aggregates only.
 
 Absent pixels simply have no row, so they leave both the sums and the counts. Sending each pixel to all 59 pixels
-whose neighbourhood it is in would multiply the table by 59. The neighbourhood is instead summed one axis at a time,
-which takes 5 + 5 + 3 copies, and only the last step crosses partitions.
+whose neighbourhood it is in would multiply the table by 59. Pixels are instead pivoted into short horizontal
+strips, and each strip is sent to the five rows of the three windows that it bears on.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerwatch.functions.numbers import floor_div
 from layerwatch.functions.rasters import masked
 from layerwatch.kernels.stencil import NEAR, OUTER, PATCH
 from layerwatch.operators.frames import FRAME, HISTORY
@@ -15,8 +16,11 @@ from layerwatch.operators.sequences import extent_of, with_predecessors
 from layerwatch.operators.windows import PREDECESSORS, series
 from layerwatch.settings import Detection
 
+_STRIP = 8
+
 # A tally keeps a sum of temperatures and, in these low bits, the number of cells, so one addition serves both.
 _COUNT_BITS = 6
+_TALLY_BITS = 32
 
 
 def neighbour_means(readings: DataFrame, settings: Detection = Detection()) -> DataFrame:
@@ -25,29 +29,28 @@ def neighbour_means(readings: DataFrame, settings: Detection = Detection()) -> D
     Of several readings of a cell the highest counts, and null readings are ignored.
     """
     present = readings.where(F.col("temp").isNotNull())
-    tally = F.shiftleft(masked(F.max("temp"), settings).cast("long"), _COUNT_BITS) + 1
-    cells = present.groupBy(*FRAME, "x", "y").agg(tally.alias("at_0")).repartition(*FRAME)
-    rings = _spread_along(_spread_along(cells, "y", 0), "x", PATCH)
-
-    def between(nearest: int, farthest: int) -> Column:
-        depth = F.col("depth")
-        chosen = (F.when((depth + d).between(nearest, farthest), F.col(f"at_{d}")) for d in range(2 * PATCH + 1))
-        return F.sum(sum(ring.otherwise(0) for ring in chosen))
-
-    # The planner's size estimate ignores the copies, so without a hint it might broadcast the large side.
-    totals = (
-        rings.join(_window_members(present).hint("shuffle_hash"), list(FRAME))
-        .groupBy(*HISTORY, F.col("top").alias("layer"), "x", "y")
-        .agg(between(0, 0).alias("own"), between(0, NEAR).alias("near"), between(NEAR + 1, OUTER).alias("outer"))
-        .where("own > 0")
+    # Readings are far larger in memory than on disk, so the planner must not be left to broadcast them.
+    reaching = (
+        _strips(present, settings)
+        .join(_window_members(present).hint("shuffle_hash"), list(FRAME))
+        .withColumn("dx", F.explode(F.sequence(F.lit(-PATCH), F.lit(PATCH))))
+        .withColumns({"layer": F.col("top"), "x": F.try_add("x", "dx"), "distance": F.expr("depth + abs(dx)")})
+    )
+    cells = (
+        reaching.groupBy(*FRAME, "x", "strip")
+        .agg(F.array(*map(_tallies, range(_STRIP))).alias("tallies"))
+        .select(*FRAME, "x", "strip", F.posexplode("tallies").alias("slot", "tally"))
+        .where(F.col("tally.own") > 0)
     )
-    near_sum, outer_sum = (F.shiftright(ring, _COUNT_BITS) for ring in ("near", "outer"))
-    near_cells, outer_cells = ((F.col(ring) % 2**_COUNT_BITS).cast("int") for ring in ("near", "outer"))
+
+    rings = F.col("tally.near"), F.col("tally.whole") - F.col("tally.near")
+    near_sum, outer_sum = (F.shiftright(ring, _COUNT_BITS) for ring in rings)
+    near_cells, outer_cells = ((ring % 2**_COUNT_BITS).cast("int") for ring in rings)
     difference = F.abs(near_sum * outer_cells - outer_sum * near_cells)
-    return totals.select(
+    return cells.select(
         *FRAME,
         "x",
-        "y",
+        (F.col("strip") * _STRIP + F.col("slot")).cast("int").alias("y"),
         near_cells.alias("near_cells"),
         (near_sum / near_cells).alias("near_mean"),
         outer_cells.alias("outer_cells"),
@@ -56,17 +59,28 @@ def neighbour_means(readings: DataFrame, settings: Detection = Detection()) -> D
     )
 
 
-def _spread_along(rings: DataFrame, axis: str, farthest: int) -> DataFrame:
-    """Widen tallies by distance, ``at_0`` to ``at_<farthest>``, by the patch's reach along one axis."""
-    shifted = rings.withColumn("step", F.explode(F.sequence(F.lit(-PATCH), F.lit(PATCH))))
+def _strips(readings: DataFrame, settings: Detection) -> DataFrame:
+    """One row per strip with the tallies ``cell_<n>`` of its pixels and of those just beside it; 0 where absent."""
+    y, temp = F.col("y").cast("long"), F.greatest("temp", F.lit(0)).cast("long")
+    strip = F.explode(F.sequence(floor_div(y - PATCH, _STRIP), floor_div(y + PATCH, _STRIP)))
+    # With the raw temperature above its tally, the greatest of a cell's readings is that of the highest one.
+    reading = temp * 2**_TALLY_BITS + masked(temp, settings) * 2**_COUNT_BITS + 1
+    placed = readings.withColumn("strip", strip).withColumns(
+        {"place": y - F.col("strip") * _STRIP + PATCH, "reading": reading}
+    )
+    places = range(_STRIP + 2 * PATCH)
+    highest = (F.expr(f"max(if(place = {place}, reading, 0)) % {2**_TALLY_BITS} AS cell_{place}") for place in places)
+    return placed.groupBy(*FRAME, "x", "strip").agg(*highest)
+
+
+def _tallies(slot: int) -> Column:
+    """Aggregate strips, each ``distance`` away, to one pixel's own tally, its near one and its whole one."""
 
-    def at_distance(distance: int) -> Column:
-        steps = [step for step in range(PATCH + 1) if 0 <= distance - step <= farthest]
-        cases = " ".join(f"WHEN {step} THEN at_{distance - step}" for step in steps)
-        return F.expr(f"sum(CASE abs(step) {cases} ELSE 0 END)").alias(f"at_{distance}")
+    def within(reach: int) -> str:
+        steps = (dy for dy in range(-PATCH, PATCH + 1) if abs(dy) <= reach)
+        return " + ".join(f"if(distance <= {reach - abs(dy)}, cell_{slot + PATCH + dy}, 0)" for dy in steps)
 
-    targets = shifted.withColumn(axis, F.try_add(axis, "step")).groupBy(*FRAME, "x", "y")
-    return targets.agg(*map(at_distance, range(farthest + PATCH + 1)))
+    return F.expr(f"struct(sum({within(0)}) AS own, sum({within(NEAR)}) AS near, sum({within(OUTER)}) AS whole)")
 
 
 def _window_members(readings: DataFrame) -> DataFrame:

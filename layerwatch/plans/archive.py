@@ -1,12 +1,13 @@
 """Upkeep of the tile archive: validation, masking, conversion between rasters and pixels, upserts and sharding."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwatch.functions import rasters
-from layerwatch.operators.frames import FRAME, HISTORY, frames, intact, pixel_rows, with_arrival_details
+from layerwatch.operators.frames import FRAME, HISTORY, frames, intact, with_arrival_details
 from layerwatch.operators.mosaics import plate_images
 from layerwatch.operators.partitioning import split_into_loads
+from layerwatch.operators.pixels import pixel_rows, rasters_from_pixels
 from layerwatch.operators.sequences import with_totals
 from layerwatch.settings import LOW_SATURATION_LIMIT, Detection
 from layerwatch.sinks.keyed_table import KeyedTable
@@ -92,33 +93,8 @@ def tile_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single pixel readings as rasters over their bounding rectangle, with null where no reading exists.
-
-    Readings are reduced to one per pixel first, so a group never outgrows its tile.
-    """
-    readings = read_table(spark, data_dir, "pixel_readings").where(F.col("temp").isNotNull())
-    cells = readings.groupBy(*FRAME, "x", "y").agg(F.max("temp").alias("temp"))
-    regions = cells.repartition(*FRAME).groupBy(*FRAME).agg(
-        F.min("x").alias("x0"),
-        F.min("y").alias("y0"),
-        (F.max("x") - F.min("x") + 1).alias("height"),
-        (F.max("y") - F.min("y") + 1).alias("width"),
-        F.sort_array(F.collect_list(F.struct("x", "y", "temp"))).alias("cells"),
-    )
-    size = F.col("height") * F.col("width")
-
-    def index(cell: Column) -> Column:
-        return (cell["x"] - F.col("x0")) * F.col("width") + cell["y"] - F.col("y0")
-
-    def holes(length: Column) -> Column:
-        return F.array_repeat(F.lit(None).cast("int"), length)
-
-    def up_to_next(cell: Column, place: Column) -> Column:
-        following = F.coalesce(index(F.get("cells", place + 1)), size)
-        return F.concat(F.array(cell["temp"]), holes(following - index(cell) - 1))
-
-    raster = F.concat(holes(index(F.col("cells")[0])), F.flatten(F.transform("cells", up_to_next)))
-    return regions.withColumns({"absent": size - F.array_size("cells"), "raster": raster}).drop("cells")
+    """Single pixel readings as rasters over their bounding rectangle, with null where no reading exists."""
+    return rasters_from_pixels(read_table(spark, data_dir, "pixel_readings"))
 
 
 def stitch_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     # One row can hold a megabyte of pixels, so the reader's usual 4096 rows at a time would not fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # Images compress well and are costly to decode, so even small files are worth splitting.
+    # Pixels compress well and are costly to work on, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # With small batches, Python works on one while the JVM prepares the next.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -1,10 +1,13 @@
 """Jobs on a stream of archive rows. Rasters are reduced to counts where they are read; only headers are shuffled."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layerwatch.functions.numbers import floor_div
 from layerwatch.functions.rasters import count_saturated, has_ids
 from layerwatch.operators.arrow import thin_repeats
 from layerwatch.operators.frames import FRAME, HISTORY, intact
@@ -20,6 +23,7 @@ WINDOWS = "windows"
 ALERTS = "alerts"
 
 _LAYER_TOTALS = "layer_totals"
+_BLOCK_LAYERS = 128
 
 
 def slide_windows(job: StreamJob, tiles: DataFrame, span: int = NARROW_SPAN) -> None:
@@ -57,16 +61,16 @@ def stream_layer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_completion(job: StreamJob, tiles: DataFrame, settings: Detection = Detection()) -> None:
-    """Keep count of each layer's frames. A layer's state remembers its tiles, so that no resend counts twice."""
-    totals = "saturated bigint, first_us bigint, last_us bigint, completed_by bigint"
+    """Keep count of each layer's frames. The state remembers a layer's tiles, so that no resend counts twice."""
+    totals = "layer int, saturated bigint, first_us bigint, last_us bigint, completed_by bigint"
     updates = fold_by_key(
-        _frame_headers(tiles, settings),
-        ["print_id", "layer"],
-        _complete_layer,
-        state=f"seen array<bigint>, {totals}",
-        output=f"tiles int, {totals}",
+        _frame_headers(tiles, settings).withColumn("block", floor_div(F.col("layer"), _BLOCK_LAYERS)),
+        ["print_id", "block"],
+        _complete_layers,
+        state=f"layers array<struct<{totals}, tiles array<bigint>>>",
+        output=f"{totals}, tiles int",
     )
-    job.write_table(_LAYER_TOTALS, updates)
+    job.write_table(_LAYER_TOTALS, updates.drop("block"))
 
 
 def completion_table(job: StreamJob) -> DataFrame:
@@ -113,16 +117,32 @@ def _frame_headers(tiles: DataFrame, settings: Detection) -> DataFrame:
     return thin_repeats(intact(tiles).select(*FRAME, "arrival_id", *measures), FRAME, "arrival_id")
 
 
-def _complete_layer(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
-    stored, saturated, first_us, last_us, completed_by = state or ([], 0, np.inf, -np.inf, None)
-    seen = set(stored)
-    for arrival_id, tile_id, count, at in sorted(tuples(rows, "arrival_id", "tile_id", "saturated", "captured_us")):
-        if tile_id not in seen:
-            seen.add(tile_id)
-            saturated, first_us, last_us = saturated + count, min(first_us, at), max(last_us, at)
-            completed_by = arrival_id if len(seen) == TILES_PER_LAYER else completed_by
-    totals = saturated, first_us, last_us, completed_by
-    return (list(seen), *totals), [(len(seen), *totals)] if len(seen) > len(stored) else []
+class _Layer(NamedTuple):
+    layer: int
+    saturated: int
+    first_us: int
+    last_us: int
+    completed_by: int | None
+    tiles: list[int]
+
+
+def _complete_layers(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
+    (stored,) = state or ([],)
+    layers, changed = {known.layer: known for known in map(_Layer._make, stored)}, set()
+    arrivals = sorted(tuples(rows, "arrival_id", "layer", "tile_id", "saturated", "captured_us"))
+    for arrival_id, layer, tile_id, saturated, at in arrivals:
+        known = layers.get(layer) or _Layer(layer, 0, at, at, None, [])
+        if tile_id not in known.tiles:
+            changed.add(layer)
+            layers[layer] = known._replace(
+                saturated=known.saturated + saturated,
+                first_us=min(known.first_us, at),
+                last_us=max(known.last_us, at),
+                completed_by=arrival_id if len(known.tiles) + 1 == TILES_PER_LAYER else known.completed_by,
+                tiles=[*known.tiles, tile_id],
+            )
+    updates = [(*totals, len(tiles)) for *totals, tiles in map(layers.get, changed)]
+    return (list(map(tuple, layers.values())),), updates
 
 
 def _find_rises(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from layerwatch.operators import sequences
 from layerwatch.operators.components import lowest_nodes
 from layerwatch.operators.deviations import with_deviation_map
-from layerwatch.operators.frames import FRAME, frames, pixel_rows
+from layerwatch.operators.frames import FRAME, frames
 from layerwatch.operators.neighbourhoods import neighbour_means
 from layerwatch.operators.partitioning import split_into_loads
+from layerwatch.operators.pixels import pixel_rows
 from layerwatch.operators.quantiles import quantile, with_ranks
 from layerwatch.operators.windows import archive_windows
 from layerwatch.sources.tables import read_table
