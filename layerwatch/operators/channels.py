@@ -21,7 +21,8 @@ def heard_on(messages: DataFrame, channel: Channel) -> DataFrame:
 def line_verdict(channel: Channel) -> Column:
     """``ok``, ``bad_number`` or ``field_count`` for a line of the given channel."""
     line = F.col("line")
-    return F.when(channel.is_valid(line), "ok").when(channel.has_field_count(line), "bad_number").otherwise("field_count")
+    fault = F.when(channel.has_field_count(line), "bad_number").otherwise("field_count")
+    return F.when(channel.is_valid(line), "ok").otherwise(fault)
 
 
 def verdict() -> Column:

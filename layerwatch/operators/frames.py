@@ -43,7 +43,7 @@ def frames(tiles: DataFrame, **measures: Column) -> DataFrame:
 
 
 def with_arrival_details(tiles: DataFrame, details: DataFrame) -> DataFrame:
-    """Each arrival that has a row in ``details``, once, with that row's columns. One shuffle of the images does both."""
+    """Each arrival that has a row in ``details``, once, with that row's columns; the images are shuffled once."""
     # Images are far larger in memory than on disk, so the planner must not be left to broadcast them.
     return tiles.dropDuplicates(["arrival_id"]).join(details.hint("shuffle_hash"), "arrival_id")
 

@@ -111,7 +111,7 @@ def tracks(sites: DataFrame, settings: Detection = Detection(), slab_layers: int
 
 
 def _site_lists(sites: DataFrame, extra: str) -> DataFrame:
-    """Each plate's sites as one list in row-major order. Lists do not shrink by partial aggregation, so none is tried."""
+    """Each plate's sites as one list in row-major order. Lists would not shrink by partial aggregation."""
     points = F.sort_array(F.collect_list(F.struct("x", "y", extra)))
     return sites.repartition(*PLATE).groupBy(*PLATE).agg(points.alias("points"))
 

@@ -37,7 +37,7 @@ def cluster_labels(spark: SparkSession, data_dir: str, settings: Detection = Det
 def approx_cluster_labels(
     spark: SparkSession, data_dir: str, settings: Detection = Detection(), tolerance: float = 0.1
 ) -> DataFrame:
-    """Cheaper labels for very dense lists: they lie between the exact ones at the radius and at a slightly wider one."""
+    """Cheaper labels for very dense lists: between the exact ones at the radius and at a slightly wider one."""
     lists = _sound_lists(spark, data_dir, "list_id")
     points = clustering.labelled_points(lists, settings, slack=tolerance * settings.radius)
     return points.select("list_id", "point_no", "x", "y", "cluster_no")

@@ -42,7 +42,8 @@ def layer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.when(F.bool_or("usable"), F.col("layer").cast("long")).alias("frame"))
     )
     print_range = {"lowest": (F.min, "frame"), "highest": (F.max, "frame")}
-    in_range = with_totals(layers, ["print_id"], ["layer"], overall=print_range).where("layer BETWEEN lowest AND highest")
+    ranged = with_totals(layers, ["print_id"], ["layer"], overall=print_range)
+    in_range = ranged.where("layer BETWEEN lowest AND highest")
     placed = with_totals(in_range, HISTORY, ["layer"], before={"below": (F.max, "frame")})
 
     # A stretch is named by the frame under it. Each frame closes one stretch and opens the next.

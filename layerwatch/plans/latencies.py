@@ -12,7 +12,12 @@ from layerwatch.settings import Pacing
 from layerwatch.sources.storage import materialise
 from layerwatch.sources.tables import read_table
 
-SETUP_DEFAULTS = {"engine": "unknown", "parallelism": 0, "burst_size": Pacing.burst_size, "interval_s": Pacing.interval_s}
+SETUP_DEFAULTS = {
+    "engine": "unknown",
+    "parallelism": 0,
+    "burst_size": Pacing.burst_size,
+    "interval_s": Pacing.interval_s,
+}
 """The settings that describe how a run was set up, and what stands in for those that it left open."""
 
 

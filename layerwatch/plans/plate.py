@@ -32,7 +32,11 @@ def plate_heatmap(spark: SparkSession, data_dir: str, side: int = 20) -> DataFra
         .groupBy(*square, "print_id", "layer")
         .agg(F.count("*").alias("points"))
         .groupBy("cell_x", "cell_y")
-        .agg(F.sum("points").alias("points"), F.count("*").alias("layers"), F.count_distinct("print_id").alias("prints"))
+        .agg(
+            F.sum("points").alias("points"),
+            F.count("*").alias("layers"),
+            F.count_distinct("print_id").alias("prints"),
+        )
     )
 
 
@@ -47,7 +51,8 @@ def approx_defect_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("print_id", "tile_id", "x", F.shiftright("y", 6))
         .agg(F.count("*").alias("points"), F.expr("bit_or(shiftleft(1L, y & 63))").alias("flagged"))
     )
-    return words.groupBy("print_id").agg(F.sum("points").alias("points"), F.sum(F.bit_count("flagged")).alias("footprint"))
+    footprint = F.sum(F.bit_count("flagged")).alias("footprint")
+    return words.groupBy("print_id").agg(F.sum("points").alias("points"), footprint)
 
 
 def frequent_defect_pixels(spark: SparkSession, data_dir: str, one_in: int = 20000) -> DataFrame:

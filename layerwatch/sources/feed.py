@@ -83,9 +83,10 @@ class Feed:
     def by_burst(cls, rows: DataFrame, burst: str, folder: str) -> "Feed":
         """Take the bursts from an integer column. Bursts that are delivered together may share a micro-batch."""
         spark, staged = rows.sparkSession, f"{folder}/staged"
-        rows.withColumn("delivery", F.col(burst)).hint("rebalance", "delivery").write.parquet(staged, None, "delivery")
-        folders = sorted(Location(spark, staged).names("delivery=*"), key=lambda name: int(name.split("=")[1]))
-        bursts = [[f"{name}/{file}" for file in Location(spark, f"{staged}/{name}").names("part-*")] for name in folders]
+        deliveries = rows.withColumn("delivery", F.col(burst)).hint("rebalance", "delivery")
+        deliveries.write.partitionBy("delivery").parquet(staged)
+        names = sorted(Location(spark, staged).names("delivery=*"), key=lambda name: int(name.split("=")[1]))
+        bursts = [[f"{name}/{file}" for file in Location(spark, f"{staged}/{name}").names("part-*")] for name in names]
         return cls(rows, folder, bursts, 4 * spark.sparkContext.defaultParallelism)
 
     @property
@@ -103,7 +104,8 @@ class Feed:
             for name in self._bursts.popleft():
                 self._files_delivered += 1
                 self._last_stamp_ms = max(self._last_stamp_ms + 1, time.time_ns() // 1_000_000)
-                self._location.move(f"staged/{name}", f"inbox/{self._files_delivered:012d}.parquet", self._last_stamp_ms)
+                delivered = f"inbox/{self._files_delivered:012d}.parquet"
+                self._location.move(f"staged/{name}", delivered, self._last_stamp_ms)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, order: str | None = None) -> DataFrame:

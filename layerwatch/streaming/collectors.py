@@ -46,8 +46,8 @@ def collect_results(job: StreamJob, messages: DataFrame, channel: Channel, span:
     marks = {"kind": F.lit(_OPENING), "slot": F.lit(_NO_SLOT)}
     openings = _block_openings(lines.where(in_sequence), span).withColumns(marks)
     # All that a micro-batch says about a block goes into one file, so that the next query cannot see just a part.
-    journal = lines.unionByName(openings, allowMissingColumns=True)
-    job.write_table(_JOURNAL, journal.repartition("bench_id", F.when(in_sequence, F.col("block")).otherwise(F.col("line_id"))))
+    together = F.when(in_sequence, F.col("block")).otherwise(F.col("line_id"))
+    job.write_table(_JOURNAL, lines.unionByName(openings, allowMissingColumns=True).repartition("bench_id", together))
     job.write_table(_RELEASED, _released_stretches(job.follow(_JOURNAL).where(in_sequence), channel, span))
     job.write_text(_CSV, _csv_files(job.follow(_RELEASED), channel), ["run", "from_seq_id"])
 

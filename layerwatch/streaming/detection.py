@@ -25,7 +25,7 @@ WINDOW_KEYS = {"print_tile": HISTORY, "tile": ("tile_id",)}
 """Which messages share a window: those of one tile of one print, or those of one tile position in any print."""
 
 BLOCK_MESSAGES = 1024
-"""Most messages of one window key that a task handles together."""
+"""Message ids per block, and so the most images that a task holds at once."""
 
 
 def message_windows(

@@ -16,7 +16,7 @@ RECEIVED = "received"
 
 
 def replay_schedule(tiles: DataFrame, pacing: Pacing) -> DataFrame:
-    """The rows to send, unchanged and once per arrival, with their ``position`` in their print, ``burst`` and ``due_s``.
+    """The rows to send, unchanged and once per arrival, with ``position`` in the print, ``burst`` and ``due_s``.
 
     Each print is a run of its own, and all runs start together. Positions are worked out on the ids alone.
     """

@@ -54,7 +54,7 @@ def stream_predecessors(
     block, in parallel however few keys there are. Only the first and last ``count`` rows of each block go through
     the key's state, which holds the key's ``count`` latest rows.
 
-    A key's micro-batches must follow one another in ``order``. Rows that are equal in it are copies and count once.
+    Rows follow one another by micro-batch and then by ``order``. Neighbours that are equal in it count once.
     """
     carried = [order, *carry]
     own = [name for name in stream.columns if name not in keys]
@@ -88,7 +88,7 @@ def stream_predecessors(
         latest = list(state[0]) if state else [(None,) * len(carried)] * count
         emitted = []
         for position, is_head, *values in sorted(tuples(ends, order, "_head", *own)):
-            if latest[0][0] is None or position > latest[0][0]:
+            if all(position != earlier[0] for earlier in latest):
                 if is_head:
                     emitted.append((*values, *(value for earlier in latest for value in earlier)))
                 latest = [tuple(values[own.index(name)] for name in carried), *latest[:-1]]

@@ -30,16 +30,18 @@ def run_sql(sql, data_dir):
 
 
 def assert_matches_sql(frame, sql, data_dir):
-    """The DataFrame has the columns and the rows that the SQL gives."""
+    """The DataFrame has the columns and the rows that the SQL gives; returns how many those are."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [(f.name, "ascending") for f in actual.schema if not (pa.types.is_nested(f.type) or pa.types.is_floating(f.type))]
+    inexact = (pa.types.is_nested, pa.types.is_floating)
+    exact = [(field.name, "ascending") for field in actual.schema if not any(test(field.type) for test in inexact)]
     actual, expected = actual.sort_by(exact), expected.sort_by(exact)
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
             for place, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
                 assert is_close(got, wanted), (name, got, wanted, actual.slice(place, 1).to_pylist())
+    return actual.num_rows
 
 
 def assert_same_rows(actual, expected, *key):

@@ -121,9 +121,10 @@ def tile_batches(rng):
         raster = [value for row in pixels for value in row]
         row = {**tile, "height": len(pixels), "width": len(pixels[0]), "raster": raster}
         damage = [{name: None} for name in row]
-        damage += [{"raster": bad} for bad in ([], raster[1:], [*raster, 0], [None, *raster[1:]], [-1, None, *raster[2:]])]
-        damage += [{"height": 0, "raster": []}, {"height": -row["height"], "width": -row["width"]}]
-        damage += [{"height": 2**31 - 1, "width": 2**31 - 1}, {"raster": [-1, *raster[1:]]}, {"raster": [99000, *raster[1:]]}]
+        rasters = [[], raster[1:], [*raster, 0], [-1, None, *raster[2:]]]
+        rasters += [[first, *raster[1:]] for first in (None, -1, 99000)]
+        damage += [{"raster": odd} for odd in rasters] + [{"height": 0, "raster": []}]
+        damage += [{"height": -row["height"], "width": -row["width"]}, {"height": 2**31 - 1, "width": 2**31 - 1}]
         rows.append({**row, **_sometimes(rng, {}, *damage), "captured_at": at(rng.randrange(4))})
     rows = _numbered(rng, rows, "arrival_id", step=900)
     return rows + rng.choices(rows, k=40)
@@ -139,8 +140,9 @@ def channel_messages(rng, longest=1100):
                 rows.append({**row, "line": _line(rng, channel, seq), "received_at": at(seq + rng.random())})
             if rng.random() < 0.2:
                 line = _line(rng, channel, seq)
-                garbled = [None, "", line + ",", line + "\n", line[: rng.randrange(len(line))], "\t" + line, "1" * 18 + line]
+                garbled = [None, "", line + ",", line + "\n", line[: rng.randrange(len(line))], "\t" + line]
                 garbled += [line.replace("1", "١"), line.replace(",", ".0,", 1), line.replace("7", "nan")]
+                garbled += ["1" * 18 + line]
                 dirt = [{"line": bad} for bad in garbled] + [{"msg_type": "subscribe"}, {"channel": channel.title()}]
                 rows.append({**row, "line": line, "received_at": at(seq), **rng.choice(dirt)})
     rows.sort(key=lambda row: (row["received_at"] - START) / (longest if row["bench_id"] == NAMES[0] else 70))
@@ -179,8 +181,9 @@ def _tiles(rng):
 def _raw_messages(rng):
     rows = []
     for tile in _tiles(rng):
-        unsupported = _sometimes(rng, None, {258: [8]}, {259: [5]}, {277: [3]}, {339: [2]}, {257: [0]}, {256: [99]}, chance=0.03)
-        tif = wire.write_tiff(tile.pop("image"), rng.choice("<>"), rng.choice([None, 1, 3]), rng.random() < 0.5, unsupported)
+        unsupported = [{258: [8]}, {259: [5]}, {277: [3]}, {339: [2]}, {257: [0]}, {256: [99]}]
+        layout = rng.choice("<>"), rng.choice([None, 1, 3]), rng.random() < 0.5
+        tif = wire.write_tiff(tile.pop("image"), *layout, _sometimes(rng, None, *unsupported, chance=0.03))
         fields = {**tile, "tif": _sometimes(rng, tif, b"", tif[: len(tif) // 2], bytes(4) + tif[4:], chance=0.03)}
         wrong = [{"layer": bad} for bad in (None, True, 1.0, "1", 2**31, -(2**31) - 1)]
         fields |= _sometimes(rng, {}, *wrong, {"print_id": b"x"}, {"print_id": "\udcff"}, {"tif": "text"}, chance=0.06)
@@ -188,7 +191,7 @@ def _raw_messages(rng):
         pairs = [*fields.items(), *rng.sample(extras, rng.randrange(3))]
         pairs = _sometimes(rng, [], [("tile_id", "overruled")]) + rng.sample(pairs, len(pairs))
         payload = wire.pack(tuple(pairs), rng)
-        broken = [None, b"", payload[:-1], payload + b"\0", b"\xc1", b'{"a": 1}', wire.pack([1], rng), b"\xdf\xff\xff\xff\xff"]
+        broken = [None, b"", payload[:-1], payload + b"\0", b"\xc1", b'{"a": 1}', b"\x91\x01", b"\xdf\xff\xff\xff\xff"]
         rows.append({"sent_at": at(rng.random()), "payload": _sometimes(rng, payload, *broken, chance=0.08)})
     return _numbered(rng, rows, "message_id", step=150)
 
@@ -208,20 +211,23 @@ def _pixel_readings(rng):
 def _point_lists(rng):
     rows = []
     layers = [*range(-2, 4), *range(124, 132), 300, *range(16381, 16387)]
+    deviations = [7000.125, 7000.375, 6500.5, -3.0, 1e7]
+    bad_points = [None, {"x": 1, "deviation": 1.0}]
+    bad_points += [{"x": 1, "y": 2, "deviation": float(bad)} for bad in ("nan", "-inf")]
     for name, layer, tile in product(NAMES[:3], layers, (0, 1, 99)):
         spots = [spot for spot in [(495, 100), (4, 100), (200, 200), (200, 240), (225, 215)] if rng.random() < 0.7]
         points = [
             {"x": min(max(x + 4 * rng.randint(-3, 3), 0), 499), "y": y + 4 * rng.randint(-3, 3), "deviation": deviation}
             for x, y in spots
-            for deviation in rng.choices([7000.125, 7000.375, 6500.5, -3.0, 1e7, 6000 + rng.random()], k=rng.randrange(9))
+            for deviation in rng.choices([*deviations, 6000 + rng.random()], k=rng.randrange(9))
         ]
         rng.shuffle(points)
-        bad_points = [None, {"x": 1, "deviation": 1.0}, *({"x": 1, "y": 2, "deviation": float(bad)} for bad in ("nan", "-inf"))]
         row = {"print_id": name, "batch_id": layer, "tile_id": tile, "saturated_count": _sometimes(rng, 3, None)}
         row["layers"] = _sometimes(rng, [layer - 2, layer - 1, layer], None, [], [None], [layer, None], chance=0.06)
         row["points"] = _sometimes(rng, points, None, [], points[:3], *([*points, bad] for bad in bad_points))
         rows += [row] * _sometimes(rng, 1, 2)
-    far_apart = [{"x": x, "y": y, "deviation": 1.0} for x, y in product([-(2**31), 2**31 - 1], [-(2**31), 0, 2**31 - 1])]
+    extremes = [-(2**31), 2**31 - 1]
+    far_apart = [{"x": x, "y": y, "deviation": 1.0} for x, y in product(extremes, [0, *extremes])]
     rows += [{"print_id": NAMES[3], "batch_id": 0, "tile_id": 99, "points": far_apart * copies} for copies in (1, 5)]
     rows.append({"print_id": NAMES[4], "batch_id": -1, "tile_id": -1, "layers": [], "points": []})
     return _numbered(rng, rows, "list_id", step=3)
@@ -229,7 +235,8 @@ def _point_lists(rng):
 
 def _inspections(rng, tiles):
     named = [row for row in tiles if None not in (row["print_id"], row["tile_id"], row["layer"])]
-    rows = [{**row, "porous": rng.choice([True, False, None]), "inspected_at": START} for row in rng.choices(named, k=200)]
+    inspected = rng.choices(named, k=200)
+    rows = [{**row, "porous": rng.choice([True, False, None]), "inspected_at": START} for row in inspected]
     return _numbered(rng, rows, "inspection_id", step=3)
 
 
@@ -258,6 +265,7 @@ def _runs(rng):
 def _server_logs(rng):
     dispatches, posts, requests = [], [], []
     centroids = [{"x": 1.5, "y": 0.0, "count": 5}, {"x": 1.5, "y": -0.0, "count": 5}, {"x": 9.0, "y": 2.0, "count": 7}]
+    other_lists = [[], centroids[:1], centroids[1:2], centroids * 2]
     for name, batch in product([*NAMES, "run-1", "run-2", "silent", "stranger"], [*range(-2, 20), *range(4090, 4100)]):
         ids, sent = {"bench_id": name, "batch_id": batch}, batch % 50 // 2 * 15
         if name != "stranger":
@@ -265,7 +273,7 @@ def _server_logs(rng):
             dispatches += [row] * _sometimes(rng, 1, 0, 2)
         for _ in range(0 if name == "silent" else rng.choice([0, 1, 1, 2, 5])):
             body = {"print_id": NAMES[batch % 2], "tile_id": 1, "saturated": _sometimes(rng, 4, 5)}
-            body["centroids"] = _sometimes(rng, rng.sample(centroids, 3), [], centroids[:1], centroids[1:2], centroids * 2)
+            body["centroids"] = _sometimes(rng, rng.sample(centroids, 3), *other_lists)
             invalid = [None, *({**body, field: None} for field in body), {**body, "centroids": [None]}]
             delay = rng.choice([None, -70, -1e-6, 0, 0.25, 15, 60, 60.000001, 3725.030007, rng.random() * 40])
             post = {**ids, "query_no": _sometimes(rng, 0, 1, chance=0.25)}
@@ -291,12 +299,14 @@ def _line(rng, channel, seq):
     unsound = ["", "null", "{}", "[1]", "[null]", "[[]]", "[]]", "[],[]", "[] x", '[],"a":1', "[]}", '[{"x":1,"y":2}]']
     unsound += ['{"x":1,"y":2,"count":3}', "[{'x':1,'y':2,'count':3}]", '[{"x":1,"y":2,"count":3},]', '"[]"']
     unsound += [f'[{{"x":{x},"y":2,"count":3}}]' for x in ('"1"', '"NaN"', "NaN", "null", "true", "01", '""', "[1]")]
-    unsound += [f'[{{"x":1,"y":2,"count":{count}}}]' for count in ("3.0", "2147483648", '"3"', "3,\"z\":'a'", '3,"z":"\t"')]
+    counts = ("3.0", "2147483648", '"3"', "3,\"z\":'a'", '3,"z":"\t"')
+    unsound += [f'[{{"x":1,"y":2,"count":{count}}}]' for count in counts]
     return ",".join([*ids, number(rng.randrange(99)), _sometimes(rng, rng.choice(sound), *unsound, chance=0.2)])
 
 
 def _report_files(rng):
-    numbers = ["7", "-7", "0", "7.0", "1e2", "1e999", '"7"', "null", "true", "[7]", '{"count": 7}', str(2**63), str(2**63 - 1)]
+    numbers = ["7", "-7", "0", "7.0", "1e2", "1e999", '"7"', "null", "true", "[7]", '{"count": 7}']
+    numbers += [str(2**63), str(2**63 - 1)]
     latencies = ["0s", "1m2s30ms7µs5ns", "5ms", "90m", "2562047h", "2562048h", "0" * 30 + "1ns", "9" * 20 + "ns"]
     latencies += ["", "1s1m", "1s1s", "1us", "1μs", "1.5s", " 1s", "1s\n", "-1s", "s", "5", 5, None, ["1s"]]
 
@@ -310,8 +320,11 @@ def _report_files(rng):
         return _sometimes(rng, text, "null", "7", "{}", f"[{text}]", json.dumps(text))
 
     keys = ['"0"', '"\\u0030"', '"1"', '""', '"a\\"b"', '"_"']
-    texts = ["{" + ", ".join(f"{key}: {entry()}" for key in rng.choices(keys, k=rng.randint(1, 3))) + "}\n" for _ in range(80)]
-    texts += [None, "", " ", "{}", "null", "7", "not json", f"[{texts[0]}]", json.dumps(texts[0]), texts[0].replace('"', "'")]
-    texts += [texts[1] + tail for tail in ("x", "}", "]", ",", texts[2], ',"a":1')] + [text[: len(text) * 3 // 4] for text in texts[:5]]
+    reports = ([f"{key}: {entry()}" for key in rng.choices(keys, k=rng.randint(1, 3))] for _ in range(80))
+    texts = ["{" + ", ".join(entries) + "}\n" for entries in reports]
+    texts += [None, "", " ", "{}", "null", "7", "not json"]
+    texts += [f"[{texts[0]}]", json.dumps(texts[0]), texts[0].replace('"', "'")]
+    texts += [texts[1] + tail for tail in ("x", "}", "]", ",", texts[2], ',"a":1')]
+    texts += [text[: len(text) * 3 // 4] for text in texts[:5]]
     texts += ['{"0": {"count": 1}, "1": {"count": NaN}}', '{"0": {"count": 1}, \'1\': {}}', '{"0": {"count": 1},}']
     return [{"file_path": f"reports/{number}.txt", "report_text": text} for number, text in enumerate(texts)]

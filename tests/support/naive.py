@@ -63,7 +63,8 @@ def masked_deviations(stack, high=65000, low=5000):
     deviations = {}
     for x, y in product(range(height), range(width)):
         near, outer = [], []
-        for depth, i, j in product(range(3), range(max(x - 2, 0), min(x + 3, height)), range(max(y - 2, 0), min(y + 3, width))):
+        rows, columns = range(max(x - 2, 0), min(x + 3, height)), range(max(y - 2, 0), min(y + 3, width))
+        for depth, i, j in product(range(3), rows, columns):
             distance, value = depth + abs(i - x) + abs(j - y), stack[2 - depth][i][j]
             if distance <= 4:
                 (near if distance <= 2 else outer).append(value if low <= value <= high else 0)

@@ -140,4 +140,6 @@ def read_tiff(data):
         values = [number(at, 2) for start, size in zip(tags[273], tags[279]) for at in range(start, start + size, 2)]
     except (LookupError, ValueError):
         return None
-    return [values[at * width : (at + 1) * width] for at in range(height)] if 0 < height * width <= len(values) else None
+    if not 0 < height * width <= len(values):
+        return None
+    return [values[at * width : (at + 1) * width] for at in range(height)]

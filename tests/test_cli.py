@@ -6,10 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerwatch import cli
+from layerwatch.plans.results import ResultStore
+from layerwatch.plans.results_sql import CURRENT_ANSWERS_SQL
 from layerwatch.settings import Detection, Pacing
 from layerwatch.sinks.snapshots import read_published
 from layerwatch.sources.tables import read_table, table_path
+from layerwatch.streaming.measured_run import measured_runs
+from layerwatch.streaming.monitors_sql import MINUTE_THROUGHPUT_SQL
 from tests.support import naive
+from tests.support.comparing import assert_matches_sql
 
 
 @pytest.mark.parametrize("command", [*cli.BATCH_JOBS, *cli.STREAM_JOBS])
@@ -38,6 +43,33 @@ def test_a_stream_job_runs_once_over_a_folder(spark, made_up_dir, tmp_path):
     assert sorted(found) == [(window["message_id"], window["saturated"]) for window in expected]
 
 
+def test_a_drained_monitor_publishes_its_current_table(spark, made_up_dir, tmp_path):
+    read_table(spark, made_up_dir, "result_posts").write.parquet(f"{tmp_path}/posts")
+    cli.main(["throughput", *(f"--{name}={tmp_path}/{name}" for name in ("posts", "output", "checkpoint")), "--once"])
+    assert_matches_sql(read_published(spark, f"{tmp_path}/output/current"), MINUTE_THROUGHPUT_SQL, made_up_dir)
+
+
+def test_posts_are_merged_into_a_store(spark, made_up_dir, tmp_path):
+    cli.main(["merge-posts", f"--posts={table_path(made_up_dir, 'result_posts')}", f"--output={tmp_path}", "--compact"])
+    assert_matches_sql(ResultStore(spark, str(tmp_path)).current(), CURRENT_ANSWERS_SQL, made_up_dir)
+
+
+def test_a_replay_ends_at_its_limit(spark, made_up_dir, tmp_path):
+    tiles = table_path(made_up_dir, "tile_batches")
+    cli.main(["replay", f"--tiles={tiles}", f"--output={tmp_path}", "--burst-size=2", "--limit=3", "--no-wait"])
+    received = spark.read.parquet(f"{tmp_path}/received").select("position", "burst", "due_s").distinct()
+    assert sorted(received.collect()) == [(0, 0, 0), (1, 0, 0), (2, 1, 2)]
+
+
+def test_a_measured_run_is_shown_and_recorded(spark, made_up_dir, tmp_path, capsys):
+    cli.main(["run", f"--feed={table_path(made_up_dir, 'raw_messages')}", f"--output={tmp_path}", "--name=trial"])
+    assert "latency_p99" in capsys.readouterr().out
+    (entry,) = measured_runs(spark, str(tmp_path)).read().collect()
+    batches = {(message["print_id"], message["batch_id"]) for message in naive.well_formed(made_up_dir)}
+    assert (entry.run_name, entry.batches) == ("trial", len(batches))
+    assert entry.created_at <= entry.started_at <= entry.ended_at
+
+
 def test_any_job_can_be_run_by_name(spark, made_up_dir, tmp_path):
     cli.main(["query", "layer_windows", "--tables", made_up_dir, "--output", str(tmp_path)])
     assert read_published(spark, str(tmp_path)).count() == len(naive.frames(made_up_dir))
@@ -45,7 +77,12 @@ def test_any_job_can_be_run_by_name(spark, made_up_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("kind", "values"),
-    [(Detection, {"radius": 0}), (Detection, {"empty_limit": 70000}), (Pacing, {"burst_size": 0}), (Pacing, {"limit": -1})],
+    [
+        (Detection, {"radius": 0}),
+        (Detection, {"empty_limit": 70000}),
+        (Pacing, {"burst_size": 0}),
+        (Pacing, {"limit": -1}),
+    ],
 )
 def test_impossible_settings_are_refused(kind, values):
     with pytest.raises(ValueError):

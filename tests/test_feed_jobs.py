@@ -18,8 +18,9 @@ def test_envelopes_are_decoded(spark, data_dir):
 
 
 def test_unusable_messages_are_listed_with_their_reason(spark, data_dir):
+    kept = ("message_id", "sent_at", "print_id")
     expected = [
-        {**pick(m, "message_id", "sent_at", "print_id"), "reason": m["fault"], "payload_bytes": len(m["payload"] or b"")}
+        {**pick(m, *kept), "reason": m["fault"], "payload_bytes": len(m["payload"] or b"")}
         for m in naive.messages(data_dir)
         if m["fault"]
     ]
@@ -98,8 +99,8 @@ def test_all_three_channels_are_published_across_a_restart(spark, data_dir):
     ]
     for window in naive.live_windows(data_dir):
         ranks = [value for x, y, deviation in window["ranked"] for value in ([x, y], deviation)]
-        expected.append({**pick(window, *TOP), "channel": "saturated-rank", "line": ranks})
-        expected.append({**pick(window, *TOP), "channel": "centroids", "line": [window["saturated"], window["centroids"]]})
+        lines = {"saturated-rank": ranks, "centroids": [window["saturated"], window["centroids"]]}
+        expected += [{**pick(window, *TOP), "channel": channel, "line": line} for channel, line in lines.items()]
 
     found = rows_of(publishing.resumable_publish_job(spark, data_dir))
     for row in found:

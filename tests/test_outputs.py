@@ -97,14 +97,15 @@ def test_baseline_payloads_hold_the_answers(table, tmp_path):
 
 
 def test_rejected_lines_are_kept_verbatim(spark, table, made_up_dir, tmp_path):
-    verdicts = dict(channels.sort_lines(table("channel_messages"), str(tmp_path)).select("line_id", "verdict").collect())
+    judged = channels.sort_lines(table("channel_messages"), str(tmp_path))
+    verdicts = dict(judged.select("line_id", "verdict").collect())
     heard = [{**row, "verdict": verdicts[row["line_id"]]} for row in stored_rows(made_up_dir, "channel_messages")]
     expected = [row for row in heard if row["verdict"] in ("field_count", "bad_number")]
     assert_same_rows(rows_of(read_published(spark, str(tmp_path))), expected, "line_id")
 
 
-def test_every_run_is_in_the_history_or_rejected_once_after_a_rerun(spark, table, made_up_dir, tmp_path):
+def test_every_run_is_in_the_history_or_rejected_once_after_a_rerun(spark, table, tmp_path):
     for _ in range(2):
         runs.write_run_history(table("bench_runs"), table("batch_dispatches"), str(tmp_path))
     listed = [row for part in ("history", "rejected") for row in read_published(spark, f"{tmp_path}/{part}").collect()]
-    assert sorted(row.bench_id for row in listed) == sorted(row["bench_id"] for row in stored_rows(made_up_dir, "bench_runs"))
+    assert sorted(row.bench_id for row in listed) == sorted(row.bench_id for row in table("bench_runs").collect())

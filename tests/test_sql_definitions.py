@@ -110,5 +110,6 @@ DEFINITIONS = {
 
 
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_states(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), DEFINITIONS[job], data_dir)
+def test_job_returns_what_its_sql_states(spark, data_dir, made_up_dir, job):
+    rows = assert_matches_sql(job(spark, data_dir), DEFINITIONS[job], data_dir)
+    assert rows > 0 or data_dir != made_up_dir

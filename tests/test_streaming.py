@@ -1,10 +1,12 @@
 """Streaming jobs give the same results wherever micro-batches are cut and however often they are restarted."""
 
 import csv
+import os
 import random
 import time
 from collections import defaultdict
 from functools import partial
+from operator import methodcaller
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from layerwatch.functions.lines import CENTROID, RANK, SATURATION
 from layerwatch.plans.channels_sql import LINE_VERDICTS_SQL
 from layerwatch.settings import Pacing
-from layerwatch.sources.feed import Feed, as_messages, folder_stream
+from layerwatch.sources.feed import Feed, as_messages, folder_stream, table_stream
 from layerwatch.sources.tables import SCHEMAS, read_table
 from layerwatch.streaming import (
     collectors,
@@ -49,21 +51,31 @@ STATEFUL_JOBS = {
     "windows": (
         ["tile_batches"],
         partial(layers.slide_windows, span=20000),
-        lambda job: job.read(layers.WINDOWS),
+        methodcaller("read", layers.WINDOWS),
         layers_sql.ARRIVAL_WINDOWS_SQL,
     ),
     "completion": (["tile_batches"], layers.track_completion, layers.completion_table, layers_sql.LAYER_COMPLETION_SQL),
-    "alerts": (["tile_batches"], layers.raise_alerts, lambda job: job.read(layers.ALERTS), layers_sql.SATURATION_ALERTS_SQL),
+    "alerts": (
+        ["tile_batches"],
+        layers.raise_alerts,
+        methodcaller("read", layers.ALERTS),
+        layers_sql.SATURATION_ALERTS_SQL,
+    ),
     "repair": (["tile_batches"], repair.repair_windows, repair.window_table, repair_sql.WINDOW_OUTLIER_COUNTS_SQL),
     "match": (
         ["channel_messages"],
         subscribers.match_answers,
-        lambda job: job.read(subscribers.MATCHES),
+        methodcaller("read", subscribers.MATCHES),
         subscribers_sql.MATCHED_ANSWERS_SQL,
     ),
     "progress": (SERVER_LOGS, monitors.track_progress, monitors.progress_table, monitors_sql.RUN_PROGRESS_SQL),
     "deadlines": (SERVER_LOGS, monitors.track_deadlines, monitors.overdue_table, monitors_sql.OVERDUE_BATCHES_SQL),
-    "throughput": (["result_posts"], monitors.track_throughput, monitors.throughput_table, monitors_sql.MINUTE_THROUGHPUT_SQL),
+    "throughput": (
+        ["result_posts"],
+        monitors.track_throughput,
+        monitors.throughput_table,
+        monitors_sql.MINUTE_THROUGHPUT_SQL,
+    ),
 }
 
 
@@ -145,7 +157,8 @@ def test_collectors_release_across_blocks_and_write_ordered_csv(run_with_restart
     released = collectors.released_results(job, channel)
     assert_matches_sql(released, sql, made_up_dir)
 
-    names, types = zip(*((name, {"bigint": int, "double": float, "string": str}[kind]) for name, kind in channel.fields))
+    parsers = {"bigint": int, "double": float, "string": str}
+    names, types = zip(*((name, parsers[kind]) for name, kind in channel.fields))
     expected, written = defaultdict(list), defaultdict(list)
     for row in sorted(released.collect()):
         expected[row.bench_id].append([row[name] for name in names])
@@ -173,8 +186,8 @@ def test_every_message_lands_or_is_quarantined_once(run_with_restart, made_up_di
 
 def test_every_centroid_line_is_forwarded_or_rejected(run_with_restart, made_up_dir):
     job = run_with_restart(subscribers.forward_payloads, ["channel_messages"], bursts=3)
-    heard = stored_rows(made_up_dir, "channel_messages")
-    lines = {row["line_id"]: row["line"] for row in heard if (row["msg_type"], row["channel"]) == ("message", "centroids")}
+    heard = [row for row in stored_rows(made_up_dir, "channel_messages") if row["channel"] == "centroids"]
+    lines = {row["line_id"]: row["line"] for row in heard if row["msg_type"] == "message"}
     outbox, rejected = subscribers.outbox(job).collect(), subscribers.rejected_lines(job).collect()
     assert sorted(row.line_id for row in outbox + rejected) == sorted(lines)
     assert all(row.line == lines[row.line_id] for row in rejected)
@@ -237,16 +250,55 @@ def test_a_failed_publish_is_retried_once_and_then_recorded(spark, tmp_path):
 
     rows = [("centroids", number, line) for number, line in enumerate(["once", "never", "fine"])]
     lines = spark.createDataFrame(rows, "channel string, message_id long, line string").coalesce(1)
-    assert [row.error for row in publishing.send_lines(lines, Flaky).collect()] == [None, "ConnectionError('never')", None]
+    errors = [row.error for row in publishing.send_lines(lines, Flaky).collect()]
+    assert errors == [None, "ConnectionError('never')", None]
     assert log.read_text() == "once closed once never closed never closed fine closed"
 
 
+def test_a_channel_that_is_down_does_not_hold_up_the_others(new_feed, new_job, made_up_dir):
+    class RankIsDown:
+        """A made-up broker that refuses one channel."""
+
+        def send(self, channel, message_id, line):
+            if channel == "saturated-rank":
+                raise ConnectionError(channel)
+
+        def close(self):
+            pass
+
+    feed, job = new_feed("raw_messages", 1), new_job()
+    publishing.publish_answers(job, feed.stream(), connect=RankIsDown)
+    job.replay(feed)
+    assert {row.channel for row in publishing.published_lines(job).collect()} == {"saturated-pixels", "centroids"}
+    failed = sorted((row.channel, row.message_id) for row in publishing.failed_lines(new_job()).collect())
+    assert failed == [("saturated-rank", window["message_id"]) for window in naive.live_windows(made_up_dir)]
+
+
+@pytest.mark.parametrize("file_order", [(0, 1, 2), (1, 0, 2)], ids=["appended", "shuffled"])
+def test_a_large_table_is_copied_only_if_its_files_are_out_of_order(spark, new_job, tmp_path, monkeypatch, file_order):
+    monkeypatch.setattr("layerwatch.sources.feed._FILE_BYTES", 2000)
+    folder, files = tmp_path / "raw_messages.parquet", spark.sparkContext.defaultParallelism
+    folder.mkdir()
+    for age, part in enumerate(third * files + place for third in file_order for place in range(files)):
+        made_up.write_rows(folder / f"{part}.parquet", "raw_messages", [{"message_id": 2 * part + n} for n in (1, 0)])
+        os.utime(folder / f"{part}.parquet", (0, time.time() - 1000 + age))
+
+    job, stream = new_job(), table_stream(spark, str(tmp_path), "raw_messages", "message_id")
+    job.write_table("seen", stream.select(F.current_timestamp().alias("batch"), "message_id", "_metadata.file_path"))
+    job.drain()
+    seen = sorted(job.read("seen").collect())
+    assert [row.message_id for row in seen] == list(range(6 * files))
+    assert seen[0].batch < seen[-1].batch
+    assert {str(folder) in row.file_path for row in seen} == {file_order == (0, 1, 2)}
+
+
 def test_a_timely_post_that_arrives_late_clears_its_batch(spark, new_job, tmp_path):
     ids = {"bench_id": "run", "print_id": "p", "tile_id": 0, "layer": 0, "query_no": 0}
     job = new_job()
     for table in SERVER_LOGS:
         (tmp_path / table).mkdir()
-    monitors.track_deadlines(job, *(folder_stream(spark, f"{tmp_path}/{table}", SCHEMAS[table]) for table in SERVER_LOGS))
+    streams = (folder_stream(spark, f"{tmp_path}/{table}", SCHEMAS[table]) for table in SERVER_LOGS)
+    monitors.track_deadlines(job, *streams)
 
     def overdue_after(table, rows, now=None):
         made_up.write_rows(tmp_path / table / "rows.parquet", table, rows)
@@ -255,7 +307,8 @@ def test_a_timely_post_that_arrives_late_clears_its_batch(spark, new_job, tmp_pa
 
     sent = [{**ids, "batch_id": batch, "sent_at": made_up.at(100 * batch)} for batch in range(3)]
     assert overdue_after("batch_dispatches", sent, now=made_up.at(200)) == [0, 1]
-    posts = [{**ids, "post_id": n, "batch_id": n, "received_at": made_up.at(at)} for n, at in enumerate((60, 160.000001))]
+    times = [made_up.at(60), made_up.at(160.000001)]
+    posts = [{**ids, "post_id": batch, "batch_id": batch, "received_at": at} for batch, at in enumerate(times)]
     assert overdue_after("result_posts", posts) == [1, 2]
 
 

@@ -148,5 +148,6 @@ def test_written_reports_parse_back_to_their_figures(spark, made_up_dir, tmp_pat
 def test_duration_texts(spark):
     texts = {0: "0s", 7: "7µs", 62_030_007: "1m2s30ms7µs", 100 * 3_600_000_000: "100h", None: None}
     micros = spark.createDataFrame([(value,) for value in texts], "micros long")
-    written = micros.withColumn("text", duration_text(F.col("micros"))).withColumn("back", duration_nanos(F.col("text")))
+    as_text = duration_text(F.col("micros"))
+    written = micros.select("micros", as_text, duration_nanos(as_text))
     assert written.collect() == [(value, text, value and value * 1000) for value, text in texts.items()]
