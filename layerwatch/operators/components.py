@@ -5,6 +5,8 @@ connect to anything else, so they alone move on to the next level, whose slabs a
 sees more than a few dozen layers' worth of nodes, and the number of levels is known before the first one runs.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,8 +48,7 @@ def lowest_nodes(edges: DataFrame, extent: int, slab_layers: int = SLAB_LAYERS)
     def solve(links: DataFrame, thickness: int) -> DataFrame:
         is_last_level = thickness > extent
         slab = F.lit(0).cast("long") if is_last_level else floor_div(F.col("slab"), slab_layers)
-        groups = links.withColumn("slab", slab).groupBy("print_id", "slab")
-        local = groups.applyInArrow(_solve_slab, "print_id string, slab bigint, node bigint, root bigint")
+        local = roots_within(links.withColumn("slab", slab), ["print_id", "slab"])
         if is_last_level:
             return local.drop("slab")
 
@@ -62,9 +63,14 @@ def lowest_nodes(edges: DataFrame, extent: int, slab_layers: int = SLAB_LAYERS)
     return solve(edges.select("print_id", "node", "other", layer_of("node").alias("slab")), slab_layers)
 
 
-def _solve_slab(key: tuple, links: pa.Table) -> pa.Table:
-    ends = np.concatenate([links.column("node").to_numpy(), links.column("other").to_numpy()])
-    nodes, index = np.unique(ends, return_inverse=True)
-    root = lowest_connected(len(nodes), *np.split(index, 2))
-    print_id, slab = (pa.repeat(value, len(nodes)) for value in key)
-    return pa.table({"print_id": print_id, "slab": slab, "node": nodes, "root": nodes[root]})
+def roots_within(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lowest connected node, ``root``, of each ``node``, within small groups of edges from it to ``other``."""
+
+    def solve(group: pa.Table) -> pa.Table:
+        ends = np.concatenate([group.column("node").to_numpy(), group.column("other").to_numpy()])
+        nodes, index = np.unique(ends, return_inverse=True)
+        root = nodes[lowest_connected(len(nodes), *np.split(index, 2))]
+        key = group.select(list(keys)).take(np.zeros(len(nodes), int))
+        return key.append_column("node", [nodes]).append_column("root", [root])
+
+    return edges.groupBy(*keys).applyInArrow(solve, edges.select(*keys, "node").schema.toNullable().add("root", "long"))

@@ -1,8 +1,8 @@
 """Defects on the whole build plate, across tile borders and layers.
 
-A site is a pixel of the plate that was reported in a layer of a print. Sites are made distinct before they are
-grouped, so however often a layer is reported, its group never outgrows the plate's 2000 x 2000 pixels. Whatever
-spans layers is joined up by :mod:`layerwatch.operators.components`, so the height of a print does not matter.
+Within a layer, sites are clustered by :mod:`layerwatch.operators.sites`, to which ``patch_side`` is passed on.
+Whatever spans layers is joined up by :mod:`layerwatch.operators.components`. So neither a crowded layer nor a tall
+print ends up in one task.
 """
 
 import math
@@ -12,35 +12,18 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerwatch.operators.clustering import labelled_points
-from layerwatch.operators.components import SLAB_LAYERS, layer_of, lowest_nodes, node, number_of
-from layerwatch.operators.partitioning import broadcast_if_small
+from layerwatch.operators.components import layer_of, lowest_nodes, node, number_of
 from layerwatch.operators.sequences import extent_of
-from layerwatch.settings import TILE_SIDE, Detection
+from layerwatch.operators.sites import PATCH_SIDE, PLATE, clustered_sites, to_cells
+from layerwatch.settings import Detection
 from layerwatch.sources.storage import materialise
 
-PLATE = ("print_id", "layer")
-
 _EXACT = "decimal(38,0)"
 
 
-def reported_points(lists: DataFrame, *columns: str) -> DataFrame:
-    """One row per listed point that has a position; ``layer`` is the list's highest, or null if it names none."""
-    points = lists.select("print_id", F.array_max("layers").alias("layer"), "tile_id", *columns, F.inline("points"))
-    return points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-
-
-def plate_sites(lists: DataFrame, layout: DataFrame) -> DataFrame:
-    """The distinct sites of each print and layer, with plate coordinates ``x`` and ``y`` and their ``tile_id``."""
-    placed = lists.join(broadcast_if_small(layout), "tile_id")
-    points = reported_points(placed, "grid_row", "grid_col").where(F.col("layer").isNotNull())
-    x, y = TILE_SIDE * F.col("grid_row") + F.col("x"), TILE_SIDE * F.col("grid_col") + F.col("y")
-    return points.groupBy(*PLATE, x.alias("x"), y.alias("y")).agg(F.min("tile_id").alias("tile_id"))
-
-
-def layer_clusters(sites: DataFrame, settings: Detection = Detection()) -> DataFrame:
+def layer_clusters(sites: DataFrame, settings: Detection, patch_side: int | None = PATCH_SIDE) -> DataFrame:
     """The density clusters of each print and layer: centroid, coordinate sums, ``points`` and ``tiles``."""
-    members = labelled_points(_site_lists(sites, "tile_id"), settings).where(F.col("cluster_no").isNotNull())
+    members = clustered_sites(sites, settings, patch_side)
     parts = members.groupBy(*PLATE, "cluster_no", "tile_id").agg(*_site_totals())
     return parts.groupBy(*PLATE, "cluster_no").agg(
         *_centre(),
@@ -51,7 +34,7 @@ def layer_clusters(sites: DataFrame, settings: Detection = Detection()) -> DataF
     )
 
 
-def volumes(sites: DataFrame, settings: Detection = Detection(), slab_layers: int = SLAB_LAYERS) -> DataFrame:
+def volumes(sites: DataFrame, settings: Detection, patch_side: int | None = PATCH_SIDE) -> DataFrame:
     """Sets of at least ``min_points`` sites that are linked within the radius, in one layer or from one to the next.
 
     Any two sites of two neighbouring layers are linked if they are close on the plate, so each such pair of layers
@@ -59,7 +42,7 @@ def volumes(sites: DataFrame, settings: Detection = Detection(), slab_layers: in
     """
     upper_layer = F.col("layer").cast("long") + F.col("depth")
     paired = sites.withColumn("depth", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("layer", upper_layer)
-    pieces = labelled_points(_site_lists(paired, "depth"), replace(settings, min_points=1))
+    pieces = clustered_sites(paired.drop("tile_id"), replace(settings, min_points=1), patch_side)
 
     piece, own_layer = node(F.col("layer"), F.col("cluster_no")), (F.col("layer") - F.col("depth")).cast("int")
     ties = materialise(
@@ -69,7 +52,7 @@ def volumes(sites: DataFrame, settings: Detection = Detection(), slab_layers: in
         .agg(F.min(F.struct("x", "y")).alias("first"), *_site_totals())
     )
     return (
-        ties.join(lowest_nodes(ties, extent_of(ties, "layer") + 1, slab_layers), ["print_id", "node"])
+        ties.join(lowest_nodes(ties, extent_of(ties, "layer") + 1), ["print_id", "node"])
         .groupBy("print_id", "root")
         .agg(
             F.expr("min(struct(layer AS first_layer, first.x AS first_x, first.y AS first_y))").alias("first"),
@@ -82,12 +65,12 @@ def volumes(sites: DataFrame, settings: Detection = Detection(), slab_layers: in
     )
 
 
-def tracks(sites: DataFrame, settings: Detection = Detection(), slab_layers: int = SLAB_LAYERS) -> DataFrame:
+def tracks(sites: DataFrame, settings: Detection, patch_side: int | None = PATCH_SIDE) -> DataFrame:
     """Each layer cluster with its parent, the nearest cluster of the layer below within the radius, and its origin.
 
     A cluster's ancestors all lie below it, so its origin is the lowest node of its family tree.
     """
-    clusters = materialise(layer_clusters(sites, settings).drop("tiles"))
+    clusters = materialise(layer_clusters(sites, settings, patch_side).drop("tiles"))
     linked = materialise(
         clusters.join(_parents(clusters, settings.radius), [*PLATE, "cluster_no"], "left").withColumns(
             {
@@ -96,7 +79,7 @@ def tracks(sites: DataFrame, settings: Detection = Detection(), slab_layers: int
             }
         )
     )
-    roots = lowest_nodes(linked.where(F.col("other").isNotNull()), extent_of(clusters, "layer"), slab_layers)
+    roots = lowest_nodes(linked.where(F.col("other").isNotNull()), extent_of(clusters, "layer"))
     origin = F.coalesce("root", "node")
     return linked.join(roots, ["print_id", "node"], "left").select(
         *PLATE,
@@ -110,12 +93,6 @@ def tracks(sites: DataFrame, settings: Detection = Detection(), slab_layers: int
     )
 
 
-def _site_lists(sites: DataFrame, extra: str) -> DataFrame:
-    """Each plate's sites as one list in row-major order. Lists would not shrink by partial aggregation."""
-    points = F.sort_array(F.collect_list(F.struct("x", "y", extra)))
-    return sites.repartition(*PLATE).groupBy(*PLATE).agg(points.alias("points"))
-
-
 def _site_totals() -> list[Column]:
     return [F.count("*").alias("points"), F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y")]
 
@@ -128,23 +105,21 @@ def _centre() -> list[Column]:
 def _parents(clusters: DataFrame, radius: float) -> DataFrame:
     """``parent_no`` of the clusters that have one. Candidates meet in grid cells as wide as the radius."""
     side = math.ceil(radius)
-    celled = clusters.withColumns({f"cell_{axis}": F.floor(F.col(axis) / side) for axis in "xy"})
-    below = celled.select(
+    below = to_cells(clusters, side, reach=radius + 1).select(
         "print_id",
         (F.col("layer").cast("long") + 1).alias("layer"),
         "cell_x",
         "cell_y",
         F.struct("cluster_no", "points", "sum_x", "sum_y").alias("parent"),
     )
-    for cell in ("cell_x", "cell_y"):
-        below = below.withColumn(cell, F.explode(F.sequence(F.col(cell) - 1, F.col(cell) + 1)))
 
     # Centroids are fractions. Scaled by both cluster sizes, their squared distance is a whole number.
     size, parent_size = F.col("points").cast("long"), F.col("parent.points").cast("long")
     dx, dy = ((F.col(total) * parent_size - F.col(f"parent.{total}") * size) for total in ("sum_x", "sum_y"))
     scale, limit = (size * parent_size).cast(_EXACT), Fraction(str(radius)) ** 2
     return (
-        celled.join(below.hint("merge"), [*PLATE, "cell_x", "cell_y"])
+        to_cells(clusters, side)
+        .join(below.hint("merge"), [*PLATE, "cell_x", "cell_y"])
         .withColumn("squared", dx.cast(_EXACT) * dx + dy.cast(_EXACT) * dy)
         .where(F.col("squared") * limit.denominator <= scale * scale * limit.numerator)
         .groupBy(*PLATE, "cluster_no")

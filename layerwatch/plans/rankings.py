@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from layerwatch.functions.lines import display_line, rank_line
 from layerwatch.functions.numbers import is_finite
 from layerwatch.functions.points import rank_columns, ranking
-from layerwatch.operators.plate import reported_points
+from layerwatch.operators.sites import reported_points
 from layerwatch.sources.tables import read_table
 
 

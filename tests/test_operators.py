@@ -14,10 +14,15 @@ from layerwatch.operators.frames import FRAME, frames
 from layerwatch.operators.neighbourhoods import neighbour_means
 from layerwatch.operators.partitioning import split_into_loads
 from layerwatch.operators.pixels import pixel_rows
+from layerwatch.operators.plate import volumes
 from layerwatch.operators.quantiles import quantile, with_ranks
+from layerwatch.operators.sites import clustered_sites, patch_side_for, plate_sites
 from layerwatch.operators.windows import archive_windows
+from layerwatch.plans.plate_sql import DEFECT_VOLUMES_SQL
+from layerwatch.settings import Detection
 from layerwatch.sources.tables import read_table
-from tests.support.comparing import assert_same_rows, rows_of
+from tests.support import naive
+from tests.support.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +98,25 @@ def test_components_are_joined_across_slabs(spark, slab_layers):
     assert sorted(map(tuple, found.collect())) == sorted((*key, root) for key, root in lowest.items())
 
 
+@pytest.mark.parametrize(("settings", "patch_side"), [(Detection(), 64), (Detection(radius=9.5, min_points=3), 15)])
+def test_a_plate_clustered_in_patches_equals_the_textbook_scan(spark, settings, patch_side):
+    rng, rows, expected = random.Random(8), [], []
+    for layer, crowd in enumerate((150, 300, 900)):
+        points = sorted({(rng.randrange(-100, 200), rng.randrange(-150, 150)) for _ in range(crowd)})
+        labels, _ = naive.dbscan(points, settings.radius, settings.min_points)
+        rows += [("p", layer, *point) for point in points]
+        expected += [("p", layer, *point, label) for point, label in zip(points, labels) if label is not None]
+    sites = spark.createDataFrame(rows, "print_id string, layer int, x int, y int")
+    assert sorted(clustered_sites(sites, settings, patch_side).collect()) == expected
+
+
+def test_crowded_plates_give_the_same_volumes(spark, made_up_dir):
+    lists = read_table(spark, made_up_dir, "point_lists")
+    assert (patch_side_for(lists), patch_side_for(lists, side=5)) == (None, 5)
+    sites = plate_sites(lists, read_table(spark, made_up_dir, "tile_layout"))
+    assert_matches_sql(volumes(sites, Detection(), patch_side=100), DEFECT_VOLUMES_SQL, made_up_dir)
+
+
 def test_the_relational_and_the_array_form_of_the_rule_agree(spark, made_up_dir):
     tiles = read_table(spark, made_up_dir, "tile_batches")
     maps = with_deviation_map(archive_windows(tiles)).withColumnRenamed("deviations", "raster")
