@@ -31,6 +31,11 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, without separate executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of the given settings that the user has not chosen."""

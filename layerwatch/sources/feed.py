@@ -74,7 +74,9 @@ class Feed:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         per_burst = max(1, min(cores, size_bytes // (min_bursts * _SMALLEST_FILE_BYTES)))
         files = max(min_bursts * per_burst, math.ceil(size_bytes / _FILE_BYTES))
-        rows.repartitionByRange(files, order).write.option("maxRecordsPerFile", 0).parquet(f"{folder}/staged")
+        # Ties are broken by input split, so that a flood of copies of one row does not all go into one file.
+        ranges = rows.repartitionByRange(files, order, F.spark_partition_id())
+        ranges.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/staged")
         names = Location(rows.sparkSession, f"{folder}/staged").names("part-*")
         names.sort(key=lambda name: int(name.split("-")[1]))
         return cls(rows, folder, [names[at : at + per_burst] for at in range(0, len(names), per_burst)], per_burst)
@@ -115,12 +117,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, order: str | Non
     those of a log or an archive are. Only otherwise is it first copied into order.
     """
     path = table_path(data_dir, name)
+    location = Location(spark, path)
     # A stream cannot be opened on a single file, but it can on a pattern that matches just that file.
-    pattern = f"{path[:-1]}[{path[-1]}]"
-    if Location(spark, path).size() <= _FILE_BYTES * spark.sparkContext.defaultParallelism:
-        return tuned(spark).readStream.schema(SCHEMAS[name]).parquet(pattern)
+    source = path if location.is_folder() else f"{path[:-1]}[{path[-1]}]"
+    if location.size() <= _FILE_BYTES * spark.sparkContext.defaultParallelism:
+        return tuned(spark).readStream.schema(SCHEMAS[name]).parquet(source)
     if order is None or is_appended_in_order(read_table(spark, data_dir, name), order):
-        return folder_stream(spark, pattern, SCHEMAS[name])
+        return folder_stream(spark, source, SCHEMAS[name])
     feed = table_feed(spark, data_dir, name, order)
     feed.deliver(feed.pending)
     return feed.stream()

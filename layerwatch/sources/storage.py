@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from layerwatch.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,6 +22,10 @@ class Location:
         """Whether the location is on a mounted disk rather than a distributed store."""
         return self._fs.getUri().getScheme() == "file"
 
+    def is_folder(self) -> bool:
+        """Whether the location, which must exist, is a folder."""
+        return self._fs.getFileStatus(self._path).isDirectory()
+
     def size(self) -> int:
         """Bytes stored at or below the location."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -56,7 +62,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="layerwatch-")
     if context.getCheckpointDir() is None:

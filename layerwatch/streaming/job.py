@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from layerwatch.session import session_defaults
+from layerwatch.session import is_single_machine, session_defaults
 from layerwatch.sources.feed import Feed, folder_stream
 from layerwatch.sources.storage import Location, scratch_folder
 
 CHECKPOINT_INTERVAL_S = 60
 MAX_FILE_BYTES = 512_000_000
 
-# On a mounted disk renames are atomic and files carry checksums already, while Spark's usual safeguards for remote
+# On a local disk renames are atomic and files carry checksums already, while Spark's usual safeguards for remote
 # stores start several processes for every checkpoint file.
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -26,6 +26,14 @@ _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# A cluster's state, with two images for every tile ever seen, belongs on the executors' disks and not in their heaps.
+CLUSTER_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob:
     """The outputs of a job, each in its own subfolder of ``output`` with its own checkpoint.
@@ -110,7 +118,9 @@ class StreamJob:
     def _settings(self) -> AbstractContextManager:
         # State cannot be repartitioned at run time, so its partitions follow the cluster unless the user chose.
         defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        if Location(self.spark, self._checkpoint).is_local():
+        if not is_single_machine(self.spark):
+            defaults |= CLUSTER_STATE
+        elif Location(self.spark, self._checkpoint).is_local():
             defaults |= _LOCAL_CHECKPOINTS
         return session_defaults(self.spark, defaults)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.functions.lines import CENTROID, RANK, SATURATION
 from layerwatch.plans.channels_sql import LINE_VERDICTS_SQL
+from layerwatch.session import session_defaults
 from layerwatch.settings import Pacing
 from layerwatch.sources.feed import Feed, as_messages, folder_stream, table_stream
 from layerwatch.sources.tables import SCHEMAS, read_table
@@ -34,6 +35,7 @@ from layerwatch.streaming import (
     subscribers,
     subscribers_sql,
 )
+from layerwatch.streaming.job import CLUSTER_STATE
 from tests.support import made_up, naive
 from tests.support.comparing import assert_matches_sql, assert_same_rows, pick, rows_of, stored_rows
 
@@ -121,8 +123,11 @@ def test_state_survives_micro_batches_and_restarts(run_with_restart, made_up_dir
     assert_matches_sql(read(run_with_restart(build, tables)), sql, made_up_dir)
 
 
-def test_detection_windows_span_restarts_and_every_line_is_written_once(run_with_restart, made_up_dir):
-    job = run_with_restart(partial(detection.detect_defects, echo=True), ["raw_messages"])
+@pytest.mark.parametrize("store", [{}, CLUSTER_STATE], ids=["in_memory", "on_disk"])
+def test_detection_windows_span_restarts_and_every_line_is_written_once(spark, run_with_restart, made_up_dir, store):
+    with session_defaults(spark, store):
+        job = run_with_restart(partial(detection.detect_defects, echo=True), ["raw_messages"])
+    assert any(Path(job.output).parent.rglob("*.changelog")) == bool(store)
     results = rows_of(job.read(detection.RESULTS))
     assert written_text(f"{job.output}/centroids") == sorted(row.pop("line") for row in results)
     assert_same_rows(results, [pick(window, *results[0]) for window in naive.live_windows(made_up_dir)], "message_id")
