@@ -46,6 +46,7 @@ def answer_times(questions: DataFrame, posts: DataFrame) -> DataFrame:
         F.sequence(F.min("salt"), F.max("salt")).alias("salts"),
     )
     straddles = F.expr("first_at < sent_at AND sent_at <= last_at")
+    # With the null check that the inner join implies made for both uses below, they share one scan and shuffle.
     asked = questions.where(" AND ".join(f"{name} IS NOT NULL" for name in key)).dropDuplicates(key)
     matched = asked.join(spans, key, "left").withColumn("salts", F.when(straddles, F.col("salts")))
 

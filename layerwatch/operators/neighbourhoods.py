@@ -17,8 +17,9 @@ from layerwatch.operators.windows import PREDECESSORS, series
 from layerwatch.settings import Detection
 
 _STRIP = 8
+"""Pixels per strip."""
 
-# A tally keeps a sum of temperatures and, in these low bits, the number of cells, so one addition serves both.
+# A tally keeps a sum of temperatures and, in its lowest bits, the number of cells, so one addition serves both.
 _COUNT_BITS = 6
 _TALLY_BITS = 32
 

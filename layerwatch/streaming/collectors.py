@@ -7,6 +7,7 @@ releases them by itself. An endless run, or a long backlog behind one gap, is th
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,12 @@ from layerwatch.streaming.job import StreamJob, drained
 from layerwatch.streaming.state import fold_by_key, tuples
 
 BLOCK_RESULTS = 1024
+"""Slots per block, one for each number of the sequence."""
+
+NO_SLOT = -1
 
 _JOURNAL, _RELEASED, _CSV = "journal", "released", "csv"
 _OPENING = "opening"
-_NO_SLOT = -1
 _ALWAYS, _NEVER = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -43,7 +46,7 @@ def collect_results(job: StreamJob, messages: DataFrame, channel: Channel, span:
         .withColumns({"block": floor_div(place, span), "slot": F.pmod(place, F.lit(span))})
     )
     in_sequence = F.col("block") >= 0
-    marks = {"kind": F.lit(_OPENING), "slot": F.lit(_NO_SLOT)}
+    marks = {"kind": F.lit(_OPENING), "slot": F.lit(NO_SLOT)}
     openings = _block_openings(lines.where(in_sequence), span).withColumns(marks)
     # All that a micro-batch says about a block goes into one file, so that the next query cannot see just a part.
     together = F.when(in_sequence, F.col("block")).otherwise(F.col("line_id"))
@@ -85,6 +88,48 @@ def collect_centroid_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return released_results(job, CENTROID)
 
 
+def open_blocks(span: int, _: tuple, bundles: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
+    """Note which of a run's slots have been filled; report each block that opens, and the line that opened it."""
+    current, completed_by, stored = state or (0, _ALWAYS, [])
+    waiting = {block: (seen, last) for block, seen, last in stored}
+    arrivals: dict[int, np.ndarray] = {}
+    for block, slots, line_ids in tuples(bundles, "block", "slot_list", "line_id_list"):
+        if block >= current:
+            np.minimum.at(arrivals.setdefault(block, np.full(span, _NEVER)), slots, line_ids)
+    for block, first in arrivals.items():
+        waiting[block] = _note_arrivals(first, *waiting.get(block, (b"\0", _ALWAYS)))
+
+    openings = []
+    while current in waiting and waiting[current][0] is None:
+        completed_by = max(completed_by, waiting.pop(current)[1])
+        current += 1
+        openings.append((current, completed_by))
+    return (current, completed_by, [(block, *entry) for block, entry in waiting.items()]), openings
+
+
+def release_block(
+    channel: Channel, span: int, key: tuple, rows: pd.DataFrame, state: tuple | None
+) -> tuple[tuple, list[tuple]]:
+    """Take in a block's lines and its opening, a row without a slot; report the stretch whose turn has come."""
+    _, block = key
+    opened_by, done, held = state or (_ALWAYS if block == 0 else _NEVER, 0, [])
+    entries = [*held, *tuples(rows, "line_id", "slot", "line")]
+    line_ids, slots = (np.array([entry[field] for entry in entries]) for field in (0, 1))
+    opened_by = int(line_ids[slots == NO_SLOT].min(initial=opened_by))
+
+    # A slot's turn comes with the last of the first arrivals up to it, and not before the block opens.
+    first, pending = np.where(np.arange(span) < done, _ALWAYS, _NEVER), slots >= done
+    np.minimum.at(first, slots[pending], line_ids[pending])
+    turn = np.maximum(np.maximum.accumulate(first), opened_by)
+    in_time = (entries[place] for place in np.flatnonzero(pending & (line_ids <= turn[slots])))
+    winners = {entry[1]: entry for entry in sorted(in_time, reverse=not channel.revisable)}
+
+    reached = int(np.searchsorted(turn, _NEVER))
+    lines = [winners.pop(slot)[2] for slot in range(done, reached)]
+    stretch = (channel.first_seq_id + block * span + done, lines, turn[done:reached].tolist())
+    return (opened_by, reached, list(winners.values())), [stretch] if lines else []
+
+
 def _block_openings(lines: DataFrame, span: int) -> DataFrame:
     """One row for every block after a run's first, with the ``line_id`` that completed all the blocks before it."""
 
@@ -94,28 +139,11 @@ def _block_openings(lines: DataFrame, span: int) -> DataFrame:
             blocks = first.group_by(["bench_id", "block"], use_threads=False)
             yield from blocks.aggregate([("slot", "list"), ("line_id", "list")]).to_batches()
 
-    def advance(_: tuple, bundles: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
-        current, completed_by, stored = state or (0, _ALWAYS, [])
-        waiting = {block: (seen, last) for block, seen, last in stored}
-        arrivals: dict[int, np.ndarray] = {}
-        for block, slots, line_ids in tuples(bundles, "block", "slot_list", "line_id_list"):
-            if block >= current:
-                np.minimum.at(arrivals.setdefault(block, np.full(span, _NEVER)), slots, line_ids)
-        for block, first in arrivals.items():
-            waiting[block] = _note_arrivals(first, *waiting.get(block, (b"\0", _ALWAYS)))
-
-        openings = []
-        while current in waiting and waiting[current][0] is None:
-            completed_by = max(completed_by, waiting.pop(current)[1])
-            current += 1
-            openings.append((current, completed_by))
-        return (current, completed_by, [(block, *entry) for block, entry in waiting.items()]), openings
-
     bundles = lines.select("bench_id", "block", "slot", "line_id").mapInArrow(
         bundle, "bench_id string, block bigint, slot_list array<bigint>, line_id_list array<bigint>"
     )
     state = "current bigint, completed_by bigint, waiting array<struct<block:bigint,seen:binary,last:bigint>>"
-    return fold_by_key(bundles, ["bench_id"], advance, state, output="block bigint, line_id bigint")
+    return fold_by_key(bundles, ["bench_id"], partial(open_blocks, span), state, "block bigint, line_id bigint")
 
 
 def _note_arrivals(first: np.ndarray, seen: bytes | None, last: int) -> tuple[bytes | None, int]:
@@ -129,30 +157,10 @@ def _note_arrivals(first: np.ndarray, seen: bytes | None, last: int) -> tuple[by
 
 def _released_stretches(journal: DataFrame, channel: Channel, span: int) -> DataFrame:
     """One row per block and micro-batch in which results were released: their ``lines`` and ``released_by``."""
-
-    def release(key: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
-        _, block = key
-        opened_by, done, held = state or (_ALWAYS if block == 0 else _NEVER, 0, [])
-        entries = [*held, *tuples(rows, "line_id", "slot", "line")]
-        line_ids, slots = (np.array([entry[field] for entry in entries]) for field in (0, 1))
-        opened_by = int(line_ids[slots == _NO_SLOT].min(initial=opened_by))
-
-        # A slot's turn comes with the last of the first arrivals up to it, and not before the block opens.
-        first, pending = np.where(np.arange(span) < done, _ALWAYS, _NEVER), slots >= done
-        np.minimum.at(first, slots[pending], line_ids[pending])
-        turn = np.maximum(np.maximum.accumulate(first), opened_by)
-        in_time = (entries[place] for place in np.flatnonzero(pending & (line_ids <= turn[slots])))
-        winners = {entry[1]: entry for entry in sorted(in_time, reverse=not channel.revisable)}
-
-        reached = int(np.searchsorted(turn, _NEVER))
-        lines = [winners.pop(slot)[2] for slot in range(done, reached)]
-        stretch = (channel.first_seq_id + block * span + done, lines, turn[done:reached].tolist())
-        return (opened_by, reached, list(winners.values())), [stretch] if lines else []
-
     return fold_by_key(
         journal.drop("kind"),
         ["bench_id", "block"],
-        release,
+        partial(release_block, channel, span),
         state="opened_by bigint, done int, held array<struct<line_id:bigint,slot:bigint,line:string>>",
         output="from_seq_id bigint, lines array<string>, released_by array<bigint>",
     )

@@ -11,6 +11,7 @@ count. The current table is the latest revision of each window.
 
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -42,39 +43,32 @@ class _Frame(NamedTuple):
     pixels: bytes | None
 
 
+class Change(NamedTuple):
+    """Either a frame's ``pixels``, on their way to the seams, or a ``revision`` of the window that it tops."""
+
+    layer: int
+    height: int
+    width: int
+    pixels: bytes | None
+    revision: int | None = None
+    layers: list[int] | None = None
+    images: list[bytes] | None = None
+
+
 def repair_windows(
     job: StreamJob, tiles: DataFrame, settings: Detection = Detection(), span: int = BLOCK_LAYERS
 ) -> None:
     """Record the windows that each micro-batch creates, changes or ends."""
 
-    def within_block(key: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
-        arrivals = (frame for _, *frame in sorted(tuples(rows, "arrival_id", *_Frame._fields)))
-        revision, frames, fresh = _slot_in(state, arrivals)
-        bounds = [key[-1] * span - 1, *(frame.layer for frame in frames), (key[-1] + 1) * span]
-        gaps = [upper - lower > 1 for lower, upper in pairwise(bounds)]
-        ends = {*frames[:PREDECESSORS], *frames[-PREDECESSORS:]}
-        passed_on = [(*frame, None, None, None) for frame in ends if frame.layer in fresh]
-        changes = _changed_windows(frames, fresh, range(len(frames)), revision)
-        return (revision, _shed_pixels(frames, gaps)), changes + passed_on
-
-    def across_seams(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
-        revision, frames, fresh = _slot_in(state, tuples(rows, *_Frame._fields))
-        frames = [frame for frame, ranks in zip(frames, _ranks_in_block(frames, span)) if min(ranks) < PREDECESSORS]
-        ranks = _ranks_in_block(frames, span)
-        # Whatever arrives between a block's first two and its last two frames has no bearing on a seam.
-        inner = [rank == (PREDECESSORS, PREDECESSORS - 1) for rank in ranks]
-        gaps = [upper.layer - lower.layer > 1 and not shut for (lower, upper), shut in zip(pairwise(frames), inner[1:])]
-        tops = [place for place, (below, _) in enumerate(ranks) if below < PREDECESSORS]
-        return (revision, _shed_pixels(frames, [True, *gaps, True])), _changed_windows(frames, fresh, tops, revision)
-
     def counted(changes: DataFrame) -> DataFrame:
         figures = {"outliers": F.array_size("points"), "max_deviation": F.array_max("points.deviation")}
         return with_outliers(changes, settings).withColumns(figures).drop("points", "block")
 
     blocked = packed_tiles(tiles, settings).withColumn("block", floor_div(F.col("layer"), span))
-    job.write_table(_BLOCK_CHANGES, counted(fold_by_key(blocked, [*HISTORY, "block"], within_block, _STATE, _CHANGE)))
+    inside = fold_by_key(blocked, [*HISTORY, "block"], partial(update_block, span), _STATE, _CHANGE)
+    job.write_table(_BLOCK_CHANGES, counted(inside))
     ends = job.follow(_BLOCK_CHANGES).where(F.col("pixels").isNotNull()).select(*HISTORY, *_Frame._fields)
-    job.write_table(_SEAM_CHANGES, counted(fold_by_key(ends, HISTORY, across_seams, _STATE, _CHANGE)))
+    job.write_table(_SEAM_CHANGES, counted(fold_by_key(ends, HISTORY, partial(update_seams, span), _STATE, _CHANGE)))
 
 
 def window_table(job: StreamJob) -> DataFrame:
@@ -88,7 +82,38 @@ def window_table(job: StreamJob) -> DataFrame:
 
 def stream_late_tile_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive through :func:`repair_windows`."""
-    return window_table(drained(repair_windows, table_stream(spark, data_dir, "tile_batches", "arrival_id")))
+    tiles = table_stream(spark, data_dir, "tile_batches", "arrival_id")
+    return window_table(drained(repair_windows, tiles))
+
+
+def update_block(span: int, key: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[Change]]:
+    """Take a block's arrivals in; report the windows inside it that changed, and new frames at its ends."""
+    *_, block = key
+    arrivals = (frame for _, *frame in sorted(tuples(rows, "arrival_id", *_Frame._fields)))
+    revision, frames, fresh = _slot_in(state, arrivals)
+    changes = _changed_windows(frames, fresh, range(len(frames)), revision)
+    ends = frames[:PREDECESSORS] + frames[PREDECESSORS:][-PREDECESSORS:]
+    passed_on = [Change(*frame) for frame in ends if frame.layer in fresh]
+
+    bounds = [block * span - 1, *(frame.layer for frame in frames), (block + 1) * span]
+    gaps = [upper - lower > 1 for lower, upper in pairwise(bounds)]
+    return (revision, _shed_pixels(frames, gaps)), changes + passed_on
+
+
+def update_seams(span: int, _: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[Change]]:
+    """Take in frames from the ends of a tile's blocks, in any order; report the windows across seams that changed."""
+    revision, frames, fresh = _slot_in(state, tuples(rows, *_Frame._fields))
+    # Later arrivals may have pushed a frame away from the ends of its block.
+    frames = [frame for frame, rank in zip(frames, _ranks_in_block(frames, span)) if min(rank) < PREDECESSORS]
+    ranks = _ranks_in_block(frames, span)
+    tops = [place for place, (below, _) in enumerate(ranks) if below < PREDECESSORS]
+    changes = _changed_windows(frames, fresh, tops, revision)
+
+    # Whatever arrives between a block's first two and its last two frames has no bearing on a seam.
+    after_middle = (PREDECESSORS, PREDECESSORS - 1)
+    steps = (upper.layer - lower.layer for lower, upper in pairwise(frames))
+    gaps = [step > 1 and rank != after_middle for step, rank in zip(steps, ranks[1:])]
+    return (revision, _shed_pixels(frames, [True, *gaps, True])), changes
 
 
 def _slot_in(state: tuple | None, arrivals: Iterable[Sequence]) -> tuple[int, list[_Frame], set[int]]:
@@ -100,14 +125,14 @@ def _slot_in(state: tuple | None, arrivals: Iterable[Sequence]) -> tuple[int, li
     return revision + 1, sorted(by_layer.values()), by_layer.keys() - {layer for layer, *_ in stored}
 
 
-def _changed_windows(frames: list[_Frame], fresh: set[int], tops: Iterable[int], revision: int) -> list[tuple]:
+def _changed_windows(frames: list[_Frame], fresh: set[int], tops: Iterable[int], revision: int) -> list[Change]:
     changes = []
     for top in tops:
         members = frames[top - PREDECESSORS : top + 1] if top >= PREDECESSORS else []
         if any(frame.layer in fresh for frame in members):
             layers, heights, widths, images = map(list, zip(*members))
-            same_size = len(set(zip(heights, widths))) == 1
-            changes.append((layers[-1], heights[-1], widths[-1], None, revision, layers, images if same_size else None))
+            stack = images if len(set(zip(heights, widths))) == 1 else None
+            changes.append(Change(layers[-1], heights[-1], widths[-1], None, revision, layers, stack))
     return changes
 
 

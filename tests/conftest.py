@@ -2,12 +2,18 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from layerwatch.session import build_session
 from layerwatch.streaming.job import StreamJob
 from tests.support import made_up
 
+hypothesis.settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("repeatable")
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="subfolder of TEST_DATA_DIR with the stored tables to use")

@@ -12,9 +12,6 @@ from layerwatch.kernels.pixels import pack_pixels, unpack_pixels
 from layerwatch.settings import Detection
 from tests.support import made_up, naive, wire
 
-settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
-settings.load_profile("repeatable")
-
 seeded = st.integers().map(random.Random)
 sides = st.integers(1, 8)
 temperatures = st.sampled_from([0, 4999, 5000, 5001, 30000, 64999, 65000, 65001, 65535]) | st.integers(0, 65535)
