@@ -17,6 +17,15 @@ from layerwatch.sources.storage import Location, scratch_folder
 CHECKPOINT_INTERVAL_S = 60
 MAX_FILE_BYTES = 512_000_000
 
+# A line is a whole record already. With these options the CSV writer quotes it only if it holds a line break.
+_VERBATIM = {
+    "sep": "\n",
+    "escape": '"',
+    "escapeQuotes": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 # On a local disk renames are atomic and files carry checksums already, while Spark's usual safeguards for remote
 # stores start several processes for every checkpoint file.
 _LOCAL_CHECKPOINTS = {
@@ -65,8 +74,8 @@ class StreamJob:
         self._write_files(name, texts, "text", partition_by)
 
     def write_lines(self, name: str, rows: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> None:
-        """Append the non-null values of ``line`` to files that roll over before they outgrow the limit."""
-        self.write_text(name, _with_roll(rows.select("line").dropna(), max_file_bytes), ["roll"])
+        """Append the non-null values of ``line`` to CSV files that roll over before they outgrow the limit."""
+        self._write_files(name, _with_roll(rows.select("line").dropna(), max_file_bytes), "csv", ["roll"], **_VERBATIM)
 
     def echo(self, name: str, rows: DataFrame) -> None:
         """Show the first rows of every micro-batch on the console."""
@@ -107,10 +116,10 @@ class StreamJob:
                 due += interval_s
             self.drain()
 
-    def _write_files(self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> None:
+    def _write_files(self, name: str, rows: DataFrame, kind: str, partition_by: Sequence[str], **options: str) -> None:
         path = f"{self.output}/{name}"
         Location(self.spark, path).make_folder()
-        self._add(name, rows.writeStream.format(file_format).partitionBy(*partition_by).option("path", path))
+        self._add(name, rows.writeStream.format(kind).partitionBy(*partition_by).options(path=path, **options))
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         self._writers.append(writer.option("checkpointLocation", f"{self._checkpoint}/{name}"))

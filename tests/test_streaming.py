@@ -208,6 +208,17 @@ def test_line_files_roll_over_before_their_limit(new_feed, new_job):
     assert 250 < max(file.stat().st_size for file in part_files(folder)) <= 300
 
 
+def test_lines_are_written_verbatim_unless_they_hold_a_line_break(spark, new_job, tmp_path):
+    lines = ['1, "a" \\ b\t\x00\x1f,#叶轮 ', '2,"",[{"x":1}]', "3,two\nlines", None]
+    (tmp_path / "heard").mkdir()
+    made_up.write_rows(tmp_path / "heard/rows.parquet", "channel_messages", [{"line": line} for line in lines])
+    job = new_job()
+    job.write_lines("lines", folder_stream(spark, f"{tmp_path}/heard", SCHEMAS["channel_messages"]))
+    job.drain()
+    (file,) = Path(job.output).rglob("part-*.csv")
+    assert file.read_text("utf-8") == f'{lines[0]}\n{lines[1]}\n"{lines[2]}"\n'
+
+
 def test_a_running_job_picks_up_new_files(new_feed, new_job, made_up_dir):
     feed, job = new_feed("raw_messages", 2), new_job()
     detection.count_saturation(job, feed.stream())
