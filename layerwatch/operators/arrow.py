@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,6 +85,23 @@ def thin_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema.toNullable())
 
 
+def bundle(rows: DataFrame, keys: Sequence[str], item: str, order: str) -> DataFrame:
+    """Gather nearby rows of a key into one row of arrays, keeping only the earliest of those equal in ``item``.
+
+    A task that has to see all of a key's rows then gets a few long arrays instead of many short rows.
+    """
+    values = [name for name in rows.columns if name not in keys]
+    schema = rows.select(*keys, *(F.array(name).alias(name) for name in values)).schema.toNullable()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            earliest = pa.table(batch.take(earliest_rows(batch, [*keys, item], order)))
+            lists = earliest.group_by(list(keys), use_threads=False).aggregate([(name, "list") for name in values])
+            yield from lists.rename_columns(schema.names).to_batches()
+
+    return rows.mapInArrow(gather, schema)
+
+
 def combine(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
     """Aggregate ``bigint`` measures by ``sum``, ``min`` or ``max`` among nearby rows; a key may still recur.
 

@@ -6,18 +6,16 @@ opens a block once everything before it is complete. The lines wait in the state
 releases them by itself. An endless run, or a long backlog behind one gap, is thereby spread over the cluster.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwatch.functions.lines import CENTROID, RANK, SATURATION, Channel
 from layerwatch.functions.numbers import floor_div
-from layerwatch.operators.arrow import earliest_rows
+from layerwatch.operators.arrow import bundle
 from layerwatch.operators.channels import heard_on, line_verdict, seq_id
 from layerwatch.sources.feed import table_feed, table_stream
 from layerwatch.streaming.job import StreamJob, drained
@@ -93,7 +91,7 @@ def open_blocks(span: int, _: tuple, bundles: pd.DataFrame, state: tuple | None)
     current, completed_by, stored = state or (0, _ALWAYS, [])
     waiting = {block: (seen, last) for block, seen, last in stored}
     arrivals: dict[int, np.ndarray] = {}
-    for block, slots, line_ids in tuples(bundles, "block", "slot_list", "line_id_list"):
+    for block, slots, line_ids in tuples(bundles, "block", "slot", "line_id"):
         if block >= current:
             np.minimum.at(arrivals.setdefault(block, np.full(span, _NEVER)), slots, line_ids)
     for block, first in arrivals.items():
@@ -132,16 +130,7 @@ def release_block(
 
 def _block_openings(lines: DataFrame, span: int) -> DataFrame:
     """One row for every block after a run's first, with the ``line_id`` that completed all the blocks before it."""
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            first = pa.table(batch.take(earliest_rows(batch, ["bench_id", "block", "slot"], "line_id")))
-            blocks = first.group_by(["bench_id", "block"], use_threads=False)
-            yield from blocks.aggregate([("slot", "list"), ("line_id", "list")]).to_batches()
-
-    bundles = lines.select("bench_id", "block", "slot", "line_id").mapInArrow(
-        bundle, "bench_id string, block bigint, slot_list array<bigint>, line_id_list array<bigint>"
-    )
+    bundles = bundle(lines.select("bench_id", "block", "slot", "line_id"), ["bench_id", "block"], "slot", "line_id")
     state = "current bigint, completed_by bigint, waiting array<struct<block:bigint,seen:binary,last:bigint>>"
     return fold_by_key(bundles, ["bench_id"], partial(open_blocks, span), state, "block bigint, line_id bigint")
 

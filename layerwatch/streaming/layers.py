@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.functions.numbers import floor_div
 from layerwatch.functions.rasters import count_saturated, has_ids
-from layerwatch.operators.arrow import thin_repeats
+from layerwatch.operators.arrow import bundle, thin_repeats
 from layerwatch.operators.frames import FRAME, HISTORY, intact
 from layerwatch.operators.sequences import NARROW_SPAN, first_per_key
 from layerwatch.operators.windows import PREDECESSORS, members_by_layer
@@ -63,8 +63,9 @@ def stream_layer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_completion(job: StreamJob, tiles: DataFrame, settings: Detection = Detection()) -> None:
     """Keep count of each layer's frames. The state remembers a layer's tiles, so that no resend counts twice."""
     totals = "layer int, saturated bigint, first_us bigint, last_us bigint, completed_by bigint"
+    headers = thin_repeats(_headers(tiles, settings), FRAME, "arrival_id")
     updates = fold_by_key(
-        _frame_headers(tiles, settings).withColumn("block", floor_div(F.col("layer"), _BLOCK_LAYERS)),
+        headers.withColumn("block", floor_div(F.col("layer"), _BLOCK_LAYERS)),
         ["print_id", "block"],
         _complete_layers,
         state=f"layers array<struct<{totals}, tiles array<bigint>>>",
@@ -94,10 +95,10 @@ def stream_layer_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 def raise_alerts(job: StreamJob, tiles: DataFrame, settings: Detection = Detection()) -> None:
     """Append to ``alerts`` whenever a tile's saturated count has risen twice in a row. Late frames are ignored."""
     alerts = fold_by_key(
-        _frame_headers(tiles, settings).drop("captured_us"),
+        bundle(_headers(tiles, settings).drop("captured_us"), HISTORY, "layer", "arrival_id"),
         HISTORY,
         _find_rises,
-        state="layers array<int>, counts array<int>",
+        state="layers array<int>, arrival_ids array<bigint>, counts array<int>",
         output="layer int, arrival_id bigint, saturated int, from_layer int, from_saturated int",
     )
     job.write_table(ALERTS, alerts)
@@ -112,9 +113,9 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_stream(spark, data_dir, "tile_batches", "arrival_id")
 
 
-def _frame_headers(tiles: DataFrame, settings: Detection) -> DataFrame:
+def _headers(tiles: DataFrame, settings: Detection) -> DataFrame:
     measures = F.unix_micros("captured_at").alias("captured_us"), count_saturated(settings).alias("saturated")
-    return thin_repeats(intact(tiles).select(*FRAME, "arrival_id", *measures), FRAME, "arrival_id")
+    return intact(tiles).select(*FRAME, "arrival_id", *measures)
 
 
 class _Layer(NamedTuple):
@@ -145,15 +146,15 @@ def _complete_layers(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple
     return (list(map(tuple, layers.values())),), updates
 
 
-def _find_rises(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
-    layers, counts = state or ([], [])
-    arrived = np.column_stack([rows[name].to_numpy(np.int64) for name in ("layer", "arrival_id", "saturated")])
-    earlier = np.array([layers, [0] * len(layers), counts], np.int64).T
-    frames = np.vstack([earlier, arrived[np.argsort(arrived[:, 1])]])
+def _find_rises(_: tuple, bundles: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
+    """The state is the tile's last two accepted frames."""
+    columns = [np.concatenate(bundles[name].tolist()) for name in ("layer", "arrival_id", "saturated")]
+    by_arrival = np.argsort(columns[1], kind="stable")
+    frames = np.hstack([np.array(state or [[], [], []], np.int64), [column[by_arrival] for column in columns]])
 
-    is_highest_yet = np.append(True, frames[1:, 0] > np.maximum.accumulate(frames[:-1, 0]))
-    layer, arrival_id, count = frames[is_highest_yet].T
+    is_highest_yet = np.append(True, frames[0, 1:] > np.maximum.accumulate(frames[0, :-1]))
+    layer, _, count = accepted = frames[:, is_highest_yet]
     rose = np.diff(count) > 0
     start = np.flatnonzero(rose[:-1] & rose[1:])
-    alerts = np.column_stack([layer[start + 2], arrival_id[start + 2], count[start + 2], layer[start], count[start]])
-    return (layer[-2:].tolist(), count[-2:].tolist()), alerts.tolist()
+    alerts = np.vstack([accepted[:, start + 2], layer[start], count[start]])
+    return tuple(accepted[:, -2:].tolist()), alerts.T.tolist()

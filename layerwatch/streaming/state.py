@@ -1,6 +1,8 @@
 """Keyed state on streams."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,9 @@ Fold = Callable[[tuple, pd.DataFrame, tuple | None], tuple[tuple, list[tuple]]]
 _LANES = 16
 """Groups that the keys of one block are hashed into, so that keys with few rows share a call to Python."""
 
+_WIDENING = 64
+"""How much wider the blocks of each level are than those of the level before."""
+
 
 def fold_by_key(stream: DataFrame, keys: Sequence[str], step: Fold, state: str, output: str) -> DataFrame:
     """Run ``step`` for every key of every micro-batch; the result has the keys and the ``output`` columns.
@@ -52,7 +57,8 @@ def stream_predecessors(
 
     A micro-batch is cut into blocks of ``span`` values of ``order``, and rows find their predecessors within their
     block, in parallel however few keys there are. Only the first and last ``count`` rows of each block go through
-    the key's state, which holds the key's ``count`` latest rows.
+    the key's state, which holds the key's ``count`` latest rows. On a large cluster even those would be too many
+    for one task, so they are first reduced in the same way with wider blocks.
 
     Rows follow one another by micro-batch and then by ``order``. Neighbours that are equal in it count once.
     """
@@ -75,35 +81,37 @@ def stream_predecessors(
 
     def inner_rows(block: pa.Table) -> pa.Table:
         places, is_head, _ = in_order(block)
-        inner = np.flatnonzero(~is_head)
+        inner = np.flatnonzero(block.column("_unresolved").to_numpy()[places] & ~is_head)
         earlier = [block.column(name).take(places[inner - back]) for back in range(1, count + 1) for name in carried]
         return pa.table(block.select([*keys, *own]).take(places[inner]).columns + earlier, names)
 
     def end_rows(block: pa.Table) -> pa.Table:
         places, is_head, is_tail = in_order(block)
-        is_end = is_head | is_tail
-        return block.select([*keys, *own]).take(places[is_end]).append_column("_head", [is_head[is_end]])
+        unresolved, is_end = block.column("_unresolved").to_numpy()[places] & is_head, is_head | is_tail
+        return block.select([*keys, *own]).take(places[is_end]).append_column("_unresolved", [unresolved[is_end]])
 
     def join_ends(_: tuple, ends: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
         latest = list(state[0]) if state else [(None,) * len(carried)] * count
         emitted = []
-        for position, is_head, *values in sorted(tuples(ends, order, "_head", *own)):
+        for position, unresolved, *values in sorted(tuples(ends, order, "_unresolved", *own)):
             if all(position != earlier[0] for earlier in latest):
-                if is_head:
+                if unresolved:
                     emitted.append((*values, *(value for earlier in latest for value in earlier)))
                 latest = [tuple(values[own.index(name)] for name in carried), *latest[:-1]]
         return (latest,), emitted
 
-    lane = F.pmod(F.xxhash64(*keys), F.lit(_LANES))
-    blocks = rows.withColumns({"_block": floor_div(F.col(order), span), "_lane": lane}).groupBy("_block", "_lane")
-    heads = fold_by_key(
-        blocks.applyInArrow(end_rows, rows.schema.toNullable().add("_head", "boolean")),
-        keys,
-        join_ends,
-        state=f"latest array<{stream.select(*carried).schema.simpleString()}>",
-        output=StructType(schema.fields[len(keys) :]).toDDL(),
-    )
-    return blocks.applyInArrow(inner_rows, schema).unionByName(heads)
+    resolved, pending = [], rows.withColumn("_unresolved", F.lit(True))
+    cores = stream.sparkSession.sparkContext.defaultParallelism
+    for level in range(max(1, math.ceil(math.log(cores, _WIDENING)))):
+        width, lanes = span * _WIDENING**level, _LANES * _WIDENING**level
+        grouping = {"_block": floor_div(F.col(order), width), "_lane": F.pmod(F.xxhash64(*keys), F.lit(lanes))}
+        blocks = pending.withColumns(grouping).groupBy(*grouping)
+        resolved.append(blocks.applyInArrow(inner_rows, schema))
+        pending = blocks.applyInArrow(end_rows, pending.schema.toNullable())
+
+    state = f"latest array<{stream.select(*carried).schema.simpleString()}>"
+    heads = fold_by_key(pending, keys, join_ends, state, output=StructType(schema.fields[len(keys) :]).toDDL())
+    return reduce(DataFrame.unionByName, [*resolved, heads])
 
 
 def _differs(rows: pa.Table, back: int) -> np.ndarray:

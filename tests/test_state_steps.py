@@ -82,7 +82,7 @@ def test_blocks_release_what_one_queue_would(rng, channel, span, arrivals):
     blocks = Keyed(partial(collectors.release_block, channel, span), lambda row: ("run", row["block"]))
     released = []
     for batch in micro_batches(rows, rng):
-        opened = run([{**row, "slot_list": [row["slot"]], "line_id_list": [row["line_id"]]} for row in batch])
+        opened = run([{**row, "slot": [row["slot"]], "line_id": [row["line_id"]]} for row in batch])
         openings = [{"line_id": by, "block": block, "slot": collectors.NO_SLOT, "line": None} for block, by in opened]
         for start, lines, turns in blocks(batch + openings):
             released += zip(range(start, start + len(lines)), lines, turns)

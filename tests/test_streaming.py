@@ -133,6 +133,12 @@ def test_detection_windows_span_restarts_and_every_line_is_written_once(spark, r
     assert_same_rows(results, [pick(window, *results[0]) for window in naive.live_windows(made_up_dir)], "message_id")
 
 
+def test_windows_do_not_depend_on_the_levels_of_blocks(run_with_restart, made_up_dir, monkeypatch):
+    monkeypatch.setattr("layerwatch.streaming.state._WIDENING", 2)
+    job = run_with_restart(partial(layers.slide_windows, span=15000), ["tile_batches"], bursts=3)
+    assert_matches_sql(job.read(layers.WINDOWS), layers_sql.ARRIVAL_WINDOWS_SQL, made_up_dir)
+
+
 def test_repair_copes_with_layers_in_any_order(run_with_restart, tmp_path):
     rng = random.Random(2)
     places = [(tile, layer) for tile in range(4) for layer in range(-12, 50) if rng.random() < 1 - tile / 4]
