@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.operators import sequences
 from layerwatch.operators.components import lowest_nodes
-from layerwatch.operators.deviations import with_deviation_map
+from layerwatch.operators.deviations import with_deviation_map, with_outliers
 from layerwatch.operators.frames import FRAME, frames
 from layerwatch.operators.neighbourhoods import neighbour_means
 from layerwatch.operators.partitioning import split_into_loads
@@ -21,7 +21,7 @@ from layerwatch.operators.windows import archive_windows
 from layerwatch.plans.plate_sql import DEFECT_VOLUMES_SQL
 from layerwatch.settings import Detection
 from layerwatch.sources.tables import read_table
-from tests.support import naive
+from tests.support import made_up, naive
 from tests.support.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -117,6 +117,16 @@ def test_crowded_plates_give_the_same_volumes(spark, made_up_dir):
     assert_matches_sql(volumes(sites, Detection(), patch_side=100), DEFECT_VOLUMES_SQL, made_up_dir)
 
 
+def test_a_deviation_equal_to_the_threshold_is_no_outlier(spark, tmp_path):
+    tile = {"print_id": "p", "batch_id": 0, "tile_id": 0, "height": 9, "width": 9, "captured_at": made_up.START}
+    rows = [{**tile, "arrival_id": layer, "layer": layer, "raster": [10000] * 81} for layer in range(3)]
+    # The middle pixel lifts the mean of the 19 near cells by exactly 1000, for itself and the twelve around it.
+    rows[2]["raster"][40] += 19 * 1000
+    windows = archive_windows(read_table(spark, made_up.write_tables(tmp_path, tile_batches=rows), "tile_batches"))
+    found = [with_outliers(windows, Detection(threshold=level)).first().points for level in (1000, 999.999)]
+    assert [len(points) for points in found] == [0, 13]
+
+
 def test_the_relational_and_the_array_form_of_the_rule_agree(spark, made_up_dir):
     tiles = read_table(spark, made_up_dir, "tile_batches")
     maps = with_deviation_map(archive_windows(tiles)).withColumnRenamed("deviations", "raster")

@@ -1,6 +1,7 @@
 """What the batch jobs leave on disk, and how stored tables behave under reruns, repeats and failures."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from layerwatch.operators.partitioning import split_into_loads
 from layerwatch.plans import archive, archive_sql, channels, defects, messages, results, results_sql, runs
 from layerwatch.sinks.keyed_table import KeyedTable
 from layerwatch.sinks.snapshots import Versions, publish, read_published
+from layerwatch.sources.storage import shared_root
 from layerwatch.sources.tables import read_table
 from tests.support import naive, wire
 from tests.support.comparing import assert_matches_sql, assert_same_rows, pick, rows_of, stored_rows
@@ -30,6 +32,16 @@ def test_a_rerun_replaces_a_table_and_an_unfinished_write_does_not(spark, tmp_pa
     assert read_published(spark, path).count() == 7
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    def session(settings):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+        return SimpleNamespace(sparkContext=context, conf=settings)
+
+    assert shared_root(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session({}))
+
+
 def test_a_keyed_table_stores_only_what_a_load_changes(spark, tmp_path):
     schema = "key string, version int"
     stored = KeyedTable(spark, str(tmp_path), schema, ["key"], ["version"])
