@@ -5,10 +5,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layerwatch.session import is_single_machine
+from layerwatch.session import is_single_machine, session_defaults
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -76,6 +78,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
+    """Compute rows once and keep them in the shared folder, where they outlive any executor.
+
+    Nothing needs the shuffles behind the rows after that, so Spark is told to release their disk space at once.
+    """
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+        return rows.select("*").checkpoint()
