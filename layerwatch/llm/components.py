@@ -1,0 +1,48 @@
+"""Connected components of any graph, by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+Each step is an aggregation and a join, so Spark pre-aggregates and splits the edges of a hub. No step adds edges,
+and in practice the number of steps grows with the logarithm of a component's size.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from layerwatch.sources.storage import materialise
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """Map each ``node`` of the links between ``node`` and ``other`` to ``root``, the lowest node it can reach.
+
+    The roots themselves get no row.
+    """
+    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    edges = materialise(links.select(*ends).where(F.col("node") != F.col("other")))
+    while not _are_stars(edges):
+        edges = materialise(_small_star(_large_star(edges)))
+    return edges.withColumnRenamed("other", "root")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select("other", "node"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
+    return not nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).count()
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("other").alias("lowest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's higher neighbours over to its lowest neighbour."""
+    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "other")
+    return edges.join(lowest, "other", "left").select("node", F.coalesce("lowest", "other").alias("other"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and its lower neighbours to the lowest of them."""
+    tied = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
+    joined = edges.join(_lowest_neighbours(edges), "node")
+    return joined.select(tied.alias("node"), F.col("lowest").alias("other")).distinct()
