@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from layerwatch.llm.batches import extend
 from layerwatch.llm.columns import carry, restore, utf8
-from layerwatch.llm.components import component_roots
 from layerwatch.llm.covering import Anchors
+from layerwatch.operators.graphs import component_roots
 from layerwatch.sources.storage import materialise
 
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 3, 2, 42
