@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.llm.columns import carry, restore
 from layerwatch.operators.partitioning import broadcast_if_small
+from layerwatch.operators.sequences import with_position
 from layerwatch.sources.storage import materialise
 
 # A draw has LEVELS * BUCKET_BITS bits, enough to tell apart the documents of any source.
@@ -100,13 +101,9 @@ def _draw(seed: int) -> Column:
 
 
 def _with_weights_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Rank the sources range by range, so that no task has to hold them all, and deal out the weights."""
-    ranged = materialise(materialise(sources).repartitionByRange("key").withColumn("range", F.spark_partition_id()))
-    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-    offsets = ranged.groupBy("range").count().select("range", before.alias("before"))
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
-    weight = F.lit([float(weight) for weight in weights])[(rank % len(weights)).cast("int")]
-    return ranged.join(offsets, "range").select("key", "source_size", weight.alias("weight"))
+    placed = with_position(materialise(sources).withColumn("last", F.isnull("key.source")), ["last", "key"], "place")
+    weight = F.lit([float(weight) for weight in weights])[((F.col("place") - 1) % len(weights)).cast("int")]
+    return placed.select("key", "source_size", weight.alias("weight"))
 
 
 def _target(sources: DataFrame, budget: float, ceiling: Column) -> Column:
