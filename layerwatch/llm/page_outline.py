@@ -159,7 +159,9 @@ class Outline:
             bonus = ARTICLE_BONUS if tag == "article" else CONTENT_BONUS if is_content else 1.0
             container = Container(container, xxhash.xxh64_intdigest(f"{tag}.{name}", container.path) >> 1, bonus)
             self.containers.append(container)
-        return _Open(tag, container, muted_by, in_link or tag == "a" and "href" in attributes.lower())
+        is_link = tag == "a" and "href" in attributes.lower()
+        container.links += is_link and not muted_by
+        return _Open(tag, container, muted_by, in_link or is_link)
 
 
 def _describe(attributes: str) -> tuple[str, set[str], bool]:
