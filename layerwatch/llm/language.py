@@ -18,6 +18,9 @@ from layerwatch.llm.columns import utf8
 
 UNDETERMINED = "und"
 
+# Deep into a text, the text itself is a better dictionary than any sample, so it is compressed piece by piece.
+_PIECE_BYTES = 4096
+
 _NOT_LANGUAGE = (string.punctuation + string.digits).encode()
 _SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 
@@ -52,7 +55,7 @@ def with_language(
     docs: DataFrame,
     dictionaries: Mapping[str, bytes],
     min_margin: float = 0.02,
-    level: int = 3,
+    level: int = 6,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Compress each whole ``text`` with every dictionary, and add to all columns, or to those in ``keep``:
@@ -88,12 +91,15 @@ def _normalised(text: str) -> bytes:
 
 
 def _compressed_sizes(texts: Sequence[bytes], sample: bytes, level: int) -> list[int]:
-    # The tables must be large enough to index the whole sample, and short matches tell most about a language.
+    # The tables must be large enough to index the whole sample, and a shorter match costs more than it saves.
     table_bits = min(max(math.ceil(math.log2(len(sample))), 10), 20)
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        level, min_match=4, hash_log=table_bits, chain_log=table_bits, write_content_size=False
+        level, min_match=6, hash_log=table_bits, chain_log=table_bits, write_content_size=False
     )
     dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
-    return [len(compress(text)) for text in texts]
+    return [
+        sum(len(compress(text[start : start + _PIECE_BYTES])) for start in range(0, len(text), _PIECE_BYTES))
+        for text in texts
+    ]
