@@ -21,7 +21,7 @@ from layerwatch.sources.storage import materialise
 _EXACT = "decimal(38,0)"
 
 
-def layer_clusters(sites: DataFrame, settings: Detection, patch_side: int | None = PATCH_SIDE) -> DataFrame:
+def layer_clusters(sites: DataFrame, settings: Detection, patch_side: int = PATCH_SIDE) -> DataFrame:
     """The density clusters of each print and layer: centroid, coordinate sums, ``points`` and ``tiles``."""
     members = clustered_sites(sites, settings, patch_side)
     parts = members.groupBy(*PLATE, "cluster_no", "tile_id").agg(*_site_totals())
@@ -34,7 +34,7 @@ def layer_clusters(sites: DataFrame, settings: Detection, patch_side: int | None
     )
 
 
-def volumes(sites: DataFrame, settings: Detection, patch_side: int | None = PATCH_SIDE) -> DataFrame:
+def volumes(sites: DataFrame, settings: Detection, patch_side: int = PATCH_SIDE) -> DataFrame:
     """Sets of at least ``min_points`` sites that are linked within the radius, in one layer or from one to the next.
 
     Any two sites of two neighbouring layers are linked if they are close on the plate, so each such pair of layers
@@ -65,7 +65,7 @@ def volumes(sites: DataFrame, settings: Detection, patch_side: int | None = PATC
     )
 
 
-def tracks(sites: DataFrame, settings: Detection, patch_side: int | None = PATCH_SIDE) -> DataFrame:
+def tracks(sites: DataFrame, settings: Detection, patch_side: int = PATCH_SIDE) -> DataFrame:
     """Each layer cluster with its parent, the nearest cluster of the layer below within the radius, and its origin.
 
     A cluster's ancestors all lie below it, so its origin is the lowest node of its family tree.

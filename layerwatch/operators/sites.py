@@ -1,7 +1,7 @@
 """Sites, the reported pixels of the whole build plate, and their density clusters.
 
-The sites of one print and layer form a plate. An ordinary plate is clustered as one list. If a table has crowded
-plates, plates are cut into overlapping patches, which are clustered in parallel and joined up again.
+The sites of one print and layer form a plate. Plates are cut into overlapping patches, which are clustered in
+parallel and joined up again, so a crowded plate is no burden to any one task.
 """
 
 import math
@@ -20,7 +20,7 @@ from layerwatch.sources.storage import materialise
 PLATE = ("print_id", "layer")
 
 PATCH_SIDE = 256
-"""Side of a patch. A plate is crowded if it has more points than a patch has pixels."""
+"""Pixels along one side of a patch."""
 
 
 def reported_points(lists: DataFrame, *columns: str) -> DataFrame:
@@ -37,20 +37,11 @@ def plate_sites(lists: DataFrame, layout: DataFrame) -> DataFrame:
     return points.groupBy(*PLATE, x.alias("x"), y.alias("y")).agg(F.min("tile_id").alias("tile_id"))
 
 
-def patch_side_for(lists: DataFrame, side: int = PATCH_SIDE) -> int | None:
-    """``side`` if the point lists make any plate crowded, else None."""
-    plates = lists.groupBy("print_id", F.array_max("layers")).agg(F.sum(F.array_size("points.x")).alias("points"))
-    return None if plates.where(F.col("points") > side * side).isEmpty() else side
-
-
-def clustered_sites(sites: DataFrame, settings: Detection, patch_side: int | None = PATCH_SIDE) -> DataFrame:
+def clustered_sites(sites: DataFrame, settings: Detection, patch_side: int = PATCH_SIDE) -> DataFrame:
     """The sites that belong to a cluster of their plate, with its ``cluster_no``; plates are scanned row by row.
 
-    The result does not depend on ``patch_side``. With None, every plate is handled whole by one task.
+    The result does not depend on ``patch_side``.
     """
-    if patch_side is None:
-        return _cluster_groups(sites, PLATE, settings).select(*sites.columns, "cluster_no")
-
     site, place = [*PLATE, "x", "y"], F.shiftleft(F.col("x").cast("long"), 32) + F.col("y")
     patch = [*PLATE, "cell_x", "cell_y"]
     # Two radii of overlap show a patch all neighbours of its own sites, and all of theirs. So it knows which of

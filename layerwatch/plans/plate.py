@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 
 from layerwatch.functions.numbers import floor_div
 from layerwatch.operators.plate import layer_clusters, tracks, volumes
-from layerwatch.operators.sites import patch_side_for, plate_sites, reported_points
+from layerwatch.operators.sites import plate_sites, reported_points
 from layerwatch.settings import Detection
 from layerwatch.sources.tables import read_table
 
 
 def plate_clusters(spark: SparkSession, data_dir: str, settings: Detection = Detection()) -> DataFrame:
     """The clusters of each layer over the whole plate, so that a defect on a tile border counts once."""
-    return layer_clusters(_sites(spark, data_dir), settings, _patch_side(spark, data_dir)).drop("sum_x", "sum_y")
+    return layer_clusters(_sites(spark, data_dir), settings).drop("sum_x", "sum_y")
 
 
 def defect_volumes(spark: SparkSession, data_dir: str, settings: Detection = Detection()) -> DataFrame:
     """Suspect points joined across layers and tiles into three-dimensional defects, with extent, size and centre."""
-    return volumes(_sites(spark, data_dir), settings, _patch_side(spark, data_dir))
+    return volumes(_sites(spark, data_dir), settings)
 
 
 def defect_tracks(spark: SparkSession, data_dir: str, settings: Detection = Detection()) -> DataFrame:
     """Each cluster followed down through the layers to the one in which its defect began."""
-    return tracks(_sites(spark, data_dir), settings, _patch_side(spark, data_dir))
+    return tracks(_sites(spark, data_dir), settings)
 
 
 def plate_heatmap(spark: SparkSession, data_dir: str, side: int = 20) -> DataFrame:
@@ -69,7 +69,3 @@ def frequent_defect_pixels(spark: SparkSession, data_dir: str, one_in: int = 200
 
 def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return plate_sites(read_table(spark, data_dir, "point_lists"), read_table(spark, data_dir, "tile_layout"))
-
-
-def _patch_side(spark: SparkSession, data_dir: str) -> int | None:
-    return patch_side_for(read_table(spark, data_dir, "point_lists"))

@@ -12,13 +12,12 @@ from layerwatch.operators.components import lowest_nodes
 from layerwatch.operators.deviations import with_deviation_map, with_outliers
 from layerwatch.operators.frames import FRAME, frames
 from layerwatch.operators.neighbourhoods import neighbour_means
-from layerwatch.operators.partitioning import split_into_loads
+from layerwatch.operators.partitioning import split_into_loads, spread
 from layerwatch.operators.pixels import pixel_rows
-from layerwatch.operators.plate import volumes
 from layerwatch.operators.quantiles import quantile, with_ranks
-from layerwatch.operators.sites import clustered_sites, patch_side_for, plate_sites
+from layerwatch.operators.sites import clustered_sites
 from layerwatch.operators.windows import archive_windows
-from layerwatch.plans.plate_sql import DEFECT_VOLUMES_SQL
+from layerwatch.plans import plate
 from layerwatch.settings import Detection
 from layerwatch.sources.tables import read_table
 from tests.support import made_up, naive
@@ -110,11 +109,29 @@ def test_a_plate_clustered_in_patches_equals_the_textbook_scan(spark, settings,
     assert sorted(clustered_sites(sites, settings, patch_side).collect()) == expected
 
 
-def test_crowded_plates_give_the_same_volumes(spark, made_up_dir):
-    lists = read_table(spark, made_up_dir, "point_lists")
-    assert (patch_side_for(lists), patch_side_for(lists, side=5)) == (None, 5)
-    sites = plate_sites(lists, read_table(spark, made_up_dir, "tile_layout"))
-    assert_matches_sql(volumes(sites, Detection(), patch_side=100), DEFECT_VOLUMES_SQL, made_up_dir)
+def test_crowded_and_ordinary_plates_share_a_table(spark, tmp_path):
+    def square(name, layer, side):
+        points = [{"x": x, "y": y, "deviation": 7000.0} for x in range(side) for y in range(side)]
+        return {"print_id": name, "tile_id": 12, "layers": [layer], "points": points}
+
+    lists = [square("crowded", 0, 270), square("crowded", 1, 3), square("plain", 0, 3), square("plain", 1, 3)]
+    data_dir = made_up.write_tables(tmp_path, point_lists=lists, tile_layout=made_up.LAYOUT)
+
+    def found(job, *columns):
+        return sorted(job(spark, data_dir).select("print_id", *columns).collect())
+
+    clusters = [("crowded", 1, 9), ("crowded", 134.5, 72900), ("plain", 1, 9), ("plain", 1, 9)]
+    assert found(plate.plate_clusters, "x", "points") == clusters
+    assert found(plate.defect_volumes, "points") == [("crowded", 72909), ("plain", 18)]
+    assert found(plate.defect_tracks, "origin_layer") == [("crowded", 0), ("crowded", 1), ("plain", 0), ("plain", 0)]
+
+
+@pytest.mark.parametrize("splits_per_core", [0, 3])
+def test_only_a_scan_with_too_few_splits_is_spread(spark, splits_per_core):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spread(spark.range(30 * cores, numPartitions=splits_per_core * cores or 1))
+    loads = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert loads == ([10] * 3 * cores if splits_per_core else [30] * cores)
 
 
 def test_a_deviation_equal_to_the_threshold_is_no_outlier(spark, tmp_path):
