@@ -41,9 +41,8 @@ def layer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*FRAME)
         .agg(F.when(F.bool_or("usable"), F.col("layer").cast("long")).alias("frame"))
     )
-    print_range = {"lowest": (F.min, "frame"), "highest": (F.max, "frame")}
-    ranged = with_totals(layers, ["print_id"], ["layer"], overall=print_range)
-    in_range = ranged.where("layer BETWEEN lowest AND highest")
+    ranges = layers.groupBy("print_id").agg(F.min("frame").alias("lowest"), F.max("frame").alias("highest"))
+    in_range = layers.join(ranges, "print_id").where("layer BETWEEN lowest AND highest")
     placed = with_totals(in_range, HISTORY, ["layer"], before={"below": (F.max, "frame")})
 
     # A stretch is named by the frame under it. Each frame closes one stretch and opens the next.
@@ -75,10 +74,9 @@ def late_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     halving, and there a running total over the upper half, in arrival order, serves all frames of the lower half.
     """
     headers = frames(read_table(spark, data_dir, "tile_batches"), captured=F.unix_micros("captured_at"))
-    layer_range = {"lowest": (F.min, "layer"), "highest": (F.max, "layer")}
-    ranged = with_totals(
-        materialise(headers.select(*FRAME, "arrival_id", "captured")), HISTORY, ["layer"], overall=layer_range
-    )
+    headers = materialise(headers.select(*FRAME, "arrival_id", "captured"))
+    ranges = headers.groupBy(*HISTORY).agg(F.min("layer").alias("lowest"), F.max("layer").alias("highest"))
+    ranged = headers.join(ranges, list(HISTORY))
     halvings = ranged.withColumn("bit", F.expr("explode(sequence(0, length(bin(bigint(highest) - lowest)) - 1))"))
     half = F.expr("shiftright(bigint(layer) - lowest, bit)")
     halves = halvings.withColumns({"range": F.shiftright(half, 1), "upper": half % 2 == 1})
