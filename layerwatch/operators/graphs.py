@@ -7,6 +7,7 @@ and in practice the number of steps grows with the logarithm of a component's si
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.sources.storage import materialise
 
 
@@ -32,7 +33,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("lowest"))
+    return for_skewed_join(edges.groupBy("node").agg(F.min("other").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -17,9 +17,20 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = 4096) -> DataFrame:
     return F.broadcast(lookup) if len(lookup.take(max_rows + 1)) <= max_rows else lookup
 
 
+def for_skewed_join(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back, on its keys, to rows of which one key may hold very many.
+
+    Spark splits a join's hot keys only if both sides come straight from a shuffle. Coalescing into more partitions
+    than there are changes nothing, except that Spark no longer relies on the aggregate's own partitioning.
+    """
+    return totals.coalesce(2**31 - 1)
+
+
 def split_into_loads(rows: DataFrame, order: str, loads: int = 2) -> list[DataFrame]:
     """Cut a table into consecutive parts of similar size along a non-null column; together they hold every row."""
     shares = [load / loads for load in range(1, loads)]
-    cuts = (rows.agg(F.percentile_approx(order, shares)).first()[0] if shares else None) or []
+    cuts = rows.agg(F.percentile_approx(order, shares)).first()[0] if shares else []
+    if cuts is None:
+        return [rows] * loads
     starts = [F.lit(True), *(F.col(order) > cut for cut in cuts), F.lit(False)]
     return [rows.where(start & ~next_start) for start, next_start in pairwise(starts)]
