@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from layerwatch.llm.batches import extend
 from layerwatch.llm.columns import carried_names, carry, restore, url_host, utf8
 from layerwatch.llm.page_outline import Outline
-from layerwatch.operators.partitioning import broadcast_if_small
+from layerwatch.operators.partitioning import broadcast_if_small, for_skewed_join
 from layerwatch.sources.storage import materialise
 
 # A host's row is a few hashes, so this many of them can be sent to every executor.
@@ -34,7 +34,7 @@ def winning_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2)
     ballots = extend(hosted, [utf8("html")], vote, "path bigint", keep=["host"]).dropna()
     votes = materialise(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
     turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    winners = votes.where(F.col("votes") >= min_votes).join(turnout, "host")
+    winners = votes.where(F.col("votes") >= min_votes).join(for_skewed_join(turnout), "host")
     winners = winners.where(F.col("votes") >= min_share * F.col("turnout"))
     ranked = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
     return materialise(winners.groupBy("host").agg(ranked["path"].alias("paths")))

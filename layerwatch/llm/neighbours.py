@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.llm.batches import extend, unfold
 from layerwatch.llm.neighbour_graph import Descent, descend
+from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.sources.storage import materialise
 
 SHARD_VECTORS, BLOCK_QUERIES, BEAM = 16_384, 4096, 256
@@ -38,7 +39,7 @@ def build_index(vectors: DataFrame, shard_vectors: int = SHARD_VECTORS, descent:
     rows = _usable(vectors).withColumn("node", F.xxhash64("embedding"))
     distinct = rows.select("node", "embedding", F.size("embedding").alias("dimensions")).distinct()
     sizes = distinct.groupBy("dimensions").count().withColumn("shards", F.ceil(F.col("count") / shard_vectors))
-    nodes = distinct.join(sizes, "dimensions").select(
+    nodes = distinct.join(for_skewed_join(sizes), "dimensions").select(
         "node",
         "embedding",
         "dimensions",

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerwatch.llm.columns import WORD, carry, let, or_empty, restore, word_count, words
+from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.sources.storage import materialise
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -90,11 +91,11 @@ def boilerplate_lines(docs: DataFrame, rules: QualityRules, host: str) -> DataFr
         lines.groupBy("host", "line")
         .agg(F.count_distinct("document").alias("documents"))
         .where(F.col("documents") > rules.min_line_documents)
-        .join(host_sizes, "host")
+        .join(for_skewed_join(host_sizes), "host")
         .where(F.col("documents") > limit)
     )
     found = lines.join(frequent, ["host", "line"], "semi")
-    return found.groupBy("document").agg(F.collect_set(F.struct("number", "words")).alias("removed"))
+    return for_skewed_join(found.groupBy("document").agg(F.collect_set(F.struct("number", "words")).alias("removed")))
 
 
 def measures(text: Column | str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerwatch.llm.columns import carry, let, restore, url_host, url_path
+from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.sources.storage import materialise
 
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
@@ -69,7 +70,7 @@ def with_verdicts(captures: DataFrame, intervals: DataFrame, period_days: float
     )
     decisions = active.groupBy("capture").agg(F.max(F.struct("labels", "depth", *VERDICT)).alias("decision"))
 
-    judged = carry(captures, capture=capture, host=url_host("url")).join(decisions, "capture", "left")
+    judged = carry(captures, capture=capture, host=url_host("url")).join(for_skewed_join(decisions), "capture", "left")
     return restore(judged.select("*", "decision.*").fillna({"blocked": False}), captures, ["host", *VERDICT])
 
 
