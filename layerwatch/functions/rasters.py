@@ -29,6 +29,11 @@ def is_readable() -> Column:
     return F.coalesce(has_size() & (F.array_size("raster") == area()) & without_nulls, F.lit(False))
 
 
+def damage() -> Column:
+    """What is wrong with a row: ``missing_id``, ``bad_size`` or ``bad_raster``; null if it is intact."""
+    return F.when(~has_ids(), "missing_id").when(~has_size(), "bad_size").when(~is_readable(), "bad_raster")
+
+
 def values_above(values: Column, limit: int) -> Column:
     """The values above a limit. Most images have none, which a quick look at the maximum shows."""
     return F.when(F.array_max(values) > limit, F.filter(values, lambda value: value > limit)).otherwise(F.array())

@@ -27,9 +27,11 @@ def read_tiff(data: bytes) -> np.ndarray | None:
 
 
 def write_tiff(image: np.ndarray) -> bytes:
-    """Encode an image little-endian, in one strip that follows the header. Values beyond 16 bits are clipped."""
+    """Encode an image of unsigned 16-bit values little-endian, in one strip that follows the header."""
+    if image.min() < 0 or image.max() >= 2**16:
+        raise ValueError("pixel values must fit into 16 bits")
     height, width = image.shape
-    pixels = image.clip(0, 2**16 - 1).astype("<u2", copy=False).tobytes()
+    pixels = image.astype("<u2", copy=False).tobytes()
     entries = [
         (_WIDTH, _LONG, width),
         (_HEIGHT, _LONG, height),

@@ -51,7 +51,7 @@ def with_arrival_details(tiles: DataFrame, details: DataFrame) -> DataFrame:
 def measured_frames(tiles: DataFrame, measure: Callable[[np.ndarray], object], column: str) -> DataFrame:
     """The frames' ids and one column, given as DDL, that ``measure`` computes from the raster before the shuffle."""
     rows = intact(tiles).select(*FRAME, "arrival_id", "raster")
-    return first_arrivals(append_columns(rows, lambda batch: [list(map(measure, _rasters(batch)))], column, ["raster"]))
+    return first_arrivals(append_columns(rows, lambda batch: [list(map(measure, raster_views(batch)))], column, ["raster"]))
 
 
 def packed_tiles(tiles: DataFrame, settings: Detection = Detection()) -> DataFrame:
@@ -64,7 +64,7 @@ def packed_tiles(tiles: DataFrame, settings: Detection = Detection()) -> DataFra
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            rasters, kept = _rasters(batch), earliest_rows(batch, FRAME, "arrival_id")
+            rasters, kept = raster_views(batch), earliest_rows(batch, FRAME, "arrival_id")
             saturated = pa.array([count_saturated(rasters[row], settings) for row in kept], pa.int32())
             pixels = pa.array([pack_pixels(rasters[row]) for row in kept], pa.binary())
             yield pa.record_batch([*batch.drop_columns("raster").take(kept).columns, saturated, pixels], schema.names)
@@ -72,7 +72,7 @@ def packed_tiles(tiles: DataFrame, settings: Detection = Detection()) -> DataFra
     return rows.mapInArrow(pack, schema)
 
 
-def _rasters(batch: pa.RecordBatch) -> list[np.ndarray]:
+def raster_views(batch: pa.RecordBatch) -> list[np.ndarray]:
     """Views of the batch's rasters; nothing is copied."""
     column = batch.column("raster")
     values = column.values.to_numpy()

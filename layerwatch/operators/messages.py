@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerwatch.functions.rasters import damage
 from layerwatch.kernels.envelope import BadEnvelope, pack, unpack_tile
-from layerwatch.kernels.pixels import count_saturated, is_melt, pack_pixels, unpack_pixels
+from layerwatch.kernels.pixels import count_saturated, is_melt, pack_pixels
 from layerwatch.kernels.tiff import read_tiff, write_tiff
 from layerwatch.operators.arrow import append_columns, records
+from layerwatch.operators.frames import raster_views
 from layerwatch.settings import Detection
 
 BAD_IMAGE = "bad_image"
@@ -83,15 +85,22 @@ def mask_images(messages: DataFrame, settings: Detection = Detection()) -> DataF
     return append_columns(messages, compute, columns, drop=["payload"]).where(is_well_formed())
 
 
+def why_unsendable() -> Column:
+    """Why no message can carry an archive row unchanged: its damage, ``wide_id`` or ``wide_pixel``; else null."""
+    narrow_ids = F.col("batch_id").between(-(2**31), 2**31 - 1) & F.col("tile_id").between(-(2**31), 2**31 - 1)
+    narrow_pixels = (F.array_min("raster") >= 0) & (F.array_max("raster") < 2**16)
+    return F.coalesce(damage(), F.when(~narrow_ids, "wide_id").when(~narrow_pixels, "wide_pixel"))
+
+
 def encode_tiles(tiles: DataFrame) -> DataFrame:
-    """Replace packed ``pixels`` by the ``payload`` that a camera would have sent for the tile."""
+    """Replace the ``raster`` of sendable rows by the ``payload`` that a camera would have sent for the tile."""
 
     def encode(batch: pa.RecordBatch) -> Sequence:
         ids = batch.select(["print_id", "batch_id", "tile_id", "layer"]).to_pylist()
-        images = (unpack_pixels(*image) for image in records(batch, "pixels", "height", "width"))
+        images = map(np.reshape, raster_views(batch), records(batch, "height", "width"))
         return [[pack({**fields, "tif": write_tiff(image)}) for fields, image in zip(ids, images)]]
 
-    return append_columns(tiles, encode, "payload binary", drop=["pixels"])
+    return append_columns(tiles, encode, "payload binary", drop=["raster"])
 
 
 def with_payload(rows: DataFrame, content: Column) -> DataFrame:

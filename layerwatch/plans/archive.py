@@ -22,13 +22,8 @@ def tile_verdicts(tiles: DataFrame) -> DataFrame:
     Damaged rows are ``missing_id``, ``bad_size`` or ``bad_raster``. The frame is ``ok``; a later row is ``resent``
     if it shows the same image, which a 96-bit fingerprint decides, and ``retaken`` otherwise.
     """
-    damage = (
-        F.when(~rasters.has_ids(), "missing_id")
-        .when(~rasters.has_size(), "bad_size")
-        .when(~rasters.is_readable(), "bad_raster")
-    )
     image = F.struct("height", "width", F.xxhash64("raster").alias("high"), F.hash("raster").alias("low"))
-    headers = tiles.select("arrival_id", *FRAME, damage.alias("status"), image.alias("image"))
+    headers = tiles.select("arrival_id", *FRAME, rasters.damage().alias("status"), image.alias("image"))
     arrivals = materialise(headers.groupBy(*headers.columns).agg(F.count("*").cast("int").alias("copies")))
 
     first = {"first": (F.min, F.struct("arrival_id", "image"))}

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerwatch.operators.frames import FRAME, first_arrivals, packed_tiles
-from layerwatch.operators.messages import decode_envelopes, decode_tiles, encode_tiles, mask_images
+from layerwatch.operators.frames import FRAME, frames
+from layerwatch.operators.messages import decode_envelopes, decode_tiles, encode_tiles, mask_images, why_unsendable
 from layerwatch.settings import Detection
 from layerwatch.sinks.snapshots import publish
 from layerwatch.sources.storage import scratch_folder
@@ -41,7 +41,18 @@ def masked_tiff_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_masked_images(read_table(spark, data_dir, "raw_messages"), scratch_folder(spark, "masked-images"))
 
 
+def write_archive_messages(tiles: DataFrame, output: str) -> DataFrame:
+    """Publish the archive's frames as feed ``messages``, so that the live detectors can be run on old prints.
+
+    Frames whose ids or pixels are too wide for a message go to ``quarantine`` with the reason.
+    """
+    judged = frames(tiles, reason=why_unsendable())
+    publish(judged.where(F.col("reason").isNotNull()), f"{output}/quarantine")
+    encoded = encode_tiles(judged.where(F.col("reason").isNull()))
+    named = encoded.withColumnsRenamed({"arrival_id": "message_id", "captured_at": "sent_at"})
+    return publish(named.select("message_id", "sent_at", *FRAME, "payload"), f"{output}/messages")
+
+
 def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's frames encoded as feed messages, so that the live detectors can be run on old prints."""
-    tiles = first_arrivals(packed_tiles(read_table(spark, data_dir, "tile_batches")))
-    return encode_tiles(tiles).select(F.col("arrival_id").alias("message_id"), *FRAME, "payload")
+    """The stored archive as feed messages."""
+    return write_archive_messages(read_table(spark, data_dir, "tile_batches"), scratch_folder(spark, "messages"))

@@ -125,11 +125,28 @@ def centroids(points, radius=20, min_points=5):
     return [{"x": sum(x for x, _ in c) / len(c), "y": sum(y for _, y in c) / len(c), "count": len(c)} for c in clusters]
 
 
+def as_message(row):
+    """An archive row as the opened message that carries it, or None if no message can."""
+    height, width, raster = row["height"], row["width"], row["raster"]
+    if None in row.values() or min(height, width) <= 0 or len(raster) != height * width:
+        return None
+    narrow = all(-(2**31) <= row[name] < 2**31 for name in ("batch_id", "tile_id"))
+    if narrow and all(value is not None and 0 <= value < 2**16 for value in raster):
+        image = [raster[start : start + width] for start in range(0, len(raster), width)]
+        return {**row, "message_id": row["arrival_id"], "image": image}
+    return None
+
+
 @cache
 def live_windows(data_dir, keys=("print_id", "tile_id"), limit=65000):
     """Everything that the live detectors say about each window of the stored feed."""
+    return windows_of(well_formed(data_dir), keys, limit)
+
+
+def windows_of(feed, keys=("print_id", "tile_id"), limit=65000):
+    """The same for any opened messages in arrival order."""
     histories, windows = defaultdict(list), []
-    for message in well_formed(data_dir):
+    for message in feed:
         history = histories[tuple(message[key] for key in keys)]
         history.append(message)
         members = sorted(history[-3:], key=lambda member: member["layer"])
