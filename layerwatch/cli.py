@@ -3,7 +3,9 @@
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +15,24 @@ from layerwatch.plans import archive, channels, defects, messages, outliers, res
 from layerwatch.session import build_session
 from layerwatch.settings import Detection, Pacing
 from layerwatch.sinks.snapshots import publish
-from layerwatch.sources.feed import Feed, folder_stream, topic_stream
-from layerwatch.sources.storage import Location, scratch_folder
+from layerwatch.sources.feed import RECORD_SCHEMA, as_messages, folder_stream, inbox_stream, topic_stream
 from layerwatch.sources.tables import SCHEMAS, read_as
-from layerwatch.streaming import collectors, detection, ingest, layers, monitors, publishing, repair, subscribers
+from layerwatch.streaming import (
+    closing,
+    collectors,
+    detection,
+    ingest,
+    layers,
+    monitors,
+    publishing,
+    repair,
+    replay,
+    subscribers,
+)
 from layerwatch.streaming.job import CHECKPOINT_INTERVAL_S, StreamJob
 from layerwatch.streaming.measured_run import Run
-from layerwatch.streaming.replay import replay_prints
 
-KAFKA_SCHEME = "kafka://"
+KAFKA_SCHEME, REPLAY_SCHEME = "kafka://", "replay:"
 
 # The option that names each kind of input, and the table whose schema that input has.
 INPUTS = {
@@ -39,6 +50,7 @@ OPTIONS = {
     "window_key": {"choices": detection.WINDOW_KEYS, "default": "print_tile"},
     "echo": {"action": "store_true", "help": "show the lines on the console too"},
     "channel": {"choices": [channel.name for channel in CHANNELS], "required": True},
+    "dispatched": {"required": True, "help": "stored Parquet files with the columns of batch_dispatches"},
     "connect": {"type": pkgutil.resolve_name, "help": "module:function that opens a connection to a broker"},
 }
 
@@ -50,6 +62,7 @@ BATCH_JOBS = {
     "validate": (archive.write_validated_tiles, "tiles"),
     "shard": (archive.write_shards, "tiles", "shards"),
     "mask-images": (messages.write_masked_images, "feed", "settings"),
+    "encode": (messages.write_archive_messages, "tiles"),
     "dead-letters": (messages.write_dead_letters, "feed"),
     "sort-lines": (channels.sort_lines, "lines"),
     "run-reports": (runs.write_run_reports, "dispatches", "posts", "runs"),
@@ -71,14 +84,21 @@ STREAM_JOBS = {
     "progress": (monitors.track_progress, "dispatches", "posts"),
     "throughput": (monitors.track_throughput, "posts"),
     "deadlines": (monitors.track_deadlines, "dispatches", "posts"),
+    "close-runs": (closing.close_runs, "posts", "dispatched"),
 }
-# Streaming commands that append changes, and the function that folds those into the current table.
+REPLAYS = {
+    "replay": (replay.send_prints, "tiles", "pacing"),
+    "replay-rows": (replay.replay_prints, "tiles", "pacing"),
+    "replay-detect": (replay.replay_into_detector, "tiles", "pacing", "settings"),
+}
+# Streaming commands whose results can be revised, and the table that they publish as ``current`` while they run.
 CURRENT_TABLES = {
     "completion": layers.completion_table,
     "repair": repair.window_table,
     "progress": monitors.progress_table,
     "throughput": monitors.throughput_table,
     "deadlines": monitors.overdue_table,
+    "close-runs": lambda job: job.read(closing.RUNS),
 }
 STORES = {"merge-tiles": (archive.TileStore, "tiles"), "merge-posts": (results.ResultStore, "posts")}
 
@@ -109,19 +129,12 @@ def build_parser() -> ArgumentParser:
     for name, entry in STREAM_JOBS.items():
         stream = add(name, _run_stream, *entry)
         stream.add_argument("--checkpoint", required=True, help="folder for progress and state")
-        stream.add_argument("--interval", type=float, default=CHECKPOINT_INTERVAL_S, help="seconds per micro-batch")
+        stream.add_argument("--interval", type=float, default=CHECKPOINT_INTERVAL_S, help="seconds per state snapshot")
+        stream.add_argument("--batch-bytes", type=int, help="most input per micro-batch; by default 128 MB per core")
         stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
-
-    replay = add("replay", _replay, replay_prints, "tiles")
-    replay.add_argument("--burst-size", type=int, default=Pacing.burst_size)
-    replay.add_argument("--interval", type=int, default=Pacing.interval_s, help="seconds between bursts")
-    replay.add_argument("--limit", type=int, help="tiles to send of each print")
-    replay.add_argument("--no-wait", dest="wait", action="store_false")
-
-    measured = add("run", _measure, Run, "feed", "settings")
-    measured.add_argument("--name", default="")
-    measured.add_argument("--bursts", type=int, default=2, help="least number of bursts to cut the feed into")
-    measured.add_argument("--interval", type=float, default=0, help="seconds between bursts")
+    for name, entry in REPLAYS.items():
+        add(name, _replay, *entry).add_argument("--no-wait", dest="wait", action="store_false")
+    add("run", _measure, Run, "feed", "pacing", "settings").add_argument("--name", default="")
 
     query = add("query", _query, _query)
     query.add_argument("name", choices=table_jobs(), metavar="NAME", help="one of %(choices)s")
@@ -134,15 +147,23 @@ def _add_arguments(command: ArgumentParser, need: str) -> None:
         command.add_argument(f"--{need}", required=True, help=f"Parquet files with the columns of {INPUTS[need]}")
     elif need in OPTIONS:
         command.add_argument(f"--{need.replace('_', '-')}", **OPTIONS[need])
+    elif need == "pacing":
+        command.add_argument("--burst-size", type=int, default=Pacing.burst_size)
+        command.add_argument("--interval", type=float, default=Pacing.interval_s, help="seconds between bursts")
+        command.add_argument("--limit", type=int, help="tiles to send in each run")
     else:
         for setting in fields(Detection):
             command.add_argument(f"--{setting.name.replace('_', '-')}", type=setting.type, default=setting.default)
 
 
-def _options(args: Namespace) -> Mapping[str, object]:
+def _options(spark: SparkSession, args: Namespace) -> Mapping[str, object]:
     options = {need: getattr(args, need) for need in args.needs if need in OPTIONS}
     if "channel" in options:
         options["channel"] = next(channel for channel in CHANNELS if channel.name == args.channel)
+    if "dispatched" in options:
+        options["dispatched"] = read_as(spark, args.dispatched, INPUTS["dispatches"])
+    if "pacing" in args.needs:
+        options["pacing"] = Pacing(args.burst_size, args.interval, args.limit)
     if "settings" in args.needs:
         options["settings"] = Detection(**{setting.name: getattr(args, setting.name) for setting in fields(Detection)})
     return options
@@ -152,15 +173,17 @@ def _inputs(spark: SparkSession, args: Namespace, read: Callable = read_as) -> l
     return [read(spark, getattr(args, need), INPUTS[need]) for need in args.needs if need in INPUTS]
 
 
-def _open_stream(spark: SparkSession, source: str, table: str) -> DataFrame:
+def _open_stream(spark: SparkSession, source: str, table: str, max_bytes: int | None) -> DataFrame:
     if table == INPUTS["feed"] and source.startswith(KAFKA_SCHEME):
         servers, _, topic = source.removeprefix(KAFKA_SCHEME).partition("/")
-        return topic_stream(spark, servers, topic)
-    return folder_stream(spark, source, SCHEMAS[table])
+        return topic_stream(spark, servers, topic, max_bytes)
+    if table == INPUTS["feed"] and source.startswith(REPLAY_SCHEME):
+        return as_messages(inbox_stream(spark, source.removeprefix(REPLAY_SCHEME), RECORD_SCHEMA))
+    return folder_stream(spark, source, SCHEMAS[table], max_bytes)
 
 
 def _run_batch(spark: SparkSession, args: Namespace) -> None:
-    args.job(*_inputs(spark, args), args.output, **_options(args))
+    args.job(*_inputs(spark, args), args.output, **_options(spark, args))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -172,27 +195,26 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _run_stream(spark: SparkSession, args: Namespace) -> None:
     job = StreamJob(spark, args.output, args.checkpoint)
-    args.job(job, *_inputs(spark, args, _open_stream), **_options(args))
+    streams = _inputs(spark, args, partial(_open_stream, max_bytes=args.batch_bytes))
+    args.job(job, *streams, **_options(spark, args))
+    if current := CURRENT_TABLES.get(args.command):
+        job.after_commit.append(lambda: publish(current(job), f"{args.output}/current"))
     if args.once:
         job.drain()
     else:
-        job.start(args.interval)
-        spark.streams.awaitAnyTermination()
-    if args.command in CURRENT_TABLES:
-        publish(CURRENT_TABLES[args.command](job), f"{args.output}/current")
+        with suppress(KeyboardInterrupt):
+            job.run(args.interval)
+    job.close()
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     job = StreamJob(spark, args.output, f"{args.output}/checkpoint")
-    pacing = Pacing(args.burst_size, args.interval, args.limit)
-    replay_prints(job, *_inputs(spark, args), f"{args.output}/feed", pacing, args.wait)
+    args.job(job, *_inputs(spark, args), f"{args.output}/feed", wait=args.wait, **_options(spark, args))
 
 
 def _measure(spark: SparkSession, args: Namespace) -> None:
-    size = Location(spark, args.feed).size()
-    feed = Feed.in_order(*_inputs(spark, args), "message_id", scratch_folder(spark, "feed"), size, args.bursts)
     run = Run(spark, args.output, args.name)
-    run.start(feed, interval_s=args.interval, **_options(args))
+    run.start(*_inputs(spark, args), **_options(spark, args))
     run.end().show(truncate=False)
 
 

@@ -26,8 +26,3 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     return F.date_from_unix_date(floor_div(F.unix_micros(instant), MICROS_PER_DAY).cast("int"))
-
-
-def minute_start(instant: Column | str) -> Column:
-    """The start of the minute in which an instant lies."""
-    return F.timestamp_micros(floor_div(F.unix_micros(instant), MICROS_PER_MINUTE) * MICROS_PER_MINUTE)

@@ -8,16 +8,13 @@ from layerwatch.kernels.stencil import padded_deviations
 from layerwatch.operators.deviations import with_defects, with_outliers
 from layerwatch.operators.frames import FRAME, HISTORY
 from layerwatch.operators.messages import decode_tiles, with_payload
-from layerwatch.operators.sequences import extent_of, with_predecessors
+from layerwatch.operators.sequences import IMAGE_SPAN, extent_of, with_predecessors
 from layerwatch.operators.windows import IMAGE, PREDECESSORS, archive_windows, series, sizes_agree, stacked_frames
 from layerwatch.settings import DEFECT_QUERY, Detection
 from layerwatch.sinks.snapshots import publish
 from layerwatch.sources.storage import scratch_folder
 from layerwatch.sources.tables import read_table
 
-MESSAGE_SPAN = 8192
-"""Message ids per block. The tiles of a layer take turns on the feed, so one tile has a few hundred of them."""
-
 
 def write_defect_report(tiles: DataFrame, output: str, settings: Detection = Detection()) -> DataFrame:
     """Publish each window's saturated count, five strongest deviations and defect centroids.
@@ -35,7 +32,7 @@ def defect_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_baseline_answers(
-    messages: DataFrame, output: str, settings: Detection = Detection(), span: int = MESSAGE_SPAN
+    messages: DataFrame, output: str, settings: Detection = Detection(), span: int = IMAGE_SPAN
 ) -> DataFrame:
     """Publish the baseline answer to every readable message, as columns and as a MessagePack ``payload``.
 

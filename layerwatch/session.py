@@ -14,19 +14,17 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # With small batches, Python works on one while the JVM prepares the next.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Beyond this many rows a window function keeps them in memory that can spill.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "256",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
 def build_session(name: str = "layerwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master and the resources are left to the deployment."""
+    """Start or join a session, with those of the recommended settings that the deployment has left unset."""
     # Recording the Python call site of every column operation doubles the time it takes to build a plan.
     builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return tuned(builder.config(map=dict(settings or {})).getOrCreate())
-
-
-def tuned(spark: SparkSession) -> SparkSession:
-    """Give a session those of the recommended settings that its owner has left unset."""
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     _set_missing(spark, RECOMMENDED)
     return spark
 

@@ -11,6 +11,9 @@ RANKED_POINTS = 5
 TILE_SIDE = 500
 """Pixels along one side of a tile's place on the build plate."""
 
+TILE_BYTES = 2 * TILE_SIDE**2
+"""Bytes of a full-size image."""
+
 TILES_PER_LAYER = 16
 """Tiles of a complete layer."""
 
@@ -57,7 +60,7 @@ class Pacing:
     """
 
     burst_size: int = 1
-    interval_s: int = 2
+    interval_s: float = 2
     limit: int | None = None
 
     def __post_init__(self) -> None:

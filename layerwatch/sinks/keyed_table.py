@@ -10,13 +10,15 @@ from layerwatch.operators.sequences import first_per_key
 from layerwatch.sinks.snapshots import Versions
 
 _COMPACTED = "_COMPACTED"
+_MAX_LOADS = 32
 
 
 class KeyedTable:
     """A stored table with one current row per key: the one that is greatest in the ``precedence`` columns.
 
     A merge writes only the rows that it inserts or replaces, so its writes grow with the load and not with the
-    table. Reading picks the current rows out of those changes; :meth:`compact` folds them into one folder.
+    table. Reading picks the current rows out of those changes; :meth:`compact` folds them into one folder, which
+    also happens by itself once many loads have piled up.
     """
 
     def __init__(
@@ -37,6 +39,8 @@ class KeyedTable:
             outranks = F.col("_stored").isNull() | (rank > F.col("_stored"))
             changes = changes.join(stored, self._keys, "left").where(outranks).select(*load.columns)
         self._write(changes)
+        if len(folders) >= _MAX_LOADS:
+            self.compact()
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -55,7 +59,7 @@ class KeyedTable:
         return first_per_key(rows, self._keys, *map(F.desc, self._precedence))
 
     def _live_folders(self) -> list[str]:
-        base = max(self._versions.marked(_COMPACTED), default="")
+        base = self._versions.newest(_COMPACTED) or ""
         return [folder for folder in self._versions.marked() if folder >= base]
 
     def _scan(self, folders: list[str]) -> DataFrame:

@@ -31,17 +31,22 @@ class Versions:
 
     def commit(self, folder: str, marker: str = COMMITTED) -> None:
         """Make a fully written folder visible to readers."""
-        Location(self._spark, folder).touch(marker)
+        Location(self._spark, folder).write(marker)
 
     def marked(self, marker: str = COMMITTED) -> list[str]:
         """The folders that carry a marker, oldest first."""
         names = self._root.names(_VERSION_PATTERN)
         return [f"{self._path}/{name}" for name in names if self._root.holds(f"{name}/{marker}")]
 
+    def newest(self, marker: str = COMMITTED) -> str | None:
+        """The newest folder that carries a marker, if any does."""
+        names = reversed(self._root.names(_VERSION_PATTERN))
+        return next((f"{self._path}/{name}" for name in names if self._root.holds(f"{name}/{marker}")), None)
+
     def current(self) -> str:
-        """The newest committed folder."""
-        if folders := self.marked():
-            return folders[-1]
+        """The newest committed folder, which must exist."""
+        if folder := self.newest():
+            return folder
         raise FileNotFoundError(f"nothing has been published at {self._path}")
 
 

@@ -1,95 +1,78 @@
-"""Streams of rows: from a folder that files arrive in, from a Kafka topic, or replayed from a stored table."""
+"""Streams of rows: from a folder that files arrive in, from a topic, or replayed from a stored table."""
 
 import math
-import time
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerwatch.session import tuned
-from layerwatch.sources.storage import Location, scratch_folder
-from layerwatch.sources.tables import SCHEMAS, read_table, table_path
+from layerwatch.operators.partitioning import split_into_loads
+from layerwatch.settings import TILE_BYTES
+from layerwatch.sources.storage import Location
 
-_FILE_BYTES = 32 * 2**20
-_SMALLEST_FILE_BYTES = 256 * 2**10
-_LARGEST_FILE_BYTES = 256 * 2**20
-_MAX_KAFKA_PARTITIONS = 64
+BATCH_BYTES_PER_CORE = 128 * 2**20
 
+RECORD_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
 
-def folder_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files of a folder from the oldest on. By default a micro-batch takes one file per core."""
-    limit = files_per_batch or spark.sparkContext.defaultParallelism
-    return tuned(spark).readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(folder)
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input one micro-batch should take. This limits no intake: while more waits, the next starts at once."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
-def topic_stream(spark: SparkSession, servers: str, topic: str, messages_per_batch: int = 100_000) -> DataFrame:
+
+def folder_stream(spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:
+    """The Parquet files of a folder, in micro-batches of up to ``max_bytes``."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes or batch_bytes(spark))
+    return reader.parquet(folder)
+
+
+def inbox_stream(spark: SparkSession, feed_folder: str, schema: StructType | str) -> DataFrame:
+    """What a :class:`Feed` delivers, in this process or another. A micro-batch takes whole deliveries only."""
+    inbox = f"{feed_folder}/inbox"
+    Location(spark, inbox).make_folder()
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+
+
+def topic_stream(spark: SparkSession, servers: str, topic: str, max_bytes: int | None = None) -> DataFrame:
     """The tile messages of a Kafka topic from its start. Needs Spark's Kafka connector on the class path."""
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": messages_per_batch,
+        "maxOffsetsPerTrigger": math.ceil((max_bytes or batch_bytes(spark)) / TILE_BYTES),
     }
     return as_messages(spark.readStream.format("kafka").options(**options).load())
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as feed messages. Ids rise within a partition, so senders must key their records by tile."""
-    partition = F.when(F.col("partition") < _MAX_KAFKA_PARTITIONS, F.col("partition")).otherwise(
-        F.raise_error(f"a tile topic may have at most {_MAX_KAFKA_PARTITIONS} partitions")
-    )
-    message_id = (F.col("offset") * _MAX_KAFKA_PARTITIONS + partition).alias("message_id")
-    return records.select(message_id, F.col("timestamp").alias("sent_at"), F.col("value").alias("payload"))
+    """Topic records as feed messages, whose ``message_id`` is the offset in their ``partition``.
+
+    A topic keeps order only within a partition, so senders must key their records by tile.
+    """
+    fields = records.select("offset", "timestamp", "value", "partition")
+    return fields.toDF("message_id", "sent_at", "payload", "partition")
+
+
+def with_partition(messages: DataFrame) -> DataFrame:
+    """Messages with their ``partition``; a feed that is no topic has just partition 0."""
+    return messages if "partition" in messages.columns else messages.withColumn("partition", F.lit(0))
 
 
 class Feed:
-    """Stored rows that reach a stream burst by burst.
+    """Rows that are staged in a folder and reach a running stream burst by burst.
 
-    One Spark job writes all bursts to ``staged`` in the feed's folder. Delivering a burst moves its files to
-    ``inbox``, which the stream reads, with rising modification times, which is the order in which it reads them.
+    One Spark job writes a folder per burst. A delivery is a single rename, whatever the number of files, so a stream
+    sees bursts whole and in their order without regard to file times.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, bursts: Sequence[Sequence[str]], files_per_batch: int) -> None:
-        self.files_per_batch = files_per_batch
-        self._rows = rows
-        self._folder = folder
+    def __init__(self, rows: DataFrame, burst: str, folder: str) -> None:
+        self._rows, self._folder = rows, folder
         self._location = Location(rows.sparkSession, folder)
-        self._bursts = deque(bursts)
-        self._files_delivered = 0
-        self._last_stamp_ms = 0
-        Location(rows.sparkSession, f"{folder}/inbox").make_folder()
-
-    @classmethod
-    def in_order(cls, rows: DataFrame, order: str, folder: str, size_bytes: int = 0, min_bursts: int = 2) -> "Feed":
-        """Cut rows into bursts along a column; each burst becomes one micro-batch.
-
-        ``size_bytes``, the stored size of the rows, decides how many bursts are needed to keep each of them at one
-        moderate file per core.
-        """
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        per_burst = max(1, min(cores, size_bytes // (min_bursts * _SMALLEST_FILE_BYTES)))
-        files = max(min_bursts * per_burst, math.ceil(size_bytes / _FILE_BYTES))
-        # Ties are broken by input split, so that a flood of copies of one row does not all go into one file.
-        ranges = rows.repartitionByRange(files, order, F.spark_partition_id())
-        ranges.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/staged")
-        names = Location(rows.sparkSession, f"{folder}/staged").names("part-*")
-        names.sort(key=lambda name: int(name.split("-")[1]))
-        return cls(rows, folder, [names[at : at + per_burst] for at in range(0, len(names), per_burst)], per_burst)
-
-    @classmethod
-    def by_burst(cls, rows: DataFrame, burst: str, folder: str) -> "Feed":
-        """Take the bursts from an integer column. Bursts that are delivered together may share a micro-batch."""
-        spark, staged = rows.sparkSession, f"{folder}/staged"
         deliveries = rows.withColumn("delivery", F.col(burst)).hint("rebalance", "delivery")
-        deliveries.write.partitionBy("delivery").parquet(staged)
-        names = sorted(Location(spark, staged).names("delivery=*"), key=lambda name: int(name.split("=")[1]))
-        bursts = [[f"{name}/{file}" for file in Location(spark, f"{staged}/{name}").names("part-*")] for name in names]
-        return cls(rows, folder, bursts, 4 * spark.sparkContext.defaultParallelism)
+        deliveries.write.partitionBy("delivery").parquet(f"{folder}/staged")
+        self._bursts = deque(sorted(int(name.split("=")[1]) for name in self._location.names("staged/delivery=*")))
 
     @property
     def pending(self) -> int:
@@ -98,51 +81,34 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """The delivered rows, as a stream."""
-        return folder_stream(self._rows.sparkSession, f"{self._folder}/inbox", self._rows.schema, self.files_per_batch)
-
-    def deliver(self, bursts: int = 1) -> None:
-        """Hand the next bursts to the stream."""
-        for _ in range(min(bursts, self.pending)):
-            for name in self._bursts.popleft():
-                self._files_delivered += 1
-                self._last_stamp_ms = max(self._last_stamp_ms + 1, time.time_ns() // 1_000_000)
-                delivered = f"inbox/{self._files_delivered:012d}.parquet"
-                self._location.move(f"staged/{name}", delivered, self._last_stamp_ms)
-
-
-def table_stream(spark: SparkSession, data_dir: str, name: str, order: str | None = None) -> DataFrame:
-    """A stored table as a stream whose micro-batches follow one another in ``order``, if that is given.
-
-    The table is read where it lies if it fits into one micro-batch, or if its files were appended in that order, as
-    those of a log or an archive are. Only otherwise is it first copied into order.
-    """
-    path = table_path(data_dir, name)
-    location = Location(spark, path)
-    # A stream cannot be opened on a single file, but it can on a pattern that matches just that file.
-    source = path if location.is_folder() else f"{path[:-1]}[{path[-1]}]"
-    if location.size() <= _FILE_BYTES * spark.sparkContext.defaultParallelism:
-        return tuned(spark).readStream.schema(SCHEMAS[name]).parquet(source)
-    if order is None or is_appended_in_order(read_table(spark, data_dir, name), order):
-        return folder_stream(spark, source, SCHEMAS[name])
-    feed = table_feed(spark, data_dir, name, order)
-    feed.deliver(feed.pending)
-    return feed.stream()
-
-
-def table_feed(spark: SparkSession, data_dir: str, name: str, order: str) -> Feed:
-    """A feed that replays one table of a folder of tables in the order of a column, in at least two bursts."""
-    size = Location(spark, table_path(data_dir, name)).size()
-    return Feed.in_order(read_table(spark, data_dir, name), order, scratch_folder(spark, f"feed-{name}"), size)
-
-
-def is_appended_in_order(table: DataFrame, order: str) -> bool:
-    """Whether each file of a table is of moderate size, and both younger and later in ``order`` than the one before.
-
-    Only the ordering column is read, and only one row per file is compared.
+        return inbox_stream(self._rows.sparkSession, self._folder, self._rows.schema)
+
+    def deliver(self, bursts: int = 1) -> int:
+        """Hand the next bursts to the stream together, but no more than fill a micro-batch; returns how many."""
+        spark, before = self._rows.sparkSession, self.pending
+        if not before:
+            return 0
+        parcel, room = f"parcel-{self._bursts[0]:012d}", batch_bytes(spark)
+        Location(spark, f"{self._folder}/{parcel}").make_folder()
+        Location(spark, f"{self._folder}/inbox").make_folder()
+        while self._bursts and before - self.pending < bursts and room > 0:
+            burst = self._bursts.popleft()
+            room -= Location(spark, f"{self._folder}/staged/delivery={burst}").size()
+            self._location.move(f"staged/delivery={burst}", f"{parcel}/{burst}")
+        self._location.move(parcel, f"inbox/{parcel}")
+        return before - self.pending
+
+
+def table_bursts(rows: DataFrame, order: str, count: int, folder: str) -> Iterator[DataFrame]:
+    """A stored table as ``count`` successive forms of one stream, each of which delivers the next range of ``order``.
+
+    Nothing is copied. The stream's source is ``folder``, which gets one tiny signal file per range, and a micro-batch
+    joins the signal to that range of the table. So it reads only the row groups that Parquet's statistics allow: of a
+    log that was appended in order, each just once. Drain each form, on the same checkpoint, before taking the next.
     """
-    files = table.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").agg(
-        F.min(order).alias("first"), F.max(order).alias("last")
-    )
-    by_age, age = Window.orderBy("file_modification_time"), F.col("file_modification_time")
-    overlaps = (age == F.lag(age).over(by_age)) | (F.col("first") <= F.lag("last").over(by_age))
-    return files.withColumn("unfit", overlaps | (F.col("file_size") > _LARGEST_FILE_BYTES)).where("unfit").isEmpty()
+    signals = Location(rows.sparkSession, folder)
+    for number, load in enumerate(split_into_loads(rows, order, count)):
+        signals.write(f"burst-{number}", str(number))
+        signal = rows.sparkSession.readStream.text(folder).toDF("_burst")
+        marked = load.withColumn("_burst", F.when(F.col(order).isNotNull(), str(number)))
+        yield marked.join(F.broadcast(signal), "_burst").drop("_burst")

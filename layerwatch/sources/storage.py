@@ -24,9 +24,9 @@ class Location:
         """Whether the location is on a mounted disk rather than a distributed store."""
         return self._fs.getUri().getScheme() == "file"
 
-    def is_folder(self) -> bool:
-        """Whether the location, which must exist, is a folder."""
-        return self._fs.getFileStatus(self._path).isDirectory()
+    def uri(self) -> str:
+        """The absolute location with its scheme."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def size(self) -> int:
         """Bytes stored at or below the location."""
@@ -45,13 +45,14 @@ class Location:
         """Whether the relative path exists."""
         return self._fs.exists(self._child(name))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if it exists."""
-        self._fs.create(self._child(name), False).close()
+    def write(self, name: str, text: str = "") -> None:
+        """Create a small file, failing if it exists."""
+        stream = self._fs.create(self._child(name), False)
+        stream.write(text.encode())
+        stream.close()
 
-    def move(self, name: str, target: str, modified_ms: int) -> None:
-        """Stamp a file with a modification time and move it to another relative path."""
-        self._fs.setTimes(self._child(name), modified_ms, -1)
+    def move(self, name: str, target: str) -> None:
+        """Move a file or folder to another relative path."""
         if not self._fs.rename(self._child(name), self._child(target)):
             raise OSError(f"could not move {name} to {target} in {self._path.toString()}")
 

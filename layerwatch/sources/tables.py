@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layerwatch.session import tuned
-
 CENTROIDS = "array<struct<x:double,y:double,count:int>>"
 
 SCHEMAS = {
@@ -40,6 +38,15 @@ SCHEMAS = {
     "report_files": "file_path string, report_text string",
 }
 
+# The column, never null, in whose order the rows of each log arrived.
+ARRIVAL_ORDER = {
+    "raw_messages": "message_id",
+    "tile_batches": "arrival_id",
+    "channel_messages": "line_id",
+    "batch_dispatches": "sent_at",
+    "result_posts": "post_id",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a table, a Parquet file or a folder of them, in a folder of tables."""
@@ -53,4 +60,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files at any location with the declared schema of the named table."""
-    return tuned(spark).read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -17,13 +17,16 @@ from layerwatch.functions.lines import CENTROID, RANK, SATURATION, Channel
 from layerwatch.functions.numbers import floor_div
 from layerwatch.operators.arrow import bundle
 from layerwatch.operators.channels import heard_on, line_verdict, seq_id
-from layerwatch.sources.feed import table_feed, table_stream
-from layerwatch.streaming.job import StreamJob, drained
-from layerwatch.streaming.state import fold_by_key, tuples
+from layerwatch.sinks.snapshots import Versions
+from layerwatch.streaming.job import StreamJob, streamed
+from layerwatch.streaming.state import fold_by_key, pack_flags, tuples, unpack_flags
 
 BLOCK_RESULTS = 1024
 """Slots per block, one for each number of the sequence."""
 
+FILE_RESULTS = 1_000_000
+"""Results per CSV file."""
+
 NO_SLOT = -1
 
 _JOURNAL, _RELEASED, _CSV = "journal", "released", "csv"
@@ -33,10 +36,7 @@ _RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingW
 
 
 def collect_results(job: StreamJob, messages: DataFrame, channel: Channel, span: int = BLOCK_RESULTS) -> None:
-    """Release one channel's results in order and write them to ``csv/run=.../from_seq_id=...``.
-
-    Each file has the header and one stretch of a run's sequence; in the order of their folders they are the whole.
-    """
+    """Release one channel's results in order; when the job closes, write them out with :func:`write_result_files`."""
     place = F.when(F.col("kind") == "ok", seq_id() - channel.first_seq_id)
     lines = (
         heard_on(messages, channel)
@@ -46,11 +46,30 @@ def collect_results(job: StreamJob, messages: DataFrame, channel: Channel, span:
     in_sequence = F.col("block") >= 0
     marks = {"kind": F.lit(_OPENING), "slot": F.lit(NO_SLOT)}
     openings = _block_openings(lines.where(in_sequence), span).withColumns(marks)
-    # All that a micro-batch says about a block goes into one file, so that the next query cannot see just a part.
-    together = F.when(in_sequence, F.col("block")).otherwise(F.col("line_id"))
-    job.write_table(_JOURNAL, lines.unionByName(openings, allowMissingColumns=True).repartition("bench_id", together))
+    job.write_table(_JOURNAL, lines.unionByName(openings, allowMissingColumns=True))
     job.write_table(_RELEASED, _released_stretches(job.follow(_JOURNAL).where(in_sequence), channel, span))
-    job.write_text(_CSV, _csv_files(job.follow(_RELEASED), channel), ["run", "from_seq_id"])
+    job.on_close.append(partial(write_result_files, job, channel))
+
+
+def write_result_files(job: StreamJob, channel: Channel, file_results: int = FILE_RESULTS) -> str:
+    """Publish all released results as the next version of ``csv``, and return its folder.
+
+    A run has one file, with a header and in order, per ``run=.../from_seq_id=...``. The job may be running meanwhile.
+    """
+    # Run ids may hold anything, so their folders get a harmless name, which a hash keeps distinct.
+    readable = F.substring(F.regexp_replace("bench_id", "[^A-Za-z0-9-]", "_"), 1, 64)
+    first = channel.first_seq_id + floor_div(F.col("seq_id") - channel.first_seq_id, file_results) * file_results
+    file = {
+        "run": F.concat_ws("-", readable, F.hex(F.xxhash64("bench_id"))),
+        "from_seq_id": F.format_string("%019d", first),
+    }
+    rows = released_results(job, channel).withColumns(file).drop("bench_id", "released_by")
+    ordered = rows.repartition(*file).sortWithinPartitions(*file, "seq_id")
+    versions = Versions(job.spark, f"{job.output}/{_CSV}")
+    folder = versions.next_folder()
+    ordered.write.partitionBy(*file).options(header=True, **_RFC_4180).csv(folder)
+    versions.commit(folder)
+    return folder
 
 
 def released_results(job: StreamJob, channel: Channel) -> DataFrame:
@@ -67,23 +86,17 @@ def skipped_counts(job: StreamJob) -> DataFrame:
 
 def collect_saturation_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the channel log through the collector of saturation counts, which keeps the first of repeated lines."""
-    messages = table_stream(spark, data_dir, "channel_messages", "line_id")
-    return released_results(drained(collect_results, messages, channel=SATURATION), SATURATION)
+    return _collected(spark, data_dir, SATURATION)
 
 
 def collect_rank_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the channel log through the collector of rankings, which keeps the last line before the release."""
-    messages = table_stream(spark, data_dir, "channel_messages", "line_id")
-    return released_results(drained(collect_results, messages, channel=RANK), RANK)
+    return _collected(spark, data_dir, RANK)
 
 
 def collect_centroid_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the channel log through the collector of centroids, stopping halfway and resuming."""
-    feed, job = table_feed(spark, data_dir, "channel_messages", "line_id"), StreamJob.in_scratch(spark, "collect")
-    collect_results(job, feed.stream(), CENTROID)
-    job.replay(feed, leave=feed.pending // 2)
-    job.replay(feed)
-    return released_results(job, CENTROID)
+    """Stream the channel log through the collector of centroids, stopping on the way and resuming."""
+    return _collected(spark, data_dir, CENTROID)
 
 
 def open_blocks(span: int, _: tuple, bundles: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
@@ -95,7 +108,7 @@ def open_blocks(span: int, _: tuple, bundles: pd.DataFrame, state: tuple | None)
         if block >= current:
             np.minimum.at(arrivals.setdefault(block, np.full(span, _NEVER)), slots, line_ids)
     for block, first in arrivals.items():
-        waiting[block] = _note_arrivals(first, *waiting.get(block, (b"\0", _ALWAYS)))
+        waiting[block] = _note_arrivals(first, *waiting.get(block, (b"", _ALWAYS)))
 
     openings = []
     while current in waiting and waiting[current][0] is None:
@@ -128,6 +141,10 @@ def release_block(
     return (opened_by, reached, list(winners.values())), [stretch] if lines else []
 
 
+def _collected(spark: SparkSession, data_dir: str, channel: Channel) -> DataFrame:
+    return released_results(streamed(collect_results, spark, data_dir, "channel_messages", channel=channel), channel)
+
+
 def _block_openings(lines: DataFrame, span: int) -> DataFrame:
     """One row for every block after a run's first, with the ``line_id`` that completed all the blocks before it."""
     bundles = bundle(lines.select("bench_id", "block", "slot", "line_id"), ["bench_id", "block"], "slot", "line_id")
@@ -139,9 +156,9 @@ def _note_arrivals(first: np.ndarray, seen: bytes | None, last: int) -> tuple[by
     """Update a block's bitmap of filled slots, None once it is complete, and the last line that filled a slot."""
     if seen is None:
         return None, last
-    known = np.unpackbits(np.frombuffer(seen, np.uint8), count=len(first)).astype(bool)
+    known = unpack_flags(seen, len(first))
     filled = known | (first < _NEVER)
-    return None if filled.all() else np.packbits(filled).tobytes(), int(first[filled & ~known].max(initial=last))
+    return None if filled.all() else pack_flags(filled), int(first[filled & ~known].max(initial=last))
 
 
 def _released_stretches(journal: DataFrame, channel: Channel, span: int) -> DataFrame:
@@ -153,16 +170,3 @@ def _released_stretches(journal: DataFrame, channel: Channel, span: int) -> Data
         state="opened_by bigint, done int, held array<struct<line_id:bigint,slot:bigint,line:string>>",
         output="from_seq_id bigint, lines array<string>, released_by array<bigint>",
     )
-
-
-def _csv_files(stretches: DataFrame, channel: Channel) -> DataFrame:
-    """Render each stretch as the text of one file, because the file sink keeps no order between rows."""
-    header = ",".join(name for name, _ in channel.fields)
-    rows = F.transform("lines", lambda line: F.to_csv(F.struct(*channel.parse(line)), _RFC_4180))
-    # Run ids may hold anything, so their folders get a harmless name, which a hash keeps distinct.
-    readable = F.substring(F.regexp_replace("bench_id", "[^A-Za-z0-9-]", "_"), 1, 64)
-    return stretches.select(
-        F.concat_ws("-", readable, F.hex(F.xxhash64("bench_id"))).alias("run"),
-        F.format_string("%019d", "from_seq_id").alias("from_seq_id"),
-        F.concat_ws("\n", F.lit(header), rows).alias("text"),
-    )

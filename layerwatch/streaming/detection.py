@@ -1,9 +1,9 @@
 """The live detectors: saturation, strongest deviations and defect centroids of the binary tile feed.
 
-Each job keeps its typed results in the table ``results`` and appends its lines to a folder named after its channel.
+Each job commits its lines together with its typed ``results`` (see ``line_log``), as soon as a tile has arrived.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +14,22 @@ from layerwatch.operators.deviations import with_defects, with_outliers
 from layerwatch.operators.frames import HISTORY
 from layerwatch.operators.messages import decode_tiles, is_well_formed
 from layerwatch.operators.windows import IMAGE, PREDECESSORS, members_by_layer, sizes_agree
-from layerwatch.settings import LOW_SATURATION_LIMIT, Detection
-from layerwatch.sources.feed import table_stream
-from layerwatch.streaming.job import MAX_FILE_BYTES, StreamJob, drained
+from layerwatch.settings import LOW_SATURATION_LIMIT, TILE_BYTES, Detection
+from layerwatch.sources.feed import with_partition
+from layerwatch.streaming.job import StreamJob, streamed
+from layerwatch.streaming.line_log import MAX_FILE_BYTES, RESULTS, write_answers
 from layerwatch.streaming.state import stream_predecessors
 
-RESULTS = "results"
-
 WINDOW_KEYS = {"print_tile": HISTORY, "tile": ("tile_id",)}
 """Which messages share a window: those of one tile of one print, or those of one tile position in any print."""
 
-BLOCK_MESSAGES = 1024
-"""Message ids per block, and so the most images that a task holds at once."""
+BLOCK_BYTES = 64_000_000
+"""The most pixel bytes that a task holds at once."""
+
+BLOCK_MESSAGES = BLOCK_BYTES // TILE_BYTES
+"""Message ids per block: as many as there are full-size images in those bytes."""
+
+MESSAGE = ("partition", "message_id")
 
 
 def message_windows(
@@ -36,12 +40,11 @@ def message_windows(
     A message and the previous two of its key form a window, stacked by layer. ``top`` describes the highest of
     them. It and ``images`` are null unless all three images are readable and of one size.
     """
-    tiles = decode_tiles(messages.drop("sent_at"), "pixels", "saturated", settings=settings)
-    tiles = tiles.where(is_well_formed()).drop("fault", "payload").fillna({"saturated": 0})
+    tiles = _decoded(messages, settings, "pixels", "saturated").drop("fault", "payload").fillna({"saturated": 0})
     described = ["batch_id", "print_name", "saturated"]
     stacked = stream_predecessors(
         tiles.withColumn("print_name", F.col("print_id")),
-        keys,
+        ["partition", *keys],
         "message_id",
         ["layer", *described, *IMAGE],
         PREDECESSORS,
@@ -69,17 +72,17 @@ def message_windows(
 def full_windows(messages: DataFrame, settings: Detection, keys: Sequence[str] = HISTORY) -> DataFrame:
     """The windows that can be analysed, with the ``message_id`` that closed them and the fields of their top."""
     windows = message_windows(messages, settings, keys).where(F.col("is_full"))
-    return windows.select("message_id", "top.*", "height", "width", "images")
+    return windows.select(*MESSAGE, "top.*", "height", "width", "images")
 
 
 def count_saturation(
     job: StreamJob, messages: DataFrame, settings: Detection = Detection(), max_file_bytes: int = MAX_FILE_BYTES
 ) -> None:
     """Count each message's saturated pixels. An unreadable image gets a result without a count, and no line."""
-    tiles = decode_tiles(messages.drop("sent_at"), "saturated", settings=settings).where(is_well_formed())
-    counts = tiles.select("message_id", F.col("batch_id").alias("seq_id"), "print_id", "tile_id", "saturated")
-    job.write_table(RESULTS, counts.withColumn("line", F.when(F.col("saturated").isNotNull(), saturation_line())))
-    job.write_lines(SATURATION.name, job.follow(RESULTS), max_file_bytes)
+    tiles = _decoded(messages, settings, "saturated")
+    counts = tiles.select(*MESSAGE, F.col("batch_id").alias("seq_id"), "print_id", "tile_id", "saturated")
+    line = F.when(F.col("saturated").isNotNull(), saturation_line())
+    write_answers(job, counts.withColumn("line", line), SATURATION, max_file_bytes)
 
 
 def rank_deviations(job: StreamJob, messages: DataFrame, settings: Detection = Detection()) -> None:
@@ -87,8 +90,7 @@ def rank_deviations(job: StreamJob, messages: DataFrame, settings: Detection = D
     ranked = F.col("ranked")
     rows = with_outliers(full_windows(messages, settings), settings).withColumn("ranked", ranking(F.col("points")))
     line = rank_line(ranked).alias("line")
-    job.write_table(RESULTS, rows.select("message_id", "seq_id", "print_id", "tile_id", *rank_columns(ranked), line))
-    job.write_lines(RANK.name, job.follow(RESULTS))
+    write_answers(job, rows.select(*MESSAGE, "seq_id", "print_id", "tile_id", *rank_columns(ranked), line), RANK)
 
 
 def detect_defects(
@@ -101,33 +103,34 @@ def detect_defects(
     """Cluster each window's outliers and publish their centroids; ``echo`` also shows the lines on the console."""
     rows = with_defects(full_windows(messages, settings, WINDOW_KEYS[window_key]), settings)
     line = centroid_line(F.col("centroids"))
-    job.write_table(RESULTS, rows.drop("height", "width", "points").withColumn("line", line))
-    job.write_lines(CENTROID.name, job.follow(RESULTS))
-    if echo:
-        job.echo("console", job.follow(RESULTS).select("line"))
+    write_answers(job, rows.drop("height", "width", "points").withColumn("line", line), CENTROID, echo=echo)
 
 
 def saturation_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored feed through :func:`count_saturation`."""
-    return drained(count_saturation, _stored_feed(spark, data_dir)).read(RESULTS)
+    return _stored_results(count_saturation, spark, data_dir)
 
 
 def rank_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored feed through :func:`rank_deviations`."""
-    return drained(rank_deviations, _stored_feed(spark, data_dir)).read(RESULTS).drop("line")
+    return _stored_results(rank_deviations, spark, data_dir).drop("line")
 
 
 def defect_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored feed through :func:`detect_defects`."""
-    return drained(detect_defects, _stored_feed(spark, data_dir)).read(RESULTS).drop("prints", "line")
+    return _stored_results(detect_defects, spark, data_dir).drop("prints", "line")
 
 
-def tile_keyed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_keyed_stream_job(spark: SparkSession, data_dir: str, echo: bool = False) -> DataFrame:
     """Like :func:`defect_stream_job`, with the low saturation limit and windows per tile position."""
-    settings = Detection(saturation_limit=LOW_SATURATION_LIMIT)
-    job = drained(detect_defects, _stored_feed(spark, data_dir), settings=settings, window_key="tile")
-    return job.read(RESULTS).drop("line")
+    options = {"settings": Detection(saturation_limit=LOW_SATURATION_LIMIT), "window_key": "tile", "echo": echo}
+    return _stored_results(detect_defects, spark, data_dir, **options).drop("line")
+
+
+def _decoded(messages: DataFrame, settings: Detection, *image_columns: str) -> DataFrame:
+    tiles = decode_tiles(with_partition(messages).drop("sent_at"), *image_columns, settings=settings)
+    return tiles.where(is_well_formed())
 
 
-def _stored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_stream(spark, data_dir, "raw_messages", "message_id")
+def _stored_results(build: Callable[..., None], spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+    return streamed(build, spark, data_dir, "raw_messages", **options).read(RESULTS).drop("partition")

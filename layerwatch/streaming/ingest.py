@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwatch.operators.messages import decode_tiles
-from layerwatch.sources.feed import table_stream
-from layerwatch.streaming.job import StreamJob, drained
+from layerwatch.streaming.job import StreamJob, streamed
 
 _LANDED = "landed"
 
@@ -33,4 +32,4 @@ def quarantined_messages(job: StreamJob) -> DataFrame:
 
 def ingest_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored feed through :func:`ingest_tiles`."""
-    return landed_tiles(drained(ingest_tiles, table_stream(spark, data_dir, "raw_messages")))
+    return landed_tiles(streamed(ingest_tiles, spark, data_dir, "raw_messages"))

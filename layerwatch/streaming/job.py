@@ -1,30 +1,26 @@
 """A streaming job: one or more queries that write to folders, later ones reading what earlier ones wrote."""
 
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
+from threading import Event
 
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from layerwatch.session import is_single_machine, session_defaults
-from layerwatch.sources.feed import Feed, folder_stream
+from layerwatch.sources.feed import Feed, batch_bytes, table_bursts
 from layerwatch.sources.storage import Location, scratch_folder
+from layerwatch.sources.tables import ARRIVAL_ORDER, read_table, table_path
 
 CHECKPOINT_INTERVAL_S = 60
-MAX_FILE_BYTES = 512_000_000
-
-# A line is a whole record already. With these options the CSV writer quotes it only if it holds a line break.
-_VERBATIM = {
-    "sep": "\n",
-    "escape": '"',
-    "escapeQuotes": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+"""Seconds between full snapshots of the state. Progress and changes of state are also logged with every micro-batch."""
+
+POLL_INTERVAL_S = 0.1
+"""Seconds between looks for new input while a job has nothing to do."""
 
 # On a local disk renames are atomic and files carry checksums already, while Spark's usual safeguards for remote
 # stores start several processes for every checkpoint file.
@@ -49,84 +45,122 @@ class StreamJob:
 
     All outputs use Spark's file sink, which commits a micro-batch at most once. A job that is built again with the
     same locations therefore resumes where it stopped, with its state, and neither loses nor repeats a row.
+
+    Attributes:
+        after_commit: Batch steps that run, in this order, whenever new micro-batches have been committed.
+        on_close: Batch steps that run when the job ends.
+        views: Tables that :meth:`read` derives from what is stored.
     """
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         self.spark = spark
         self.output = output
+        self.after_commit: list[Callable[[], object]] = []
+        self.on_close: list[Callable[[], object]] = []
+        self.views: dict[str, Callable[[], DataFrame]] = {}
         self._checkpoint = checkpoint
         self._writers: list[DataStreamWriter] = []
+        self._queries: list[StreamingQuery] = []
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, purpose: str) -> "StreamJob":
-        """A job with fresh locations in the cluster's shared folder."""
-        folder = scratch_folder(spark, purpose)
+    def in_folder(cls, spark: SparkSession, folder: str) -> "StreamJob":
+        """A job with both its locations in one folder."""
         return cls(spark, f"{folder}/output", f"{folder}/checkpoint")
 
-    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Append a stream to a Parquet table."""
+    def write_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    ) -> None:
+        """Append a stream to a table."""
         self._schemas[name] = rows.schema
-        self._write_files(name, rows, "parquet", partition_by)
-
-    def write_text(self, name: str, texts: DataFrame, partition_by: Sequence[str]) -> None:
-        """Append the one string column that is not a partition column to text files, verbatim."""
-        self._write_files(name, texts, "text", partition_by)
-
-    def write_lines(self, name: str, rows: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> None:
-        """Append the non-null values of ``line`` to CSV files that roll over before they outgrow the limit."""
-        self._write_files(name, _with_roll(rows.select("line").dropna(), max_file_bytes), "csv", ["roll"], **_VERBATIM)
-
-    def echo(self, name: str, rows: DataFrame) -> None:
-        """Show the first rows of every micro-batch on the console."""
-        self._add(name, rows.writeStream.format("console").options(truncate=False, numRows=1000))
+        Location(self.spark, f"{self.output}/{name}").make_folder()
+        locations = {"path": f"{self.output}/{name}", "checkpointLocation": f"{self._checkpoint}/{name}"}
+        self._writers.append(rows.writeStream.format(file_format).partitionBy(*partition_by).options(**locations))
 
     def follow(self, name: str) -> DataFrame:
-        """One of the job's unpartitioned tables as a stream of its committed files, oldest first."""
-        files = 2 * self.spark.sparkContext.defaultParallelism
-        return folder_stream(self.spark, f"{self.output}/{name}", self._schemas[name], files)
+        """One of the job's unpartitioned tables as a stream, which takes all committed micro-batches whole."""
+        return self.spark.readStream.schema(self._schemas[name]).parquet(f"{self.output}/{name}")
 
     def read(self, name: str) -> DataFrame:
         """What has been committed to one of the job's tables so far, by this process or by another."""
+        if name in self.views:
+            return self.views[name]()
         reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
         return reader.parquet(f"{self.output}/{name}")
 
-    def start(self, interval_s: float = CHECKPOINT_INTERVAL_S) -> list[StreamingQuery]:
-        """Run without end, processing and checkpointing what has arrived at every interval."""
-        with self._settings():
-            return [writer.trigger(processingTime=f"{interval_s} seconds").start() for writer in self._writers]
+    def last_batch(self, name: str) -> int:
+        """The number of the last micro-batch committed to a table, or -1."""
+        commits = Location(self.spark, f"{self.output}/{name}").names("_spark_metadata/[0-9]*")
+        return max((int(commit.partition(".")[0]) for commit in commits), default=-1)
 
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""
-        with self._settings():
+        with self._settings(CHECKPOINT_INTERVAL_S):
             for writer in self._writers:
                 query = writer.trigger(availableNow=True).start()
                 try:
                     query.awaitTermination()
                 finally:
                     query.stop()
-
-    def replay(self, feed: Feed, interval_s: float = 0, leave: int = 0) -> None:
-        """Run a feed up to its last ``leave`` bursts, one due every ``interval_s``; overdue bursts go out together."""
-        due = time.monotonic()
-        while feed.pending > leave:
-            time.sleep(max(due - time.monotonic(), 0))
-            while feed.pending > leave and due <= time.monotonic():
-                feed.deliver()
-                due += interval_s
-            self.drain()
-
-    def _write_files(self, name: str, rows: DataFrame, kind: str, partition_by: Sequence[str], **options: str) -> None:
-        path = f"{self.output}/{name}"
-        Location(self.spark, path).make_folder()
-        self._add(name, rows.writeStream.format(kind).partitionBy(*partition_by).options(path=path, **options))
-
-    def _add(self, name: str, writer: DataStreamWriter) -> None:
-        self._writers.append(writer.option("checkpointLocation", f"{self._checkpoint}/{name}"))
-
-    def _settings(self) -> AbstractContextManager:
-        # State cannot be repartitioned at run time, so its partitions follow the cluster unless the user chose.
-        defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        _run_all(self.after_commit)
+
+    def close(self) -> None:
+        """Run the closing steps on what has been committed."""
+        _run_all(self.on_close)
+
+    @contextmanager
+    def running(self, checkpoint_interval_s: float = CHECKPOINT_INTERVAL_S) -> Iterator[None]:
+        """For the length of the block, answer input as soon as it arrives."""
+        try:
+            with self._settings(checkpoint_interval_s):
+                for writer in self._writers:
+                    self._queries.append(writer.trigger(processingTime=f"{POLL_INTERVAL_S} seconds").start())
+            yield
+        finally:
+            while self._queries:
+                self._queries.pop().stop()
+
+    def catch_up(self) -> None:
+        """Wait until the running job has dealt with everything that has arrived."""
+        for query in self._queries:
+            query.processAllAvailable()
+        _run_all(self.after_commit)
+
+    def run(self, checkpoint_interval_s: float = CHECKPOINT_INTERVAL_S, stop: Event | None = None) -> None:
+        """Run until ``stop`` is set or a query fails."""
+        stop, seen = stop or Event(), None
+        with self.running(checkpoint_interval_s):
+            while not stop.wait(5 * POLL_INTERVAL_S):
+                for query in self._queries:
+                    if failure := query.exception():
+                        raise failure
+                if (committed := list(map(self.last_batch, self._schemas))) != seen:
+                    seen = committed
+                    _run_all(self.after_commit)
+
+    def replay(self, feed: Feed, interval_s: float = 0) -> float:
+        """Run the job while a feed sends a burst every ``interval_s``; returns the time at which the first was due.
+
+        Bursts that fall due while the job is still busy go out together.
+        """
+        with self.running():
+            self.catch_up()
+            started, sent = time.time(), 0
+            while feed.pending:
+                time.sleep(max(started + sent * interval_s - time.time(), 0))
+                overdue = math.floor((time.time() - started) / interval_s) - sent if interval_s else feed.pending
+                sent += feed.deliver(1 + max(overdue, 0) if sent else 1)
+                self.catch_up()
+        self.close()
+        return started
+
+    def _settings(self, checkpoint_interval_s: float) -> AbstractContextManager:
+        defaults = {
+            # State cannot be repartitioned at run time, so its partitions follow the cluster unless the user chose.
+            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.streaming.stateStore.maintenanceInterval": f"{round(1000 * checkpoint_interval_s)}ms",
+            "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
+        }
         if not is_single_machine(self.spark):
             defaults |= CLUSTER_STATE
         elif Location(self.spark, self._checkpoint).is_local():
@@ -134,26 +168,31 @@ class StreamJob:
         return session_defaults(self.spark, defaults)
 
 
-def drained(build: Callable[..., None], *streams: DataFrame, **options: object) -> StreamJob:
-    """Let ``build`` set up a job on some streams, with fresh locations, and run it until they have no more rows."""
-    job = StreamJob.in_scratch(streams[0].sparkSession, build.__name__)
-    build(job, *streams, **options)
-    job.drain()
+def streamed(build: Callable[..., None], spark: SparkSession, data_dir: str, *tables: str, **options: object) -> StreamJob:
+    """Let ``build`` set up a job on stored tables, and stream them through it from where they lie, in arrival order.
+
+    Every table takes at least two micro-batches. After each the job stops, and is built again from its checkpoint.
+    """
+    folder = scratch_folder(spark, build.__name__)
+    size = sum(Location(spark, table_path(data_dir, name)).size() for name in tables)
+    count = 1 + math.ceil(size / batch_bytes(spark))
+    inputs = (
+        table_bursts(read_table(spark, data_dir, name), ARRIVAL_ORDER[name], count, f"{folder}/signals/{name}")
+        for name in tables
+    )
+    for streams in zip(*inputs):
+        job = StreamJob.in_folder(spark, folder)
+        build(job, *streams, **options)
+        job.drain()
+    job.close()
     return job
 
 
-def _with_roll(lines: DataFrame, max_bytes: int) -> DataFrame:
-    """Number each task's lines so that those with the same ``roll`` fit into ``max_bytes``."""
+def task_batch() -> int:
+    """Within a task of a streaming query: the number of its micro-batch."""
+    return int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roll, room = 0, max_bytes
-        for batch in batches:
-            rolls = []
-            for length in pc.binary_length(batch.column("line")).to_pylist():
-                if length >= room:
-                    roll, room = roll + 1, max_bytes
-                room -= length + 1
-                rolls.append(roll)
-            yield batch.append_column("roll", pa.array(rolls, pa.int32()))
 
-    return lines.mapInArrow(number, "line string, roll int")
+def _run_all(steps: Sequence[Callable[[], object]]) -> None:
+    for step in steps:
+        step()

@@ -1,7 +1,5 @@
 """Jobs on a stream of archive rows. Rasters are reduced to counts where they are read; only headers are shuffled."""
 
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +9,12 @@ from layerwatch.functions.numbers import floor_div
 from layerwatch.functions.rasters import count_saturated, has_ids
 from layerwatch.operators.arrow import bundle, thin_repeats
 from layerwatch.operators.frames import FRAME, HISTORY, intact
-from layerwatch.operators.sequences import NARROW_SPAN, first_per_key
+from layerwatch.operators.sequences import NARROW_SPAN
 from layerwatch.operators.windows import PREDECESSORS, members_by_layer
 from layerwatch.settings import TILES_PER_LAYER, Detection
-from layerwatch.sources.feed import table_stream
+from layerwatch.streaming.change_log import read_changes, write_changes
 from layerwatch.streaming.detection import WINDOW_KEYS
-from layerwatch.streaming.job import StreamJob, drained
+from layerwatch.streaming.job import StreamJob, streamed
 from layerwatch.streaming.state import fold_by_key, stream_predecessors, tuples
 
 WINDOWS = "windows"
@@ -57,39 +55,39 @@ def slide_windows(job: StreamJob, tiles: DataFrame, span: int = NARROW_SPAN) ->
 
 def stream_layer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive through :func:`slide_windows`."""
-    return drained(slide_windows, _archive(spark, data_dir)).read(WINDOWS)
+    return streamed(slide_windows, spark, data_dir, "tile_batches").read(WINDOWS)
 
 
 def track_completion(job: StreamJob, tiles: DataFrame, settings: Detection = Detection()) -> None:
     """Keep count of each layer's frames. The state remembers a layer's tiles, so that no resend counts twice."""
-    totals = "layer int, saturated bigint, first_us bigint, last_us bigint, completed_by bigint"
     headers = thin_repeats(_headers(tiles, settings), FRAME, "arrival_id")
-    updates = fold_by_key(
+    fresh = fold_by_key(
         headers.withColumn("block", floor_div(F.col("layer"), _BLOCK_LAYERS)),
         ["print_id", "block"],
-        _complete_layers,
-        state=f"layers array<struct<{totals}, tiles array<bigint>>>",
-        output=f"{totals}, tiles int",
+        _new_frames,
+        state="layers array<bigint>, tiles array<bigint>",
+        output="number int, layer int, arrival_id bigint, saturated bigint, captured_us bigint",
     )
-    job.write_table(_LAYER_TOTALS, updates.drop("block"))
-
-
-def completion_table(job: StreamJob) -> DataFrame:
-    """Each layer's tiles, saturation and capture times as they stand, and the arrival that completed it, if any."""
-    return first_per_key(job.read(_LAYER_TOTALS), ["print_id", "layer"], F.desc("tiles")).select(
+    changes = fresh.select(
         "print_id",
         "layer",
-        "tiles",
+        F.lit(1).alias("tiles"),
         "saturated",
-        F.timestamp_micros("first_us").alias("first_captured_at"),
-        F.timestamp_micros("last_us").alias("last_captured_at"),
-        "completed_by",
+        F.timestamp_micros("captured_us").alias("first_captured_at"),
+        F.timestamp_micros("captured_us").alias("last_captured_at"),
+        F.when(F.col("number") == TILES_PER_LAYER, F.col("arrival_id")).alias("completed_by"),
     )
+    write_changes(job, _LAYER_TOTALS, changes, _layer_totals)
+
+
+def completion_table(job: StreamJob) -> DataFrame:
+    """Each layer's tiles, saturation and capture times as they stand, and the arrival that completed it, if any."""
+    return _layer_totals(read_changes(job, _LAYER_TOTALS))
 
 
 def stream_layer_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive through :func:`track_completion`."""
-    return completion_table(drained(track_completion, _archive(spark, data_dir)))
+    return completion_table(streamed(track_completion, spark, data_dir, "tile_batches"))
 
 
 def raise_alerts(job: StreamJob, tiles: DataFrame, settings: Detection = Detection()) -> None:
@@ -106,11 +104,7 @@ def raise_alerts(job: StreamJob, tiles: DataFrame, settings: Detection = Detecti
 
 def stream_saturation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive through :func:`raise_alerts`."""
-    return drained(raise_alerts, _archive(spark, data_dir)).read(ALERTS)
-
-
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_stream(spark, data_dir, "tile_batches", "arrival_id")
+    return streamed(raise_alerts, spark, data_dir, "tile_batches").read(ALERTS)
 
 
 def _headers(tiles: DataFrame, settings: Detection) -> DataFrame:
@@ -118,32 +112,27 @@ def _headers(tiles: DataFrame, settings: Detection) -> DataFrame:
     return intact(tiles).select(*FRAME, "arrival_id", *measures)
 
 
-class _Layer(NamedTuple):
-    layer: int
-    saturated: int
-    first_us: int
-    last_us: int
-    completed_by: int | None
-    tiles: list[int]
-
-
-def _complete_layers(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
-    (stored,) = state or ([],)
-    layers, changed = {known.layer: known for known in map(_Layer._make, stored)}, set()
-    arrivals = sorted(tuples(rows, "arrival_id", "layer", "tile_id", "saturated", "captured_us"))
-    for arrival_id, layer, tile_id, saturated, at in arrivals:
-        known = layers.get(layer) or _Layer(layer, 0, at, at, None, [])
-        if tile_id not in known.tiles:
-            changed.add(layer)
-            layers[layer] = known._replace(
-                saturated=known.saturated + saturated,
-                first_us=min(known.first_us, at),
-                last_us=max(known.last_us, at),
-                completed_by=arrival_id if len(known.tiles) + 1 == TILES_PER_LAYER else known.completed_by,
-                tiles=[*known.tiles, tile_id],
-            )
-    updates = [(*totals, len(tiles)) for *totals, tiles in map(layers.get, changed)]
-    return (list(map(tuple, layers.values())),), updates
+def _layer_totals(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("print_id", "layer").agg(
+        F.sum("tiles").cast("int").alias("tiles"),
+        F.sum("saturated").alias("saturated"),
+        F.min("first_captured_at").alias("first_captured_at"),
+        F.max("last_captured_at").alias("last_captured_at"),
+        F.max("completed_by").alias("completed_by"),
+    )
+
+
+def _new_frames(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
+    """Report each first arrival of a tile, with its number among those of its layer."""
+    rows, known = rows.sort_values("arrival_id"), np.array(state or [[], []], np.int64)
+    seen = np.hstack([known, [rows["layer"], rows["tile_id"]]])
+    first = np.unique(seen, axis=1, return_index=True)[1]
+    first = first[np.lexsort((first, seen[0, first]))]
+    number = np.arange(len(first)) - np.searchsorted(seen[0, first], seen[0, first]) + 1
+    is_new = first >= known.shape[1]
+    fresh = rows.iloc[first[is_new] - known.shape[1]].assign(number=number[is_new])
+    emitted = tuples(fresh, "number", "layer", "arrival_id", "saturated", "captured_us")
+    return tuple(seen[:, first].tolist()), list(emitted)
 
 
 def _find_rises(_: tuple, bundles: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:

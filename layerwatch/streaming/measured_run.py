@@ -6,14 +6,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerwatch.functions.numbers import micros_between
+from layerwatch.functions.numbers import floor_div, micros_between
 from layerwatch.operators.answers import closing_figures
 from layerwatch.operators.deviations import with_defects
-from layerwatch.settings import Detection
+from layerwatch.operators.sequences import with_position
+from layerwatch.settings import TILE_BYTES, Detection, Pacing
 from layerwatch.sinks.keyed_table import KeyedTable
 from layerwatch.sinks.snapshots import publish
-from layerwatch.sources.feed import Feed, table_feed
+from layerwatch.sources.feed import Feed, batch_bytes
 from layerwatch.sources.storage import scratch_folder
+from layerwatch.sources.tables import read_table
 from layerwatch.streaming.detection import message_windows
 from layerwatch.streaming.job import StreamJob
 
@@ -33,8 +35,8 @@ def measured_runs(spark: SparkSession, workspace: str) -> KeyedTable:
 class Run:
     """One pass of a feed through the detector. Creating the run gives it an id and a folder in the workspace.
 
-    A batch counts as fed when its file reaches the feed's inbox and as answered when the file with its answer has
-    been written, so a latency covers waiting, detection and storage.
+    A batch counts as fed when its burst is due and as answered when the file with its answer has been written, so a
+    latency covers waiting, detection and storage.
     """
 
     def __init__(self, spark: SparkSession, workspace: str, name: str = "") -> None:
@@ -44,14 +46,20 @@ class Run:
         self._history = measured_runs(spark, workspace)
         self._job = StreamJob(spark, self._folder, f"{self._folder}/checkpoint")
         self._times = {"created_at": datetime.now(timezone.utc)}
+        self._interval_s = 0
 
-    def start(self, feed: Feed, settings: Detection = Detection(), interval_s: float = 0) -> None:
-        """Feed the messages, ``interval_s`` apart per burst, and return once every one has been dealt with."""
-        self._times["started_at"] = datetime.now(timezone.utc)
-        messages = feed.stream().select("message_id", "payload", F.unix_micros(_FILE_TIME).alias("fed_us"))
-        answers = with_defects(message_windows(messages, settings), settings)
-        self._job.write_table(_ANSWERS, answers.select("print_id", "batch_id", "fed_us", "top", "centroids"))
-        self._job.replay(feed, interval_s)
+    def start(self, messages: DataFrame, pacing: Pacing, settings: Detection = Detection()) -> None:
+        """Feed the messages in their order at the given pace, and return once every one has been dealt with."""
+        places = with_position(messages.select("message_id"), ["message_id"], "position")
+        if pacing.limit is not None:
+            places = places.where(F.col("position") <= pacing.limit)
+        bursts = places.select("message_id", floor_div(F.col("position") - 1, pacing.burst_size).alias("burst"))
+        feed = Feed(messages.join(bursts.hint("shuffle_hash"), "message_id"), "burst", f"{self._folder}/feed")
+
+        answers = with_defects(message_windows(feed.stream(), settings), settings)
+        self._job.write_table(_ANSWERS, answers.select("print_id", "batch_id", "burst", "top", "centroids"))
+        self._interval_s = pacing.interval_s
+        self._times["started_at"] = datetime.fromtimestamp(self._job.replay(feed, pacing.interval_s), timezone.utc)
 
     def end(self) -> DataFrame:
         """Publish the closing figures of each print, add the run to the history and return the figures."""
@@ -71,13 +79,15 @@ class Run:
     def _answer_times(self) -> DataFrame:
         """Each message feeds its own batch and may answer another one, the top of the window that it closes."""
         events = F.expr(
-            f"""array(struct(batch_id, timestamp_micros(fed_us) AS fed_at, NULL AS stored_at),
+            f"""array(struct(batch_id, fed_at, NULL AS stored_at),
                       struct(top.seq_id AS batch_id, NULL AS fed_at, {_FILE_TIME} AS stored_at))"""
         )
         # The store's clock may be coarser than the feeder's, or lag behind it.
         answered_at = F.when(F.count("stored_at") > 0, F.greatest(F.min("stored_at"), F.min("fed_at")))
+        due = F.timestamp_seconds(self._times["started_at"].timestamp() + F.col("burst") * self._interval_s)
         return (
             self._job.read(_ANSWERS)
+            .withColumn("fed_at", due)
             .select("print_id", F.inline(events))
             .where(F.col("batch_id").isNotNull())
             .groupBy("print_id", "batch_id")
@@ -87,7 +97,7 @@ class Run:
 
 
 def end_to_end_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a measured run of the stored feed."""
+    """Make a measured run of the stored feed, sent without pauses in bursts that fill a micro-batch at most."""
     run = Run(spark, scratch_folder(spark, "runs"))
-    run.start(table_feed(spark, data_dir, "raw_messages", "message_id"))
+    run.start(read_table(spark, data_dir, "raw_messages"), Pacing(batch_bytes(spark) // TILE_BYTES, 0))
     return run.end()

@@ -1,10 +1,11 @@
 """Live views of the evaluation server's logs: progress, answer rate and overdue batches.
 
-Rows count however late they come, so no watermark can close a result. Each job instead appends the changes that a
-micro-batch makes to a table, and the matching reader folds those changes into the current state. All state is keyed
-by batch or by block of batches, never by run, and rows are combined inside each task before they are shuffled.
+Rows count however late they come, so no watermark can close a result. Each job instead keeps a table current through
+``change_log``, and the matching reader may be used while it runs. All state is keyed by block of batches, never by
+run, and rows are combined inside each task before they are shuffled.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -13,18 +14,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerwatch.functions.numbers import MICROS_PER_SECOND, floor_div, minute_start
+from layerwatch.functions.numbers import MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_div
 from layerwatch.operators.arrow import combine
 from layerwatch.operators.windows import PREDECESSORS
 from layerwatch.settings import DEFECT_QUERY
-from layerwatch.sources.feed import table_stream
-from layerwatch.streaming.job import StreamJob, drained
-from layerwatch.streaming.state import fold_by_key, tuples
+from layerwatch.streaming.change_log import read_changes, write_changes
+from layerwatch.streaming.job import StreamJob, streamed
+from layerwatch.streaming.state import fold_by_key, pack_flags, tuples, unpack_flags
 
 _CHANGES = "changes"
+_SERVER_LOGS = ("batch_dispatches", "result_posts")
 _BLOCK_BATCHES = 4096
+_WORD_BITS = 32
+_MINUTE = ("bench_id", "query_no", "minute")
 _BATCH = ("batch_id", "print_id", "tile_id", "layer")
-_ENTRY = "batch_id bigint, print_id string, tile_id bigint, layer int, due_us bigint"
 
 
 def track_progress(job: StreamJob, dispatches: DataFrame, posts: DataFrame) -> None:
@@ -42,16 +45,14 @@ def track_progress(job: StreamJob, dispatches: DataFrame, posts: DataFrame) -> N
     )
     tiles = combine(dispatches, ["bench_id", "print_id", "tile_id"]).dropDuplicates()
     new_tiles = tiles.select("bench_id", one.alias("tiles"))
-    job.write_table(_CHANGES, batches.drop("block").unionByName(new_tiles, allowMissingColumns=True).fillna(0))
+    changes = batches.drop("block").unionByName(new_tiles, allowMissingColumns=True).fillna(0)
+    write_changes(job, _CHANGES, changes, partial(_sums, keys=["bench_id"]))
 
 
 def progress_table(job: StreamJob) -> DataFrame:
     """Each run's counters as they stand, and whether it has all the answers that it can expect."""
-    totals = (F.sum(name).alias(name) for name in ("sent", "posts", "answered", "tiles"))
     return (
-        job.read(_CHANGES)
-        .groupBy("bench_id")
-        .agg(*totals)
+        _sums(read_changes(job, _CHANGES), ["bench_id"])
         .where(F.col("sent") > 0)
         .withColumn("expected", F.greatest(F.col("sent") - PREDECESSORS * F.col("tiles"), F.lit(0)))
         .withColumn("complete", F.col("answered") >= F.col("expected"))
@@ -61,43 +62,47 @@ def progress_table(job: StreamJob) -> DataFrame:
 
 def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both logs through :func:`track_progress`."""
-    return progress_table(drained(track_progress, *_server_logs(spark, data_dir)))
+    return progress_table(streamed(track_progress, spark, data_dir, *_SERVER_LOGS))
 
 
 def track_throughput(job: StreamJob, posts: DataFrame) -> None:
     """Count each run's posts and distinct batches per query and minute; a late post adds to its own minute."""
-    minute = ["bench_id", "query_no", "minute_start"]
     has_defects = F.coalesce(F.array_size("body.centroids") > 0, F.lit(False))
     timed = posts.where(F.col("received_at").isNotNull()).withColumns(
         {
-            "minute_start": minute_start("received_at"),
+            "minute": floor_div(F.unix_micros("received_at"), MICROS_PER_MINUTE),
             "posts": F.lit(1).cast("long"),
             "with_defects": has_defects.cast("long"),
         }
     )
-    counts = combine(timed, minute, posts="sum", with_defects="sum")
-    first_posts = combine(timed, [*minute, "batch_id"]).dropDuplicates()
-    batches = first_posts.select(*minute, F.lit(1).cast("long").alias("batches"))
-    job.write_table(_CHANGES, counts.unionByName(batches, allowMissingColumns=True))
+    counts = combine(timed, _MINUTE, posts="sum", with_defects="sum")
+    batches = fold_by_key(
+        combine(timed, [*_MINUTE, "batch_id"]).withColumn("block", _block()),
+        ["bench_id", "query_no", "block"],
+        _count_minutes,
+        state="words array<bigint>, bits array<bigint>",
+        output="minute bigint, batches bigint",
+    )
+    changes = counts.unionByName(batches.drop("block"), allowMissingColumns=True)
+    write_changes(job, _CHANGES, changes, partial(_sums, keys=_MINUTE))
 
 
 def throughput_table(job: StreamJob) -> DataFrame:
     """Each run's answer rate minute by minute, as it stands."""
-    return (
-        job.read(_CHANGES)
-        .groupBy("bench_id", "query_no", "minute_start")
-        .agg(
-            F.sum("posts").alias("posts"),
-            F.sum("batches").alias("batches"),
-            (F.sum("batches") / 60).alias("batches_per_second"),
-            F.sum("with_defects").alias("with_defects"),
-        )
+    return _sums(read_changes(job, _CHANGES), _MINUTE).select(
+        "bench_id",
+        "query_no",
+        F.timestamp_micros(F.col("minute") * MICROS_PER_MINUTE).alias("minute_start"),
+        "posts",
+        "batches",
+        (F.col("batches") / 60).alias("batches_per_second"),
+        "with_defects",
     )
 
 
 def stream_run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posts through :func:`track_throughput`."""
-    return throughput_table(drained(track_throughput, table_stream(spark, data_dir, "result_posts")))
+    return throughput_table(streamed(track_throughput, spark, data_dir, "result_posts"))
 
 
 def track_deadlines(job: StreamJob, dispatches: DataFrame, posts: DataFrame, allowed_s: int = 60) -> None:
@@ -115,27 +120,32 @@ def track_deadlines(job: StreamJob, dispatches: DataFrame, posts: DataFrame, all
         combined.drop("period").withColumn("block", _block()),
         ["bench_id", "block"],
         partial(_settle, allowed_us),
-        state=f"settled array<bigint>, waiting array<struct<{_ENTRY}>>, early array<struct<batch_id:bigint,at:bigint>>",
-        output=f"{_ENTRY}, change int",
+        state="sent binary, waiting array<array<bigint>>, early array<array<bigint>>",
+        output="change bigint, due_us bigint, batch_id bigint, print_id string, tile_id bigint, layer int",
     )
     due_at = F.timestamp_micros("due_us").alias("due_at")
-    job.write_table(_CHANGES, changes.select("bench_id", *_BATCH, due_at, "change"))
+    write_changes(job, _CHANGES, changes.select("bench_id", *_BATCH, due_at, "change"), _open_entries)
 
 
 def overdue_table(job: StreamJob, now: datetime | None = None) -> DataFrame:
     """The batches without a timely answer; with ``now``, only those whose time has already run out."""
-    changes = job.read(_CHANGES) if now is None else job.read(_CHANGES).where(F.col("due_at") < now)
-    entries = changes.groupBy(*(name for name in changes.columns if name != "change"))
-    return entries.agg(F.sum("change").alias("open")).where(F.col("open") > 0).drop("open")
+    entries = _open_entries(read_changes(job, _CHANGES)).drop("change")
+    return entries if now is None else entries.where(F.col("due_at") < now)
 
 
 def stream_overdue_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both logs through :func:`track_deadlines`."""
-    return overdue_table(drained(track_deadlines, *_server_logs(spark, data_dir)))
+    return overdue_table(streamed(track_deadlines, spark, data_dir, *_SERVER_LOGS))
+
 
+def _sums(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return changes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in changes.columns if name not in keys))
 
-def _server_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [table_stream(spark, data_dir, name) for name in ("batch_dispatches", "result_posts")]
+
+def _open_entries(changes: DataFrame) -> DataFrame:
+    details = (F.max(name).alias(name) for name in (*_BATCH[1:], "due_at"))
+    entries = changes.groupBy("bench_id", "batch_id").agg(*details, F.sum("change").alias("change"))
+    return entries.where(F.col("change") > 0)
 
 
 def _defect_posts(posts: DataFrame) -> DataFrame:
@@ -148,35 +158,51 @@ def _block() -> Column:
 
 def _count_batches(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
     """Mark a block's batches in two bitmaps and report by how much the counters have grown."""
-    bitmaps = state or (bytes(_BLOCK_BATCHES // 8),) * 2
-    sent, posted = (np.unpackbits(np.frombuffer(bitmap, np.uint8)) for bitmap in bitmaps)
+    sent, posted = (unpack_flags(bitmap, _BLOCK_BATCHES) for bitmap in state or (b"", b""))
     sent_before, answered_before = int(sent.sum()), int((sent & posted).sum())
     slots = rows["batch_id"].to_numpy() % _BLOCK_BATCHES
-    sent[slots[rows["sent"].to_numpy() > 0]] = 1
-    posted[slots[rows["posts"].to_numpy() > 0]] = 1
+    sent[slots[rows["sent"].to_numpy() > 0]] = True
+    posted[slots[rows["posts"].to_numpy() > 0]] = True
     growth = (int(sent.sum()) - sent_before, int(rows["posts"].sum()), int((sent & posted).sum()) - answered_before)
-    return (np.packbits(sent).tobytes(), np.packbits(posted).tobytes()), [growth]
+    return (pack_flags(sent), pack_flags(posted)), [growth]
+
+
+def _count_minutes(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
+    """Mark a block's batches in a bitmap per minute, of which only the words in use are kept; report the new ones."""
+    known, known_bits = np.array(state or [[], []], np.int64)
+    places = rows["minute"].to_numpy() * _BLOCK_BATCHES + rows["batch_id"].to_numpy() % _BLOCK_BATCHES
+    words = np.union1d(known, places // _WORD_BITS)
+    bits = np.zeros_like(words)
+    bits[np.searchsorted(words, known)] = known_bits
+    before = np.bitwise_count(bits)
+    np.bitwise_or.at(bits, np.searchsorted(words, places // _WORD_BITS), 1 << places % _WORD_BITS)
+    growth = np.column_stack([words * _WORD_BITS // _BLOCK_BATCHES, np.bitwise_count(bits) - before])
+    return (words.tolist(), bits.tolist()), growth[growth[:, 1] > 0].tolist()
 
 
-def _settle(allowed_us: int, _: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
+def _settle(allowed_us: int, key: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
     """Match a block's posts to its dispatches, and report the entries that open (+1) or close (-1).
 
-    The state has the numbers of the batches answered in time, the entries of the other dispatched batches, and the
-    times of posts that are still ahead of their dispatch.
+    The state has a bit per dispatched batch, the slots and due times of the open entries, and the slots and times of
+    posts that are still ahead of their dispatch.
     """
-    settled, waiting, early = state or ([], [], [])
-    settled, answers = set(settled), {(batch, at) for batch, at in early}
-    was_open = {entry[0]: tuple(entry) for entry in waiting}
-    entries = dict(was_open)
-    for is_post, first, last, batch, *details in tuples(rows, "is_post", "first", "last", *_BATCH):
-        if is_post:
-            answers |= {(batch, first), (batch, last)}
-        else:
-            entries[batch] = (batch, *details, first + allowed_us)
-
-    settled |= {batch for batch, at in answers if batch in entries and 0 <= entries[batch][-1] - at <= allowed_us}
-    is_open = {batch: entry for batch, entry in entries.items() if batch not in settled}
-    opened = [(*is_open[batch], 1) for batch in is_open.keys() - was_open.keys()]
-    closed = [(*was_open[batch], -1) for batch in was_open.keys() - is_open.keys()]
-    early = [(batch, at) for batch, at in answers if batch not in entries and batch not in settled]
-    return (list(settled), list(is_open.values()), early), opened + closed
+    bitmap, *stored = state or (b"", [[], []], [[], []])
+    sent, (waiting, early) = unpack_flags(bitmap, _BLOCK_BATCHES), (np.array(pairs, np.int64) for pairs in stored)
+    slots, is_post = rows["batch_id"].to_numpy() % _BLOCK_BATCHES, rows["is_post"].to_numpy()
+    dispatched = np.flatnonzero(~is_post & ~sent[slots])
+    dispatched = dispatched[np.unique(slots[dispatched], return_index=True)[1]]
+    fresh = np.array([slots[dispatched], rows["first"].to_numpy()[dispatched] + allowed_us])
+
+    is_open, due = np.zeros(_BLOCK_BATCHES, bool), np.zeros(_BLOCK_BATCHES, np.int64)
+    for slot, time in (waiting, fresh):
+        sent[slot], is_open[slot], due[slot] = True, True, time
+    posts = np.hstack([early, *(np.array([slots, rows[end]])[:, is_post] for end in ("first", "last"))])
+    spare = due[posts[0]] - posts[1]
+    is_open[posts[0, (spare >= 0) & (spare <= allowed_us)]] = False
+
+    stays_open = is_open[fresh[0]]
+    opened = rows.iloc[dispatched[stays_open]].assign(change=1, due=fresh[1, stays_open])
+    closed = key[-1] * _BLOCK_BATCHES + waiting[0, ~is_open[waiting[0]]]
+    changes = [*tuples(opened, "change", "due", *_BATCH), *((-1, None, batch, None, None, None) for batch in closed)]
+    waiting, early = np.array([np.flatnonzero(is_open), due[is_open]]), np.unique(posts[:, ~sent[posts[0]]], axis=1)
+    return (pack_flags(sent), waiting.tolist(), early.tolist()), changes

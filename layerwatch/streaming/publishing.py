@@ -1,10 +1,13 @@
 """Publishing all three answers from one pass over the feed."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from typing import Protocol
 
 import pyarrow as pa
+import pyarrow.fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,11 @@ from layerwatch.functions.points import ranking
 from layerwatch.operators.arrow import records
 from layerwatch.operators.deviations import with_defects
 from layerwatch.settings import Detection
-from layerwatch.sources.feed import table_feed
-from layerwatch.streaming.detection import message_windows
-from layerwatch.streaming.job import StreamJob
+from layerwatch.sources.storage import Location
+from layerwatch.streaming.detection import MESSAGE, message_windows
+from layerwatch.streaming.job import StreamJob, streamed, task_batch
+
+OUTBOX = "outbox"
 
 _CHANNELS = "channels"
 _ATTEMPTS = 2
@@ -24,18 +29,49 @@ _ATTEMPTS = 2
 class Publisher(Protocol):
     """A connection to a message broker."""
 
-    def send(self, channel: str, message_id: int, line: str) -> None:
-        """Publish a line. A task that is run again sends the same channel and id, which must then be ignored."""
+    def send(self, channel: str, key: str, line: str) -> None:
+        """Publish a line. A task that is run again sends the same channel and key, which must then be ignored."""
 
     def close(self) -> None:
         """Release the connection."""
 
 
+class FolderBroker:
+    """Stands in for a broker: publishes JSON records of ``key`` and ``line`` to one shared folder per channel.
+
+    Calling it connects. Files are named after the micro-batch, the task and the task's connection, so work that is
+    repeated replaces what it wrote before.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._uri = Location(spark, folder).uri()
+        self._connections = 0
+        self._files: dict[str, pa.NativeFile] = {}
+
+    def __call__(self) -> Publisher:
+        self._connections += 1
+        return self
+
+    def send(self, channel: str, key: str, line: str) -> None:
+        """Append a record to this connection's file for the channel."""
+        if channel not in self._files:
+            store, root = pyarrow.fs.FileSystem.from_uri(self._uri)
+            name = f"{task_batch()}-{TaskContext.get().partitionId()}-{self._connections}.jsonl"
+            store.create_dir(f"{root}/{channel}")
+            self._files[channel] = store.open_output_stream(f"{root}/{channel}/{name}")
+        self._files[channel].write(json.dumps({"key": key, "line": line}).encode() + b"\n")
+
+    def close(self) -> None:
+        """Finish the connection's files."""
+        while self._files:
+            self._files.popitem()[1].close()
+
+
 def channel_lines(messages: DataFrame, settings: Detection = Detection()) -> DataFrame:
     """A saturation line for every readable message, and a rank line and a centroid line for every window."""
 
     def entry(channel: Channel, line: Column, due: Column) -> Column:
-        fields = F.lit(channel.name).alias("channel"), "message_id", "seq_id", "print_id", "tile_id", line.alias("line")
+        fields = F.lit(channel.name).alias("channel"), *MESSAGE, "seq_id", "print_id", "tile_id", line.alias("line")
         return F.when(due, F.struct(*fields))
 
     analysed = with_defects(message_windows(messages, settings), settings).withColumnRenamed("batch_id", "seq_id")
@@ -45,7 +81,7 @@ def channel_lines(messages: DataFrame, settings: Detection = Detection()) -> Dat
         entry(RANK, rank_line(ranking(F.col("points"))), F.col("is_full")),
         entry(CENTROID, centroid_line(F.col("centroids")), F.col("is_full")),
     )
-    tops = analysed.select("message_id", own, "is_full", "top.*", "points", "centroids")
+    tops = analysed.select(*MESSAGE, own, "is_full", "top.*", "points", "centroids")
     return tops.select(F.inline(F.array_compact(entries)))
 
 
@@ -59,8 +95,10 @@ def send_lines(lines: DataFrame, connect: Callable[[], Publisher]) -> DataFrame:
         sender = _RetryingSender(connect)
         try:
             for batch in batches:
-                errors = [sender.send(*row) for row in records(batch, "channel", "message_id", "line")]
+                rows = records(batch, "channel", *MESSAGE, "line")
+                errors = [sender.send(channel, f"{partition}/{number}", line) for channel, partition, number, line in rows]
                 yield batch.append_column("error", pa.array(errors, pa.string()))
+            sender.finish()
         finally:
             sender.disconnect()
 
@@ -73,10 +111,9 @@ def publish_answers(
     settings: Detection = Detection(),
     connect: Callable[[], Publisher] | None = None,
 ) -> None:
-    """Write every line to its channel's folder and, if ``connect`` is given, send it to a broker as well."""
-    lines = channel_lines(messages, settings)
-    sent = send_lines(lines, connect) if connect else lines.withColumn("error", F.lit(None).cast("string"))
-    job.write_table(_CHANNELS, sent, ["channel"])
+    """Publish every line, by default to the job's folder ``outbox``, and keep a record of how each one fared."""
+    connect = connect or FolderBroker(job.spark, f"{job.output}/{OUTBOX}")
+    job.write_table(_CHANNELS, send_lines(channel_lines(messages, settings), connect), ["channel"])
 
 
 def published_lines(job: StreamJob) -> DataFrame:
@@ -90,13 +127,11 @@ def failed_lines(job: StreamJob) -> DataFrame:
     return job.read(_CHANNELS).where(F.col("error").isNotNull())
 
 
-def resumable_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed through :func:`publish_answers`, stopping halfway and resuming from the checkpoint."""
-    feed, job = table_feed(spark, data_dir, "raw_messages", "message_id"), StreamJob.in_scratch(spark, "publish")
-    publish_answers(job, feed.stream())
-    job.replay(feed, leave=feed.pending // 2)
-    job.replay(feed)
-    return published_lines(job)
+def resumable_publish_job(
+    spark: SparkSession, data_dir: str, connect: Callable[[], Publisher] | None = None
+) -> DataFrame:
+    """Stream the stored feed through :func:`publish_answers`, stopping on the way and resuming from the checkpoint."""
+    return published_lines(streamed(publish_answers, spark, data_dir, "raw_messages", connect=connect))
 
 
 class _RetryingSender:
@@ -104,19 +139,23 @@ class _RetryingSender:
         self._connect = connect
         self._publisher: Publisher | None = None
 
-    def send(self, channel: str, message_id: int, line: str) -> str | None:
+    def send(self, channel: str, key: str, line: str) -> str | None:
         for _ in range(_ATTEMPTS):
             try:
                 self._publisher = self._publisher or self._connect()
-                self._publisher.send(channel, message_id, line)
+                self._publisher.send(channel, key, line)
                 return None
             except Exception as failure:
                 error = repr(failure)
                 self.disconnect()
         return error
 
-    def disconnect(self) -> None:
+    def finish(self) -> None:
+        """Close the connection. If that fails, lines may not have been delivered, so the task must fail too."""
         publisher, self._publisher = self._publisher, None
         if publisher:
-            with suppress(Exception):
-                publisher.close()
+            publisher.close()
+
+    def disconnect(self) -> None:
+        with suppress(Exception):
+            self.finish()

@@ -3,19 +3,24 @@
 A late frame slots in between earlier ones and changes up to three windows. Only frames next to a gap can be needed
 again, so only those keep their pixels in the state. A tile's history is cut into blocks of layers, each with its own
 state, which handles the windows inside it. The first two and last two frames of each block are passed on to a
-second query, which handles the few windows that span the seams between blocks.
+second query, which handles the few windows that span the seams between blocks. There the same idea repeats: the
+seams within a stretch of blocks share a state, the seams between stretches one of the next level, and so on. No
+state holds more than the ends of a fixed number of parts, however tall the tile.
 
-Every change of a window is appended with a revision number, a window that has ceased to exist as a row without a
-count. The current table is the latest revision of each window.
+Every change of a window is logged with a revision number, a window that has ceased to exist as a row without a
+count. The current table is the latest revision of each window; its snapshots hold no images.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from operator import mul
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +30,15 @@ from layerwatch.operators.frames import FRAME, HISTORY, packed_tiles
 from layerwatch.operators.sequences import first_per_key
 from layerwatch.operators.windows import PREDECESSORS
 from layerwatch.settings import Detection
-from layerwatch.sources.feed import table_stream
-from layerwatch.streaming.job import StreamJob, drained
+from layerwatch.streaming.change_log import read_changes, write_changes
+from layerwatch.streaming.job import StreamJob, streamed
 from layerwatch.streaming.state import fold_by_key, tuples
 
 BLOCK_LAYERS = 64
 
+SEAM_PARTS = (16, 128, 128)
+"""How many parts of the level below share a state at each level of seams. One last level joins all that remain."""
+
 _BLOCK_CHANGES, _SEAM_CHANGES = "block_changes", "seam_changes"
 _STATE = "revision bigint, frames array<struct<layer:int,height:int,width:int,pixels:binary>>"
 _CHANGE = "layer int, height int, width int, pixels binary, revision bigint, layers array<int>, images array<binary>"
@@ -56,7 +64,11 @@ class Change(NamedTuple):
 
 
 def repair_windows(
-    job: StreamJob, tiles: DataFrame, settings: Detection = Detection(), span: int = BLOCK_LAYERS
+    job: StreamJob,
+    tiles: DataFrame,
+    settings: Detection = Detection(),
+    span: int = BLOCK_LAYERS,
+    seam_parts: Sequence[int] = SEAM_PARTS,
 ) -> None:
     """Record the windows that each micro-batch creates, changes or ends."""
 
@@ -66,24 +78,35 @@ def repair_windows(
 
     blocked = packed_tiles(tiles, settings).withColumn("block", floor_div(F.col("layer"), span))
     inside = fold_by_key(blocked, [*HISTORY, "block"], partial(update_block, span), _STATE, _CHANGE)
-    job.write_table(_BLOCK_CHANGES, counted(inside))
+    write_changes(job, _BLOCK_CHANGES, counted(inside).withColumn("span", F.lit(1).cast("long")), _latest_revisions)
+
     ends = job.follow(_BLOCK_CHANGES).where(F.col("pixels").isNotNull()).select(*HISTORY, *_Frame._fields)
-    job.write_table(_SEAM_CHANGES, counted(fold_by_key(ends, HISTORY, partial(update_seams, span), _STATE, _CHANGE)))
+    routed = _to_seams(ends, list(accumulate(seam_parts, mul, initial=span)))
+    across = fold_by_key(routed, [*HISTORY, "block", "span"], update_seams, _STATE, _CHANGE)
+    write_changes(job, _SEAM_CHANGES, counted(across), _latest_revisions)
 
 
 def window_table(job: StreamJob) -> DataFrame:
     """The outlier count and the greatest deviation of every window over the frames seen so far."""
-    within = job.read(_BLOCK_CHANGES).where(F.col("revision").isNotNull()).withColumn("on_seam", F.lit(False))
-    changes = within.unionByName(job.read(_SEAM_CHANGES).withColumn("on_seam", F.lit(True)))
-    # Frames are only ever added, so a window that has come to lie within one block stays there.
-    current = first_per_key(changes, FRAME, "on_seam", F.desc("revision"))
+    current = _latest_revisions(read_changes(job, _BLOCK_CHANGES).unionByName(read_changes(job, _SEAM_CHANGES)))
     return current.where(F.col("outliers").isNotNull()).select(*FRAME, "layers", "outliers", "max_deviation")
 
 
 def stream_late_tile_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive through :func:`repair_windows`."""
-    tiles = table_stream(spark, data_dir, "tile_batches", "arrival_id")
-    return window_table(drained(repair_windows, tiles))
+    return window_table(streamed(repair_windows, spark, data_dir, "tile_batches"))
+
+
+def seam_routes(frames: pd.DataFrame, spans: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each level of seams: the rows that it needs, the block whose state each goes to, and the span of its parts.
+
+    A frame with two others on either side within its part cannot be at that part's ends, and is left out.
+    """
+    layers = frames["layer"].astype("int64")
+    for span, block_span in pairwise([*spans, None]):
+        part = layers.groupby([*(frames[key] for key in HISTORY), layers // span])
+        rows = np.flatnonzero(np.minimum(part.rank("dense"), part.rank("dense", ascending=False)) <= PREDECESSORS)
+        yield rows, layers.to_numpy()[rows] // block_span if block_span else np.zeros_like(rows), span
 
 
 def update_block(span: int, key: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[Change]]:
@@ -100,10 +123,11 @@ def update_block(span: int, key: tuple, rows: pd.DataFrame, state: tuple | None)
     return (revision, _shed_pixels(frames, gaps)), changes + passed_on
 
 
-def update_seams(span: int, _: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[Change]]:
-    """Take in frames from the ends of a tile's blocks, in any order; report the windows across seams that changed."""
+def update_seams(key: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[Change]]:
+    """Take in frames from the ends of some parts, in any order; report the windows across their seams that changed."""
+    *_, span = key
     revision, frames, fresh = _slot_in(state, tuples(rows, *_Frame._fields))
-    # Later arrivals may have pushed a frame away from the ends of its block.
+    # Later arrivals may have pushed a frame away from the ends of its part.
     frames = [frame for frame, rank in zip(frames, _ranks_in_block(frames, span)) if min(rank) < PREDECESSORS]
     ranks = _ranks_in_block(frames, span)
     tops = [place for place, (below, _) in enumerate(ranks) if below < PREDECESSORS]
@@ -116,6 +140,21 @@ def update_seams(span: int, _: tuple, rows: pd.DataFrame, state: tuple | None) -
     return (revision, _shed_pixels(frames, [True, *gaps, True])), changes
 
 
+def _to_seams(ends: DataFrame, spans: Sequence[int]) -> DataFrame:
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, blocks, span in seam_routes(batch.select(list(FRAME)).to_pandas(), spans):
+                routed = batch.take(rows).append_column("block", pa.array(blocks))
+                yield routed.append_column("span", pa.repeat(span, len(rows)))
+
+    return ends.mapInArrow(route, ends.schema.toNullable().add("block", "long").add("span", "long"))
+
+
+def _latest_revisions(changes: DataFrame) -> DataFrame:
+    # Frames are only ever added, so a window that has come to lie within a narrower span stays there.
+    return first_per_key(changes.where(F.col("revision").isNotNull()), FRAME, "span", F.desc("revision"))
+
+
 def _slot_in(state: tuple | None, arrivals: Iterable[Sequence]) -> tuple[int, list[_Frame], set[int]]:
     """The next revision, all frames in layer order, and the layers that are new. A known layer keeps its frame."""
     revision, stored = state or (0, [])

@@ -1,41 +1,47 @@
-"""Replaying archived prints into a stream in paced bursts."""
+"""Replaying archived prints in paced bursts: as they are, or as a binary topic feed for the live detector."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerwatch.functions.numbers import floor_div
+from layerwatch.functions.lines import CENTROID, centroid_line
+from layerwatch.functions.numbers import MICROS_PER_SECOND, floor_div, micros_between
+from layerwatch.operators.answers import closing_figures
+from layerwatch.operators.deviations import with_defects
 from layerwatch.operators.frames import with_arrival_details
-from layerwatch.operators.sequences import with_totals
-from layerwatch.settings import Pacing
-from layerwatch.sources.feed import Feed
+from layerwatch.operators.messages import encode_tiles, why_unsendable
+from layerwatch.operators.sequences import with_position, with_totals
+from layerwatch.settings import Detection, Pacing
+from layerwatch.sinks.snapshots import publish
+from layerwatch.sources.feed import Feed, as_messages
 from layerwatch.sources.storage import scratch_folder
 from layerwatch.sources.tables import read_table
+from layerwatch.streaming.detection import message_windows
 from layerwatch.streaming.job import StreamJob
+from layerwatch.streaming.line_log import TIMED_RESULTS, write_answers
 
 RECEIVED = "received"
+TOPIC = "raw-batch"
 
 
-def replay_schedule(tiles: DataFrame, pacing: Pacing) -> DataFrame:
-    """The rows to send, unchanged and once per arrival, with ``position`` in the print, ``burst`` and ``due_s``.
+def replay_times(tiles: DataFrame, pacing: Pacing) -> DataFrame:
+    """For each ``arrival_id`` to send: its ``position`` in the print, its ``burst`` and ``due_s``.
 
-    Each print is a run of its own, and all runs start together. Positions are worked out on the ids alone.
+    Each print is a run of its own, and all runs start together.
     """
-    named = tiles.where(F.col("print_id").isNotNull())
-    ids = named.select("print_id", "arrival_id").distinct()
+    ids = tiles.where(F.col("print_id").isNotNull()).select("print_id", "arrival_id").distinct()
     places = with_totals(ids, ["print_id"], ["arrival_id"], before={"position": (F.sum, F.lit(1))})
     if pacing.limit is not None:
         places = places.where(F.col("position") < pacing.limit)
     burst = floor_div(F.col("position"), pacing.burst_size)
-    times = places.select("arrival_id", "position", burst.alias("burst"), (burst * pacing.interval_s).alias("due_s"))
-    return with_arrival_details(named, times)
+    return places.select("arrival_id", "position", burst.alias("burst"), (burst * pacing.interval_s).alias("due_s"))
 
 
 def replay_prints(job: StreamJob, tiles: DataFrame, feed_folder: str, pacing: Pacing, wait: bool = True) -> None:
-    """Send the bursts to ``inbox`` in the feed folder, and log in the table ``received`` what a stream finds there.
+    """Send the rows, unchanged, to the feed folder, and log in the table ``received`` what a stream finds there.
 
     Without ``wait``, every burst is due at once; they are still delivered in their order.
     """
-    feed = Feed.by_burst(replay_schedule(tiles, pacing), "burst", feed_folder)
+    feed = Feed(with_arrival_details(tiles, replay_times(tiles, pacing)), "burst", feed_folder)
     timing = (F.col(name).cast("int").alias(name) for name in ("position", "burst", "due_s"))
     pixels = F.array_size("raster").alias("pixels")
     job.write_table(RECEIVED, feed.stream().select("arrival_id", "print_id", *timing, pixels))
@@ -44,6 +50,79 @@ def replay_prints(job: StreamJob, tiles: DataFrame, feed_folder: str, pacing: Pa
 
 def paced_replay_job(spark: SparkSession, data_dir: str, pacing: Pacing = Pacing(16, 15, limit=500)) -> DataFrame:
     """Replay the archive a layer's worth of tiles at a time, without really waiting between bursts."""
-    job = StreamJob.in_scratch(spark, "replay")
-    replay_prints(job, read_table(spark, data_dir, "tile_batches"), scratch_folder(spark, "feed"), pacing, wait=False)
+    folder = scratch_folder(spark, "replay")
+    job = StreamJob.in_folder(spark, folder)
+    replay_prints(job, read_table(spark, data_dir, "tile_batches"), f"{folder}/feed", pacing, wait=False)
     return job.read(RECEIVED)
+
+
+def topic_feed(tiles: DataFrame, feed_folder: str, pacing: Pacing) -> tuple[Feed, DataFrame]:
+    """Stage the archive as the records of a topic with one partition; no broker is needed.
+
+    Returns the feed and its schedule: each record's ``offset``, ``arrival_id`` and ``burst``. The feed folder also
+    gets that ``schedule``, and a ``quarantine`` with the rows that no message can carry and the reason.
+    """
+    judged = tiles.withColumn("reason", why_unsendable())
+    publish(judged.where(F.col("reason").isNotNull()).dropDuplicates(["arrival_id"]), f"{feed_folder}/quarantine")
+
+    times = replay_times(judged.where(F.col("reason").isNull()), pacing).select("arrival_id", "burst")
+    numbered = with_position(times, ["burst", "arrival_id"], "offset").withColumn("offset", F.col("offset") - 1)
+    schedule = publish(numbered, f"{feed_folder}/schedule")
+    records = encode_tiles(with_arrival_details(tiles, schedule)).select(
+        F.lit(TOPIC).alias("topic"),
+        F.lit(0).alias("partition"),
+        "offset",
+        F.col("captured_at").alias("timestamp"),
+        F.col("payload").alias("value"),
+        "burst",
+    )
+    return Feed(records, "burst", feed_folder), schedule
+
+
+def send_prints(job: StreamJob, tiles: DataFrame, feed_folder: str, pacing: Pacing, wait: bool = True) -> None:
+    """Send the archive as topic records to the feed folder, for detectors that read it as ``replay:<folder>``."""
+    job.replay(topic_feed(tiles, feed_folder, pacing)[0], pacing.interval_s if wait else 0)
+
+
+def replay_into_detector(
+    job: StreamJob,
+    tiles: DataFrame,
+    feed_folder: str,
+    pacing: Pacing,
+    wait: bool = True,
+    settings: Detection = Detection(),
+) -> DataFrame:
+    """Replay the archive through a topic feed into the running detector, which publishes each line at once.
+
+    Publishes ``report``, the throughput and latencies of each print, and returns every message with the answer to the
+    window that it closed, if any. Latency counts from when a burst was due, so it includes any time spent queueing.
+    """
+    feed, schedule = topic_feed(tiles, feed_folder, pacing)
+    found = with_defects(message_windows(as_messages(feed.stream()), settings), settings)
+    answers = found.select("message_id", "print_id", "tile_id", "top.seq_id", "top.saturated", "centroids")
+    answered = F.col("centroids").isNotNull()
+    write_answers(job, answers.withColumn("line", F.when(answered, centroid_line(F.col("centroids")))), CENTROID)
+
+    interval_s = pacing.interval_s if wait else 0
+    sent_at = F.timestamp_seconds(job.replay(feed, interval_s) + F.col("burst") * interval_s)
+    # The store's clock may be coarser than the sender's, or lag behind it.
+    times = {"sent_at": sent_at, "answered_at": F.when(answered, F.greatest("published_at", sent_at))}
+    timed = job.read(TIMED_RESULTS).join(schedule, F.col("message_id") == F.col("offset")).withColumns(times)
+    timed = timed.withColumn("latency_us", micros_between("sent_at", "answered_at"))
+    publish(closing_figures(timed, ["print_id"]), f"{job.output}/report")
+    return timed.select(
+        "arrival_id",
+        "print_id",
+        "tile_id",
+        F.col("burst").cast("int"),
+        "seq_id",
+        "saturated",
+        "centroids",
+        (F.col("latency_us") / MICROS_PER_SECOND).alias("latency_s"),
+    )
+
+
+def replay_detection_job(spark: SparkSession, data_dir: str, pacing: Pacing = Pacing(16, 15)) -> DataFrame:
+    """Run the archive through :func:`replay_into_detector`, without really waiting between bursts."""
+    folder, tiles = scratch_folder(spark, "replay-detection"), read_table(spark, data_dir, "tile_batches")
+    return replay_into_detector(StreamJob.in_folder(spark, folder), tiles, f"{folder}/feed", pacing, wait=False)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructField, StructType
 
 from layerwatch.functions.numbers import floor_div
+from layerwatch.sources.feed import batch_bytes
 
 Fold = Callable[[tuple, pd.DataFrame, tuple | None], tuple[tuple, list[tuple]]]
 """Takes a key, its rows of one micro-batch in no order, and its state if any; returns the new state and new rows."""
@@ -21,9 +22,17 @@ Fold = Callable[[tuple, pd.DataFrame, tuple | None], tuple[tuple, list[tuple]]]
 _LANES = 16
 """Groups that the keys of one block are hashed into, so that keys with few rows share a call to Python."""
 
-_WIDENING = 64
+_WIDENING = 32
 """How much wider the blocks of each level are than those of the level before."""
 
+_TASK_BYTES = 32 * 2**20
+"""How much of a full micro-batch may reach the state of one key."""
+
+_OUTPUT_BYTES = 4 * 2**20
+"""Input bytes that are turned into output at a time."""
+
+ANY_ORDER_SETTING = "spark.layerwatch.acceptAnyOrder"
+
 
 def fold_by_key(stream: DataFrame, keys: Sequence[str], step: Fold, state: str, output: str) -> DataFrame:
     """Run ``step`` for every key of every micro-batch; the result has the keys and the ``output`` columns.
@@ -50,6 +59,16 @@ def tuples(rows: pd.DataFrame, *columns: str) -> Iterator[tuple]:
     return zip(*(rows[name].tolist() for name in columns))
 
 
+def unpack_flags(bitmap: bytes, count: int) -> np.ndarray:
+    """A bitmap in a state as ``count`` booleans; the empty bitmap has none set."""
+    return np.unpackbits(np.frombuffer(bitmap or b"\0", np.uint8), count=count).astype(bool)
+
+
+def pack_flags(flags: np.ndarray) -> bytes:
+    """Booleans as a bitmap for a state."""
+    return np.packbits(flags).tobytes()
+
+
 def stream_predecessors(
     stream: DataFrame, keys: Sequence[str], order: str, carry: Sequence[str], count: int, span: int
 ) -> DataFrame:
@@ -60,7 +79,8 @@ def stream_predecessors(
     the key's state, which holds the key's ``count`` latest rows. On a large cluster even those would be too many
     for one task, so they are first reduced in the same way with wider blocks.
 
-    Rows follow one another by micro-batch and then by ``order``. Neighbours that are equal in it count once.
+    Neighbours that are equal in ``order`` count once. If a key's order runs backwards from one micro-batch to the
+    next, the query fails rather than form wrong windows, unless the session sets ``spark.layerwatch.acceptAnyOrder``.
     """
     carried = [order, *carry]
     own = [name for name in stream.columns if name not in keys]
@@ -70,6 +90,7 @@ def stream_predecessors(
     rows = stream.select(*keys, *own)
     schema = StructType(rows.schema.fields + lagged).toNullable()
     names = schema.names
+    any_order = stream.sparkSession.conf.get(ANY_ORDER_SETTING, "false").lower() == "true"
 
     def in_order(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places of the block's distinct rows by key and order, and which of them begin and end their key."""
@@ -79,30 +100,33 @@ def stream_predecessors(
         is_head = _differs(ids.drop_columns(order).take(places), count)
         return places, is_head, np.roll(is_head, -count)
 
-    def inner_rows(block: pa.Table) -> pa.Table:
+    def inner_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches).combine_chunks()
         places, is_head, _ = in_order(block)
         inner = np.flatnonzero(block.column("_unresolved").to_numpy()[places] & ~is_head)
-        earlier = [block.column(name).take(places[inner - back]) for back in range(1, count + 1) for name in carried]
-        return pa.table(block.select([*keys, *own]).take(places[inner]).columns + earlier, names)
+        for some in np.array_split(inner, 1 + block.nbytes // _OUTPUT_BYTES):
+            earlier = [block.column(name).take(places[some - back]) for back in range(1, count + 1) for name in carried]
+            yield from pa.table(block.select([*keys, *own]).take(places[some]).columns + earlier, names).to_batches()
 
     def end_rows(block: pa.Table) -> pa.Table:
         places, is_head, is_tail = in_order(block)
         unresolved, is_end = block.column("_unresolved").to_numpy()[places] & is_head, is_head | is_tail
         return block.select([*keys, *own]).take(places[is_end]).append_column("_unresolved", [unresolved[is_end]])
 
-    def join_ends(_: tuple, ends: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
+    def join_ends(key: tuple, ends: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
         latest = list(state[0]) if state else [(None,) * len(carried)] * count
         emitted = []
         for position, unresolved, *values in sorted(tuples(ends, order, "_unresolved", *own)):
             if all(position != earlier[0] for earlier in latest):
+                if not any_order and latest[0][0] is not None and position < latest[0][0]:
+                    raise ValueError(f"{order} {position} of {key} came after {latest[0][0]}; see {ANY_ORDER_SETTING}")
                 if unresolved:
                     emitted.append((*values, *(value for earlier in latest for value in earlier)))
                 latest = [tuple(values[own.index(name)] for name in carried), *latest[:-1]]
         return (latest,), emitted
 
     resolved, pending = [], rows.withColumn("_unresolved", F.lit(True))
-    cores = stream.sparkSession.sparkContext.defaultParallelism
-    for level in range(max(1, math.ceil(math.log(cores, _WIDENING)))):
+    for level in range(max(1, math.ceil(math.log(batch_bytes(stream.sparkSession) / _TASK_BYTES, _WIDENING)))):
         width, lanes = span * _WIDENING**level, _LANES * _WIDENING**level
         grouping = {"_block": floor_div(F.col(order), width), "_lane": F.pmod(F.xxhash64(*keys), F.lit(lanes))}
         blocks = pending.withColumns(grouping).groupBy(*grouping)

@@ -1,5 +1,6 @@
 """Jobs that listen to the result channels without reordering them."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,8 @@ from layerwatch.functions.numbers import floor_div
 from layerwatch.operators.arrow import thin_repeats
 from layerwatch.operators.channels import RESULT, heard_on, line_verdict, valid_results
 from layerwatch.settings import DEFECT_QUERY
-from layerwatch.sources.feed import table_stream
-from layerwatch.streaming.job import StreamJob, drained
-from layerwatch.streaming.state import fold_by_key, tuples
+from layerwatch.streaming.job import StreamJob, streamed
+from layerwatch.streaming.state import fold_by_key, pack_flags, unpack_flags
 
 MATCHES = "matches"
 
@@ -60,23 +60,27 @@ def rejected_lines(job: StreamJob) -> DataFrame:
 
 def forward_result_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the channel log through :func:`forward_payloads`."""
-    messages = table_stream(spark, data_dir, "channel_messages", "line_id")
-    return outbox(drained(forward_payloads, messages)).drop("address")
+    return outbox(streamed(forward_payloads, spark, data_dir, "channel_messages")).drop("address")
 
 
 def match_answers(job: StreamJob, messages: DataFrame) -> None:
     """Append a batch to ``matches`` once all three channels have answered it, with the lags behind the saturation line.
 
     Two stream joins would have to keep every line for ever, as lines may be any time apart. This keeps a line only
-    until its batch is matched, and afterwards only the batch's number.
+    until its batch is matched, and afterwards only one bit.
     """
     on_saturation = F.when(F.col("channel") == SATURATION.name, F.col("line")).alias("line")
     heard = valid_results(messages).select(*RESULT, "line_id", F.unix_micros("received_at").alias("at"), on_saturation)
+    channel = F.array_position(F.lit([channel.name for channel in CHANNELS]), F.col("channel")) - 1
+    position = {
+        "block": floor_div(F.col("seq_id"), _BLOCK_BATCHES),
+        "place": F.pmod("seq_id", F.lit(_BLOCK_BATCHES)) * len(CHANNELS) + channel,
+    }
     matches = fold_by_key(
-        thin_repeats(heard, RESULT, "line_id").withColumn("block", floor_div(F.col("seq_id"), _BLOCK_BATCHES)),
+        thin_repeats(heard, RESULT, "line_id").withColumns(position).drop("seq_id", "channel"),
         ["bench_id", "block"],
         _match,
-        state="matched array<bigint>, waiting array<struct<seq_id:bigint,channel:string,at:bigint,line:string>>",
+        state="matched binary, places array<bigint>, times array<bigint>, lines array<string>",
         output="line string, rank_lag_us bigint, centroid_lag_us bigint",
     )
     fields = SATURATION.parse(F.col("line"))
@@ -85,21 +89,23 @@ def match_answers(job: StreamJob, messages: DataFrame) -> None:
 
 def stream_channel_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the channel log through :func:`match_answers`."""
-    return drained(match_answers, table_stream(spark, data_dir, "channel_messages", "line_id")).read(MATCHES)
+    return streamed(match_answers, spark, data_dir, "channel_messages").read(MATCHES)
 
 
 def _match(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
-    matched, waiting = state or ([], [])
-    arrivals = (entry for _, *entry in sorted(tuples(rows, "line_id", "seq_id", "channel", "at", "line")))
-    done, heard = set(matched), {}
-    for number, channel, at, line in (*waiting, *arrivals):
-        if number not in done:
-            heard.setdefault(number, {}).setdefault(channel, (at, line))
-
-    complete = [number for number, answers in heard.items() if len(answers) == len(CHANNELS)]
-    emitted = []
-    for answers in map(heard.pop, complete):
-        (counted_at, line), (ranked_at, _), (clustered_at, _) = (answers[channel.name] for channel in CHANNELS)
-        emitted.append((line, ranked_at - counted_at, clustered_at - counted_at))
-    waiting = [(number, channel, *first) for number, answers in heard.items() for channel, first in answers.items()]
-    return ([*matched, *complete], waiting), emitted
+    """A block has one place per batch and channel, which the first line to arrive takes."""
+    bitmap, *waiting = state or (b"", [], [], [])
+    by_arrival, kinds = np.argsort(rows["line_id"].to_numpy()), {"place": np.int64, "at": np.int64, "line": object}
+    place, at, line = (
+        np.concatenate([np.array(earlier, kind), rows[name].to_numpy(kind)[by_arrival]])
+        for earlier, (name, kind) in zip(waiting, kinds.items())
+    )
+    matched, batch = unpack_flags(bitmap, _BLOCK_BATCHES), place // len(CHANNELS)
+    first = np.unique(place, return_index=True)[1]
+    first = first[~matched[batch[first]]]
+    complete = np.bincount(batch[first], minlength=_BLOCK_BATCHES) == len(CHANNELS)
+    ready, rest = first[complete[batch[first]]], first[~complete[batch[first]]]
+
+    counted, ranked, clustered = ready.reshape(-1, len(CHANNELS)).T
+    emitted = zip(line[counted], (at[ranked] - at[counted]).tolist(), (at[clustered] - at[counted]).tolist())
+    return (pack_flags(matched | complete), *(column[rest].tolist() for column in (place, at, line))), list(emitted)

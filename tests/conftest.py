@@ -37,7 +37,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def stored_tables():
-    """Gives the folder of the stored tables of a scale."""
+    """Gives the folder of the stored tables of a scale. Tests that need them are skipped if there are none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of stored tables")
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -48,9 +50,11 @@ def made_up_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session", params=["made_up", "stored"])
-def data_dir(request, made_up_dir, stored_tables):
+def data_dir(request, made_up_dir):
     """Runs a test once on the made-up tables and once on the stored ones."""
-    return made_up_dir if request.param == "made_up" else stored_tables(request.config.getoption("--scale"))
+    if request.param == "made_up":
+        return made_up_dir
+    return request.getfixturevalue("stored_tables")(request.config.getoption("--scale"))
 
 
 @pytest.fixture

@@ -38,7 +38,7 @@ def test_a_stream_job_runs_once_over_a_folder(spark, made_up_dir, tmp_path):
     read_table(spark, made_up_dir, "raw_messages").write.parquet(f"{tmp_path}/feed")
     locations = [f"--{name}={tmp_path}/{name}" for name in ("feed", "output", "checkpoint")]
     cli.main(["detect", *locations, "--window-key=tile", "--saturation-limit=60000", "--once"])
-    found = spark.read.parquet(f"{tmp_path}/output/results").select("message_id", "saturated").collect()
+    found = spark.read.json(f"{tmp_path}/output/answers/shelf=results").select("message_id", "saturated").collect()
     expected = naive.live_windows(made_up_dir, ("tile_id",), 60000)
     assert sorted(found) == [(window["message_id"], window["saturated"]) for window in expected]
 
@@ -56,13 +56,27 @@ def test_posts_are_merged_into_a_store(spark, made_up_dir, tmp_path):
 
 def test_a_replay_ends_at_its_limit(spark, made_up_dir, tmp_path):
     tiles = table_path(made_up_dir, "tile_batches")
-    cli.main(["replay", f"--tiles={tiles}", f"--output={tmp_path}", "--burst-size=2", "--limit=3", "--no-wait"])
+    cli.main(["replay-rows", f"--tiles={tiles}", f"--output={tmp_path}", "--burst-size=2", "--limit=3", "--no-wait"])
     received = spark.read.parquet(f"{tmp_path}/received").select("position", "burst", "due_s").distinct()
     assert sorted(received.collect()) == [(0, 0, 0), (1, 0, 0), (2, 1, 2)]
 
 
+def test_a_replay_feeds_a_detector_in_another_command(spark, made_up_dir, tmp_path):
+    tiles = table_path(made_up_dir, "tile_batches")
+    cli.main(["replay", f"--tiles={tiles}", f"--output={tmp_path}", "--burst-size=4", "--limit=9", "--no-wait"])
+    records = sorted(spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/feed/inbox").collect())
+    assert [record[:3] for record in records] == [("raw-batch", 0, offset) for offset in range(len(records))]
+
+    locations = [f"--{name}={tmp_path}/detector/{name}" for name in ("output", "checkpoint")]
+    cli.main(["detect", f"--feed=replay:{tmp_path}/feed", *locations, "--once"])
+    expected = naive.windows_of({**naive.open_message(record.value), "message_id": record.offset} for record in records)
+    found = spark.read.json(f"{tmp_path}/detector/output/answers/shelf=results").select("message_id", "seq_id")
+    assert expected and sorted(found.collect()) == [(window["message_id"], window["seq_id"]) for window in expected]
+
+
 def test_a_measured_run_is_shown_and_recorded(spark, made_up_dir, tmp_path, capsys):
-    cli.main(["run", f"--feed={table_path(made_up_dir, 'raw_messages')}", f"--output={tmp_path}", "--name=trial"])
+    feed = table_path(made_up_dir, "raw_messages")
+    cli.main(["run", f"--feed={feed}", f"--output={tmp_path}", "--name=trial", "--burst-size=100", "--interval=0.5"])
     assert "latency_p99" in capsys.readouterr().out
     (entry,) = measured_runs(spark, str(tmp_path)).read().collect()
     batches = {(message["print_id"], message["batch_id"]) for message in naive.well_formed(made_up_dir)}

@@ -2,11 +2,14 @@
 
 import json
 from collections import defaultdict
+from itertools import count
 
 from layerwatch.plans import defects, messages
-from layerwatch.streaming import detection, ingest, measured_run, publishing
-from tests.support import naive, wire
-from tests.support.comparing import assert_same_rows, pick, rows_of
+from layerwatch.sinks.snapshots import read_published
+from layerwatch.sources.tables import read_table
+from layerwatch.streaming import detection, ingest, measured_run, publishing, replay
+from tests.support import made_up, naive, wire
+from tests.support.comparing import assert_same_rows, pick, rows_of, stored_rows
 
 IDS = ("message_id", "print_id", "batch_id", "tile_id", "layer")
 TOP = ("message_id", "seq_id", "print_id", "tile_id")
@@ -40,17 +43,44 @@ def test_exported_images_are_masked_and_unreadable_ones_pass(spark, data_dir):
     assert_same_rows([{**row, "tif": wire.read_tiff(row["tif"]) or row["tif"]} for row in rows], expected, "message_id")
 
 
-def test_encoded_frames_decode_to_themselves_within_the_range_of_16_bits(spark, data_dir):
-    found = []
-    for row in rows_of(messages.archive_messages(spark, data_dir)):
-        message = naive.open_message(row["payload"])
-        image = {"height": len(message["image"]), "raster": sum(message["image"], [])}
-        found.append({"arrival_id": row["message_id"], **pick(message, *IDS[1:]), **image})
+def test_encoded_frames_decode_to_themselves(spark, data_dir):
+    found = [
+        pick(naive.open_message(row["payload"]), *IDS, "image")
+        | {"message_id": row["message_id"], "captured_at": row["sent_at"]}
+        for row in rows_of(messages.archive_messages(spark, data_dir))
+    ]
+    expected = filter(None, map(naive.as_message, naive.frames(data_dir).values()))
+    assert_same_rows(found, [pick(message, *found[0]) for message in expected], "message_id")
+
+
+def test_the_detector_runs_on_an_encoded_archive_whose_wide_frames_are_set_aside(spark, made_up_dir, tmp_path):
+    frames = sorted(naive.frames(made_up_dir).values(), key=lambda frame: frame["arrival_id"])
+    frames[0] = {**frames[0], "batch_id": 2**31}
+    archive = read_table(spark, made_up.write_tables(tmp_path, tile_batches=frames), "tile_batches")
+    messages.write_archive_messages(archive, f"{tmp_path}/out").write.parquet(f"{tmp_path}/raw_messages.parquet")
+
+    reasons = {row.arrival_id: row.reason for row in read_published(spark, f"{tmp_path}/out/quarantine").collect()}
+    assert reasons.keys() == {frame["arrival_id"] for frame in frames if not naive.as_message(frame)}
+    assert set(reasons.values()) == {"wide_id", "wide_pixel"}
+    windows = naive.windows_of(filter(None, map(naive.as_message, frames)))
+    expected = [pick(window, *TOP, "saturated", "centroids") for window in windows]
+    assert_same_rows(rows_of(detection.defect_stream_job(spark, str(tmp_path))), expected, "message_id")
+
+
+def test_replayed_tiles_are_answered_by_the_live_detector(spark, data_dir):
+    rows = {row["arrival_id"]: row for row in stored_rows(data_dir, "tile_batches")}
+    sent = list(filter(None, (naive.as_message(row) for _, row in sorted(rows.items()))))
+    windows, positions = {window["message_id"]: window for window in naive.windows_of(sent)}, defaultdict(count)
     expected = [
-        {**pick(frame, *found[0]), "raster": [min(max(value, 0), 65535) for value in frame["raster"]]}
-        for frame in naive.frames(data_dir).values()
+        pick(message, "arrival_id", "print_id", "tile_id")
+        | pick(windows.get(message["arrival_id"], {}), "seq_id", "saturated", "centroids")
+        | {"burst": next(positions[message["print_id"]]) // 16}
+        for message in sent
     ]
+    found = rows_of(replay.replay_detection_job(spark, data_dir))
+    latencies = {row["arrival_id"]: row.pop("latency_s") for row in found}
     assert_same_rows(found, expected, "arrival_id")
+    assert all(0 < seconds < 600 if number in windows else seconds is None for number, seconds in latencies.items())
 
 
 def test_readable_messages_land_as_tiles(spark, data_dir):
@@ -65,9 +95,9 @@ def test_readable_messages_land_as_tiles(spark, data_dir):
 def test_saturation_is_counted_per_message(spark, data_dir):
     expected = []
     for m in naive.well_formed(data_dir):
-        count = naive.saturated(m["image"]) if m["image"] else None
-        line = f"{m['batch_id']},{m['print_id']},{m['tile_id']},{count}" if m["image"] else None
-        expected.append({**pick(m, *TOP), "seq_id": m["batch_id"], "saturated": count, "line": line})
+        hot = naive.saturated(m["image"]) if m["image"] else None
+        line = f"{m['batch_id']},{m['print_id']},{m['tile_id']},{hot}" if m["image"] else None
+        expected.append({**pick(m, *TOP), "seq_id": m["batch_id"], "saturated": hot, "line": line})
     assert_same_rows(rows_of(detection.saturation_stream_job(spark, data_dir)), expected, "message_id")
 
 

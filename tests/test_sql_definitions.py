@@ -29,6 +29,8 @@ from layerwatch.plans import (
     temperatures_sql,
 )
 from layerwatch.streaming import (
+    closing,
+    closing_sql,
     collectors,
     collectors_sql,
     layers,
@@ -99,6 +101,7 @@ DEFINITIONS = {
     collectors.collect_rank_results: collectors_sql.RELEASED_RANKS_SQL,
     collectors.collect_centroid_results: collectors_sql.RELEASED_CENTROIDS_SQL,
     subscribers.stream_channel_join: subscribers_sql.MATCHED_ANSWERS_SQL,
+    closing.run_closing_job: closing_sql.RUN_CLOSINGS_SQL,
     monitors.run_progress: monitors_sql.RUN_PROGRESS_SQL,
     monitors.stream_run_throughput: monitors_sql.MINUTE_THROUGHPUT_SQL,
     monitors.stream_overdue_batches: monitors_sql.OVERDUE_BATCHES_SQL,

@@ -43,20 +43,35 @@ def frame_rows(layers, rng, odd_sizes=0.1):
     ]
 
 
-def repair_steps(span):
-    blocks = Keyed(partial(repair.update_block, span), lambda row: (row["layer"] // span,))
-    return blocks, Keyed(partial(repair.update_seams, span), lambda row: ())
+class Repair:
+    """The blocks and three levels of seams of one tile."""
 
+    def __init__(self, span):
+        self.spans = [span, 2 * span, 6 * span]
+        self.blocks = Keyed(partial(repair.update_block, span), lambda row: (row["layer"] // span,))
+        self.seams = {span: Keyed(repair.update_seams, lambda row: (row["block"], row["span"])) for span in self.spans}
 
-@settings(max_examples=300)
+    def across(self, changes):
+        """The changes at the seams, each with the span of its level."""
+        ends = [{"print_id": "p", "tile_id": 0, **change._asdict()} for change in changes if change.pixels]
+        return [
+            (span, change)
+            for rows, blocks, span in (repair.seam_routes(pd.DataFrame(ends), self.spans) if ends else ())
+            for change in self.seams[span]([{**ends[r], "block": b, "span": span} for r, b in zip(rows, blocks)])
+        ]
+
+    def states(self):
+        return [frames for step in (self.blocks, *self.seams.values()) for _, frames in step.states.values()]
+
+
+@settings(max_examples=100)
 @given(seeded, st.integers(1, 9), st.integers(1, 70))
 def test_repaired_windows_are_those_of_the_first_arrivals(rng, span, arrivals):
-    rows = frame_rows(rng.choices(range(-10, 25), k=arrivals), rng)
-    blocks, seams = repair_steps(span)
-    changes = [change for batch in micro_batches(rows, rng) for change in blocks(batch)]
-    ends = [change._asdict() for change in changes if change.pixels]
-    across = [change for batch in micro_batches(rng.sample(ends, len(ends)), rng) for change in seams(batch)]
-    current = {change.layer: change.images for change in across + changes if change.revision}
+    rows, steps = frame_rows(rng.choices(range(-10, 25), k=arrivals), rng), Repair(span)
+    changes = [change for batch in micro_batches(rows, rng) for change in steps.blocks(batch)]
+    shuffled = micro_batches(rng.sample(changes, len(changes)), rng)
+    widest_first = sorted((found for batch in shuffled for found in steps.across(batch)), key=lambda found: -found[0])
+    current = {change.layer: change.images for change in [c for _, c in widest_first] + changes if change.revision}
 
     frames = [frame for _, frame in sorted({row["layer"]: row for row in reversed(rows)}.items())]
     windows = [w for w in zip(frames, frames[1:], frames[2:]) if len({frame["width"] for frame in w}) == 1]
@@ -65,12 +80,20 @@ def test_repaired_windows_are_those_of_the_first_arrivals(rng, span, arrivals):
 
 
 def test_a_history_without_gaps_keeps_only_a_few_images():
-    rng = random.Random(0)
-    blocks, seams = repair_steps(span=16)
-    for row in frame_rows(range(200), rng, odd_sizes=0):
-        seams([change._asdict() for change in blocks([row]) if change.pixels])
-    states = [*blocks.states.values(), *seams.states.values()]
-    assert {layer for _, frames in states for layer, *_, pixels in frames if pixels} == {0, 1, 198, 199}
+    steps = Repair(span=64)
+    for row in frame_rows(range(200), random.Random(0), odd_sizes=0):
+        steps.across(steps.blocks([row]))
+    kept = {layer for frames in steps.states() for layer, *_, pixels in frames if pixels}
+    assert kept == {0, 1, 126, 127, 128, 129, 198, 199}
+
+
+def test_no_seam_state_grows_with_the_height_of_a_gappy_tile():
+    def largest_state(height):
+        ends = pd.DataFrame({"print_id": "p", "tile_id": 0, "layer": range(0, height, 16)})
+        routes = repair.seam_routes(ends, [64, 1024, 16_384, 262_144])
+        return max(pd.Series(blocks).value_counts().max() for _, blocks, _ in routes)
+
+    assert largest_state(2_000) == largest_state(2_000_000) == 4 * 16
 
 
 @settings(max_examples=300)

@@ -1,30 +1,40 @@
 """Streaming jobs give the same results wherever micro-batches are cut and however often they are restarted."""
 
 import csv
-import os
 import random
 import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from operator import methodcaller
 from pathlib import Path
+from threading import Event
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from layerwatch.functions.lines import CENTROID, RANK, SATURATION
 from layerwatch.plans.channels_sql import LINE_VERDICTS_SQL
 from layerwatch.session import session_defaults
 from layerwatch.settings import Pacing
-from layerwatch.sources.feed import Feed, as_messages, folder_stream, table_stream
-from layerwatch.sources.tables import SCHEMAS, read_table
+from layerwatch.sinks.snapshots import Versions
+from layerwatch.sources.feed import RECORD_SCHEMA, Feed, folder_stream, inbox_stream, topic_stream
+from layerwatch.sources.storage import Location
+from layerwatch.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
 from layerwatch.streaming import (
+    change_log,
+    closing,
+    closing_sql,
     collectors,
     collectors_sql,
     detection,
     ingest,
     layers,
     layers_sql,
+    line_log,
     measured_run,
     monitors,
     monitors_sql,
@@ -35,17 +45,11 @@ from layerwatch.streaming import (
     subscribers,
     subscribers_sql,
 )
-from layerwatch.streaming.job import CLUSTER_STATE
+from layerwatch.streaming.job import CLUSTER_STATE, streamed
+from layerwatch.streaming.state import ANY_ORDER_SETTING
 from tests.support import made_up, naive
 from tests.support.comparing import assert_matches_sql, assert_same_rows, pick, rows_of, stored_rows
 
-ARRIVAL_ORDER = {
-    "raw_messages": "message_id",
-    "tile_batches": "arrival_id",
-    "channel_messages": "line_id",
-    "batch_dispatches": "sent_at",
-    "result_posts": "post_id",
-}
 SERVER_LOGS = ["batch_dispatches", "result_posts"]
 
 # For each job: its inputs, how it is built, how its result is read, and the SQL that states the result.
@@ -85,24 +89,28 @@ STATEFUL_JOBS = {
 def new_feed(spark, made_up_dir, tmp_path):
     def make(table, bursts, data_dir=made_up_dir):
         rows = read_table(spark, data_dir, table)
-        return Feed.in_order(rows, ARRIVAL_ORDER[table], f"{tmp_path}/feeds/{table}", min_bursts=bursts)
+        burst = F.ceil(F.cume_dist().over(Window.orderBy(ARRIVAL_ORDER[table])) * bursts)
+        return Feed(rows.withColumn("burst", burst), "burst", f"{tmp_path}/feeds/{table}")
 
     return make
 
 
 @pytest.fixture
-def run_with_restart(new_feed, new_job, made_up_dir):
+def run_with_restart(spark, new_feed, new_job, made_up_dir, tmp_path, monkeypatch):
     """Runs tables through a job in several micro-batches, building the job anew part of the way through."""
+    monkeypatch.setattr(change_log, "SNAPSHOT_BATCHES", 3)
 
     def run(build, tables, bursts=5, data_dir=made_up_dir):
         feeds = [new_feed(table, bursts, data_dir) for table in tables]
         assert all(feed.pending == bursts for feed in feeds)
         for share in (2, bursts - 2):
             job = new_job()
-            build(job, *(feed.stream() for feed in feeds))
-            for feed in feeds:
-                feed.deliver(share)
-            job.drain()
+            build(job, *(inbox_stream(spark, f"{tmp_path}/feeds/{table}", SCHEMAS[table]) for table in tables))
+            with job.running():
+                for feed in feeds * share:
+                    feed.deliver()
+                    job.catch_up()
+        job.close()
         return job
 
     return run
@@ -124,17 +132,19 @@ def test_state_survives_micro_batches_and_restarts(run_with_restart, made_up_dir
 
 
 @pytest.mark.parametrize("store", [{}, CLUSTER_STATE], ids=["in_memory", "on_disk"])
-def test_detection_windows_span_restarts_and_every_line_is_written_once(spark, run_with_restart, made_up_dir, store):
+def test_windows_span_restarts_and_every_line_appears_once(spark, run_with_restart, made_up_dir, capsys, store):
     with session_defaults(spark, store):
         job = run_with_restart(partial(detection.detect_defects, echo=True), ["raw_messages"])
     assert any(Path(job.output).parent.rglob("*.changelog")) == bool(store)
-    results = rows_of(job.read(detection.RESULTS))
-    assert written_text(f"{job.output}/centroids") == sorted(row.pop("line") for row in results)
+    results = rows_of(job.read(detection.RESULTS).drop("partition"))
+    lines = sorted(row.pop("line") for row in results)
+    assert written_text(f"{job.output}/answers/shelf=centroids") == lines
+    assert sorted(capsys.readouterr().out.splitlines()) == lines
     assert_same_rows(results, [pick(window, *results[0]) for window in naive.live_windows(made_up_dir)], "message_id")
 
 
 def test_windows_do_not_depend_on_the_levels_of_blocks(run_with_restart, made_up_dir, monkeypatch):
-    monkeypatch.setattr("layerwatch.streaming.state._WIDENING", 2)
+    monkeypatch.setattr("layerwatch.streaming.state._WIDENING", 4)
     job = run_with_restart(partial(layers.slide_windows, span=15000), ["tile_batches"], bursts=3)
     assert_matches_sql(job.read(layers.WINDOWS), layers_sql.ARRIVAL_WINDOWS_SQL, made_up_dir)
 
@@ -150,7 +160,7 @@ def test_repair_copes_with_layers_in_any_order(run_with_restart, tmp_path):
         ids = {"arrival_id": arrival_id, "print_id": "p", "batch_id": layer, "tile_id": tile_id, "layer": layer}
         rows.append({**ids, **image, "captured_at": made_up.START})
     data_dir = made_up.write_tables(tmp_path, tile_batches=rows)
-    job = run_with_restart(partial(repair.repair_windows, span=8), ["tile_batches"], 6, data_dir)
+    job = run_with_restart(partial(repair.repair_windows, span=8, seam_parts=[2]), ["tile_batches"], 6, data_dir)
     assert_matches_sql(repair.window_table(job), repair_sql.WINDOW_OUTLIER_COUNTS_SQL, data_dir)
 
 
@@ -173,7 +183,11 @@ def test_collectors_release_across_blocks_and_write_ordered_csv(run_with_restart
     expected, written = defaultdict(list), defaultdict(list)
     for row in sorted(released.collect()):
         expected[row.bench_id].append([row[name] for name in names])
-    for file in part_files(f"{job.output}/csv"):
+    assert len(part_files(Versions(job.spark, f"{job.output}/csv").current())) == len(expected)
+    files = part_files(collectors.write_result_files(job, channel, file_results=500))
+    assert len(files) == sum(-(-len(rows) // 500) for rows in expected.values())
+    for file in files:
+        assert file.suffix == ".csv"
         with file.open(newline="", encoding="utf-8") as text:
             header, *records = csv.reader(text)
         assert tuple(header) == names
@@ -209,36 +223,85 @@ def test_line_files_roll_over_before_their_limit(new_feed, new_job):
     feed, job = new_feed("raw_messages", 2), new_job()
     detection.count_saturation(job, feed.stream(), max_file_bytes=300)
     job.replay(feed)
-    folder = f"{job.output}/saturated-pixels"
+    folder = f"{job.output}/answers/shelf=saturated-pixels"
     assert written_text(folder) == sorted(row.line for row in job.read(detection.RESULTS).dropna().collect())
     assert 250 < max(file.stat().st_size for file in part_files(folder)) <= 300
 
 
-def test_lines_are_written_verbatim_unless_they_hold_a_line_break(spark, new_job, tmp_path):
-    lines = ['1, "a" \\ b\t\x00\x1f,#叶轮 ', '2,"",[{"x":1}]', "3,two\nlines", None]
+def test_lines_are_written_verbatim_and_all_are_echoed(spark, new_job, tmp_path, capsys):
+    lines = ['1, "a" \\ b\t\x00\x1f,#叶轮 ', '2,"",[{"x":1}]', '3,a"\nb\r,0,9', *map(str, range(1500))]
     (tmp_path / "heard").mkdir()
-    made_up.write_rows(tmp_path / "heard/rows.parquet", "channel_messages", [{"line": line} for line in lines])
-    job = new_job()
-    job.write_lines("lines", folder_stream(spark, f"{tmp_path}/heard", SCHEMAS["channel_messages"]))
+    made_up.write_rows(tmp_path / "heard/rows.parquet", "channel_messages", [{"line": line} for line in [*lines, None]])
+    job, heard = new_job(), folder_stream(spark, f"{tmp_path}/heard", SCHEMAS["channel_messages"])
+    line_log.write_answers(job, heard.select("line"), RANK, echo=True)
+    assert job.read(line_log.RESULTS).isEmpty()
     job.drain()
-    (file,) = Path(job.output).rglob("part-*.csv")
-    assert file.read_text("utf-8") == f'{lines[0]}\n{lines[1]}\n"{lines[2]}"\n'
+    (file,) = part_files(f"{job.output}/answers/shelf={RANK.name}")
+    assert file.read_bytes().decode() == capsys.readouterr().out == "".join(f"{line}\n" for line in lines)
+    assert [row.line for row in job.read(line_log.RESULTS).collect()] == [*lines, None]
+
+
+@pytest.mark.parametrize("max_bytes", [None, 60_000], ids=["default", "small_batches"])
+def test_a_live_job_clears_a_backlog_without_waiting(spark, new_job, made_up_dir, tmp_path, max_bytes):
+    files = 10 * spark.sparkContext.defaultParallelism
+    read_table(spark, made_up_dir, "raw_messages").repartition(files).write.parquet(f"{tmp_path}/feed")
+    readable = sum(not message["fault"] for message in naive.messages(made_up_dir))
+    job, cleared = new_job(), Event()
+    detection.count_saturation(job, folder_stream(spark, f"{tmp_path}/feed", SCHEMAS["raw_messages"], max_bytes))
+
+    def stop_once_cleared():
+        if job.read(detection.RESULTS).dropna().count() == readable:
+            cleared.set()
+
+    job.after_commit.append(stop_once_cleared)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, stop=cleared)
+        in_time = cleared.wait(50)
+        cleared.set()
+        running.result()
+    assert in_time and (job.last_batch(line_log.ANSWERS) > 0) == bool(max_bytes)
+    assert len(written_text(f"{job.output}/answers/shelf=saturated-pixels")) == readable
+
+
+def test_a_current_table_can_be_read_at_a_steady_cost_while_its_job_runs(new_feed, new_job, made_up_dir, monkeypatch):
+    monkeypatch.setattr(change_log, "SNAPSHOT_BATCHES", 2)
+    feed, job, tiles = new_feed("tile_batches", 4), new_job(), []
+    layers.track_completion(job, feed.stream())
+    with job.running():
+        while feed.deliver():
+            job.catch_up()
+            tiles.append(sum(row.tiles for row in layers.completion_table(new_job()).collect()))
+    assert tiles == sorted(set(tiles)) and tiles[-1] == len(naive.frames(made_up_dir))
+    assert change_log.read_changes(job, "layer_totals").count() == layers.completion_table(job).count()
+
+
+def test_runs_are_reported_as_they_close_and_never_twice(spark, new_feed, new_job, made_up_dir, monkeypatch):
+    monkeypatch.setattr(change_log, "SNAPSHOT_BATCHES", 2)
+    feed = new_feed("result_posts", 3)
+    while feed.deliver():
+        job = new_job()
+        closing.close_runs(job, feed.stream(), read_table(spark, made_up_dir, "batch_dispatches"))
+        job.drain()
+        closed = job.read(closing.RUNS).where("closed").drop("closed", "late_posts")
+        assert_same_rows(rows_of(closing.closing_reports(job).changes()), rows_of(closed), "bench_id")
+    assert_matches_sql(job.read(closing.RUNS), closing_sql.RUN_CLOSINGS_SQL, made_up_dir)
 
 
-def test_a_running_job_picks_up_new_files(new_feed, new_job, made_up_dir):
-    feed, job = new_feed("raw_messages", 2), new_job()
-    detection.count_saturation(job, feed.stream())
-    queries = job.start(interval_s=0.2)
-    try:
-        while feed.pending:
-            feed.deliver()
-            for query in queries:
-                query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
-    readable = [message for message in naive.messages(made_up_dir) if not message["fault"]]
-    assert len(written_text(f"{job.output}/saturated-pixels")) == len(readable)
+def test_an_order_that_runs_backwards_stops_the_job_unless_it_is_accepted(spark, new_job, tmp_path):
+    def windows_after(*arrival_ids):
+        rows = [{"arrival_id": n, "print_id": "p", "batch_id": n, "tile_id": 0, "layer": n} for n in arrival_ids]
+        made_up.write_rows(tmp_path / f"tiles/{len(rows)}.parquet", "tile_batches", rows)
+        job = new_job()
+        layers.slide_windows(job, folder_stream(spark, f"{tmp_path}/tiles", SCHEMAS["tile_batches"]))
+        job.drain()
+        return {tuple(row.arrival_ids) for row in job.read(layers.WINDOWS).collect()}
+
+    (tmp_path / "tiles").mkdir()
+    assert windows_after(5, 6) == set()
+    with pytest.raises(StreamingQueryException, match="came after 6"):
+        windows_after(2)
+    with session_defaults(spark, {ANY_ORDER_SETTING: "true"}):
+        assert windows_after() == {(2, 5, 6)}
 
 
 def test_a_repeated_micro_batch_publishes_nothing_twice(new_feed, new_job, tmp_path):
@@ -252,6 +315,29 @@ def test_a_repeated_micro_batch_publishes_nothing_twice(new_feed, new_job, tmp_p
     job.drain()
     assert (tmp_path / "checkpoint/channels/commits/1").exists()
     assert_same_rows(rows_of(publishing.published_lines(job)), before, "channel", "message_id")
+    for channel in (SATURATION, RANK, CENTROID):
+        sent = job.spark.read.json(f"{job.output}/outbox/{channel.name}").select("key", "line").collect()
+        lines = [(f"0/{row['message_id']}", row["line"]) for row in before if row["channel"] == channel.name]
+        assert sorted(sent) == sorted(lines)
+
+
+def test_the_publish_job_retries_on_a_new_connection(spark, made_up_dir, tmp_path):
+    class Unsteady(publishing.FolderBroker):
+        """A made-up fault: every third attempt to send fails."""
+
+        attempts = 0
+
+        def send(self, channel, key, line):
+            self.attempts += 1
+            if self.attempts % 3 == 0:
+                raise ConnectionError(key)
+            super().send(channel, key, line)
+
+    published = publishing.resumable_publish_job(spark, made_up_dir, Unsteady(spark, str(tmp_path)))
+    readable = sum(not message["fault"] for message in naive.messages(made_up_dir))
+    sent = spark.read.option("recursiveFileLookup", True).json(str(tmp_path))
+    assert published.count() == sent.count() == readable + 2 * len(naive.live_windows(made_up_dir))
+    assert any(tmp_path.rglob("*-2.jsonl"))
 
 
 def test_a_failed_publish_is_retried_once_and_then_recorded(spark, tmp_path):
@@ -261,7 +347,7 @@ def test_a_failed_publish_is_retried_once_and_then_recorded(spark, tmp_path):
     class Flaky:
         """A made-up broker that refuses the line 'once' the first time and the line 'never' every time."""
 
-        def send(self, channel, message_id, line):
+        def send(self, channel, key, line):
             attempts = log.read_text().split()
             log.write_text(" ".join([*attempts, line]))
             if line == "never" or (line == "once" and line not in attempts):
@@ -270,8 +356,8 @@ def test_a_failed_publish_is_retried_once_and_then_recorded(spark, tmp_path):
         def close(self):
             log.write_text(log.read_text() + " closed")
 
-    rows = [("centroids", number, line) for number, line in enumerate(["once", "never", "fine"])]
-    lines = spark.createDataFrame(rows, "channel string, message_id long, line string").coalesce(1)
+    rows = [("centroids", 0, number, line) for number, line in enumerate(["once", "never", "fine"])]
+    lines = spark.createDataFrame(rows, "channel string, partition int, message_id long, line string").coalesce(1)
     errors = [row.error for row in publishing.send_lines(lines, Flaky).collect()]
     assert errors == [None, "ConnectionError('never')", None]
     assert log.read_text() == "once closed once never closed never closed fine closed"
@@ -281,7 +367,7 @@ def test_a_channel_that_is_down_does_not_hold_up_the_others(new_feed, new_job, m
     class RankIsDown:
         """A made-up broker that refuses one channel."""
 
-        def send(self, channel, message_id, line):
+        def send(self, channel, key, line):
             if channel == "saturated-rank":
                 raise ConnectionError(channel)
 
@@ -296,22 +382,23 @@ def test_a_channel_that_is_down_does_not_hold_up_the_others(new_feed, new_job, m
     assert failed == [("saturated-rank", window["message_id"]) for window in naive.live_windows(made_up_dir)]
 
 
-@pytest.mark.parametrize("file_order", [(0, 1, 2), (1, 0, 2)], ids=["appended", "shuffled"])
-def test_a_large_table_is_copied_only_if_its_files_are_out_of_order(spark, new_job, tmp_path, monkeypatch, file_order):
-    monkeypatch.setattr("layerwatch.sources.feed._FILE_BYTES", 2000)
-    folder, files = tmp_path / "raw_messages.parquet", spark.sparkContext.defaultParallelism
+def test_a_table_is_streamed_in_order_from_where_it_lies(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "raw_messages.parquet"
     folder.mkdir()
-    for age, part in enumerate(third * files + place for third in file_order for place in range(files)):
-        made_up.write_rows(folder / f"{part}.parquet", "raw_messages", [{"message_id": 2 * part + n} for n in (1, 0)])
-        os.utime(folder / f"{part}.parquet", (0, time.time() - 1000 + age))
+    for part in range(3):
+        rows = [{"message_id": number} for number in range(59 - part, -1, -3)]
+        made_up.write_rows(folder / f"{part}.parquet", "raw_messages", rows)
+    size = Location(spark, str(folder)).size()
+    monkeypatch.setattr("layerwatch.streaming.job.batch_bytes", lambda _: size // 3 + 1)
 
-    job, stream = new_job(), table_stream(spark, str(tmp_path), "raw_messages", "message_id")
-    job.write_table("seen", stream.select(F.current_timestamp().alias("batch"), "message_id", "_metadata.file_path"))
-    job.drain()
+    def log(job, messages):
+        job.write_table("seen", messages.select(F.current_timestamp().alias("batch"), "message_id"))
+
+    job = streamed(log, spark, str(tmp_path), "raw_messages")
     seen = sorted(job.read("seen").collect())
-    assert [row.message_id for row in seen] == list(range(6 * files))
-    assert seen[0].batch < seen[-1].batch
-    assert {str(folder) in row.file_path for row in seen} == {file_order == (0, 1, 2)}
+    assert [row.message_id for row in seen] == list(range(60))
+    assert len({row.batch for row in seen}) == 4
+    assert {file.parent.name for file in Path(job.output.removeprefix("file:")).parent.rglob("*.parquet")} == {"seen"}
 
 
 def test_a_timely_post_that_arrives_late_clears_its_batch(spark, new_job, tmp_path):
@@ -356,15 +443,21 @@ def test_replay_keeps_its_pace_and_stops_at_the_limit(spark, new_job, made_up_di
     replay.replay_prints(job, read_table(spark, made_up_dir, "tile_batches"), f"{tmp_path}/feed", pacing)
     assert_same_rows(rows_of(job.read(replay.RECEIVED)), replayed_rows(made_up_dir, pacing), "arrival_id")
 
-    inbox = spark.read.parquet(f"{tmp_path}/feed/inbox")
-    delivered = sorted(inbox.select(F.unix_millis("_metadata.file_modification_time") / 1000, "burst").collect())
-    assert [burst for _, burst in delivered] == sorted(burst for _, burst in delivered)
-    assert all(at >= max(started, delivered[0][0] + burst - 0.1) for at, burst in delivered)
+    received = job.read(replay.RECEIVED).select(F.unix_millis("_metadata.file_modification_time") / 1000, "burst")
+    assert all(at >= started + burst for at, burst in received.collect())
+
+
+def test_bursts_are_delivered_in_order_when_they_fall_due(spark, new_job, tmp_path):
+    job, feed, delivered = new_job(), Feed(spark.range(3), "id", f"{tmp_path}/feed"), []
+    job.after_commit.append(lambda: delivered.append((time.time(), sorted(tmp_path.glob("feed/inbox/*/*")))))
+    started = job.replay(feed, interval_s=1)
+    assert [burst.name for burst in delivered[-1][1]] == ["0", "1", "2"]
+    assert all(at >= started + len(bursts) - 1 for at, bursts in delivered[1:])
 
 
-def test_measured_runs_are_added_to_the_history(spark, new_feed, tmp_path):
+def test_measured_runs_are_added_to_the_history(spark, made_up_dir, tmp_path):
     run = measured_run.Run(spark, str(tmp_path), "trial")
-    run.start(new_feed("raw_messages", 2))
+    run.start(read_table(spark, made_up_dir, "raw_messages"), Pacing(burst_size=40, interval_s=0, limit=80))
     batches = sum(row.batches for row in run.end().collect())
     run.end()
     (entry,) = measured_run.measured_runs(spark, str(tmp_path)).read().collect()
@@ -372,10 +465,20 @@ def test_measured_runs_are_added_to_the_history(spark, new_feed, tmp_path):
     assert entry.created_at <= entry.started_at <= entry.ended_at
 
 
-def test_topic_records_get_distinct_ids_in_partition_order(spark):
-    rows = [(partition, offset, made_up.START, b"x") for offset in range(3) for partition in (0, 63)]
-    records = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary")
-    messages = as_messages(records)
-    ids = [row.message_id for row in messages.collect()]
-    assert messages.dtypes == spark.createDataFrame([], SCHEMAS["raw_messages"]).dtypes
-    assert ids == sorted(set(ids))
+def test_a_topic_is_read_from_its_start_whatever_its_partitions(spark):
+    rows = [("tiles", partition, offset, made_up.START, b"x") for offset in (0, 2**62) for partition in (0, 200)]
+
+    # A made-up session stands in for the connector, and hands over records as a broker would.
+    session = Mock()
+    connector = session.readStream.format
+    connector.return_value.options.return_value.load.return_value = spark.createDataFrame(rows, RECORD_SCHEMA)
+    messages = topic_stream(session, "broker:9092", "tiles", max_bytes=5_000_000)
+    connector.assert_called_once_with("kafka")
+    assert connector.return_value.options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "tiles",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": 10,
+    }
+    assert messages.drop("partition").dtypes == spark.createDataFrame([], SCHEMAS["raw_messages"]).dtypes
+    assert messages.select("partition", "message_id").collect() == [row[1:3] for row in rows]
