@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerwatch.llm import segments, suffix_array
-from layerwatch.llm.batches import extend, map_groups, pieces
+from layerwatch.llm import segments
+from layerwatch.llm.batches import extend, map_groups, pieces, run_bounds
 from layerwatch.llm.columns import carried_names, carry, restore, utf8
+from layerwatch.llm.suffix_array import SuffixArray, diverse_subtrees, maximal_intervals, sort_suffixes
 from layerwatch.sources.storage import materialise
 
 MIN_LENGTH = 100
@@ -117,7 +118,8 @@ def _occurrences(docs: DataFrame, min_length: int, part_strings: int, every_memb
 
     columns = "anchor bigint, content bigint, size int, offset int, length int, "
     columns += "first_no_id boolean, first_doc bigint, first_version int, first_start int"
-    members = map_groups(strings.repartition("anchor", "part").distinct(), ["anchor", "part"], scan, columns)
+    strings = strings.repartition("anchor", "part").distinct()
+    members = materialise(map_groups(strings, ["anchor", "part"], scan, columns, chunk_rows=1024))
     placed = copies.join(members, _STRING).withColumn("start", F.col("start") + F.col("offset"))
     return placed.select(*_PLACE, "length", *_FIRST_PLACE)
 
@@ -164,27 +166,27 @@ def _fetch(texts: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:
 
     inputs = [F.col("data"), F.col("wanted")]
     fetched = extend(texts.join(wanted, _DOCUMENT), inputs, slices, "data array<binary>", [*_DOCUMENT, "wanted"])
-    strings = fetched.select(*_DOCUMENT, F.inline(F.arrays_zip("wanted", "data"))).select(*_DOCUMENT, "wanted.*", "data")
+    strings = fetched.select(*_DOCUMENT, F.inline(F.arrays_zip("wanted", "data")))
     window_parts = F.transform(
         F.sequence(F.lit(1), F.col("size") - min_length + 1),
         lambda start: F.crc32(F.substring("data", start, F.lit(min_length))) % F.col("parts"),
     )
     parts = F.when(F.col("parts") > 1, F.array_distinct(window_parts)).otherwise(F.array(F.lit(0)))
-    return strings.withColumn("part", F.explode_outer(parts))
+    return strings.select(*_DOCUMENT, "wanted.*", "data").withColumn("part", F.explode_outer(parts))
 
 
 def _scan(chunk: pa.RecordBatch, bounds: np.ndarray, min_length: int, every_member: bool) -> list:
     """The members of the maximal repeats among the strings of some anchors.
 
-    Unless ``every_member`` is set, a repeat lists only the earliest suffix of each of its children in the tree. Each
-    of the others is a later occurrence of a longer repeat that starts at the same byte, and is listed there.
+    Unless ``every_member`` is set, only enough are listed to cover all later occurrences. Of a repeat, these are the
+    earliest suffixes of its children in the tree; each of the others follows a longer repeat from the same byte.
     """
     strings, sizes = chunk.column("data").to_pylist(), np.diff(bounds)
     column = {name: chunk.column(name).to_numpy(zero_copy_only=False) for name in chunk.schema.names if name != "data"}
     # The windows of one string all differ, so a string that is alone at its anchor can repeat only as a whole.
     windows = np.where(np.repeat(sizes, sizes) > 1, column["size"] - min_length + 1, 1)
-    suffixes = suffix_array.sort_suffixes(strings, np.repeat(np.arange(len(sizes)), sizes), windows)
-    suffixes = suffix_array.diverse_subtrees(suffixes, min_length)
+    suffixes = sort_suffixes(strings, np.repeat(np.arange(len(sizes)), sizes), windows)
+    suffixes = diverse_subtrees(suffixes, min_length)
 
     place = [column[name][suffixes.string] for name in _DOCUMENT] + [column["start"][suffixes.string] + suffixes.offset]
     age = np.argsort(np.lexsort(place[::-1])).tolist()
@@ -193,18 +195,30 @@ def _scan(chunk: pa.RecordBatch, bounds: np.ndarray, min_length: int, every_memb
     part, parts = column["part"].tolist(), column["parts"].tolist()
 
     members = []
-    for repeat in suffix_array.maximal_intervals(suffixes, age):
+    for repeat in maximal_intervals(suffixes, age):
         row, start = string[repeat.begin], offset[repeat.begin]
         recurs = copies_before[repeat.end] - copies_before[repeat.begin] > 1
         if recurs and zlib.crc32(strings[row][start : start + min_length]) % parts[row] == part[row]:
             ranks = range(repeat.begin, repeat.end) if every_member else repeat.heads
             members += [(rank, repeat.length, repeat.earliest) for rank in ranks]
 
-    rank, length, earliest = np.array(members, int).reshape(-1, 3).T
+    members = np.array(members, int).reshape(-1, 3)
+    rank, length, earliest = (members if every_member else members[_covering(suffixes, *members.T)]).T
     names = [column[name][suffixes.string[rank]] for name in _STRING]
     return [*names, suffixes.offset[rank], length, *(values[earliest] for values in place)]
 
 
+def _covering(suffixes: SuffixArray, rank: np.ndarray, length: np.ndarray, earliest: np.ndarray) -> np.ndarray:
+    """Which members are whole strings, whose copies repeat them, or later occurrences not inside another one."""
+    string, start = suffixes.string[rank], suffixes.offset[rank]
+    later = np.flatnonzero(rank != earliest)
+    later = later[np.lexsort((start[later], string[later]))]
+    reach = np.maximum.accumulate((string << 32 | start + length)[later])
+    needed = (start == 0) & (length == suffixes.length[rank])
+    needed[later[run_bounds(reach)[:-1]]] = True
+    return needed
+
+
 def _cut_spans(data: pa.Array, spans: pa.Array) -> tuple[list, list]:
     removed, kept = [], []
     for text, ordered in zip(data.to_pylist(), spans.to_pylist()):

@@ -17,6 +17,8 @@ from layerwatch.llm.batches import unfold
 # In place of a byte: the start of a string, or different bytes in front of different occurrences.
 DIVERSE = -1
 
+_COMPARED_AT_ONCE = 4096
+
 
 class SuffixArray(NamedTuple):
     """Suffixes in sorted order: their string and offset, length, left byte, and bytes shared with the next one."""
@@ -50,15 +52,18 @@ def sort_suffixes(strings: Sequence[bytes], groups: np.ndarray, counts: np.ndarr
     padded = np.array(strings, f"S{2 * width}").view(np.uint8).reshape(len(strings), -1)
     string, offset = unfold(counts)
     length = sizes[string] - offset
-    suffixes = sliding_window_view(padded, width, axis=1)[string, offset]
+    windows = sliding_window_view(padded, width, axis=1)
 
     # The length comes last in the key, to tell padding from zero bytes.
-    keys = np.hstack([_big_endian(groups[string]), suffixes, _big_endian(length)])
+    keys = np.hstack([_big_endian(groups[string]), windows[string, offset], _big_endian(length)])
     order = np.argsort(keys.view(f"S{keys.shape[1]}").ravel(), kind="stable")
-    string, offset, length, suffixes = string[order], offset[order], length[order], suffixes[order]
+    string, offset, length = string[order], offset[order], length[order]
 
-    differs = suffixes[1:] != suffixes[:-1]
-    shared = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
+    shared = np.empty(len(order) - 1, int)
+    for start in range(0, len(shared), _COMPARED_AT_ONCE):
+        suffixes = windows[string[start : start + _COMPARED_AT_ONCE + 1], offset[start : start + _COMPARED_AT_ONCE + 1]]
+        differs = suffixes[1:] != suffixes[:-1]
+        shared[start : start + _COMPARED_AT_ONCE] = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
     shared = np.minimum(shared, np.minimum(length[1:], length[:-1])) * (np.diff(groups[string]) == 0)
     left = np.where(offset > 0, padded[string, offset - 1].astype(int), DIVERSE)
     return SuffixArray(string, offset, length, left, np.r_[shared, 0])
