@@ -19,7 +19,7 @@ CODE_WORDS = frozenset("access api base build cache change client config data de
                        "handler here index insert key list load main manager name password path read replace request "
                        "secret server service set test token user util value your".split())
 
-_SECRET_NAMES = "api_key apiKey access_token AUTH_TOKEN client_secret password DB_PASSWORD secret SECRET_KEY token".split()
+_SECRET_NAMES = "api_key apiKey access_token AUTH_TOKEN client_secret password DB_PASS SECRET_KEY token".split()
 _HARMLESS_NAMES = "checksum commit digest etag hash integrity md5 request_id revision sha1 sha256 uuid".split()
 _SECRET_FILES = [".env", "config/production.yml", "deploy/secrets.json", "app/settings.py", "home/credentials"]
 _HARMLESS_FILES = ["README.md", "docs/setup.md", "tests/fixtures/data.json", "package-lock.json", "examples/client.py"]
@@ -92,7 +92,8 @@ class _Writer(random.Random):
             self.choice("_-/").join([*parts, str(number)]),
             f"{''.join(parts)}{number}",
         ])
-        serial = self.choice([self._drawn(string.digits, self.randint(16, 24)), str(uuid.UUID(int=self.getrandbits(128)))])
+        identifier = str(uuid.UUID(int=self.getrandbits(128)))
+        serial = self.choice([self._drawn(string.digits, self.randint(16, 24)), identifier])
         digest = self.choice([self._digest(), self._digest(), serial])
         integrity = f"sha512-{self._drawn(_ALPHANUMERIC + '+/', 86)}=="
         placeholder = self.choice([

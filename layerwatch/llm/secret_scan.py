@@ -24,26 +24,30 @@ from layerwatch.sources.storage import materialise
 
 REDACTION = "[SECRET]"
 
+_SECRET_NAME = r"(?i:key|token|secret|password|passwd|pass|pwd|credentials?)"
+
 # What may be a secret, by kind; the one group of each pattern is the value. The first pattern to match wins.
 CANDIDATES = {
     "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s+([A-Za-z0-9+/=]{16,}(?:\s+[A-Za-z0-9+/=]+)*)\s*-----END",
     "url_password": r"://[^\s:/@]+:([^\s/@]{4,})@",
-    "assignment": r"(?i:key|token|secret|password|passwd|pwd|credentials?)[\"']?[ \t]*[:=]>?[ \t]*[\"']?([^\s\"',;]{6,})",
+    "assignment": _SECRET_NAME + r"[\"']?[ \t]*[:=]>?[ \t]*[\"']?([^\s\"',;]{6,})",
     "opaque_string": r"([\w+/-]{16,}(?:\.[\w-]{16,})*={0,2})",
 }
 
 # Words near a candidate, and parts of its path, that speak for or against it.
-SECRET_WORDS = frozenset("access api apikey auth authorization bearer credential key pass passwd password private pwd "
-                         "secret token".split())
-HARMLESS_WORDS = frozenset("checksum commit digest dummy etag example hash id integrity md placeholder public "
-                           "revision sample sha uuid version".split())
+SECRET_WORDS = frozenset(
+    "access api apikey auth authorization bearer credential key pass passwd password private pwd secret token".split()
+)
+HARMLESS_WORDS = frozenset(
+    "checksum commit digest dummy etag example hash id integrity md placeholder public revision sample sha uuid".split()
+)
 SECRET_PATHS = frozenset("conf config credentials deploy env pem prod production secrets settings".split())
 HARMLESS_PATHS = frozenset("doc docs example examples fixtures lock mock readme sample sum test tests".split())
 
 _ANY_CANDIDATE = re.compile("|".join(CANDIDATES.values()), re.ASCII)
 _PLAIN_WORDS = re.compile(r"[A-Z]?[a-z/-]*|[A-Z/-]*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_CLASSES = str.maketrans(string.ascii_lowercase + string.ascii_uppercase + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
+_CLASSES = str.maketrans(string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
 _CONTEXT_CHARS, _SHORTEST_WORD, _LONGEST_WORD = 48, 3, 16
 
 
@@ -150,7 +154,8 @@ def with_secrets(
         return [findings, redacted]
 
     columns = "findings array<struct<kind:string,start:int,end:int,score:double,is_secret:boolean>>"
-    scanned = extend(docs, [F.col("text").cast("binary"), utf8(path)], compute, f"{columns}, redacted_text binary", keep)
+    columns += ", redacted_text binary"
+    scanned = extend(docs, [F.col("text").cast("binary"), utf8(path)], compute, columns, keep)
     return scanned.withColumn("redacted_text", F.col("redacted_text").cast("string"))
 
 

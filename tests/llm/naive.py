@@ -35,7 +35,7 @@ def without_repeats(texts, length):
 def simhash(text):
     found = words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [found[at : at + 3] for at in range(len(found) - 2)] or [found] * bool(found)
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
 
 

@@ -34,7 +34,7 @@ def test_the_article_is_found_without_the_furniture(layout):
 
 
 def test_references_are_decoded_once_and_inline_markup_splits_nothing():
-    page = "<article><p> a\n\t&amp;amp; &lt;b&gt;&nbsp; caf&eacute; &#x1F600;<p>un<b>bro</b>ken <a href=x>link</a> 1 < 2"
+    page = "<article><p> a\n\t&amp;amp; &lt;b&gt;&nbsp; caf&eacute; &#x1F600;<p>un<b>bro</b>ken <a href>link</a> 1 < 2"
     assert main_text(page) == "a &amp; <b> café 😀\nunbroken link 1 < 2"
 
 
