@@ -1,6 +1,7 @@
 """The operators that split large keys give what the plain forms give, wherever the blocks are cut."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from layerwatch.operators import sequences
 from layerwatch.operators.components import lowest_nodes
 from layerwatch.operators.deviations import with_deviation_map, with_outliers
 from layerwatch.operators.frames import FRAME, frames
+from layerwatch.operators.graphs import component_roots
 from layerwatch.operators.neighbourhoods import neighbour_means
 from layerwatch.operators.partitioning import split_into_loads, spread
 from layerwatch.operators.pixels import pixel_rows
@@ -109,6 +111,14 @@ def test_a_plate_clustered_in_patches_equals_the_textbook_scan(spark, settings,
     assert sorted(clustered_sites(sites, settings, patch_side).collect()) == expected
 
 
+def test_chains_hubs_and_loops_find_their_lowest_node(spark):
+    nodes = random.Random(5).sample(range(-(2**62), 2**62 - 1), 700)
+    chain, hub, clique = nodes[:100], nodes[100:690], nodes[690:]
+    links = [*zip(chain, chain[1:]), *((node, max(hub)) for node in hub * 2), *product(clique, clique), (0, 0)]
+    found = component_roots(spark.createDataFrame(links, "node long, other long")).collect()
+    assert sorted(found) == sorted((node, min(part)) for part in (chain, hub, clique) for node in sorted(part)[1:])
+
+
 def test_crowded_and_ordinary_plates_share_a_table(spark, tmp_path):
     def square(name, layer, side):
         points = [{"x": x, "y": y, "deviation": 7000.0} for x in range(side) for y in range(side)]

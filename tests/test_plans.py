@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerwatch.operators.frames import packed_tiles
+from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.operators.windows import archive_windows
 from layerwatch.plans import archive, clusters, histories, outliers, rankings
-from layerwatch.sources.tables import SCHEMAS
+from layerwatch.session import session_defaults
+from layerwatch.sources.tables import SCHEMAS, read_table
 
 
 def executed_nodes(frame):
@@ -67,5 +69,21 @@ def test_one_tall_tile_is_spread_over_the_tasks(spark):
     assert sum(loads) == 30_000 - 2 and max(loads) < sum(loads) / 4
 
 
+def test_a_hot_key_is_split_when_its_total_is_joined_back(spark):
+    rows = spark.range(200_000, numPartitions=8).select(F.greatest("id", F.lit(199_000)).alias("key"), F.rand(1))
+    small = ["autoBroadcastJoinThreshold", "adaptive.advisoryPartitionSizeInBytes"]
+    small += ["adaptive.skewJoin.skewedPartitionThresholdInBytes"]
+    with session_defaults(spark, {f"spark.sql.{name}": "1000" for name in small}):
+        nodes = executed_nodes(rows.join(for_skewed_join(rows.groupBy("key").count()), "key"))
+    assert count(nodes, "SortMergeJoin(skew=true)") == 1
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, made_up_dir):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    read_table(plain, made_up_dir, "tile_batches")
+    assert plain.conf.getAll == before
+
+
 def test_a_flood_of_resends_is_dropped_before_the_shuffle(spark):
     assert packed_tiles(tall_tile(spark, 30_000, layer="7")).count() <= 4
