@@ -51,7 +51,8 @@ def with_arrival_details(tiles: DataFrame, details: DataFrame) -> DataFrame:
 def measured_frames(tiles: DataFrame, measure: Callable[[np.ndarray], object], column: str) -> DataFrame:
     """The frames' ids and one column, given as DDL, that ``measure`` computes from the raster before the shuffle."""
     rows = intact(tiles).select(*FRAME, "arrival_id", "raster")
-    return first_arrivals(append_columns(rows, lambda batch: [list(map(measure, raster_views(batch)))], column, ["raster"]))
+    measured = append_columns(rows, lambda batch: [list(map(measure, raster_views(batch)))], column, ["raster"])
+    return first_arrivals(measured)
 
 
 def packed_tiles(tiles: DataFrame, settings: Detection = Detection()) -> DataFrame:

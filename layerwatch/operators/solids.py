@@ -88,7 +88,7 @@ def _outlined_frames(tiles: DataFrame, settings: Detection) -> DataFrame:
 
         lower = _label(unpack_pixels(below, height, width) >= settings.empty_limit if below else np.zeros_like(solid))
         upper, lower = np.divmod(np.unique((labels * image.size + lower)[solid & (lower != _POWDER)]), image.size)
-        return [regions, structs(pixel=upper, lower=lower), *(pa.array(labels[side].copy()) for side in _SIDES.values())]
+        return [regions, structs(pixel=upper, lower=lower), *(pa.array(labels[side]) for side in _SIDES.values())]
 
     def compute(batch: pa.RecordBatch) -> Sequence:
         columns = zip(*(outline(*row) for row in records(batch, "pixels", "below", "height", "width")))

@@ -15,7 +15,8 @@ from layerwatch.sources.tables import read_table
 
 def part_quality_report(spark: SparkSession, data_dir: str, settings: Detection = Detection()) -> DataFrame:
     """The size and overheating of each separate solid part of a print, so that a bad one can be scrapped alone."""
-    return solid_parts(read_table(spark, data_dir, "tile_batches"), read_table(spark, data_dir, "tile_layout"), settings)
+    tiles, layout = (read_table(spark, data_dir, name) for name in ("tile_batches", "tile_layout"))
+    return solid_parts(tiles, layout, settings)
 
 
 def accuracy_curve(tiles: DataFrame, inspections: DataFrame, settings: Detection = Detection()) -> DataFrame:

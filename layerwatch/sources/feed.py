@@ -22,7 +22,9 @@ def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def folder_stream(spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:
+def folder_stream(
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int | None = None
+) -> DataFrame:
     """The Parquet files of a folder, in micro-batches of up to ``max_bytes``."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes or batch_bytes(spark))
     return reader.parquet(folder)
@@ -42,6 +44,8 @@ def topic_stream(spark: SparkSession, servers: str, topic: str, max_bytes: int |
         "subscribe": topic,
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": math.ceil((max_bytes or batch_bytes(spark)) / TILE_BYTES),
+        # Decoding is shared among all cores even if the topic has a single partition.
+        "minPartitions": spark.sparkContext.defaultParallelism,
     }
     return as_messages(spark.readStream.format("kafka").options(**options).load())
 

@@ -168,7 +168,9 @@ class StreamJob:
         return session_defaults(self.spark, defaults)
 
 
-def streamed(build: Callable[..., None], spark: SparkSession, data_dir: str, *tables: str, **options: object) -> StreamJob:
+def streamed(
+    build: Callable[..., None], spark: SparkSession, data_dir: str, *tables: str, **options: object
+) -> StreamJob:
     """Let ``build`` set up a job on stored tables, and stream them through it from where they lie, in arrival order.
 
     Every table takes at least two micro-batches. After each the job stops, and is built again from its checkpoint.

@@ -42,7 +42,8 @@ def write_answers(
     def show_new_lines() -> None:
         nonlocal shown
         first, shown = shown + 1, job.last_batch(ANSWERS)
-        for (line,) in _shelf(job, channel.name).where(F.col("batch").between(first, shown))[["value"]].toLocalIterator():
+        lines = _shelf(job, channel.name).where(F.col("batch").between(first, shown))
+        for (line,) in lines.select("value").toLocalIterator():
             print(line)
 
     if echo:
@@ -67,7 +68,8 @@ def _with_file_numbers(texts: DataFrame, max_bytes: int) -> DataFrame:
             for shelf in batch.column("shelf").unique().to_pylist():
                 rows = np.flatnonzero(pc.equal(batch.column("shelf"), shelf))
                 rolls[rows], filling[shelf] = _fill(sizes[rows], *filling.get(shelf, (0, 0)), max_bytes)
-            yield batch.append_column("batch", pa.repeat(task_batch(), len(batch))).append_column("roll", pa.array(rolls))
+            numbered = batch.append_column("batch", pa.repeat(task_batch(), len(batch)))
+            yield numbered.append_column("roll", pa.array(rolls))
 
     return texts.mapInArrow(number, "shelf string, value string, batch bigint, roll bigint")
 

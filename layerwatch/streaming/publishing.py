@@ -96,7 +96,7 @@ def send_lines(lines: DataFrame, connect: Callable[[], Publisher]) -> DataFrame:
         try:
             for batch in batches:
                 rows = records(batch, "channel", *MESSAGE, "line")
-                errors = [sender.send(channel, f"{partition}/{number}", line) for channel, partition, number, line in rows]
+                errors = [sender.send(channel, f"{part}/{number}", line) for channel, part, number, line in rows]
                 yield batch.append_column("error", pa.array(errors, pa.string()))
             sender.finish()
         finally:

@@ -469,7 +469,7 @@ def test_a_topic_is_read_from_its_start_whatever_its_partitions(spark):
     rows = [("tiles", partition, offset, made_up.START, b"x") for offset in (0, 2**62) for partition in (0, 200)]
 
     # A made-up session stands in for the connector, and hands over records as a broker would.
-    session = Mock()
+    session = Mock(**{"sparkContext.defaultParallelism": 8})
     connector = session.readStream.format
     connector.return_value.options.return_value.load.return_value = spark.createDataFrame(rows, RECORD_SCHEMA)
     messages = topic_stream(session, "broker:9092", "tiles", max_bytes=5_000_000)
@@ -479,6 +479,7 @@ def test_a_topic_is_read_from_its_start_whatever_its_partitions(spark):
         "subscribe": "tiles",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": 10,
+        "minPartitions": 8,
     }
     assert messages.drop("partition").dtypes == spark.createDataFrame([], SCHEMAS["raw_messages"]).dtypes
     assert messages.select("partition", "message_id").collect() == [row[1:3] for row in rows]
