@@ -96,6 +96,7 @@ class _Writer(random.Random):
         serial = self.choice([self._drawn(string.digits, self.randint(16, 24)), identifier])
         digest = self.choice([self._digest(), self._digest(), serial])
         integrity = f"sha512-{self._drawn(_ALPHANUMERIC + '+/', 86)}=="
+        picture = self._drawn(_ALPHANUMERIC + "+/", self.randint(200, 2000))
         placeholder = self.choice([
             self.choice("xX*0.") * self.randint(6, 40),
             self.choice(["AKIA", "ghp_", "sk_live_"]) + self.choice("xX0") * self.randint(16, 36),
@@ -104,7 +105,8 @@ class _Writer(random.Random):
             self.choice([name, parts[0], "YOUR_API_KEY_HERE", "changeme"]),
         ])
         cases = [
-            (name, name),
+            (name, self.choice([name, name, f"https://example.com/{parts[0]}/{name}"])),
+            (picture, f'<img src="data:image/png;base64,{picture}">'),
             (serial, serial),
             (digest, self.choice([digest, f"{self.choice(_HARMLESS_NAMES)} {digest}"])),
             (digest, self._assigned(_HARMLESS_NAMES, digest)),
@@ -112,7 +114,7 @@ class _Writer(random.Random):
             (placeholder, self._assigned(_SECRET_NAMES, placeholder)),
             (placeholder, self.choice([placeholder, f"postgres://user:{placeholder}@localhost/main"])),
         ]
-        return self.choices(cases, [6, 3, 3, 3, 1, 6, 2])[0]
+        return self.choices(cases, [7, 0.5, 3, 3, 3, 1, 6, 2])[0]
 
     def _drawn(self, alphabet: str, size: int) -> str:
         return "".join(self.choices(alphabet, k=size))
