@@ -26,6 +26,7 @@ from layerwatch.llm import segments
 from layerwatch.llm.batches import extend, map_groups, pieces, run_bounds
 from layerwatch.llm.columns import carried_names, carry, restore, utf8
 from layerwatch.llm.suffix_array import SuffixArray, diverse_subtrees, maximal_intervals, sort_suffixes
+from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.sources.storage import materialise
 
 MIN_LENGTH = 100
@@ -150,7 +151,7 @@ def _wanted_strings(copies: DataFrame, part_strings: int) -> DataFrame:
     """For each document, the distinct segments that occur there first, and into how many parts their anchor splits."""
     strings = copies.groupBy(*_STRING).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
     sizes = strings.groupBy("anchor").agg(F.ceil(F.count("*") / part_strings).alias("parts"))
-    strings = strings.join(sizes.where(F.col("parts") > 1), "anchor", "left").fillna({"parts": 1})
+    strings = strings.join(for_skewed_join(sizes.where(F.col("parts") > 1)), "anchor", "left").fillna({"parts": 1})
     wanted = F.collect_list(F.struct("first.start", *_STRING, "copies", "parts"))
     return strings.groupBy(*(F.col(f"first.{name}").alias(name) for name in _DOCUMENT)).agg(wanted.alias("wanted"))
 
