@@ -1,5 +1,9 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library depends on them.
 
-An operator that adds columns keeps those of its input, whatever they are called; an input column that has the name
-of an added one is replaced by it.
+These hold for every operator; each one's docstring gives its results for nulls, empty texts, ties and repeated rows:
+
+* Texts are processed whole, however long they are.
+* An empty table gives an empty result with the usual columns.
+* Extra input columns may have any name. An operator that adds columns keeps them, except those that have the name
+  of an added column, which it replaces; any other operator ignores them.
 """

@@ -107,7 +107,8 @@ def with_token_ids(
 ) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text`` to all columns, or to those in ``keep``.
 
-    Null and empty texts have no ids. With ``round_trip``, the ids are also ``decoded`` to bytes in the same pass.
+    Every row is encoded on its own, repeated ones too. Null and empty texts have no ids. With ``round_trip``, the ids
+    are also ``decoded`` to bytes in the same pass.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:

@@ -46,7 +46,7 @@ def with_main_text(pages: DataFrame, paths: DataFrame, keep: Sequence[str] | Non
     It is read at the first of the :func:`winning_paths` of the host of its ``url`` that has text on the page. A page
     that has such a path, but no text there, is empty. One that has none of them, or no host, is read at its own best
     container. Blocks are joined by line feeds, with character references decoded and white space folded. Null and
-    empty pages give the empty text.
+    empty pages give the empty text. Of equally good containers the first counts, and repeated rows are repeated.
     """
 
     def read(sources: pa.Array, winners: pa.Array) -> list:

@@ -66,6 +66,7 @@ def with_language(
     * ``language``: the best language, or ``und`` if the margin is below ``min_margin``.
 
     A text that is null or has no letter is ``und`` in both, with margin and score 0; so is any without dictionaries.
+    Every row is returned, and no other column has any bearing on its result.
     """
     names = np.array([*sorted(dictionaries), UNDETERMINED], object)
     samples = [dictionaries[name] for name in names[:-1]]

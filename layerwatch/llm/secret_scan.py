@@ -139,7 +139,7 @@ def with_secrets(
     * ``redacted_text``: the text with each secret replaced by :data:`REDACTION`.
 
     ``path`` names the column that says where a text comes from; null there is an empty path. A null or empty text has
-    no findings and stays as it is.
+    no findings and stays as it is. Every row is judged on its own, and a score of just ``min_score`` is a secret.
     """
 
     def compute(texts: pa.Array, paths: pa.Array) -> list:
