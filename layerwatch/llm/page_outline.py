@@ -26,8 +26,12 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
-# How much of a container's score counts for its parent, and the bonus for looking like an article or like content.
-DECAY, ARTICLE_BONUS, CONTENT_BONUS = 0.75, 2.5, 1.25
+# Furniture after which the wrapper of a whole page is often named. Content inside it counts, but for little.
+WRAPPER_WORDS = frozenset("ads banner form header menu nav sidebar".split())
+WRAPPED_WEIGHT = 0.2
+
+# How much of a container's score counts for its parent, and the bonus for being called content.
+DECAY, CONTENT_BONUS = 0.5, 1.25
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,17 +48,31 @@ _NAME_WORD = re.compile(r"\b(?:[A-Z]?[a-z]+|[A-Z]+)(?=[A-Z]|\d*\b)|[A-Z][a-z]+")
 
 @dataclass(eq=False)
 class Container:
-    """An element that may hold the article. ``path`` is a hash of the generalised steps that lead to it."""
+    """An element that may hold the article. ``path`` is a hash of the generalised steps that lead to it.
+
+    One that was found inside furniture has no ``parent``, so it is no part of the containers around it.
+    """
 
     parent: "Container | None"
     path: int
+    tag: str = ""
+    weight: float = 1.0
     bonus: float = 1.0
     score: float = 0.0
     chars: int = 0
+    heading_chars: int = 0
     link_chars: int = 0
     links: int = 0
     unnamed_children: int = 0
 
+    def with_headline(self) -> "Container":
+        """The article element around it if there is one, else its parent if that adds only headings, else itself."""
+        around = self
+        while around and around.tag != "article":
+            around = around.parent
+        adds_headings = self.parent and 0 < self.parent.heading_chars == self.parent.chars - self.chars
+        return around or (self.parent if adds_headings else self)
+
     def is_menu(self) -> bool:
         """Whether it holds several links and next to nothing else."""
         return self.links >= 3 and self.link_chars >= 0.8 * self.chars
@@ -88,15 +106,15 @@ class Outline:
         self._add_text(page[position:])
         self._end_block()
 
-        for child in reversed(self.containers[1:]):
-            if not child.is_menu():
+        for child in reversed(self.containers):
+            if child.parent and not child.is_menu():
                 child.parent.score += DECAY * child.score
                 child.parent.chars += child.chars
 
     def best_path(self) -> int | None:
         """The path of the container with the most text of its own outside links; None if there is no such text."""
-        best = max(self.containers, key=lambda container: container.score * container.bonus)
-        return best.path if best.score else None
+        best = max(self.containers, key=lambda container: container.score * container.weight * container.bonus)
+        return best.with_headline().path if best.score else None
 
     def text_at(self, path: int | None) -> str:
         """The blocks within all containers at a path, one per line, without menus."""
@@ -112,6 +130,7 @@ class Outline:
             self._run.append(html.unescape(source))
             size = len(self._run[-1].strip().strip("|/·•»"))
             container.chars += size
+            container.heading_chars += size * any(map(self._depths.get, HEADING_TAGS))
             container.link_chars += size * in_link
             container.score += size * (not in_link)
 
@@ -142,22 +161,22 @@ class Outline:
     def _element(self, tag: str, attributes: str) -> _Open:
         _, container, muted_by, in_link = self._open[-1]
         name, words, is_hidden = _describe(attributes)
-        is_main = tag == "main" or muted_by == "form" and (tag == "article" or "content" in words)
-        is_headline = muted_by == "header" and tag in HEADING_TAGS and self._depths.get("article")
-        if is_main or is_headline:
+        reasons = words & FURNITURE_WORDS | FURNITURE_TAGS & {tag}
+        if tag == "main" or muted_by == "header" and tag in HEADING_TAGS and self._depths.get("article"):
             muted_by = None
         elif is_hidden or tag in UNSEEN_TAGS:
             muted_by = "hidden"
-        elif not muted_by:
-            muted_by = tag if tag in FURNITURE_TAGS else min(words & FURNITURE_WORDS, default=None)
+        elif reasons and (not muted_by or muted_by in WRAPPER_WORDS):
+            muted_by = min(reasons - WRAPPER_WORDS or reasons)
 
-        if tag in CONTAINER_TAGS and not muted_by:
+        is_content = tag in CONTENT_WORDS or words & CONTENT_WORDS
+        if tag in CONTAINER_TAGS and (not muted_by or muted_by in WRAPPER_WORDS and is_content):
             if not name and tag in ("div", "td"):
                 container.unnamed_children += 1
                 name = container.unnamed_children
-            is_content = tag == "main" or words & CONTENT_WORDS
-            bonus = ARTICLE_BONUS if tag == "article" else CONTENT_BONUS if is_content else 1.0
-            container = Container(container, xxhash.xxh64_intdigest(f"{tag}.{name}", container.path) >> 1, bonus)
+            path = xxhash.xxh64_intdigest(f"{muted_by}/{tag}.{name}", container.path) >> 1
+            parent, weight = (None, WRAPPED_WEIGHT) if muted_by else (container, container.weight)
+            container, muted_by = Container(parent, path, tag, weight, CONTENT_BONUS if is_content else 1.0), None
             self.containers.append(container)
         is_link = tag == "a" and "href" in attributes.lower()
         container.links += is_link and not muted_by

@@ -21,6 +21,10 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{A}<br>{B}<td>short note</table>",
     "sections": f"<main><section><p>{A}</p></section><ul>{MENU}</ul><section><p>{B}</p></section></main>",
     "headline": f"<article><header><h1>{A}</h1><p>by someone</header><div class=entry-content>{B}</div></article>",
+    "unnamed": f"<div>{NOISE}</div><div><h2>{A}</h2><div><p>{B}</div></div><div><div>me too</div><div>nice</div></div>",
+    "wrapped": f"""<div class="wrap sidebar-left"><div class=story><p>{A}<p>{B}</div>
+        <div class=sidebar><div class=content>{NOISE}</div></div></div>""",
+    "teaser": f"<main><p>{A}<div class=sidebar><article>{NOISE}</article></div><p>{B}</main>",
     "in a form": f"<form><label>Search</label><article><p>{A}<form><p>{NOISE}</form><p>{B}</article></form>",
     "scripts": f"""<title>t</title><script>x = "</p><p>{NOISE}"</script><article><!-- <p>{NOISE} -->
         <P title="a > b">{A}<style>p {{}}</style><p hidden>{NOISE}<p>{B}<svg><text>x</text></svg><img src=x />""",
