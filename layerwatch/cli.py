@@ -198,7 +198,7 @@ def _run_stream(spark: SparkSession, args: Namespace) -> None:
     streams = _inputs(spark, args, partial(_open_stream, max_bytes=args.batch_bytes))
     args.job(job, *streams, **_options(spark, args))
     if current := CURRENT_TABLES.get(args.command):
-        job.after_commit.append(lambda: publish(current(job), f"{args.output}/current"))
+        job.on_close.append(lambda: publish(current(job), f"{args.output}/current"))
     if args.once:
         job.drain()
     else:

@@ -36,7 +36,7 @@ _RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingW
 
 
 def collect_results(job: StreamJob, messages: DataFrame, channel: Channel, span: int = BLOCK_RESULTS) -> None:
-    """Release one channel's results in order; when the job closes, write them out with :func:`write_result_files`."""
+    """Release one channel's results in order, and have the job write them out with :func:`write_result_files`."""
     place = F.when(F.col("kind") == "ok", seq_id() - channel.first_seq_id)
     lines = (
         heard_on(messages, channel)

@@ -48,7 +48,7 @@ class StreamJob:
 
     Attributes:
         after_commit: Batch steps that run, in this order, whenever new micro-batches have been committed.
-        on_close: Batch steps that run when the job ends.
+        on_close: Batch steps that publish whole tables. They run when the job ends, and now and then while it is live.
         views: Tables that :meth:`read` derives from what is stored.
     """
 
@@ -127,8 +127,8 @@ class StreamJob:
         _run_all(self.after_commit)
 
     def run(self, checkpoint_interval_s: float = CHECKPOINT_INTERVAL_S, stop: Event | None = None) -> None:
-        """Run until ``stop`` is set or a query fails."""
-        stop, seen = stop or Event(), None
+        """Run until ``stop`` is set or a query fails. New results are also published at every checkpoint interval."""
+        stop, seen, published, due = stop or Event(), None, None, time.monotonic() + checkpoint_interval_s
         with self.running(checkpoint_interval_s):
             while not stop.wait(5 * POLL_INTERVAL_S):
                 for query in self._queries:
@@ -137,6 +137,9 @@ class StreamJob:
                 if (committed := list(map(self.last_batch, self._schemas))) != seen:
                     seen = committed
                     _run_all(self.after_commit)
+                if seen != published and time.monotonic() >= due:
+                    self.close()
+                    published, due = seen, time.monotonic() + checkpoint_interval_s
 
     def replay(self, feed: Feed, interval_s: float = 0) -> float:
         """Run the job while a feed sends a burst every ``interval_s``; returns the time at which the first was due.

@@ -116,6 +116,16 @@ def run_with_restart(spark, new_feed, new_job, made_up_dir, tmp_path, monkeypatc
     return run
 
 
+def run_until(job, event, **options):
+    """Run a job live, and tell whether the event came in well under a minute."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, stop=event, **options)
+        in_time = event.wait(50)
+        event.set()
+        running.result()
+    return in_time
+
+
 def part_files(folder):
     return sorted(Path(folder).rglob("part-*"))
 
@@ -254,12 +264,8 @@ def test_a_live_job_clears_a_backlog_without_waiting(spark, new_job, made_up_dir
             cleared.set()
 
     job.after_commit.append(stop_once_cleared)
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(job.run, stop=cleared)
-        in_time = cleared.wait(50)
-        cleared.set()
-        running.result()
-    assert in_time and (job.last_batch(line_log.ANSWERS) > 0) == bool(max_bytes)
+    assert run_until(job, cleared)
+    assert (job.last_batch(line_log.ANSWERS) > 0) == bool(max_bytes)
     assert len(written_text(f"{job.output}/answers/shelf=saturated-pixels")) == readable
 
 
@@ -275,6 +281,15 @@ def test_a_current_table_can_be_read_at_a_steady_cost_while_its_job_runs(new_fee
     assert change_log.read_changes(job, "layer_totals").count() == layers.completion_table(job).count()
 
 
+def test_a_live_job_publishes_at_its_checkpoint_interval(new_feed, new_job, made_up_dir):
+    feed, job, published = new_feed("result_posts", 1), new_job(), Event()
+    monitors.track_throughput(job, feed.stream())
+    job.on_close.append(lambda: monitors.throughput_table(job).isEmpty() or published.set())
+    feed.deliver()
+    assert run_until(job, published, checkpoint_interval_s=1)
+    assert_matches_sql(monitors.throughput_table(job), monitors_sql.MINUTE_THROUGHPUT_SQL, made_up_dir)
+
+
 def test_runs_are_reported_as_they_close_and_never_twice(spark, new_feed, new_job, made_up_dir, monkeypatch):
     monkeypatch.setattr(change_log, "SNAPSHOT_BATCHES", 2)
     feed = new_feed("result_posts", 3)
