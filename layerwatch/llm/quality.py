@@ -67,7 +67,8 @@ def with_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: st
         }
     )
     depleted = 100 * F.col("n_removed_words") > rules.max_removed_percent * F.col("n_words")
-    judged = judged.withColumn("kept", ~F.col("base_failed") & ~depleted)
+    # Were this an "or", Spark would push half of a filter on it below the join and measure every text five times.
+    judged = judged.withColumn("kept", ~F.greatest("base_failed", depleted))
     return restore(judged, docs, [*MEASURES, "base_failed", "kept", "n_removed_lines", "n_removed_words", "clean_text"])
 
 
