@@ -16,6 +16,7 @@ from layerwatch.llm.batches import extend
 from layerwatch.llm.columns import carry, restore, utf8
 from layerwatch.llm.covering import Anchors
 from layerwatch.operators.graphs import component_roots
+from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.sources.storage import materialise
 
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 3, 2, 42
@@ -62,7 +63,9 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
             visits = pa.record_batch({"anchor": anchor, "other": values[owner], "at_home": anchor == home})
             yield visits.filter(anchor >= home)
 
-    values = fingerprints.select("fingerprint")
+    # Every fingerprint turns into dozens of visits, so their partitions must not be sized by the bytes they hold.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = fingerprints.select("fingerprint").repartition(tasks)
     residents = values.mapInArrow(settle, "anchor bigint, node bigint")
     visitors = values.mapInArrow(visit, "anchor bigint, other bigint, at_home boolean")
     is_near = F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= max_distance
@@ -80,7 +83,7 @@ def near_duplicate_groups(
     """
     prints = _with_roots(with_fingerprints(docs, shingle_words, keep=["doc_id"]), max_distance)
     names = prints.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return prints.join(names, "root").select("doc_id", "fingerprint", "component_id")
+    return prints.join(for_skewed_join(names), "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
