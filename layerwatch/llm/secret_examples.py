@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from layerwatch.llm.secret_scan import SecretModel, candidates, frequent_words, train_secret_model
+from layerwatch.llm.secret_scan import HARMLESS_WORDS, SecretModel, candidates, frequent_words, train_secret_model
 
 # Words of identifiers and placeholders, which a corpus of prose may lack.
 CODE_WORDS = frozenset("access api base build cache change client config data default env example factory file get "
@@ -59,7 +59,9 @@ class _Writer(random.Random):
         self._vocabularies = [words, words, sorted(CODE_WORDS)]
 
     def prose(self) -> str:
-        return " ".join(self.choices(self._vocabularies[0], k=self.randint(0, 5)))
+        """A few words; now and then they happen to be telling ones, which must not decide on their own."""
+        words = self._vocabularies[0] if self.random() < 0.9 else sorted(HARMLESS_WORDS | CODE_WORDS)
+        return " ".join(self.choices(words, k=self.randint(0, 5)))
 
     def secret(self) -> tuple[str, str]:
         branded = self.choice([

@@ -82,7 +82,8 @@ def features(value: str, before: str, after: str, path: str, dictionary: frozens
     """Describe a candidate by its length, characters, dictionary coverage, path and neighbouring words."""
     size, classes = len(value), value.translate(_CLASSES)
     steps = Counter(pairwise(classes))
-    path_words, left, right = set(_name_parts(path)), _name_parts(before)[-3:], _name_parts(after)[:2]
+    path_words, left = set(_name_parts(path)), _name_parts(before)
+    sides = left[-1:], left[-3:], _name_parts(after)[:2]
     return [
         size,
         *(classes.count(kind) / size for kind in "aA0"),
@@ -96,7 +97,7 @@ def features(value: str, before: str, after: str, path: str, dictionary: frozens
         sum(_covered(part, dictionary) for part in _name_parts(value)) / size,
         len(path_words & SECRET_PATHS),
         len(path_words & HARMLESS_PATHS),
-        *(sum(word in known for word in side) for known in (SECRET_WORDS, HARMLESS_WORDS) for side in (left, right)),
+        *(sum(word in known for word in side) for known in (SECRET_WORDS, HARMLESS_WORDS) for side in sides),
         before.rstrip("\"' \t>").endswith(("=", ":")),
         after.startswith(('"', "'", "@")),
     ]
@@ -147,7 +148,7 @@ def with_secrets(
         # Arrow's matcher tells many times faster than Python's which texts are worth reading.
         for row in np.flatnonzero(pc.match_substring_regex(texts, _ANY_CANDIDATE.pattern).fill_null(False)):
             text, origin = redacted[row].decode(errors="replace"), paths[row].as_py().decode(errors="replace")
-            findings[row] = _judge(text, origin, model, min_score)
+            findings[row] = _scored(text, origin, model, min_score)
             if edges := [edge for _, start, end, _, is_secret in findings[row] if is_secret for edge in (start, end)]:
                 gaps = zip([0, *edges[1::2]], [*edges[::2], len(text)])
                 redacted[row] = REDACTION.join(text[start:end] for start, end in gaps).encode()
@@ -159,7 +160,7 @@ def with_secrets(
     return scanned.withColumn("redacted_text", F.col("redacted_text").cast("string"))
 
 
-def _judge(text: str, path: str, model: SecretModel, min_score: float) -> list[tuple]:
+def _scored(text: str, path: str, model: SecretModel, min_score: float) -> list[tuple]:
     found = list(candidates(text))
     described = [features(each.value, each.before, each.after, path, model.dictionary) for each in found]
     scores = model.forest.probabilities(np.array(described, float)).tolist() if found else []
