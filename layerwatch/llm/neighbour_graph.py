@@ -1,7 +1,7 @@
 """Build nearest-neighbour graphs by NN-descent: a neighbour's neighbour is likely a neighbour (Dong et al., 2011).
 
-Every round is a join. Each node, as a *hub*, gathers the nodes it points to and those that point to it; these are
-compared with each other, and each keeps the best it has met. The first round gathers random groups instead.
+Every step is a join. Each node, as a *hub*, gathers the nodes it points to and those that point to it; these are
+compared with each other, and each keeps the best it has met. The first step gathers random groups instead.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from layerwatch.sources.storage import materialise
 
 _LISTS = "node bigint, others array<bigint>, scores array<float>"
 
-# The first round deals the nodes this many times into groups of about this size.
+# The first step deals the nodes this many times into groups of about this size.
 _RANDOM_DEALS, _RANDOM_GROUP = 3, 128
 
 
@@ -27,12 +27,12 @@ class Descent:
 
     Attributes:
         neighbours: How many each node keeps; a hub gathers up to twice as many.
-        max_rounds: Rounds after the random one.
-        settled_share: The graph is done when a round replaces less than this share of its edges.
+        max_steps: Steps after the random one.
+        settled_share: The graph is done when a step replaces less than this share of its edges.
     """
 
     neighbours: int = 24
-    max_rounds: int = 6
+    max_steps: int = 6
     settled_share: float = 0.1
 
 
@@ -50,7 +50,7 @@ def descend(nodes: DataFrame, descent: Descent = Descent()) -> DataFrame:
     dealt = nodes.select(F.explode(F.array(*deals)).alias("hub"), "node", "unit", F.lit(-2.0).alias("floor"))
     graph = _keep_best(_introduce(dealt, descent.neighbours), descent.neighbours)
 
-    for _ in range(descent.max_rounds):
+    for _ in range(descent.max_steps):
         floor = F.coalesce(F.get("scores", descent.neighbours - 1), F.lit(-2.0))
         members = nodes.join(graph, "node").select("node", "unit", floor.alias("floor"))
         offers = _introduce(_neighbourhoods(graph, descent.neighbours).join(members, "node"), descent.neighbours)
