@@ -21,6 +21,9 @@ UNDETERMINED = "und"
 # Deep into a text, the text itself is a better dictionary than any sample, so it is compressed piece by piece.
 _PIECE_BYTES = 4096
 
+# Zstandard stores a short text as it is, whatever the dictionary, unless padding makes compression worth its while.
+_PADDED = bytes(64) + b" %b " + bytes(64)
+
 _NOT_LANGUAGE = (string.punctuation + string.digits).encode()
 _SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 
@@ -101,6 +104,6 @@ def _compressed_sizes(texts: Sequence[bytes], sample: bytes, level: int) -> list
     dictionary.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
     return [
-        sum(len(compress(text[start : start + _PIECE_BYTES])) for start in range(0, len(text), _PIECE_BYTES))
+        sum(len(compress(_PADDED % text[start : start + _PIECE_BYTES])) for start in range(0, len(text), _PIECE_BYTES))
         for text in texts
     ]
