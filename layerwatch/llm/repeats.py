@@ -36,7 +36,8 @@ PART_STRINGS = 4096
 
 _DOCUMENT = ["no_id", "doc", "version"]
 _PLACE = [*_DOCUMENT, "start"]
-_FIRST_PLACE = [f"first_{name}" for name in _PLACE]
+_FIRST_DOCUMENT = [f"first_{name}" for name in _DOCUMENT]
+_FIRST_PLACE = [*_FIRST_DOCUMENT, "first_start"]
 _STRING = ["anchor", "content", "size"]
 
 # Segments are cut from this many bytes at a time, which keeps the hashes in the processor's cache.
@@ -66,34 +67,25 @@ def remove_repeats(
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, part_strings: int = PART_STRINGS) -> DataFrame:
-    """The repeats of at least ``min_length`` bytes, with one row for each of their occurrences.
+    """Maximal repeats of at least ``min_length`` bytes, with one row for each of their occurrences.
 
     A group is named by ``first_doc_id``, ``first_start`` and ``length``; its ``n_occurrences`` rows differ in
-    ``doc_id`` and ``start``. The scan finds repeats that are maximal within segments. Overlapping ones with the same
-    occurrences are joined here, so a long passage is one group, unless a stretch in its middle occurs more often:
-    that stretch then is a group between two others.
+    ``doc_id`` and ``start``. For every window of ``min_length`` bytes that recurs, there is the longest repeat that
+    surrounds all its occurrences. A still longer one that is merely where two such groups overlap may be left out.
     """
-    found = materialise(_occurrences(docs, min_length, part_strings, every_member=True).distinct())
-    shift = F.xxhash64(*_DOCUMENT, F.col("start") - F.col("first_start"))
-    groups = found.groupBy(*_FIRST_PLACE, "length").agg(
-        F.count("*").alias("n_occurrences"), F.bit_xor(shift).alias("shifts")
-    )
-
-    same_places = [*_FIRST_PLACE[:-1], "n_occurrences", "shifts"]
-    in_order = Window.partitionBy(*same_places).orderBy("first_start", "length")
-    end = F.col("first_start") + F.col("length")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    chains = (
-        groups.withColumn("apart", F.col("first_start") > reached)
-        .withColumn("chain", F.count_if("apart").over(in_order))
-        .groupBy(*same_places, "chain")
-        .agg(F.min(F.struct("first_start", "length")).alias("head"), F.max(end).alias("end"))
-        .select(*same_places, "head.*", "end")
+    found = _occurrences(docs, min_length, part_strings, every_member=True).distinct()
+    chains = materialise(_chained(materialise(found)))
+    widened = chains.join(for_skewed_join(_leeway(chains, _texts(docs))), [*_FIRST_PLACE, "length"]).withColumns(
+        {
+            "first_start": F.col("first_start") - F.col("left"),
+            "start": F.col("start") - F.col("left"),
+            "length": F.col("left") + F.col("length") + F.col("right"),
+        }
     )
-    return found.join(chains, [*_FIRST_PLACE, "length"]).select(
+    return widened.drop("left", "right").distinct().select(
         F.when(~F.col("first_no_id"), F.col("first_doc")).alias("first_doc_id"),
         "first_start",
-        (F.col("end") - F.col("first_start")).alias("length"),
+        "length",
         "n_occurrences",
         F.when(~F.col("no_id"), F.col("doc")).alias("doc_id"),
         "start",
@@ -105,12 +97,15 @@ def _document_key() -> dict[str, Column]:
     return dict(zip(_DOCUMENT, [doc_id.isNull(), F.coalesce(doc_id, F.lit(0)), F.hash("text")]))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return carry(docs, [], **_document_key(), data=utf8("text"))
+
+
 def _occurrences(docs: DataFrame, min_length: int, part_strings: int, every_member: bool) -> DataFrame:
-    """The places and lengths of maximal repeats, each with the place where it occurs first."""
+    """The places and lengths of the repeats that are maximal within segments, each with its first place."""
     if min_length < 16:
         raise ValueError("repeats must be at least 16 bytes long")
-    texts = carry(docs, **_document_key(), data=utf8("text")).select(*_DOCUMENT, "data")
-    texts = texts.where(F.length("data") >= min_length)
+    texts = _texts(docs).where(F.length("data") >= min_length)
     copies = materialise(_segments_with_shared_anchor(texts, min_length))
     strings = _fetch(texts, materialise(_wanted_strings(copies, part_strings)), min_length)
 
@@ -134,7 +129,7 @@ def _segments_with_shared_anchor(texts: DataFrame, min_length: int) -> DataFrame
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             found = pa.concat_batches(map(cut_piece, pieces(batch, "data", _CUT_BYTES)))
-            _, first, anchor, count = np.unique(found.column("anchor").to_numpy(), True, True, True)
+            _, first, anchor, count = np.unique_all(found.column("anchor").to_numpy())
             salt = np.arange(1, len(found) + 1, dtype=np.int32)
             salt[first] = 0
             yield found.append_column("salt", pa.array(salt)).append_column("shared", pa.array(count[anchor] > 1))
@@ -161,7 +156,8 @@ def _fetch(texts: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:
 
     def slices(data: pa.Array, lists: pa.Array) -> list:
         whole, strings = data.to_pylist(), lists.flatten()
-        places = zip(*(x.to_pylist() for x in (lists.value_parent_indices(), *map(strings.field, ["start", "size"]))))
+        columns = lists.value_parent_indices(), strings.field("start"), strings.field("size")
+        places = zip(*(column.to_pylist() for column in columns))
         found = pa.array([whole[row][start : start + size] for row, start, size in places], pa.binary())
         return [pa.ListArray.from_arrays(lists.offsets.to_numpy() - lists.offsets[0].as_py(), found)]
 
@@ -220,6 +216,52 @@ def _covering(suffixes: SuffixArray, rank: np.ndarray, length: np.ndarray, earli
     return needed
 
 
+def _chained(found: DataFrame) -> DataFrame:
+    """Join overlapping repeats whose occurrences lie alike, as those from the segments of one passage do."""
+    shift = F.xxhash64(*_DOCUMENT, F.col("start") - F.col("first_start"))
+    groups = found.groupBy(*_FIRST_PLACE, "length").agg(
+        F.count("*").alias("n_occurrences"), F.bit_xor(shift).alias("shifts")
+    )
+
+    same_places = [*_FIRST_DOCUMENT, "n_occurrences", "shifts"]
+    in_order = Window.partitionBy(*same_places).orderBy("first_start", "length")
+    end = F.col("first_start") + F.col("length")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chains = (
+        groups.withColumn("apart", F.col("first_start") > reached)
+        .withColumn("chain", F.count_if("apart").over(in_order))
+        .groupBy(*same_places, "chain")
+        .agg(F.min(F.struct("first_start", "length")).alias("head"), F.max(end).alias("end"))
+        .select(*same_places, "head.*", "end")
+    )
+    length = (F.col("end") - F.col("first_start")).alias("length")
+    return found.join(chains, [*_FIRST_PLACE, "length"]).select(*_FIRST_PLACE, length, "n_occurrences", *_PLACE)
+
+
+def _leeway(repeats: DataFrame, texts: DataFrame) -> DataFrame:
+    """For how many bytes to the ``left`` and ``right`` of each repeat all its occurrences agree with the first."""
+
+    def agreeing(ours: np.ndarray, theirs: np.ndarray) -> int:
+        return np.append(ours[: len(theirs)] != theirs[: len(ours)], True).argmax()
+
+    def measure(data: bytes, first_data: bytes, places: list[dict]) -> Iterator[tuple]:
+        ours, theirs = np.frombuffer(data, np.uint8), np.frombuffer(first_data, np.uint8)
+        for start, first, length in (place.values() for place in places):
+            left = agreeing(ours[:start][::-1], theirs[:first][::-1])
+            yield first, length, left, agreeing(ours[start + length :], theirs[first + length :])
+
+    def compute(*columns: pa.Array) -> list:
+        return [[list(measure(*row)) for row in zip(*(column.to_pylist() for column in columns))]]
+
+    places = F.collect_list(F.struct("start", "first_start", "length")).alias("places")
+    pairs = repeats.groupBy(*_FIRST_DOCUMENT, *_DOCUMENT).agg(places).join(texts, _DOCUMENT)
+    pairs = pairs.join(texts.toDF(*_FIRST_DOCUMENT, "first_data"), _FIRST_DOCUMENT)
+    column = "leeway array<struct<first_start:int,length:int,left:int,right:int>>"
+    measured = extend(pairs, list(map(F.col, ["data", "first_data", "places"])), compute, column, _FIRST_DOCUMENT)
+    each = measured.select(*_FIRST_DOCUMENT, F.inline("leeway"))
+    return each.groupBy(*_FIRST_PLACE, "length").agg(F.min("left").alias("left"), F.min("right").alias("right"))
+
+
 def _cut_spans(data: pa.Array, spans: pa.Array) -> tuple[list, list]:
     removed, kept = [], []
     for text, ordered in zip(data.to_pylist(), spans.to_pylist()):

@@ -88,3 +88,24 @@ def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
         *((0, 1, len(passage), 4, *place) for place in [(0, 1), (1, 2), (2, 0), (2, len(passage) + 1)]),
         *((1, len(passage) + 3, len(other), 2, *place) for place in [(1, len(passage) + 3), (3, 0)]),
     ]
+
+
+def test_groups_are_maximal_and_every_repeated_window_has_its_own(spark):
+    rng, base = random.Random(5), made_up.prose(0, 100)
+    texts = [base[rng.randrange(200) : -rng.randrange(1, 200)] + rng.choice("#+") for _ in range(12)] + ["ab" * 30]
+
+    def places(string):
+        return [(n, at) for n, text in enumerate(texts) for at in range(len(text)) if text.startswith(string, at)]
+
+    def is_diverse(found, shift):
+        beside = {texts[number][at + shift : at + shift + 1] for number, at in found}
+        return "" in beside or len(beside) > 1
+
+    groups = defaultdict(list)
+    for row in sorted(repeats.repeat_groups(made_up.documents(spark, texts), min_length=20).collect()):
+        groups[texts[row.first_doc_id][row.first_start :][: row.length]].append((row.doc_id, row.start))
+    for repeat, found in groups.items():
+        assert found == places(repeat) and is_diverse(found, -1) and is_diverse(found, len(repeat))
+    windows = Counter(text[at : at + 20] for text in texts for at in range(len(text) - 19))
+    for window, count in windows.items():
+        assert count == 1 or any(window in repeat and len(found) == count for repeat, found in groups.items())
