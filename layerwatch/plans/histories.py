@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.functions import rasters
 from layerwatch.operators.frames import FRAME, HISTORY, frames
+from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.operators.sequences import extent_of, with_predecessors, with_totals
 from layerwatch.operators.windows import PREDECESSORS, series, sizes_agree
 from layerwatch.settings import WINDOW_LAYERS, Detection
@@ -42,7 +43,7 @@ def layer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.when(F.bool_or("usable"), F.col("layer").cast("long")).alias("frame"))
     )
     ranges = layers.groupBy("print_id").agg(F.min("frame").alias("lowest"), F.max("frame").alias("highest"))
-    in_range = layers.join(ranges, "print_id").where("layer BETWEEN lowest AND highest")
+    in_range = layers.join(for_skewed_join(ranges), "print_id").where("layer BETWEEN lowest AND highest")
     placed = with_totals(in_range, HISTORY, ["layer"], before={"below": (F.max, "frame")})
 
     # A stretch is named by the frame under it. Each frame closes one stretch and opens the next.
@@ -76,7 +77,7 @@ def late_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = frames(read_table(spark, data_dir, "tile_batches"), captured=F.unix_micros("captured_at"))
     headers = materialise(headers.select(*FRAME, "arrival_id", "captured"))
     ranges = headers.groupBy(*HISTORY).agg(F.min("layer").alias("lowest"), F.max("layer").alias("highest"))
-    ranged = headers.join(ranges, list(HISTORY))
+    ranged = headers.join(for_skewed_join(ranges), list(HISTORY))
     halvings = ranged.withColumn("bit", F.expr("explode(sequence(0, length(bin(bigint(highest) - lowest)) - 1))"))
     half = F.expr("shiftright(bigint(layer) - lowest, bit)")
     halves = halvings.withColumns({"range": F.shiftright(half, 1), "upper": half % 2 == 1})
