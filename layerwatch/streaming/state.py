@@ -19,8 +19,8 @@ from layerwatch.sources.feed import batch_bytes
 Fold = Callable[[tuple, pd.DataFrame, tuple | None], tuple[tuple, list[tuple]]]
 """Takes a key, its rows of one micro-batch in no order, and its state if any; returns the new state and new rows."""
 
-_LANES = 16
-"""Groups that the keys of one block are hashed into, so that keys with few rows share a call to Python."""
+_LANES = 512
+"""A narrow block's keys share one call to Python. Each wider level hashes them into this many times more groups."""
 
 _WIDENING = 32
 """How much wider the blocks of each level are than those of the level before."""
@@ -127,7 +127,7 @@ def stream_predecessors(
 
     resolved, pending = [], rows.withColumn("_unresolved", F.lit(True))
     for level in range(max(1, math.ceil(math.log(batch_bytes(stream.sparkSession) / _TASK_BYTES, _WIDENING)))):
-        width, lanes = span * _WIDENING**level, _LANES * _WIDENING**level
+        width, lanes = span * _WIDENING**level, _LANES**level
         grouping = {"_block": floor_div(F.col(order), width), "_lane": F.pmod(F.xxhash64(*keys), F.lit(lanes))}
         blocks = pending.withColumns(grouping).groupBy(*grouping)
         resolved.append(blocks.applyInArrow(inner_rows, schema))
