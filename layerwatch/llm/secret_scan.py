@@ -8,7 +8,7 @@ import re
 import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -107,8 +107,15 @@ def frequent_words(docs: DataFrame, size: int = 30_000) -> frozenset[str]:
     """A dictionary for :func:`features`: the ``size`` most frequent ASCII words of all texts, if they recur."""
     pattern = rf"(?<![A-Za-z0-9])[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+(?![A-Za-z0-9])"
     found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("word"))
-    counts = found.groupBy(F.lower("word").alias("word")).count().where(F.col("count") > 1)
-    return frozenset(row.word for row in counts.orderBy(F.desc("count"), "word").take(size))
+    counts = materialise(found.groupBy(F.lower("word").alias("word")).count().where(F.col("count") > 1))
+
+    # Every partition would send its own top list, so a histogram first tells how frequent a word has to be.
+    bands = counts.groupBy(F.floor(F.log2("count"))).agg(F.min("count").alias("least"), F.count("*").alias("words"))
+    bands = sorted(bands.collect(), reverse=True)
+    totals = accumulate(band.words for band in bands)
+    least = next((band.least for band, total in zip(bands, totals) if total >= size), 0)
+    ranked = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word")
+    return frozenset(row.word for row in ranked.take(size))
 
 
 def train_secret_model(findings: DataFrame, dictionary: frozenset[str], max_findings: int = 100_000) -> SecretModel:
