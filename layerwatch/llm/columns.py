@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+DOCUMENT_KEY = ["no_id", "doc", "version"]
+
 # Scheme, credentials, host (group 1), port and path (group 2); all but the host may be absent.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#\s]*)?"
 
@@ -41,6 +43,12 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(url, _URL, 2)
 
 
+def document_key() -> dict[str, Column]:
+    """Three columns, never null, that order documents by ``doc_id``, null last, and then by a hash of ``text``."""
+    doc_id = F.col("doc_id").cast("long")
+    return dict(zip(DOCUMENT_KEY, [doc_id.isNull(), F.coalesce(doc_id, F.lit(0)), F.xxhash64("text")]))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row, even if the body uses it inside an array function."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

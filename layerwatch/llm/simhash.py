@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerwatch.llm.batches import extend
-from layerwatch.llm.columns import carry, restore, utf8
+from layerwatch.llm.columns import DOCUMENT_KEY, carry, document_key, restore, utf8
 from layerwatch.llm.covering import Anchors
 from layerwatch.operators.graphs import component_roots
 from layerwatch.operators.partitioning import for_skewed_join
@@ -93,11 +93,11 @@ def drop_near_duplicates(
 
     It is the one with the lowest id, null last. Among rows that share this id the text's hash decides.
     """
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("version"))
-    ranked = docs.select(rank.alias("rank"), "text")
-    prints = _with_roots(with_fingerprints(ranked, shingle_words, keep=["rank"]), max_distance)
-    survivors = prints.groupBy("root").agg(F.min("rank").alias("rank"))
-    return restore(carry(docs, rank=rank).join(survivors, "rank", "semi").dropDuplicates(["rank"]), docs)
+    keyed = carry(docs, [], **document_key(), text=F.col("text"))
+    prints = _with_roots(with_fingerprints(keyed, shingle_words, keep=DOCUMENT_KEY), max_distance)
+    survivors = prints.groupBy("root").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first")).select("first.*")
+    kept = carry(docs, **document_key()).join(survivors, DOCUMENT_KEY, "semi")
+    return restore(kept.dropDuplicates(DOCUMENT_KEY), docs)
 
 
 def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
