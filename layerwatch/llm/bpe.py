@@ -28,7 +28,7 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A task remembers the ids of this many merged pre-tokens, of up to this many bytes each.
-_MEMO_ENTRIES, _MEMO_BYTES = 400_000, 64
+_MEMO_ENTRIES, _MEMO_BYTES = 120_000, 64
 
 
 class Tokenizer:
