@@ -19,12 +19,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerwatch.llm import segments
 from layerwatch.llm.batches import extend, map_groups, pieces, run_bounds
-from layerwatch.llm.columns import carried_names, carry, restore, utf8
+from layerwatch.llm.columns import DOCUMENT_KEY, carried_names, carry, document_key, restore, utf8
 from layerwatch.llm.suffix_array import SuffixArray, diverse_subtrees, maximal_intervals, sort_suffixes
 from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.sources.storage import materialise
@@ -34,9 +34,8 @@ MIN_LENGTH = 100
 # How many strings one suffix array should hold at most.
 PART_STRINGS = 4096
 
-_DOCUMENT = ["no_id", "doc", "version"]
-_PLACE = [*_DOCUMENT, "start"]
-_FIRST_DOCUMENT = [f"first_{name}" for name in _DOCUMENT]
+_PLACE = [*DOCUMENT_KEY, "start"]
+_FIRST_DOCUMENT = [f"first_{name}" for name in DOCUMENT_KEY]
 _FIRST_PLACE = [*_FIRST_DOCUMENT, "first_start"]
 _STRING = ["anchor", "content", "size"]
 
@@ -57,10 +56,10 @@ def remove_repeats(
     found = _occurrences(docs, min_length, part_strings, every_member=False)
     later = found.where(F.struct(*_PLACE) != F.struct(*(F.col(f"first_{name}").alias(name) for name in _PLACE)))
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    spans = materialise(later.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(span)).alias("spans")))
+    spans = materialise(later.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans")))
 
     kept = docs if keep is None else docs.select(*keep)
-    marked = carry(docs, keep, **_document_key(), data=utf8("text")).join(spans, _DOCUMENT, "left")
+    marked = carry(docs, keep, **document_key(), data=utf8("text")).join(spans, DOCUMENT_KEY, "left")
     columns = "removed array<struct<start:int,end:int>>, kept_bytes binary"
     trimmed = extend(marked, [F.col("data"), F.col("spans")], _cut_spans, columns, carried_names(kept))
     return restore(trimmed, kept, ["removed", "kept_bytes"])
@@ -92,13 +91,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, part_strings: i
     )
 
 
-def _document_key() -> dict[str, Column]:
-    doc_id = F.col("doc_id").cast("long")
-    return dict(zip(_DOCUMENT, [doc_id.isNull(), F.coalesce(doc_id, F.lit(0)), F.hash("text")]))
-
-
 def _texts(docs: DataFrame) -> DataFrame:
-    return carry(docs, [], **_document_key(), data=utf8("text"))
+    return carry(docs, [], **document_key(), data=utf8("text"))
 
 
 def _occurrences(docs: DataFrame, min_length: int, part_strings: int, every_member: bool) -> DataFrame:
@@ -113,7 +107,7 @@ def _occurrences(docs: DataFrame, min_length: int, part_strings: int, every_memb
         return _scan(chunk, bounds, min_length, every_member)
 
     columns = "anchor bigint, content bigint, size int, offset int, length int, "
-    columns += "first_no_id boolean, first_doc bigint, first_version int, first_start int"
+    columns += "first_no_id boolean, first_doc bigint, first_version bigint, first_start int"
     strings = strings.repartition("anchor", "part").distinct()
     members = materialise(map_groups(strings, ["anchor", "part"], scan, columns, chunk_rows=1024))
     placed = copies.join(members, _STRING).withColumn("start", F.col("start") + F.col("offset"))
@@ -124,7 +118,7 @@ def _segments_with_shared_anchor(texts: DataFrame, min_length: int) -> DataFrame
     def cut_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
         found = segments.cut(piece.column("data").to_pylist(), min_length)
         numbers = [found.start.astype(np.int32), found.anchor, found.content, found.size.astype(np.int32)]
-        return pa.record_batch(piece.select(_DOCUMENT).take(found.text).columns + numbers, _PLACE + _STRING)
+        return pa.record_batch(piece.select(DOCUMENT_KEY).take(found.text).columns + numbers, _PLACE + _STRING)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -136,7 +130,7 @@ def _segments_with_shared_anchor(texts: DataFrame, min_length: int) -> DataFrame
 
     # An anchor that recurs within a batch is known to be shared. One of its segments goes on to tell the other
     # batches so, and the rest are salted, which keeps a very common anchor from piling up in one task.
-    columns = "no_id boolean, doc bigint, version int, start int, anchor bigint, content bigint, size int"
+    columns = "no_id boolean, doc bigint, version bigint, start int, anchor bigint, content bigint, size int"
     found = texts.mapInArrow(cut, f"{columns}, salt int, shared boolean")
     met = found.withColumn("met", F.count("*").over(Window.partitionBy("anchor", "salt")))
     return met.where(F.col("shared") | (F.col("met") > 1)).select(*_PLACE, *_STRING)
@@ -148,7 +142,7 @@ def _wanted_strings(copies: DataFrame, part_strings: int) -> DataFrame:
     sizes = strings.groupBy("anchor").agg(F.ceil(F.count("*") / part_strings).alias("parts"))
     strings = strings.join(for_skewed_join(sizes.where(F.col("parts") > 1)), "anchor", "left").fillna({"parts": 1})
     wanted = F.collect_list(F.struct("first.start", *_STRING, "copies", "parts"))
-    return strings.groupBy(*(F.col(f"first.{name}").alias(name) for name in _DOCUMENT)).agg(wanted.alias("wanted"))
+    return strings.groupBy(*(F.col(f"first.{name}").alias(name) for name in DOCUMENT_KEY)).agg(wanted.alias("wanted"))
 
 
 def _fetch(texts: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:
@@ -162,14 +156,14 @@ def _fetch(texts: DataFrame, wanted: DataFrame, min_length: int) -> DataFrame:
         return [pa.ListArray.from_arrays(lists.offsets.to_numpy() - lists.offsets[0].as_py(), found)]
 
     inputs = [F.col("data"), F.col("wanted")]
-    fetched = extend(texts.join(wanted, _DOCUMENT), inputs, slices, "data array<binary>", [*_DOCUMENT, "wanted"])
-    strings = fetched.select(*_DOCUMENT, F.inline(F.arrays_zip("wanted", "data")))
+    fetched = extend(texts.join(wanted, DOCUMENT_KEY), inputs, slices, "data array<binary>", [*DOCUMENT_KEY, "wanted"])
+    strings = fetched.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("wanted", "data")))
     window_parts = F.transform(
         F.sequence(F.lit(1), F.col("size") - min_length + 1),
         lambda start: F.crc32(F.substring("data", start, F.lit(min_length))) % F.col("parts"),
     )
     parts = F.when(F.col("parts") > 1, F.array_distinct(window_parts)).otherwise(F.array(F.lit(0)))
-    return strings.select(*_DOCUMENT, "wanted.*", "data").withColumn("part", F.explode_outer(parts))
+    return strings.select(*DOCUMENT_KEY, "wanted.*", "data").withColumn("part", F.explode_outer(parts))
 
 
 def _scan(chunk: pa.RecordBatch, bounds: np.ndarray, min_length: int, every_member: bool) -> list:
@@ -185,7 +179,8 @@ def _scan(chunk: pa.RecordBatch, bounds: np.ndarray, min_length: int, every_memb
     suffixes = sort_suffixes(strings, np.repeat(np.arange(len(sizes)), sizes), windows)
     suffixes = diverse_subtrees(suffixes, min_length)
 
-    place = [column[name][suffixes.string] for name in _DOCUMENT] + [column["start"][suffixes.string] + suffixes.offset]
+    place = [column[name][suffixes.string] for name in _PLACE]
+    place[-1] += suffixes.offset
     age = np.argsort(np.lexsort(place[::-1])).tolist()
     copies_before = np.r_[0, np.cumsum(column["copies"][suffixes.string])].tolist()
     string, offset = suffixes.string.tolist(), suffixes.offset.tolist()
@@ -218,7 +213,7 @@ def _covering(suffixes: SuffixArray, rank: np.ndarray, length: np.ndarray, earli
 
 def _chained(found: DataFrame) -> DataFrame:
     """Join overlapping repeats whose occurrences lie alike, as those from the segments of one passage do."""
-    shift = F.xxhash64(*_DOCUMENT, F.col("start") - F.col("first_start"))
+    shift = F.xxhash64(*DOCUMENT_KEY, F.col("start") - F.col("first_start"))
     groups = found.groupBy(*_FIRST_PLACE, "length").agg(
         F.count("*").alias("n_occurrences"), F.bit_xor(shift).alias("shifts")
     )
@@ -254,7 +249,7 @@ def _leeway(repeats: DataFrame, texts: DataFrame) -> DataFrame:
         return [[list(measure(*row)) for row in zip(*(column.to_pylist() for column in columns))]]
 
     places = F.collect_list(F.struct("start", "first_start", "length")).alias("places")
-    pairs = repeats.groupBy(*_FIRST_DOCUMENT, *_DOCUMENT).agg(places).join(texts, _DOCUMENT)
+    pairs = repeats.groupBy(*_FIRST_DOCUMENT, *DOCUMENT_KEY).agg(places).join(texts, DOCUMENT_KEY)
     pairs = pairs.join(texts.toDF(*_FIRST_DOCUMENT, "first_data"), _FIRST_DOCUMENT)
     column = "leeway array<struct<first_start:int,length:int,left:int,right:int>>"
     measured = extend(pairs, list(map(F.col, ["data", "first_data", "places"])), compute, column, _FIRST_DOCUMENT)
