@@ -1,15 +1,17 @@
 """Near-duplicate detection by SimHash, with the fingerprints brought together at the anchors of a covering code.
 
 Equal fingerprints are merged before anything is compared, so a group of copies costs as much as one document.
+Near copies of one template can still crowd an anchor. Such an anchor is split exactly, by meeting halfway: two
+fingerprints are near just when a few flipped bits on either side make them equal.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerwatch.llm.batches import extend
@@ -21,6 +23,9 @@ from layerwatch.sources.storage import materialise
 
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 3, 2, 42
 
+# An anchor that is the home of more fingerprints than this is split.
+ANCHOR_RESIDENTS = 256
+
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The SimHash of a text as a signed number: each bit is that of more than half of its shingles' hashes.
@@ -45,7 +50,9 @@ def with_fingerprints(
     return extend(docs, [utf8("text")], compute, "fingerprint bigint", keep)
 
 
-def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def near_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, anchor_residents: int = ANCHOR_RESIDENTS
+) -> DataFrame:
     """Each pair ``node``, ``other`` of the distinct ``fingerprint`` values that differ in few enough bits, once."""
     anchors = Anchors(max_distance)
 
@@ -66,11 +73,23 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     # Every fingerprint turns into dozens of visits, so their partitions must not be sized by the bytes they hold.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = fingerprints.select("fingerprint").repartition(tasks)
-    residents = values.mapInArrow(settle, "anchor bigint, node bigint")
+    residents = materialise(values.mapInArrow(settle, "anchor bigint, node bigint"))
     visitors = values.mapInArrow(visit, "anchor bigint, other bigint, at_home boolean")
+    crowded = materialise(residents.groupBy("anchor").count().where(F.col("count") > anchor_residents).drop("count"))
+    crowded = for_skewed_join(crowded)
+
+    # At a crowded anchor, one row without a node stands in for the residents and only notes who came.
+    hosts = residents.join(crowded, "anchor", "anti").unionByName(crowded, allowMissingColumns=True)
     is_near = F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= max_distance
     once = ~F.col("at_home") | (F.col("node") > F.col("other"))
-    return visitors.join(residents, "anchor").where(is_near & once).select("node", "other")
+    met = materialise(visitors.join(hosts, "anchor").where(F.isnull("node") | is_near & once).select("node", "other"))
+
+    callers = met.where(F.isnull("node")).select("other").distinct().mapInArrow(settle, "anchor bigint, node bigint")
+    callers = callers.toDF("home", "other").repartition(tasks).select("*", _flipped("other", max_distance // 2))
+    crowd = residents.join(crowded, "anchor", "semi").repartition(tasks)
+    halfway = crowd.select("*", _flipped("node", (max_distance + 1) // 2)).join(callers, "flipped")
+    at_higher_home = F.array("anchor", "node") > F.array("home", "other")
+    return met.dropna().union(halfway.where(at_higher_home).select("node", "other").distinct())
 
 
 def near_duplicate_groups(
@@ -100,6 +119,13 @@ def drop_near_duplicates(
     return restore(kept.dropDuplicates(DOCUMENT_KEY), docs)
 
 
+def _flipped(fingerprint: str, most_bits: int) -> Column:
+    """A row for every way to flip up to so many bits of a fingerprint."""
+    flips = [sum(1 << bit for bit in bits) for count in range(most_bits + 1) for bits in combinations(range(64), count)]
+    masks = F.expr(f"array({', '.join(f'{mask}L' for mask in np.array(flips, np.uint64).view(np.int64))})")
+    return F.explode(F.transform(masks, lambda mask: mask.bitwiseXOR(F.col(fingerprint)))).alias("flipped")
+
+
 def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
     prints = materialise(prints)
     roots = component_roots(near_links(prints.select("fingerprint").distinct(), max_distance))

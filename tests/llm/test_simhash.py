@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -33,14 +34,25 @@ def test_a_fingerprint_is_sent_once_to_the_home_of_every_neighbour(distance):
         assert set(anchors.home(value ^ flips)) <= set(visited)
 
 
-def test_links_are_all_the_near_pairs_once_each(spark):
+@pytest.mark.parametrize(("distance", "residents"), [(2, simhash.ANCHOR_RESIDENTS), (2, 2), (2, 0), (1, 1), (3, 2)])
+def test_links_are_all_the_near_pairs_once_each_whichever_anchors_are_split(spark, distance, residents):
     rng, values = random.Random(1), set()
     for _ in range(8):
         walk = rng.getrandbits(64)
         values |= {walk := walk ^ 1 << rng.randrange(64) ^ rng.randrange(2) << rng.randrange(64) for _ in range(60)}
     frame = spark.createDataFrame([(value,) for value in signed(values).tolist()], "fingerprint long")
-    found = sorted(tuple(sorted(end % 2**64 for end in row)) for row in simhash.near_links(frame).collect())
-    assert found == [(a, b) for a, b in combinations(sorted(values), 2) if (a ^ b).bit_count() <= 2]
+    links = simhash.near_links(frame, distance, residents).collect()
+    found = sorted(tuple(sorted(end % 2**64 for end in row)) for row in links)
+    assert found == [(a, b) for a, b in combinations(sorted(values), 2) if (a ^ b).bit_count() <= distance]
+
+
+def test_no_link_is_lost_when_a_third_of_the_fingerprints_share_an_anchor(spark):
+    noise = np.random.default_rng(0).random((30_000, 64)) < 0.13
+    values = np.unique(np.packbits(noise, axis=1).view(np.int64))
+    assert np.unique_counts(Anchors(2).home(values)).counts.max() > len(values) / 3
+    links = simhash.near_links(spark.createDataFrame(pa.table({"fingerprint": values}))).collect()
+    expected = [(a, b) for a in values for b in values[np.bitwise_count((values ^ a).view(np.uint64)) <= 2] if a < b]
+    assert sorted(tuple(sorted(row)) for row in links) == expected
 
 
 @pytest.fixture(scope="module")
