@@ -1,8 +1,11 @@
 """Judge captured URLs by the block and allow lists as they stood when each was fetched. Built-in functions only.
 
 A list is a log of dated entries. Each entry starts an interval that lasts until the next entry about the same rule,
-and an as-of join finds the intervals that hold a capture's fetch time. Both steps work period by period, so a rule
-with a long history is spread over many tasks and a capture meets only the intervals of its own period.
+and an as-of join finds the intervals that hold a capture's fetch time.
+
+The join files each interval under time bins that are just long enough for it, so it falls into at most two. As one
+list's intervals for a rule never overlap, a bin holds only a handful of them. A capture looks into one bin of each
+size that its rule has, and so its work does not grow with the rule's history, however long or dense that is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +17,12 @@ from layerwatch.sources.storage import materialise
 
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
 
+# A rule's history is put in order in pieces of this many days, so a long one is spread over many tasks.
 PERIOD_DAYS = 7
 
+# A bin spans 2 ** shift microseconds, where the shift is a multiple of this. Open-ended intervals take the largest.
+_SHIFT_STEP, _LARGEST_SHIFT = 3, 63
+
 VERDICT = ["blocked", "list_name", "rule", "valid_from", "valid_to"]
 
 
@@ -45,7 +52,7 @@ def validity_intervals(entries: DataFrame, period_days: float = PERIOD_DAYS) ->
     return ended.where(F.col("strength") > 1).withColumn("blocked", F.col("strength") == 3).select(*VERDICT)
 
 
-def with_verdicts(captures: DataFrame, intervals: DataFrame, period_days: float = PERIOD_DAYS) -> DataFrame:
+def with_verdicts(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """Add to each capture its ``host`` and the :data:`VERDICT` on its ``url`` at the time ``fetched_at``.
 
     Of the :func:`validity_intervals` that apply, the one with the longest domain and then the longest path decides;
@@ -57,23 +64,32 @@ def with_verdicts(captures: DataFrame, intervals: DataFrame, period_days: float
     labels, depth = intervals.agg(F.max("labels"), F.max("depth")).first()
 
     capture = F.struct("url", F.col("fetched_at").cast("timestamp").alias("at"))
-    lookups = captures.where(url_host("url").isNotNull()).select(
-        capture.alias("capture"),
-        _period(capture["at"], period_days).alias("period"),
-        F.explode(_covering_rules("url", labels or 1, depth or 1)).alias("rule"),
-    )
-    first, last = _period("valid_from", period_days), F.coalesce(_period("valid_to", period_days), "period")
-    needed = lookups.select("rule", "period").distinct().join(intervals, "rule")
-    at = F.col("capture.at")
-    active = lookups.join(needed.where(F.col("period").between(first, last)), ["rule", "period"]).where(
-        (at >= F.col("valid_from")) & F.coalesce(at < F.col("valid_to"), F.lit(True))
-    )
+    rule = F.explode(_covering_rules("url", labels or 1, depth or 1))
+    lookups = captures.where(url_host("url").isNotNull()).select(capture.alias("capture"), rule.alias("rule"))
+
+    binned, at = in_time_bins(intervals), F.col("capture.at")
+    sizes = binned.groupBy("rule").agg(F.collect_set("shift").alias("shifts"))
+    probes = lookups.join(for_skewed_join(sizes), "rule").select("capture", "rule", F.explode("shifts").alias("shift"))
+    active = probes.withColumn("bin", _bin(F.unix_micros(at))).join(binned, ["rule", "shift", "bin"])
+    active = active.where((at >= F.col("valid_from")) & F.coalesce(at < F.col("valid_to"), F.lit(True)))
     decisions = active.groupBy("capture").agg(F.max(F.struct("labels", "depth", *VERDICT)).alias("decision"))
 
     judged = carry(captures, capture=capture, host=url_host("url")).join(for_skewed_join(decisions), "capture", "left")
     return restore(judged.select("*", "decision.*").fillna({"blocked": False}), captures, ["host", *VERDICT])
 
 
+def in_time_bins(intervals: DataFrame) -> DataFrame:
+    """Each interval once for each ``bin`` that it touches, among the smallest bins that are no shorter than it."""
+    first, last = F.unix_micros("valid_from"), F.coalesce(F.unix_micros("valid_to") - 1, F.lit(2**63 - 1))
+    bits = F.log2(F.greatest(last.cast("double") - first + 1, F.lit(1.0)))
+    shift = F.least(F.ceil(bits / _SHIFT_STEP) * _SHIFT_STEP, F.lit(_LARGEST_SHIFT)).cast("int")
+    return intervals.withColumn("shift", shift).withColumn("bin", F.explode(F.sequence(_bin(first), _bin(last))))
+
+
+def _bin(micros: Column) -> Column:
+    return F.call_function("shiftright", micros, F.col("shift"))
+
+
 def _period(time: Column | str, days: float) -> Column:
     return F.floor(F.unix_seconds(time) / (days * 86_400))
 

@@ -1,9 +1,13 @@
 """Dated URL lists, by hand and against replaying the log for every capture."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta, timezone
+from itertools import accumulate
 
-from layerwatch.llm.url_lists import validity_intervals, with_verdicts
+from pyspark.sql import functions as F
+
+from layerwatch.llm.url_lists import in_time_bins, validity_intervals, with_verdicts
 from tests.llm import made_up
 
 ENTRIES = "list_name string, pattern string, action string, listed_at timestamp"
@@ -55,6 +59,22 @@ def test_without_entries_nothing_is_blocked_and_without_captures_nothing_returne
     assert verdicts(spark, [("spam", "a.example", "block", 0)], []) == []
 
 
+def test_a_dense_history_leaves_few_intervals_in_any_bin_and_is_exact_to_the_microsecond(spark):
+    rng = random.Random(2)
+    times = list(accumulate((rng.randint(1, 2 ** rng.randrange(40)) for _ in range(2001)), initial=-(2**42)))
+    turns = spark.createDataFrame([(time, turn % 2 == 1) for turn, time in enumerate(times)], "time long, on boolean")
+    action, listed_at = F.when(F.col("on"), "block").otherwise("allow"), F.timestamp_micros("time")
+    log = turns.select(F.lit("spam"), F.lit("a.test"), action, listed_at)
+    intervals = validity_intervals(log.toDF("list_name", "pattern", "action", "listed_at"))
+    loads = Counter((row.shift, row.bin) for row in in_time_bins(intervals).collect())
+    assert max(loads.values()) <= 9 and loads.total() <= 2 * len(times)
+
+    around = turns.select("*", F.lit("a.test").alias("url"), F.explode(F.lit([-1, 0])).alias("offset"))
+    rows = with_verdicts(around.withColumn("fetched_at", F.expr("timestamp_micros(time + offset)")), intervals)
+    assert rows.where(F.col("blocked") == (F.col("on") == (F.col("offset") == 0))).count() == 2 * len(times) - 1
+    assert [(row.time, row.offset) for row in rows.where(F.isnull("rule")).collect()] == [(times[0], -1)]
+
+
 def test_verdicts_are_those_of_replaying_the_log(spark):
     rng, actions = random.Random(1), ["remove", "allow", "block"]
     hosts, paths = ["a.test", "x.a.test", "y.x.a.test", "b.test"], ["", "", "/p", "/p/q", "/r"]
