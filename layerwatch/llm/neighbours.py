@@ -1,14 +1,15 @@
 """Approximate nearest neighbours by cosine, through greedy search of NN-descent graphs.
 
-The vectors are dealt into shards of bounded size, each with a graph of its own. A task searches one shard for one
-block of queries, so its memory and the recall stay the same however large the table is; the price is that every
-query visits every shard. What the search finds is scored again exactly, on the original vectors.
+Similar vectors share a cell (``cells.py``). A cell is one shard, or several if it is large, and each shard has a graph
+of its own. A query visits only the cells that are likely to hold its neighbours. A task searches one shard for one
+block of queries, so its memory stays the same however large the table is. What the search finds is scored again
+exactly, on the original vectors.
 
 Vectors that are null, empty or zero, or hold a null or non-finite component, take no part, nor do rows without an id.
 Vectors of different lengths are never neighbours.
 """
 
-import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerwatch.llm.batches import extend, unfold
+from layerwatch.llm.cells import Cells, Routing, learn_cells, matrix, unit
 from layerwatch.llm.neighbour_graph import Descent, descend
 from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.sources.storage import materialise
@@ -28,31 +30,37 @@ _WALKERS = 128
 
 
 class VectorIndex(NamedTuple):
-    """``graph`` has a ``node`` per distinct vector, with ``shard`` and ``links``; ``members`` has each row's node."""
+    """What a search needs.
+
+    Attributes:
+        graph: A ``node`` per distinct vector, with its ``embedding``, ``cell``, ``shard`` and ``links``.
+        members: The ``node`` of each ``vec_id``.
+        cells: Where the cells lie, and how many of them a query visits.
+    """
 
     graph: DataFrame
     members: DataFrame
+    cells: Cells
 
 
-def build_index(vectors: DataFrame, shard_vectors: int = SHARD_VECTORS, descent: Descent = Descent()) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, shard_vectors: int = SHARD_VECTORS, descent: Descent = Descent(), routing: Routing = Routing()
+) -> VectorIndex:
     """Index every ``vec_id`` and ``embedding``. Copies of a vector, known by their 64-bit hash, share one node."""
     rows = _usable(vectors).withColumn("node", F.xxhash64("embedding"))
-    distinct = rows.select("node", "embedding", F.size("embedding").alias("dimensions")).distinct()
-    sizes = distinct.groupBy("dimensions").count().withColumn("shards", F.ceil(F.col("count") / shard_vectors))
-    nodes = distinct.join(for_skewed_join(sizes), "dimensions").select(
-        "node",
-        "embedding",
-        "dimensions",
-        F.xxhash64("dimensions", F.pmod("node", "shards")).alias("shard"),
-        (F.col("count") / F.col("shards")).alias("shard_size"),
-    )
+    distinct = materialise(rows.select("node", "embedding").distinct())
+    cells = learn_cells(distinct, shard_vectors, routing)
 
-    def pack(embeddings: pa.Array) -> list:
-        return [[_unit(vector).astype(np.float16).tobytes() for vector in embeddings.to_numpy(zero_copy_only=False)]]
+    def place(embeddings: pa.Array) -> list:
+        packed = [unit(vector).astype(np.float16).tobytes() for vector in embeddings.to_numpy(zero_copy_only=False)]
+        return [packed, np.concatenate(cells.nearest(embeddings, 1))]
 
-    nodes = materialise(extend(nodes, [F.col("embedding")], pack, "unit binary"))
-    graph = nodes.drop("unit", "shard_size").join(descend(nodes, descent), "node", "left")
-    return VectorIndex(materialise(graph), rows.select("node", "vec_id").distinct())
+    placed = materialise(extend(distinct, [F.col("embedding")], place, "unit binary, cell bigint"))
+    sizes = placed.groupBy("cell").count().withColumn("shards", F.ceil(F.col("count") / shard_vectors))
+    dealt = {"shard": F.xxhash64("cell", F.pmod("node", "shards")), "shard_size": F.col("count") / F.col("shards")}
+    nodes = materialise(placed.join(for_skewed_join(sizes), "cell").withColumns(dealt))
+    graph = nodes.select("node", "embedding", "cell", "shard").join(descend(nodes, descent), "node", "left")
+    return VectorIndex(materialise(graph), rows.select("node", "vec_id").distinct(), cells)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
@@ -62,28 +70,27 @@ def search(index: VectorIndex, queries: DataFrame, k: int, beam: int = BEAM) ->
     fewer candidates, all are returned. An id that has several vectors, in the queries or the index, counts with the
     best of them. A wider ``beam`` finds more and takes longer.
     """
-    asked = _usable(queries).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")).distinct()
-    asked = materialise(asked.withColumn("dimensions", F.size("query")))
-    blocks = max(math.ceil(asked.count() / BLOCK_QUERIES), 1)
-    shards = index.graph.select("dimensions", "shard").distinct()
-    visits = asked.join(shards, "dimensions").select(
-        F.col("shard").alias("visited"), F.pmod(F.hash("query_id"), F.lit(blocks)).alias("block"), "query_id", "query"
-    )
-    copies = index.graph.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
-    def walk(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, 2 * (k + 1), beam)
+    def walk(vectors: np.ndarray, links: np.ndarray, asked: np.ndarray, count: int) -> np.ndarray:
+        return greedy_search(vectors, links, asked, min(max(beam, count), len(vectors)))[:, :count]
 
-    together = visits.groupBy("visited", "block").cogroup(copies.groupBy("shard", "block"))
-    found = together.applyInArrow(walk, "query_id bigint, node bigint, score double")
+    # No cell is empty, so k + 1 of them hold enough candidates.
+    return _nearest(index, queries, k, max(index.cells.probes, k + 1), walk)
 
-    # Of a vector's copies only the lowest ids can place, and one more in case the query is among them.
-    lowest = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
-    members = index.members.withColumn("copy", lowest).where(F.col("copy") <= k + 1)
-    rows = found.join(members, "node").where(F.col("vec_id") != F.col("query_id"))
-    best = rows.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+def measure_recall(index: VectorIndex, queries: DataFrame, k: int, beam: int = BEAM) -> float:
+    """The share of the queries' true ``k`` nearest rows that :func:`search` finds; 1 if there are none.
+
+    The truth comes from comparing the queries, block by block, with every vector, so give it a modest set of them.
+    """
+
+    def compare(vectors: np.ndarray, links: np.ndarray, asked: np.ndarray, count: int) -> np.ndarray:
+        return np.argsort(-asked @ vectors.T, axis=1)[:, :count]
+
+    truth = _nearest(index, queries, k, len(index.cells.centres), compare)
+    found = search(index, queries, k, beam).select("query_id", "vec_id", F.lit(True).alias("found"))
+    hits, total = truth.join(found, ["query_id", "vec_id"], "left").agg(F.count("found"), F.count("*")).first()
+    return hits / total if total else 1.0
 
 
 def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
@@ -111,12 +118,42 @@ def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, b
     return nodes
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, count: int, beam: int) -> pa.Table:
+def _nearest(index: VectorIndex, queries: DataFrame, k: int, probes: int, explore: Callable) -> DataFrame:
+    """Take each query to the shards of its ``probes`` nearest cells, and rank what ``explore`` finds in them."""
+    cells = index.cells
+    asked = _usable(queries).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")).distinct()
+    routed = extend(asked, [F.col("query")], lambda vectors: [cells.nearest(vectors, probes)], "cells array<bigint>")
+    calls = materialise(routed).select("query_id", "query", F.explode("cells").alias("cell"))
+
+    # A cell that many queries visit is copied as often as it takes to keep their blocks small.
+    loads = materialise(calls.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks")))
+    wanted = index.graph.join(loads, "cell")
+    visits = calls.join(materialise(wanted.select("cell", "shard", "blocks").distinct()), "cell").select(
+        F.col("shard").alias("visited"), F.pmod(F.xxhash64("query_id"), "blocks").alias("block"), "query_id", "query"
+    )
+    copies = wanted.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def visit(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search_shard(block, shard, 2 * (k + 1), explore)
+
+    together = visits.groupBy("visited", "block").cogroup(copies.groupBy("shard", "block"))
+    found = together.applyInArrow(visit, "query_id bigint, node bigint, score double")
+
+    # Of a vector's copies only the lowest ids can place, and one more in case the query is among them.
+    lowest = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
+    members = index.members.withColumn("copy", lowest).where(F.col("copy") <= k + 1)
+    rows = found.join(members, "node").where(F.col("vec_id") != F.col("query_id"))
+    best = rows.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _search_shard(block: pa.Table, shard: pa.Table, count: int, explore: Callable) -> pa.Table:
     found = [pa.schema({"query_id": pa.int64(), "node": pa.int64(), "score": pa.float64()}).empty_table()]
     shard = shard.sort_by("node").combine_chunks()
     ids, lists = shard.column("node").to_numpy(), shard.column("links").chunk(0)
-    originals = _matrix(shard.column("embedding"))
-    vectors = _unit(originals)
+    originals = matrix(shard.column("embedding").chunk(0))
+    vectors = unit(originals)
 
     row, slot = unfold(lists.value_lengths().fill_null(0).to_numpy())
     links = np.tile(np.arange(len(ids))[:, None], slot.max(initial=0) + 1)
@@ -124,8 +161,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, count: int, beam: int) -> pa
 
     for start in range(0, len(block), _WALKERS):
         walkers = block.slice(start, _WALKERS)
-        queries = _matrix(walkers.column("query"))
-        nodes = greedy_search(vectors, links, _unit(queries), min(max(beam, count), len(ids)))[:, :count]
+        queries = matrix(walkers.column("query").combine_chunks())
+        nodes = explore(vectors, links, unit(queries), count)
         near, query = originals[nodes], queries[:, None]
         cosines = (near * query).sum(axis=2) / (np.linalg.norm(near, axis=2) * np.linalg.norm(query, axis=2))
         query_ids = np.repeat(walkers.column("query_id").to_numpy(), nodes.shape[1])
@@ -140,11 +177,3 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _squared_norm(vector: str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1).astype(float)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors.astype(float), axis=-1, keepdims=True)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from layerwatch.llm import neighbours
+from layerwatch.llm.cells import Routing, learn_cells
 from layerwatch.llm.neighbour_graph import Descent
 from layerwatch.llm.tables import SCHEMAS
 from tests.llm import made_up, naive
@@ -28,6 +29,29 @@ def test_recall_holds_across_shards_among_copies_and_near_copies(spark):
     assert len(found) == len(scores) and len(hits) >= 0.95 * len(scores)
     assert all(row.score == pytest.approx(scores[row.query_id, row.vec_id], abs=1e-14) for row in hits)
     assert sorted(row[1:3] for row in found if row.query_id == 0) == [(1, 3), (2, 6), (3, 9), (4, 12), (5, 15)]
+    assert neighbours.measure_recall(index, frame.where("vec_id % 20 = 0"), k=5, beam=48) == len(hits) / len(scores)
+
+
+def test_queries_visit_few_cells_of_clustered_vectors_and_a_crowded_cell_is_split(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 16)
+    rng = np.random.default_rng(2)
+    topics = rng.normal(size=(60, 24))[np.maximum(rng.integers(-30, 60, 6000), 0)]
+    vectors = dict(enumerate((topics + rng.normal(scale=0.2, size=topics.shape)).astype(np.float32).tolist()))
+    frame = spark.createDataFrame(list(vectors.items()), SCHEMAS["embeddings"]).coalesce(2)
+
+    index = neighbours.build_index(frame, 100, Descent(neighbours=8, max_steps=1), Routing(sample_vectors=3000))
+    assert index.cells.probes <= len(index.cells.centres) / 3
+    shards = index.graph.groupBy("cell", "shard").count().collect()
+    assert len(shards) > len({row.cell for row in shards}) and max(row["count"] for row in shards) < 130
+    found = neighbours.search(index, frame.where("vec_id % 50 = 0"), k=5, beam=32).select("query_id", "vec_id")
+    best = naive.nearest(vectors, range(0, 6000, 50), 5)
+    assert len(set(found.collect()) & {(query, other) for query in best for other, _ in best[query]}) >= 0.97 * 600
+
+
+def test_queries_visit_nearly_all_cells_of_evenly_spread_vectors(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(2000, 128)).tolist()))
+    cells = learn_cells(spark.createDataFrame(rows, SCHEMAS["embeddings"]), cell_vectors=100)
+    assert len(cells.centres) == 20 and cells.probes >= 19
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
