@@ -11,7 +11,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerwatch.llm.batches import extend
@@ -23,8 +23,8 @@ from layerwatch.sources.storage import materialise
 
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 3, 2, 42
 
-# An anchor that is the home of more fingerprints than this is split.
-ANCHOR_RESIDENTS = 256
+# An anchor that is the home of more fingerprints than this is split; up to here, comparing is cheaper than shuffling.
+ANCHOR_RESIDENTS = 4096
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -70,11 +70,12 @@ def near_links(
             visits = pa.record_batch({"anchor": anchor, "other": values[owner], "at_home": anchor == home})
             yield visits.filter(anchor >= home)
 
-    # Every fingerprint turns into dozens of visits, so their partitions must not be sized by the bytes they hold.
+    # Spark does not know that every fingerprint turns into dozens of visits. It must neither size their partitions by
+    # the bytes they hold nor broadcast them.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = fingerprints.select("fingerprint").repartition(tasks)
     residents = materialise(values.mapInArrow(settle, "anchor bigint, node bigint"))
-    visitors = values.mapInArrow(visit, "anchor bigint, other bigint, at_home boolean")
+    visitors = values.mapInArrow(visit, "anchor bigint, other bigint, at_home boolean").hint("merge")
     crowded = materialise(residents.groupBy("anchor").count().where(F.col("count") > anchor_residents).drop("count"))
     crowded = for_skewed_join(crowded)
 
@@ -85,11 +86,10 @@ def near_links(
     met = materialise(visitors.join(hosts, "anchor").where(F.isnull("node") | is_near & once).select("node", "other"))
 
     callers = met.where(F.isnull("node")).select("other").distinct().mapInArrow(settle, "anchor bigint, node bigint")
-    callers = callers.toDF("home", "other").repartition(tasks).select("*", _flipped("other", max_distance // 2))
-    crowd = residents.join(crowded, "anchor", "semi").repartition(tasks)
-    halfway = crowd.select("*", _flipped("node", (max_distance + 1) // 2)).join(callers, "flipped")
+    callers = _flipped(callers.toDF("home", "other").repartition(tasks), "other", max_distance // 2)
+    crowd = _flipped(residents.join(crowded, "anchor", "semi").repartition(tasks), "node", (max_distance + 1) // 2)
     at_higher_home = F.array("anchor", "node") > F.array("home", "other")
-    return met.dropna().union(halfway.where(at_higher_home).select("node", "other").distinct())
+    return met.dropna().union(crowd.join(callers, "flipped").where(at_higher_home).select("node", "other").distinct())
 
 
 def near_duplicate_groups(
@@ -119,11 +119,12 @@ def drop_near_duplicates(
     return restore(kept.dropDuplicates(DOCUMENT_KEY), docs)
 
 
-def _flipped(fingerprint: str, most_bits: int) -> Column:
-    """A row for every way to flip up to so many bits of a fingerprint."""
+def _flipped(rows: DataFrame, fingerprint: str, most_bits: int) -> DataFrame:
+    """Each row once for every way to have up to so many bits of its fingerprint ``flipped``."""
     flips = [sum(1 << bit for bit in bits) for count in range(most_bits + 1) for bits in combinations(range(64), count)]
     masks = F.expr(f"array({', '.join(f'{mask}L' for mask in np.array(flips, np.uint64).view(np.int64))})")
-    return F.explode(F.transform(masks, lambda mask: mask.bitwiseXOR(F.col(fingerprint)))).alias("flipped")
+    masked = rows.withColumn("mask", F.explode(masks))
+    return masked.withColumn("flipped", F.col("mask").bitwiseXOR(F.col(fingerprint))).drop("mask").hint("merge")
 
 
 def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
