@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerwatch.catalog import table_jobs
 from layerwatch.functions.lines import CHANNELS
+from layerwatch.operators.partitioning import spread
 from layerwatch.plans import archive, channels, defects, messages, outliers, results, runs
 from layerwatch.session import build_session
 from layerwatch.settings import Detection, Pacing
@@ -131,6 +132,7 @@ def build_parser() -> ArgumentParser:
         stream.add_argument("--checkpoint", required=True, help="folder for progress and state")
         stream.add_argument("--interval", type=float, default=CHECKPOINT_INTERVAL_S, help="seconds per state snapshot")
         stream.add_argument("--batch-bytes", type=int, help="most input per micro-batch; by default 128 MB per core")
+        stream.add_argument("--rebalance", action="store_true", help="share each micro-batch among all cores")
         stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     for name, entry in REPLAYS.items():
         add(name, _replay, *entry).add_argument("--no-wait", dest="wait", action="store_false")
@@ -196,7 +198,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 def _run_stream(spark: SparkSession, args: Namespace) -> None:
     job = StreamJob(spark, args.output, args.checkpoint)
     streams = _inputs(spark, args, partial(_open_stream, max_bytes=args.batch_bytes))
-    args.job(job, *streams, **_options(spark, args))
+    args.job(job, *(map(spread, streams) if args.rebalance else streams), **_options(spark, args))
     if current := CURRENT_TABLES.get(args.command):
         job.on_close.append(lambda: publish(current(job), f"{args.output}/current"))
     if args.once:

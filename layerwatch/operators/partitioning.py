@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if it has too few splits to occupy them; a large scan is left alone."""
+    """Deal the rows of a scan out to all cores if it has too few splits to occupy them; a large scan is left alone.
+
+    A stream's splits are not known in advance, so each of its micro-batches is dealt out.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if rows.isStreaming or rows.rdd.getNumPartitions() <= cores else rows
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = 4096) -> DataFrame:

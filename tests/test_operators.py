@@ -144,6 +144,15 @@ def test_only_a_scan_with_too_few_splits_is_spread(spark, splits_per_core):
     assert loads == ([10] * 3 * cores if splits_per_core else [30] * cores)
 
 
+def test_a_stream_of_one_file_is_spread_over_all_cores(spark, new_job, tmp_path):
+    cores, job = spark.sparkContext.defaultParallelism, new_job()
+    spark.range(30 * cores, numPartitions=1).write.parquet(f"{tmp_path}/feed")
+    stream = spread(spark.readStream.schema("id bigint").parquet(f"{tmp_path}/feed"))
+    job.write_table("dealt", stream.withColumn("task", F.spark_partition_id()))
+    job.drain()
+    assert [row["count"] for row in job.read("dealt").groupBy("task").count().collect()] == [30] * cores
+
+
 def test_a_deviation_equal_to_the_threshold_is_no_outlier(spark, tmp_path):
     tile = {"print_id": "p", "batch_id": 0, "tile_id": 0, "height": 9, "width": 9, "captured_at": made_up.START}
     rows = [{**tile, "arrival_id": layer, "layer": layer, "raster": [10000] * 81} for layer in range(3)]
