@@ -8,9 +8,17 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+LABELLED_EMBEDDINGS = f"{SCHEMAS['embeddings']}, label int"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one corpus table of a folder of tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_labelled_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings of a folder of tables together with their ``label``."""
+    return spark.read.schema(LABELLED_EMBEDDINGS).parquet(table_path(data_dir, "embeddings"))

@@ -1,9 +1,12 @@
 """Plain, slow statements of what the corpus operators compute."""
 
 import base64
+import hashlib
+import math
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import tiktoken
@@ -16,6 +19,58 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def periodic_runs(found, min_words=24, min_repeats=3):
+    """Every diagonal is compared word by word; a stretch counts at the first lag that shows it."""
+    numbers, periods = np.unique(found, return_inverse=True)[1], {}
+    for lag in range(1, len(found) // min_repeats + 1):
+        for match in re.finditer(b"\1{%d,}" % lag, (numbers[:-lag] == numbers[lag:]).tobytes()):
+            periods.setdefault((match.start(), match.end() + lag - match.start()), lag)
+    runs = [(*stretch, lag) for stretch, lag in periods.items() if stretch[1] >= max(min_words, min_repeats * lag)]
+    return sorted(runs, key=lambda run: run[::2])
+
+
+def run_audit(doc_id, found):
+    runs = periodic_runs(np.array(found, object))
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    top = max(runs, key=lambda run: Fraction(*run[1:]), default=None)
+    listed = "".join("{},{},{}\n".format(*run) for run in runs)
+    kept = " ".join(word for place, word in enumerate(found) if place not in dropped)
+    return doc_id, len(runs), *((*top, 1000 * top[1] // top[2]) if top else [None] * 4), sha256(listed), sha256(kept)
+
+
+def conversations(rows):
+    """Each conversation's pairs of role and text, in order."""
+    turns = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        turns[conv_id].append((math.inf if turn is None else turn, role or "", text or ""))
+    return {conv_id: [turn[1:] for turn in sorted(turns[conv_id])] for conv_id in turns.keys() - {None}}
+
+
+def chat_audit(conv_id, turns):
+    trained = "".join(text for role, text in turns if role == "assistant")
+    transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+    return conv_id, len(turns), sha256(transcript), len(trained), sha256(trained)
+
+
+def hard_negatives(rows, anchor_ids, positives=5, negatives=3):
+    """For usable rows of id, vector and label."""
+    points = {vec_id: [math.floor(256 * value) for value in vector] for vec_id, vector, _ in rows}
+    labels, triples = {vec_id: label for vec_id, _, label in rows}, []
+    for anchor in sorted(points.keys() & set(anchor_ids)):
+        scores = {other: sum(a * b for a, b in zip(points[anchor], points[other])) for other in points}
+        ranked = sorted(scores.keys() - {anchor}, key=lambda other: (-scores[other], other))
+        foreign = [other for other in ranked if labels[other] != labels[anchor]]
+        for positive in [other for other in ranked if labels[other] == labels[anchor]][:positives]:
+            score = scores[positive]
+            hard = [other for other in foreign if 50 * score <= 100 * scores[other] <= 95 * score][:negatives]
+            triples += [(anchor, positive, rank, other, score, scores[other]) for rank, other in enumerate(hard, 1)]
+    return sorted(triples)
+
+
 def without_repeats(texts, length):
     """For texts in corpus order: the removed runs and the bytes left."""
     seen, results = set(), []
