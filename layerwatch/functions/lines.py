@@ -56,6 +56,26 @@ class Channel:
         parts = self._split(line)
         return [F.get(parts, place).try_cast(kind).alias(name) for place, (name, kind) in enumerate(self.fields)]
 
+    @property
+    def csv_header(self) -> str:
+        """The first line of a CSV file of this channel's results."""
+        return ",".join(name for name, _ in self.fields) + "\n"
+
+    def csv_records(self, lines: Column) -> Column:
+        """An array of valid lines as the text of CSV records: numbers in plain form, texts quoted as in RFC 4180."""
+
+        def field(text: Column, kind: str) -> Column:
+            if kind != "string":
+                return text.try_cast(kind).cast("string")
+            quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+            return F.when(text.rlike(r'\A[^",\r\n]++\z'), text).otherwise(quoted)
+
+        def record(parts: Column) -> Column:
+            fields = (field(parts[place], kind) for place, (_, kind) in enumerate(self.fields))
+            return F.concat(F.concat_ws(",", *fields), F.lit("\n"))
+
+        return F.array_join(F.transform(F.transform(lines, self._split), record), "")
+
     def _split(self, line: Column) -> Column:
         return F.split(line, ",", len(self.fields) if self.open_ended else -1)
 

@@ -1,5 +1,7 @@
 """What the result collectors heard, sorted into results and everything else."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def line_verdict(channel: Channel) -> Column:
     return F.when(channel.is_valid(line), "ok").otherwise(fault)
 
 
+def by_channel(channels: Sequence[Channel], value: Callable[[Channel], Column]) -> Column:
+    """The value for whichever of the channels a row is on; null on any other."""
+    return F.coalesce(*(F.when(F.col("channel") == channel.name, value(channel)) for channel in channels))
+
+
 def verdict() -> Column:
     """``control``, ``other_channel``, or the verdict on the line under the layout of the row's channel."""
     cases = F.when(~is_message(), "control")

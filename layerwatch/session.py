@@ -29,6 +29,11 @@ def build_session(name: str = "layerwatch", settings: Mapping[str, str] | None =
     return spark
 
 
+def activate(spark: SparkSession) -> None:
+    """Make a session the calling thread's own; Spark looks for a session's Python data sources only there."""
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode, without separate executors."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -45,6 +50,19 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the given settings for the length of the block, whatever the user has chosen."""
+    chosen = {key: value for key in settings if (value := spark.conf.get(key, None)) is not None}
+    for key in chosen:
+        spark.conf.unset(key)
+    try:
+        with session_defaults(spark, settings):
+            yield
+    finally:
+        _set_missing(spark, chosen)
+
+
 def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:

@@ -66,3 +66,22 @@ class Pacing:
     def __post_init__(self) -> None:
         if self.burst_size < 1 or self.interval_s < 0 or (self.limit or 0) < 0:
             raise ValueError("burst_size must be positive; interval_s and limit must not be negative")
+
+
+@dataclass(frozen=True)
+class Rolling:
+    """When a line begins a new file.
+
+    Attributes:
+        max_age_s: It comes at least so long after the first line of the open file.
+        max_idle_s: It comes at least so long after the line before it.
+        max_file_bytes: It would make the open file larger than this.
+    """
+
+    max_age_s: float = 15 * 60
+    max_idle_s: float = 5 * 60
+    max_file_bytes: int = 512 * 2**20
+
+    def __post_init__(self) -> None:
+        if min(self.max_age_s, self.max_idle_s, self.max_file_bytes) <= 0:
+            raise ValueError("the limits of a file must be positive")

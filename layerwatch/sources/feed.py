@@ -1,16 +1,16 @@
 """Streams of rows: from a folder that files arrive in, from a topic, or replayed from a stored table."""
 
 import math
+import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerwatch.operators.partitioning import split_into_loads
 from layerwatch.settings import TILE_BYTES
-from layerwatch.sources.storage import Location
+from layerwatch.sources.storage import Location, SharedFolder
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
@@ -22,6 +22,11 @@ def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def range_count(spark: SparkSession, *paths: str) -> int:
+    """Into how many micro-batches stored tables should be cut; at least two, so that state always carries over."""
+    return 1 + math.ceil(sum(Location(spark, path).size() for path in paths) / batch_bytes(spark))
+
+
 def folder_stream(
     spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int | None = None
 ) -> DataFrame:
@@ -68,15 +73,36 @@ class Feed:
     """Rows that are staged in a folder and reach a running stream burst by burst.
 
     One Spark job writes a folder per burst. A delivery is a single rename, whatever the number of files, so a stream
-    sees bursts whole and in their order without regard to file times.
+    sees bursts whole and in their order without regard to file times. The folders alone say how far the feed has got.
+
+    Args:
+        unpack: Turns the delivered rows into those that the stream shall have.
     """
 
-    def __init__(self, rows: DataFrame, burst: str, folder: str) -> None:
-        self._rows, self._folder = rows, folder
-        self._location = Location(rows.sparkSession, folder)
-        deliveries = rows.withColumn("delivery", F.col(burst)).hint("rebalance", "delivery")
-        deliveries.write.partitionBy("delivery").parquet(f"{folder}/staged")
+    def __init__(
+        self, rows: DataFrame, burst: str, folder: str, unpack: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        self._spark, self._schema, self._folder, self._unpack = rows.sparkSession, rows.schema, folder, unpack
+        self._location = Location(self._spark, folder)
+        if not self._location.holds("staged"):
+            attempt = f"staging-{uuid.uuid4().hex}"
+            deliveries = rows.withColumn("delivery", F.col(burst)).hint("rebalance", "delivery")
+            deliveries.write.partitionBy("delivery").parquet(f"{folder}/{attempt}")
+            self._location.write(f"{attempt}/_schema", self._schema.json())
+            self._location.move(attempt, "staged")
         self._bursts = deque(sorted(int(name.split("=")[1]) for name in self._location.names("staged/delivery=*")))
+        Location(self._spark, f"{folder}/inbox").make_folder()
+        for interrupted in self._location.names("parcel-*"):
+            self._location.move(interrupted, f"inbox/{interrupted}")
+
+    @classmethod
+    def resume(
+        cls, spark: SparkSession, folder: str, unpack: Callable[[DataFrame], DataFrame] | None = None
+    ) -> "Feed | None":
+        """The feed that this or another process has staged in a folder, if there is one."""
+        if schema := SharedFolder(spark, folder).read_json("staged/_schema"):
+            return cls(spark.createDataFrame([], StructType.fromJson(schema)), "", folder, unpack)
+        return None
 
     @property
     def pending(self) -> int:
@@ -85,34 +111,19 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """The delivered rows, as a stream."""
-        return inbox_stream(self._rows.sparkSession, self._folder, self._rows.schema)
+        delivered = inbox_stream(self._spark, self._folder, self._schema)
+        return self._unpack(delivered) if self._unpack else delivered
 
     def deliver(self, bursts: int = 1) -> int:
         """Hand the next bursts to the stream together, but no more than fill a micro-batch; returns how many."""
-        spark, before = self._rows.sparkSession, self.pending
+        before = self.pending
         if not before:
             return 0
-        parcel, room = f"parcel-{self._bursts[0]:012d}", batch_bytes(spark)
-        Location(spark, f"{self._folder}/{parcel}").make_folder()
-        Location(spark, f"{self._folder}/inbox").make_folder()
+        parcel, room = f"parcel-{self._bursts[0]:012d}-{uuid.uuid4().hex}", batch_bytes(self._spark)
+        Location(self._spark, f"{self._folder}/{parcel}").make_folder()
         while self._bursts and before - self.pending < bursts and room > 0:
             burst = self._bursts.popleft()
-            room -= Location(spark, f"{self._folder}/staged/delivery={burst}").size()
+            room -= Location(self._spark, f"{self._folder}/staged/delivery={burst}").size()
             self._location.move(f"staged/delivery={burst}", f"{parcel}/{burst}")
         self._location.move(parcel, f"inbox/{parcel}")
         return before - self.pending
-
-
-def table_bursts(rows: DataFrame, order: str, count: int, folder: str) -> Iterator[DataFrame]:
-    """A stored table as ``count`` successive forms of one stream, each of which delivers the next range of ``order``.
-
-    Nothing is copied. The stream's source is ``folder``, which gets one tiny signal file per range, and a micro-batch
-    joins the signal to that range of the table. So it reads only the row groups that Parquet's statistics allow: of a
-    log that was appended in order, each just once. Drain each form, on the same checkpoint, before taking the next.
-    """
-    signals = Location(rows.sparkSession, folder)
-    for number, load in enumerate(split_into_loads(rows, order, count)):
-        signals.write(f"burst-{number}", str(number))
-        signal = rows.sparkSession.readStream.text(folder).toDF("_burst")
-        marked = load.withColumn("_burst", F.when(F.col(order).isNotNull(), str(number)))
-        yield marked.join(F.broadcast(signal), "_burst").drop("_burst")

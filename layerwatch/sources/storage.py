@@ -1,8 +1,16 @@
 """Folders on the cluster's shared file system, and intermediate results kept there."""
 
+import json
+import posixpath
+import re
 import tempfile
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from layerwatch.session import is_single_machine, session_defaults
@@ -10,6 +18,7 @@ from layerwatch.session import is_single_machine, session_defaults
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MOVES_AT_ONCE = 32
 
 
 class Location:
@@ -60,6 +69,60 @@ class Location:
         return self._to_path(self._path, name)
 
 
+class SharedFolder:
+    """A folder that tasks can write to as well as the driver. Files are staged, and appear whole or not at all.
+
+    What a failed writer had staged stays in ``_staged``, where nothing reads it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._store, self._root = arrow_path(Location(spark, path).uri())
+
+    def size(self, name: str) -> int | None:
+        """The bytes of a file, or None if there is none."""
+        return self._store.get_file_info(f"{self._root}/{name}").size
+
+    def read(self, name: str) -> bytes:
+        """The contents of a file."""
+        with self._store.open_input_stream(f"{self._root}/{name}", compression=None) as file:
+            return file.read()
+
+    def stage(self) -> tuple[str, pa.NativeFile]:
+        """Open a new file under a name that no one else has; gives that name and the file."""
+        name = f"_staged/{uuid.uuid4().hex}"
+        self._store.create_dir(f"{self._root}/_staged")
+        return name, self._store.open_output_stream(f"{self._root}/{name}", compression=None)
+
+    def publish(self, staged: Mapping[str, str]) -> None:
+        """Give staged files their real names, the keys. Those that have been moved already are skipped."""
+
+        def move(name: str) -> None:
+            if self.size(staged[name]) is not None:
+                self._store.create_dir(posixpath.dirname(f"{self._root}/{name}"))
+                self._store.move(f"{self._root}/{staged[name]}", f"{self._root}/{name}")
+            elif self.size(name) is None:
+                raise FileNotFoundError(f"the staged copy of {self._root}/{name} is gone")
+
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(move, staged))
+
+    def read_json(self, name: str, default: Any = None) -> Any:
+        """The value in a small file, or ``default`` if there is no such file."""
+        return default if self.size(name) is None else json.loads(self.read(name))
+
+    def write_json(self, name: str, value: Any) -> None:
+        """Create or replace a small file."""
+        staged, file = self.stage()
+        with file:
+            file.write(json.dumps(value).encode())
+        self.publish({name: staged})
+
+
+def arrow_path(uri: str) -> tuple[FileSystem, str]:
+    """A location as Spark spells it, as one of Arrow's file systems and a path on it."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``, or a temporary one on a single machine."""
     context = spark.sparkContext

@@ -45,6 +45,7 @@ ARRIVAL_ORDER = {
     "channel_messages": "line_id",
     "batch_dispatches": "sent_at",
     "result_posts": "post_id",
+    "result_requests": "request_id",
 }
 
 

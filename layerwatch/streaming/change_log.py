@@ -1,39 +1,37 @@
 """Tables that a stream keeps current although any of their rows may still be revised.
 
 Each micro-batch appends its changes to a log, and every few micro-batches the job folds them into a snapshot. A
-reader takes the newest snapshot and the few changes after it, so its work does not grow with the job's age. Older
-snapshots and ``batch=...`` folders are not read again and may be archived.
+reader takes the newest snapshot and the few changes after it, and finds both without listing anything, so its work
+does not grow with the job's age. Older snapshots and ``batch=...`` folders are not read again and may be archived.
 """
 
+import uuid
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from layerwatch.operators.arrow import append_columns
-from layerwatch.sinks.snapshots import Versions
-from layerwatch.sources.storage import Location
-from layerwatch.streaming.job import StreamJob, task_batch
+from layerwatch.streaming.job import StreamJob
 
 SNAPSHOT_BATCHES = 8
 
-_THROUGH = "_THROUGH_"
+_NEWEST = "_snapshot"
 
 
-def write_changes(job: StreamJob, name: str, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
-    """Log a stream of changes. ``fold`` merges changes into fewer ones with the same columns and the same effect."""
-    numbered = append_columns(changes, lambda rows: [pa.repeat(task_batch(), len(rows))], "batch bigint")
-    job.write_table(name, numbered, ["batch"])
+def write_changes(
+    job: StreamJob, name: str, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], **options: object
+) -> None:
+    """Log a stream of changes, with the options of :meth:`StreamJob.write_log`.
+
+    ``fold`` merges changes into fewer ones with the same columns and the same effect.
+    """
+    job.write_log(name, changes, **options)
 
     def take_snapshot() -> None:
         last = job.last_batch(name)
         if last - _snapshot(job, name)[1] >= SNAPSHOT_BATCHES:
-            versions = _versions(job, name)
-            folder = versions.next_folder()
-            fold(read_changes(job, name, last)).select(*changes.columns).write.parquet(folder)
-            versions.commit(folder, f"{_THROUGH}{last}")
-            versions.commit(folder)
+            folder = f"{name}_snapshots/{last:010d}-{uuid.uuid4().hex}"
+            fold(read_changes(job, name, last)).select(*changes.columns).write.parquet(f"{job.output}/{folder}")
+            job.folder(name).write_json(_NEWEST, [folder, last])
 
     job.after_commit.append(take_snapshot)
 
@@ -41,18 +39,14 @@ def write_changes(job: StreamJob, name: str, changes: DataFrame, fold: Callable[
 def read_changes(job: StreamJob, name: str, through: int | None = None) -> DataFrame:
     """Changes that amount to all committed so far, or up to the micro-batch ``through``."""
     folder, folded = _snapshot(job, name)
-    recent = F.col("batch") > folded if through is None else F.col("batch").between(folded + 1, through)
-    changes = job.read(name).where(recent).drop("batch")
-    return changes.unionByName(job.spark.read.parquet(folder)) if folder else changes
-
-
-def _versions(job: StreamJob, name: str) -> Versions:
-    return Versions(job.spark, f"{job.output}/{name}_snapshots")
+    last = job.last_batch(name) if through is None else through
+    if not folder:
+        return job.read_batches(name, 0, last)
+    snapshot = job.spark.read.parquet(f"{job.output}/{folder}")
+    recent = job.batch_folders(name, folded + 1, last)
+    return snapshot.unionByName(job.read_batches(name, folded + 1, last)) if recent else snapshot
 
 
 def _snapshot(job: StreamJob, name: str) -> tuple[str | None, int]:
     """The newest snapshot, if any, and the last micro-batch in it."""
-    if folder := _versions(job, name).newest():
-        (marker,) = Location(job.spark, folder).names(f"{_THROUGH}*")
-        return folder, int(marker.removeprefix(_THROUGH))
-    return None, -1
+    return job.folder(name).read_json(_NEWEST, (None, -1))

@@ -1,87 +1,181 @@
 """Ending each run at the very post that completes it, while other runs go on.
 
-A run expects an answer to every dispatched batch but the first two of each tile. The stream matches posts to their
-dispatches and logs them. Which post completes a run is a running count, which is taken block by block, so an endless
-run is spread over the cluster. Posts must arrive in the order of their ids.
+A run expects an answer to every dispatched batch but the first two of each tile, its *spare* batches. The dispatches
+are read once, into the state of blocks of batches. A micro-batch then touches only the blocks and runs that it has
+posts for, and reads neither the dispatches nor earlier answers again.
+
+A block with more unanswered batches than the run can spare shows that the run is still open, so until then the block
+passes on one summary per micro-batch. Only its last few answers, and what follows them, reach the run's own state one
+by one. An endless run is thereby spread over the cluster. Posts must arrive in the order of their ids.
 """
 
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerwatch.functions.numbers import MICROS_PER_SECOND, micros_between
-from layerwatch.operators.sequences import with_totals
+from layerwatch.functions.numbers import MICROS_PER_SECOND, floor_div
+from layerwatch.operators.arrow import bundle
+from layerwatch.operators.sequences import first_per_key
 from layerwatch.operators.windows import PREDECESSORS
 from layerwatch.settings import DEFECT_QUERY
-from layerwatch.sinks.keyed_table import KeyedTable
+from layerwatch.sinks.snapshots import Versions, publish
+from layerwatch.sinks.two_phase import Attempt
+from layerwatch.sources.storage import Location
 from layerwatch.sources.tables import read_table
 from layerwatch.streaming.change_log import read_changes, write_changes
 from layerwatch.streaming.job import StreamJob, streamed
+from layerwatch.streaming.state import fold_by_key, tuples
 
-RUNS = "runs"
+RUNS, STEPS = "runs", "steps"
 
-_POSTS = "posts"
+BLOCK_BATCHES = 4096
+
+_CHANGES, _REPORTS = "run_changes", "reports"
 _REPORT = "bench_id string, expected bigint, answered bigint, closed_by bigint, latency_mean double, latency_max double"
+_FIGURES = "answered bigint, timed bigint, total_s double, longest_s double"
+_RUN = (
+    "expected bigint, answered bigint, closed boolean, closed_by bigint, late_posts bigint, latency_mean double, "
+    "latency_max double, closes_now boolean, revision bigint"
+)
+
+# A batch's best latency while it has no post, and while none of its posts has a usable time.
+_UNANSWERED, _UNTIMED = np.iinfo(np.int64).max, np.iinfo(np.int64).max - 1
+_BEFORE_ALL = np.iinfo(np.int64).min
+
+
+class Figures(NamedTuple):
+    """Of some batches: how many are answered, how many have a latency, and the sum and the greatest of those."""
+
+    answered: int = 0
+    timed: int = 0
+    total_s: float = 0.0
+    longest_s: float = 0.0
 
 
-def close_runs(job: StreamJob, posts: DataFrame, dispatched: DataFrame) -> None:
+def close_runs(job: StreamJob, posts: DataFrame, dispatched: DataFrame, span: int = BLOCK_BATCHES) -> None:
     """Follow a stream of posts against the stored dispatches, and write each run's report as soon as it closes.
 
-    The job can read ``runs`` at any time: each run's figures, frozen if it is ``closed``, and its ``late_posts``.
+    The dispatches count as they stand when the job first starts. The job can read ``runs`` at any time: each run's
+    figures, frozen if it is ``closed``, and its ``late_posts``. Its counter ``closed`` says how many runs have closed.
     """
-    batches = dispatched.groupBy("bench_id", "batch_id").agg(F.min("sent_at").alias("sent_at"))
-    latency = F.when(F.col("received_at") >= F.col("sent_at"), micros_between("sent_at", "received_at"))
-    counted = posts.where(F.col("query_no") == DEFECT_QUERY).join(batches, ["bench_id", "batch_id"])
-    logged = counted.select("bench_id", "batch_id", "post_id", latency.alias("latency_us"), F.lit(1).alias("posts"))
+    place = {"block": floor_div(F.col("batch_id"), span), "slot": F.pmod("batch_id", F.lit(span))}
+    at = F.coalesce(F.unix_micros("received_at"), F.lit(_BEFORE_ALL)).alias("at")
+    answers = posts.where(F.col("query_no") == DEFECT_QUERY).withColumns(place).select("bench_id", *place, "post_id", at)
+    events = bundle(answers, ["bench_id", "block"], "post_id", "post_id").withColumn("is_schedule", F.lit(False))
+    events = events.unionByName(_schedule(job, dispatched.withColumns(place)), allowMissingColumns=True).fillna(0)
 
-    answerable = F.count_distinct("batch_id") - PREDECESSORS * F.count_distinct("print_id", "tile_id")
-    runs = dispatched.groupBy("bench_id").agg(F.greatest(answerable, F.lit(0)).alias("expected"))
-    write_changes(job, _POSTS, logged, lambda changes: _fold(changes, runs))
-    job.views[RUNS] = lambda: _figures(_fold(read_changes(job, _POSTS), runs), runs)
+    block_state = "expected bigint, spare bigint, batches binary"
+    step = f"expected bigint, post_id bigint, posts bigint, {_FIGURES}"
+    job.write_table(STEPS, fold_by_key(events, ["bench_id", "block"], answer_block, block_state, step))
 
-    def report_closed_runs() -> None:
-        closing_reports(job).merge(job.read(RUNS).where("closed").drop("closed", "late_posts"))
+    run_state = f"revision bigint, closed_by bigint, late_posts bigint, blocks array<struct<block bigint, {_FIGURES}>>"
+    changes = fold_by_key(job.follow(STEPS), ["bench_id"], settle_run, run_state, _RUN)
+    write_changes(job, _CHANGES, changes, _latest, also=_file_reports, counters={"closed": F.count_if("closes_now")})
+    Location(job.spark, f"{job.output}/{_CHANGES}/{_REPORTS}").make_folder()
+    job.views[RUNS] = lambda: _latest(read_changes(job, _CHANGES)).drop("closes_now", "revision")
 
-    job.after_commit.append(report_closed_runs)
 
-
-def closing_reports(job: StreamJob) -> KeyedTable:
+def closing_reports(job: StreamJob) -> DataFrame:
     """The reports of the runs that have closed. Each is written once, however often the job is restarted."""
-    return KeyedTable(job.spark, f"{job.output}/reports", _REPORT, ["bench_id"], ["answered"])
+    return job.spark.read.schema(_REPORT).parquet(f"{job.output}/{_CHANGES}/{_REPORTS}")
 
 
 def run_closing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored posts through :func:`close_runs`."""
     dispatched = read_table(spark, data_dir, "batch_dispatches")
-    return streamed(close_runs, spark, data_dir, "result_posts", dispatched=dispatched).read(RUNS)
-
+    return streamed(close_runs, spark, data_dir, "result_posts", without=["body"], dispatched=dispatched).read(RUNS)
+
+
+def answer_block(_: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple | None, list[tuple]]:
+    """Apply posts to a block's batches. Each step that is reported has its last post and the block's figures then."""
+    is_schedule, steps = rows["is_schedule"].to_numpy(), []
+    for expected, spare, slots, sent in tuples(rows[is_schedule], "expected", "spare", "slot", "at"):
+        state = expected, spare, np.array([slots, sent, [_UNANSWERED] * len(slots)], np.int64).tobytes()
+        steps.append((_BEFORE_ALL, 0, *Figures()))
+    if state is None:
+        return None, []
+
+    expected, spare, packed = state
+    batches = np.frombuffer(packed, np.int64).reshape(3, -1).copy()
+    slots, sent, best = batches
+    bundles = (np.array(posts, np.int64) for posts in tuples(rows[~is_schedule], "post_id", "slot", "at"))
+    posts = np.hstack([np.empty((3, 0), np.int64), *bundles])
+    posts = posts[:, np.isin(posts[1], slots)]
+    post_ids, slot, at = posts[:, np.unique(posts[0], return_index=True)[1]]
+    batch = np.searchsorted(slots, slot)
+    latency = np.where(at >= sent[batch], at - sent[batch], _UNTIMED)
+
+    # The run is certainly open before the answer that leaves this block with no more unanswered batches than are spare.
+    firsts = np.sort(np.unique(batch, return_index=True)[1])
+    firsts = firsts[best[batch[firsts]] == _UNANSWERED]
+    needed = np.count_nonzero(best == _UNANSWERED) - spare
+    early = 0 if needed <= 0 else len(batch) if needed > len(firsts) else int(firsts[needed - 1])
+    np.minimum.at(best, batch[:early], latency[:early])
+    figures = _figures(best)
+    if early:
+        steps.append((post_ids[early - 1], early, *figures))
+    for post_id, place, micros in zip(post_ids[early:].tolist(), batch[early:].tolist(), latency[early:].tolist()):
+        if micros < best[place]:
+            best[place] = micros
+            figures = _figures(best)
+        steps.append((post_id, 1, *figures))
+    return (expected, spare, batches.tobytes()), [(expected, *step) for step in steps]
+
+
+def settle_run(_: tuple, steps: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
+    """Follow the steps of a run's blocks up to the post that closes it, count those after it, and report its row."""
+    expected = int(steps["expected"].iloc[0])
+    revision, closed_by, late_posts, stored = state or (0, None, 0, [])
+    blocks = {block: Figures(*figures) for block, *figures in stored}
+    answered = sum(figures.answered for figures in blocks.values())
+    was_closed = revision > 0 and answered >= expected
+    for post_id, posts, block, *figures in sorted(tuples(steps, "post_id", "posts", "block", *Figures._fields)):
+        if answered >= expected:
+            late_posts += posts
+        else:
+            before, blocks[block] = blocks.get(block, Figures()), Figures(*figures)
+            answered += blocks[block].answered - before.answered
+            closed_by = post_id if answered >= expected else None
+
+    _, timed, total_s, longest_s = zip(Figures(), *blocks.values())
+    total, closed = Figures(answered, sum(timed), sum(total_s), max(longest_s)), answered >= expected
+    latencies = (total.total_s / total.timed, total.longest_s) if total.timed else (None, None)
+    kept = [(0, *total)] if closed else [(block, *figures) for block, figures in blocks.items() if figures.answered]
+    row = expected, answered, closed, closed_by, late_posts, *latencies, closed and not was_closed, revision + 1
+    return (revision + 1, closed_by, late_posts, kept), [row]
+
+
+def _figures(best: np.ndarray) -> Figures:
+    seconds = best[best < _UNTIMED] / MICROS_PER_SECOND
+    return Figures(int((best < _UNANSWERED).sum()), len(seconds), float(seconds.sum()), float(seconds.max(initial=0)))
+
+
+def _schedule(job: StreamJob, dispatched: DataFrame) -> DataFrame:
+    """A stream whose first micro-batch has one row per block: its slots, their times, and what its run expects."""
+    batches = dispatched.groupBy("bench_id", "block", "slot").agg(F.unix_micros(F.min("sent_at")).alias("at"))
+    blocks = batches.groupBy("bench_id", "block").agg(F.sort_array(F.collect_list(F.struct("slot", "at"))).alias("sent"))
+    spare = F.least(PREDECESSORS * F.count_distinct("print_id", "tile_id"), F.count_distinct("batch_id"))
+    runs = dispatched.groupBy("bench_id").agg((F.count_distinct("batch_id") - spare).alias("expected"), spare.alias("spare"))
+    rows = blocks.join(runs, "bench_id").select(
+        "bench_id", "block", "sent.slot", "sent.at", "expected", "spare", F.lit(True).alias("is_schedule")
+    )
+    versions = Versions(job.spark, f"{job.output}/schedule")
+    if not versions.newest():
+        publish(rows, f"{job.output}/schedule")
+    return job.spark.readStream.schema(rows.schema).parquet(versions.current())
 
-def _fold(posts: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per batch answered before its run closed, and one without a batch for all of a run's later posts."""
-    firsts = posts.dropna(subset="batch_id").groupBy("bench_id", "batch_id").agg(F.min("post_id").alias("closed_by"))
-    counted = with_totals(firsts, ["bench_id"], ["closed_by"], before={"earlier": (F.sum, F.lit(1))})
-    completing = counted.select("bench_id", (F.col("earlier") + 1).alias("expected"), "closed_by")
-    closings = runs.join(completing, ["bench_id", "expected"], "left")
 
-    in_time = (F.col("expected") > 0) & F.coalesce(F.col("post_id") <= F.col("closed_by"), F.lit(True))
-    return (
-        posts.join(closings, "bench_id")
-        .groupBy("bench_id", "closed_by", F.when(in_time, F.col("batch_id")).alias("batch_id"))
-        .agg(F.min("post_id").alias("post_id"), F.min("latency_us").alias("latency_us"), F.sum("posts").alias("posts"))
-    )
+def _latest(changes: DataFrame) -> DataFrame:
+    return first_per_key(changes, ["bench_id"], F.desc("revision"))
 
 
-def _figures(folded: DataFrame, runs: DataFrame) -> DataFrame:
-    is_late = F.col("batch_id").isNull()
-    seconds = F.when(~is_late, F.col("latency_us") / MICROS_PER_SECOND)
-    totals = folded.groupBy("bench_id", "closed_by").agg(
-        F.count("batch_id").alias("answered"),
-        F.sum(F.when(is_late, F.col("posts"))).alias("late_posts"),
-        F.avg(seconds).alias("latency_mean"),
-        F.max(seconds).alias("latency_max"),
-    )
-    closed = ((F.col("expected") == 0) | F.col("closed_by").isNotNull()).alias("closed")
-    return (
-        runs.join(totals, "bench_id", "left")
-        .fillna(0, ["answered", "late_posts"])
-        .select("bench_id", "expected", "answered", closed, "closed_by", "late_posts", "latency_mean", "latency_max")
-    )
+def _file_reports(attempt: Attempt, changes: pa.RecordBatch) -> pa.RecordBatch:
+    if len(closing := changes.filter(changes.column("closes_now"))):
+        with attempt.open(f"{_REPORTS}/{attempt.part_name('.parquet')}") as file:
+            pq.write_table(pa.table(closing).drop_columns(["closed", "late_posts", "closes_now", "revision"]), file)
+    return changes

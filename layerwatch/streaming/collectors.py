@@ -1,129 +1,160 @@
 """Collectors: they take result lines that arrive out of order and release each run's results without gaps.
 
 Releasing in order is serial by nature, so the work is split into a light serial part and a heavy parallel one.
-A run's sequence is cut into blocks. The run's own state tracks only which numbers have been seen, a bit each, and
-opens a block once everything before it is complete. The lines wait in the state of their block, and an open block
-releases them by itself. An endless run, or a long backlog behind one gap, is thereby spread over the cluster.
+The state of a run and channel tracks only which stretches of numbers are held, and logs an *append* whenever a line
+releases some. The sequence is also cut into blocks, and an append that completes a block opens the next. The lines
+wait in the state of their block, and an open block releases them by itself. An endless run, or a long backlog behind
+one gap, is thereby spread over the cluster.
+
+The micro-batch that releases results also appends them to ``released/csv/<channel>/run-<id>/part-<seq_id>.csv``. A
+file is sealed at the end of its block, or as soon as it has a few hundred results, and never changes after that. So
+an append rewrites at most one short open file, however many results went before.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerwatch.functions.lines import CENTROID, RANK, SATURATION, Channel
-from layerwatch.functions.numbers import floor_div
-from layerwatch.operators.arrow import bundle
-from layerwatch.operators.channels import heard_on, line_verdict, seq_id
-from layerwatch.sinks.snapshots import Versions
-from layerwatch.streaming.job import StreamJob, streamed
-from layerwatch.streaming.state import fold_by_key, pack_flags, tuples, unpack_flags
+from layerwatch.functions.lines import CENTROID, CHANNELS, RANK, SATURATION, Channel
+from layerwatch.functions.numbers import MICROS_PER_SECOND, floor_div
+from layerwatch.operators.arrow import bundle, records
+from layerwatch.operators.channels import by_channel, is_message, line_verdict, seq_id
+from layerwatch.sinks.two_phase import Attempt
+from layerwatch.streaming.job import STOP_MIDWAY, StreamJob, streamed
+from layerwatch.streaming.state import fold_by_key, tuples
 
-BLOCK_RESULTS = 1024
+BLOCK_RESULTS = 4096
 """Slots per block, one for each number of the sequence."""
 
-FILE_RESULTS = 1_000_000
-"""Results per CSV file."""
+SEAL_RESULTS = 256
+"""A CSV file with this many results takes no further append."""
 
 NO_SLOT = -1
 
-_JOURNAL, _RELEASED, _CSV = "journal", "released", "csv"
-_OPENING = "opening"
-_ALWAYS, _NEVER = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-_RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
+JOURNAL, RELEASED = "journal", "released"
 
-def collect_results(job: StreamJob, messages: DataFrame, channel: Channel, span: int = BLOCK_RESULTS) -> None:
-    """Release one channel's results in order, and have the job write them out with :func:`write_result_files`."""
-    place = F.when(F.col("kind") == "ok", seq_id() - channel.first_seq_id)
-    lines = (
-        heard_on(messages, channel)
-        .select("bench_id", "line_id", "line", line_verdict(channel).alias("kind"))
-        .withColumns({"block": floor_div(place, span), "slot": F.pmod(place, F.lit(span))})
-    )
-    in_sequence = F.col("block") >= 0
-    marks = {"kind": F.lit(_OPENING), "slot": F.lit(NO_SLOT)}
-    openings = _block_openings(lines.where(in_sequence), span).withColumns(marks)
-    job.write_table(_JOURNAL, lines.unionByName(openings, allowMissingColumns=True))
-    job.write_table(_RELEASED, _released_stretches(job.follow(_JOURNAL).where(in_sequence), channel, span))
-    job.on_close.append(partial(write_result_files, job, channel))
+_APPEND = "append"
+_APPENDS_PER_ROW = 65_536
+_ALWAYS, _NEVER = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+_CHANNELS = {channel.name: channel for channel in CHANNELS}
+_SEQUENCE = ("bench_id", "channel")
 
 
-def write_result_files(job: StreamJob, channel: Channel, file_results: int = FILE_RESULTS) -> str:
-    """Publish all released results as the next version of ``csv``, and return its folder.
+def collect_results(
+    job: StreamJob,
+    messages: DataFrame,
+    channels: Sequence[Channel] = CHANNELS,
+    span: int = BLOCK_RESULTS,
+    seal_results: int = SEAL_RESULTS,
+) -> None:
+    """Append each run's results to CSV files as soon as their turn comes, and log every append.
 
-    A run has one file, with a header and in order, per ``run=.../from_seq_id=...``. The job may be running meanwhile.
+    The job counts the lines ``heard``, ``invalid`` and ``released``, in all and as ``<channel>/<counter>``.
     """
+    first_seq_id = by_channel(channels, lambda channel: F.lit(channel.first_seq_id))
+    heard = messages.where(is_message() & F.col("channel").isin([channel.name for channel in channels]))
+    lines = heard.withColumn("kind", by_channel(channels, line_verdict))
+    lines = lines.withColumn("place", F.when(F.col("kind") == "ok", seq_id() - first_seq_id))
+    appends = _appends(lines.where(F.col("place") >= 0)).withColumn("kind", F.lit(_APPEND))
+    journal = lines.select(*_SEQUENCE, "line_id", "line", "kind", "place").unionByName(appends, allowMissingColumns=True)
+    job.write_table(JOURNAL, journal, counters=_counters(channels))
+
     # Run ids may hold anything, so their folders get a harmless name, which a hash keeps distinct.
     readable = F.substring(F.regexp_replace("bench_id", "[^A-Za-z0-9-]", "_"), 1, 64)
-    first = channel.first_seq_id + floor_div(F.col("seq_id") - channel.first_seq_id, file_results) * file_results
-    file = {
-        "run": F.concat_ws("-", readable, F.hex(F.xxhash64("bench_id"))),
-        "from_seq_id": F.format_string("%019d", first),
-    }
-    rows = released_results(job, channel).withColumns(file).drop("bench_id", "released_by")
-    ordered = rows.repartition(*file).sortWithinPartitions(*file, "seq_id")
-    versions = Versions(job.spark, f"{job.output}/{_CSV}")
-    folder = versions.next_folder()
-    ordered.write.partitionBy(*file).options(header=True, **_RFC_4180).csv(folder)
-    versions.commit(folder)
-    return folder
+    file = F.format_string("csv/%s/run-%s-%s/part-%019d.csv", "channel", readable, F.md5("bench_id"), "file_seq_id")
+    text = by_channel(channels, lambda channel: channel.csv_records(F.col("lines"))).cast("binary")
+    stretches = _released_stretches(job.follow(JOURNAL), span, seal_results).withColumns({"file": file, "csv": text})
+    job.write_log(RELEASED, stretches, also=_append_to_files)
 
 
 def released_results(job: StreamJob, channel: Channel) -> DataFrame:
     """The results released so far, each with ``released_by``, the line whose arrival made it its turn."""
-    results = job.read(_RELEASED).select("bench_id", F.inline(F.arrays_zip("lines", "released_by")))
+    stretches = job.read(RELEASED).where(F.col("channel") == channel.name)
+    results = stretches.select("bench_id", F.inline(F.arrays_zip("lines", "released_by")))
     return results.select("bench_id", *channel.parse(F.col("lines")), "released_by")
 
 
+def append_log(job: StreamJob) -> DataFrame:
+    """One row per line that released results: their range, how many stayed ``held``, and the longest wait."""
+    first_seq_id = by_channel(CHANNELS, lambda channel: F.lit(channel.first_seq_id))
+    appends = job.read(JOURNAL).where(F.col("kind") == _APPEND)
+    return appends.select(
+        "line_id",
+        *_SEQUENCE,
+        (first_seq_id + F.col("place")).alias("first_seq_id"),
+        (first_seq_id + F.col("place") + F.col("results") - 1).alias("last_seq_id"),
+        "held",
+        (F.col("wait_us") / MICROS_PER_SECOND).alias("longest_wait_s"),
+    )
+
+
 def skipped_counts(job: StreamJob) -> DataFrame:
     """How many invalid lines each run has had so far, by verdict. The lines themselves are in the journal."""
-    invalid = job.read(_JOURNAL).where(~F.col("kind").isin("ok", _OPENING))
+    invalid = job.read(JOURNAL).where(_is_invalid())
     return invalid.groupBy("bench_id", F.col("kind").alias("verdict")).agg(F.count("*").alias("lines"))
 
 
 def collect_saturation_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the channel log through the collector of saturation counts, which keeps the first of repeated lines."""
-    return _collected(spark, data_dir, SATURATION)
+    return released_results(_collected(spark, data_dir, [SATURATION]), SATURATION)
 
 
 def collect_rank_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the channel log through the collector of rankings, which keeps the last line before the release."""
-    return _collected(spark, data_dir, RANK)
+    return released_results(_collected(spark, data_dir, [RANK]), RANK)
 
 
 def collect_centroid_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the channel log through the collector of centroids, stopping on the way and resuming."""
-    return _collected(spark, data_dir, CENTROID)
+    return released_results(_collected(spark, data_dir, [CENTROID], shares=STOP_MIDWAY), CENTROID)
 
 
-def open_blocks(span: int, _: tuple, bundles: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
-    """Note which of a run's slots have been filled; report each block that opens, and the line that opened it."""
-    current, completed_by, stored = state or (0, _ALWAYS, [])
-    waiting = {block: (seen, last) for block, seen, last in stored}
-    arrivals: dict[int, np.ndarray] = {}
-    for block, slots, line_ids in tuples(bundles, "block", "slot", "line_id"):
-        if block >= current:
-            np.minimum.at(arrivals.setdefault(block, np.full(span, _NEVER)), slots, line_ids)
-    for block, first in arrivals.items():
-        waiting[block] = _note_arrivals(first, *waiting.get(block, (b"", _ALWAYS)))
+def live_collector_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the channel log through all three collectors at once, stopping on the way, and list their appends."""
+    return append_log(_collected(spark, data_dir, CHANNELS, shares=STOP_MIDWAY))
 
-    openings = []
-    while current in waiting and waiting[current][0] is None:
-        completed_by = max(completed_by, waiting.pop(current)[1])
-        current += 1
-        openings.append((current, completed_by))
-    return (current, completed_by, [(block, *entry) for block, entry in waiting.items()]), openings
+
+def advance_run(_: tuple, bundles: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
+    """Take in the numbers of a run's new lines, and report the appends that they cause, as a few rows of arrays.
+
+    The state has the place that is due next and, for each held stretch, its ends and when its first line came.
+    """
+    due, packed = state or (0, b"")
+    held = np.frombuffer(packed, np.int64).reshape(3, -1)
+    lines = np.hstack([np.array(arrays, np.int64) for arrays in tuples(bundles, "place", "at", "line_id")])
+    lines = lines[:, np.argsort(lines[2])]
+    lines = lines[:, np.unique(lines[0], return_index=True)[1]]
+    is_held = np.searchsorted(held[0], lines[0], "right") > np.searchsorted(held[1], lines[0], "right")
+    place, at, line_ids = lines[:, (lines[0] >= due) & ~is_held]
+
+    stretches = np.hstack([np.vstack([held, np.full(held.shape[1], _ALWAYS)]), [place, place + 1, at, line_ids]])
+    start, end, since, arrival = stretches[:, np.argsort(stretches[0])]
+    after_gap = np.flatnonzero(start != np.r_[due, end][:-1])
+    released = after_gap.min(initial=len(start))
+
+    # A line releases results if it came after all that precede it; they reach up to the next such line.
+    heads = np.flatnonzero(arrival[:released] == np.maximum.accumulate(arrival[:released]))
+    reach = end[np.r_[heads, released][1:] - 1]
+    known = (held[1] - held[0]).sum() + np.searchsorted(np.sort(line_ids), arrival[heads], "right")
+    wait = since[heads] - np.minimum.reduceat(since[:released], heads)
+    appends = np.array([arrival[heads], start[heads], reach - start[heads], known - (reach - due), wait])
+
+    held = np.array([start[after_gap], end[np.r_[after_gap, len(end)][1:] - 1], np.minimum.reduceat(since, after_gap)])
+    rows = [appends[:, first : first + _APPENDS_PER_ROW].tolist() for first in range(0, len(heads), _APPENDS_PER_ROW)]
+    return (int(reach.max(initial=due)), held.tobytes()), rows
 
 
 def release_block(
-    channel: Channel, span: int, key: tuple, rows: pd.DataFrame, state: tuple | None
+    span: int, seal_results: int, key: tuple, rows: pd.DataFrame, state: tuple | None
 ) -> tuple[tuple, list[tuple]]:
     """Take in a block's lines and its opening, a row without a slot; report the stretch whose turn has come."""
-    _, block = key
-    opened_by, done, held = state or (_ALWAYS if block == 0 else _NEVER, 0, [])
+    channel, block = _CHANNELS[key[1]], key[2]
+    opened_by, done, file_start, held = state or (_ALWAYS if block == 0 else _NEVER, 0, 0, [])
     entries = [*held, *tuples(rows, "line_id", "slot", "line")]
     line_ids, slots = (np.array([entry[field] for entry in entries]) for field in (0, 1))
     opened_by = int(line_ids[slots == NO_SLOT].min(initial=opened_by))
@@ -135,38 +166,61 @@ def release_block(
     in_time = (entries[place] for place in np.flatnonzero(pending & (line_ids <= turn[slots])))
     winners = {entry[1]: entry for entry in sorted(in_time, reverse=not channel.revisable)}
 
-    reached = int(np.searchsorted(turn, _NEVER))
+    reached, base = int(np.searchsorted(turn, _NEVER)), channel.first_seq_id + block * span
     lines = [winners.pop(slot)[2] for slot in range(done, reached)]
-    stretch = (channel.first_seq_id + block * span + done, lines, turn[done:reached].tolist())
-    return (opened_by, reached, list(winners.values())), [stretch] if lines else []
+    stretch = (base + file_start, base + done, lines, turn[done:reached].tolist())
+    file_start = reached if reached - file_start >= seal_results else file_start
+    return (opened_by, reached, file_start, list(winners.values())), [stretch] if lines else []
+
 
+def _collected(spark: SparkSession, data_dir: str, channels: Sequence[Channel], **options: object) -> StreamJob:
+    return streamed(collect_results, spark, data_dir, "channel_messages", channels=channels, **options)
 
-def _collected(spark: SparkSession, data_dir: str, channel: Channel) -> DataFrame:
-    return released_results(streamed(collect_results, spark, data_dir, "channel_messages", channel=channel), channel)
 
+def _is_invalid() -> Column:
+    return ~F.col("kind").isin("ok", _APPEND)
 
-def _block_openings(lines: DataFrame, span: int) -> DataFrame:
-    """One row for every block after a run's first, with the ``line_id`` that completed all the blocks before it."""
-    bundles = bundle(lines.select("bench_id", "block", "slot", "line_id"), ["bench_id", "block"], "slot", "line_id")
-    state = "current bigint, completed_by bigint, waiting array<struct<block:bigint,seen:binary,last:bigint>>"
-    return fold_by_key(bundles, ["bench_id"], partial(open_blocks, span), state, "block bigint, line_id bigint")
+
+def _counters(channels: Sequence[Channel]) -> dict[str, Column]:
+    amounts = {"heard": F.col("kind") != _APPEND, "invalid": _is_invalid(), "released": F.col("results")}
+    scopes = {"": F.lit(True)} | {f"{channel.name}/": F.col("channel") == channel.name for channel in channels}
+    return {
+        scope + name: F.sum(F.when(applies, amount.cast("long")))
+        for scope, applies in scopes.items()
+        for name, amount in amounts.items()
+    }
 
 
-def _note_arrivals(first: np.ndarray, seen: bytes | None, last: int) -> tuple[bytes | None, int]:
-    """Update a block's bitmap of filled slots, None once it is complete, and the last line that filled a slot."""
-    if seen is None:
-        return None, last
-    known = unpack_flags(seen, len(first))
-    filled = known | (first < _NEVER)
-    return None if filled.all() else pack_flags(filled), int(first[filled & ~known].max(initial=last))
+def _appends(lines: DataFrame) -> DataFrame:
+    """For each line that releases results: their first ``place`` and number, those still ``held``, and the wait."""
+    numbers = lines.select(*_SEQUENCE, "place", "line_id", F.unix_micros("received_at").alias("at"))
+    fields = ["line_id", "place", "results", "held", "wait_us"]
+    output = ", ".join(f"{name} array<bigint>" for name in fields)
+    bundles = bundle(numbers, _SEQUENCE, "place", "line_id")
+    appends = fold_by_key(bundles, _SEQUENCE, advance_run, "due bigint, held binary", output)
+    return appends.select(*_SEQUENCE, F.inline(F.arrays_zip(*fields)))
 
 
-def _released_stretches(journal: DataFrame, channel: Channel, span: int) -> DataFrame:
+def _released_stretches(journal: DataFrame, span: int, seal_results: int) -> DataFrame:
     """One row per block and micro-batch in which results were released: their ``lines`` and ``released_by``."""
+    # A line goes to its own block. An append goes, as their opening, to the blocks after its first that it reaches.
+    is_append, own_block = F.col("kind") == _APPEND, floor_div(F.col("place"), span)
+    last_block = floor_div(F.col("place") + F.coalesce("results", F.lit(0)), span)
+    routed = journal.where(F.col("place") >= 0).withColumn("block", F.explode(F.sequence(own_block, last_block)))
+    slot = F.when(is_append, NO_SLOT).otherwise(F.col("place") % span).alias("slot")
     return fold_by_key(
-        journal.drop("kind"),
-        ["bench_id", "block"],
-        partial(release_block, channel, span),
-        state="opened_by bigint, done int, held array<struct<line_id:bigint,slot:bigint,line:string>>",
-        output="from_seq_id bigint, lines array<string>, released_by array<bigint>",
+        routed.where(~is_append | (F.col("block") > own_block)).select(*_SEQUENCE, "block", slot, "line_id", "line"),
+        [*_SEQUENCE, "block"],
+        partial(release_block, span, seal_results),
+        state="opened_by bigint, done int, file_start int, held array<struct<line_id:bigint,slot:bigint,line:string>>",
+        output="file_seq_id bigint, from_seq_id bigint, lines array<string>, released_by array<bigint>",
     )
+
+
+def _append_to_files(attempt: Attempt, stretches: pa.RecordBatch) -> pa.RecordBatch:
+    for channel, file, begins_at, goes_on_at, text in records(
+        stretches, "channel", "file", "file_seq_id", "from_seq_id", "csv"
+    ):
+        before = _CHANNELS[channel].csv_header.encode() if begins_at == goes_on_at else attempt.folder.read(file)
+        attempt.write(file, before + text)
+    return stretches.drop_columns("csv")

@@ -33,3 +33,19 @@ WITH {_RELEASED_SQL}
 SELECT {_IDS}, f[4]::BIGINT AS saturated, array_to_string(f[5:], ',') AS centroids, released_by
 FROM released WHERE channel = 'centroids'
 """
+
+APPEND_LOG_SQL = f"""
+WITH {_RELEASED_SQL},
+firsts AS (
+    SELECT bench_id, channel, seq_id, min(line_id) AS first_line_id, arg_min(received_at, line_id) AS first_at
+    FROM results GROUP BY ALL),
+appends AS (
+    SELECT released_by AS line_id, bench_id, channel, min(seq_id) AS first_seq_id, max(seq_id) AS last_seq_id,
+           min(first_at) AS waiting_since
+    FROM turns JOIN firsts USING (bench_id, channel, seq_id) GROUP BY ALL)
+SELECT line_id, a.bench_id, a.channel, first_seq_id, last_seq_id,
+       (SELECT count(*) FROM firsts f WHERE f.bench_id = a.bench_id AND f.channel = a.channel
+          AND f.seq_id > a.last_seq_id AND f.first_line_id < a.line_id) AS held,
+       greatest(epoch_us(received_at) - epoch_us(waiting_since), 0) / 1e6 AS longest_wait_s
+FROM appends a JOIN channel_messages USING (line_id)
+"""

@@ -1,20 +1,36 @@
 """A streaming job: one or more queries that write to folders, later ones reading what earlier ones wrote."""
 
 import math
+import posixpath
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from threading import Event
 
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from layerwatch.session import is_single_machine, session_defaults
-from layerwatch.sources.feed import Feed, batch_bytes, table_bursts
-from layerwatch.sources.storage import Location, scratch_folder
+from layerwatch.operators.arrow import append_columns
+from layerwatch.session import activate, is_single_machine, session_defaults, session_settings
+from layerwatch.sinks.two_phase import (
+    Attempt,
+    WriteFiles,
+    committed_files,
+    last_committed,
+    recover,
+    task_batch,
+    two_phase_writer,
+)
+from layerwatch.sources.feed import Feed, range_count
+from layerwatch.sources.ranges import table_feed
+from layerwatch.sources.storage import Location, SharedFolder, scratch_folder
 from layerwatch.sources.tables import ARRIVAL_ORDER, read_table, table_path
+from layerwatch.streaming.counters import Counters, read_counters
 
 CHECKPOINT_INTERVAL_S = 60
 """Seconds between full snapshots of the state. Progress and changes of state are also logged with every micro-batch."""
@@ -22,6 +38,9 @@ CHECKPOINT_INTERVAL_S = 60
 POLL_INTERVAL_S = 0.1
 """Seconds between looks for new input while a job has nothing to do."""
 
+STOP_MIDWAY = (0.5, 1)
+"""The ``shares`` for :func:`streamed` with which a job stops halfway through its tables and is then resumed."""
+
 # On a local disk renames are atomic and files carry checksums already, while Spark's usual safeguards for remote
 # stores start several processes for every checkpoint file.
 _LOCAL_CHECKPOINTS = {
@@ -39,12 +58,14 @@ CLUSTER_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob:
     """The outputs of a job, each in its own subfolder of ``output`` with its own checkpoint.
 
-    All outputs use Spark's file sink, which commits a micro-batch at most once. A job that is built again with the
-    same locations therefore resumes where it stopped, with its state, and neither loses nor repeats a row.
+    Every output commits a micro-batch at most once. A job that is built again with the same locations therefore
+    resumes where it stopped, with its state, and neither loses nor repeats a row.
 
     Attributes:
         after_commit: Batch steps that run, in this order, whenever new micro-batches have been committed.
@@ -52,58 +73,129 @@ class StreamJob:
         views: Tables that :meth:`read` derives from what is stored.
     """
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, parallelism: int | None = None) -> None:
         self.spark = spark
         self.output = output
+        self.checkpoint = checkpoint
         self.after_commit: list[Callable[[], object]] = []
         self.on_close: list[Callable[[], object]] = []
         self.views: dict[str, Callable[[], DataFrame]] = {}
-        self._checkpoint = checkpoint
-        self._writers: list[DataStreamWriter] = []
-        self._queries: list[StreamingQuery] = []
+        self._parallelism = {_PARTITIONS: str(parallelism)} if parallelism else {}
+        self._writers: dict[str, DataStreamWriter] = {}
+        self._queries: dict[str, StreamingQuery] = {}
         self._schemas: dict[str, StructType] = {}
+        self._tables: set[str] = set()
+        self._counted: dict[str, Counters] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "StreamJob":
         """A job with both its locations in one folder."""
         return cls(spark, f"{folder}/output", f"{folder}/checkpoint")
 
+    def folder(self, name: str) -> SharedFolder:
+        """The folder of one of the job's outputs."""
+        return SharedFolder(self.spark, f"{self.output}/{name}")
+
     def write_table(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), counters: Mapping[str, Column] | None = None
     ) -> None:
-        """Append a stream to a table."""
+        """Append a stream to a Parquet table that is read whole, or followed micro-batch by micro-batch.
+
+        ``counters`` are sums and counts over its rows, for :meth:`counters`. Only one output of a job may have them.
+        """
+        if counters:
+            numbered = append_columns(rows, lambda some: [pa.repeat(task_batch(), len(some))], "batch bigint")
+            rows, partition_by = self._observed(name, numbered, counters), ["batch", *partition_by]
         self._schemas[name] = rows.schema
-        Location(self.spark, f"{self.output}/{name}").make_folder()
-        locations = {"path": f"{self.output}/{name}", "checkpointLocation": f"{self._checkpoint}/{name}"}
-        self._writers.append(rows.writeStream.format(file_format).partitionBy(*partition_by).options(**locations))
+        self._tables.add(name)
+        writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+        self._add(name, writer.option("path", f"{self.output}/{name}"))
+
+    def write_files(self, name: str, rows: DataFrame, write_files: WriteFiles) -> None:
+        """Turn a stream into files of any names and formats; see :mod:`layerwatch.sinks.two_phase`."""
+        self._add(name, two_phase_writer(rows, self.folder(name), write_files))
+
+    def write_log(
+        self,
+        name: str,
+        rows: DataFrame,
+        also: Callable[[Attempt, pa.RecordBatch], pa.RecordBatch] | None = None,
+        counters: Mapping[str, Column] | None = None,
+    ) -> None:
+        """Append a stream to a Parquet log, any few micro-batches of which can be read at a steady cost.
+
+        ``also`` sees the rows first, may write more files in the same commit, and returns what is left to log.
+        """
+
+        def write_parquet(attempt: Attempt, batches: Iterator[pa.RecordBatch]) -> None:
+            with ExitStack() as open_files:
+                writer = None
+                for batch in map(partial(also, attempt), batches) if also else batches:
+                    if not writer:
+                        file = attempt.open(f"batch={attempt.batch}/{attempt.part_name('.parquet')}")
+                        writer = open_files.enter_context(pq.ParquetWriter(open_files.enter_context(file), batch.schema))
+                    writer.write_batch(batch)
+
+        self._schemas[name] = rows.schema
+        self.write_files(name, self._observed(name, rows, counters) if counters else rows, write_parquet)
 
     def follow(self, name: str) -> DataFrame:
-        """One of the job's unpartitioned tables as a stream, which takes all committed micro-batches whole."""
-        return self.spark.readStream.schema(self._schemas[name]).parquet(f"{self.output}/{name}")
+        """What is committed to a table or log, as a stream. Only a table's micro-batches are sure to come whole."""
+        reader = self.spark.readStream.schema(self._schemas[name])
+        return reader.option("recursiveFileLookup", name not in self._tables).parquet(f"{self.output}/{name}")
 
     def read(self, name: str) -> DataFrame:
-        """What has been committed to one of the job's tables so far, by this process or by another."""
+        """What has been committed to one of the job's tables or logs so far, by this process or by another."""
         if name in self.views:
             return self.views[name]()
-        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
-        return reader.parquet(f"{self.output}/{name}")
+        if self._is_table(name):
+            return self._reader(name).parquet(f"{self.output}/{name}")
+        return self.read_batches(name, 0, self.last_batch(name))
+
+    def read_batches(self, name: str, first: int, last: int) -> DataFrame:
+        """What some micro-batches committed to a log, or to a table that has counters."""
+        if self._is_table(name):
+            return self.read(name).where(F.col("batch").between(first, last))
+        return self._reader(name).parquet(*self.batch_folders(name, first, last))
+
+    def batch_folders(self, name: str, first: int, last: int) -> list[str]:
+        """The folders of those of a log's micro-batches, from one to another, that had any rows."""
+        folders = {posixpath.dirname(file) for file in committed_files(self.folder(name), first, last)}
+        return [f"{self.output}/{name}/{folder}" for folder in sorted(folders) if folder.startswith("batch=")]
 
     def last_batch(self, name: str) -> int:
-        """The number of the last micro-batch committed to a table, or -1."""
+        """The number of the last micro-batch committed to an output, or -1."""
+        if not self._is_table(name):
+            return last_committed(self.folder(name))
         commits = Location(self.spark, f"{self.output}/{name}").names("_spark_metadata/[0-9]*")
         return max((int(commit.partition(".")[0]) for commit in commits), default=-1)
 
+    def counters(self) -> dict[str, int]:
+        """The job's running counters. Reading them touches no table."""
+        return read_counters(self.spark, self.output)
+
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""
+        self._count({})
         with self._settings(CHECKPOINT_INTERVAL_S):
-            for writer in self._writers:
+            for name, writer in self._writers.items():
                 query = writer.trigger(availableNow=True).start()
                 try:
                     query.awaitTermination()
                 finally:
                     query.stop()
+                self._count({name: query})
         _run_all(self.after_commit)
 
+    def finish_interrupted(self) -> None:
+        """Complete any micro-batch that a crash left in the output but not in the checkpoint; take no new input."""
+        with self._settings(CHECKPOINT_INTERVAL_S):
+            for name, writer in self._writers.items():
+                recover(self.folder(name))
+                last = self.last_batch(name)
+                if last >= 0 and not Location(self.spark, self.checkpoint).holds(f"{name}/commits/{last}"):
+                    writer.trigger(once=True).start().awaitTermination()
+
     def close(self) -> None:
         """Run the closing steps on what has been committed."""
         _run_all(self.on_close)
@@ -111,36 +203,61 @@ class StreamJob:
     @contextmanager
     def running(self, checkpoint_interval_s: float = CHECKPOINT_INTERVAL_S) -> Iterator[None]:
         """For the length of the block, answer input as soon as it arrives."""
+        self._count({})
         try:
             with self._settings(checkpoint_interval_s):
-                for writer in self._writers:
-                    self._queries.append(writer.trigger(processingTime=f"{POLL_INTERVAL_S} seconds").start())
+                for name, writer in self._writers.items():
+                    self._queries[name] = writer.trigger(processingTime=f"{POLL_INTERVAL_S} seconds").start()
             yield
         finally:
             while self._queries:
-                self._queries.pop().stop()
+                self._queries.popitem()[1].stop()
 
     def catch_up(self) -> None:
         """Wait until the running job has dealt with everything that has arrived."""
-        for query in self._queries:
+        for query in self._queries.values():
             query.processAllAvailable()
+        self._count(self._queries)
         _run_all(self.after_commit)
 
-    def run(self, checkpoint_interval_s: float = CHECKPOINT_INTERVAL_S, stop: Event | None = None) -> None:
-        """Run until ``stop`` is set or a query fails. New results are also published at every checkpoint interval."""
+    def run(
+        self,
+        checkpoint_interval_s: float = CHECKPOINT_INTERVAL_S,
+        stop: Event | None = None,
+        until: Mapping[str, int] | None = None,
+    ) -> None:
+        """Run until ``stop`` is set, the counters have reached the values in ``until``, or a query fails.
+
+        New results are also published at every checkpoint interval.
+        """
+        if unknown := set(until or ()).difference(*(counters.names for counters in self._counted.values())):
+            raise ValueError(f"the job has no counter named {', '.join(sorted(unknown))}")
         stop, seen, published, due = stop or Event(), None, None, time.monotonic() + checkpoint_interval_s
         with self.running(checkpoint_interval_s):
             while not stop.wait(5 * POLL_INTERVAL_S):
-                for query in self._queries:
+                for query in self._queries.values():
                     if failure := query.exception():
                         raise failure
-                if (committed := list(map(self.last_batch, self._schemas))) != seen:
+                self._count(self._queries)
+                if until and all(self.counters().get(name, 0) >= least for name, least in until.items()):
+                    self.catch_up()
+                    return
+                if (committed := list(map(self.last_batch, self._writers))) != seen:
                     seen = committed
                     _run_all(self.after_commit)
                 if seen != published and time.monotonic() >= due:
                     self.close()
                     published, due = seen, time.monotonic() + checkpoint_interval_s
 
+    def take(self, *feeds: Feed, share: float = 1) -> None:
+        """Run the job until it has dealt with that share of its feeds' pending bursts, a micro-batch each."""
+        bursts = math.ceil(share * max(feed.pending for feed in feeds))
+        with self.running():
+            for _ in range(max(bursts, 1)):
+                for feed in feeds:
+                    feed.deliver()
+                self.catch_up()
+
     def replay(self, feed: Feed, interval_s: float = 0) -> float:
         """Run the job while a feed sends a burst every ``interval_s``; returns the time at which the first was due.
 
@@ -157,47 +274,71 @@ class StreamJob:
         self.close()
         return started
 
-    def _settings(self, checkpoint_interval_s: float) -> AbstractContextManager:
+    def _add(self, name: str, writer: DataStreamWriter) -> None:
+        Location(self.spark, f"{self.output}/{name}").make_folder()
+        self._writers[name] = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
+
+    def _is_table(self, name: str) -> bool:
+        return name in self._tables or Location(self.spark, self.output).holds(f"{name}/_spark_metadata")
+
+    def _reader(self, name: str) -> DataFrameReader:
+        return self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+
+    def _observed(self, name: str, rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+        counters = Counters(SharedFolder(self.spark, self.output), measures, partial(self.read_batches, name))
+        self._counted = {name: counters}
+        return counters.observe(rows)
+
+    def _count(self, queries: Mapping[str, StreamingQuery]) -> None:
+        for name, counters in self._counted.items():
+            counters.update(self.last_batch(name), queries.get(name))
+
+    @contextmanager
+    def _settings(self, checkpoint_interval_s: float) -> Iterator[None]:
         defaults = {
-            # State cannot be repartitioned at run time, so its partitions follow the cluster unless the user chose.
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            # A checkpoint keeps the number of partitions it began with, so that follows the cluster unless chosen.
+            _PARTITIONS: str(self.spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.stateStore.maintenanceInterval": f"{round(1000 * checkpoint_interval_s)}ms",
             "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
         }
         if not is_single_machine(self.spark):
             defaults |= CLUSTER_STATE
-        elif Location(self.spark, self._checkpoint).is_local():
+        elif Location(self.spark, self.checkpoint).is_local():
             defaults |= _LOCAL_CHECKPOINTS
-        return session_defaults(self.spark, defaults)
+        activate(self.spark)
+        with session_settings(self.spark, self._parallelism), session_defaults(self.spark, defaults):
+            yield
 
 
 def streamed(
-    build: Callable[..., None], spark: SparkSession, data_dir: str, *tables: str, **options: object
+    build: Callable[..., None],
+    spark: SparkSession,
+    data_dir: str,
+    *tables: str,
+    folder: str | None = None,
+    shares: Sequence[float] = (1,),
+    without: Sequence[str] = (),
+    **options: object,
 ) -> StreamJob:
-    """Let ``build`` set up a job on stored tables, and stream them through it from where they lie, in arrival order.
+    """Let ``build`` set up a job on stored tables, and stream them through it in ranges of their arrival order.
 
-    Every table takes at least two micro-batches. After each the job stops, and is built again from its checkpoint.
+    Args:
+        folder: Holds the plan of the ranges, the checkpoint and the output. A call with the same folder resumes.
+        shares: For each, the job is built from what is stored, takes that share of the remaining ranges, and stops.
+        without: Columns that the job does not need, and that are not read.
     """
-    folder = scratch_folder(spark, build.__name__)
-    size = sum(Location(spark, table_path(data_dir, name)).size() for name in tables)
-    count = 1 + math.ceil(size / batch_bytes(spark))
-    inputs = (
-        table_bursts(read_table(spark, data_dir, name), ARRIVAL_ORDER[name], count, f"{folder}/signals/{name}")
-        for name in tables
-    )
-    for streams in zip(*inputs):
+    folder = folder or scratch_folder(spark, build.__name__)
+    ranges = range_count(spark, *(table_path(data_dir, name) for name in tables))
+    for share in shares:
+        stored = {name: read_table(spark, data_dir, name).drop(*without) for name in tables}
+        feeds = [table_feed(stored[name], ARRIVAL_ORDER[name], ranges, f"{folder}/feeds/{name}") for name in tables]
         job = StreamJob.in_folder(spark, folder)
-        build(job, *streams, **options)
-        job.drain()
-    job.close()
+        build(job, *(feed.stream() for feed in feeds), **options)
+        job.take(*feeds, share=share)
+        job.close()
     return job
 
 
-def task_batch() -> int:
-    """Within a task of a streaming query: the number of its micro-batch."""
-    return int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
-
-
 def _run_all(steps: Sequence[Callable[[], object]]) -> None:
     for step in steps:
         step()

@@ -1,23 +1,27 @@
 """A detector's answers, as channel lines and as typed results, committed together by one micro-batch.
 
-Both are text files below ``answers``: the lines, byte for byte, in ``shelf=<channel>`` and the results as JSON in
-``shelf=results``. Spark's text sink is the only one that quotes nothing, so the names of the files end in ``.txt``.
+Both lie below ``answers``: the lines, byte for byte, in the CSV files of ``shelf=<channel>``, and the results in the
+JSON files of ``shelf=results``. Every micro-batch adds files of its own; ``rolling`` gathers lines into fewer.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from layerwatch.functions.lines import Channel
-from layerwatch.streaming.job import StreamJob, task_batch
+from layerwatch.operators.arrow import records
+from layerwatch.sinks.two_phase import MANIFESTS, Attempt, committed_files
+from layerwatch.sources.storage import Location
+from layerwatch.streaming.job import StreamJob
 
 ANSWERS, RESULTS, TIMED_RESULTS = "answers", "results", "timed_results"
 
-MAX_FILE_BYTES = 512_000_000
+MAX_FILE_BYTES = 32_000_000
+"""The most that a task gathers for one file."""
 
 
 def write_answers(
@@ -28,57 +32,67 @@ def write_answers(
     The job can then read ``results``, and ``timed_results``, which adds when each was ``published_at``. With ``echo``
     every line is also printed once it is committed.
     """
+
+    def write_files(attempt: Attempt, batches: Iterator[pa.RecordBatch]) -> None:
+        for shelf, data in shelved_lines(batches, max_file_bytes):
+            attempt.write(f"shelf={shelf}/{attempt.part_name('.json' if shelf == RESULTS else '.csv')}", data)
+
     shelves = F.create_map(F.lit(RESULTS), F.to_json(F.struct("*")), F.lit(channel.name), F.col("line"))
-    texts = rows.select(F.explode(shelves).alias("shelf", "value")).dropna()
-    job.write_table(ANSWERS, _with_file_numbers(texts, max_file_bytes), ["shelf", "batch", "roll"], "text")
+    job.write_files(ANSWERS, rows.select(F.explode(shelves).alias("shelf", "value")).dropna(), write_files)
 
     def timed_results() -> DataFrame:
-        stored = _shelf(job, RESULTS).select(F.from_json("value", rows.schema).alias("row"), "published_at")
-        return stored.select("row.*", "published_at")
+        manifests = job.spark.read.format("binaryFile").load(_subfolder(job, MANIFESTS))
+        commits = manifests.select(_batch_of_file().alias("batch"), F.col("modificationTime").alias("published_at"))
+        return _committed_results(job, rows.schema).join(commits, "batch").drop("batch")
 
-    job.views |= {TIMED_RESULTS: timed_results, RESULTS: lambda: timed_results().drop("published_at")}
+    job.views |= {TIMED_RESULTS: timed_results, RESULTS: lambda: read_results(job, rows.schema)}
     shown = job.last_batch(ANSWERS)
 
     def show_new_lines() -> None:
         nonlocal shown
         first, shown = shown + 1, job.last_batch(ANSWERS)
-        lines = _shelf(job, channel.name).where(F.col("batch").between(first, shown))
-        for (line,) in lines.select("value").toLocalIterator():
-            print(line)
+        for name in committed_files(job.folder(ANSWERS), first, shown):
+            if name.startswith(f"shelf={channel.name}/"):
+                print(job.folder(ANSWERS).read(name).decode(), end="")
 
     if echo:
         job.after_commit.append(show_new_lines)
 
 
-def _shelf(job: StreamJob, name: str) -> DataFrame:
-    stored = job.spark.read.text(f"{job.output}/{ANSWERS}", lineSep="\n")
-    stored = stored.withColumn("published_at", F.col("_metadata.file_modification_time"))
-    if "shelf" not in stored.columns:
-        return stored.withColumn("batch", F.lit(0))
-    return stored.where(F.col("shelf") == name)
+def read_results(job: StreamJob, schema: StructType | str) -> DataFrame:
+    """Some columns of the results that a detector has committed, in this process or another."""
+    return _committed_results(job, schema).drop("batch")
+
+
+def follow_results(job: StreamJob, schema: StructType | str) -> DataFrame:
+    """Some columns of a detector's committed results, as a stream."""
+    stored = job.spark.readStream.text(_subfolder(job, f"shelf={RESULTS}"), lineSep="\n")
+    return stored.select(F.from_json("value", schema).alias("row")).select("row.*")
+
+
+def shelved_lines(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[str, bytearray]]:
+    """Gather each row's ``value`` and a line feed by ``shelf``, in pieces that only a single line makes too large."""
+    filling: dict[str, bytearray] = defaultdict(bytearray)
+    for batch in batches:
+        for shelf, value in records(batch, "shelf", "value"):
+            line = f"{value}\n".encode()
+            if filling[shelf] and len(filling[shelf]) + len(line) > max_bytes:
+                yield shelf, filling.pop(shelf)
+            filling[shelf] += line
+    yield from filling.items()
 
 
-def _with_file_numbers(texts: DataFrame, max_bytes: int) -> DataFrame:
-    """Add the micro-batch, and number each task's texts so that those with one ``roll`` fit into ``max_bytes``."""
+def _committed_results(job: StreamJob, schema: StructType | str) -> DataFrame:
+    last = job.last_batch(ANSWERS)
+    stored = job.spark.read.text(_subfolder(job, f"shelf={RESULTS}"), lineSep="\n").withColumn("batch", _batch_of_file())
+    return stored.where(F.col("batch") <= last).withColumn("row", F.from_json("value", schema)).select("row.*", "batch")
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filling: dict[str, tuple[int, int]] = {}
-        for batch in batches:
-            sizes, rolls = pc.binary_length(batch.column("value")).to_numpy() + 1, np.empty(len(batch), np.int64)
-            for shelf in batch.column("shelf").unique().to_pylist():
-                rows = np.flatnonzero(pc.equal(batch.column("shelf"), shelf))
-                rolls[rows], filling[shelf] = _fill(sizes[rows], *filling.get(shelf, (0, 0)), max_bytes)
-            numbered = batch.append_column("batch", pa.repeat(task_batch(), len(batch)))
-            yield numbered.append_column("roll", pa.array(rolls))
 
-    return texts.mapInArrow(number, "shelf string, value string, batch bigint, roll bigint")
+def _subfolder(job: StreamJob, name: str) -> str:
+    folder = f"{job.output}/{ANSWERS}/{name}"
+    Location(job.spark, folder).make_folder()
+    return folder
 
 
-def _fill(sizes: np.ndarray, roll: int, used: int, limit: int) -> tuple[np.ndarray, tuple[int, int]]:
-    """Go on filling files with items; gives each item's file, and the number and the bytes of the last file."""
-    ends = used + np.cumsum(sizes, dtype=np.int64)
-    starts, base = [], 0
-    while (overflow := max(np.searchsorted(ends, base + limit, "right"), starts[-1] + 1 if starts else 0)) < len(ends):
-        starts.append(overflow)
-        base = ends[overflow] - sizes[overflow]
-    return roll + np.searchsorted(starts, np.arange(len(ends)), "right"), (roll + len(starts), ends[-1] - base)
+def _batch_of_file() -> Column:
+    return F.regexp_substr("_metadata.file_name", F.lit("[0-9]+")).cast("long")

@@ -31,7 +31,10 @@ _BATCH = ("batch_id", "print_id", "tile_id", "layer")
 
 
 def track_progress(job: StreamJob, dispatches: DataFrame, posts: DataFrame) -> None:
-    """Count each run's dispatched, posted and answered batches, and its tiles, whichever log runs ahead."""
+    """Count each run's dispatched, posted and answered batches, and its tiles, whichever log runs ahead.
+
+    The job's counters ``sent``, ``posts``, ``answered`` and ``tiles`` hold the totals over all runs.
+    """
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     events = dispatches.select("bench_id", "batch_id", one.alias("sent"), none.alias("posts")).unionByName(
         _defect_posts(posts).select("bench_id", "batch_id", none.alias("sent"), one.alias("posts"))
@@ -46,7 +49,8 @@ def track_progress(job: StreamJob, dispatches: DataFrame, posts: DataFrame) -> N
     tiles = combine(dispatches, ["bench_id", "print_id", "tile_id"]).dropDuplicates()
     new_tiles = tiles.select("bench_id", one.alias("tiles"))
     changes = batches.drop("block").unionByName(new_tiles, allowMissingColumns=True).fillna(0)
-    write_changes(job, _CHANGES, changes, partial(_sums, keys=["bench_id"]))
+    counters = {name: F.sum(name) for name in changes.columns if name != "bench_id"}
+    write_changes(job, _CHANGES, changes, partial(_sums, keys=["bench_id"]), counters=counters)
 
 
 def progress_table(job: StreamJob) -> DataFrame:
@@ -62,7 +66,7 @@ def progress_table(job: StreamJob) -> DataFrame:
 
 def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both logs through :func:`track_progress`."""
-    return progress_table(streamed(track_progress, spark, data_dir, *_SERVER_LOGS))
+    return progress_table(streamed(track_progress, spark, data_dir, *_SERVER_LOGS, without=["body"]))
 
 
 def track_throughput(job: StreamJob, posts: DataFrame) -> None:
@@ -135,7 +139,7 @@ def overdue_table(job: StreamJob, now: datetime | None = None) -> DataFrame:
 
 def stream_overdue_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both logs through :func:`track_deadlines`."""
-    return overdue_table(streamed(track_deadlines, spark, data_dir, *_SERVER_LOGS))
+    return overdue_table(streamed(track_deadlines, spark, data_dir, *_SERVER_LOGS, without=["body"]))
 
 
 def _sums(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Publishing all three answers from one pass over the feed."""
+"""Publishing all three answers from one pass over the feed.
+
+Lines go to the job's ``outbox``, as JSON records in one folder per channel. The outbox is committed in two phases, so
+it holds every line exactly once, whatever tasks and micro-batches are repeated. Lines may also go to a broker, which
+sees a line again if its task is repeated. A line that cannot be published in two tries goes to ``outbox/failed``.
+"""
 
 import json
 from collections.abc import Callable, Iterator
@@ -6,24 +11,33 @@ from contextlib import suppress
 from typing import Protocol
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerwatch.functions.lines import CENTROID, RANK, SATURATION, Channel, centroid_line, rank_line, saturation_line
+from layerwatch.functions.lines import (
+    CENTROID,
+    CHANNELS,
+    RANK,
+    SATURATION,
+    Channel,
+    centroid_line,
+    rank_line,
+    saturation_line,
+)
 from layerwatch.functions.points import ranking
 from layerwatch.operators.arrow import records
 from layerwatch.operators.deviations import with_defects
 from layerwatch.settings import Detection
+from layerwatch.sinks.two_phase import Attempt
 from layerwatch.sources.storage import Location
 from layerwatch.streaming.detection import MESSAGE, message_windows
-from layerwatch.streaming.job import StreamJob, streamed, task_batch
+from layerwatch.streaming.job import STOP_MIDWAY, StreamJob, streamed
+from layerwatch.streaming.line_log import MAX_FILE_BYTES, shelved_lines
 
-OUTBOX = "outbox"
+OUTBOX, FAILED = "outbox", "failed"
 
-_CHANNELS = "channels"
 _ATTEMPTS = 2
+_RECORD = "channel string, message_id bigint, seq_id bigint, print_id string, tile_id bigint, line string"
 
 
 class Publisher(Protocol):
@@ -36,37 +50,6 @@ class Publisher(Protocol):
         """Release the connection."""
 
 
-class FolderBroker:
-    """Stands in for a broker: publishes JSON records of ``key`` and ``line`` to one shared folder per channel.
-
-    Calling it connects. Files are named after the micro-batch, the task and the task's connection, so work that is
-    repeated replaces what it wrote before.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._uri = Location(spark, folder).uri()
-        self._connections = 0
-        self._files: dict[str, pa.NativeFile] = {}
-
-    def __call__(self) -> Publisher:
-        self._connections += 1
-        return self
-
-    def send(self, channel: str, key: str, line: str) -> None:
-        """Append a record to this connection's file for the channel."""
-        if channel not in self._files:
-            store, root = pyarrow.fs.FileSystem.from_uri(self._uri)
-            name = f"{task_batch()}-{TaskContext.get().partitionId()}-{self._connections}.jsonl"
-            store.create_dir(f"{root}/{channel}")
-            self._files[channel] = store.open_output_stream(f"{root}/{channel}/{name}")
-        self._files[channel].write(json.dumps({"key": key, "line": line}).encode() + b"\n")
-
-    def close(self) -> None:
-        """Finish the connection's files."""
-        while self._files:
-            self._files.popitem()[1].close()
-
-
 def channel_lines(messages: DataFrame, settings: Detection = Detection()) -> DataFrame:
     """A saturation line for every readable message, and a rank line and a centroid line for every window."""
 
@@ -105,33 +88,52 @@ def send_lines(lines: DataFrame, connect: Callable[[], Publisher]) -> DataFrame:
     return lines.mapInArrow(send, lines.schema.toNullable().add("error", "string"))
 
 
+def fill_outbox(attempt: Attempt, batches: Iterator[pa.RecordBatch]) -> None:
+    """Write a task's records to their shelves. A file that fails is begun afresh once, and then shelved as failed."""
+    for shelf, data in shelved_lines(batches, MAX_FILE_BYTES):
+        for _ in range(_ATTEMPTS):
+            try:
+                attempt.write(f"{shelf}/{attempt.part_name('.jsonl')}", data)
+                break
+            except OSError as failure:
+                error = repr(failure)
+        else:
+            failed = "".join(json.dumps({"error": error} | json.loads(record)) + "\n" for record in data.splitlines())
+            attempt.write(f"{FAILED}/{attempt.part_name('.jsonl')}", failed.encode())
+
+
 def publish_answers(
     job: StreamJob,
     messages: DataFrame,
     settings: Detection = Detection(),
     connect: Callable[[], Publisher] | None = None,
 ) -> None:
-    """Publish every line, by default to the job's folder ``outbox``, and keep a record of how each one fared."""
-    connect = connect or FolderBroker(job.spark, f"{job.output}/{OUTBOX}")
-    job.write_table(_CHANNELS, send_lines(channel_lines(messages, settings), connect), ["channel"])
+    """Publish every line to the job's outbox, and before that to the broker that ``connect`` opens, if given."""
+    lines, shelf = channel_lines(messages, settings), F.col("channel")
+    if connect:
+        lines, shelf = send_lines(lines, connect), F.when(F.col("error").isNull(), shelf).otherwise(FAILED)
+    record = F.to_json(F.struct(F.concat_ws("/", *MESSAGE).alias("key"), "*"))
+    job.write_files(OUTBOX, lines.select(shelf.alias("shelf"), record.alias("value")), fill_outbox)
+    for name in (FAILED, *(channel.name for channel in CHANNELS)):
+        Location(job.spark, f"{job.output}/{OUTBOX}/{name}").make_folder()
 
 
 def published_lines(job: StreamJob) -> DataFrame:
-    """The lines published so far."""
-    sent = job.read(_CHANNELS).where(F.col("error").isNull())
-    return sent.select("channel", "message_id", "seq_id", "print_id", "tile_id", "line")
+    """The lines in the outbox."""
+    return job.spark.read.schema(_RECORD).json([f"{job.output}/{OUTBOX}/{channel.name}" for channel in CHANNELS])
 
 
 def failed_lines(job: StreamJob) -> DataFrame:
-    """The lines that the broker did not take, with the ``error`` of the last attempt."""
-    return job.read(_CHANNELS).where(F.col("error").isNotNull())
+    """The lines that could not be published, with the ``error`` of the last attempt."""
+    return job.spark.read.schema(f"{_RECORD}, key string, error string").json(f"{job.output}/{OUTBOX}/{FAILED}")
 
 
 def resumable_publish_job(
     spark: SparkSession, data_dir: str, connect: Callable[[], Publisher] | None = None
 ) -> DataFrame:
     """Stream the stored feed through :func:`publish_answers`, stopping on the way and resuming from the checkpoint."""
-    return published_lines(streamed(publish_answers, spark, data_dir, "raw_messages", connect=connect))
+    job = streamed(publish_answers, spark, data_dir, "raw_messages", shares=STOP_MIDWAY, connect=connect)
+    return published_lines(job)
 
 
 class _RetryingSender:

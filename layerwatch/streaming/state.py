@@ -1,6 +1,7 @@
 """Keyed state on streams."""
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
@@ -8,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructField, StructType
@@ -16,8 +17,10 @@ from pyspark.sql.types import StructField, StructType
 from layerwatch.functions.numbers import floor_div
 from layerwatch.sources.feed import batch_bytes
 
-Fold = Callable[[tuple, pd.DataFrame, tuple | None], tuple[tuple, list[tuple]]]
-"""Takes a key, its rows of one micro-batch in no order, and its state if any; returns the new state and new rows."""
+Fold = Callable[[tuple, pd.DataFrame, tuple | None], tuple[tuple | None, list[tuple]]]
+"""Takes a key, its rows of one micro-batch in no order, and its state if any; returns its state if any, and rows."""
+
+IS_END, FREED = "is_end", "freed"
 
 _LANES = 512
 """A narrow block's keys share one call to Python. Each wider level hashes them into this many times more groups."""
@@ -37,8 +40,8 @@ ANY_ORDER_SETTING = "spark.layerwatch.acceptAnyOrder"
 def fold_by_key(stream: DataFrame, keys: Sequence[str], step: Fold, state: str, output: str) -> DataFrame:
     """Run ``step`` for every key of every micro-batch; the result has the keys and the ``output`` columns.
 
-    State never expires, because none of the feeds bounds how late a row may come. Integer columns of the stream
-    must not hold nulls, which pandas would turn into floats.
+    State goes when ``step`` gives it up, and never by time, because none of the feeds bounds how late a row may come.
+    Integer columns of the stream must not hold nulls, which pandas would turn into floats.
     """
     schema = StructType([stream.schema[key] for key in keys] + StructType.fromDDL(output).fields).toNullable()
     names = schema.names
@@ -47,7 +50,10 @@ def fold_by_key(stream: DataFrame, keys: Sequence[str], step: Fold, state: str,
         key = tuple(part.item() if isinstance(part, np.generic) else part for part in key)
         first, *others = chunks
         kept, emitted = step(key, pd.concat([first, *others]) if others else first, stored.getOption)
-        stored.update(kept)
+        if kept is None:
+            stored.remove()
+        else:
+            stored.update(kept)
         if emitted:
             yield pd.DataFrame([(*key, *row) for row in emitted], columns=names, dtype=object)
 
@@ -70,7 +76,14 @@ def pack_flags(flags: np.ndarray) -> bytes:
 
 
 def stream_predecessors(
-    stream: DataFrame, keys: Sequence[str], order: str, carry: Sequence[str], count: int, span: int
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    carry: Sequence[str],
+    count: int,
+    span: int,
+    strand: str | None = None,
+    held: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<column>_1`` to ``<column>_<count>``: ``order`` and the carried columns of the key's preceding rows.
 
@@ -81,8 +94,16 @@ def stream_predecessors(
 
     Neighbours that are equal in ``order`` count once. If a key's order runs backwards from one micro-batch to the
     next, the query fails rather than form wrong windows, unless the session sets ``spark.layerwatch.acceptAnyOrder``.
+
+    Args:
+        strand: A column that splits a key into separate sequences, all of which end at a row whose ``is_end`` is true.
+            That row comes after others of its ``order``, removes the key's state, and tells in ``freed`` how many
+            rows the state held.
+        held: A stream of what :func:`held_rows` read from an earlier query, which must come in the first micro-batch.
     """
-    carried = [order, *carry]
+    carried = [order, *carry, *([strand] if strand else [])]
+    stream = stream.withColumn(FREED, F.lit(0).cast("long")) if strand else stream
+    ranking = [order, IS_END] if strand else [order]
     own = [name for name in stream.columns if name not in keys]
     lagged = [
         StructField(f"{name}_{back}", stream.schema[name].dataType) for back in range(1, count + 1) for name in carried
@@ -94,10 +115,18 @@ def stream_predecessors(
 
     def in_order(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places of the block's distinct rows by key and order, and which of them begin and end their key."""
-        ids = block.select([*keys, order])
-        places = pc.sort_indices(ids, [(name, "ascending") for name in ids.column_names]).to_numpy()
+        ids = block.select([*keys, *ranking])
+        places = _sorted_places(ids)
         places = places[_differs(ids.take(places), 1)]
-        is_head = _differs(ids.drop_columns(order).take(places), count)
+        sequence = block.select(keys).take(places)
+        if strand:
+            # An end is a sequence of its own, between those that it ends and those that begin after it.
+            is_end = block.column(IS_END).to_numpy()[places]
+            sequence = sequence.append_column("_era", [2 * np.cumsum(is_end) - is_end])
+            sequence = sequence.append_column(strand, block.column(strand).take(places))
+            regrouped = _sorted_places(sequence)
+            places, sequence = places[regrouped], sequence.take(regrouped)
+        is_head = _differs(sequence, count)
         return places, is_head, np.roll(is_head, -count)
 
     def inner_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,17 +142,25 @@ def stream_predecessors(
         unresolved, is_end = block.column("_unresolved").to_numpy()[places] & is_head, is_head | is_tail
         return block.select([*keys, *own]).take(places[is_end]).append_column("_unresolved", [unresolved[is_end]])
 
-    def join_ends(key: tuple, ends: pd.DataFrame, state: tuple | None) -> tuple[tuple, list[tuple]]:
-        latest = list(state[0]) if state else [(None,) * len(carried)] * count
-        emitted = []
-        for position, unresolved, *values in sorted(tuples(ends, order, "_unresolved", *own)):
-            if all(position != earlier[0] for earlier in latest):
-                if not any_order and latest[0][0] is not None and position < latest[0][0]:
+    def join_ends(key: tuple, ends: pd.DataFrame, state: tuple | None) -> tuple[tuple | None, list[tuple]]:
+        sequences, emitted = defaultdict(list), []
+        for earlier in state[0] if state else ():
+            sequences[earlier[-1] if strand else None].append(earlier)
+        for unresolved, *values in tuples(ends.sort_values([*ranking, "_unresolved"]), "_unresolved", *own):
+            row = dict(zip(own, values))
+            position, latest = row[order], sequences[row.get(strand)]
+            if strand and row[IS_END]:
+                emitted.append((*(row | {FREED: sum(map(len, sequences.values()))}).values(), *[None] * len(lagged)))
+                sequences.clear()
+            elif all(position != earlier[0] for earlier in latest):
+                if not any_order and latest and position < latest[0][0]:
                     raise ValueError(f"{order} {position} of {key} came after {latest[0][0]}; see {ANY_ORDER_SETTING}")
                 if unresolved:
-                    emitted.append((*values, *(value for earlier in latest for value in earlier)))
-                latest = [tuple(values[own.index(name)] for name in carried), *latest[:-1]]
-        return (latest,), emitted
+                    found = [value for earlier in latest for value in earlier]
+                    emitted.append((*values, *found, *[None] * (len(lagged) - len(found))))
+                latest[:] = [tuple(row[name] for name in carried), *latest[: count - 1]]
+        kept = [earlier for latest in sequences.values() for earlier in latest]
+        return (kept,) if kept else None, emitted
 
     resolved, pending = [], rows.withColumn("_unresolved", F.lit(True))
     for level in range(max(1, math.ceil(math.log(batch_bytes(stream.sparkSession) / _TASK_BYTES, _WIDENING)))):
@@ -133,11 +170,24 @@ def stream_predecessors(
         resolved.append(blocks.applyInArrow(inner_rows, schema))
         pending = blocks.applyInArrow(end_rows, pending.schema.toNullable())
 
+    if held:
+        pending = pending.unionByName(held, allowMissingColumns=True).fillna(0).fillna(False)
     state = f"latest array<{stream.select(*carried).schema.simpleString()}>"
     heads = fold_by_key(pending, keys, join_ends, state, output=StructType(schema.fields[len(keys) :]).toDDL())
     return reduce(DataFrame.unionByName, [*resolved, heads])
 
 
+def held_rows(spark: SparkSession, checkpoint: str, batch: int) -> DataFrame:
+    """The keys and carried columns of the rows in the state of :func:`stream_predecessors` after a micro-batch."""
+    state = spark.read.format("statestore").option("batchId", batch).load(checkpoint)
+    return state.select("key.*", F.inline("value.groupState.latest"))
+
+
+def _sorted_places(rows: pa.Table) -> np.ndarray:
+    """The places of the rows in order of all columns; equal rows keep their order."""
+    return pc.sort_indices(rows, [(name, "ascending") for name in rows.column_names]).to_numpy()
+
+
 def _differs(rows: pa.Table, back: int) -> np.ndarray:
     """Whether each row differs from the one ``back`` places before it; the first ones do."""
     differs = np.arange(len(rows)) < back

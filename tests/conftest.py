@@ -4,8 +4,13 @@ import os
 
 import hypothesis
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from layerwatch.session import build_session
+from layerwatch.sources.feed import Feed, inbox_stream
+from layerwatch.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
+from layerwatch.streaming import change_log
 from layerwatch.streaming.job import StreamJob
 from tests.support import made_up
 
@@ -22,7 +27,8 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
@@ -61,3 +67,36 @@ def data_dir(request, made_up_dir):
 def new_job(spark, tmp_path):
     """Makes jobs that share their locations, as the same job does before and after a restart."""
     return lambda: StreamJob(spark, f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+
+
+@pytest.fixture
+def new_feed(spark, made_up_dir, tmp_path):
+    """Makes feeds that deliver a table in a number of bursts."""
+
+    def make(table, bursts, data_dir=made_up_dir):
+        rows = read_table(spark, data_dir, table)
+        burst = F.ceil(F.cume_dist().over(Window.orderBy(ARRIVAL_ORDER[table])) * bursts)
+        return Feed(rows.withColumn("burst", burst), "burst", f"{tmp_path}/feeds/{table}")
+
+    return make
+
+
+@pytest.fixture
+def run_with_restart(spark, new_feed, new_job, made_up_dir, tmp_path, monkeypatch):
+    """Runs tables through a job in several micro-batches, building the job anew part of the way through."""
+    monkeypatch.setattr(change_log, "SNAPSHOT_BATCHES", 3)
+
+    def run(build, tables, bursts=5, data_dir=made_up_dir):
+        feeds = [new_feed(table, bursts, data_dir) for table in tables]
+        assert all(feed.pending == bursts for feed in feeds)
+        for share in (2, bursts - 2):
+            job = new_job()
+            build(job, *(inbox_stream(spark, f"{tmp_path}/feeds/{table}", SCHEMAS[table]) for table in tables))
+            with job.running():
+                for feed in feeds * share:
+                    feed.deliver()
+                    job.catch_up()
+        job.close()
+        return job
+
+    return run

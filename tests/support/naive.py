@@ -168,3 +168,30 @@ def windows_of(feed, keys=("print_id", "tile_id"), limit=65000):
                 }
             )
     return windows
+
+
+def retirements(feed, ends, through=math.inf):
+    """For messages and pairs of id and print that end prints: the windows, each print's figures, and the ids held."""
+    events = [(message["message_id"], False, message["print_id"], message) for message in feed]
+    events += [(message_id, True, print_id, None) for message_id, print_id in ends]
+    lives, report, eras = defaultdict(lambda: defaultdict(list)), {}, []
+    for message_id, is_end, name, message in sorted(event for event in events if event[0] <= through):
+        counts = dict.fromkeys(["messages", "stragglers", "freed", "windows", "clusters", "clustered_points"], 0)
+        row = report.setdefault(name, {"print_id": name, "ended_after": None, **counts})
+        if is_end:
+            row["ended_after"] = message_id if row["ended_after"] is None else row["ended_after"]
+            row["freed"] += sum(len(ids[-2:]) for ids in lives.pop(name, {}).values())
+        else:
+            row["messages"] += 1
+            row["stragglers"] += row["ended_after"] is not None
+            lives[name][message["tile_id"]].append(message_id)
+            eras.append({**message, "era": lives[name][message["tile_id"]][0]})
+
+    windows = windows_of(eras, ("era",)) if through == math.inf else []
+    for window in windows:
+        row = report[window["print_id"]]
+        row["windows"] += 1
+        row["clusters"] += len(window["centroids"])
+        row["clustered_points"] += sum(centroid["count"] for centroid in window["centroids"])
+    held = sorted(number for tiles in lives.values() for ids in tiles.values() for number in ids[-2:])
+    return windows, [row for row in report.values() if row["messages"]], held

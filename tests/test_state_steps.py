@@ -2,39 +2,17 @@
 
 import random
 from functools import partial
-from itertools import pairwise
 
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from layerwatch.functions.lines import RANK, SATURATION
-from layerwatch.streaming import collectors, repair
+from layerwatch.streaming import repair
+from tests.support.steps import Keyed, micro_batches
 
 seeded = st.integers().map(random.Random)
 
 
-class Keyed:
-    """Applies a step to micro-batches of dicts, key by key."""
-
-    def __init__(self, step, key):
-        self.step, self.key, self.states = step, key, {}
-
-    def __call__(self, rows):
-        emitted = []
-        for key in set(map(self.key, rows)):
-            group = pd.DataFrame([row for row in rows if self.key(row) == key])
-            self.states[key], output = self.step(key, group, self.states.get(key))
-            emitted += output
-        return emitted
-
-
-def micro_batches(rows, rng):
-    """The rows cut at random places, each part shuffled."""
-    cuts = sorted({0, len(rows), *rng.choices(range(len(rows) + 1), k=rng.choice([0, 3, 40]))})
-    return [rng.sample(rows[start:stop], stop - start) for start, stop in pairwise(cuts)]
-
-
 def frame_rows(layers, rng, odd_sizes=0.1):
     widths = (2 if rng.random() < odd_sizes else 1 for _ in layers)
     return [
@@ -94,25 +72,3 @@ def test_no_seam_state_grows_with_the_height_of_a_gappy_tile():
         return max(pd.Series(blocks).value_counts().max() for _, blocks, _ in routes)
 
     assert largest_state(2_000) == largest_state(2_000_000) == 4 * 16
-
-
-@settings(max_examples=300)
-@given(seeded, st.sampled_from([SATURATION, RANK]), st.integers(1, 9), st.integers(1, 90))
-def test_blocks_release_what_one_queue_would(rng, channel, span, arrivals):
-    places = rng.choices(range(rng.randint(1, 25)), k=arrivals)
-    rows = [{"line_id": n, "block": p // span, "slot": p % span, "line": f"line {n}"} for n, p in enumerate(places)]
-    run = Keyed(partial(collectors.open_blocks, span), lambda row: ("run",))
-    blocks = Keyed(partial(collectors.release_block, channel, span), lambda row: ("run", row["block"]))
-    released = []
-    for batch in micro_batches(rows, rng):
-        opened = run([{**row, "slot": [row["slot"]], "line_id": [row["line_id"]]} for row in batch])
-        openings = [{"line_id": by, "block": block, "slot": collectors.NO_SLOT, "line": None} for block, by in opened]
-        for start, lines, turns in blocks(batch + openings):
-            released += zip(range(start, start + len(lines)), lines, turns)
-
-    expected = []
-    while (place := len(expected)) in places:
-        turn = max(map(places.index, range(place + 1)))
-        in_time = [number for number in range(turn + 1) if places[number] == place]
-        expected.append((channel.first_seq_id + place, f"line {in_time[-1 if channel.revisable else 0]}", turn))
-    assert sorted(released) == expected

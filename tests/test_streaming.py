@@ -1,10 +1,8 @@
 """Streaming jobs give the same results wherever micro-batches are cut and however often they are restarted."""
 
-import csv
 import random
 import time
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from operator import methodcaller
 from pathlib import Path
@@ -13,23 +11,15 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from layerwatch.functions.lines import CENTROID, RANK, SATURATION
-from layerwatch.plans.channels_sql import LINE_VERDICTS_SQL
+from layerwatch.functions.lines import RANK
 from layerwatch.session import session_defaults
 from layerwatch.settings import Pacing
-from layerwatch.sinks.snapshots import Versions
-from layerwatch.sources.feed import RECORD_SCHEMA, Feed, folder_stream, inbox_stream, topic_stream
-from layerwatch.sources.storage import Location
-from layerwatch.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table
+from layerwatch.sources.feed import RECORD_SCHEMA, Feed, folder_stream, topic_stream
+from layerwatch.sources.tables import SCHEMAS, read_table
 from layerwatch.streaming import (
     change_log,
-    closing,
-    closing_sql,
-    collectors,
-    collectors_sql,
     detection,
     ingest,
     layers,
@@ -38,17 +28,17 @@ from layerwatch.streaming import (
     measured_run,
     monitors,
     monitors_sql,
-    publishing,
     repair,
     repair_sql,
     replay,
     subscribers,
     subscribers_sql,
 )
-from layerwatch.streaming.job import CLUSTER_STATE, streamed
+from layerwatch.streaming.job import CLUSTER_STATE
 from layerwatch.streaming.state import ANY_ORDER_SETTING
 from tests.support import made_up, naive
 from tests.support.comparing import assert_matches_sql, assert_same_rows, pick, rows_of, stored_rows
+from tests.support.live import part_files, run_until, written_text
 
 SERVER_LOGS = ["batch_dispatches", "result_posts"]
 
@@ -85,56 +75,6 @@ STATEFUL_JOBS = {
 }
 
 
-@pytest.fixture
-def new_feed(spark, made_up_dir, tmp_path):
-    def make(table, bursts, data_dir=made_up_dir):
-        rows = read_table(spark, data_dir, table)
-        burst = F.ceil(F.cume_dist().over(Window.orderBy(ARRIVAL_ORDER[table])) * bursts)
-        return Feed(rows.withColumn("burst", burst), "burst", f"{tmp_path}/feeds/{table}")
-
-    return make
-
-
-@pytest.fixture
-def run_with_restart(spark, new_feed, new_job, made_up_dir, tmp_path, monkeypatch):
-    """Runs tables through a job in several micro-batches, building the job anew part of the way through."""
-    monkeypatch.setattr(change_log, "SNAPSHOT_BATCHES", 3)
-
-    def run(build, tables, bursts=5, data_dir=made_up_dir):
-        feeds = [new_feed(table, bursts, data_dir) for table in tables]
-        assert all(feed.pending == bursts for feed in feeds)
-        for share in (2, bursts - 2):
-            job = new_job()
-            build(job, *(inbox_stream(spark, f"{tmp_path}/feeds/{table}", SCHEMAS[table]) for table in tables))
-            with job.running():
-                for feed in feeds * share:
-                    feed.deliver()
-                    job.catch_up()
-        job.close()
-        return job
-
-    return run
-
-
-def run_until(job, event, **options):
-    """Run a job live, and tell whether the event came in well under a minute."""
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(job.run, stop=event, **options)
-        in_time = event.wait(50)
-        event.set()
-        running.result()
-    return in_time
-
-
-def part_files(folder):
-    return sorted(Path(folder).rglob("part-*"))
-
-
-def written_text(folder):
-    """The lines of a folder's files, in no order; names with line breaks are not used in made-up tiles."""
-    return sorted(line for file in part_files(folder) for line in file.read_text("utf-8").splitlines())
-
-
 @pytest.mark.parametrize("name", STATEFUL_JOBS)
 def test_state_survives_micro_batches_and_restarts(run_with_restart, made_up_dir, name):
     tables, build, read, sql = STATEFUL_JOBS[name]
@@ -174,42 +114,6 @@ def test_repair_copes_with_layers_in_any_order(run_with_restart, tmp_path):
     assert_matches_sql(repair.window_table(job), repair_sql.WINDOW_OUTLIER_COUNTS_SQL, data_dir)
 
 
-@pytest.mark.parametrize(
-    ("channel", "sql"),
-    [
-        (SATURATION, collectors_sql.RELEASED_SATURATION_SQL),
-        (RANK, collectors_sql.RELEASED_RANKS_SQL),
-        (CENTROID, collectors_sql.RELEASED_CENTROIDS_SQL),
-    ],
-    ids=["saturation", "rank", "centroid"],
-)
-def test_collectors_release_across_blocks_and_write_ordered_csv(run_with_restart, made_up_dir, channel, sql):
-    job = run_with_restart(partial(collectors.collect_results, channel=channel, span=11), ["channel_messages"])
-    released = collectors.released_results(job, channel)
-    assert_matches_sql(released, sql, made_up_dir)
-
-    parsers = {"bigint": int, "double": float, "string": str}
-    names, types = zip(*((name, parsers[kind]) for name, kind in channel.fields))
-    expected, written = defaultdict(list), defaultdict(list)
-    for row in sorted(released.collect()):
-        expected[row.bench_id].append([row[name] for name in names])
-    assert len(part_files(Versions(job.spark, f"{job.output}/csv").current())) == len(expected)
-    files = part_files(collectors.write_result_files(job, channel, file_results=500))
-    assert len(files) == sum(-(-len(rows) // 500) for rows in expected.values())
-    for file in files:
-        assert file.suffix == ".csv"
-        with file.open(newline="", encoding="utf-8") as text:
-            header, *records = csv.reader(text)
-        assert tuple(header) == names
-        written[file.parent.parent] += [[kind(field) for kind, field in zip(types, record)] for record in records]
-    assert sorted(written.values()) == sorted(expected.values())
-
-    invalid = f"""
-        SELECT bench_id, verdict, count(*) AS lines FROM ({LINE_VERDICTS_SQL})
-        WHERE channel = '{channel.name}' AND verdict IN ('field_count', 'bad_number') GROUP BY ALL"""
-    assert_matches_sql(collectors.skipped_counts(job), invalid, made_up_dir)
-
-
 def test_every_message_lands_or_is_quarantined_once(run_with_restart, made_up_dir):
     job = run_with_restart(ingest.ingest_tiles, ["raw_messages"], bursts=3)
     messages = naive.messages(made_up_dir)
@@ -290,18 +194,6 @@ def test_a_live_job_publishes_at_its_checkpoint_interval(new_feed, new_job, made
     assert_matches_sql(monitors.throughput_table(job), monitors_sql.MINUTE_THROUGHPUT_SQL, made_up_dir)
 
 
-def test_runs_are_reported_as_they_close_and_never_twice(spark, new_feed, new_job, made_up_dir, monkeypatch):
-    monkeypatch.setattr(change_log, "SNAPSHOT_BATCHES", 2)
-    feed = new_feed("result_posts", 3)
-    while feed.deliver():
-        job = new_job()
-        closing.close_runs(job, feed.stream(), read_table(spark, made_up_dir, "batch_dispatches"))
-        job.drain()
-        closed = job.read(closing.RUNS).where("closed").drop("closed", "late_posts")
-        assert_same_rows(rows_of(closing.closing_reports(job).changes()), rows_of(closed), "bench_id")
-    assert_matches_sql(job.read(closing.RUNS), closing_sql.RUN_CLOSINGS_SQL, made_up_dir)
-
-
 def test_an_order_that_runs_backwards_stops_the_job_unless_it_is_accepted(spark, new_job, tmp_path):
     def windows_after(*arrival_ids):
         rows = [{"arrival_id": n, "print_id": "p", "batch_id": n, "tile_id": 0, "layer": n} for n in arrival_ids]
@@ -319,103 +211,6 @@ def test_an_order_that_runs_backwards_stops_the_job_unless_it_is_accepted(spark,
         assert windows_after() == {(2, 5, 6)}
 
 
-def test_a_repeated_micro_batch_publishes_nothing_twice(new_feed, new_job, tmp_path):
-    feed, job = new_feed("raw_messages", 2), new_job()
-    publishing.publish_answers(job, feed.stream())
-    job.replay(feed)
-    before = rows_of(publishing.published_lines(job))
-
-    # Without its commit record the last micro-batch runs again, as it would after a crash.
-    (tmp_path / "checkpoint/channels/commits/1").unlink()
-    job.drain()
-    assert (tmp_path / "checkpoint/channels/commits/1").exists()
-    assert_same_rows(rows_of(publishing.published_lines(job)), before, "channel", "message_id")
-    for channel in (SATURATION, RANK, CENTROID):
-        sent = job.spark.read.json(f"{job.output}/outbox/{channel.name}").select("key", "line").collect()
-        lines = [(f"0/{row['message_id']}", row["line"]) for row in before if row["channel"] == channel.name]
-        assert sorted(sent) == sorted(lines)
-
-
-def test_the_publish_job_retries_on_a_new_connection(spark, made_up_dir, tmp_path):
-    class Unsteady(publishing.FolderBroker):
-        """A made-up fault: every third attempt to send fails."""
-
-        attempts = 0
-
-        def send(self, channel, key, line):
-            self.attempts += 1
-            if self.attempts % 3 == 0:
-                raise ConnectionError(key)
-            super().send(channel, key, line)
-
-    published = publishing.resumable_publish_job(spark, made_up_dir, Unsteady(spark, str(tmp_path)))
-    readable = sum(not message["fault"] for message in naive.messages(made_up_dir))
-    sent = spark.read.option("recursiveFileLookup", True).json(str(tmp_path))
-    assert published.count() == sent.count() == readable + 2 * len(naive.live_windows(made_up_dir))
-    assert any(tmp_path.rglob("*-2.jsonl"))
-
-
-def test_a_failed_publish_is_retried_once_and_then_recorded(spark, tmp_path):
-    log = tmp_path / "attempts"
-    log.touch()
-
-    class Flaky:
-        """A made-up broker that refuses the line 'once' the first time and the line 'never' every time."""
-
-        def send(self, channel, key, line):
-            attempts = log.read_text().split()
-            log.write_text(" ".join([*attempts, line]))
-            if line == "never" or (line == "once" and line not in attempts):
-                raise ConnectionError(line)
-
-        def close(self):
-            log.write_text(log.read_text() + " closed")
-
-    rows = [("centroids", 0, number, line) for number, line in enumerate(["once", "never", "fine"])]
-    lines = spark.createDataFrame(rows, "channel string, partition int, message_id long, line string").coalesce(1)
-    errors = [row.error for row in publishing.send_lines(lines, Flaky).collect()]
-    assert errors == [None, "ConnectionError('never')", None]
-    assert log.read_text() == "once closed once never closed never closed fine closed"
-
-
-def test_a_channel_that_is_down_does_not_hold_up_the_others(new_feed, new_job, made_up_dir):
-    class RankIsDown:
-        """A made-up broker that refuses one channel."""
-
-        def send(self, channel, key, line):
-            if channel == "saturated-rank":
-                raise ConnectionError(channel)
-
-        def close(self):
-            pass
-
-    feed, job = new_feed("raw_messages", 1), new_job()
-    publishing.publish_answers(job, feed.stream(), connect=RankIsDown)
-    job.replay(feed)
-    assert {row.channel for row in publishing.published_lines(job).collect()} == {"saturated-pixels", "centroids"}
-    failed = sorted((row.channel, row.message_id) for row in publishing.failed_lines(new_job()).collect())
-    assert failed == [("saturated-rank", window["message_id"]) for window in naive.live_windows(made_up_dir)]
-
-
-def test_a_table_is_streamed_in_order_from_where_it_lies(spark, tmp_path, monkeypatch):
-    folder = tmp_path / "raw_messages.parquet"
-    folder.mkdir()
-    for part in range(3):
-        rows = [{"message_id": number} for number in range(59 - part, -1, -3)]
-        made_up.write_rows(folder / f"{part}.parquet", "raw_messages", rows)
-    size = Location(spark, str(folder)).size()
-    monkeypatch.setattr("layerwatch.streaming.job.batch_bytes", lambda _: size // 3 + 1)
-
-    def log(job, messages):
-        job.write_table("seen", messages.select(F.current_timestamp().alias("batch"), "message_id"))
-
-    job = streamed(log, spark, str(tmp_path), "raw_messages")
-    seen = sorted(job.read("seen").collect())
-    assert [row.message_id for row in seen] == list(range(60))
-    assert len({row.batch for row in seen}) == 4
-    assert {file.parent.name for file in Path(job.output.removeprefix("file:")).parent.rglob("*.parquet")} == {"seen"}
-
-
 def test_a_timely_post_that_arrives_late_clears_its_batch(spark, new_job, tmp_path):
     ids = {"bench_id": "run", "print_id": "p", "tile_id": 0, "layer": 0, "query_no": 0}
     job = new_job()
