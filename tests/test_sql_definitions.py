@@ -39,6 +39,8 @@ from layerwatch.streaming import (
     monitors_sql,
     repair,
     repair_sql,
+    rolling,
+    rolling_sql,
     subscribers,
     subscribers_sql,
 )
@@ -100,6 +102,8 @@ DEFINITIONS = {
     collectors.collect_saturation_results: collectors_sql.RELEASED_SATURATION_SQL,
     collectors.collect_rank_results: collectors_sql.RELEASED_RANKS_SQL,
     collectors.collect_centroid_results: collectors_sql.RELEASED_CENTROIDS_SQL,
+    collectors.live_collector_job: collectors_sql.APPEND_LOG_SQL,
+    rolling.rolling_csv_job: rolling_sql.ROLLED_FILES_SQL,
     subscribers.stream_channel_join: subscribers_sql.MATCHED_ANSWERS_SQL,
     closing.run_closing_job: closing_sql.RUN_CLOSINGS_SQL,
     monitors.run_progress: monitors_sql.RUN_PROGRESS_SQL,
