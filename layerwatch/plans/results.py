@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerwatch.functions.numbers import MICROS_PER_MINUTE
+from layerwatch.functions.numbers import MICROS_PER_MINUTE, floor_div
 from layerwatch.operators.answers import RESULT_KEY, is_valid_post
+from layerwatch.operators.messages import with_payload
 from layerwatch.operators.partitioning import split_into_loads
 from layerwatch.operators.sequences import first_per_key, with_totals
 from layerwatch.settings import DEFECT_QUERY
@@ -12,24 +13,53 @@ from layerwatch.sinks.keyed_table import KeyedTable
 from layerwatch.sources.storage import materialise, scratch_folder
 from layerwatch.sources.tables import SCHEMAS, read_table
 
+RESPONSE_SCHEMA = (
+    "request_id bigint, bench_id string, query_no int, batch_id bigint, status int, post_id bigint, content binary"
+)
+
+FOUND, NOT_FOUND = 200, 404
+
+_BUCKET_BATCHES = 1024
+
 
 class ResultStore:
     """The current answer per run, query and batch: the valid post with the highest ``post_id``.
 
-    A receipt is kept for every post, so that a post is counted once however often it is loaded. The receipt of an
-    invalid post keeps its body.
+    Every post is also kept as a receipt, once however often it is loaded. Both are partitioned by a hash of query, run
+    and block of batches, so a look-up reads one bucket, and the posts of a few runs are merged into a few.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = SCHEMAS["result_posts"]
-        self._answers = KeyedTable(spark, f"{path}/answers", schema, RESULT_KEY, ["post_id"])
-        self._receipts = KeyedTable(spark, f"{path}/receipts", f"{schema}, valid boolean", ["post_id"], ["post_id"])
+        near = [F.col("query_no").cast("int"), F.col("bench_id"), floor_div(F.col("batch_id"), _BUCKET_BATCHES)]
+        self._spark = spark
+        self._answers = KeyedTable(spark, f"{path}/answers", schema, RESULT_KEY, ["post_id"], near)
+        self._receipts = KeyedTable(spark, f"{path}/receipts", f"{schema}, valid boolean", ["post_id"], ["post_id"], near)
 
     def merge(self, posts: DataFrame) -> None:
         """Take in a load of posts. Loads may overlap, repeat and come in any order."""
-        valid = is_valid_post()
-        self._receipts.merge(posts.withColumns({"valid": valid, "body": F.when(~valid, F.col("body"))}))
-        self._answers.merge(posts.where(valid))
+        self._receipts.merge(posts.withColumn("valid", is_valid_post()))
+        self._answers.merge(posts.where(is_valid_post()))
+
+    def fetch(self, query_no: int, bench_id: str, batch_id: int) -> bytes | None:
+        """One current answer as a MessagePack map, or None if there is none."""
+        key = {"query_no": F.lit(query_no), "bench_id": F.lit(bench_id), "batch_id": F.lit(batch_id)}
+        request = self._spark.range(1, numPartitions=1).toDF("request_id").withColumns(key)
+        return self.respond(request).first().content
+
+    def respond(self, requests: DataFrame) -> DataFrame:
+        """Give each request a ``status`` and, if it is found, the ``post_id`` and ``content`` of the current answer."""
+        key = list(RESULT_KEY)
+        found = self._answers.read(near=requests).join(requests.select(key).distinct(), key, "semi")
+        answer = F.struct("batch_id", F.col("query_no").alias("query"), "body.*")
+        encoded = with_payload(found.select(*key, "post_id", "body"), answer).drop("body")
+        status = F.when(F.col("post_id").isNull(), NOT_FOUND).otherwise(FOUND).alias("status")
+        answered = requests.select("request_id", *key).join(encoded, key, "left")
+        return answered.select("request_id", *key, status, "post_id", F.col("payload").alias("content"))
+
+    def as_of(self, requests: DataFrame) -> DataFrame:
+        """:func:`results_as_of` over the receipts in the buckets that the requests ask about."""
+        return results_as_of(requests, self._receipts.changes(near=requests))
 
     def current(self) -> DataFrame:
         """The current answers, each with the number of valid posts that its key has had."""
@@ -47,12 +77,17 @@ class ResultStore:
         self._receipts.compact()
 
 
-def result_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the posts, load by load, into a :class:`ResultStore` and list its current answers."""
+def stored_results(spark: SparkSession, data_dir: str, loads: int = 2) -> ResultStore:
+    """Merge the stored posts, load by load, into a new store in the shared folder."""
     store = ResultStore(spark, scratch_folder(spark, "result-store"))
-    for load in split_into_loads(read_table(spark, data_dir, "result_posts"), "post_id"):
+    for load in split_into_loads(read_table(spark, data_dir, "result_posts"), "post_id", loads):
         store.merge(load)
-    return store.current()
+    return store
+
+
+def result_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the posts, load by load, into a :class:`ResultStore` and list its current answers."""
+    return stored_results(spark, data_dir).current()
 
 
 def results_as_of(requests: DataFrame, posts: DataFrame) -> DataFrame:
@@ -80,8 +115,8 @@ def results_as_of(requests: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def result_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged look-ups, served from the results as they stood when asked."""
-    return results_as_of(read_table(spark, data_dir, "result_requests"), read_table(spark, data_dir, "result_posts"))
+    """The logged look-ups, served from a store of the results as they stood when asked."""
+    return stored_results(spark, data_dir, loads=1).as_of(read_table(spark, data_dir, "result_requests"))
 
 
 def result_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

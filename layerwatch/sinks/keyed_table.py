@@ -1,74 +1,137 @@
-"""Upserts into plain Parquet files."""
+"""Upserts into plain Parquet files, partitioned so that a look-up or a small merge reads only its own buckets."""
 
-from collections.abc import Sequence
+import json
+import math
+import posixpath
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layerwatch.operators.sequences import first_per_key
 from layerwatch.sinks.snapshots import Versions
+from layerwatch.sources.storage import Location, SharedFolder
 
-_COMPACTED = "_COMPACTED"
-_MAX_LOADS = 32
+MAX_LOADS = 32
+"""A bucket is compacted when it is spread over more loads than this."""
+
+_BUCKET, _LAYOUT = "key_bucket", "_layout"
+
+
+@dataclass
+class _Layout:
+    """The number of buckets, and for each of them the versions that hold its rows, with the number of those rows."""
+
+    buckets: int = 1
+    parts: dict[int, list[tuple[str, int]]] = field(default_factory=dict)
+
+    def rows(self) -> int:
+        return sum(rows for parts in self.parts.values() for _, rows in parts)
 
 
 class KeyedTable:
     """A stored table with one current row per key: the one that is greatest in the ``precedence`` columns.
 
-    A merge writes only the rows that it inserts or replaces, so its writes grow with the load and not with the
-    table. Reading picks the current rows out of those changes; :meth:`compact` folds them into one folder, which
-    also happens by itself once many loads have piled up.
+    Rows lie in hash buckets. A merge reads the buckets of its load, and writes only the rows that it inserts or
+    replaces. Reading picks the current rows out of those changes; a bucket in which many loads have piled up is
+    compacted by itself. The number of buckets follows the square root of the rows, so both a bucket's share and the
+    list of buckets stay small. It doubles, with one rewrite, whenever the table has grown fourfold.
+
+    Args:
+        locality: What decides a row's bucket, by default the keys. Rows with equal keys must agree in it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], precedence: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        precedence: Sequence[str],
+        locality: Sequence[Column | str] = (),
     ) -> None:
         self._spark = spark
+        self._path = path
         self._schema = schema
         self._keys = list(keys)
         self._precedence = list(precedence)
+        self._hash = F.xxhash64(*(locality or keys))
         self._versions = Versions(spark, path)
 
     def merge(self, load: DataFrame) -> None:
         """Insert new keys and replace rows that the load outranks. Merging a load again changes nothing."""
+        layout = self._layout()
+        touched = self._tally(load, layout)
+        wanted = 2 ** max(math.ceil(math.log(1 + layout.rows() + sum(touched.values()), 4)) - 3, 0)
+        if wanted > layout.buckets:
+            layout = self._write(self._read(layout, layout.parts), _Layout(wanted)) if layout.parts else _Layout(wanted)
+            touched = layout.parts
+
         changes = self._current(load)
-        if folders := self._live_folders():
+        if touched.keys() & layout.parts.keys():
             rank = F.struct(*self._precedence)
-            stored = self._scan(folders).groupBy(*self._keys).agg(F.max(rank).alias("_stored"))
+            stored = self._scan(layout, touched).groupBy(*self._keys).agg(F.max(rank).alias("_stored"))
             outranks = F.col("_stored").isNull() | (rank > F.col("_stored"))
             changes = changes.join(stored, self._keys, "left").where(outranks).select(*load.columns)
-        self._write(changes)
-        if len(folders) >= _MAX_LOADS:
-            self.compact()
+        layout = self._write(changes, layout)
+        if crowded := [bucket for bucket, parts in layout.parts.items() if len(parts) > MAX_LOADS]:
+            self._compact(layout, crowded)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        folders = self._live_folders()
-        return self._current(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or only those of the buckets in which the rows of ``near`` would lie."""
+        layout = self._layout()
+        return self._read(layout, self._tally(near, layout) if near else layout.parts)
 
-    def changes(self) -> DataFrame:
-        """Every row stored since the last compaction, current or replaced. Reading them needs no shuffle."""
-        return self._scan(self._live_folders())
+    def changes(self, near: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, with the rows replaced since the last compaction too. Reading them needs no shuffle."""
+        layout = self._layout()
+        return self._scan(layout, self._tally(near, layout) if near else layout.parts)
 
     def compact(self) -> None:
         """Rewrite the current rows; the folders written before are no longer read and may be archived."""
-        self._versions.commit(self._write(self.read()), _COMPACTED)
+        layout = self._layout()
+        self._compact(layout, list(layout.parts))
+
+    def _compact(self, layout: _Layout, buckets: Sequence[int]) -> None:
+        rows = self._read(layout, buckets)
+        for bucket in buckets:
+            del layout.parts[bucket]
+        self._write(rows, layout)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._keys, *map(F.desc, self._precedence))
 
-    def _live_folders(self) -> list[str]:
-        base = self._versions.newest(_COMPACTED) or ""
-        return [folder for folder in self._versions.marked() if folder >= base]
+    def _bucket(self, layout: _Layout) -> Column:
+        return F.pmod(self._hash, F.lit(layout.buckets))
+
+    def _tally(self, rows: DataFrame, layout: _Layout) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(layout)).count().collect())
+
+    def _layout(self) -> _Layout:
+        if folder := self._versions.newest():
+            buckets, parts = SharedFolder(self._spark, folder).read_json(_LAYOUT)
+            return _Layout(buckets, dict(parts))
+        return _Layout()
+
+    def _read(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
+        rows = self._scan(layout, buckets)
+        return self._current(rows) if any(len(layout.parts.get(bucket, ())) > 1 for bucket in buckets) else rows
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._spark.createDataFrame([], self._schema)
+    def _scan(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
+        parts = ((version, bucket) for bucket in buckets for version, _ in layout.parts.get(bucket, ()))
+        folders = [f"{self._path}/{version}/{_BUCKET}={bucket}" for version, bucket in parts]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, layout: _Layout) -> _Layout:
+        """Add rows to a layout, and commit both as the next version."""
         folder = self._versions.next_folder()
-        rows.write.parquet(folder)
+        bucketed = rows.withColumn(_BUCKET, self._bucket(layout)).hint("rebalance", _BUCKET)
+        bucketed.sortWithinPartitions(_BUCKET, *self._keys).write.partitionBy(_BUCKET).parquet(folder)
+        written = self._spark.read.schema(bucketed.schema).parquet(folder).groupBy(_BUCKET).count()
+        for bucket, count in written.collect():
+            layout.parts.setdefault(bucket, []).append((posixpath.basename(folder), count))
+        Location(self._spark, folder).write(_LAYOUT, json.dumps([layout.buckets, list(layout.parts.items())]))
         self._versions.commit(folder)
-        return folder
+        return layout
