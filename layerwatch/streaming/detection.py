@@ -1,6 +1,7 @@
 """The live detectors: saturation, strongest deviations and defect centroids of the binary tile feed.
 
-Each job commits its lines together with its typed ``results`` (see ``line_log``), as soon as a tile has arrived.
+Each job commits its lines together with its typed ``results`` (see ``line_log``), as soon as a tile has arrived. Given
+a ``rolling`` policy, it also gathers the lines in few large CSV files.
 """
 
 from collections.abc import Callable, Sequence
@@ -8,17 +9,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layerwatch.functions.end_records import ended_print
 from layerwatch.functions.lines import CENTROID, RANK, SATURATION, centroid_line, rank_line, saturation_line
 from layerwatch.functions.points import rank_columns, ranking
 from layerwatch.operators.deviations import with_defects, with_outliers
 from layerwatch.operators.frames import HISTORY
 from layerwatch.operators.messages import decode_tiles, is_well_formed
 from layerwatch.operators.windows import IMAGE, PREDECESSORS, members_by_layer, sizes_agree
-from layerwatch.settings import LOW_SATURATION_LIMIT, TILE_BYTES, Detection
+from layerwatch.settings import LOW_SATURATION_LIMIT, TILE_BYTES, TILES_PER_LAYER, Detection, Rolling
 from layerwatch.sources.feed import with_partition
 from layerwatch.streaming.job import StreamJob, streamed
 from layerwatch.streaming.line_log import MAX_FILE_BYTES, RESULTS, write_answers
-from layerwatch.streaming.state import stream_predecessors
+from layerwatch.streaming.rolling import roll_answers
+from layerwatch.streaming.state import FREED, IS_END, stream_predecessors
 
 WINDOW_KEYS = {"print_tile": HISTORY, "tile": ("tile_id",)}
 """Which messages share a window: those of one tile of one print, or those of one tile position in any print."""
@@ -33,14 +36,27 @@ MESSAGE = ("partition", "message_id")
 
 
 def message_windows(
-    messages: DataFrame, settings: Detection = Detection(), keys: Sequence[str] = HISTORY, span: int = BLOCK_MESSAGES
+    messages: DataFrame,
+    settings: Detection = Detection(),
+    keys: Sequence[str] = HISTORY,
+    span: int = BLOCK_MESSAGES,
+    retire: bool = False,
+    held: DataFrame | None = None,
 ) -> DataFrame:
     """One row per well-formed message: its ids and ``saturated`` count, and the window that it closes.
 
     A message and the previous two of its key form a window, stacked by layer. ``top`` describes the highest of
     them. It and ``images`` are null unless all three images are readable and of one size.
+
+    Args:
+        retire: Form windows per print and tile, and forget a print at its end record. That gets a row per tile
+            position, with ``is_end`` and the number of messages ``freed``.
+        held: The messages that an earlier query still held; see :func:`stream_predecessors`.
     """
-    tiles = _decoded(messages, settings, "pixels", "saturated").drop("fault", "payload").fillna({"saturated": 0})
+    if retire:
+        tiles, keys = _tiles_and_ends(messages, settings), ("print_id", "position")
+    else:
+        tiles = _decoded(messages, settings, "pixels", "saturated").drop("fault", "payload").fillna({"saturated": 0})
     described = ["batch_id", "print_name", "saturated"]
     stacked = stream_predecessors(
         tiles.withColumn("print_name", F.col("print_id")),
@@ -49,6 +65,8 @@ def message_windows(
         ["layer", *described, *IMAGE],
         PREDECESSORS,
         span,
+        strand="tile_id" if retire else None,
+        held=held,
     ).withColumn("is_full", sizes_agree())
     members = F.when(F.col("is_full"), members_by_layer("message_id", [*described, "pixels"]))
 
@@ -66,6 +84,7 @@ def message_windows(
         "is_full",
         F.when(F.col("is_full"), top).alias("top"),
         F.col("members.pixels").alias("images"),
+        *([FREED] if retire else []),
     )
 
 
@@ -76,21 +95,31 @@ def full_windows(messages: DataFrame, settings: Detection, keys: Sequence[str] =
 
 
 def count_saturation(
-    job: StreamJob, messages: DataFrame, settings: Detection = Detection(), max_file_bytes: int = MAX_FILE_BYTES
+    job: StreamJob,
+    messages: DataFrame,
+    settings: Detection = Detection(),
+    max_file_bytes: int = MAX_FILE_BYTES,
+    rolling: Rolling | None = None,
 ) -> None:
     """Count each message's saturated pixels. An unreadable image gets a result without a count, and no line."""
     tiles = _decoded(messages, settings, "saturated")
     counts = tiles.select(*MESSAGE, F.col("batch_id").alias("seq_id"), "print_id", "tile_id", "saturated")
     line = F.when(F.col("saturated").isNotNull(), saturation_line())
     write_answers(job, counts.withColumn("line", line), SATURATION, max_file_bytes)
+    if rolling:
+        roll_answers(job, SATURATION, rolling)
 
 
-def rank_deviations(job: StreamJob, messages: DataFrame, settings: Detection = Detection()) -> None:
+def rank_deviations(
+    job: StreamJob, messages: DataFrame, settings: Detection = Detection(), rolling: Rolling | None = None
+) -> None:
     """Report the five strongest deviations of each window."""
     ranked = F.col("ranked")
     rows = with_outliers(full_windows(messages, settings), settings).withColumn("ranked", ranking(F.col("points")))
     line = rank_line(ranked).alias("line")
     write_answers(job, rows.select(*MESSAGE, "seq_id", "print_id", "tile_id", *rank_columns(ranked), line), RANK)
+    if rolling:
+        roll_answers(job, RANK, rolling)
 
 
 def detect_defects(
@@ -99,11 +128,14 @@ def detect_defects(
     settings: Detection = Detection(),
     window_key: str = "print_tile",
     echo: bool = False,
+    rolling: Rolling | None = None,
 ) -> None:
     """Cluster each window's outliers and publish their centroids; ``echo`` also shows the lines on the console."""
     rows = with_defects(full_windows(messages, settings, WINDOW_KEYS[window_key]), settings)
     line = centroid_line(F.col("centroids"))
     write_answers(job, rows.drop("height", "width", "points").withColumn("line", line), CENTROID, echo=echo)
+    if rolling:
+        roll_answers(job, CENTROID, rolling)
 
 
 def saturation_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,5 +164,17 @@ def _decoded(messages: DataFrame, settings: Detection, *image_columns: str) -> D
     return tiles.where(is_well_formed())
 
 
+def _tiles_and_ends(messages: DataFrame, settings: Detection) -> DataFrame:
+    """Decoded tiles, and a copy of each end record for every ``position`` under which a print's tiles are kept."""
+    marked = with_partition(messages).drop("sent_at").withColumn("ended", ended_print(F.col("payload")))
+    rows = decode_tiles(marked, "pixels", "saturated", settings=settings).withColumns(
+        {IS_END: F.col("ended").isNotNull(), "print_id": F.coalesce("print_id", "ended")}
+    )
+    everywhere, own = F.lit(list(range(TILES_PER_LAYER))), F.array(F.pmod("tile_id", F.lit(TILES_PER_LAYER)))
+    positions = F.when(F.col(IS_END), everywhere).otherwise(own)
+    placed = rows.where(is_well_formed()).withColumn("position", F.explode(positions))
+    return placed.withColumn("tile_id", F.coalesce("tile_id", "position")).drop("ended", "fault", "payload").fillna(0)
+
+
 def _stored_results(build: Callable[..., None], spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
     return streamed(build, spark, data_dir, "raw_messages", **options).read(RESULTS).drop("partition")
