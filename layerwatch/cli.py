@@ -1,6 +1,8 @@
 """The command line: one subcommand per job, taking its locations and settings."""
 
+import json
 import pkgutil
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
@@ -14,7 +16,7 @@ from layerwatch.functions.lines import CHANNELS
 from layerwatch.operators.partitioning import spread
 from layerwatch.plans import archive, channels, defects, messages, outliers, results, runs
 from layerwatch.session import build_session
-from layerwatch.settings import Detection, Pacing
+from layerwatch.settings import Detection, Pacing, Rolling
 from layerwatch.sinks.snapshots import publish
 from layerwatch.sources.feed import RECORD_SCHEMA, as_messages, folder_stream, inbox_stream, topic_stream
 from layerwatch.sources.tables import SCHEMAS, read_as
@@ -28,10 +30,14 @@ from layerwatch.streaming import (
     publishing,
     repair,
     replay,
+    rolling,
+    serving,
     subscribers,
 )
+from layerwatch.streaming.counters import read_counters
 from layerwatch.streaming.job import CHECKPOINT_INTERVAL_S, StreamJob
 from layerwatch.streaming.measured_run import Run
+from layerwatch.streaming.retirement import PrintDetector
 
 KAFKA_SCHEME, REPLAY_SCHEME = "kafka://", "replay:"
 
@@ -42,15 +48,21 @@ INPUTS = {
     "lines": "channel_messages",
     "dispatches": "batch_dispatches",
     "posts": "result_posts",
+    "requests": "result_requests",
     "runs": "bench_runs",
 }
 
+# Settings of which every field is an option.
+SETTINGS = {"settings": Detection, "rolling": Rolling}
+
 # Options that are passed on to a job's parameter of the same name.
 OPTIONS = {
     "shards": {"type": int, "default": 8},
     "window_key": {"choices": detection.WINDOW_KEYS, "default": "print_tile"},
     "echo": {"action": "store_true", "help": "show the lines on the console too"},
-    "channel": {"choices": [channel.name for channel in CHANNELS], "required": True},
+    "channels": {"choices": [channel.name for channel in CHANNELS], "nargs": "+", "help": "by default all"},
+    "store": {"required": True, "help": "folder of a result store, as merge-posts writes it"},
+    "parallelism": {"type": int, "required": True, "help": "partitions of the state; may differ at each start"},
     "dispatched": {"required": True, "help": "stored Parquet files with the columns of batch_dispatches"},
     "connect": {"type": pkgutil.resolve_name, "help": "module:function that opens a connection to a broker"},
 }
@@ -70,12 +82,14 @@ BATCH_JOBS = {
     "run-history": (runs.write_run_history, "runs", "dispatches"),
 }
 STREAM_JOBS = {
-    "detect": (detection.detect_defects, "feed", "settings", "window_key", "echo"),
-    "rank": (detection.rank_deviations, "feed", "settings"),
-    "saturation": (detection.count_saturation, "feed", "settings"),
+    "detect": (detection.detect_defects, "feed", "settings", "window_key", "echo", "rolling"),
+    "rank": (detection.rank_deviations, "feed", "settings", "rolling"),
+    "saturation": (detection.count_saturation, "feed", "settings", "rolling"),
     "publish": (publishing.publish_answers, "feed", "settings", "connect"),
     "ingest": (ingest.ingest_tiles, "feed"),
-    "collect": (collectors.collect_results, "lines", "channel"),
+    "collect": (collectors.collect_results, "lines", "channels"),
+    "roll": (rolling.roll_channels, "lines", "rolling"),
+    "serve": (serving.serve_results, "requests", "store"),
     "forward": (subscribers.forward_payloads, "lines"),
     "match": (subscribers.match_answers, "lines"),
     "windows": (layers.slide_windows, "tiles"),
@@ -127,13 +141,14 @@ def build_parser() -> ArgumentParser:
         add(name, _run_batch, *entry)
     for name, entry in STORES.items():
         add(name, _merge, *entry).add_argument("--compact", action="store_true", help="fold the loads together")
-    for name, entry in STREAM_JOBS.items():
-        stream = add(name, _run_stream, *entry)
+    streams = [add(name, _run_stream, *entry) for name, entry in STREAM_JOBS.items()]
+    for stream in (*streams, add("detect-prints", _detect_prints, _detect_prints, "feed", "settings", "parallelism")):
         stream.add_argument("--checkpoint", required=True, help="folder for progress and state")
         stream.add_argument("--interval", type=float, default=CHECKPOINT_INTERVAL_S, help="seconds per state snapshot")
         stream.add_argument("--batch-bytes", type=int, help="most input per micro-batch; by default 128 MB per core")
         stream.add_argument("--rebalance", action="store_true", help="share each micro-batch among all cores")
         stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+        stream.add_argument("--until", nargs="+", default=[], metavar="COUNTER=N", help="stop at these counts")
     for name, entry in REPLAYS.items():
         add(name, _replay, *entry).add_argument("--no-wait", dest="wait", action="store_false")
     add("run", _measure, Run, "feed", "pacing", "settings").add_argument("--name", default="")
@@ -141,6 +156,12 @@ def build_parser() -> ArgumentParser:
     query = add("query", _query, _query)
     query.add_argument("name", choices=table_jobs(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--tables", required=True, help="folder with the input tables")
+    add("counters", _show_counters, _show_counters)
+    fetch = commands.add_parser("fetch", help=_fetch.__doc__, description=_fetch.__doc__)
+    fetch.set_defaults(run=_fetch)
+    _add_arguments(fetch, "store")
+    for name, kind in {"query_no": int, "bench_id": str, "batch_id": int}.items():
+        fetch.add_argument(name, type=kind)
     return parser
 
 
@@ -154,20 +175,23 @@ def _add_arguments(command: ArgumentParser, need: str) -> None:
         command.add_argument("--interval", type=float, default=Pacing.interval_s, help="seconds between bursts")
         command.add_argument("--limit", type=int, help="tiles to send in each run")
     else:
-        for setting in fields(Detection):
+        for setting in fields(SETTINGS[need]):
             command.add_argument(f"--{setting.name.replace('_', '-')}", type=setting.type, default=setting.default)
 
 
 def _options(spark: SparkSession, args: Namespace) -> Mapping[str, object]:
     options = {need: getattr(args, need) for need in args.needs if need in OPTIONS}
-    if "channel" in options:
-        options["channel"] = next(channel for channel in CHANNELS if channel.name == args.channel)
+    if "channels" in options:
+        options["channels"] = [channel for channel in CHANNELS if not args.channels or channel.name in args.channels]
+    if "store" in options:
+        options["store"] = results.ResultStore(spark, args.store)
     if "dispatched" in options:
         options["dispatched"] = read_as(spark, args.dispatched, INPUTS["dispatches"])
     if "pacing" in args.needs:
         options["pacing"] = Pacing(args.burst_size, args.interval, args.limit)
-    if "settings" in args.needs:
-        options["settings"] = Detection(**{setting.name: getattr(args, setting.name) for setting in fields(Detection)})
+    for need, kind in SETTINGS.items():
+        if need in args.needs:
+            options[need] = kind(**{setting.name: getattr(args, setting.name) for setting in fields(kind)})
     return options
 
 
@@ -195,20 +219,48 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         store.compact()
 
 
+def _streams(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    streams = _inputs(spark, args, partial(_open_stream, max_bytes=args.batch_bytes))
+    return list(map(spread, streams)) if args.rebalance else streams
+
+
 def _run_stream(spark: SparkSession, args: Namespace) -> None:
     job = StreamJob(spark, args.output, args.checkpoint)
-    streams = _inputs(spark, args, partial(_open_stream, max_bytes=args.batch_bytes))
-    args.job(job, *(map(spread, streams) if args.rebalance else streams), **_options(spark, args))
+    args.job(job, *_streams(spark, args), **_options(spark, args))
     if current := CURRENT_TABLES.get(args.command):
         job.on_close.append(lambda: publish(current(job), f"{args.output}/current"))
+    _run_job(job, args)
+
+
+def _detect_prints(spark: SparkSession, args: Namespace) -> None:
+    """Detect defects print after print, freeing each print's images at its end record."""
+    detector = PrintDetector(spark, args.output, args.checkpoint)
+    _run_job(detector.job(*_streams(spark, args), **_options(spark, args)), args)
+
+
+def _run_job(job: StreamJob, args: Namespace) -> None:
     if args.once:
         job.drain()
     else:
+        goals = (goal.rpartition("=") for goal in args.until)
         with suppress(KeyboardInterrupt):
-            job.run(args.interval)
+            job.run(args.interval, until={name: int(count) for name, _, count in goals})
     job.close()
 
 
+def _show_counters(spark: SparkSession, args: Namespace) -> None:
+    """Print the counters of the streaming job that writes to the output folder."""
+    print(json.dumps(read_counters(spark, args.output)))
+
+
+def _fetch(spark: SparkSession, args: Namespace) -> None:
+    """Write one stored result to standard output as MessagePack, or fail with 'not found'."""
+    content = results.ResultStore(spark, args.store).fetch(args.query_no, args.bench_id, args.batch_id)
+    if content is None:
+        raise SystemExit("not found")
+    sys.stdout.buffer.write(content)
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     job = StreamJob(spark, args.output, f"{args.output}/checkpoint")
     args.job(job, *_inputs(spark, args), f"{args.output}/feed", wait=args.wait, **_options(spark, args))

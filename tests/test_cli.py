@@ -1,6 +1,7 @@
 """The command line passes its locations and settings on to the jobs."""
 
 import inspect
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from layerwatch.sinks.snapshots import read_published
 from layerwatch.sources.tables import read_table, table_path
 from layerwatch.streaming.measured_run import measured_runs
 from layerwatch.streaming.monitors_sql import MINUTE_THROUGHPUT_SQL
-from tests.support import naive
-from tests.support.comparing import assert_matches_sql
+from layerwatch.streaming.retirement import PrintDetector
+from tests.support import naive, wire
+from tests.support.comparing import assert_matches_sql, assert_same_rows, pick, rows_of, run_sql
+from tests.support.live import part_files, written_text
 
 
 @pytest.mark.parametrize("command", [*cli.BATCH_JOBS, *cli.STREAM_JOBS])
@@ -43,16 +46,50 @@ def test_a_stream_job_runs_once_over_a_folder(spark, made_up_dir, tmp_path):
     assert sorted(found) == [(window["message_id"], window["saturated"]) for window in expected]
 
 
+def test_a_detectors_lines_of_several_micro_batches_roll_into_one_file(spark, made_up_dir, tmp_path):
+    locations = [f"--{name}={tmp_path}/{name}" for name in ("feed", "output", "checkpoint")]
+    for half in read_table(spark, made_up_dir, "raw_messages").randomSplit([0.5, 0.5], seed=1):
+        half.write.mode("append").parquet(f"{tmp_path}/feed")
+        cli.main(["saturation", *locations, "--max-idle-s=600", "--once"])
+    (file,) = part_files(tmp_path / "output/files/saturated-pixels")
+    assert file.name == "part-0000000000.csv"
+    assert written_text(file.parent) == written_text(tmp_path / "output/answers/shelf=saturated-pixels") != []
+
+
+def test_without_end_records_the_print_detector_answers_as_the_plain_one(spark, made_up_dir, tmp_path):
+    read_table(spark, made_up_dir, "raw_messages").write.parquet(f"{tmp_path}/feed")
+    locations = [f"--{name}={tmp_path}/{name}" for name in ("feed", "output", "checkpoint")]
+    cli.main(["detect-prints", *locations, "--parallelism=3", "--once"])
+    results = PrintDetector(spark, f"{tmp_path}/output", f"{tmp_path}/checkpoint").results().dropna()
+    expected = [pick(window, "message_id", "seq_id", "centroids") for window in naive.live_windows(made_up_dir)]
+    assert_same_rows(rows_of(results.select(*expected[0])), expected, "message_id")
+
+
+def test_a_collectors_counters_are_shown_by_another_command(spark, made_up_dir, tmp_path, capsys):
+    (lines := read_table(spark, made_up_dir, "channel_messages")).write.parquet(f"{tmp_path}/lines")
+    heard = lines.where("msg_type = 'message' AND channel = 'centroids'").count()
+    locations = [f"--{name}={tmp_path}/{name}" for name in ("lines", "output", "checkpoint")]
+    cli.main(["collect", *locations, "--channels=centroids", "--until", "heard=1"])
+    cli.main(["counters", locations[1]])
+    assert json.loads(capsys.readouterr().out)["heard"] == heard
+
+
 def test_a_drained_monitor_publishes_its_current_table(spark, made_up_dir, tmp_path):
     read_table(spark, made_up_dir, "result_posts").write.parquet(f"{tmp_path}/posts")
     cli.main(["throughput", *(f"--{name}={tmp_path}/{name}" for name in ("posts", "output", "checkpoint")), "--once"])
     assert_matches_sql(read_published(spark, f"{tmp_path}/output/current"), MINUTE_THROUGHPUT_SQL, made_up_dir)
 
 
-def test_posts_are_merged_into_a_store(spark, made_up_dir, tmp_path):
+def test_posts_are_merged_into_a_store_and_fetched_from_it(spark, made_up_dir, tmp_path, capsysbinary):
     cli.main(["merge-posts", f"--posts={table_path(made_up_dir, 'result_posts')}", f"--output={tmp_path}", "--compact"])
     assert_matches_sql(ResultStore(spark, str(tmp_path)).current(), CURRENT_ANSWERS_SQL, made_up_dir)
 
+    stored = run_sql(f"FROM ({CURRENT_ANSWERS_SQL}) WHERE batch_id > 0", made_up_dir).to_pylist()[0]
+    cli.main(["fetch", f"--store={tmp_path}", str(stored["query_no"]), stored["bench_id"], str(stored["batch_id"])])
+    assert wire.unpack(capsysbinary.readouterr().out)["centroids"] == stored["centroids"]
+    with pytest.raises(SystemExit, match="not found"):
+        cli.main(["fetch", f"--store={tmp_path}", "0", "no such run", "1"])
+
 
 def test_a_replay_ends_at_its_limit(spark, made_up_dir, tmp_path):
     tiles = table_path(made_up_dir, "tile_batches")
