@@ -1,8 +1,14 @@
-"""Read an HTML page, however broken, into its containers and the blocks of text in them."""
+"""Read an HTML page, however broken, into its containers and the blocks of text in them.
+
+Furniture, such as menus, adverts and comments, is known by its tag or its name. It is no part of the containers around
+it. But names mislead, so it and all inside it remain candidates for the article, only with less weight.
+"""
 
 import html
 import re
 from dataclasses import dataclass
+from enum import Enum, auto
+from operator import attrgetter
 from typing import NamedTuple
 
 import xxhash
@@ -16,6 +22,7 @@ BLOCK_TAGS = frozenset(
     "address blockquote body br caption dd details dl dt fieldset figcaption figure hr li p pre summary th tr".split()
 ).union(CONTAINER_TAGS, FURNITURE_TAGS, HEADING_TAGS)
 UNNESTED_TAGS = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
+TEXT_TAGS = frozenset("blockquote code dd li p pre".split()).union(HEADING_TAGS)
 SELF_ENDING_TAGS = frozenset("a dd dt li p td th tr".split())
 
 # Words in a class, id or role that mark an element as page furniture, or as the content.
@@ -26,9 +33,17 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
-# Furniture after which the wrapper of a whole page is often named. Content inside it counts, but for little.
-WRAPPER_WORDS = frozenset("ads banner form header menu nav sidebar".split())
-WRAPPED_WEIGHT = 0.2
+# Words that say only where an element is or what shape it has.
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box buttons container inner item left links list page posts primary right section site slot "
+    "top unit widget wrap wrapper".split()
+)
+
+# What a container's score is worth for each piece of furniture that it lies in.
+FURNITURE_WEIGHT = 0.2
+
+# With this many characters outside links, an element is more than a label.
+PROSE_CHARS = 100
 
 # How much of a container's score counts for its parent, and the bonus for being called content.
 DECAY, CONTENT_BONUS = 0.5, 1.25
@@ -41,37 +56,55 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_STATE_CLASS = re.compile(r"(?:has|is|no|with|tag|category|author)[-_]")
+_STATE_CLASS = re.compile(r"(?:has|is|no|with|tag|topic|category|author|format|status)[-_]")
 _SERIAL = re.compile(r"[-_][^-_]*\d.*|\d.*")
 _NAME_WORD = re.compile(r"\b(?:[A-Z]?[a-z]+|[A-Z]+)(?=[A-Z]|\d*\b)|[A-Z][a-z]+")
 
 
+class Role(Enum):
+    """What an element claims to be. A doubtful one has a furniture word in a name that may mean something else."""
+
+    PLAIN = auto()
+    CONTENT = auto()
+    FURNITURE = auto()
+    DOUBTFUL = auto()
+
+
 @dataclass(eq=False)
 class Container:
     """An element that may hold the article. ``path`` is a hash of the generalised steps that lead to it.
 
-    One that was found inside furniture has no ``parent``, so it is no part of the containers around it.
+    ``role`` is what its tag and name make of it, and ``depth`` counts the pieces of furniture that it is or lies in.
+    Within an article's header, ``headed`` is the container to which its headings belong.
     """
 
     parent: "Container | None"
     path: int
     tag: str = ""
-    weight: float = 1.0
+    role: Role = Role.PLAIN
     bonus: float = 1.0
+    depth: int = 0
     score: float = 0.0
     chars: int = 0
     heading_chars: int = 0
     link_chars: int = 0
     links: int = 0
     unnamed_children: int = 0
+    headed: "Container | None" = None
+
+    @property
+    def whole(self) -> "Container | None":
+        """The container that it is a part of; furniture is part of none."""
+        is_label = self.role is Role.DOUBTFUL and self.score < PROSE_CHARS
+        return None if self.role is Role.FURNITURE or is_label else self.parent
 
     def with_headline(self) -> "Container":
         """The article element around it if there is one, else its parent if that adds only headings, else itself."""
         around = self
         while around and around.tag != "article":
-            around = around.parent
-        adds_headings = self.parent and 0 < self.parent.heading_chars == self.parent.chars - self.chars
-        return around or (self.parent if adds_headings else self)
+            around = around.whole
+        adds_headings = self.whole and 0 < self.whole.heading_chars == self.whole.chars - self.chars
+        return around or (self.whole if adds_headings else self)
 
     def is_menu(self) -> bool:
         """Whether it holds several links and next to nothing else."""
@@ -79,21 +112,22 @@ class Container:
 
 
 class _Open(NamedTuple):
-    """An open element: its nearest container, why its text is muted if it is, and whether that is in a link."""
+    """An open element: its nearest container, and whether its text is hidden or in a link."""
 
     tag: str
     container: Container
-    muted_by: str | None = None
+    is_hidden: bool = False
     in_link: bool = False
 
 
 class Outline:
-    """The ``containers`` of a page, parents first, and its ``blocks`` of text outside furniture, in page order."""
+    """The ``containers`` of a page, parents first, and its ``blocks`` of visible text, in page order."""
 
     def __init__(self, page: str) -> None:
         self.containers = [Container(None, 0)]
         self.blocks: list[tuple[Container, str]] = []
-        self._open, self._depths, self._run = [_Open("", self.containers[0])], {}, []
+        self._open, self._depths = [_Open("", self.containers[0])], {}
+        self._run, self._run_owner = [], self.containers[0]
 
         position = 0
         for markup in _MARKUP.finditer(page):
@@ -107,26 +141,45 @@ class Outline:
         self._end_block()
 
         for child in reversed(self.containers):
-            if child.parent and not child.is_menu():
+            if child.whole and not child.is_menu():
                 child.parent.score += DECAY * child.score
                 child.parent.chars += child.chars
+        for child in self.containers[1:]:
+            child.depth = child.parent.depth + (not child.whole)
 
     def best_path(self) -> int | None:
-        """The path of the container with the most text of its own outside links; None if there is no such text."""
-        best = max(self.containers, key=lambda container: container.score * container.weight * container.bonus)
-        return best.with_headline().path if best.score else None
+        """The path of the container with the most text of its own outside links; None if there is no such text.
+
+        One in furniture needs more than a label's worth, and cannot beat content that the page declares outside it.
+        """
+        declared = (container.depth for container in self.containers if container.role is Role.CONTENT)
+        deepest = min(declared, default=len(self.containers))
+
+        def merit(container: Container) -> float:
+            counts = container.depth <= deepest and (not container.depth or container.score >= PROSE_CHARS)
+            return counts * container.score * container.bonus * FURNITURE_WEIGHT**container.depth
+
+        best = max(self.containers, key=merit)
+        return best.with_headline().path if merit(best) else None
 
     def text_at(self, path: int | None) -> str:
-        """The blocks within all containers at a path, one per line, without menus."""
-        chosen = set()
+        """The blocks within the containers at a path, one per line, without furniture.
+
+        An article element stands by itself, so of several only the best counts; the others are teasers.
+        """
+        found = [container for container in self.containers if container.path == path and not container.is_menu()]
+        chosen = {max(found, key=attrgetter("score"))} if found and found[0].tag == "article" else set(found)
         for container in self.containers:
-            if (container.path == path or container.parent in chosen) and not container.is_menu():
+            if container.whole in chosen and not container.is_menu():
                 chosen.add(container)
         return "\n".join(text for container, text in self.blocks if container in chosen)
 
     def _add_text(self, source: str) -> None:
-        _, container, muted_by, in_link = self._open[-1]
-        if not muted_by:
+        _, container, is_hidden, in_link = self._open[-1]
+        if not is_hidden:
+            if container is not self._run_owner:
+                self._end_block()
+                self._run_owner = container
             self._run.append(html.unescape(source))
             size = len(self._run[-1].strip().strip("|/·•»"))
             container.chars += size
@@ -136,7 +189,7 @@ class Outline:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._run).split()):
-            self.blocks.append((self._open[-1].container, text))
+            self.blocks.append((self._run_owner, text))
         self._run.clear()
 
     def _add_tag(self, tag: str, attributes: str, is_end: bool) -> None:
@@ -159,39 +212,58 @@ class Outline:
                 self._depths[self._open.pop().tag].pop()
 
     def _element(self, tag: str, attributes: str) -> _Open:
-        _, container, muted_by, in_link = self._open[-1]
-        name, words, is_hidden = _describe(attributes)
-        reasons = words & FURNITURE_WORDS | FURNITURE_TAGS & {tag}
-        if tag == "main" or muted_by == "header" and tag in HEADING_TAGS and self._depths.get("article"):
-            muted_by = None
-        elif is_hidden or tag in UNSEEN_TAGS:
-            muted_by = "hidden"
-        elif reasons and (not muted_by or muted_by in WRAPPER_WORDS):
-            muted_by = min(reasons - WRAPPER_WORDS or reasons)
-
-        is_content = tag in CONTENT_WORDS or words & CONTENT_WORDS
-        if tag in CONTAINER_TAGS and (not muted_by or muted_by in WRAPPER_WORDS and is_content):
-            if not name and tag in ("div", "td"):
+        _, container, is_hidden, in_link = self._open[-1]
+        stems, names, hides = _describe(attributes)
+        if is_hidden := tag != "main" and (is_hidden or hides or tag in UNSEEN_TAGS):
+            return _Open(tag, container, is_hidden, in_link)
+
+        # The names of headings, and of spans in running text, describe their topic or style rather than their role.
+        is_text = tag in HEADING_TAGS or tag not in BLOCK_TAGS and any(map(self._depths.get, TEXT_TAGS))
+        role = Role.PLAIN if is_text else _role(tag, names)
+        if tag in HEADING_TAGS and container.headed:
+            container = container.headed
+        elif tag in CONTAINER_TAGS or role in (Role.FURNITURE, Role.DOUBTFUL):
+            if not stems and tag in ("div", "td"):
                 container.unnamed_children += 1
-                name = container.unnamed_children
-            path = xxhash.xxh64_intdigest(f"{muted_by}/{tag}.{name}", container.path) >> 1
-            parent, weight = (None, WRAPPED_WEIGHT) if muted_by else (container, container.weight)
-            container, muted_by = Container(parent, path, tag, weight, CONTENT_BONUS if is_content else 1.0), None
+                stems = container.unnamed_children
+            path, words = xxhash.xxh64_intdigest(f"{tag}.{stems}", container.path) >> 1, {tag}.union(*names)
+            container = Container(container, path, tag, role, CONTENT_BONUS if words & CONTENT_WORDS else 1.0)
+            if "header" in words and self._depths.get("article"):
+                container.headed = container.parent.headed or container.parent
+            elif role is not Role.FURNITURE:
+                container.headed = container.parent.headed
             self.containers.append(container)
         is_link = tag == "a" and "href" in attributes.lower()
-        container.links += is_link and not muted_by
-        return _Open(tag, container, muted_by, in_link or is_link)
+        container.links += is_link
+        return _Open(tag, container, is_hidden, in_link or is_link)
+
+
+def _role(tag: str, names: list[list[str]]) -> Role:
+    """A name means furniture if it ends in such a word, as ``user-comments``, or has no word with another meaning."""
+    if tag in FURNITURE_TAGS:
+        return Role.FURNITURE
+    suspect = [words for words in names if not FURNITURE_WORDS.isdisjoint(words)]
+    is_content = any(words and CONTENT_WORDS.issuperset(words) for words in names)
+    if tag == "main" or is_content and tag == "article":
+        return Role.CONTENT
+    known = FURNITURE_WORDS, LAYOUT_WORDS, CONTENT_WORDS
+    if any(words[-1] in FURNITURE_WORDS or not set(words).difference(*known) for words in suspect):
+        return Role.FURNITURE
+    if is_content or tag == "article":
+        return Role.CONTENT
+    return Role.DOUBTFUL if suspect and tag != "section" else Role.PLAIN
 
 
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's name without what changes from page to page, the words it is called by, and if it is hidden."""
+def _describe(attributes: str) -> tuple[str, list[list[str]], bool]:
+    """An element's names without what changes from page to page, the words of each name, and if it is hidden."""
     if not attributes:
-        return "", set(), False
+        return "", [], False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if values.keys().isdisjoint(("class", "id", "role")):
-        return "", set(), is_hidden
+        return "", [], is_hidden
     classes = [name for name in values.get("class", "").split() if not _STATE_CLASS.match(name)]
     stems = {_SERIAL.sub("", name).lower() for name in classes or [values.get("id", "")]}
-    called = " ".join([*classes, values.get("id", ""), values.get("role", "")]).replace("_", " ")
-    return ".".join(sorted(stems)), {word.lower() for word in _NAME_WORD.findall(called)}, is_hidden
+    called = [*classes, values.get("id", ""), values.get("role", "")]
+    names = [[word.lower() for word in _NAME_WORD.findall(name.replace("_", " "))] for name in called]
+    return ".".join(sorted(stems)), names, is_hidden

@@ -28,6 +28,14 @@ LAYOUTS = {
     "in a form": f"<form><label>Search</label><article><p>{A}<form><p>{NOISE}</form><p>{B}</article></form>",
     "scripts": f"""<title>t</title><script>x = "</p><p>{NOISE}"</script><article><!-- <p>{NOISE} -->
         <P title="a > b">{A}<style>p {{}}</style><p hidden>{NOISE}<p>{B}<svg><text>x</text></svg><img src=x />""",
+    "topic class": f'<p>Hello<article class="post on-social-media sponsored"><p>{A}<p>{B}</article>',
+    "ad-free": f'<div class="page ad-free"><article><p>{A}<p>{B}</article><div class=ad>{NOISE}</div></div>',
+    "page-wide form": f'<form><div id="wrap"><div class="col"><p>{A}<p>{B}</div><nav>{NOISE}</nav></div></form>© us',
+    "misnamed": f'<nav>{MENU}</nav><div class="public-notice"><p>{A}<p>{B}</div><footer>{NOISE}</footer>',
+    "topic section": f'<article><p>{A}<section id="social-impact"><p>{B}</section><div class=share-this>Share</div>',
+    "code sample": f'<article><h2 id="comments">{A}</h2><pre><code><span class="comment">{B}</span></code></pre>',
+    "sibling teaser": f"<main><article><h2>Next</h2><p>{NOISE}</article><article><p>{A}<p>{B}</article></main>",
+    "long thread": f"<article><p>{A}</p><span class=ad>Ad</span>{B}</article><div id=comments>{NOISE * 99}</div>",
     "bare": f"{A}<hr>{B}</div></p><a href='",
 }
 
@@ -37,6 +45,11 @@ def test_the_article_is_found_without_the_furniture(layout):
     assert main_text(LAYOUTS[layout]) == f"{A}\n{B}"
 
 
+def test_a_page_of_furniture_alone_has_no_text():
+    assert main_text(f"<nav>{MENU}</nav><div class=cookie-notice>We use cookies.</div><footer>© us</footer>") == ""
+    assert main_text(f"<article></article><footer>{NOISE * 3}</footer>") == ""
+
+
 def test_references_are_decoded_once_and_inline_markup_splits_nothing():
     page = "<article><p> a\n\t&amp;amp; &lt;b&gt;&nbsp; caf&eacute; &#x1F600;<p>un<b>bro</b>ken <a href>link</a> 1 < 2"
     assert main_text(page) == "a &amp; <b> café 😀\nunbroken link 1 < 2"
@@ -74,3 +87,15 @@ def test_a_host_outvotes_the_page_that_fools_the_score(spark):
     rows = with_main_text(frame, winning_paths(frame)).collect()
     assert len(rows) == len(pages) and {row.url: row.text for row in rows} == {url: text for url, _, text in pages}
     made_up.assert_clashes_survive(rows)
+
+
+def test_the_vote_decides_for_a_container_with_a_furniture_name_and_ties_are_stable(spark):
+    notices = [f"<div class=notice>{text}</div><p>Town hall" for text in (A, B, "Closed today.")]
+    split = [f"<div class=a>{a}</div><div class=b>{b}</div>" for a, b in [(A, "x"), ("y", B)] * 2]
+    rows = [(0, f"http://{host}/", page) for host, pages in {"town": notices, "tied": split}.items() for page in pages]
+    texts = []
+    for ordered in (rows, rows[::-1]):
+        frame = spark.createDataFrame(ordered, SCHEMAS["pages"]).coalesce(2)
+        texts.append({row.html: row.text for row in with_main_text(frame, winning_paths(frame)).collect()})
+    assert [texts[0][page] for page in notices] == [A, B, "Closed today."]
+    assert texts[0] == texts[1] and [texts[0][page] for page in split[:2]] in ([A, "y"], ["x", B])
