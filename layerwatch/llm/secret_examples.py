@@ -1,18 +1,28 @@
 """Labelled findings to start the secret scanner with, until a team has triaged findings of its own.
 
-Real credentials cannot be shipped, so these are generated: random strings in the common formats of credentials, and
-the harmless strings that scanners mistake for them, each set in the surroundings where it is usually found.
+Real credentials cannot be shipped, so these are generated: keys in their common formats, passwords of the kind that
+people choose, and the harmless strings that scanners mistake for them, each set in the surroundings where it is
+usually found. Randomness alone makes no secret: public ids, serial numbers and public keys are random too.
 """
 
 import random
 import string
+import textwrap
 import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from layerwatch.llm.secret_scan import HARMLESS_WORDS, SecretModel, candidates, frequent_words, train_secret_model
+from layerwatch.llm.secret_scan import (
+    HARMLESS_WORDS,
+    KEY_PREFIXES,
+    PLACEHOLDER_WORDS,
+    SecretModel,
+    candidates,
+    frequent_words,
+    train_secret_model,
+)
 
 # Words of identifiers and placeholders, which a corpus of prose may lack.
 CODE_WORDS = frozenset("access api base build cache change client config data default env example factory file get "
@@ -20,12 +30,15 @@ CODE_WORDS = frozenset("access api base build cache change client config data de
                        "secret server service set test token user util value your".split())
 
 _SECRET_NAMES = "api_key apiKey access_token AUTH_TOKEN client_secret password DB_PASS SECRET_KEY token".split()
+_PASSWORD_NAMES = "password Password passwd DB_PASS ADMIN_PASSWORD smtp_password userPassword pwd".split()
 _HARMLESS_NAMES = "checksum commit digest etag hash integrity md5 request_id revision sha1 sha256 uuid".split()
+_NEUTRAL_NAMES = "account build code item model name slug ticket".split()
 _SECRET_FILES = [".env", "config/production.yml", "deploy/secrets.json", "app/settings.py", "home/credentials"]
 _HARMLESS_FILES = ["README.md", "docs/setup.md", "tests/fixtures/data.json", "package-lock.json", "examples/client.py"]
 _OTHER_FILES = ["", "web", "crawl/page.html", "src/main.py", "notes.txt", "forum"]
 _ASSIGNMENTS = ['{} = "{}"', "{}={}", '"{}": "{}",', "{}: {}", "{} = '{}';", "export {}={}"]
 _HEX, _ALPHANUMERIC = string.hexdigits[:16], string.ascii_letters + string.digits
+_CAPITALS, _BASE_64 = string.ascii_uppercase + string.digits, _ALPHANUMERIC + "+/"
 
 
 def starter_model(docs: DataFrame) -> SecretModel:
@@ -34,7 +47,7 @@ def starter_model(docs: DataFrame) -> SecretModel:
     return train_secret_model(starter_findings(docs.sparkSession, dictionary), dictionary)
 
 
-def starter_findings(spark: SparkSession, words: Iterable[str], count: int = 6000, seed: int = 1) -> DataFrame:
+def starter_findings(spark: SparkSession, words: Iterable[str], count: int = 9000, seed: int = 1) -> DataFrame:
     """About ``count`` findings, half of them secrets, whose identifiers and surroundings are made of ``words``."""
     writer, findings = _Writer(sorted(words), seed), []
     for number in range(count):
@@ -71,20 +84,22 @@ class _Writer(random.Random):
             "AIza" + self._drawn(_ALPHANUMERIC + "_-", 35),
             f"xoxb-{self._drawn(string.digits, 12)}-{self._drawn(_ALPHANUMERIC, 24)}",
             "eyJ" + ".".join(self._drawn(_ALPHANUMERIC + "_-", self.randint(30, 60)) for _ in range(3)),
-            self._drawn(self.choice([_ALPHANUMERIC, string.ascii_uppercase + string.digits]), self.randint(20, 48)),
+            self.choice(KEY_PREFIXES) + self._token(20, 60),
         ])
-        password = self._drawn(_ALPHANUMERIC + "!#$%&*", self.randint(8, 24))
-        opaque = self.choice([branded, self._digest(), self._digest(), self._drawn(_ALPHANUMERIC + "+/", 40)])
-        key = "\n".join(self._drawn(_ALPHANUMERIC + "+/", 64) for _ in range(self.randint(1, 12)))
+        password = self.choice([self._drawn(_ALPHANUMERIC + "!#$%&*", self.randint(8, 24)), *[self._chosen()] * 2])
+        grouped = self.choice([self._uuid(), "-".join(textwrap.wrap(self._token(16, 32), self.randint(4, 8)))])
+        plain = [self._digest(), self._digest(), self._drawn(_BASE_64, 40), self._token(16, 48)]
+        opaque = self.choice([branded, grouped, *plain])
+        key = self._key_lines()
         cases = [
             (branded, branded),
             (opaque, self._assigned(_SECRET_NAMES, opaque)),
-            (password, self._assigned(_SECRET_NAMES, password)),
-            (opaque, f"Authorization: Bearer {opaque}"),
-            (password, f"postgres://admin:{password}@db.example.com/main"),
+            (password, self._assigned(_PASSWORD_NAMES * 3 + _SECRET_NAMES, password)),
+            (opaque, self.choice(["Authorization: Bearer ", f"{self._address()}?token="]) + opaque),
+            (password, self._login(password)),
             (key, f"-----BEGIN PRIVATE KEY-----\n{key}\n-----END PRIVATE KEY-----"),
         ]
-        return self.choices(cases, [8, 8, 3, 1, 1, 1])[0]
+        return self.choices(cases, [7, 8, 7, 2, 3, 1])[0]
 
     def look_alike(self) -> tuple[str, str]:
         parts, number = self.choices(self.choice(self._vocabularies), k=self.randint(2, 5)), self.randint(0, 2030)
@@ -94,17 +109,20 @@ class _Writer(random.Random):
             self.choice("_-/").join([*parts, str(number)]),
             f"{''.join(parts)}{number}",
         ])
-        identifier = str(uuid.UUID(int=self.getrandbits(128)))
-        serial = self.choice([self._drawn(string.digits, self.randint(16, 24)), identifier])
+        serial = self.choice([self._drawn(string.digits, self.randint(16, 24)), self._uuid()])
         digest = self.choice([self._digest(), self._digest(), serial])
         integrity = f"sha512-{self._drawn(_ALPHANUMERIC + '+/', 86)}=="
-        picture = self._drawn(_ALPHANUMERIC + "+/", self.randint(200, 2000))
+        picture, certificate = self._drawn(_BASE_64, self.randint(200, 2000)), self._key_lines()
+        public_id, public_key = self._token(11, 48), "AAAA" + self._drawn(_BASE_64, self.choice([64, 136, 368, 540]))
+        link = self._address() + self.choice(["/{}", "/{}/view", "/d/{}", "?v={}", "?id={}&page=2"])
+        hint = self.choice([str.lower, str.upper])(self.choice(sorted(PLACEHOLDER_WORDS)))
         placeholder = self.choice([
             self.choice("xX*0.") * self.randint(6, 40),
             self.choice(["AKIA", "ghp_", "sk_live_"]) + self.choice("xX0") * self.randint(16, 36),
             self.choice([string.ascii_lowercase, _HEX * 2, string.digits * 3])[: self.randint(8, 26)],
             self.choice(["${%s}", "<%s>", "{{%s}}", "env.get(%s)", "%s", "self.%s"]) % "_".join(parts),
-            self.choice([name, parts[0], "YOUR_API_KEY_HERE", "changeme"]),
+            self.choice(["_".join(parts), ".".join(parts), parts[0] + self.choice(["Password", "Token", "Key"])]),
+            self.choice([hint, hint, f"{hint}_{parts[0]}", f"{hint}{number}", "YOUR_API_KEY_HERE"]),
         ])
         cases = [
             (name, self.choice([name, name, f"https://example.com/{parts[0]}/{name}"])),
@@ -114,9 +132,40 @@ class _Writer(random.Random):
             (digest, self._assigned(_HARMLESS_NAMES, digest)),
             (integrity, self._assigned(_HARMLESS_NAMES, integrity)),
             (placeholder, self._assigned(_SECRET_NAMES, placeholder)),
-            (placeholder, self.choice([placeholder, f"postgres://user:{placeholder}@localhost/main"])),
+            (placeholder, self.choice([placeholder, self._login(placeholder)])),
+            (public_id, link.replace("{}", public_id)),
+            (public_id, self.choice([public_id, public_id, self._assigned(_HARMLESS_NAMES + _NEUTRAL_NAMES, public_id)])),
+            (public_key, f"ssh-{self.choice(['rsa', 'ed25519'])} {public_key} {parts[0]}@{parts[1]}"),
+            (certificate, f"-----BEGIN CERTIFICATE-----\n{certificate}\n-----END CERTIFICATE-----"),
+            (parts[0], f"{self.choice(['key', 'password', 'secret', 'token'])}: {parts[0]}"),
         ]
-        return self.choices(cases, [7, 0.5, 3, 3, 3, 1, 6, 2])[0]
+        return self.choices(cases, [6, 0.5, 2, 3, 3, 1, 7, 2, 5, 6, 1, 0.3, 2])[0]
+
+    def _chosen(self) -> str:
+        """A password as people choose them: a word or two, which no dictionary need know, and a number or a sign."""
+        syllables = (self.choice("bcdfghklmnprstvw") + self.choice("aeiou") for _ in range(self.randint(2, 4)))
+        words = self.sample(["".join(syllables), self.choice(self._vocabularies[0])], self.randint(1, 2))
+        number = self.choice([self.randint(0, 99), self.randint(1950, 2030), self.randint(100, 99_999), 123])
+        styled = self.choice(["", "", "", "_", "-"]).join(map(self.choice([str.lower, str.title]), words))
+        return f"{styled}{self.choice(['', '', '', '#', '_'])}{number}{self.choice(['', '', '!', '$', '?'])}"
+
+    def _login(self, password: str) -> str:
+        scheme, user = self.choice(["postgres", "mysql", "redis", "https"]), self.choice(["admin", "root", "user", "app"])
+        return f"{scheme}://{user}:{password}@{self.choice(['localhost', 'db.example.com', '10.0.0.7'])}/main"
+
+    def _address(self) -> str:
+        host, *folders = self.choices(self._vocabularies[0], k=self.randint(1, 3))
+        return "/".join([f"https://{self.choice(['', 'www.'])}{host}.{self.choice(['com', 'org', 'io'])}", *folders])
+
+    def _token(self, shortest: int, longest: int) -> str:
+        alphabets = [_ALPHANUMERIC, _ALPHANUMERIC + "_-", _CAPITALS, _CAPITALS + string.digits * 6, _CAPITALS.lower()]
+        return self._drawn(self.choice(alphabets), self.randint(shortest, longest))
+
+    def _uuid(self) -> str:
+        return str(uuid.UUID(int=self.getrandbits(128)))
+
+    def _key_lines(self) -> str:
+        return "\n".join(self._drawn(_BASE_64, 64) for _ in range(self.randint(1, 12)))
 
     def _drawn(self, alphabet: str, size: int) -> str:
         return "".join(self.choices(alphabet, k=size))

@@ -34,12 +34,24 @@ CANDIDATES = {
     "opaque_string": r"([\w+/-]{16,}(?:\.[\w-]{16,})*={0,2})",
 }
 
-# Words near a candidate, and parts of its path, that speak for or against it.
-SECRET_WORDS = frozenset(
-    "access api apikey auth authorization bearer credential key pass passwd password private pwd secret token".split()
+# How the publicly documented keys of common services begin.
+KEY_PREFIXES = tuple(
+    "AIza AKIA ASIA dop_v1_ eyJ gho_ ghp_ ghs_ github_pat_ glpat- hf_ npm_ pypi- rk_live_ shpat_ sk- sk_live_ xoxb- "
+    "xoxp-".split()
+)
+
+# Words in or near a candidate, and parts of its path, that speak for or against it.
+PASSWORD_WORDS = frozenset("pass passwd password pwd".split())
+SECRET_WORDS = PASSWORD_WORDS.union(
+    "access api apikey auth authorization bearer credential key private secret token".split()
 )
 HARMLESS_WORDS = frozenset(
-    "checksum commit digest dummy etag example hash id integrity md placeholder public revision sample sha uuid".split()
+    "certificate checksum commit digest dummy etag example hash id integrity invoice md number order placeholder "
+    "public reference revision sample serial sha ssh tracking uuid".split()
+)
+PLACEHOLDER_WORDS = frozenset(
+    "change changeme dummy empty example false here hidden insert none null optional placeholder redacted replace "
+    "required sample string todo undefined your".split()
 )
 SECRET_PATHS = frozenset("conf config credentials deploy env pem prod production secrets settings".split())
 HARMLESS_PATHS = frozenset("doc docs example examples fixtures lock mock readme sample sum test tests".split())
@@ -47,6 +59,8 @@ HARMLESS_PATHS = frozenset("doc docs example examples fixtures lock mock readme
 _ANY_CANDIDATE = re.compile("|".join(CANDIDATES.values()), re.ASCII)
 _PLAIN_WORDS = re.compile(r"[A-Z]?[a-z/-]*|[A-Z/-]*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_IN_ADDRESS = re.compile(r"(?://|\w\.\w+/)\S*\Z|\w\.\Z")
+_AFTER_USER = re.compile(r"://[^\s:/@]+:\Z")
 _CLASSES = str.maketrans(string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
 _CONTEXT_CHARS, _SHORTEST_WORD, _LONGEST_WORD = 48, 3, 16
 
@@ -82,7 +96,7 @@ def features(value: str, before: str, after: str, path: str, dictionary: frozens
     """Describe a candidate by its length, characters, dictionary coverage, path and neighbouring words."""
     size, classes = len(value), value.translate(_CLASSES)
     steps = Counter(pairwise(classes))
-    path_words, left = set(_name_parts(path)), _name_parts(before)
+    own, path_words, left = _name_parts(value), set(_name_parts(path)), _name_parts(before)
     sides = left[-1:], left[-3:], _name_parts(after)[:2]
     return [
         size,
@@ -94,12 +108,19 @@ def features(value: str, before: str, after: str, path: str, dictionary: frozens
         (steps["a", "A"] + steps["A", "a"]) / size,
         sum(steps[letter, "0"] + steps["0", letter] for letter in "aA") / size,
         sum(abs(ord(first) - ord(second)) <= 1 for first, second in pairwise(value)) / size,
-        sum(_covered(part, dictionary) for part in _name_parts(value)) / size,
+        sum(_covered(part, dictionary) for part in own) / size,
+        sum(character in "_-./" for character in value),
+        size - len(value.rstrip(string.digits + "!#$%&*?@")),
+        *(sum(word in known for word in own) for known in (SECRET_WORDS, PLACEHOLDER_WORDS)),
+        value.startswith(KEY_PREFIXES),
         len(path_words & SECRET_PATHS),
         len(path_words & HARMLESS_PATHS),
         *(sum(word in known for word in side) for known in (SECRET_WORDS, HARMLESS_WORDS) for side in sides),
         before.rstrip("\"' \t>").endswith(("=", ":")),
+        before.endswith((" ", "\n")),
         after.startswith(('"', "'", "@")),
+        not PASSWORD_WORDS.isdisjoint(left[-1:]) or bool(_AFTER_USER.search(before)),
+        bool(_IN_ADDRESS.search(before)),
     ]
 
 
