@@ -28,12 +28,15 @@ SHARD_VECTORS, BLOCK_QUERIES, BEAM = 16_384, 4096, 256
 # Queries that walk a graph in step.
 _WALKERS = 128
 
+# Scores on unit vectors that differ by no more than this may be equal, or in reverse order, on the original vectors.
+_ROUNDING = 1e-12
+
 
 class VectorIndex(NamedTuple):
     """What a search needs.
 
     Attributes:
-        graph: A ``node`` per distinct vector, with its ``embedding``, ``cell``, ``shard`` and ``links``.
+        graph: A ``node`` per distinct vector, with its ``first_id``, ``embedding``, ``cell``, ``shard`` and ``links``.
         members: The ``node`` of each ``vec_id``.
         cells: Where the cells lie, and how many of them a query visits.
     """
@@ -48,7 +51,7 @@ def build_index(
 ) -> VectorIndex:
     """Index every ``vec_id`` and ``embedding``. Copies of a vector, known by their 64-bit hash, share one node."""
     rows = _usable(vectors).withColumn("node", F.xxhash64("embedding"))
-    distinct = materialise(rows.select("node", "embedding").distinct())
+    distinct = materialise(rows.groupBy("node", "embedding").agg(F.min("vec_id").alias("first_id")))
     cells = learn_cells(distinct, shard_vectors, routing)
 
     def place(embeddings: pa.Array) -> list:
@@ -59,7 +62,8 @@ def build_index(
     sizes = placed.groupBy("cell").count().withColumn("shards", F.ceil(F.col("count") / shard_vectors))
     dealt = {"shard": F.xxhash64("cell", F.pmod("node", "shards")), "shard_size": F.col("count") / F.col("shards")}
     nodes = materialise(placed.join(for_skewed_join(sizes), "cell").withColumns(dealt))
-    graph = nodes.select("node", "embedding", "cell", "shard").join(descend(nodes, descent), "node", "left")
+    links = descend(nodes, descent)
+    graph = nodes.select("node", "first_id", "embedding", "cell", "shard").join(links, "node", "left")
     return VectorIndex(materialise(graph), rows.select("node", "vec_id").distinct(), cells)
 
 
@@ -71,8 +75,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, beam: int = BEAM) ->
     best of them. A wider ``beam`` finds more and takes longer.
     """
 
-    def walk(vectors: np.ndarray, links: np.ndarray, asked: np.ndarray, count: int) -> np.ndarray:
-        return greedy_search(vectors, links, asked, min(max(beam, count), len(vectors)))[:, :count]
+    def walk(vectors: np.ndarray, links: np.ndarray, asked: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        return greedy_search(vectors, links, asked, min(max(beam, count), len(vectors)))
 
     # No cell is empty, so k + 1 of them hold enough candidates.
     return _nearest(index, queries, k, max(index.cells.probes, k + 1), walk)
@@ -84,8 +88,9 @@ def measure_recall(index: VectorIndex, queries: DataFrame, k: int, beam: int = B
     The truth comes from comparing the queries, block by block, with every vector, so give it a modest set of them.
     """
 
-    def compare(vectors: np.ndarray, links: np.ndarray, asked: np.ndarray, count: int) -> np.ndarray:
-        return np.argsort(-asked @ vectors.T, axis=1)[:, :count]
+    def compare(vectors: np.ndarray, links: np.ndarray, asked: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        nodes = np.argsort(-(scores := asked @ vectors.T), axis=1)
+        return nodes, np.take_along_axis(scores, nodes, axis=1)
 
     truth = _nearest(index, queries, k, len(index.cells.centres), compare)
     found = search(index, queries, k, beam).select("query_id", "vec_id", F.lit(True).alias("found"))
@@ -93,14 +98,16 @@ def measure_recall(index: VectorIndex, queries: DataFrame, k: int, beam: int = B
     return hits / total if total else 1.0
 
 
-def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """The best ``beam`` nodes that each query reaches, best first, by always expanding its best unexpanded one.
+def greedy_search(
+    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best ``beam`` nodes that each query reaches by always expanding its best unexpanded one, and their scores.
 
     Row ``i`` of ``links`` lists distinct nodes, padded with ``i``. There must be at least ``beam`` nodes.
     """
     rows = np.arange(len(queries))[:, None]
     entries = np.arange(beam) * len(vectors) // beam
-    nodes, scores = np.tile(entries, (len(queries), 1)), queries @ vectors[entries].T
+    nodes, scores = np.tile(entries, (len(queries), 1)), np.einsum("ij,kj->ik", queries, vectors[entries])
     waiting, seen = np.ones(nodes.shape, bool), np.zeros((len(queries), len(vectors)), bool)
     seen[:, entries] = True
     while waiting.any():
@@ -113,9 +120,13 @@ def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, b
         gains[fresh] = np.einsum("ij,ij->i", vectors[reached[fresh]], queries[np.nonzero(fresh)[0]])
 
         pools = np.hstack([nodes, reached]), np.hstack([scores, gains]), np.hstack([waiting, fresh])
-        stay = np.argsort(-pools[1], axis=1, kind="stable")[:, :beam]
+        stay = np.argsort(-pools[1], axis=1, kind="stable")
+        # Where the end of the beam falls between equal scores, the lower nodes stay.
+        tied = np.flatnonzero(np.diff(pools[1][rows, stay[:, beam - 1 : beam + 1]]) == 0)
+        stay[tied] = np.lexsort((pools[0][tied], -pools[1][tied]))
+        stay = stay[:, :beam]
         nodes, scores, waiting = (pool[rows, stay] for pool in pools)
-    return nodes
+    return nodes, scores
 
 
 def _nearest(index: VectorIndex, queries: DataFrame, k: int, probes: int, explore: Callable) -> DataFrame:
@@ -134,7 +145,7 @@ def _nearest(index: VectorIndex, queries: DataFrame, k: int, probes: int, explor
     copies = wanted.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def visit(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, 2 * (k + 1), explore)
+        return _search_shard(block, shard, k, explore)
 
     together = visits.groupBy("visited", "block").cogroup(copies.groupBy("shard", "block"))
     found = together.applyInArrow(visit, "query_id bigint, node bigint, score double")
@@ -148,25 +159,30 @@ def _nearest(index: VectorIndex, queries: DataFrame, k: int, probes: int, explor
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, count: int, explore: Callable) -> pa.Table:
+def _search_shard(block: pa.Table, shard: pa.Table, k: int, explore: Callable) -> pa.Table:
+    """Of the nodes that ``explore`` finds, all that could be among a query's ``k`` nearest rows, with exact scores."""
     found = [pa.schema({"query_id": pa.int64(), "node": pa.int64(), "score": pa.float64()}).empty_table()]
-    shard = shard.sort_by("node").combine_chunks()
+    shard = shard.sort_by([("first_id", "ascending"), ("node", "ascending")]).combine_chunks()
     ids, lists = shard.column("node").to_numpy(), shard.column("links").chunk(0)
     originals = matrix(shard.column("embedding").chunk(0))
     vectors = unit(originals)
+    # So many nodes stand for at least k ids besides the query's own, even if some ids have several vectors.
+    count = min(k + 1 + len(ids) - len(shard.column("first_id").unique()), len(ids))
 
     row, slot = unfold(lists.value_lengths().fill_null(0).to_numpy())
     links = np.tile(np.arange(len(ids))[:, None], slot.max(initial=0) + 1)
-    links[row, slot] = np.searchsorted(ids, lists.flatten().to_numpy())
+    by_id = np.argsort(ids)
+    links[row, slot] = by_id[np.searchsorted(ids[by_id], lists.flatten().to_numpy())]
 
     for start in range(0, len(block), _WALKERS):
         walkers = block.slice(start, _WALKERS)
         queries = matrix(walkers.column("query").combine_chunks())
-        nodes = explore(vectors, links, unit(queries), count)
-        near, query = originals[nodes], queries[:, None]
-        cosines = (near * query).sum(axis=2) / (np.linalg.norm(near, axis=2) * np.linalg.norm(query, axis=2))
-        query_ids = np.repeat(walkers.column("query_id").to_numpy(), nodes.shape[1])
-        found.append(pa.table({"query_id": query_ids, "node": ids[nodes.ravel()], "score": cosines.ravel()}))
+        nodes, scores = explore(vectors, links, unit(queries), count)
+        walker, place = np.nonzero(scores >= scores[:, [count - 1]] - _ROUNDING)
+        near, query = originals[nodes[walker, place]], queries[walker]
+        cosines = (near * query).sum(axis=1) / (np.linalg.norm(near, axis=1) * np.linalg.norm(query, axis=1))
+        query_ids = walkers.column("query_id").to_numpy()[walker]
+        found.append(pa.table({"query_id": query_ids, "node": ids[nodes[walker, place]], "score": cosines}))
     return pa.concat_tables(found)
 
 

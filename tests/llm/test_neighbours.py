@@ -62,3 +62,16 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     found = sorted(neighbours.search(neighbours.build_index(frame), frame, k=5).collect())
     assert found[:3] == [(1, 1, 2, 0.0), (1, 2, 3, 0.0), (1, 3, 4, -1.0)]
     assert [row.query_id for row in found] == sorted([1, 2, 3, 4] * 3)
+
+
+@pytest.mark.parametrize("beam", [neighbours.BEAM, 16])
+def test_ties_go_to_the_smallest_ids_however_many_there_are(spark, beam):
+    matrix = np.random.default_rng(4).normal(size=(200, 16)).astype(np.float32)
+    matrix[1:40] = matrix[0] * 2.0 ** np.arange(1, 40)[:, None]
+    # One id also has many vectors, all near that of row 50; they must not crowd out the other ids.
+    rows = [*enumerate(matrix.tolist()), *((51, (matrix[50] + shift / 1000).tolist()) for shift in range(1, 9))]
+    frame = spark.createDataFrame(rows, SCHEMAS["embeddings"]).coalesce(2)
+    index, queries = neighbours.build_index(frame), frame.where("vec_id IN (0, 50)")
+    found = [row.vec_id for row in sorted(neighbours.search(index, queries, k=5, beam=beam).collect())]
+    assert found == [1, 2, 3, 4, 5, *(other for other, _ in naive.nearest(dict(rows), [50], 5)[50])]
+    assert neighbours.measure_recall(index, queries, k=5, beam=beam) == 1
