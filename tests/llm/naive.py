@@ -115,6 +115,23 @@ def measures(text):
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def cleaned(docs, rules):
+    """For pairs of host and text: each text without its host's frequent lines, and whether it is kept."""
+
+    def normal(line):
+        return re.sub("[0-9]+", "0", " ".join(words(line)).lower())
+
+    distinct = {(host, text) for host, text in docs if words(text)}
+    sizes = Counter(host for host, _ in distinct)
+    counts = Counter((host, line) for host, text in distinct for line in set(map(normal, text.split("\n"))) - {""})
+    for host, text in docs:
+        limit = max(min(rules.max_line_share * sizes[host], rules.max_line_documents), rules.min_line_documents)
+        clean = text and "\n".join(line for line in text.split("\n") if counts[host, normal(line)] <= limit)
+        total, *_, repeated = measures(text)
+        is_depleted = 100 * (total - len(words(clean))) > rules.max_removed_percent * total
+        yield clean, total >= rules.min_words and 100 * repeated <= rules.max_repeat_percent * total and not is_depleted
+
+
 def targets(sizes, weights, budget, max_epochs):
     full = set()
     while True:

@@ -57,3 +57,12 @@ def test_held_out_documents_are_identified(spark, stored_tables):
     held_out = [row for row in rows if row.held_out]
     assert sum(row.lang_pred == row.lang for row in held_out) > 0.97 * len(held_out) > 100
     assert all(row.lang_pred == row.lang for row in held_out if not row.rejected)
+
+
+def test_a_batch_with_repeated_rows_agrees_with_compressing_each_text_alone(spark, dictionaries):
+    texts = [f"{spoken('aa', seed, seed)} {spoken('bb', seed, 30 - seed)}" for seed in range(1, 30)] * 2
+    rows = language.with_language(made_up.documents(spark, texts, [1] * len(texts)), dictionaries).collect()
+    for text, row in zip(texts, rows, strict=True):
+        sizes = [(*language._compressed_sizes([text.encode()], dictionaries[name], 6), name) for name in dictionaries]
+        (fewest, best), (runner_up, _), _ = sorted(sizes)
+        assert (row.best_language, row.margin) == (best, 1 - fewest / runner_up)
