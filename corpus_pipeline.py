@@ -15,7 +15,10 @@ from layerwatch.sources.storage import materialise, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out boilerplate lines and drop the documents that the quality rules reject, null and empty ones too."""
+    """Cut out boilerplate lines and drop the documents that the quality rules reject, null and empty ones too.
+
+    Repeated rows count as one document and share its fate. A document exactly at a limit is kept.
+    """
     judged = quality.with_quality(_text_and_source(docs))
     return _with_text(judged.where("kept"), docs, F.col("clean_text"))
 
@@ -32,14 +35,20 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row not at all, once or twice, so that the sources, null among them, meet their weights in words."""
+    """Take each row not at all, once or twice, so that the sources, null among them, meet their weights in words.
+
+    Repeated rows each count towards their source's size. Rows with the same id draw alike, so they are taken alike.
+    """
     mixture = mixing.Mixture()
     sized = materialise(docs.select("doc_id", "source", word_count("text").alias("size")))
     return mixing.mixed(docs, mixing.mix_plan(sized, mixture), mixture.budgets[0], mixture.seed)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's id, language and source with its ``token_ids`` and their number; a null text has none."""
+    """Give each row's id, language and source with its ``token_ids`` and their number; a null text has none.
+
+    Repeated rows are repeated. Of equally ranked merges the leftmost goes first.
+    """
     encoded = bpe.with_token_ids(docs, bpe.Tokenizer.load(), keep=["doc_id", "lang", "source"])
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
