@@ -1,7 +1,8 @@
 """Build nearest-neighbour graphs by NN-descent: a neighbour's neighbour is likely a neighbour (Dong et al., 2011).
 
 Every step is a join. Each node, as a *hub*, gathers the nodes it points to and those that point to it; these are
-compared with each other, and each keeps the best it has met. The first step gathers random groups instead.
+compared with each other, and each keeps the best it has met. The first step gathers random groups instead. Two
+members that both had their edge to the hub a step ago have met already, and are not offered to each other again.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ _LISTS = "node bigint, others array<bigint>, scores array<float>"
 # The first step deals the nodes this many times into groups of about this size.
 _RANDOM_DEALS, _RANDOM_GROUP = 3, 128
 
+_NO_FLOOR = -2
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -36,27 +39,34 @@ class Descent:
     settled_share: float = 0.1
 
 
+def pack_direction(vector: np.ndarray) -> bytes:
+    """A non-zero vector's direction at one byte per component, which is exact enough to choose links by."""
+    return np.rint(127 * (vector.astype(float) / np.abs(vector).max())).astype(np.int8).tobytes()
+
+
 def descend(nodes: DataFrame, descent: Descent = Descent()) -> DataFrame:
     """For each ``node``, its ``links``: its nearest neighbours and the nearest of the nodes that chose it.
 
-    ``nodes`` has ``node``, ``unit`` (the bytes of a unit vector of half-precision floats), ``shard`` and
-    ``shard_size``. Links stay within a shard. A node that met no other gets no row.
+    ``nodes`` has ``node``, ``direction`` (see :func:`pack_direction`), ``shard`` and ``shard_size``.
+    Links stay within a shard. A node that met no other gets no row.
     """
     groups = F.ceil(F.col("shard_size") / _RANDOM_GROUP)
     deals = [
         F.xxhash64("shard", F.lit(deal), F.pmod(F.xxhash64("node", F.lit(deal)), groups))
         for deal in range(_RANDOM_DEALS)
     ]
-    dealt = nodes.select(F.explode(F.array(*deals)).alias("hub"), "node", "unit", F.lit(-2.0).alias("floor"))
+    unknown = {"hub": F.explode(F.array(*deals)), "floor": F.lit(_NO_FLOOR).cast("float"), "is_new": F.lit(True)}
+    dealt = nodes.select("node", "direction", *(value.alias(name) for name, value in unknown.items()))
     graph = _keep_best(_introduce(dealt, descent.neighbours), descent.neighbours)
 
     for _ in range(descent.max_steps):
-        floor = F.coalesce(F.get("scores", descent.neighbours - 1), F.lit(-2.0))
-        members = nodes.join(graph, "node").select("node", "unit", floor.alias("floor"))
-        offers = _introduce(_neighbourhoods(graph, descent.neighbours).join(members, "node"), descent.neighbours)
+        floor = F.coalesce(F.get("scores", descent.neighbours - 1), F.lit(_NO_FLOOR).cast("float"))
+        members = nodes.join(graph, "node").select("node", "direction", floor.alias("floor"))
+        active = _neighbourhoods(graph, descent.neighbours).where("has_news").drop("has_news")
+        offers = _introduce(active.join(members, "node"), descent.neighbours)
         held = graph.select("node", "others", "scores", F.lit(False).alias("is_new"))
         graph = _keep_best(offers.unionByName(held), descent.neighbours)
-        replaced = graph.agg(F.sum("n_new") / F.sum(F.size("others"))).first()[0]
+        replaced = graph.agg(F.sum(F.size(F.array_remove("is_new", False))) / F.sum(F.size("others"))).first()[0]
         if not replaced or replaced < descent.settled_share:
             break
 
@@ -65,12 +75,17 @@ def descend(nodes: DataFrame, descent: Descent = Descent()) -> DataFrame:
 
 
 def _neighbourhoods(graph: DataFrame, neighbours: int) -> DataFrame:
-    """Each ``hub`` with its neighbours, and with the nearest of the nodes that have it as theirs."""
-    edges = graph.select("node", F.inline(F.arrays_zip("others", "scores")))
-    forward = edges.select(F.col("node").alias("hub"), F.col("others").alias("node"), F.lit(2.0).alias("priority"))
-    both = forward.union(edges.select("others", "node", "scores"))
-    rank = F.row_number().over(Window.partitionBy("hub").orderBy(F.desc("priority"), "node"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= 2 * neighbours).select("hub", "node").distinct()
+    """Each ``hub`` with its neighbours, and with the nearest of the nodes that have it as theirs.
+
+    ``is_new`` says whether the last step brought a member's edge, and ``has_news`` whether it did so for any member.
+    """
+    edges = graph.select("node", F.inline(F.arrays_zip("others", "scores", "is_new")))
+    forward = edges.selectExpr("node AS hub", "others AS node", "2.0F AS priority", "is_new")
+    both = forward.union(edges.select("others", "node", "scores", "is_new"))
+    hub = Window.partitionBy("hub")
+    nearest = both.withColumn("rank", F.row_number().over(hub.orderBy(F.desc("priority"), "node")))
+    members = nearest.where(F.col("rank") <= 2 * neighbours).groupBy("hub", "node").agg(F.max("is_new").alias("is_new"))
+    return members.withColumn("has_news", F.max("is_new").over(hub))
 
 
 def _introduce(members: DataFrame, neighbours: int) -> DataFrame:
@@ -78,13 +93,14 @@ def _introduce(members: DataFrame, neighbours: int) -> DataFrame:
 
     def compare(chunk: pa.RecordBatch, bounds: np.ndarray) -> list:
         nodes, floors = chunk.column("node").to_numpy(), chunk.column("floor").to_numpy()
-        units, offers = chunk.column("unit").to_pylist(), []
+        directions, is_new, offers = chunk.column("direction").to_pylist(), np.asarray(chunk.column("is_new")), []
         for start, stop in pairwise(bounds.tolist()):
-            # Products of half-precision numbers add up exactly in double precision, so reruns agree.
-            vectors = np.frombuffer(b"".join(units[start:stop]), np.float16).reshape(stop - start, -1).astype(float)
-            scores = (vectors @ vectors.T).astype(np.float32)
+            # Products of small integers add up exactly in double precision, so reruns agree.
+            vectors = np.frombuffer(b"".join(directions[start:stop]), np.int8).reshape(stop - start, -1).astype(float)
+            products = vectors @ vectors.T
+            scores = (products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))).astype(np.float32)
             np.fill_diagonal(scores, -np.inf)
-            wanted = scores > floors[start:stop, None]
+            wanted = (scores > floors[start:stop, None]) & (is_new[start:stop, None] | is_new[start:stop])
             if stop - start > 2 * neighbours:
                 wanted &= scores >= np.partition(scores, -neighbours)[:, [-neighbours]]
             row, column = np.nonzero(wanted)
@@ -97,7 +113,7 @@ def _introduce(members: DataFrame, neighbours: int) -> DataFrame:
 
 
 def _keep_best(offers: DataFrame, neighbours: int) -> DataFrame:
-    """Merge each node's lists into its best distinct neighbours, best first, and count the new ones."""
+    """Merge each node's lists into its best distinct neighbours, best first, and mark the new ones."""
 
     def merge(chunk: pa.RecordBatch, bounds: np.ndarray) -> list:
         row = chunk.column("others").value_parent_indices().to_numpy()
@@ -107,9 +123,9 @@ def _keep_best(offers: DataFrame, neighbours: int) -> DataFrame:
         distinct = order[run_bounds(node[order], other[order])[:-1]]
         best = distinct[unfold(np.diff(run_bounds(node[distinct])))[1] < neighbours]
         offsets = run_bounds(node[best])
-        return [*_lists(node[best], other[best], score[best], offsets), np.add.reduceat(is_new[best], offsets[:-1])]
+        return [*_lists(node[best], other[best], score[best], offsets), pa.ListArray.from_arrays(offsets, is_new[best])]
 
-    return materialise(map_groups(offers, ["node"], merge, f"{_LISTS}, n_new int"))
+    return materialise(map_groups(offers, ["node"], merge, f"{_LISTS}, is_new array<boolean>"))
 
 
 def _lists(node: np.ndarray, other: np.ndarray, score: np.ndarray, offsets: np.ndarray) -> list:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.llm.batches import extend, unfold
 from layerwatch.llm.cells import Cells, Routing, learn_cells, matrix, unit
-from layerwatch.llm.neighbour_graph import Descent, descend
+from layerwatch.llm.neighbour_graph import Descent, descend, pack_direction
 from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.sources.storage import materialise
 
@@ -55,10 +55,10 @@ def build_index(
     cells = learn_cells(distinct, shard_vectors, routing)
 
     def place(embeddings: pa.Array) -> list:
-        packed = [unit(vector).astype(np.float16).tobytes() for vector in embeddings.to_numpy(zero_copy_only=False)]
+        packed = list(map(pack_direction, embeddings.to_numpy(zero_copy_only=False)))
         return [packed, np.concatenate(cells.nearest(embeddings, 1))]
 
-    placed = materialise(extend(distinct, [F.col("embedding")], place, "unit binary, cell bigint"))
+    placed = materialise(extend(distinct, [F.col("embedding")], place, "direction binary, cell bigint"))
     sizes = placed.groupBy("cell").count().withColumn("shards", F.ceil(F.col("count") / shard_vectors))
     dealt = {"shard": F.xxhash64("cell", F.pmod("node", "shards")), "shard_size": F.col("count") / F.col("shards")}
     nodes = materialise(placed.join(for_skewed_join(sizes), "cell").withColumns(dealt))
