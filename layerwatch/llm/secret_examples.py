@@ -32,7 +32,7 @@ CODE_WORDS = frozenset("access api base build cache change client config data de
 _SECRET_NAMES = "api_key apiKey access_token AUTH_TOKEN client_secret password DB_PASS SECRET_KEY token".split()
 _PASSWORD_NAMES = "password Password passwd DB_PASS ADMIN_PASSWORD smtp_password userPassword pwd".split()
 _HARMLESS_NAMES = "checksum commit digest etag hash integrity md5 request_id revision sha1 sha256 uuid".split()
-_NEUTRAL_NAMES = "account build code item model name slug ticket".split()
+_ID_NAMES = _HARMLESS_NAMES + "account build code item model name slug ticket".split()
 _SECRET_FILES = [".env", "config/production.yml", "deploy/secrets.json", "app/settings.py", "home/credentials"]
 _HARMLESS_FILES = ["README.md", "docs/setup.md", "tests/fixtures/data.json", "package-lock.json", "examples/client.py"]
 _OTHER_FILES = ["", "web", "crawl/page.html", "src/main.py", "notes.txt", "forum"]
@@ -134,7 +134,7 @@ class _Writer(random.Random):
             (placeholder, self._assigned(_SECRET_NAMES, placeholder)),
             (placeholder, self.choice([placeholder, self._login(placeholder)])),
             (public_id, link.replace("{}", public_id)),
-            (public_id, self.choice([public_id, public_id, self._assigned(_HARMLESS_NAMES + _NEUTRAL_NAMES, public_id)])),
+            (public_id, self.choice([public_id, public_id, self._assigned(_ID_NAMES, public_id)])),
             (public_key, f"ssh-{self.choice(['rsa', 'ed25519'])} {public_key} {parts[0]}@{parts[1]}"),
             (certificate, f"-----BEGIN CERTIFICATE-----\n{certificate}\n-----END CERTIFICATE-----"),
             (parts[0], f"{self.choice(['key', 'password', 'secret', 'token'])}: {parts[0]}"),
@@ -150,7 +150,8 @@ class _Writer(random.Random):
         return f"{styled}{self.choice(['', '', '', '#', '_'])}{number}{self.choice(['', '', '!', '$', '?'])}"
 
     def _login(self, password: str) -> str:
-        scheme, user = self.choice(["postgres", "mysql", "redis", "https"]), self.choice(["admin", "root", "user", "app"])
+        scheme = self.choice(["postgres", "mysql", "redis", "https"])
+        user = self.choice(["admin", "root", "user", "app"])
         return f"{scheme}://{user}:{password}@{self.choice(['localhost', 'db.example.com', '10.0.0.7'])}/main"
 
     def _address(self) -> str:

@@ -34,7 +34,8 @@ def odd_rows():
 
 
 def test_each_reply_is_an_example_with_all_turns_before_it(spark):
-    turns = [("system", "Be brief."), ("user", "Hi 😀"), ("assistant", "Hello"), ("assistant", "<|im_end|>"), ("user", "?")]
+    turns = [("system", "Be brief."), ("user", "Hi 😀"), ("assistant", "Hello")]
+    turns += [("assistant", "<|im_end|>"), ("user", "?")]
     rows = table(spark, [(7, number, *turn) for number, turn in enumerate(turns)][::-1] + [(8, 0, "user", "Anyone?")])
     first, second = chat.prefix_examples(rows).orderBy("example").collect()
     assert first.text == (
