@@ -34,7 +34,8 @@ class ResultStore:
         near = [F.col("query_no").cast("int"), F.col("bench_id"), floor_div(F.col("batch_id"), _BUCKET_BATCHES)]
         self._spark = spark
         self._answers = KeyedTable(spark, f"{path}/answers", schema, RESULT_KEY, ["post_id"], near)
-        self._receipts = KeyedTable(spark, f"{path}/receipts", f"{schema}, valid boolean", ["post_id"], ["post_id"], near)
+        receipt = f"{schema}, valid boolean"
+        self._receipts = KeyedTable(spark, f"{path}/receipts", receipt, ["post_id"], ["post_id"], near)
 
     def merge(self, posts: DataFrame) -> None:
         """Take in a load of posts. Loads may overlap, repeat and come in any order."""

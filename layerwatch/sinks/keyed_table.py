@@ -82,12 +82,12 @@ class KeyedTable:
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or only those of the buckets in which the rows of ``near`` would lie."""
         layout = self._layout()
-        return self._read(layout, self._tally(near, layout) if near else layout.parts)
+        return self._read(layout, layout.parts if near is None else self._tally(near, layout))
 
     def changes(self, near: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, with the rows replaced since the last compaction too. Reading them needs no shuffle."""
         layout = self._layout()
-        return self._scan(layout, self._tally(near, layout) if near else layout.parts)
+        return self._scan(layout, layout.parts if near is None else self._tally(near, layout))
 
     def compact(self) -> None:
         """Rewrite the current rows; the folders written before are no longer read and may be archived."""

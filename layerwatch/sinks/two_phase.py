@@ -72,6 +72,8 @@ class TwoPhaseWriter(DataSourceStreamArrowWriter):
     def commit(self, messages: list[Attempt], batchId: int) -> None:
         """Publish the files of the successful attempts, or those of an earlier try that got as far as its manifest."""
         folder, manifest = self._folder, f"{MANIFESTS}/{batchId}.json"
+        if batchId > last_committed(folder) + 1:
+            raise ValueError(f"the checkpoint is at micro-batch {batchId}, but the output lacks earlier ones")
         if folder.size(manifest) is None:
             folder.write_json(manifest, {name: file for attempt in messages for name, file in attempt.staged.items()})
         recover(folder)

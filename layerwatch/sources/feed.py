@@ -73,7 +73,8 @@ class Feed:
     """Rows that are staged in a folder and reach a running stream burst by burst.
 
     One Spark job writes a folder per burst. A delivery is a single rename, whatever the number of files, so a stream
-    sees bursts whole and in their order without regard to file times. The folders alone say how far the feed has got.
+    sees bursts whole and in their order without regard to file times. The folders alone say how far the feed has got,
+    so a folder that already holds a feed goes on with that one.
 
     Args:
         unpack: Turns the delivered rows into those that the stream shall have.

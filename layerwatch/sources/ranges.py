@@ -101,7 +101,8 @@ def _manifest(table: DataFrame, order: str, cuts: Sequence[int]) -> DataFrame:
     )
     overlapped = F.explode(F.sequence(_range_of(F.col("low"), cuts), _range_of(F.col("high"), cuts)))
     ends = F.lit(list(cuts)).cast("array<bigint>")
-    bounds = {"low": F.greatest("low", F.get(ends, F.col(_RANGE) - 1) + 1), "high": F.least("high", F.get(ends, _RANGE))}
+    after, through = F.get(ends, F.col(_RANGE) - 1), F.get(ends, _RANGE)
+    bounds = {"low": F.greatest("low", after + 1), "high": F.least("high", through)}
     return splits.withColumn(_RANGE, overlapped).withColumns(bounds).select(*_PIECE, _RANGE)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.functions.numbers import MICROS_PER_SECOND, floor_div
 from layerwatch.operators.arrow import bundle
+from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.operators.sequences import first_per_key
 from layerwatch.operators.windows import PREDECESSORS
 from layerwatch.settings import DEFECT_QUERY
@@ -65,7 +66,8 @@ def close_runs(job: StreamJob, posts: DataFrame, dispatched: DataFrame, span: in
     """
     place = {"block": floor_div(F.col("batch_id"), span), "slot": F.pmod("batch_id", F.lit(span))}
     at = F.coalesce(F.unix_micros("received_at"), F.lit(_BEFORE_ALL)).alias("at")
-    answers = posts.where(F.col("query_no") == DEFECT_QUERY).withColumns(place).select("bench_id", *place, "post_id", at)
+    answers = posts.where(F.col("query_no") == DEFECT_QUERY).withColumns(place)
+    answers = answers.select("bench_id", *place, "post_id", at)
     events = bundle(answers, ["bench_id", "block"], "post_id", "post_id").withColumn("is_schedule", F.lit(False))
     events = events.unionByName(_schedule(job, dispatched.withColumns(place)), allowMissingColumns=True).fillna(0)
 
@@ -158,10 +160,12 @@ def _figures(best: np.ndarray) -> Figures:
 def _schedule(job: StreamJob, dispatched: DataFrame) -> DataFrame:
     """A stream whose first micro-batch has one row per block: its slots, their times, and what its run expects."""
     batches = dispatched.groupBy("bench_id", "block", "slot").agg(F.unix_micros(F.min("sent_at")).alias("at"))
-    blocks = batches.groupBy("bench_id", "block").agg(F.sort_array(F.collect_list(F.struct("slot", "at"))).alias("sent"))
+    by_slot = F.sort_array(F.collect_list(F.struct("slot", "at")))
+    blocks = batches.groupBy("bench_id", "block").agg(by_slot.alias("sent"))
     spare = F.least(PREDECESSORS * F.count_distinct("print_id", "tile_id"), F.count_distinct("batch_id"))
-    runs = dispatched.groupBy("bench_id").agg((F.count_distinct("batch_id") - spare).alias("expected"), spare.alias("spare"))
-    rows = blocks.join(runs, "bench_id").select(
+    expected = F.count_distinct("batch_id") - spare
+    runs = dispatched.groupBy("bench_id").agg(expected.alias("expected"), spare.alias("spare"))
+    rows = blocks.join(for_skewed_join(runs), "bench_id").select(
         "bench_id", "block", "sent.slot", "sent.at", "expected", "spare", F.lit(True).alias("is_schedule")
     )
     versions = Versions(job.spark, f"{job.output}/schedule")

@@ -61,8 +61,8 @@ def collect_results(
     lines = heard.withColumn("kind", by_channel(channels, line_verdict))
     lines = lines.withColumn("place", F.when(F.col("kind") == "ok", seq_id() - first_seq_id))
     appends = _appends(lines.where(F.col("place") >= 0)).withColumn("kind", F.lit(_APPEND))
-    journal = lines.select(*_SEQUENCE, "line_id", "line", "kind", "place").unionByName(appends, allowMissingColumns=True)
-    job.write_table(JOURNAL, journal, counters=_counters(channels))
+    journal = lines.select(*_SEQUENCE, "line_id", "line", "kind", "place")
+    job.write_table(JOURNAL, journal.unionByName(appends, allowMissingColumns=True), counters=_counters(channels))
 
     # Run ids may hold anything, so their folders get a harmless name, which a hash keeps distinct.
     readable = F.substring(F.regexp_replace("bench_id", "[^A-Za-z0-9-]", "_"), 1, 64)

@@ -4,8 +4,9 @@ import math
 import posixpath
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import partial
+from itertools import chain
 from threading import Event
 
 import pyarrow as pa
@@ -128,13 +129,12 @@ class StreamJob:
         """
 
         def write_parquet(attempt: Attempt, batches: Iterator[pa.RecordBatch]) -> None:
-            with ExitStack() as open_files:
-                writer = None
-                for batch in map(partial(also, attempt), batches) if also else batches:
-                    if not writer:
-                        file = attempt.open(f"batch={attempt.batch}/{attempt.part_name('.parquet')}")
-                        writer = open_files.enter_context(pq.ParquetWriter(open_files.enter_context(file), batch.schema))
-                    writer.write_batch(batch)
+            logged = map(partial(also, attempt), batches) if also else batches
+            if (first := next(logged, None)) is not None:
+                file = attempt.open(f"batch={attempt.batch}/{attempt.part_name('.parquet')}")
+                with file, pq.ParquetWriter(file, first.schema) as writer:
+                    for batch in chain([first], logged):
+                        writer.write_batch(batch)
 
         self._schemas[name] = rows.schema
         self.write_files(name, self._observed(name, rows, counters) if counters else rows, write_parquet)

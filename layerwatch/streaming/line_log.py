@@ -84,8 +84,9 @@ def shelved_lines(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator
 
 def _committed_results(job: StreamJob, schema: StructType | str) -> DataFrame:
     last = job.last_batch(ANSWERS)
-    stored = job.spark.read.text(_subfolder(job, f"shelf={RESULTS}"), lineSep="\n").withColumn("batch", _batch_of_file())
-    return stored.where(F.col("batch") <= last).withColumn("row", F.from_json("value", schema)).select("row.*", "batch")
+    stored = job.spark.read.text(_subfolder(job, f"shelf={RESULTS}"), lineSep="\n")
+    committed = stored.withColumn("batch", _batch_of_file()).where(F.col("batch") <= last)
+    return committed.withColumn("row", F.from_json("value", schema)).select("row.*", "batch")
 
 
 def _subfolder(job: StreamJob, name: str) -> str:

@@ -111,7 +111,7 @@ class PrintDetector:
     def _hand_over(self, parallelism: int) -> str:
         """Begin a generation where the old one's output ends, and return its checkpoint."""
         checkpoint, marks = self._generations.next_folder(), []
-        if held := self.held_images():
+        if (held := self.held_images()) is not None:
             held.write.parquet(f"{checkpoint}/{_HELD}")
             last = self.results().groupBy("partition").agg(F.max(F.struct("message_id", IS_END)).alias("last"))
             marks = last.select("partition", "last.*").collect()

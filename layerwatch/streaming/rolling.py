@@ -185,4 +185,5 @@ def _write_files(spooled: DataFrame, due: Mapping[str, range], folder: SharedFol
     lines = spooled.where(F.col("channel").isin(list(due))).select(*block, "line_id", F.col("line").cast("binary"))
     placed = lines.join(segments, block).where(F.col("line_id").between(F.col("from_line_id"), F.col("last_line_id")))
     ordered = placed.repartition("channel", "file_no").sortWithinPartitions("channel", "file_no", "batch", "line_id")
-    ordered.select("channel", "file_no", "line").mapInArrow(write, "nothing int").collect()
+    written = ordered.select("channel", "file_no", "line").mapInArrow(write, "nothing int")
+    written.write.save(format="noop", mode="append")

@@ -170,7 +170,7 @@ def stream_predecessors(
         resolved.append(blocks.applyInArrow(inner_rows, schema))
         pending = blocks.applyInArrow(end_rows, pending.schema.toNullable())
 
-    if held:
+    if held is not None:
         pending = pending.unionByName(held, allowMissingColumns=True).fillna(0).fillna(False)
     state = f"latest array<{stream.select(*carried).schema.simpleString()}>"
     heads = fold_by_key(pending, keys, join_ends, state, output=StructType(schema.fields[len(keys) :]).toDDL())

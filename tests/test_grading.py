@@ -44,7 +44,8 @@ def plain_grades(data_dir):
             )
     shares = {"precision": "reported", "recall": "expected"}
     return [
-        {"bench_id": name, **sums} | {share: sums["matched"] / sums[of] if sums[of] else None for share, of in shares.items()}
+        {"bench_id": name, **sums}
+        | {share: sums["matched"] / sums[of] if sums[of] else None for share, of in shares.items()}
         for name, sums in grades.items()
     ]
 
@@ -78,10 +79,11 @@ def test_revised_invalid_and_foreign_posts_are_graded_by_the_rules(spark, tmp_pa
 
     keys = ({"bench_id": rng.choice([*engines, "unknown"]), "batch_id": rng.randrange(25)} for _ in range(500))
     posts = [{**key, "post_id": n, "query_no": rng.choice([0, 0, 1]), "body": body()} for n, key in enumerate(keys)]
-    empty = {"print_id": "q", "tile_id": 0, "saturated": 0, "centroids": []}
-    posts += [{"post_id": -n, "bench_id": run, "query_no": 0, "batch_id": 99, "body": empty} for n, run in enumerate("ae", 1)]
+    empty = {"query_no": 0, "batch_id": 99, "body": {"print_id": "q", "tile_id": 0, "saturated": 0, "centroids": []}}
+    posts += [{"post_id": -n, "bench_id": run, **empty} for n, run in enumerate("ae", 1)]
     runs = [{"bench_id": name, "engine": engine} for name, engine in engines.items()]
     data_dir = made_up.write_tables(tmp_path, result_posts=posts[::-1], bench_runs=runs)
     found = rows_of(run_grading_report(spark, data_dir))
     assert_same_rows(found, plain_grades(data_dir), "bench_id")
-    assert {row["bench_id"]: row["recall"] is None for row in found} == dict.fromkeys([*"Acd", "unknown"], False) | {"e": True}
+    assert {row["bench_id"] for row in found} == {*"Acde", "unknown"}
+    assert [row["bench_id"] for row in found if row["recall"] is None] == ["e"]

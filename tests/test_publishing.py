@@ -48,6 +48,8 @@ def test_only_the_first_commit_counts_even_if_it_broke_off(spark, tmp_path, monk
     assert visible() == (0, [b"first"] * 2)
     writer.commit([attempt(1, b"next")], 1)
     writer.commit([attempt(1, b"repeated")], 1)
+    with pytest.raises(ValueError, match="lacks earlier ones"):
+        writer.commit([attempt(3, b"from another checkpoint")], 3)
     assert visible() == (1, [b"next"] * 2)
 
 

@@ -1,6 +1,7 @@
 """Rolling files against writing one line after the other."""
 
 import random
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -59,7 +60,7 @@ def test_files_are_cut_alike_whatever_the_blocks_and_micro_batches(rng, count, s
 
 def test_files_hold_their_lines_verbatim_and_closed_ones_never_change(new_feed, new_job, made_up_dir):
     rows = sorted(stored_rows(made_up_dir, "channel_messages"), key=lambda row: row["line_id"])
-    micros = {row["line_id"]: (row["received_at"] - made_up.START) // (made_up.at(1e-6) - made_up.START) for row in rows}
+    micros = {row["line_id"]: (row["received_at"] - made_up.START) // timedelta.resolution for row in rows}
     policy, feed, closed = Rolling(3, 2, max_file_bytes=9000), new_feed("channel_messages", 4), {}
     build = partial(rolling.roll_channels, rolling=policy, span=2000)
     for _ in range(2):
@@ -79,7 +80,8 @@ def test_files_hold_their_lines_verbatim_and_closed_ones_never_change(new_feed,
     expected = []
     for channel in CHANNELS:
         heard = [row for row in rows if (row["msg_type"], row["channel"]) == ("message", channel.name)]
-        lines = [(r["line_id"], micros[r["line_id"]], f"{r['line']}\n".encode()) for r in heard if r["line"] is not None]
+        texts = {row["line_id"]: row["line"] for row in heard if row["line"] is not None}
+        lines = [(line_id, micros[line_id], f"{text}\n".encode()) for line_id, text in texts.items()]
         files = plain_files(lines, policy)
         contents = [b"".join(data for *_, data in own) for _, own, _ in files]
         assert [file.read_bytes() for file in part_files(f"{job.output}/files/{channel.name}")] == contents
