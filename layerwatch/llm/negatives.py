@@ -7,7 +7,6 @@ and searches it for one block of anchors. The result is exact. How much the boxe
 the work if the vectors cluster, and next to none if they are spread evenly over many dimensions.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerwatch.functions.numbers import floor_div
 from layerwatch.llm import rtree
 from layerwatch.llm.batches import unfold
-from layerwatch.operators.sequences import first_per_key
+from layerwatch.operators.sequences import first_per_key, with_position
 from layerwatch.sources.storage import materialise
 
 SLAB_VECTORS, BLOCK_ANCHORS = 16_384, 4096
@@ -63,9 +63,10 @@ def hard_negatives(
     only the one with the least label and vector is used.
     """
     rows = materialise(first_per_key(_on_grid(vectors, mining.scale), ["vec_id"], "label", "point"))
-    wanted = max(math.ceil(rows.count() / slab_vectors), 1)
-    ranges = rows.repartitionByRange(wanted, "label", F.get("point", 0), "vec_id")
-    slabs = materialise(ranges.withColumn("slab", F.spark_partition_id()))
+    order = rows.select("label", F.get("point", 0).alias("first"), "vec_id")
+    places = with_position(order, order.columns, "position")
+    slab = floor_div(F.col("position") - 1, slab_vectors).alias("slab")
+    slabs = materialise(rows.join(places.select("vec_id", slab).hint("shuffle_hash"), "vec_id"))
     contents = materialise(slabs.select("label", "slab").distinct())
     asking = rows.join(anchors.select("vec_id"), "vec_id", "semi").withColumnRenamed("vec_id", "anchor_id")
 
@@ -111,7 +112,8 @@ def _best(slabs: DataFrame, calls: DataFrame, k: int, same_label: bool) -> DataF
     """Run the ``searches`` of anchors in the slabs that they call on, and rank the ``k`` best rows of each search."""
     # A slab that many anchors call on is copied as often as it takes to keep their blocks small.
     loads = materialise(calls.groupBy("slab").agg(F.ceil(F.count("*") / BLOCK_ANCHORS).alias("blocks")))
-    dealt = {"visited": F.col("slab"), "block": F.pmod(F.xxhash64("anchor_id"), "blocks")}
+    # The two sides of a cogroup meet only if their keys have the same types.
+    dealt = {"visited": F.col("slab").cast("long"), "block": F.pmod(F.xxhash64("anchor_id"), "blocks")}
     visits = calls.join(loads, "slab").withColumns(dealt).select(*dealt, "anchor_id", "label", "point", "searches")
     copies = slabs.join(loads, "slab").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
@@ -125,7 +127,7 @@ def _best(slabs: DataFrame, calls: DataFrame, k: int, same_label: bool) -> DataF
 
 
 def _search_slab(block: pa.Table, slab: pa.Table, k: int, same_label: bool) -> pa.Table:
-    if not len(block) or not len(slab):
+    if not len(block):
         return pa.schema(dict.fromkeys(_HITS, pa.int64())).empty_table()
     points = _padded(pa.chunked_array(slab["point"].chunks + block["point"].cast(slab["point"].type).chunks))
     root = rtree.pack(rtree.Vectors(slab["vec_id"].to_numpy(), slab["label"].to_numpy(), points[: len(slab)]))

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from layerwatch.llm import negatives, rtree
 from layerwatch.llm.tables import LABELLED_EMBEDDINGS
+from layerwatch.session import session_defaults
 from tests.llm import made_up, naive
 
 
@@ -63,7 +64,8 @@ def test_slabs_and_blocks_change_nothing_with_a_large_label_and_many_copies(spar
     matrix[::3] = matrix[0]
     rows = list(zip(range(-700, 800), matrix.tolist(), np.maximum(rng.integers(-150, 300, 1500), 0).tolist()))
     expected = naive.hard_negatives(rows, range(-700, 800, 25))
-    assert len(expected) > 400 and mined(spark, rows, "vec_id % 25 = 0", slab_vectors=300) == expected
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert len(expected) > 400 and mined(spark, rows, "vec_id % 25 = 0", slab_vectors=300) == expected
 
 
 def test_windows_include_their_ends_and_odd_rows_take_no_part(spark):
