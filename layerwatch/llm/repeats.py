@@ -38,6 +38,7 @@ _PLACE = [*DOCUMENT_KEY, "start"]
 _FIRST_DOCUMENT = [f"first_{name}" for name in DOCUMENT_KEY]
 _FIRST_PLACE = [*_FIRST_DOCUMENT, "first_start"]
 _STRING = ["anchor", "content", "size"]
+_SEGMENT = [*_PLACE, *_STRING, "surplus"]
 
 # Segments are cut from this many bytes at a time, which keeps the hashes in the processor's cache.
 _CUT_BYTES = 1 << 16
@@ -100,7 +101,7 @@ def _occurrences(docs: DataFrame, min_length: int, part_strings: int, every_memb
     if min_length < 16:
         raise ValueError("repeats must be at least 16 bytes long")
     texts = _texts(docs).where(F.length("data") >= min_length)
-    copies = materialise(_segments_with_shared_anchor(texts, min_length))
+    copies = materialise(_segments_with_shared_anchor(texts, min_length, fold_runs=not every_member))
     strings = _fetch(texts, materialise(_wanted_strings(copies, part_strings)), min_length)
 
     def scan(chunk: pa.RecordBatch, bounds: np.ndarray) -> list:
@@ -110,15 +111,18 @@ def _occurrences(docs: DataFrame, min_length: int, part_strings: int, every_memb
     columns += "first_no_id boolean, first_doc bigint, first_version bigint, first_start int"
     strings = strings.repartition("anchor", "part").distinct()
     members = materialise(map_groups(strings, ["anchor", "part"], scan, columns, chunk_rows=1024))
-    placed = copies.join(members, _STRING).withColumn("start", F.col("start") + F.col("offset"))
+    # A segment that stands for the rest of a run repeats the one before it whole, and so does all that it stands for.
+    length = F.col("length") + F.when(F.col("length") == F.col("size"), F.col("surplus")).otherwise(0)
+    placed = copies.join(members, _STRING).withColumns({"start": F.col("start") + F.col("offset"), "length": length})
     return placed.select(*_PLACE, "length", *_FIRST_PLACE)
 
 
-def _segments_with_shared_anchor(texts: DataFrame, min_length: int) -> DataFrame:
+def _segments_with_shared_anchor(texts: DataFrame, min_length: int, fold_runs: bool) -> DataFrame:
     def cut_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
-        found = segments.cut(piece.column("data").to_pylist(), min_length)
+        found = segments.cut(piece.column("data").to_pylist(), min_length, fold_runs)
         numbers = [found.start.astype(np.int32), found.anchor, found.content, found.size.astype(np.int32)]
-        return pa.record_batch(piece.select(DOCUMENT_KEY).take(found.text).columns + numbers, _PLACE + _STRING)
+        columns = [*piece.select(DOCUMENT_KEY).take(found.text).columns, *numbers, found.surplus.astype(np.int32)]
+        return pa.record_batch(columns, _SEGMENT)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -131,9 +135,9 @@ def _segments_with_shared_anchor(texts: DataFrame, min_length: int) -> DataFrame
     # An anchor that recurs within a batch is known to be shared. One of its segments goes on to tell the other
     # batches so, and the rest are salted, which keeps a very common anchor from piling up in one task.
     columns = "no_id boolean, doc bigint, version bigint, start int, anchor bigint, content bigint, size int"
-    found = texts.mapInArrow(cut, f"{columns}, salt int, shared boolean")
+    found = texts.mapInArrow(cut, f"{columns}, surplus int, salt int, shared boolean")
     met = found.withColumn("met", F.count("*").over(Window.partitionBy("anchor", "salt")))
-    return met.where(F.col("shared") | (F.col("met") > 1)).select(*_PLACE, *_STRING)
+    return met.where(F.col("shared") | (F.col("met") > 1)).select(*_SEGMENT)
 
 
 def _wanted_strings(copies: DataFrame, part_strings: int) -> DataFrame:

@@ -2,6 +2,9 @@
 
 The anchor of a window is its minimiser: of all its short substrings, the one with the lowest hash. That depends on
 the window's bytes alone. Successive windows mostly share their anchor, and together they form one segment.
+
+In a run of a short period, every period starts another segment, and all are alike. They can be folded into two: the
+first, and a second that stands for all the rest.
 """
 
 from collections.abc import Sequence
@@ -17,16 +20,20 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 class Segments(NamedTuple):
-    """For each segment: which text it is in, its byte range there, and hashes of its anchor and of its content."""
+    """For each segment: which text it is in, its byte range there, and hashes of its anchor and of its content.
+
+    ``surplus`` is how many bytes further the last of the equal segments ends that were folded into it.
+    """
 
     text: np.ndarray
     start: np.ndarray
     size: np.ndarray
     anchor: np.ndarray
     content: np.ndarray
+    surplus: np.ndarray
 
 
-def cut(texts: Sequence[bytes], window: int) -> Segments:
+def cut(texts: Sequence[bytes], window: int, fold_runs: bool = False) -> Segments:
     """The segments of texts that have at least ``window`` bytes each. Every window is in exactly one segment."""
     data = b"".join(texts)
     offsets = np.cumsum([0, *map(len, texts)])
@@ -42,9 +49,28 @@ def cut(texts: Sequence[bytes], window: int) -> Segments:
     inside = ends - starts >= window
     text, starts, ends = text[inside], starts[inside], ends[inside]
 
+    anchors, reach = hashes[lowest[starts] & _LOW_HALF].view(np.int64), ends
+    if fold_runs:
+        is_copy = _equals_previous(np.frombuffer(data, np.uint8), text, starts, ends, anchors)
+        kept = np.flatnonzero(~(is_copy & np.roll(is_copy, 1)))
+        reach = ends[np.r_[kept[1:], len(ends)] - 1]
+        text, starts, ends, anchors = text[kept], starts[kept], ends[kept], anchors[kept]
+
     contents = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-    anchors = hashes[lowest[starts] & _LOW_HALF].view(np.int64)
-    return Segments(text, starts - offsets[text], ends - starts, anchors, np.array(contents, np.uint64).view(np.int64))
+    contents = np.array(contents, np.uint64).view(np.int64)
+    return Segments(text, starts - offsets[text], ends - starts, anchors, contents, reach - ends)
+
+
+def _equals_previous(
+    data: np.ndarray, text: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray
+) -> np.ndarray:
+    """Whether each segment has the very bytes of the one before it in its text."""
+    alike = (anchors[1:] == anchors[:-1]) & (text[1:] == text[:-1]) & (np.diff(starts) == np.diff(ends))
+    for first, last in np.flatnonzero(np.diff(alike, prepend=False, append=False)).reshape(-1, 2):
+        region, period = data[starts[first] : ends[last]], starts[first + 1] - starts[first]
+        breaks = starts[first] + np.flatnonzero(region[:-period] != region[period:])
+        alike[first:last] = np.searchsorted(breaks, starts[first:last]) == np.searchsorted(breaks, ends[first:last])
+    return np.r_[False, alike]
 
 
 def _substring_hashes(data: bytes, max_width: int) -> tuple[np.ndarray, int]:

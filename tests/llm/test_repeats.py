@@ -49,7 +49,7 @@ def test_the_scan_yields_every_maximal_repeat_with_all_its_occurrences(strings):
 @given(st.lists(few_letters(16, 90), min_size=1, max_size=4))
 def test_every_window_is_in_one_segment_and_equal_ones_share_an_anchor(texts):
     anchors, seen = defaultdict(set), Counter()
-    for number, start, size, anchor, _ in zip(*segments.cut(texts, 16)):
+    for number, start, size, anchor, *_ in zip(*segments.cut(texts, 16)):
         for at in range(start, start + size - 15):
             seen[number, at] += 1
             anchors[texts[number][at : at + 16]].add(anchor)
@@ -71,6 +71,21 @@ def test_later_occurrences_are_removed_however_anchors_are_split(spark, min_leng
     assert trimmed(docs, min_length=min_length, part_strings=part_strings) == naive.without_repeats(texts, min_length)
 
 
+@pytest.mark.parametrize("unit", [b"\0", b"-=", b"na na hey "])
+def test_a_run_of_any_length_is_a_few_segments(unit):
+    found = segments.cut([b"<" + unit * 300_000 + b">"], 100, fold_runs=True)
+    assert len(found.start) <= 6 and found.surplus.sum() > len(unit) * 300_000 - 400
+
+
+def test_long_and_interrupted_runs_lose_all_but_their_first_period(spark):
+    rng = random.Random(7)
+    units = [made_up.prose(seed, 30)[: rng.choice([1, 2, 3, 9, 33, 68, 70, 120])] for seed in range(8)]
+    runs = [rng.choice(units) * rng.randrange(130) + rng.choice(["", "#"]) for _ in range(240)]
+    texts = ["".join(runs[start : start + 6]) for start in range(0, 240, 6)]
+    texts += ["=" * 3_000_000, "é" * 5000 + "=" * 101]
+    assert trimmed(made_up.documents(spark, texts)) == naive.without_repeats(texts, 100)
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     first, second = made_up.prose(1), made_up.prose(2)
     docs = made_up.documents(spark, [first, first, first, second, second], [None, 5, 5, 5, 6])
