@@ -18,7 +18,7 @@ from layerwatch.llm.batches import extend
 from layerwatch.llm.columns import DOCUMENT_KEY, carry, document_key, restore, utf8
 from layerwatch.llm.covering import Anchors
 from layerwatch.operators.graphs import component_roots
-from layerwatch.operators.partitioning import for_skewed_join
+from layerwatch.operators.partitioning import broadcast_if_small, for_skewed_join
 from layerwatch.sources.storage import materialise
 
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 3, 2, 42
@@ -26,6 +26,9 @@ SHINGLE_WORDS, MAX_DISTANCE, SEED = 3, 2, 42
 # An anchor that is the home of more fingerprints than this is split; up to here, comparing is cheaper than shuffling.
 ANCHOR_RESIDENTS = 4096
 
+# A document's key is three numbers, so this many of them can be sent to every executor.
+_BROADCAST_KEYS = 250_000
+
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The SimHash of a text as a signed number: each bit is that of more than half of its shingles' hashes.
@@ -114,9 +117,18 @@ def drop_near_duplicates(
     """
     keyed = carry(docs, [], **document_key(), text=F.col("text"))
     prints = _with_roots(with_fingerprints(keyed, shingle_words, keep=DOCUMENT_KEY), max_distance)
-    survivors = prints.groupBy("root").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first")).select("first.*")
-    kept = carry(docs, **document_key()).join(survivors, DOCUMENT_KEY, "semi")
-    return restore(kept.dropDuplicates(DOCUMENT_KEY), docs)
+    survivors = prints.groupBy("root").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
+    stays = (F.struct(*DOCUMENT_KEY) == F.col("first")).alias("stays")
+    keys = prints.join(for_skewed_join(survivors), "root").groupBy(*DOCUMENT_KEY, stays).count()
+    special = materialise(keys.where("NOT stays OR count > 1"))
+
+    # Most rows simply stay. So long as the others are few, no text has to move but those of repeated rows.
+    rows, repeated = carry(docs, **document_key()), special.where("stays")
+    kept = rows.join(broadcast_if_small(special.select(DOCUMENT_KEY), _BROADCAST_KEYS), DOCUMENT_KEY, "anti")
+    if not repeated.isEmpty():
+        copies = rows.join(broadcast_if_small(repeated, _BROADCAST_KEYS), DOCUMENT_KEY, "semi")
+        kept = kept.union(copies.dropDuplicates(DOCUMENT_KEY))
+    return restore(kept, docs)
 
 
 def _flipped(rows: DataFrame, fingerprint: str, most_bits: int) -> DataFrame:
