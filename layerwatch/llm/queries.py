@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.llm import bpe, extraction, language, mixing, neighbours, quality, repeats, secret_scan, simhash
 from layerwatch.llm.columns import word_count
+from layerwatch.llm.maximal_repeats import repeat_groups
 from layerwatch.llm.secret_examples import starter_model
 from layerwatch.llm.tables import read_corpus
 from layerwatch.sources.storage import materialise
@@ -35,6 +36,11 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal repeat of 100 bytes or more, with a row for each place at which it occurs."""
+    return repeat_groups(read_corpus(spark, data_dir, "documents"))
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the lowest id of its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus(spark, data_dir, "documents"))

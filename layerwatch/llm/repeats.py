@@ -34,11 +34,11 @@ MIN_LENGTH = 100
 # How many strings one suffix array should hold at most.
 PART_STRINGS = 4096
 
-_PLACE = [*DOCUMENT_KEY, "start"]
-_FIRST_DOCUMENT = [f"first_{name}" for name in DOCUMENT_KEY]
-_FIRST_PLACE = [*_FIRST_DOCUMENT, "first_start"]
+PLACE = [*DOCUMENT_KEY, "start"]
+
+_FIRST_PLACE = [f"first_{name}" for name in PLACE]
 _STRING = ["anchor", "content", "size"]
-_SEGMENT = [*_PLACE, *_STRING, "surplus"]
+_SEGMENT = [*PLACE, *_STRING, "surplus"]
 
 # Segments are cut from this many bytes at a time, which keeps the hashes in the processor's cache.
 _CUT_BYTES = 1 << 16
@@ -55,7 +55,7 @@ def remove_repeats(
     Every row is returned. Null texts are empty, and texts shorter than ``min_length`` lose nothing.
     """
     found = _occurrences(docs, min_length, part_strings, every_member=False)
-    later = found.where(F.struct(*_PLACE) != F.struct(*(F.col(f"first_{name}").alias(name) for name in _PLACE)))
+    later = found.where(F.struct(*PLACE) != F.struct(*(F.col(f"first_{name}").alias(name) for name in PLACE)))
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     spans = materialise(later.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans")))
 
@@ -66,33 +66,13 @@ def remove_repeats(
     return restore(trimmed, kept, ["removed", "kept_bytes"])
 
 
-def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, part_strings: int = PART_STRINGS) -> DataFrame:
-    """Maximal repeats of at least ``min_length`` bytes, with one row for each of their occurrences.
-
-    A group is named by ``first_doc_id``, ``first_start`` and ``length``; its ``n_occurrences`` rows differ in
-    ``doc_id`` and ``start``. For every window of ``min_length`` bytes that recurs, there is the longest repeat that
-    surrounds all its occurrences. A still longer one that is merely where two such groups overlap may be left out.
-    """
-    found = _occurrences(docs, min_length, part_strings, every_member=True).distinct()
-    chains = materialise(_chained(materialise(found)))
-    widened = chains.join(for_skewed_join(_leeway(chains, _texts(docs))), [*_FIRST_PLACE, "length"]).withColumns(
-        {
-            "first_start": F.col("first_start") - F.col("left"),
-            "start": F.col("start") - F.col("left"),
-            "length": F.col("left") + F.col("length") + F.col("right"),
-        }
-    )
-    return widened.drop("left", "right").distinct().select(
-        F.when(~F.col("first_no_id"), F.col("first_doc")).alias("first_doc_id"),
-        "first_start",
-        "length",
-        "n_occurrences",
-        F.when(~F.col("no_id"), F.col("doc")).alias("doc_id"),
-        "start",
-    )
+def repeat_starts(docs: DataFrame, min_length: int = MIN_LENGTH, part_strings: int = PART_STRINGS) -> DataFrame:
+    """Places at which a maximal repeat may start. With a place come all others that begin with the same window."""
+    return _occurrences(docs, min_length, part_strings, every_member=True).select(*PLACE).distinct()
 
 
-def _texts(docs: DataFrame) -> DataFrame:
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's document key, and its text as ``data``."""
     return carry(docs, [], **document_key(), data=utf8("text"))
 
 
@@ -100,7 +80,7 @@ def _occurrences(docs: DataFrame, min_length: int, part_strings: int, every_memb
     """The places and lengths of the repeats that are maximal within segments, each with its first place."""
     if min_length < 16:
         raise ValueError("repeats must be at least 16 bytes long")
-    texts = _texts(docs).where(F.length("data") >= min_length)
+    texts = keyed_texts(docs).where(F.length("data") >= min_length)
     copies = materialise(_segments_with_shared_anchor(texts, min_length, fold_runs=not every_member))
     strings = _fetch(texts, materialise(_wanted_strings(copies, part_strings)), min_length)
 
@@ -114,7 +94,7 @@ def _occurrences(docs: DataFrame, min_length: int, part_strings: int, every_memb
     # A segment that stands for the rest of a run repeats the one before it whole, and so does all that it stands for.
     length = F.col("length") + F.when(F.col("length") == F.col("size"), F.col("surplus")).otherwise(0)
     placed = copies.join(members, _STRING).withColumns({"start": F.col("start") + F.col("offset"), "length": length})
-    return placed.select(*_PLACE, "length", *_FIRST_PLACE)
+    return placed.select(*PLACE, "length", *_FIRST_PLACE)
 
 
 def _segments_with_shared_anchor(texts: DataFrame, min_length: int, fold_runs: bool) -> DataFrame:
@@ -142,7 +122,7 @@ def _segments_with_shared_anchor(texts: DataFrame, min_length: int, fold_runs: b
 
 def _wanted_strings(copies: DataFrame, part_strings: int) -> DataFrame:
     """For each document, the distinct segments that occur there first, and into how many parts their anchor splits."""
-    strings = copies.groupBy(*_STRING).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
+    strings = copies.groupBy(*_STRING).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"))
     sizes = strings.groupBy("anchor").agg(F.ceil(F.count("*") / part_strings).alias("parts"))
     strings = strings.join(for_skewed_join(sizes.where(F.col("parts") > 1)), "anchor", "left").fillna({"parts": 1})
     wanted = F.collect_list(F.struct("first.start", *_STRING, "copies", "parts"))
@@ -183,7 +163,7 @@ def _scan(chunk: pa.RecordBatch, bounds: np.ndarray, min_length: int, every_memb
     suffixes = sort_suffixes(strings, np.repeat(np.arange(len(sizes)), sizes), windows)
     suffixes = diverse_subtrees(suffixes, min_length)
 
-    place = [column[name][suffixes.string] for name in _PLACE]
+    place = [column[name][suffixes.string] for name in PLACE]
     place[-1] += suffixes.offset
     age = np.argsort(np.lexsort(place[::-1])).tolist()
     copies_before = np.r_[0, np.cumsum(column["copies"][suffixes.string])].tolist()
@@ -215,52 +195,6 @@ def _covering(suffixes: SuffixArray, rank: np.ndarray, length: np.ndarray, earli
     return needed
 
 
-def _chained(found: DataFrame) -> DataFrame:
-    """Join overlapping repeats whose occurrences lie alike, as those from the segments of one passage do."""
-    shift = F.xxhash64(*DOCUMENT_KEY, F.col("start") - F.col("first_start"))
-    groups = found.groupBy(*_FIRST_PLACE, "length").agg(
-        F.count("*").alias("n_occurrences"), F.bit_xor(shift).alias("shifts")
-    )
-
-    same_places = [*_FIRST_DOCUMENT, "n_occurrences", "shifts"]
-    in_order = Window.partitionBy(*same_places).orderBy("first_start", "length")
-    end = F.col("first_start") + F.col("length")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    chains = (
-        groups.withColumn("apart", F.col("first_start") > reached)
-        .withColumn("chain", F.count_if("apart").over(in_order))
-        .groupBy(*same_places, "chain")
-        .agg(F.min(F.struct("first_start", "length")).alias("head"), F.max(end).alias("end"))
-        .select(*same_places, "head.*", "end")
-    )
-    length = (F.col("end") - F.col("first_start")).alias("length")
-    return found.join(chains, [*_FIRST_PLACE, "length"]).select(*_FIRST_PLACE, length, "n_occurrences", *_PLACE)
-
-
-def _leeway(repeats: DataFrame, texts: DataFrame) -> DataFrame:
-    """For how many bytes to the ``left`` and ``right`` of each repeat all its occurrences agree with the first."""
-
-    def agreeing(ours: np.ndarray, theirs: np.ndarray) -> int:
-        return np.append(ours[: len(theirs)] != theirs[: len(ours)], True).argmax()
-
-    def measure(data: bytes, first_data: bytes, places: list[dict]) -> Iterator[tuple]:
-        ours, theirs = np.frombuffer(data, np.uint8), np.frombuffer(first_data, np.uint8)
-        for start, first, length in (place.values() for place in places):
-            left = agreeing(ours[:start][::-1], theirs[:first][::-1])
-            yield first, length, left, agreeing(ours[start + length :], theirs[first + length :])
-
-    def compute(*columns: pa.Array) -> list:
-        return [[list(measure(*row)) for row in zip(*(column.to_pylist() for column in columns))]]
-
-    places = F.collect_list(F.struct("start", "first_start", "length")).alias("places")
-    pairs = repeats.groupBy(*_FIRST_DOCUMENT, *DOCUMENT_KEY).agg(places).join(texts, DOCUMENT_KEY)
-    pairs = pairs.join(texts.toDF(*_FIRST_DOCUMENT, "first_data"), _FIRST_DOCUMENT)
-    column = "leeway array<struct<first_start:int,length:int,left:int,right:int>>"
-    measured = extend(pairs, list(map(F.col, ["data", "first_data", "places"])), compute, column, _FIRST_DOCUMENT)
-    each = measured.select(*_FIRST_DOCUMENT, F.inline("leeway"))
-    return each.groupBy(*_FIRST_PLACE, "length").agg(F.min("left").alias("left"), F.min("right").alias("right"))
-
-
 def _cut_spans(data: pa.Array, spans: pa.Array) -> tuple[list, list]:
     removed, kept = [], []
     for text, ordered in zip(data.to_pylist(), spans.to_pylist()):

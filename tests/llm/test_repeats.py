@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from layerwatch.llm import repeats, segments, suffix_array
+from layerwatch.llm.maximal_repeats import repeat_groups
 from tests.llm import made_up, naive
 
 
@@ -98,7 +99,7 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
 def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     passage, other = made_up.prose(1, 300), made_up.prose(2, 30)
     texts = [f"<{passage}>", f"[[{passage}]{other}", f"{passage}+{passage}", other, made_up.prose(3)]
-    groups = repeats.repeat_groups(made_up.documents(spark, texts), part_strings=2)
+    groups = repeat_groups(made_up.documents(spark, texts), part_strings=2)
     assert sorted(groups.collect()) == [
         *((0, 1, len(passage), 4, *place) for place in [(0, 1), (1, 2), (2, 0), (2, len(passage) + 1)]),
         *((1, len(passage) + 3, len(other), 2, *place) for place in [(1, len(passage) + 3), (3, 0)]),
@@ -117,10 +118,47 @@ def test_groups_are_maximal_and_every_repeated_window_has_its_own(spark):
         return "" in beside or len(beside) > 1
 
     groups = defaultdict(list)
-    for row in sorted(repeats.repeat_groups(made_up.documents(spark, texts), min_length=20).collect()):
+    for row in sorted(repeat_groups(made_up.documents(spark, texts), min_length=20).collect()):
         groups[texts[row.first_doc_id][row.first_start :][: row.length]].append((row.doc_id, row.start))
     for repeat, found in groups.items():
         assert found == places(repeat) and is_diverse(found, -1) and is_diverse(found, len(repeat))
     windows = Counter(text[at : at + 20] for text in texts for at in range(len(text) - 19))
     for window, count in windows.items():
         assert count == 1 or any(window in repeat and len(found) == count for repeat, found in groups.items())
+
+
+def all_maximal_repeats(texts, min_length):
+    """Grow every recurring window a byte at a time, and note where its occurrences disagree on both sides."""
+
+    def recurring(places, length):
+        by_string = defaultdict(list)
+        for number, at in places:
+            if at + length <= len(texts[number]):
+                by_string[texts[number][at : at + length]].append((number, at))
+        return [(length, found) for found in by_string.values() if len(found) > 1 and disagree(found, -1)]
+
+    def disagree(places, shift):
+        beside = {texts[number][at + shift : at + shift + 1] for number, at in places}
+        return b"" in beside or len(beside) > 1
+
+    rows, pending = [], recurring([(n, at) for n, text in enumerate(texts) for at in range(len(text))], min_length)
+    while pending:
+        length, places = pending.pop()
+        if disagree(places, length):
+            rows += [(*places[0], length, len(places), *place) for place in places]
+        pending += recurring(places, length + 1)
+    return rows
+
+
+def test_groups_are_all_maximal_repeats_whether_or_not_their_stems_are_gathered(spark):
+    rng, base, long = random.Random(9), made_up.prose(0, 40, "etaoiné叶"), made_up.prose(1, 500)
+    edited = [base[: (at := rng.randrange(len(base)))] + "#" + base[at + rng.randrange(3) :] for _ in range(14)]
+    ragged = [base[rng.randrange(60) : -rng.randrange(1, 60)] for _ in range(6)]
+    overlapping = [long[:900], long[400:1500], long, long, long[700:]]
+    texts = [*made_up.ODD_TEXTS, *edited, *ragged, *overlapping, "\0" * 30, "ab" * 16, base]
+    ids = [*range(len(texts) - 1), None]
+    docs = made_up.with_clashes(made_up.documents(spark, texts + texts[-6:], ids + ids[-6:]))
+
+    expected = all_maximal_repeats([(text or "").encode() for text in texts], 20)
+    found = repeat_groups(docs, min_length=20, stem_bytes=2500).collect()
+    assert Counter(map(tuple, found)) == Counter((ids[row[0]], *row[1:4], ids[row[4]], row[5]) for row in expected)
