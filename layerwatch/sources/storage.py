@@ -82,9 +82,13 @@ class SharedFolder:
         """The bytes of a file, or None if there is none."""
         return self._store.get_file_info(f"{self._root}/{name}").size
 
+    def open(self, name: str) -> pa.NativeFile:
+        """Open a file for reading at any position."""
+        return self._store.open_input_file(f"{self._root}/{name}")
+
     def read(self, name: str) -> bytes:
         """The contents of a file."""
-        with self._store.open_input_stream(f"{self._root}/{name}", compression=None) as file:
+        with self.open(name) as file:
             return file.read()
 
     def stage(self) -> tuple[str, pa.NativeFile]:

@@ -73,7 +73,7 @@ def close_runs(job: StreamJob, posts: DataFrame, dispatched: DataFrame, span: in
 
     block_state = "expected bigint, spare bigint, batches binary"
     step = f"expected bigint, post_id bigint, posts bigint, {_FIGURES}"
-    job.write_table(STEPS, fold_by_key(events, ["bench_id", "block"], answer_block, block_state, step))
+    job.write_log(STEPS, fold_by_key(events, ["bench_id", "block"], answer_block, block_state, step))
 
     run_state = f"revision bigint, closed_by bigint, late_posts bigint, blocks array<struct<block bigint, {_FIGURES}>>"
     changes = fold_by_key(job.follow(STEPS), ["bench_id"], settle_run, run_state, _RUN)

@@ -62,13 +62,14 @@ def collect_results(
     lines = lines.withColumn("place", F.when(F.col("kind") == "ok", seq_id() - first_seq_id))
     appends = _appends(lines.where(F.col("place") >= 0)).withColumn("kind", F.lit(_APPEND))
     journal = lines.select(*_SEQUENCE, "line_id", "line", "kind", "place")
-    job.write_table(JOURNAL, journal.unionByName(appends, allowMissingColumns=True), counters=_counters(channels))
+    job.write_log(JOURNAL, journal.unionByName(appends, allowMissingColumns=True), counters=_counters(channels))
 
     # Run ids may hold anything, so their folders get a harmless name, which a hash keeps distinct.
     readable = F.substring(F.regexp_replace("bench_id", "[^A-Za-z0-9-]", "_"), 1, 64)
     file = F.format_string("csv/%s/run-%s-%s/part-%019d.csv", "channel", readable, F.md5("bench_id"), "file_seq_id")
     text = by_channel(channels, lambda channel: channel.csv_records(F.col("lines"))).cast("binary")
-    stretches = _released_stretches(job.follow(JOURNAL), span, seal_results).withColumns({"file": file, "csv": text})
+    logged = job.follow(JOURNAL, [*journal.columns, "results"])
+    stretches = _released_stretches(logged, span, seal_results).withColumns({"file": file, "csv": text})
     job.write_log(RELEASED, stretches, also=_append_to_files)
 
 

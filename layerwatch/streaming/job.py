@@ -12,21 +12,12 @@ from threading import Event
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from layerwatch.operators.arrow import append_columns
 from layerwatch.session import activate, is_single_machine, session_defaults, session_settings
-from layerwatch.sinks.two_phase import (
-    Attempt,
-    WriteFiles,
-    committed_files,
-    last_committed,
-    recover,
-    task_batch,
-    two_phase_writer,
-)
+from layerwatch.sinks.two_phase import Attempt, WriteFiles, committed_files, last_committed, recover, two_phase_writer
+from layerwatch.sources.commits import follow_parquet
 from layerwatch.sources.feed import Feed, range_count
 from layerwatch.sources.ranges import table_feed
 from layerwatch.sources.storage import Location, SharedFolder, scratch_folder
@@ -97,16 +88,8 @@ class StreamJob:
         """The folder of one of the job's outputs."""
         return SharedFolder(self.spark, f"{self.output}/{name}")
 
-    def write_table(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), counters: Mapping[str, Column] | None = None
-    ) -> None:
-        """Append a stream to a Parquet table that is read whole, or followed micro-batch by micro-batch.
-
-        ``counters`` are sums and counts over its rows, for :meth:`counters`. Only one output of a job may have them.
-        """
-        if counters:
-            numbered = append_columns(rows, lambda some: [pa.repeat(task_batch(), len(some))], "batch bigint")
-            rows, partition_by = self._observed(name, numbered, counters), ["batch", *partition_by]
+    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Append a stream to a Parquet table that any Spark session can read whole. The job itself never rereads it."""
         self._schemas[name] = rows.schema
         self._tables.add(name)
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
@@ -126,6 +109,7 @@ class StreamJob:
         """Append a stream to a Parquet log, any few micro-batches of which can be read at a steady cost.
 
         ``also`` sees the rows first, may write more files in the same commit, and returns what is left to log.
+        ``counters`` are sums and counts over the rows, for :meth:`counters`. Only one output of a job may have them.
         """
 
         def write_parquet(attempt: Attempt, batches: Iterator[pa.RecordBatch]) -> None:
@@ -139,10 +123,11 @@ class StreamJob:
         self._schemas[name] = rows.schema
         self.write_files(name, self._observed(name, rows, counters) if counters else rows, write_parquet)
 
-    def follow(self, name: str) -> DataFrame:
-        """What is committed to a table or log, as a stream. Only a table's micro-batches are sure to come whole."""
-        reader = self.spark.readStream.schema(self._schemas[name])
-        return reader.option("recursiveFileLookup", name not in self._tables).parquet(f"{self.output}/{name}")
+    def follow(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
+        """All or some columns of what is committed to a log, as a stream in which its micro-batches come whole."""
+        schema = self._schemas[name]
+        wanted = StructType([schema[column] for column in columns or schema.names])
+        return follow_parquet(self.spark, self.folder(name), "batch=", wanted)
 
     def read(self, name: str) -> DataFrame:
         """What has been committed to one of the job's tables or logs so far, by this process or by another."""
@@ -153,9 +138,7 @@ class StreamJob:
         return self.read_batches(name, 0, self.last_batch(name))
 
     def read_batches(self, name: str, first: int, last: int) -> DataFrame:
-        """What some micro-batches committed to a log, or to a table that has counters."""
-        if self._is_table(name):
-            return self.read(name).where(F.col("batch").between(first, last))
+        """What some micro-batches committed to a log."""
         return self._reader(name).parquet(*self.batch_folders(name, first, last))
 
     def batch_folders(self, name: str, first: int, last: int) -> list[str]:
@@ -164,11 +147,10 @@ class StreamJob:
         return [f"{self.output}/{name}/{folder}" for folder in sorted(folders) if folder.startswith("batch=")]
 
     def last_batch(self, name: str) -> int:
-        """The number of the last micro-batch committed to an output, or -1."""
+        """The number of the last micro-batch committed to a log, or to the checkpoint of a table; -1 if none is."""
         if not self._is_table(name):
             return last_committed(self.folder(name))
-        commits = Location(self.spark, f"{self.output}/{name}").names("_spark_metadata/[0-9]*")
-        return max((int(commit.partition(".")[0]) for commit in commits), default=-1)
+        return self._last_entry(f"{self.checkpoint}/{name}/commits")
 
     def counters(self) -> dict[str, int]:
         """The job's running counters. Reading them touches no table."""
@@ -179,21 +161,22 @@ class StreamJob:
         self._count({})
         with self._settings(CHECKPOINT_INTERVAL_S):
             for name, writer in self._writers.items():
-                query = writer.trigger(availableNow=True).start()
-                try:
-                    query.awaitTermination()
-                finally:
-                    query.stop()
-                self._count({name: query})
+                # A query that follows a log would repeat its interrupted micro-batch and leave it at that.
+                for _ in range(1 + self._was_interrupted(name)):
+                    query = writer.trigger(availableNow=True).start()
+                    try:
+                        query.awaitTermination()
+                    finally:
+                        query.stop()
+                    self._count({name: query})
         _run_all(self.after_commit)
 
     def finish_interrupted(self) -> None:
-        """Complete any micro-batch that a crash left in the output but not in the checkpoint; take no new input."""
+        """Complete any micro-batch that a crash left unfinished in the checkpoint; take no new input."""
         with self._settings(CHECKPOINT_INTERVAL_S):
             for name, writer in self._writers.items():
                 recover(self.folder(name))
-                last = self.last_batch(name)
-                if last >= 0 and not Location(self.spark, self.checkpoint).holds(f"{name}/commits/{last}"):
+                if self._was_interrupted(name):
                     writer.trigger(once=True).start().awaitTermination()
 
     def close(self) -> None:
@@ -278,6 +261,14 @@ class StreamJob:
         Location(self.spark, f"{self.output}/{name}").make_folder()
         self._writers[name] = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
 
+    def _was_interrupted(self, name: str) -> bool:
+        begun, finished = (self._last_entry(f"{self.checkpoint}/{name}/{log}") for log in ("offsets", "commits"))
+        return begun > finished
+
+    def _last_entry(self, log: str) -> int:
+        """The highest number in one of a checkpoint's logs, of which Spark keeps only the latest entries."""
+        return max(map(int, Location(self.spark, log).names("[0-9]*")), default=-1)
+
     def _is_table(self, name: str) -> bool:
         return name in self._tables or Location(self.spark, self.output).holds(f"{name}/_spark_metadata")
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from layerwatch.functions.lines import Channel
 from layerwatch.operators.arrow import records
 from layerwatch.sinks.two_phase import MANIFESTS, Attempt, committed_files
+from layerwatch.sources.commits import follow_lines
 from layerwatch.sources.storage import Location
 from layerwatch.streaming.job import StreamJob
 
@@ -66,7 +67,7 @@ def read_results(job: StreamJob, schema: StructType | str) -> DataFrame:
 
 def follow_results(job: StreamJob, schema: StructType | str) -> DataFrame:
     """Some columns of a detector's committed results, as a stream."""
-    stored = job.spark.readStream.text(_subfolder(job, f"shelf={RESULTS}"), lineSep="\n")
+    stored = follow_lines(job.spark, job.folder(ANSWERS), f"shelf={RESULTS}/")
     return stored.select(F.from_json("value", schema).alias("row")).select("row.*")
 
 

@@ -80,7 +80,7 @@ def repair_windows(
     inside = fold_by_key(blocked, [*HISTORY, "block"], partial(update_block, span), _STATE, _CHANGE)
     write_changes(job, _BLOCK_CHANGES, counted(inside).withColumn("span", F.lit(1).cast("long")), _latest_revisions)
 
-    ends = job.follow(_BLOCK_CHANGES).where(F.col("pixels").isNotNull()).select(*HISTORY, *_Frame._fields)
+    ends = job.follow(_BLOCK_CHANGES, [*HISTORY, *_Frame._fields]).where(F.col("pixels").isNotNull())
     routed = _to_seams(ends, list(accumulate(seam_parts, mul, initial=span)))
     across = fold_by_key(routed, [*HISTORY, "block", "span"], update_seams, _STATE, _CHANGE)
     write_changes(job, _SEAM_CHANGES, counted(across), _latest_revisions)
