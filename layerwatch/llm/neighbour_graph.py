@@ -1,27 +1,36 @@
 """Build nearest-neighbour graphs by NN-descent: a neighbour's neighbour is likely a neighbour (Dong et al., 2011).
 
-Every step is a join. Each node, as a *hub*, gathers the nodes it points to and those that point to it; these are
-compared with each other, and each keeps the best it has met. The first step gathers random groups instead. Two
-members that both had their edge to the hub a step ago have met already, and are not offered to each other again.
+In every step each node, as a *hub*, gathers the nodes it points to and those that point to it. These are compared with
+each other, and a join of the graph with what they found leaves each node the best it has met. The first step gathers
+random groups instead. Two members that both had their edge to the hub a step ago have met already, and are not offered
+to each other again.
+
+A node is a member of dozens of hubs, so hubs are gathered in blocks: its vector travels once per block rather than once
+per hub, and only its best finds of the whole block travel back. Nodes are numbered within their shard, and an edge is
+one integer, its length above the number of its other end, so that sorting edges ranks them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from layerwatch.llm.batches import map_groups, run_bounds, unfold
+from layerwatch.llm.batches import run_bounds, scramble, unfold
 from layerwatch.sources.storage import materialise
 
-_LISTS = "node bigint, others array<bigint>, scores array<float>"
-
 # The first step deals the nodes this many times into groups of about this size.
 _RANDOM_DEALS, _RANDOM_GROUP = 3, 128
 
-_NO_FLOOR = -2
+# An edge's length is its cosine distance, from 0 to 2, in this many units. A number and an edge fit into 63 bits.
+_LENGTH_UNITS, _NUMBER_BITS, _EDGE_BITS = 1 << 21, 20, 43
+_NUMBER_MASK, _NO_EDGE = (1 << _NUMBER_BITS) - 1, (1 << _EDGE_BITS) - 1
+
+Members = tuple[np.ndarray, np.ndarray, np.ndarray]
+"""In order of hubs: a hub, the number of one of its members, and whether that member is new to it."""
 
 
 @dataclass(frozen=True)
@@ -32,11 +41,13 @@ class Descent:
         neighbours: How many each node keeps; a hub gathers up to twice as many.
         max_steps: Steps after the random one.
         settled_share: The graph is done when a step replaces less than this share of its edges.
+        block_hubs: About how many hubs one task works on at a time.
     """
 
     neighbours: int = 24
     max_steps: int = 6
     settled_share: float = 0.1
+    block_hubs: int = 4096
 
 
 def pack_direction(vector: np.ndarray) -> bytes:
@@ -47,86 +58,123 @@ def pack_direction(vector: np.ndarray) -> bytes:
 def descend(nodes: DataFrame, descent: Descent = Descent()) -> DataFrame:
     """For each ``node``, its ``links``: its nearest neighbours and the nearest of the nodes that chose it.
 
-    ``nodes`` has ``node``, ``direction`` (see :func:`pack_direction`), ``shard`` and ``shard_size``.
-    Links stay within a shard. A node that met no other gets no row.
+    ``nodes`` has ``node``, ``first_id``, ``direction`` (see :func:`pack_direction`), ``shard`` and ``shard_size``.
+    Links stay within a shard, and ties go to the lower ``first_id``. A node that met no other gets no row.
     """
-    groups = F.ceil(F.col("shard_size") / _RANDOM_GROUP)
-    deals = [
-        F.xxhash64("shard", F.lit(deal), F.pmod(F.xxhash64("node", F.lit(deal)), groups))
-        for deal in range(_RANDOM_DEALS)
-    ]
-    unknown = {"hub": F.explode(F.array(*deals)), "floor": F.lit(_NO_FLOOR).cast("float"), "is_new": F.lit(True)}
-    dealt = nodes.select("node", "direction", *(value.alias(name) for name, value in unknown.items()))
-    graph = _keep_best(_introduce(dealt, descent.neighbours), descent.neighbours)
-
+    numbered = {
+        "number": F.row_number().over(Window.partitionBy("shard").orderBy("first_id", "node")) - 1,
+        "blocks": F.ceil(F.col("shard_size") / descent.block_hubs),
+        **dict.fromkeys(["old", "new"], F.array().cast("array<bigint>")),
+    }
+    graph = materialise(nodes.withColumns(numbered).select("shard", "node", "direction", *numbered))
+    graph = _step(graph, _random_groups, descent.neighbours)
     for _ in range(descent.max_steps):
-        floor = F.coalesce(F.get("scores", descent.neighbours - 1), F.lit(_NO_FLOOR).cast("float"))
-        members = nodes.join(graph, "node").select("node", "direction", floor.alias("floor"))
-        active = _neighbourhoods(graph, descent.neighbours).where("has_news").drop("has_news")
-        offers = _introduce(active.join(members, "node"), descent.neighbours)
-        held = graph.select("node", "others", "scores", F.lit(False).alias("is_new"))
-        graph = _keep_best(offers.unionByName(held), descent.neighbours)
-        replaced = graph.agg(F.sum(F.size(F.array_remove("is_new", False))) / F.sum(F.size("others"))).first()[0]
-        if not replaced or replaced < descent.settled_share:
+        graph = _step(graph, _neighbourhoods, descent.neighbours)
+        replaced, kept = graph.agg(F.sum(F.size("new")), F.sum(F.size("old"))).first()
+        if not replaced or replaced < descent.settled_share * (replaced + kept):
             break
 
-    links = _neighbourhoods(graph, descent.neighbours).groupBy("hub").agg(F.sort_array(F.collect_list("node")))
-    return links.toDF("node", "links")
-
-
-def _neighbourhoods(graph: DataFrame, neighbours: int) -> DataFrame:
-    """Each ``hub`` with its neighbours, and with the nearest of the nodes that have it as theirs.
-
-    ``is_new`` says whether the last step brought a member's edge, and ``has_news`` whether it did so for any member.
-    """
-    edges = graph.select("node", F.inline(F.arrays_zip("others", "scores", "is_new")))
-    forward = edges.selectExpr("node AS hub", "others AS node", "2.0F AS priority", "is_new")
-    both = forward.union(edges.select("others", "node", "scores", "is_new"))
-    hub = Window.partitionBy("hub")
-    nearest = both.withColumn("rank", F.row_number().over(hub.orderBy(F.desc("priority"), "node")))
-    members = nearest.where(F.col("rank") <= 2 * neighbours).groupBy("hub", "node").agg(F.max("is_new").alias("is_new"))
-    return members.withColumn("has_news", F.max("is_new").over(hub))
-
-
-def _introduce(members: DataFrame, neighbours: int) -> DataFrame:
-    """Offer each member of a hub the best of the other members that beat its ``floor``."""
-
-    def compare(chunk: pa.RecordBatch, bounds: np.ndarray) -> list:
-        nodes, floors = chunk.column("node").to_numpy(), chunk.column("floor").to_numpy()
-        directions, is_new, offers = chunk.column("direction").to_pylist(), np.asarray(chunk.column("is_new")), []
-        for start, stop in pairwise(bounds.tolist()):
-            # Products of small integers add up exactly in double precision, so reruns agree.
-            vectors = np.frombuffer(b"".join(directions[start:stop]), np.int8).reshape(stop - start, -1).astype(float)
+    def links(block: pa.Table) -> pa.Table:
+        block = _in_order(block)
+        hub, member, _ = _neighbourhoods(block, descent.neighbours)
+        node, bounds = block["node"].to_numpy(), run_bounds(hub)
+        return pa.table({"node": node[hub[bounds[:-1]]], "links": pa.ListArray.from_arrays(bounds, node[member])})
+
+    found = _blocks(graph.drop("direction"), descent.neighbours).applyInArrow(links, "node bigint, links array<bigint>")
+    return found.withColumn("links", F.sort_array("links"))
+
+
+def _step(graph: DataFrame, gather: Callable[[pa.RecordBatch, int], Members], neighbours: int) -> DataFrame:
+    """Let the members of each hub meet. A node's best edges are then its ``old`` ones that remain, and ``new`` ones."""
+
+    def offer(block: pa.Table) -> pa.Table:
+        block = _in_order(block)
+        number, edge = _introduce(block, gather(block, neighbours), neighbours)
+        bounds = run_bounds(number)
+        offered = pa.table(block.select(["shard", "number"]).take(number[bounds[:-1]]))
+        return offered.append_column("edges", pa.ListArray.from_arrays(bounds, edge))
+
+    offers = _blocks(graph.drop("node"), neighbours).applyInArrow(offer, "shard long, number int, edges array<long>")
+    offers = offers.groupBy("shard", "number").agg(F.flatten(F.collect_list("edges")).alias("offered"))
+    held = F.concat("old", "new")
+    best = F.slice(F.sort_array(F.array_union(held, F.coalesce("offered", F.array()))), 1, neighbours)
+    merged = graph.join(offers, ["shard", "number"], "left").withColumn("best", best)
+    merged = merged.withColumns({"old": F.array_intersect("best", held), "new": F.array_except("best", held)})
+    return materialise(merged.select(graph.columns))
+
+
+def _blocks(graph: DataFrame, neighbours: int) -> GroupedData:
+    """For each block: the nodes of its shard, their edges from or to its hubs, and the edge that an offer must beat."""
+
+    def is_hub(number: Column) -> Column:
+        return number % F.col("blocks") == F.col("block")
+
+    def touches_hub(edge: Column) -> Column:
+        return F.col("is_hub") | is_hub(edge.bitwiseAND(_NUMBER_MASK))
+
+    held = F.concat("old", "new")
+    rows = graph.withColumn("worst", F.when(F.size(held) == neighbours, F.array_max(held)).otherwise(_NO_EDGE))
+    rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumn("is_hub", is_hub(F.col("number")))
+    rows = rows.withColumns({name: F.filter(name, touches_hub) for name in ("old", "new")})
+    return rows.drop("blocks").groupBy("shard", "block")
+
+
+def _in_order(block: pa.Table) -> pa.RecordBatch:
+    """A block with each node in the row of its number."""
+    if len(block) > _NUMBER_MASK:
+        raise ValueError(f"a shard may hold at most {_NUMBER_MASK} vectors")
+    return pa.concat_batches(block.sort_by("number").to_batches())
+
+
+def _random_groups(block: pa.RecordBatch, neighbours: int) -> Members:
+    """The block's share of some random groups, on which all blocks of the shard agree."""
+    size, groups = len(block), -(-len(block) // max(_RANDOM_GROUP, 2 * neighbours))
+    deal, member = unfold(np.full(_RANDOM_DEALS, size))
+    draws = scramble(scramble(np.arange(len(member), dtype=np.uint64)))
+    hub = deal * groups + (draws % np.uint64(groups)).astype(int)
+    own = np.flatnonzero(np.asarray(block["is_hub"])[hub % size])
+    own = own[np.argsort(hub[own], kind="stable")]
+    return hub[own], member[own], np.ones(len(own), bool)
+
+
+def _neighbourhoods(block: pa.RecordBatch, neighbours: int) -> Members:
+    """Each of the block's hubs with its neighbours, and with the nearest of the nodes that have it as theirs."""
+    lists = pa.concat_arrays([block["old"], block["new"].cast(block["old"].type)])
+    is_new, origin = np.divmod(lists.value_parent_indices().to_numpy(), len(block))
+    length, target = np.divmod(lists.flatten().to_numpy(), 1 << _NUMBER_BITS)
+    hub, member = np.r_[origin, target], np.r_[target, origin]
+    priority, is_new = np.r_[np.full(len(origin), -1), length], np.tile(is_new == 1, 2)
+
+    own = np.flatnonzero(np.asarray(block["is_hub"])[hub])
+    own = own[np.unique(hub[own] << _NUMBER_BITS | member[own], return_index=True)[1]]
+    own = own[np.lexsort((priority[own], hub[own]))]
+    own = own[_ranks(hub[own]) < 2 * neighbours]
+    return hub[own], member[own], is_new[own]
+
+
+def _introduce(block: pa.RecordBatch, members: Members, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+    """In order: the number of a node, and one of its best edges to fellow members, if that beats its ``worst``."""
+    hub, member, is_new = members
+    directions = np.frombuffer(b"".join(block["direction"].to_pylist()), np.int8).reshape(len(block), -1)
+    worst, offers = block["worst"].to_numpy(), [np.empty(0, np.int64)]
+    for start, stop in pairwise(run_bounds(hub).tolist()):
+        numbers, news = member[start:stop], is_new[start:stop]
+        if news.any():
+            # Products of small integers add up exactly in double precision, so an edge is the same wherever found.
+            vectors = directions[numbers].astype(float)
             products = vectors @ vectors.T
-            scores = (products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))).astype(np.float32)
-            np.fill_diagonal(scores, -np.inf)
-            wanted = (scores > floors[start:stop, None]) & (is_new[start:stop, None] | is_new[start:stop])
-            if stop - start > 2 * neighbours:
-                wanted &= scores >= np.partition(scores, -neighbours)[:, [-neighbours]]
-            row, column = np.nonzero(wanted)
-            offers.append((start + row, start + column, scores[row, column]))
-        row, column, score = map(np.concatenate, zip(*offers))
-        offsets = run_bounds(row)
-        return [*_lists(nodes[row], nodes[column], score, offsets), np.ones(len(offsets) - 1, bool)]
-
-    return map_groups(members, ["hub"], compare, f"{_LISTS}, is_new boolean")
-
-
-def _keep_best(offers: DataFrame, neighbours: int) -> DataFrame:
-    """Merge each node's lists into its best distinct neighbours, best first, and mark the new ones."""
-
-    def merge(chunk: pa.RecordBatch, bounds: np.ndarray) -> list:
-        row = chunk.column("others").value_parent_indices().to_numpy()
-        other, score = (chunk.column(name).flatten().to_numpy() for name in ("others", "scores"))
-        node, is_new = chunk.column("node").to_numpy()[row], np.asarray(chunk.column("is_new"))[row]
-        order = np.lexsort((is_new, other, -score, node))
-        distinct = order[run_bounds(node[order], other[order])[:-1]]
-        best = distinct[unfold(np.diff(run_bounds(node[distinct])))[1] < neighbours]
-        offsets = run_bounds(node[best])
-        return [*_lists(node[best], other[best], score[best], offsets), pa.ListArray.from_arrays(offsets, is_new[best])]
-
-    return materialise(map_groups(offers, ["node"], merge, f"{_LISTS}, is_new array<boolean>"))
-
-
-def _lists(node: np.ndarray, other: np.ndarray, score: np.ndarray, offsets: np.ndarray) -> list:
-    return [node[offsets[:-1]], *(pa.ListArray.from_arrays(offsets, values) for values in (other, score))]
+            cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
+            edges = ((1 - cosines) * _LENGTH_UNITS).astype(np.int64) << _NUMBER_BITS | numbers
+            np.fill_diagonal(edges, _NO_EDGE)
+            wanted = (edges < worst[numbers, None]) & (news[:, None] | news)
+            offers.append((numbers[:, None] << _EDGE_BITS | edges)[wanted])
+    found = np.sort(np.concatenate(offers))
+    number, edge = np.divmod(found[run_bounds(found)[:-1]], 1 << _EDGE_BITS)
+    best = _ranks(number) < neighbours
+    return number[best], edge[best]
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Each item's place, from 0, in its run of equal keys."""
+    return unfold(np.diff(run_bounds(keys)))[1]

@@ -7,7 +7,7 @@ import pytest
 
 from layerwatch.llm import neighbours
 from layerwatch.llm.cells import Routing, learn_cells
-from layerwatch.llm.neighbour_graph import Descent
+from layerwatch.llm.neighbour_graph import Descent, descend, pack_direction
 from layerwatch.llm.tables import SCHEMAS
 from tests.llm import made_up, naive
 
@@ -32,6 +32,17 @@ def test_recall_holds_across_shards_among_copies_and_near_copies(spark):
     assert neighbours.measure_recall(index, frame.where("vec_id % 20 = 0"), k=5, beam=48) == len(hits) / len(scores)
 
 
+def test_descent_links_the_true_neighbours_however_hubs_are_dealt_into_blocks(spark):
+    matrix = np.random.default_rng(5).normal(size=(1500, 8))
+    rows = [(node, node, pack_direction(vector), 0, len(matrix)) for node, vector in enumerate(matrix)]
+    nodes = spark.createDataFrame(rows, "node long, first_id long, direction binary, shard long, shard_size long")
+    whole, dealt = (dict(descend(nodes, Descent(neighbours=10, block_hubs=hubs)).collect()) for hubs in (1500, 200))
+    assert whole == dealt
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = np.argsort(-units @ units.T, axis=1)[:, 1:6]
+    assert np.mean([np.isin(others, whole[node]) for node, others in enumerate(nearest)]) >= 0.99
+
+
 def test_queries_visit_few_cells_of_clustered_vectors_and_a_crowded_cell_is_split(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 16)
     rng = np.random.default_rng(2)
