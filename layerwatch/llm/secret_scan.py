@@ -14,16 +14,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwatch.llm.batches import extend
 from layerwatch.llm.columns import or_empty, utf8
 from layerwatch.llm.forest import Forest, fit_forest
-from layerwatch.sources.storage import materialise
+from layerwatch.sources.storage import SharedFolder, materialise
 
 REDACTION = "[SECRET]"
 
+_MODEL_FILE = "secret_model.json"
+
 _SECRET_NAME = r"(?i:key|token|secret|password|passwd|pass|pwd|credentials?)"
 
 # What may be a secret, by kind; the one group of each pattern is the value. The first pattern to match wins.
@@ -159,6 +161,25 @@ def train_secret_model(findings: DataFrame, dictionary: frozenset[str], max_find
     return SecretModel(fit_forest(examples.withColumnRenamed("is_secret", "label")), dictionary)
 
 
+def save_secret_model(spark: SparkSession, model: SecretModel, folder: str) -> None:
+    """Store a model, replacing any in that folder, so that later scans need neither count words nor train."""
+    forest = {name: np.asarray(values).tolist() for name, values in model.forest._asdict().items()}
+    stored = {"features": _feature_count(), "forest": forest, "dictionary": sorted(model.dictionary)}
+    SharedFolder(spark, folder).write_json(_MODEL_FILE, stored)
+
+
+def load_secret_model(spark: SparkSession, folder: str) -> SecretModel:
+    """Read a stored model. It is an error if there is none, or if it was trained on another number of features."""
+    stored = SharedFolder(spark, folder).read_json(_MODEL_FILE)
+    if stored is None:
+        raise FileNotFoundError(f"{folder} holds no secret model")
+    if stored["features"] != _feature_count():
+        raise ValueError(f"the model in {folder} was trained on other features; train it again")
+    depth = stored["forest"].pop("depth")
+    forest = Forest(**{name: np.array(values) for name, values in stored["forest"].items()}, depth=depth)
+    return SecretModel(forest, frozenset(stored["dictionary"]))
+
+
 def with_secrets(
     docs: DataFrame, model: SecretModel, path: str = "source", min_score: float = 0.5, keep: Sequence[str] | None = None
 ) -> DataFrame:
@@ -195,6 +216,10 @@ def _scored(text: str, path: str, model: SecretModel, min_score: float) -> list[
     return [(each.kind, each.start, each.end, score, score >= min_score) for each, score in zip(found, scores)]
 
 
+def _feature_count() -> int:
+    return len(features("value", "", "", "", frozenset()))
+
+
 def _name_parts(text: str) -> list[str]:
     return [part.lower() for part in _NAME_PARTS.findall(text)]
 
