@@ -55,11 +55,17 @@ class Tokenizer:
             return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each UTF-8 text. Bytes that are not valid UTF-8 are read as replacement characters."""
-        split = [self._pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts.to_pylist()]
+        """The ids of each UTF-8 text. Bytes that are not valid UTF-8 are read as replacement characters.
+
+        Equal texts, such as a mix repeats side by side, are encoded once.
+        """
+        copies = texts.dictionary_encode()
+        distinct = (text.decode(errors="replace") for text in copies.dictionary.to_pylist())
+        split = [self._pattern.findall(text, concurrent=False) for text in distinct]
         coded = pa.array(list(chain.from_iterable(split)), pa.string()).cast(pa.binary()).dictionary_encode()
         ids = self._resolve(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, split)])), ids.values)
+        offsets = ids.offsets.take(np.cumsum([0, *map(len, split)]))
+        return pa.ListArray.from_arrays(offsets, ids.values).take(copies.indices)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or holds a null or unknown id."""
@@ -107,7 +113,7 @@ def with_token_ids(
 ) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text`` to all columns, or to those in ``keep``.
 
-    Every row is encoded on its own, repeated ones too. Null and empty texts have no ids. With ``round_trip``, the ids
+    Every row gets its ids, repeated ones too. Null and empty texts have no ids. With ``round_trip``, the ids
     are also ``decoded`` to bytes in the same pass.
     """
 
