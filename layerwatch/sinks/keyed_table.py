@@ -3,8 +3,8 @@
 import json
 import math
 import posixpath
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +22,35 @@ _BUCKET, _LAYOUT = "key_bucket", "_layout"
 
 @dataclass
 class _Layout:
-    """The number of buckets, and for each of them the versions that hold its rows, with the number of those rows."""
+    """The number of buckets, and for each of them the versions that hold its rows, with the number of those rows.
+
+    ``coarser`` are the layouts of what was written while there were fewer buckets. Their numbers divide this one's,
+    so a bucket's older rows lie in just one bucket of each.
+    """
 
     buckets: int = 1
     parts: dict[int, list[tuple[str, int]]] = field(default_factory=dict)
+    coarser: list["_Layout"] = field(default_factory=list)
+
+    @classmethod
+    def from_json(cls, stored: list) -> "_Layout":
+        buckets, parts, *coarser = stored
+        return cls(buckets, dict(parts), list(map(cls.from_json, coarser)))
+
+    def to_json(self) -> list:
+        return [self.buckets, list(self.parts.items()), *(level.to_json() for level in self.coarser)]
 
     def rows(self) -> int:
-        return sum(rows for parts in self.parts.values() for _, rows in parts)
+        return sum(rows for level in (self, *self.coarser) for parts in level.parts.values() for _, rows in parts)
+
+    def refined(self, buckets: int) -> "_Layout":
+        """The same files, below an empty level of more buckets."""
+        return _Layout(buckets, coarser=[replace(self, coarser=[]), *self.coarser])
+
+    def folders(self, bucket: int) -> list[str]:
+        """The folders, of all levels, in which rows of a bucket may lie."""
+        cells = ((level, bucket % level.buckets) for level in (self, *self.coarser))
+        return [f"{version}/{_BUCKET}={cell}" for level, cell in cells for version, _ in level.parts.get(cell, ())]
 
 
 class KeyedTable:
@@ -37,7 +59,9 @@ class KeyedTable:
     Rows lie in hash buckets. A merge reads the buckets of its load, and writes only the rows that it inserts or
     replaces. Reading picks the current rows out of those changes; a bucket in which many loads have piled up is
     compacted by itself. The number of buckets follows the square root of the rows, so both a bucket's share and the
-    list of buckets stay small. It doubles, with one rewrite, whenever the table has grown fourfold.
+    list of buckets stay small. It doubles whenever the table has grown fourfold. The stored rows are dealt anew only
+    if the load outnumbers them; otherwise they stay in their coarser buckets, which held fewer rows anyway. So no
+    small merge ever pays for the whole table.
 
     Args:
         locality: What decides a row's bucket, by default the keys. Rows with equal keys must agree in it.
@@ -64,13 +88,17 @@ class KeyedTable:
         """Insert new keys and replace rows that the load outranks. Merging a load again changes nothing."""
         layout = self._layout()
         touched = self._tally(load, layout)
-        wanted = 2 ** max(math.ceil(math.log(1 + layout.rows() + sum(touched.values()), 4)) - 3, 0)
-        if wanted > layout.buckets:
-            layout = self._write(self._read(layout, layout.parts), _Layout(wanted)) if layout.parts else _Layout(wanted)
+        held, arriving = layout.rows(), sum(touched.values())
+        wanted = 2 ** max(math.ceil(math.log(1 + held + arriving, 4)) - 3, 0)
+        if wanted > layout.buckets and arriving < held:
+            layout = layout.refined(wanted)
+            touched = self._tally(load, layout)
+        elif wanted > layout.buckets:
+            layout = self._write(self._read(layout), _Layout(wanted)) if held else _Layout(wanted)
             touched = layout.parts
 
         changes = self._current(load)
-        if touched.keys() & layout.parts.keys():
+        if any(map(layout.folders, touched)):
             rank = F.struct(*self._precedence)
             stored = self._scan(layout, touched).groupBy(*self._keys).agg(F.max(rank).alias("_stored"))
             outranks = F.col("_stored").isNull() | (rank > F.col("_stored"))
@@ -82,20 +110,21 @@ class KeyedTable:
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or only those of the buckets in which the rows of ``near`` would lie."""
         layout = self._layout()
-        return self._read(layout, layout.parts if near is None else self._tally(near, layout))
+        return self._read(layout, None if near is None else self._tally(near, layout))
 
     def changes(self, near: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, with the rows replaced since the last compaction too. Reading them needs no shuffle."""
         layout = self._layout()
-        return self._scan(layout, layout.parts if near is None else self._tally(near, layout))
+        return self._scan(layout, None if near is None else self._tally(near, layout))
 
     def compact(self) -> None:
         """Rewrite the current rows; the folders written before are no longer read and may be archived."""
         layout = self._layout()
-        self._compact(layout, list(layout.parts))
+        self._write(self._read(layout), _Layout(layout.buckets))
 
     def _compact(self, layout: _Layout, buckets: Sequence[int]) -> None:
-        rows = self._read(layout, buckets)
+        """Fold the loads of some buckets together. Coarser levels take no loads and are left alone."""
+        rows = self._read(replace(layout, coarser=[]), buckets)
         for bucket in buckets:
             del layout.parts[bucket]
         self._write(rows, layout)
@@ -111,18 +140,22 @@ class KeyedTable:
 
     def _layout(self) -> _Layout:
         if folder := self._versions.newest():
-            buckets, parts = SharedFolder(self._spark, folder).read_json(_LAYOUT)
-            return _Layout(buckets, dict(parts))
+            return _Layout.from_json(SharedFolder(self._spark, folder).read_json(_LAYOUT))
         return _Layout()
 
-    def _read(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
+    def _read(self, layout: _Layout, buckets: Collection[int] | None = None) -> DataFrame:
+        buckets = range(layout.buckets) if buckets is None else buckets
         rows = self._scan(layout, buckets)
-        return self._current(rows) if any(len(layout.parts.get(bucket, ())) > 1 for bucket in buckets) else rows
+        return self._current(rows) if any(len(layout.folders(bucket)) > 1 for bucket in buckets) else rows
 
-    def _scan(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
-        parts = ((version, bucket) for bucket in buckets for version, _ in layout.parts.get(bucket, ()))
-        folders = [f"{self._path}/{version}/{_BUCKET}={bucket}" for version, bucket in parts]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def _scan(self, layout: _Layout, buckets: Collection[int] | None = None) -> DataFrame:
+        buckets = range(layout.buckets) if buckets is None else buckets
+        folders = sorted({f"{self._path}/{folder}" for bucket in buckets for folder in layout.folders(bucket)})
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        if not layout.coarser or len(buckets) == layout.buckets:
+            return rows
+        # A coarser bucket also holds rows of other buckets, and what has replaced those is not being read.
+        return rows.where(self._bucket(layout).isin(list(buckets)))
 
     def _write(self, rows: DataFrame, layout: _Layout) -> _Layout:
         """Add rows to a layout, and commit both as the next version."""
@@ -132,6 +165,6 @@ class KeyedTable:
         written = self._spark.read.schema(bucketed.schema).parquet(folder).groupBy(_BUCKET).count()
         for bucket, count in written.collect():
             layout.parts.setdefault(bucket, []).append((posixpath.basename(folder), count))
-        Location(self._spark, folder).write(_LAYOUT, json.dumps([layout.buckets, list(layout.parts.items())]))
+        Location(self._spark, folder).write(_LAYOUT, json.dumps(layout.to_json()))
         self._versions.commit(folder)
         return layout
