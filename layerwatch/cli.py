@@ -60,6 +60,8 @@ OPTIONS = {
     "shards": {"type": int, "default": 8},
     "window_key": {"choices": detection.WINDOW_KEYS, "default": "print_tile"},
     "echo": {"action": "store_true", "help": "show the lines on the console too"},
+    "retire": {"action": "store_true", "help": "free a print's images at its end record; fixed for a checkpoint"},
+    "all_answers": {"action": "store_true", "help": "write the saturation and rank lines too"},
     "channels": {"choices": [channel.name for channel in CHANNELS], "nargs": "+", "help": "by default all"},
     "store": {"required": True, "help": "folder of a result store, as merge-posts writes it"},
     "parallelism": {"type": int, "required": True, "help": "partitions of the state; may differ at each start"},
@@ -82,10 +84,10 @@ BATCH_JOBS = {
     "run-history": (runs.write_run_history, "runs", "dispatches"),
 }
 STREAM_JOBS = {
-    "detect": (detection.detect_defects, "feed", "settings", "window_key", "echo", "rolling"),
-    "rank": (detection.rank_deviations, "feed", "settings", "rolling"),
+    "detect": (detection.detect_defects, "feed", "settings", "window_key", "echo", "rolling", "retire"),
+    "rank": (detection.rank_deviations, "feed", "settings", "rolling", "retire"),
     "saturation": (detection.count_saturation, "feed", "settings", "rolling"),
-    "publish": (publishing.publish_answers, "feed", "settings", "connect"),
+    "publish": (publishing.publish_answers, "feed", "settings", "connect", "retire"),
     "ingest": (ingest.ingest_tiles, "feed"),
     "collect": (collectors.collect_results, "lines", "channels"),
     "roll": (rolling.roll_channels, "lines", "rolling"),
@@ -142,7 +144,8 @@ def build_parser() -> ArgumentParser:
     for name, entry in STORES.items():
         add(name, _merge, *entry).add_argument("--compact", action="store_true", help="fold the loads together")
     streams = [add(name, _run_stream, *entry) for name, entry in STREAM_JOBS.items()]
-    for stream in (*streams, add("detect-prints", _detect_prints, _detect_prints, "feed", "settings", "parallelism")):
+    prints = add("detect-prints", _detect_prints, _detect_prints, "feed", "settings", "parallelism", "all_answers")
+    for stream in (*streams, prints):
         stream.add_argument("--checkpoint", required=True, help="folder for progress and state")
         stream.add_argument("--interval", type=float, default=CHECKPOINT_INTERVAL_S, help="seconds per state snapshot")
         stream.add_argument("--batch-bytes", type=int, help="most input per micro-batch; by default 128 MB per core")
@@ -234,8 +237,9 @@ def _run_stream(spark: SparkSession, args: Namespace) -> None:
 
 def _detect_prints(spark: SparkSession, args: Namespace) -> None:
     """Detect defects print after print, freeing each print's images at its end record."""
-    detector = PrintDetector(spark, args.output, args.checkpoint)
-    _run_job(detector.job(*_streams(spark, args), **_options(spark, args)), args)
+    options = dict(_options(spark, args))
+    detector = PrintDetector(spark, args.output, args.checkpoint, options.pop("all_answers"))
+    _run_job(detector.job(*_streams(spark, args), **options), args)
 
 
 def _run_job(job: StreamJob, args: Namespace) -> None:

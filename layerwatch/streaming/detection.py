@@ -1,7 +1,8 @@
 """The live detectors: saturation, strongest deviations and defect centroids of the binary tile feed.
 
 Each job commits its lines together with its typed ``results`` (see ``line_log``), as soon as a tile has arrived. Given
-a ``rolling`` policy, it also gathers the lines in few large CSV files.
+a ``rolling`` policy, it also gathers the lines in few large CSV files. With ``retire``, a job that forms windows frees
+a print's images at its end record; the choice holds for the life of a checkpoint.
 """
 
 from collections.abc import Callable, Sequence
@@ -53,6 +54,8 @@ def message_windows(
             position, with ``is_end`` and the number of messages ``freed``.
         held: The messages that an earlier query still held; see :func:`stream_predecessors`.
     """
+    if retire and tuple(keys) != tuple(HISTORY):
+        raise ValueError("a print can be retired only if windows are formed per print and tile")
     if retire:
         tiles, keys = _tiles_and_ends(messages, settings), ("print_id", "position")
     else:
@@ -88,9 +91,11 @@ def message_windows(
     )
 
 
-def full_windows(messages: DataFrame, settings: Detection, keys: Sequence[str] = HISTORY) -> DataFrame:
+def full_windows(
+    messages: DataFrame, settings: Detection, keys: Sequence[str] = HISTORY, retire: bool = False
+) -> DataFrame:
     """The windows that can be analysed, with the ``message_id`` that closed them and the fields of their top."""
-    windows = message_windows(messages, settings, keys).where(F.col("is_full"))
+    windows = message_windows(messages, settings, keys, retire=retire).where(F.col("is_full"))
     return windows.select(*MESSAGE, "top.*", "height", "width", "images")
 
 
@@ -111,11 +116,15 @@ def count_saturation(
 
 
 def rank_deviations(
-    job: StreamJob, messages: DataFrame, settings: Detection = Detection(), rolling: Rolling | None = None
+    job: StreamJob,
+    messages: DataFrame,
+    settings: Detection = Detection(),
+    rolling: Rolling | None = None,
+    retire: bool = False,
 ) -> None:
     """Report the five strongest deviations of each window."""
-    ranked = F.col("ranked")
-    rows = with_outliers(full_windows(messages, settings), settings).withColumn("ranked", ranking(F.col("points")))
+    ranked, windows = F.col("ranked"), full_windows(messages, settings, retire=retire)
+    rows = with_outliers(windows, settings).withColumn("ranked", ranking(F.col("points")))
     line = rank_line(ranked).alias("line")
     write_answers(job, rows.select(*MESSAGE, "seq_id", "print_id", "tile_id", *rank_columns(ranked), line), RANK)
     if rolling:
@@ -129,9 +138,10 @@ def detect_defects(
     window_key: str = "print_tile",
     echo: bool = False,
     rolling: Rolling | None = None,
+    retire: bool = False,
 ) -> None:
     """Cluster each window's outliers and publish their centroids; ``echo`` also shows the lines on the console."""
-    rows = with_defects(full_windows(messages, settings, WINDOW_KEYS[window_key]), settings)
+    rows = with_defects(full_windows(messages, settings, WINDOW_KEYS[window_key], retire), settings)
     line = centroid_line(F.col("centroids"))
     write_answers(job, rows.drop("height", "width", "points").withColumn("line", line), CENTROID, echo=echo)
     if rolling:

@@ -5,7 +5,7 @@ JSON files of ``shelf=results``. Every micro-batch adds files of its own; ``roll
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,19 +26,26 @@ MAX_FILE_BYTES = 32_000_000
 
 
 def write_answers(
-    job: StreamJob, rows: DataFrame, channel: Channel, max_file_bytes: int = MAX_FILE_BYTES, echo: bool = False
+    job: StreamJob,
+    rows: DataFrame,
+    channel: Channel,
+    max_file_bytes: int = MAX_FILE_BYTES,
+    echo: bool = False,
+    other_lines: Mapping[str, str] | None = None,
 ) -> None:
     """Store the rows, and append their non-null ``line`` to files that roll over before they outgrow the limit.
 
     The job can then read ``results``, and ``timed_results``, which adds when each was ``published_at``. With ``echo``
-    every line is also printed once it is committed.
+    every line is also printed once it is committed. ``other_lines`` names more channels for the same commit, each with
+    the column that holds its lines.
     """
 
     def write_files(attempt: Attempt, batches: Iterator[pa.RecordBatch]) -> None:
         for shelf, data in shelved_lines(batches, max_file_bytes):
             attempt.write(f"shelf={shelf}/{attempt.part_name('.json' if shelf == RESULTS else '.csv')}", data)
 
-    shelves = F.create_map(F.lit(RESULTS), F.to_json(F.struct("*")), F.lit(channel.name), F.col("line"))
+    contents = {RESULTS: F.to_json(F.struct("*")), channel.name: "line", **(other_lines or {})}
+    shelves = F.create_map(*(part for shelf, value in contents.items() for part in (F.lit(shelf), value)))
     job.write_files(ANSWERS, rows.select(F.explode(shelves).alias("shelf", "value")).dropna(), write_files)
 
     def timed_results() -> DataFrame:

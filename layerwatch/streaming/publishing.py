@@ -50,14 +50,15 @@ class Publisher(Protocol):
         """Release the connection."""
 
 
-def channel_lines(messages: DataFrame, settings: Detection = Detection()) -> DataFrame:
+def channel_lines(messages: DataFrame, settings: Detection = Detection(), retire: bool = False) -> DataFrame:
     """A saturation line for every readable message, and a rank line and a centroid line for every window."""
 
     def entry(channel: Channel, line: Column, due: Column) -> Column:
         fields = F.lit(channel.name).alias("channel"), *MESSAGE, "seq_id", "print_id", "tile_id", line.alias("line")
         return F.when(due, F.struct(*fields))
 
-    analysed = with_defects(message_windows(messages, settings), settings).withColumnRenamed("batch_id", "seq_id")
+    windows = message_windows(messages, settings, retire=retire)
+    analysed = with_defects(windows, settings).withColumnRenamed("batch_id", "seq_id")
     own = entry(SATURATION, saturation_line(), F.col("saturated").isNotNull()).alias("own")
     entries = F.array(
         "own",
@@ -107,9 +108,13 @@ def publish_answers(
     messages: DataFrame,
     settings: Detection = Detection(),
     connect: Callable[[], Publisher] | None = None,
+    retire: bool = False,
 ) -> None:
-    """Publish every line to the job's outbox, and before that to the broker that ``connect`` opens, if given."""
-    lines, shelf = channel_lines(messages, settings), F.col("channel")
+    """Publish every line to the job's outbox, and before that to the broker that ``connect`` opens, if given.
+
+    With ``retire`` a print's images are freed at its end record, which itself gets no line.
+    """
+    lines, shelf = channel_lines(messages, settings, retire), F.col("channel")
     if connect:
         lines, shelf = send_lines(lines, connect), F.when(F.col("error").isNull(), shelf).otherwise(FAILED)
     record = F.to_json(F.struct(F.concat_ws("/", *MESSAGE).alias("key"), "*"))

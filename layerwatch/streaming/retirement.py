@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwatch.functions.end_records import ended_print
-from layerwatch.functions.lines import CENTROID, centroid_line
+from layerwatch.functions.lines import CENTROID, RANK, SATURATION, centroid_line, rank_line, saturation_line
+from layerwatch.functions.points import ranking
 from layerwatch.operators.deviations import with_defects
 from layerwatch.operators.partitioning import for_skewed_join
 from layerwatch.settings import Detection
@@ -29,6 +30,7 @@ from layerwatch.streaming.line_log import ANSWERS, read_results, write_answers
 from layerwatch.streaming.state import FREED, IS_END, held_rows
 
 _START, _HELD = "_start", "held"
+_OTHER_LINES = {SATURATION.name: "saturation_line", RANK.name: "rank_line"}
 _RESULT = (
     f"partition int, message_id bigint, print_id string, tile_id bigint, {IS_END} boolean, {FREED} bigint, "
     f"seq_id bigint, saturated int, centroids {CENTROIDS}, line string"
@@ -36,10 +38,15 @@ _RESULT = (
 
 
 class PrintDetector:
-    """The generations of one detector, at its two locations. Only one of them may run at a time."""
+    """The generations of one detector, at its two locations. Only one of them may run at a time.
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
+    Args:
+        all_answers: Commit the saturation and rank lines together with the centroid lines.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, all_answers: bool = False) -> None:
         self._spark, self._output = spark, output
+        self._other_lines = _OTHER_LINES if all_answers else {}
         self._generations = Versions(spark, checkpoint)
 
     def job(self, feed: DataFrame, parallelism: int, settings: Detection = Detection()) -> StreamJob:
@@ -103,9 +110,9 @@ class PrintDetector:
             held = self._spark.readStream.schema(schema).parquet(f"{checkpoint}/{_HELD}")
         unseen = reduce(DataFrame.where, (_comes_after(*mark) for mark in start["marks"]), with_partition(feed))
         found = with_defects(message_windows(unseen, settings, retire=True, held=held), settings)
-        rows = found.select(*MESSAGE, "print_id", "tile_id", IS_END, FREED, "top.seq_id", "top.saturated", "centroids")
-        line = F.when(F.col("centroids").isNotNull(), centroid_line(F.col("centroids")))
-        write_answers(job, rows.withColumn("line", line), CENTROID)
+        stored = *MESSAGE, "print_id", "tile_id", IS_END, FREED, "seq_id", "saturated", "centroids", "line"
+        rows = _with_lines(found).select(*stored, *self._other_lines.values())
+        write_answers(job, rows, CENTROID, other_lines=self._other_lines)
         return job
 
     def _hand_over(self, parallelism: int) -> str:
@@ -113,13 +120,19 @@ class PrintDetector:
         checkpoint, marks = self._generations.next_folder(), []
         if (held := self.held_images()) is not None:
             held.write.parquet(f"{checkpoint}/{_HELD}")
-            last = self.results().groupBy("partition").agg(F.max(F.struct("message_id", IS_END)).alias("last"))
-            marks = last.select("partition", "last.*").collect()
+            marks = self._reached(self._generations.current())
         start = {"parallelism": parallelism, "marks": marks, "holds_images": held is not None}
         Location(self._spark, checkpoint).write(_START, json.dumps(start))
         self._generations.commit(checkpoint)
         return checkpoint
 
+    def _reached(self, checkpoint: str) -> list[tuple[int, int, bool]]:
+        """The last row of each feed partition at a generation's end. Earlier generations' outputs are not read."""
+        results = read_results(self._stored_job(checkpoint), f"partition int, message_id bigint, {IS_END} boolean")
+        last = results.groupBy("partition").agg(F.max(F.struct("message_id", IS_END)).alias("last"))
+        marks = [*self._start(checkpoint)["marks"], *last.select("partition", "last.*").collect()]
+        return list({mark[0]: tuple(mark) for mark in marks}.values())
+
 
 def detect_with_rescaling(feed_rows: DataFrame, ranges: int) -> PrintDetector:
     """Stream messages and end records through a detector that stops halfway and resumes with twice the tasks."""
@@ -132,6 +145,15 @@ def detect_with_rescaling(feed_rows: DataFrame, ranges: int) -> PrintDetector:
     return detector
 
 
+def _with_lines(found: DataFrame) -> DataFrame:
+    """Add the saturation line of each message itself, and the other two lines of the window that it closed."""
+    own = F.when(F.col("saturated").isNotNull(), saturation_line())
+    counted = found.withColumn("seq_id", F.col("batch_id")).withColumn("saturation_line", own)
+    tops = counted.withColumns({"seq_id": F.col("top.seq_id"), "saturated": F.col("top.saturated")})
+    lines = {"rank_line": rank_line(ranking(F.col("points"))), "line": centroid_line(F.col("centroids"))}
+    return tops.withColumns({name: F.when(F.col("centroids").isNotNull(), line) for name, line in lines.items()})
+
+
 def _comes_after(partition: int, message_id: int, was_end: bool) -> Column:
     """Whether a row of the feed is not among those up to a given one. The bound on the id reaches the file scan."""
     is_new = (F.col("message_id") > message_id) | (ended_print(F.col("payload")).isNotNull() & F.lit(not was_end))

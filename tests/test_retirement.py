@@ -6,22 +6,30 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from layerwatch import cli
 from layerwatch.functions.end_records import end_record, ended_print
+from layerwatch.functions.lines import CENTROID, CHANNELS, RANK
 from layerwatch.session import session_defaults
 from layerwatch.sources.ranges import range_feed
 from layerwatch.sources.tables import read_table
-from layerwatch.streaming.job import CLUSTER_STATE
+from layerwatch.streaming import detection, publishing
+from layerwatch.streaming.job import CLUSTER_STATE, StreamJob
 from layerwatch.streaming.line_log import ANSWERS
 from layerwatch.streaming.retirement import PrintDetector
+from layerwatch.streaming.state import held_rows
 from tests.support import naive, wire
 from tests.support.comparing import assert_same_rows, pick, rows_of
 from tests.support.live import forget_last_commit, written_text
 
 
-def feed_with_ends(spark, data_dir, ends, ranges, folder):
+def messages_with_ends(spark, data_dir, ends):
     records = spark.createDataFrame(sorted(ends), "message_id bigint, print_id string")
     records = records.select("message_id", F.lit(None).cast("timestamp"), end_record(F.col("print_id")))
-    return range_feed(read_table(spark, data_dir, "raw_messages").union(records), "message_id", ranges, folder)
+    return read_table(spark, data_dir, "raw_messages").union(records)
+
+
+def feed_with_ends(spark, data_dir, ends, ranges, folder):
+    return range_feed(messages_with_ends(spark, data_dir, ends), "message_id", ranges, folder)
 
 
 def test_end_records_are_recognised_in_every_width_and_nothing_else_is(spark):
@@ -68,3 +76,36 @@ def test_ends_free_images_and_no_window_is_lost_by_rescaling(spark, made_up_dir,
     assert_same_rows([pick(row, *fields) for row in found], [pick(row, *fields) for row in windows], "message_id")
     lines = [line for shelf in tmp_path.glob("output/*/answers/shelf=centroids") for line in written_text(shelf)]
     assert sorted(lines) == sorted(row["line"] for row in found)
+
+
+def test_all_three_answers_agree_when_prints_are_retired_and_across_rescaling(spark, made_up_dir, tmp_path):
+    def run(command, *options):
+        job = StreamJob.in_folder(spark, f"{tmp_path}/{command}")
+        places = "--feed", f"{tmp_path}/feed", "--output", job.output, "--checkpoint", job.checkpoint
+        cli.main([command, *places, "--once", *options])
+        return job
+
+    messages = naive.well_formed(made_up_dir)
+    ends = {(message["message_id"], message["print_id"]) for message in random.Random(2).sample(messages, 6)}
+    feed, is_early = messages_with_ends(spark, made_up_dir, ends), F.col("message_id") <= sorted(ends)[2][0]
+    for arrivals, parallelism in ((is_early, "2"), (~is_early, "3")):
+        feed.where(arrivals).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        rescaled = run("detect-prints", "--parallelism", parallelism, "--all-answers")
+    publisher, ranker = run("publish", "--retire"), run("rank", "--retire")
+
+    windows, _, held = naive.retirements(messages, ends)
+    for job, query in ((publisher, publishing.OUTBOX), (ranker, ANSWERS)):
+        state = held_rows(spark, f"{job.checkpoint}/{query}", job.last_batch(query))
+        assert sorted(row.message_id for row in state.collect()) == held
+    published = publishing.published_lines(publisher).collect()
+    closed = sorted(row.message_id for row in published if row.channel == CENTROID.name)
+    assert closed == sorted(window["message_id"] for window in windows)
+    for job, channel in ((ranker, RANK), *((rescaled, channel) for channel in CHANNELS)):
+        lines = [line for shelf in Path(job.output).rglob(f"shelf={channel.name}") for line in written_text(shelf)]
+        assert lines and sorted(lines) == sorted(row.line for row in published if row.channel == channel.name)
+
+
+def test_windows_that_mix_prints_cannot_be_retired(spark, made_up_dir, new_job):
+    messages = read_table(spark, made_up_dir, "raw_messages")
+    with pytest.raises(ValueError, match="per print and tile"):
+        detection.detect_defects(new_job(), messages, window_key="tile", retire=True)
