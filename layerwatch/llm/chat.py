@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from layerwatch.functions.numbers import floor_div
 from layerwatch.llm.columns import or_empty
+from layerwatch.operators.partitioning import broadcast_if_small
+from layerwatch.operators.sequences import with_position
+from layerwatch.sources.storage import materialise
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -30,8 +33,9 @@ def prefix_examples(
     Gives ``conv_id``, ``example`` (from 0) of ``n_examples``, the formatted ``text``, and the code points from
     ``loss_start`` up to ``loss_end`` that hold the reply. Only those are to be trained on.
 
-    No task holds more than ``part_turns`` turn numbers of a conversation. A longer one has ``n_parts`` above 1, and
-    its examples come as several rows, to be read in order of ``part``; the loss columns are null in all but the last.
+    No task holds more than ``part_turns`` turns of a conversation, even if they all share one number. A longer one has
+    ``n_parts`` above 1, and its examples come as several rows, to be read in order of ``part``; the loss columns are
+    null in all but the last.
 
     A null role or text is empty, and a null turn comes last. Rows with equal turns, repeated ones too, are separate
     turns in order of role and text. Rows without a ``conv_id`` belong to no conversation and are left out.
@@ -47,7 +51,7 @@ def prefix_examples(
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    rows = rows.withColumn("part", floor_div(F.col("turn"), part_turns))
+    rows = _without_crowds(rows, part_turns).withColumn("part", floor_div(F.col("turn"), part_turns))
 
     # The examples are counted from roles alone, so the texts are read and shuffled just once.
     in_order = Window.partitionBy("conv_id").orderBy("part")
@@ -125,3 +129,17 @@ def escape(text: Column) -> Column:
 def unescape(text: Column) -> Column:
     """Undo :func:`escape`."""
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
+
+
+def _without_crowds(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Number afresh, by a distributed sort, the conversations in which ties would overfill a part."""
+    sizes = rows.groupBy("conv_id", floor_div(F.col("turn"), part_turns)).count()
+    crowded = materialise(sizes.where(F.col("count") > part_turns).select("conv_id").distinct())
+    if crowded.isEmpty():
+        return rows
+    crowded = broadcast_if_small(crowded)
+    # Equal rows may come in any order, so any lasting tie-break lets the sort deal them out to several tasks.
+    tied = materialise(rows.join(crowded, "conv_id", "semi").withColumn("copy", F.monotonically_increasing_id()))
+    placed = with_position(tied, ["conv_id", "turn", "role", "text", "copy"], "position")
+    renumbered = placed.withColumn("turn", F.col("position")).select(*rows.columns)
+    return rows.join(crowded, "conv_id", "anti").unionByName(renumbered)

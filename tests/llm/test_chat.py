@@ -56,7 +56,7 @@ def test_the_parts_of_an_example_hold_its_turns_and_no_text_forges_one(spark):
     found = defaultdict(list)
     read = examples.withColumns({"turns": chat.read_turns(F.col("text")), "trained": chat.trained_text()})
     for row in read.orderBy("part").collect():
-        assert row.text.count("<|") == 2 * len(row.turns)
+        assert row.text.count("<|") == 2 * len(row.turns) <= 2 * 3
         found[row.conv_id, row.example].append(row)
 
     expected = {
@@ -79,5 +79,16 @@ def test_conversations_are_read_back_whole(spark, part_turns):
     assert [(row.conv_id, row.formatted_chars) for row in found] == sorted(lengths.collect())
 
 
+def test_turns_without_numbers_and_repeated_rows_do_not_overfill_a_part(spark):
+    rows = [(1, None, "user", f"question {number % 7}") for number in range(1500)] + [(1, 4, "assistant", "early")]
+    rows += [(2, 0, "user", "again")] * 1200 + [(2, 1, "assistant", "late"), (3, 0, "assistant", "alone")]
+    examples = chat.prefix_examples(table(spark, rows), keep_unanswered=True).where("example = n_examples - 1")
+    found = defaultdict(list)
+    for row in examples.withColumn("turns", chat.read_turns(F.col("text"))).orderBy("part").collect():
+        assert len(row.turns) <= chat.PART_TURNS
+        found[row.conv_id] += row.turns
+    assert found == naive.conversations(rows)
+
+
 def test_no_turns_give_no_examples(spark):
     assert audit_chat_examples(table(spark, [])).collect() == []
