@@ -1,7 +1,8 @@
 """Quality rules: per-document measures, and the removal of lines that a host repeats across its documents.
 
-Everything here is built-in Spark functions. Lines travel as hashes; only a caller who asks for the cleaned text
-makes the documents themselves move.
+Everything here is built-in Spark functions, and lines travel as hashes. If the boilerplate is seen to have few
+spellings, their hashes are sent to the documents, which are cleaned where they lie. Otherwise the documents are joined
+with their lines' verdicts, and only a caller who asks for the cleaned text makes the texts move. Both give the same.
 """
 
 from dataclasses import dataclass
@@ -10,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerwatch.llm.columns import WORD, carry, let, or_empty, restore, word_count, words
-from layerwatch.operators.partitioning import for_skewed_join
+from layerwatch.operators.partitioning import broadcast_if_small, for_skewed_join
 from layerwatch.sources.storage import materialise
 
 SYMBOLS = r"[#*$%&|<>]"
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+BROADCAST_SPELLINGS = 16_384
+"""The most hashes of boilerplate lines, of eight bytes each, that are sent to every task."""
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -52,16 +56,15 @@ def with_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: st
     Null and empty texts have no words and fail; a null text stays null. Null is a host like any other. Every row
     is returned, and rows with the same host and text get the same verdict.
     """
-    judged = carry(docs, text=F.col("text"), document=_document(host), measures=measures("text"))
-    judged = judged.select("*", "measures.*").join(boilerplate_lines(docs, rules, host), "document", "left")
-    removed = F.coalesce("removed", F.array())
+    judged = _measured(docs, boilerplate_lines(docs, rules, host), host)
+    removed = F.col("removed")
     judged = judged.withColumns(
         {
             "base_failed": (F.col("n_words") < rules.min_words)
             | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
             "n_removed_lines": F.size(removed).cast("long"),
             "n_removed_words": F.aggregate(removed["words"], F.lit(0).cast("long"), lambda total, n: total + n),
-            "clean_text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(
+            "clean_text": F.when(F.size(removed) == 0, F.col("text")).otherwise(
                 _without_lines(F.col("text"), F.col("removed.number"))
             ),
         }
@@ -73,7 +76,7 @@ def with_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: st
 
 
 def boilerplate_lines(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
-    """Per distinct ``document`` that has any: the ``removed`` lines, each with its ``number`` and ``words``.
+    """Every line to remove: its ``document``, ``number`` and ``words``, and a hash of its host and exact ``spelling``.
 
     Lines are compared in lower case, with white space folded and all numbers alike. Identical texts of a host count
     as one document, so that a text does not turn into boilerplate by being crawled many times.
@@ -83,7 +86,7 @@ def boilerplate_lines(docs: DataFrame, rules: QualityRules, host: str) -> DataFr
         _document(host).alias("document"),
         F.posexplode(F.split("text", "\n")).alias("number", "line"),
     )
-    lines = lines.where(F.col("line").rlike(WORD))
+    lines = lines.where(F.col("line").rlike(WORD)).withColumn("spelling", F.xxhash64("host", "line"))
     lines = materialise(lines.withColumns({"words": word_count("line"), "line": F.xxhash64(_normalised("line"))}))
 
     host_sizes = lines.groupBy("host").agg(F.count_distinct("document").alias("host_documents"))
@@ -95,8 +98,8 @@ def boilerplate_lines(docs: DataFrame, rules: QualityRules, host: str) -> DataFr
         .join(for_skewed_join(host_sizes), "host")
         .where(F.col("documents") > limit)
     )
-    found = lines.join(frequent, ["host", "line"], "semi")
-    return for_skewed_join(found.groupBy("document").agg(F.collect_set(F.struct("number", "words")).alias("removed")))
+    frequent = broadcast_if_small(materialise(frequent.select("host", "line")), BROADCAST_SPELLINGS)
+    return lines.join(frequent, ["host", "line"], "semi").select("document", "number", "words", "spelling")
 
 
 def measures(text: Column | str) -> Column:
@@ -121,6 +124,25 @@ def measures(text: Column | str) -> Column:
     return let(words(text), of_words)
 
 
+def _measured(docs: DataFrame, boilerplate: DataFrame, host: str) -> DataFrame:
+    """The carried documents with their measures and their ``removed`` lines, each a ``number`` and its ``words``."""
+    spellings = boilerplate.select("spelling").distinct().take(BROADCAST_SPELLINGS + 1)
+    if len(spellings) > BROADCAST_SPELLINGS:
+        lists = boilerplate.groupBy("document").agg(F.collect_set(F.struct("number", "words")).alias("removed"))
+        rows = carry(docs, text=F.col("text"), document=_document(host), measures=measures("text"))
+        rows = rows.select("*", "measures.*").join(for_skewed_join(lists), "document", "left")
+        return rows.withColumn("removed", F.coalesce("removed", F.array()))
+
+    def if_listed(line: Column, number: Column) -> Column:
+        is_listed = F.xxhash64(F.xxhash64(host), line).isin([row.spelling for row in spellings])
+        return F.when(is_listed, F.struct(number.alias("number"), word_count(line).alias("words")))
+
+    removed = F.array_compact(F.transform(F.split(or_empty("text"), "\n"), if_listed))
+    # No filter is pushed below a generator, so each text is measured once however often its measures are used.
+    found = F.explode(F.array(F.struct(measures("text").alias("measures"), removed.alias("removed"))))
+    return carry(docs, text=F.col("text"), found=found).select("*", "found.measures.*", "found.removed")
+
+
 def _repeated_words(found: Column) -> Column:
     count = F.size(found) - 2
     shifted = [F.slice(found, shift + 1, count).alias(name) for shift, name in enumerate("abc")]

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from layerwatch.llm import quality
 from layerwatch.llm.quality import MEASURES, QualityRules, with_quality
 from tests.llm import made_up, naive
 
@@ -10,6 +13,12 @@ def judged(docs, rules=QualityRules()):
     return sorted(with_quality(docs, rules).collect(), key=lambda row: row.doc_id)
 
 
+@pytest.fixture(params=[quality.BROADCAST_SPELLINGS, 0], ids=["looked_up", "joined"])
+def either_way(request, monkeypatch):
+    """Runs a test once with little boilerplate, and once as if it were too much to broadcast."""
+    monkeypatch.setattr(quality, "BROADCAST_SPELLINGS", request.param)
+
+
 def test_measures_follow_their_definitions(spark):
     rng = random.Random(1)
     pieces = ["a", "b", "A", "é😀", "#|", " ", " ", " ", "\n", "\t", "\r", "\xa0"]
@@ -30,7 +39,7 @@ def test_the_base_rules_fail_only_beyond_their_limits(spark):
     assert [(row.base_failed, row.kept) for row in rows] == [(True, False), (False, True), (False, True), (True, False)]
 
 
-def test_lines_in_too_many_distinct_documents_of_a_host_are_removed(spark):
+def test_lines_in_too_many_distinct_documents_of_a_host_are_removed(spark, either_way):
     footers = ["Page 1 of 20", " PAGE  2 of 3\r", "page\t33 of 4", "Page 4 of 5", "Page 5 of 6", "Page 6 of 7"]
     pages = [f"{footer}\n{made_up.prose(seed)}\n\n{footer}" for seed, footer in enumerate(footers)]
     hosts = {"six": pages, None: pages, "five": pages[:5], "copies": pages[:1] * 9}
@@ -43,7 +52,7 @@ def test_lines_in_too_many_distinct_documents_of_a_host_are_removed(spark):
         assert row.kept
 
 
-def test_the_limit_follows_the_size_of_the_host_and_depleted_documents_go(spark):
+def test_the_limit_follows_the_size_of_the_host_and_depleted_documents_go(spark, either_way):
     rare, common = made_up.prose("rare", 30), made_up.prose("common", 30)
     texts = [f"{common}\n{made_up.prose(seed, words)}" for seed, words in enumerate([29, 30, 31])]
     texts += [f"{rare}\n{made_up.prose(seed, 25)}" for seed in (3, 4)] + list(map(made_up.prose, range(5, 10)))
@@ -51,3 +60,10 @@ def test_the_limit_follows_the_size_of_the_host_and_depleted_documents_go(spark)
     rows = judged(docs, QualityRules(min_line_documents=1, max_line_share=0.2))
     assert [row.n_removed_words for row in rows] == [30] * 4 + [0] * 7
     assert [row.doc_id for row in rows if not row.kept] == [0, 0]
+
+
+def test_texts_with_little_boilerplate_are_measured_once_and_not_shuffled(spark, capsys):
+    docs = made_up.documents(spark, [f"Home\n{made_up.prose(seed)}" for seed in range(8)])
+    with_quality(docs).where("kept").select("doc_id", "clean_text").explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and plan.count("sort_array") == 1
