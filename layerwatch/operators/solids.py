@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerwatch.functions.numbers import floor_div
 from layerwatch.kernels.density import lowest_connected
 from layerwatch.kernels.pixels import unpack_pixels
 from layerwatch.operators.arrow import append_columns, nest, records, structs
@@ -26,6 +25,9 @@ from layerwatch.sources.storage import materialise
 
 SLAB_LAYERS = 32
 
+SLAB_LINKS = 2**20
+"""The most links that a task solves at once, unless a single layer has more."""
+
 _POWDER = -1
 _REGION = "struct<print_id:string,layer:bigint,tile_id:bigint,pixel:bigint>"
 _SIDES = {"top": np.s_[0], "bottom": np.s_[-1], "left": np.s_[:, 0], "right": np.s_[:, -1]}
@@ -43,8 +45,9 @@ def solid_parts(
     links = _links_down(frames).unionByName(_links_sideways(frames))
 
     # Slabs of a few layers are solved on their own, which leaves only the links between slabs to the whole cluster.
-    slab = {"print_id": F.col("node.print_id"), "slab_start": floor_div(F.col("node.layer"), slab_layers) * slab_layers}
-    local = links.withColumns(slab).groupBy(*slab, "unlisted_tile")
+    links = links.select("*", "node.print_id").join(_thin_slabs(frames, slab_layers), "print_id", "left")
+    slab_start = F.col("node.layer") - F.pmod("node.layer", F.coalesce("slab_layers", F.lit(slab_layers)))
+    local = links.withColumn("slab_start", slab_start).groupBy("print_id", "slab_start", "unlisted_tile")
     local = materialise(local.applyInArrow(_slab_roots, f"node {_REGION}, slab_root {_REGION}, is_own boolean"))
     own = local.where("is_own").drop("is_own")
     reached = local.where("NOT is_own").select("node", F.col("slab_root").alias("other")).join(own, "node", "left")
@@ -139,6 +142,14 @@ def _links_sideways(frames: DataFrame) -> DataFrame:
     )
 
 
+def _thin_slabs(frames: DataFrame, slab_layers: int) -> DataFrame:
+    """The prints so porous that a usual slab could exceed :data:`SLAB_LINKS`, and the ``slab_layers`` that fit."""
+    links = F.sum(F.size("contacts") + F.size("top_side") + F.size("left_side"))
+    fitting = F.greatest(F.floor(SLAB_LINKS / links), F.lit(1)).alias("fitting")
+    crowded = frames.groupBy("print_id", "layer").agg(fitting).where(F.col("fitting") < slab_layers)
+    return broadcast_if_small(materialise(crowded.groupBy("print_id").agg(F.min("fitting").alias("slab_layers"))))
+
+
 def _slab_roots(links: pa.Table) -> pa.Table:
     """The lowest region linked to each of a slab's own regions, and to each region below the slab that it reaches."""
     ends = pa.concat_arrays([*links.column("node").chunks, *links.column("other").chunks])

@@ -5,6 +5,8 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import pytest
+
 from layerwatch.operators.solids import solid_parts
 from layerwatch.plans import quality
 from layerwatch.sources.tables import read_table
@@ -54,7 +56,9 @@ def test_parts_are_those_of_a_flood_fill(spark, data_dir):
     assert is_close(found, sorted(flooded_parts(data_dir)))
 
 
-def test_ragged_parts_are_joined_across_tiles_gaps_and_slabs(spark, tmp_path):
+@pytest.mark.parametrize("slab_links", [2**20, 1], ids=["usual_slabs", "single_layers"])
+def test_ragged_parts_are_joined_across_tiles_gaps_and_slabs(spark, tmp_path, monkeypatch, slab_links):
+    monkeypatch.setattr("layerwatch.operators.solids.SLAB_LINKS", slab_links)
     rng = random.Random(4)
     places = [(tile, layer) for tile in (0, 1, 4, 5, 99) for layer in range(-9, 30) if rng.random() < 0.7]
     rows = [
