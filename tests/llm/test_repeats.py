@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from layerwatch.llm import repeats, segments, suffix_array
 from layerwatch.llm.maximal_repeats import repeat_groups
+from layerwatch.sources.storage import Location, shared_root
 from tests.llm import made_up, naive
 
 
@@ -162,3 +163,31 @@ def test_groups_are_all_maximal_repeats_whether_or_not_their_stems_are_gathered(
     expected = all_maximal_repeats([(text or "").encode() for text in texts], 20)
     found = repeat_groups(docs, min_length=20, stem_bytes=2500).collect()
     assert Counter(map(tuple, found)) == Counter((ids[row[0]], *row[1:4], ids[row[4]], row[5]) for row in expected)
+
+
+def test_what_is_stored_for_a_run_follows_its_text_and_not_its_occurrences(spark):
+    unit, periods = made_up.prose(4, 30), 400
+    text = unit * periods + "#" + made_up.prose(5, 2000)
+    # Other sessions may write to the same root, so only this session's folder in it is measured.
+    shared_root(spark)
+    checkpoints = Location(spark, spark.sparkContext.getCheckpointDir())
+    before = checkpoints.size()
+    found = repeat_groups(made_up.documents(spark, [text])).groupBy("length", "n_occurrences").count().collect()
+    assert sorted(found) == [(len(unit) * n, periods + 1 - n, periods + 1 - n) for n in range(1, periods)]
+    assert checkpoints.size() - before < 3 * len(text)
+
+
+def test_groups_per_document_hold_the_starts_of_all_texts_with_its_id(spark):
+    rng, base, long = random.Random(2), made_up.prose(0, 40), made_up.prose(1, 300)
+    edited = [base[: (at := rng.randrange(len(base)))] + "#" + base[at:] for _ in range(8)]
+    # These repeats end just before, at and just after lengths at which the tree is cut.
+    cut_short = [long[:size] for size in (59, 60, 60, 61, 179, 180, 181, 540, 541)]
+    texts = [base, *edited, *cut_short, long, "xyz" * 70, "<<" + base, "[" + base]
+    ids = [*range(len(texts) - 2), None, None]
+
+    expected = defaultdict(list)
+    for first, *name, number, start in all_maximal_repeats([text.encode() for text in texts], 20):
+        expected[(ids[first], *name, ids[number])].append(start)
+    found = repeat_groups(made_up.documents(spark, texts, ids), min_length=20, per_document=True).collect()
+    assert len(found) == len(expected)
+    assert {row[:-1]: row.starts for row in found} == {name: sorted(starts) for name, starts in expected.items()}
