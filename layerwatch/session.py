@@ -19,6 +19,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For work that the library starts itself. A task may chain several Python workers, each of which holds a few batches.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def build_session(name: str = "layerwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, with those of the recommended settings that the deployment has left unset."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from layerwatch.session import activate, is_single_machine, session_defaults, session_settings
+from layerwatch.session import SMALL_BATCHES, activate, is_single_machine, session_defaults, session_settings
 from layerwatch.sinks.two_phase import Attempt, WriteFiles, committed_files, last_committed, recover, two_phase_writer
 from layerwatch.sources.commits import follow_parquet
 from layerwatch.sources.feed import Feed, range_count
@@ -291,6 +291,7 @@ class StreamJob:
             _PARTITIONS: str(self.spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.stateStore.maintenanceInterval": f"{round(1000 * checkpoint_interval_s)}ms",
             "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
+            **SMALL_BATCHES,
         }
         if not is_single_machine(self.spark):
             defaults |= CLUSTER_STATE

@@ -1,6 +1,7 @@
 """Keyed state on streams."""
 
 import math
+import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
@@ -34,6 +35,14 @@ _TASK_BYTES = 32 * 2**20
 _OUTPUT_BYTES = 4 * 2**20
 """Input bytes that are turned into output at a time."""
 
+_WAITING_BYTES = 4 * 2**20
+"""How much new state and output may wait in a Python worker before it is handed to Spark."""
+
+_KEY_BYTES = 4096
+"""What waits there for a key besides its values."""
+
+_IS_BLANK = "_is_blank"
+
 ANY_ORDER_SETTING = "spark.layerwatch.acceptAnyOrder"
 
 
@@ -44,9 +53,12 @@ def fold_by_key(stream: DataFrame, keys: Sequence[str], step: Fold, state: str,
     Integer columns of the stream must not hold nulls, which pandas would turn into floats.
     """
     schema = StructType([stream.schema[key] for key in keys] + StructType.fromDDL(output).fields).toNullable()
-    names = schema.names
+    schema = schema.add(_IS_BLANK, "boolean")
+    names, waiting = schema.names, 0
+    batch_rows = max(int(stream.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")), 0)
 
     def apply(key: tuple, chunks: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+        nonlocal waiting
         key = tuple(part.item() if isinstance(part, np.generic) else part for part in key)
         first, *others = chunks
         kept, emitted = step(key, pd.concat([first, *others]) if others else first, stored.getOption)
@@ -55,9 +67,19 @@ def fold_by_key(stream: DataFrame, keys: Sequence[str], step: Fold, state: str,
         else:
             stored.update(kept)
         if emitted:
-            yield pd.DataFrame([(*key, *row) for row in emitted], columns=names, dtype=object)
+            yield pd.DataFrame([(*key, *row, None) for row in emitted], columns=names, dtype=object)
 
-    return stream.groupBy(*keys).applyInPandasWithState(apply, schema, state, "append", GroupStateTimeout.NoTimeout)
+        # Spark takes states and rows from the worker only when the rows overfill a batch, whatever their size. Keys
+        # with large or no rows would pile up until the task ends, so blank rows fill the batch for them.
+        waiting += _KEY_BYTES + _size(kept) + _size(emitted)
+        if waiting > _WAITING_BYTES:
+            waiting = 0
+            blanks = np.full((batch_rows + 1, len(names)), None, order="F")
+            blanks[:, -1] = True
+            yield pd.DataFrame(blanks, columns=names, dtype=object)
+
+    folded = stream.groupBy(*keys).applyInPandasWithState(apply, schema, state, "append", GroupStateTimeout.NoTimeout)
+    return folded.where(F.col(_IS_BLANK).isNull()).drop(_IS_BLANK)
 
 
 def tuples(rows: pd.DataFrame, *columns: str) -> Iterator[tuple]:
@@ -183,6 +205,11 @@ def held_rows(spark: SparkSession, checkpoint: str, batch: int) -> DataFrame:
     return state.select("key.*", F.inline("value.groupState.latest"))
 
 
+def _size(value: object) -> int:
+    """Roughly the bytes of the values in nested lists and tuples."""
+    return sum(map(_size, value)) if isinstance(value, (list, tuple)) else sys.getsizeof(value)
+
+
 def _sorted_places(rows: pa.Table) -> np.ndarray:
     """The places of the rows in order of all columns; equal rows keep their order."""
     return pc.sort_indices(rows, [(name, "ascending") for name in rows.column_names]).to_numpy()
