@@ -1,6 +1,7 @@
 """Glue for the steps that run on Arrow batches inside tasks. None of them shuffles, and all work on streams."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+PIECE_BYTES = 2**20
+"""How much a step works on at once. Its copies and results take several times that, however large Spark's batches."""
+
+Weigh = Callable[[pa.RecordBatch], int]
+"""Tells how many bytes some rows stand for."""
+
+_OWN_BYTES: Weigh = attrgetter("nbytes")
+
 
 class Step(NamedTuple):
     """A computation that adds ``columns``, given as DDL, and uses up the columns in ``drop``.
@@ -23,8 +32,22 @@ class Step(NamedTuple):
     drop: Sequence[str] = ()
 
 
-def apply_steps(rows: DataFrame, *steps: Step) -> DataFrame:
-    """Apply steps one after the other in a single trip to Python."""
+def in_pieces(batches: Iterable[pa.RecordBatch], weigh: Weigh = _OWN_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in their order, in non-empty views that exceed :data:`PIECE_BYTES` only if they are a single row."""
+    for batch in filter(len, batches):
+        if len(batch) == 1 or weigh(batch) <= PIECE_BYTES:
+            yield batch
+        else:
+            middle = len(batch) // 2
+            yield from in_pieces([batch[:middle], batch[middle:]], weigh)
+
+
+def apply_steps(rows: DataFrame, *steps: Step, weigh: Weigh = _OWN_BYTES) -> DataFrame:
+    """Apply steps one after the other in a single trip to Python, a piece of the rows at a time.
+
+    Args:
+        weigh: For steps whose results can be far larger than their rows.
+    """
     fields, plan = rows.schema.fields, []
     for compute, columns, drop in steps:
         kept, added = [field for field in fields if field.name not in drop], StructType.fromDDL(columns)
@@ -32,7 +55,7 @@ def apply_steps(rows: DataFrame, *steps: Step) -> DataFrame:
         fields = kept + added.fields
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in in_pieces(batches, weigh):
             for compute, kept, added in plan:
                 arrays = [
                     values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -11,7 +11,9 @@ from layerwatch.kernels.envelope import pack
 from layerwatch.kernels.tiff import write_tiff
 from layerwatch.session import activate
 from layerwatch.sources.feed import Feed
+from layerwatch.sources.tables import read_table
 from layerwatch.streaming.job import StreamJob
+from layerwatch.streaming.publishing import publish_answers, published_lines
 from layerwatch.streaming.state import fold_by_key
 from tests.support import made_up
 
@@ -95,3 +97,9 @@ def test_the_states_of_finished_keys_do_not_pile_up_in_the_worker(plain, in_one_
     found = in_one_task(build, plain.range(keys)).read("held").collect()
     assert sorted(row.id for row in found) == list(range(keys))
     assert max(row.held for row in found) < 25 * MB
+
+
+def test_published_lines_come_from_messages_decoded_in_pieces(plain, large_print, in_one_task, largest):
+    job = in_one_task(publish_answers, read_table(plain, large_print, "raw_messages"))
+    assert published_lines(job).count() == FRAMES + 2 * WINDOWS
+    assert largest("received") < 3 * MB and largest("returned") < 1.5 * MB
