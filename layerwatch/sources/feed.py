@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from layerwatch.session import SMALL_BATCHES, session_defaults
 from layerwatch.settings import TILE_BYTES
 from layerwatch.sources.storage import Location, SharedFolder
 
@@ -88,7 +89,8 @@ class Feed:
         if not self._location.holds("staged"):
             attempt = f"staging-{uuid.uuid4().hex}"
             deliveries = rows.withColumn("delivery", F.col(burst)).hint("rebalance", "delivery")
-            deliveries.write.partitionBy("delivery").parquet(f"{folder}/{attempt}")
+            with session_defaults(self._spark, SMALL_BATCHES):
+                deliveries.write.partitionBy("delivery").parquet(f"{folder}/{attempt}")
             self._location.write(f"{attempt}/_schema", self._schema.json())
             self._location.move(attempt, "staged")
         self._bursts = deque(sorted(int(name.split("=")[1]) for name in self._location.names("staged/delivery=*")))

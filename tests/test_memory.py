@@ -14,6 +14,7 @@ from layerwatch.sources.feed import Feed
 from layerwatch.sources.tables import read_table
 from layerwatch.streaming.job import StreamJob
 from layerwatch.streaming.publishing import publish_answers, published_lines
+from layerwatch.streaming.replay import replay_detection_job
 from layerwatch.streaming.state import fold_by_key
 from tests.support import made_up
 
@@ -103,3 +104,9 @@ def test_published_lines_come_from_messages_decoded_in_pieces(plain, large_print
     job = in_one_task(publish_answers, read_table(plain, large_print, "raw_messages"))
     assert published_lines(job).count() == FRAMES + 2 * WINDOWS
     assert largest("received") < 3 * MB and largest("returned") < 1.5 * MB
+
+
+def test_a_replay_encodes_and_detects_in_small_batches(plain, large_print, largest):
+    answers = replay_detection_job(plain, large_print).collect()
+    assert len(answers) == FRAMES and sum(row.centroids == [] for row in answers) == WINDOWS
+    assert largest("received") < 3 * MB and largest("returned") < 1.5 * MB
