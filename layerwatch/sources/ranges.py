@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampType
 
-from layerwatch.operators.arrow import records
+from layerwatch.operators.arrow import PIECE_BYTES, records
 from layerwatch.sources.feed import Feed
 from layerwatch.sources.storage import arrow_path
 
@@ -119,6 +119,20 @@ def _tasks_can_open(table: DataFrame) -> bool:
         return False
 
 
+def _stored_batches(
+    file: pq.ParquetFile, groups: Sequence[int], names: Sequence[str], max_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Some columns of some row groups, in batches of about :data:`PIECE_BYTES` by each group's average row."""
+    for group in groups:
+        described = file.metadata.row_group(group)
+        columns = map(described.column, range(described.num_columns))
+        wanted = (column for column in columns if column.path_in_schema.partition(".")[0] in names)
+        # Even uncompressed, a stored number may take just a few bits.
+        size = sum(column.total_uncompressed_size + 4 * column.num_values for column in wanted)
+        rows = min(1 + PIECE_BYTES * described.num_rows // max(size, 1), max_rows)
+        yield from file.iter_batches(rows, [group], names, use_threads=False)
+
+
 def _read_pieces(pieces: DataFrame, schema: StructType, order: str, tasks: int) -> DataFrame:
     """The rows that a stream of manifest rows stands for."""
     wanted = to_arrow_schema(schema)
@@ -126,10 +140,12 @@ def _read_pieces(pieces: DataFrame, schema: StructType, order: str, tasks: int)
 
     def read_piece(uri: str, first_row: int, last_row: int, low: int, high: int) -> Iterator[pa.RecordBatch]:
         store, path = arrow_path(uri)
-        with pq.ParquetFile(path, filesystem=store, coerce_int96_timestamp_unit="us") as file:
+        # Without a buffer, or with reading ahead, a row group's columns would be held whole.
+        streamed = {"buffer_size": PIECE_BYTES, "pre_buffer": False}
+        with pq.ParquetFile(path, filesystem=store, coerce_int96_timestamp_unit="us", **streamed) as file:
             starts = np.cumsum([0, *(file.metadata.row_group(group).num_rows for group in range(file.num_row_groups))])
             groups = np.flatnonzero((first_row <= starts) & (starts <= last_row)).tolist()
-            for stored in file.iter_batches(batch_rows, groups, wanted.names, use_threads=False):
+            for stored in _stored_batches(file, groups, wanted.names, batch_rows):
                 columns = dict(zip(stored.schema.names, stored.columns))
                 rows = pa.record_batch({name: columns.get(name, pa.nulls(len(stored))) for name in wanted.names})
                 rows = rows.cast(wanted)

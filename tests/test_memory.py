@@ -12,6 +12,7 @@ from layerwatch.kernels.tiff import write_tiff
 from layerwatch.session import activate
 from layerwatch.sources.feed import Feed
 from layerwatch.sources.tables import read_table
+from layerwatch.streaming.detection import saturation_stream_job
 from layerwatch.streaming.job import StreamJob
 from layerwatch.streaming.publishing import publish_answers, published_lines
 from layerwatch.streaming.replay import replay_detection_job
@@ -110,3 +111,8 @@ def test_a_replay_encodes_and_detects_in_small_batches(plain, large_print, large
     answers = replay_detection_job(plain, large_print).collect()
     assert len(answers) == FRAMES and sum(row.centroids == [] for row in answers) == WINDOWS
     assert largest("received") < 3 * MB and largest("returned") < 1.5 * MB
+
+
+def test_a_stored_feed_is_read_in_pieces_by_bytes(plain, large_print, largest):
+    assert [row.saturated for row in saturation_stream_job(plain, large_print).collect()] == [0] * FRAMES
+    assert largest("received") < 3 * MB and largest("returned") < 1.5 * MB
