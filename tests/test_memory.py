@@ -14,6 +14,7 @@ from layerwatch.sources.feed import Feed
 from layerwatch.sources.tables import read_table
 from layerwatch.streaming.detection import saturation_stream_job
 from layerwatch.streaming.job import StreamJob
+from layerwatch.streaming.measured_run import end_to_end_run_job
 from layerwatch.streaming.publishing import publish_answers, published_lines
 from layerwatch.streaming.replay import replay_detection_job
 from layerwatch.streaming.state import fold_by_key
@@ -116,3 +117,9 @@ def test_a_replay_encodes_and_detects_in_small_batches(plain, large_print, large
 def test_a_stored_feed_is_read_in_pieces_by_bytes(plain, large_print, largest):
     assert [row.saturated for row in saturation_stream_job(plain, large_print).collect()] == [0] * FRAMES
     assert largest("received") < 3 * MB and largest("returned") < 1.5 * MB
+
+
+def test_a_measured_run_takes_a_large_burst_in_small_batches(plain, large_print, largest):
+    (report,) = end_to_end_run_job(plain, large_print).collect()
+    assert (report.batches, report.missing) == (FRAMES, FRAMES - WINDOWS)
+    assert largest("received") < 3 * MB and largest("returned") < 1.5 * MB
