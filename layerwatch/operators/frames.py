@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 
 from layerwatch.functions.rasters import has_ids, is_readable
 from layerwatch.kernels.pixels import count_saturated, pack_pixels
-from layerwatch.operators.arrow import append_columns, earliest_rows
+from layerwatch.operators.arrow import PIECE_BYTES, append_columns, earliest_rows
 from layerwatch.operators.sequences import first_per_key
 from layerwatch.settings import Detection
 
@@ -65,10 +65,13 @@ def packed_tiles(tiles: DataFrame, settings: Detection = Detection()) -> DataFra
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            rasters, kept = raster_views(batch), earliest_rows(batch, FRAME, "arrival_id")
-            saturated = pa.array([count_saturated(rasters[row], settings) for row in kept], pa.int32())
-            pixels = pa.array([pack_pixels(rasters[row]) for row in kept], pa.binary())
-            yield pa.record_batch([*batch.drop_columns("raster").take(kept).columns, saturated, pixels], schema.names)
+            rasters, earliest = raster_views(batch), earliest_rows(batch, FRAME, "arrival_id")
+            piece = np.cumsum([rasters[row].nbytes for row in earliest]) // PIECE_BYTES
+            for kept in np.split(earliest, np.flatnonzero(np.diff(piece)) + 1):
+                described = batch.drop_columns("raster").take(kept)
+                saturated = pa.array([count_saturated(rasters[row], settings) for row in kept], pa.int32())
+                pixels = pa.array([pack_pixels(rasters[row]) for row in kept], pa.binary())
+                yield pa.record_batch([*described.columns, saturated, pixels], schema.names)
 
     return rows.mapInArrow(pack, schema)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.kernels.envelope import pack
 from layerwatch.kernels.tiff import write_tiff
+from layerwatch.plans.outliers import outlier_rule_agreement
 from layerwatch.session import activate
 from layerwatch.sources.feed import Feed
 from layerwatch.sources.tables import read_table
@@ -123,3 +124,9 @@ def test_a_measured_run_takes_a_large_burst_in_small_batches(plain, large_print,
     (report,) = end_to_end_run_job(plain, large_print).collect()
     assert (report.batches, report.missing) == (FRAMES, FRAMES - WINDOWS)
     assert largest("received") < 3 * MB and largest("returned") < 1.5 * MB
+
+
+def test_the_rules_are_compared_on_images_packed_in_pieces(plain, large_print, largest):
+    (report,) = outlier_rule_agreement(plain, large_print).collect()
+    assert (report.both_rules, report.masked_only) == (0, 0)
+    assert largest("returned") < 1.5 * MB
