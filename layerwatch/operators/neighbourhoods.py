@@ -3,8 +3,13 @@
 Absent pixels simply have no row, so they leave both the sums and the counts. Sending each pixel to all 59 pixels
 whose neighbourhood it is in would multiply the table by 59. Pixels are instead pivoted into short horizontal
 strips, and each strip is sent to the five rows of the three windows that it bears on.
+
+A task keeps the totals of all its strips in memory, where they are far larger than in a file or a shuffle. So the
+number of tasks follows the number of readings, and totals are formed only after the rows have been dealt out.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +21,9 @@ from layerwatch.operators.sequences import extent_of, with_predecessors
 from layerwatch.operators.windows import PREDECESSORS, series
 from layerwatch.settings import Detection
 
+TASK_READINGS = 2**19
+"""The most readings that a task takes on average."""
+
 _STRIP = 8
 """Pixels per strip."""
 
@@ -30,12 +38,15 @@ def neighbour_means(readings: DataFrame, settings: Detection = Detection()) -> D
     Of several readings of a cell the highest counts, and null readings are ignored.
     """
     present = readings.where(F.col("temp").isNotNull())
+    tasks = max(math.ceil(present.count() / TASK_READINGS), readings.sparkSession.sparkContext.defaultParallelism)
     # Readings are far larger in memory than on disk, so the planner must not be left to broadcast them.
     reaching = (
-        _strips(present, settings)
+        _strips(present.repartition(tasks, *FRAME), settings)
         .join(_window_members(present).hint("shuffle_hash"), list(FRAME))
+        .withColumn("layer", F.col("top"))
+        .repartition(tasks, *FRAME, "strip")
         .withColumn("dx", F.explode(F.sequence(F.lit(-PATCH), F.lit(PATCH))))
-        .withColumns({"layer": F.col("top"), "x": F.try_add("x", "dx"), "distance": F.expr("depth + abs(dx)")})
+        .withColumns({"x": F.try_add("x", "dx"), "distance": F.expr("depth + abs(dx)")})
     )
     cells = (
         reaching.groupBy(*FRAME, "x", "strip")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.kernels.envelope import pack
 from layerwatch.kernels.tiff import write_tiff
+from layerwatch.operators import neighbourhoods
 from layerwatch.plans.outliers import outlier_rule_agreement
 from layerwatch.session import activate
 from layerwatch.sources.feed import Feed
@@ -130,3 +131,12 @@ def test_the_rules_are_compared_on_images_packed_in_pieces(plain, large_print, l
     (report,) = outlier_rule_agreement(plain, large_print).collect()
     assert (report.both_rules, report.masked_only) == (0, 0)
     assert largest("returned") < 1.5 * MB
+
+
+def test_more_readings_make_more_tasks_and_not_larger_ones(plain, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "TASK_READINGS", 1000)
+    cell = ["id DIV 192 AS tile_id", "int(id DIV 64 % 3) AS layer", "int(id DIV 8 % 8) AS x", "int(id % 8) AS y"]
+    readings = plain.range(192 * 200).selectExpr("string(id DIV 1920) AS print_id", *cell, "30000 AS temp")
+    means = neighbourhoods.neighbour_means(readings)
+    loads = [row["count"] for row in means.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 64 * 200 and max(loads) <= 1000
