@@ -20,6 +20,7 @@ from layerwatch.operators.graphs import component_roots
 from layerwatch.operators.partitioning import broadcast_if_small
 from layerwatch.operators.sequences import IMAGE_SPAN, extent_of, with_predecessors
 from layerwatch.operators.windows import IMAGE
+from layerwatch.session import SMALL_BATCHES, session_defaults
 from layerwatch.settings import Detection
 from layerwatch.sources.storage import materialise
 
@@ -41,7 +42,8 @@ def solid_parts(
     Pixels touch if they share a side within a layer, or a place in successive frames of a tile. Frames of different
     sizes never touch, and a tile that the layout does not list stands alone.
     """
-    frames = materialise(_outlined_frames(tiles, settings).join(broadcast_if_small(layout), "tile_id", "left"))
+    with session_defaults(tiles.sparkSession, SMALL_BATCHES):
+        frames = materialise(_outlined_frames(tiles, settings).join(broadcast_if_small(layout), "tile_id", "left"))
     links = _links_down(frames).unionByName(_links_sideways(frames))
 
     # Slabs of a few layers are solved on their own, which leaves only the links between slabs to the whole cluster.

@@ -11,6 +11,7 @@ from layerwatch.kernels.envelope import pack
 from layerwatch.kernels.tiff import write_tiff
 from layerwatch.operators import neighbourhoods
 from layerwatch.plans.outliers import outlier_rule_agreement
+from layerwatch.plans.quality import part_quality_report
 from layerwatch.session import activate
 from layerwatch.sources.feed import Feed
 from layerwatch.sources.tables import read_table
@@ -140,3 +141,8 @@ def test_more_readings_make_more_tasks_and_not_larger_ones(plain, monkeypatch):
     means = neighbourhoods.neighbour_means(readings)
     loads = [row["count"] for row in means.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 64 * 200 and max(loads) <= 1000
+
+
+def test_frames_are_outlined_in_small_batches(plain, large_print, largest):
+    assert [row.pixels for row in part_quality_report(plain, large_print).collect()] == [FRAMES * SIDE**2]
+    assert largest("received") < 3 * MB and largest("returned") < 1.5 * MB
