@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.kernels.pixels import unpack_pixels, unpack_stack
 from layerwatch.kernels.stencil import PATCH, masked_deviations
-from layerwatch.operators.arrow import append_columns, nest, records, structs
+from layerwatch.operators.arrow import Step, append_columns, apply_steps, nest, records, structs
 from layerwatch.operators.frames import first_arrivals, packed_tiles
 from layerwatch.operators.partitioning import broadcast_if_small
 from layerwatch.settings import WINDOW_LAYERS, Detection
@@ -35,7 +35,7 @@ def plate_images(tiles: DataFrame, layout: DataFrame) -> DataFrame:
         images = [_paste(*plate) for plate in records(batch, "parts", "first_row", "first_col", "height", "width")]
         return [nest([len(image) for image in images], pa.concat_arrays(images), like=batch.column("parts"))]
 
-    return append_columns(plates, paste, "raster array<int>", drop=["parts"])
+    return apply_steps(plates, Step(paste, "raster array<int>", drop=["parts"]), weigh=_raster_bytes)
 
 
 def outliers_across_seams(windows: DataFrame, layout: DataFrame, settings: Detection = Detection()) -> DataFrame:
@@ -59,6 +59,11 @@ def outliers_across_seams(windows: DataFrame, layout: DataFrame, settings: Detec
     return points.select("print_id", "tile_id", "layer", "x", "y", "deviation")
 
 
+def _raster_bytes(plates: pa.RecordBatch) -> int:
+    """The size of the finished images, which is far more than that of their frames if most places are bare."""
+    return sum(4 * height * width for height, width in records(plates, "height", "width"))
+
+
 def _paste(parts: list[dict], first_row: int, first_col: int, height: int, width: int) -> pa.Array:
     image, bare = np.zeros((height, width), np.int32), np.ones((height, width), bool)
     place_height, place_width = (max(part[side] for part in parts) for side in ("height", "width"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from layerwatch.kernels.envelope import pack
 from layerwatch.kernels.tiff import write_tiff
 from layerwatch.operators import neighbourhoods
+from layerwatch.plans.archive import stitch_layers
 from layerwatch.plans.outliers import outlier_rule_agreement
 from layerwatch.plans.quality import part_quality_report
 from layerwatch.session import activate
@@ -146,3 +147,10 @@ def test_more_readings_make_more_tasks_and_not_larger_ones(plain, monkeypatch):
 def test_frames_are_outlined_in_small_batches(plain, large_print, largest):
     assert [row.pixels for row in part_quality_report(plain, large_print).collect()] == [FRAMES * SIDE**2]
     assert largest("received") < 3 * MB and largest("returned") < 1.5 * MB
+
+
+def test_nearly_bare_plates_are_stitched_in_pieces_by_their_finished_size(plain, tmp_path, largest):
+    corners = write_print(tmp_path, side=50, tiles=(0, 15), layers=60)
+    plates = stitch_layers(plain, corners).select(F.size("raster"), F.size(F.array_compact("raster")))
+    assert plates.collect() == [(16 * 50**2, 2 * 50**2)] * 60
+    assert largest("returned") < 1.5 * MB
