@@ -1,12 +1,15 @@
 """What a task holds at once does not follow the size of its input. All images and lines here are made up."""
 
 import tracemalloc
+import weakref
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
+from layerwatch.functions.lines import SATURATION
 from layerwatch.kernels.envelope import pack
 from layerwatch.kernels.tiff import write_tiff
 from layerwatch.operators import neighbourhoods
@@ -16,6 +19,7 @@ from layerwatch.plans.quality import part_quality_report
 from layerwatch.session import activate
 from layerwatch.sources.feed import Feed
 from layerwatch.sources.tables import read_table
+from layerwatch.streaming.collectors import collect_results, released_results
 from layerwatch.streaming.detection import saturation_stream_job
 from layerwatch.streaming.job import StreamJob
 from layerwatch.streaming.measured_run import end_to_end_run_job
@@ -154,3 +158,28 @@ def test_nearly_bare_plates_are_stitched_in_pieces_by_their_finished_size(plain,
     plates = stitch_layers(plain, corners).select(F.size("raster"), F.size(F.array_compact("raster")))
     assert plates.collect() == [(16 * 50**2, 2 * 50**2)] * 60
     assert largest("returned") < 1.5 * MB
+
+
+def test_the_released_lines_of_many_runs_do_not_pile_up_in_the_worker(plain, in_one_task, tmp_path, monkeypatch):
+    original, runs = GroupedData.applyInPandasWithState, 80
+
+    def watched(groups, function, *arguments):
+        outputs = []
+
+        def apply(key, chunks, state):
+            for rows in function(key, chunks, state):
+                if "lines" in rows:
+                    outputs.append(weakref.ref(rows))
+                yield rows
+            with open(tmp_path / "waiting", "a") as counts:
+                counts.write(f"{sum(output() is not None for output in outputs)}\n")
+
+        return original(groups, apply, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", watched)
+    heard = {"received_at": made_up.START, "msg_type": "message", "channel": SATURATION.name}
+    lines = [{**heard, "line_id": run, "bench_id": str(run), "line": f"0,{'p' * 250_000},0,0"} for run in range(runs)]
+    log = read_table(plain, made_up.write_tables(tmp_path, channel_messages=lines), "channel_messages")
+    job = in_one_task(lambda job, messages: collect_results(job, messages, [SATURATION]), log)
+    assert released_results(job, SATURATION).count() == runs
+    assert max(map(int, (tmp_path / "waiting").read_text().split())) < runs / 3
