@@ -21,6 +21,7 @@ from layerwatch.sources.feed import Feed
 from layerwatch.sources.tables import read_table
 from layerwatch.streaming.collectors import collect_results, released_results
 from layerwatch.streaming.detection import saturation_stream_job
+from layerwatch.streaming.ingest import ingest_tiles_job
 from layerwatch.streaming.job import StreamJob
 from layerwatch.streaming.measured_run import end_to_end_run_job
 from layerwatch.streaming.publishing import publish_answers, published_lines
@@ -183,3 +184,9 @@ def test_the_released_lines_of_many_runs_do_not_pile_up_in_the_worker(plain, in_
     job = in_one_task(lambda job, messages: collect_results(job, messages, [SATURATION]), log)
     assert released_results(job, SATURATION).count() == runs
     assert max(map(int, (tmp_path / "waiting").read_text().split())) < runs / 3
+
+
+def test_tiles_are_landed_in_pieces(plain, large_print, largest):
+    assert ingest_tiles_job(plain, large_print).select(F.size("raster")).collect() == [(SIDE**2,)] * FRAMES
+    # A raster has twice the bytes of its message.
+    assert largest("received") < 3 * MB and largest("returned") < 2.5 * MB
