@@ -14,7 +14,7 @@ from layerwatch.kernels.envelope import pack
 from layerwatch.kernels.tiff import write_tiff
 from layerwatch.operators import neighbourhoods
 from layerwatch.plans.archive import stitch_layers
-from layerwatch.plans.outliers import outlier_rule_agreement
+from layerwatch.plans.outliers import outlier_rule_agreement, seamless_outliers
 from layerwatch.plans.quality import part_quality_report
 from layerwatch.session import activate
 from layerwatch.sources.feed import Feed
@@ -190,3 +190,8 @@ def test_tiles_are_landed_in_pieces(plain, large_print, largest):
     assert ingest_tiles_job(plain, large_print).select(F.size("raster")).collect() == [(SIDE**2,)] * FRAMES
     # A raster has twice the bytes of its message.
     assert largest("received") < 3 * MB and largest("returned") < 2.5 * MB
+
+
+def test_outliers_across_seams_are_sought_in_pieces(plain, large_print, largest):
+    assert seamless_outliers(plain, large_print).collect() == []
+    assert largest("returned") < 1.5 * MB
