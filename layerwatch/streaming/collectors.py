@@ -40,6 +40,7 @@ JOURNAL, RELEASED = "journal", "released"
 
 _APPEND = "append"
 _APPENDS_PER_ROW = 65_536
+_LINES_PER_PASS = 65_536
 _ALWAYS, _NEVER = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _CHANNELS = {channel.name: channel for channel in CHANNELS}
 _SEQUENCE = ("bench_id", "channel")
@@ -127,27 +128,15 @@ def advance_run(_: tuple, bundles: pd.DataFrame, state: tuple | None) -> tuple[t
     """
     due, packed = state or (0, b"")
     held = np.frombuffer(packed, np.int64).reshape(3, -1)
-    lines = np.hstack([np.array(arrays, np.int64) for arrays in tuples(bundles, "place", "at", "line_id")])
-    lines = lines[:, np.argsort(lines[2])]
-    lines = lines[:, np.unique(lines[0], return_index=True)[1]]
-    is_held = np.searchsorted(held[0], lines[0], "right") > np.searchsorted(held[1], lines[0], "right")
-    place, at, line_ids = lines[:, (lines[0] >= due) & ~is_held]
-
-    stretches = np.hstack([np.vstack([held, np.full(held.shape[1], _ALWAYS)]), [place, place + 1, at, line_ids]])
-    start, end, since, arrival = stretches[:, np.argsort(stretches[0])]
-    after_gap = np.flatnonzero(start != np.r_[due, end][:-1])
-    released = after_gap.min(initial=len(start))
-
-    # A line releases results if it came after all that precede it; they reach up to the next such line.
-    heads = np.flatnonzero(arrival[:released] == np.maximum.accumulate(arrival[:released]))
-    reach = end[np.r_[heads, released][1:] - 1]
-    known = (held[1] - held[0]).sum() + np.searchsorted(np.sort(line_ids), arrival[heads], "right")
-    wait = since[heads] - np.minimum.reduceat(since[:released], heads)
-    appends = np.array([arrival[heads], start[heads], reach - start[heads], known - (reach - due), wait])
-
-    held = np.array([start[after_gap], end[np.r_[after_gap, len(end)][1:] - 1], np.minimum.reduceat(since, after_gap)])
-    rows = [appends[:, first : first + _APPENDS_PER_ROW].tolist() for first in range(0, len(heads), _APPENDS_PER_ROW)]
-    return (int(reach.max(initial=due)), held.tobytes()), rows
+    place, at, line_ids = (np.concatenate(bundles[name].tolist()) for name in ("place", "at", "line_id"))
+    pending, rows = np.argsort(line_ids), []
+    while len(pending):
+        # Every pass sorts the held stretches again, so it takes at least as many lines as there are of those.
+        some, pending = np.split(pending, [max(_LINES_PER_PASS, held.shape[1])])
+        due, held, appends = _advance(due, held, np.array([place[some], at[some], line_ids[some]]))
+        firsts = range(0, appends.shape[1], _APPENDS_PER_ROW)
+        rows += [tuple(appends[:, first : first + _APPENDS_PER_ROW]) for first in firsts]
+    return (due, held.tobytes()), rows
 
 
 def release_block(
@@ -174,6 +163,28 @@ def release_block(
     return (opened_by, reached, file_start, list(winners.values())), [stretch] if lines else []
 
 
+def _advance(due: int, held: np.ndarray, lines: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The place that is due, the held stretches and the appends after some lines, given in order of arrival."""
+    lines = lines[:, np.unique(lines[0], return_index=True)[1]]
+    is_held = np.searchsorted(held[0], lines[0], "right") > np.searchsorted(held[1], lines[0], "right")
+    place, at, line_ids = lines[:, (lines[0] >= due) & ~is_held]
+
+    stretches = np.hstack([np.vstack([held, np.full(held.shape[1], _ALWAYS)]), [place, place + 1, at, line_ids]])
+    start, end, since, arrival = stretches[:, np.argsort(stretches[0])]
+    after_gap = np.flatnonzero(start != np.r_[due, end][:-1])
+    released = after_gap.min(initial=len(start))
+
+    # A line releases results if it came after all that precede it; they reach up to the next such line.
+    heads = np.flatnonzero(arrival[:released] == np.maximum.accumulate(arrival[:released]))
+    reach = end[np.r_[heads, released][1:] - 1]
+    known = (held[1] - held[0]).sum() + np.searchsorted(np.sort(line_ids), arrival[heads], "right")
+    wait = since[heads] - np.minimum.reduceat(since[:released], heads)
+    appends = np.array([arrival[heads], start[heads], reach - start[heads], known - (reach - due), wait])
+
+    held = np.array([start[after_gap], end[np.r_[after_gap, len(end)][1:] - 1], np.minimum.reduceat(since, after_gap)])
+    return int(reach.max(initial=due)), held, appends
+
+
 def _collected(spark: SparkSession, data_dir: str, channels: Sequence[Channel], **options: object) -> StreamJob:
     return streamed(collect_results, spark, data_dir, "channel_messages", channels=channels, **options)
 

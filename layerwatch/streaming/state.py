@@ -66,17 +66,19 @@ def fold_by_key(stream: DataFrame, keys: Sequence[str], step: Fold, state: str,
             stored.remove()
         else:
             stored.update(kept)
-        if emitted:
-            yield pd.DataFrame([(*key, *row, None) for row in emitted], columns=names, dtype=object)
-
-        # Spark takes states and rows from the worker only when the rows overfill a batch, whatever their size. Keys
-        # with large or no rows would pile up until the task ends, so blank rows fill the batch for them.
-        waiting += _KEY_BYTES + _size(kept) + _size(emitted)
-        if waiting > _WAITING_BYTES:
-            waiting = 0
-            blanks = np.full((batch_rows + 1, len(names)), None, order="F")
-            blanks[:, -1] = True
-            yield pd.DataFrame(blanks, columns=names, dtype=object)
+        waiting += _KEY_BYTES + _size(kept)
+        for rows, size in _portions(emitted):
+            if rows:
+                yield pd.DataFrame([(*key, *row, None) for row in rows], columns=names, dtype=object)
+
+            # Spark takes states and rows from the worker only when the rows overfill a batch, whatever their size. Keys
+            # with large or no rows would pile up until the task ends, so blank rows fill the batch for them.
+            waiting += size
+            if waiting > _WAITING_BYTES:
+                waiting = 0
+                blanks = np.full((batch_rows + 1, len(names)), None, order="F")
+                blanks[:, -1] = True
+                yield pd.DataFrame(blanks, columns=names, dtype=object)
 
     folded = stream.groupBy(*keys).applyInPandasWithState(apply, schema, state, "append", GroupStateTimeout.NoTimeout)
     return folded.where(F.col(_IS_BLANK).isNull()).drop(_IS_BLANK)
@@ -205,8 +207,22 @@ def held_rows(spark: SparkSession, checkpoint: str, batch: int) -> DataFrame:
     return state.select("key.*", F.inline("value.groupState.latest"))
 
 
+def _portions(rows: Sequence[tuple]) -> Iterator[tuple[list[tuple], int]]:
+    """A key's rows in portions that are each worth handing over, with their bytes; no rows make one empty portion."""
+    portion, size = [], 0
+    for row in rows:
+        if size > _WAITING_BYTES:
+            yield portion, size
+            portion, size = [], 0
+        portion.append(row)
+        size += _size(row)
+    yield portion, size
+
+
 def _size(value: object) -> int:
-    """Roughly the bytes of the values in nested lists and tuples."""
+    """Roughly the bytes of the values in nested lists, tuples and arrays."""
+    if isinstance(value, np.ndarray):
+        return value.nbytes
     return sum(map(_size, value)) if isinstance(value, (list, tuple)) else sys.getsizeof(value)
 
 

@@ -5,6 +5,7 @@ import weakref
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from layerwatch.plans.quality import part_quality_report
 from layerwatch.session import activate
 from layerwatch.sources.feed import Feed
 from layerwatch.sources.tables import read_table
-from layerwatch.streaming.collectors import collect_results, released_results
+from layerwatch.streaming.collectors import advance_run, collect_results, released_results
 from layerwatch.streaming.detection import saturation_stream_job
 from layerwatch.streaming.ingest import ingest_tiles_job
 from layerwatch.streaming.job import StreamJob
@@ -186,6 +187,46 @@ def test_the_released_lines_of_many_runs_do_not_pile_up_in_the_worker(plain, in_
     assert max(map(int, (tmp_path / "waiting").read_text().split())) < runs / 3
 
 
+def test_an_endless_run_takes_little_more_than_its_numbers_and_its_appends():
+    line_ids = np.arange(1_000_000)
+    # Each three lines come backwards, so the third releases them all.
+    numbers = {"line_id": line_ids, "place": line_ids + 2 - 2 * (line_ids % 3), "at": 10 * line_ids}
+    bundles = pd.DataFrame({name: np.split(values, 100)[::-1] for name, values in numbers.items()})
+    tracemalloc.start()
+    (due, held), rows = advance_run(("endless", SATURATION.name), bundles, None)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.hstack(rows).T.tolist() == [[first + 2, first, 3, 0, 20] for first in range(0, 999_999, 3)]
+    assert (due, np.frombuffer(held, np.int64).tolist()) == (999_999, [1_000_001, 1_000_002, 9_999_990])
+    assert peak < 70 * MB
+
+
+def test_the_rows_of_a_single_key_leave_the_worker_in_portions(plain, in_one_task, tmp_path, monkeypatch):
+    original, count = GroupedData.applyInPandasWithState, 40
+
+    def watched(groups, function, *arguments):
+        def apply(key, chunks, state):
+            outputs = []
+            for rows in function(key, chunks, state):
+                outputs.append((weakref.ref(rows), rows["number"].count()))
+                with open(tmp_path / "waiting", "a") as counts:
+                    counts.write(f"{sum(size for output, size in outputs if output() is not None)}\n")
+                yield rows
+
+        return original(groups, apply, *arguments)
+
+    def step(key, rows, state):
+        return (count,), [(number, bytes(MB)) for number in range(count)]
+
+    def build(job, rows):
+        job.write_table("sent", fold_by_key(rows, ["id"], step, "sent int", "number int, pixels binary"))
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", watched)
+    sent = in_one_task(build, plain.range(1)).read("sent").select("number", F.length("pixels"))
+    assert sorted(sent.collect()) == [(number, MB) for number in range(count)]
+    assert max(map(int, (tmp_path / "waiting").read_text().split())) < count / 3
+
+
 def test_tiles_are_landed_in_pieces(plain, large_print, largest):
     assert ingest_tiles_job(plain, large_print).select(F.size("raster")).collect() == [(SIDE**2,)] * FRAMES
     # A raster has twice the bytes of its message.
