@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import ArrayType, BinaryType, StructType, TimestampType
 
 from layerwatch.operators.arrow import PIECE_BYTES, records
 from layerwatch.sources.feed import Feed
@@ -27,6 +27,9 @@ from layerwatch.sources.storage import arrow_path
 MAX_REREADS = 2
 """A table is read in place only if the average split overlaps no more ranges than this."""
 
+_IMAGE_ROWS = 32
+"""The most rows with images to read at once. A file's average row hides large ones among small ones, and repeats."""
+
 _RANGE = "_range"
 _PIECE = ("path", "first_row", "last_row", "low", "high")
 
@@ -137,6 +140,8 @@ def _read_pieces(pieces: DataFrame, schema: StructType, order: str, tasks: int)
     """The rows that a stream of manifest rows stands for."""
     wanted = to_arrow_schema(schema)
     batch_rows = int(pieces.sparkSession.conf.get("spark.sql.parquet.columnarReaderBatchSize"))
+    if any(isinstance(field.dataType, (ArrayType, BinaryType)) for field in schema):
+        batch_rows = min(batch_rows, _IMAGE_ROWS)
 
     def read_piece(uri: str, first_row: int, last_row: int, low: int, high: int) -> Iterator[pa.RecordBatch]:
         store, path = arrow_path(uri)

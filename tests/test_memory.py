@@ -233,6 +233,15 @@ def test_tiles_are_landed_in_pieces(plain, large_print, largest):
     assert largest("received") < 3 * MB and largest("returned") < 2.5 * MB
 
 
+def test_resent_messages_are_landed_in_pieces_although_the_file_stores_them_once(plain, tmp_path, largest):
+    image = write_tiff(np.full((SIDE, SIDE), 30000))
+    payload = pack({"print_id": "resent", "batch_id": 0, "tile_id": 0, "layer": 0, "tif": image})
+    messages = [{"message_id": number, "sent_at": made_up.at(number), "payload": payload} for number in range(200)]
+    tiles = ingest_tiles_job(plain, made_up.write_tables(tmp_path, raw_messages=messages))
+    assert sorted(tiles.select("message_id", F.size("raster")).collect()) == [(n, SIDE**2) for n in range(200)]
+    assert largest("returned") < 4 * MB
+
+
 def test_outliers_across_seams_are_sought_in_pieces(plain, large_print, largest):
     assert seamless_outliers(plain, large_print).collect() == []
     assert largest("returned") < 1.5 * MB
