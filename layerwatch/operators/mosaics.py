@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from layerwatch.kernels.pixels import unpack_pixels, unpack_stack
 from layerwatch.kernels.stencil import PATCH, masked_deviations
-from layerwatch.operators.arrow import Step, append_columns, apply_steps, nest, records, structs
+from layerwatch.operators.arrow import PIECE_BYTES, Step, append_columns, apply_steps, nest, records, structs
 from layerwatch.operators.frames import first_arrivals, packed_tiles
 from layerwatch.operators.partitioning import broadcast_if_small
 from layerwatch.settings import WINDOW_LAYERS, Detection
@@ -76,6 +76,16 @@ def _paste(parts: list[dict], first_row: int, first_col: int, height: int, width
 
 def _mosaic_outliers(parts: list[dict], height: int, width: int, settings: Detection) -> pa.StructArray:
     stacks = {(part["grid_row"], part["grid_col"]): unpack_stack(part["images"], height, width) for part in parts}
+    # The stencil takes over ten times the bytes of its images, so it gets only a few tiles at a time.
+    count = 1 + PIECE_BYTES // max(stack.nbytes for stack in stacks.values())
+    pieces = (parts[first : first + count] for first in range(0, len(parts), count))
+    return pa.concat_arrays([_tile_outliers(some, stacks, height, width, settings) for some in pieces])
+
+
+def _tile_outliers(
+    parts: list[dict], stacks: dict[tuple, np.ndarray], height: int, width: int, settings: Detection
+) -> pa.StructArray:
+    """The outliers of some parts of a mosaic whose ``stacks`` are given by place."""
     inside = np.zeros((len(parts), height + 2 * PATCH, width + 2 * PATCH), bool)
     framed = np.zeros((WINDOW_LAYERS, *inside.shape), np.result_type(*stacks.values()))
     for (tile, part), down, right in product(enumerate(parts), (-1, 0, 1), (-1, 0, 1)):

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from layerwatch.functions.lines import SATURATION
 from layerwatch.kernels.envelope import pack
+from layerwatch.kernels.pixels import pack_pixels
+from layerwatch.kernels.stencil import masked_deviations
 from layerwatch.kernels.tiff import write_tiff
-from layerwatch.operators import neighbourhoods
+from layerwatch.operators import mosaics, neighbourhoods
 from layerwatch.plans.archive import stitch_layers
 from layerwatch.plans.outliers import outlier_rule_agreement, seamless_outliers
 from layerwatch.plans.quality import part_quality_report
 from layerwatch.session import activate
+from layerwatch.settings import Detection
 from layerwatch.sources.feed import Feed
 from layerwatch.sources.tables import read_table
 from layerwatch.streaming.collectors import advance_run, collect_results, released_results
@@ -245,3 +248,23 @@ def test_resent_messages_are_landed_in_pieces_although_the_file_stores_them_once
 def test_outliers_across_seams_are_sought_in_pieces(plain, large_print, largest):
     assert seamless_outliers(plain, large_print).collect() == []
     assert largest("returned") < 1.5 * MB
+
+
+def test_a_large_plate_is_searched_a_few_tiles_at_a_time_as_if_it_were_one_image():
+    is_powder = np.random.default_rng(1).random((3, 4 * SIDE, 4 * SIDE)) < 0.01
+    plate, parts = np.where(is_powder, 1000, 60000).astype(np.uint16), []
+    for place in LAYOUT:
+        stack = plate.reshape(3, 4, SIDE, 4, SIDE)[:, place["grid_row"], :, place["grid_col"]]
+        parts.append({**place, "images": list(map(pack_pixels, stack))})
+    tracemalloc.start()
+    points = mosaics._mosaic_outliers(parts, SIDE, SIDE, Detection())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    deviations = masked_deviations(plate, Detection())
+    expected = [
+        (x // SIDE * 4 + y // SIDE, x % SIDE, y % SIDE, deviations[x, y])
+        for x, y in np.argwhere(deviations > Detection.threshold)
+    ]
+    assert expected and [tuple(point.values()) for point in points.to_pylist()] == sorted(expected)
+    assert peak < 6 * plate.nbytes
